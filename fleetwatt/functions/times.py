@@ -4,6 +4,8 @@ Timestamps are ``timestamp_ntz`` throughout. The readers check the exact shape w
 then use Spark's ISO cast, which is stricter and several times faster than a format parser.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ def _year_first(text: ColumnLike) -> Column:
 
 
 def _clock_part(text: ColumnLike, index: int) -> Column:
-    return F.regexp_extract(text, r"(\d+):(\d+):(\d+)", index).try_cast("int")
+    return F.left(F.split_part(text, F.lit(":"), F.lit(index)), F.lit(2)).try_cast("int")
 
 
 def iso_day(text: ColumnLike) -> Column:
@@ -48,6 +50,9 @@ def iso_time(text: ColumnLike) -> Column:
 def utc_to_local(text: ColumnLike, zone: str) -> Column:
     """Read the UTC instant ``yyyy-MM-ddTHH:mm:ss.SSSZ`` as the wall-clock time of ``zone``."""
     utc = _shaped(text, rf"{_ISO_DAY}T{_CLOCK}\.\d{{3}}Z", F.substring(text, 1, 23).try_cast("timestamp_ntz"))
+    if re.fullmatch(r"[+-]\d\d:\d\d", zone):
+        # Spark would look the zone up anew for every row.
+        return utc + F.expr(f"INTERVAL '{zone}' HOUR TO MINUTE")
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 

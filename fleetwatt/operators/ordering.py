@@ -9,19 +9,25 @@ from fleetwatt.functions import ColumnLike
 
 
 def _keep(pick: Callable, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    winners = rows.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("_row"))
-    return winners.select(*keys, "_row.*")
+    named = [column for column in order if isinstance(column, str)]
+    ranking = [column for column in order if not (isinstance(column, str) and column in keys)]
+    values = [name for name in rows.columns if name not in keys]
+    candidate = F.struct(*ranking, *(name for name in values if name not in named))
+    winners = rows.groupBy(*keys).agg(pick(candidate).alias("_row"))
+    return winners.selectExpr(*keys, *(f"_row.{name}" for name in values))
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
-    """Each key's least row by ``order``, nulls lowest. Every task sends on one candidate per key."""
-    return _keep(F.min_by, rows, keys, order)
+    """Each key's least row by ``order``, nulls lowest. The other columns break ties, so reruns agree.
+
+    This is an aggregation: every task sends on just one candidate per key.
+    """
+    return _keep(F.min, rows, keys, order)
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
-    """Each key's greatest row by ``order``, nulls lowest."""
-    return _keep(F.max_by, rows, keys, order)
+    """Each key's greatest row by ``order``, in the same way as :func:`keep_first`."""
+    return _keep(F.max, rows, keys, order)
 
 
 def keep_delivery(rows: DataFrame, keys: Sequence[str], delivery: Sequence[str], latest: bool = False) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatt.functions import ColumnLike
@@ -14,6 +14,15 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
+def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns, such as parsed text, that filters and join keys will use.
+
+    Spark copies an ordinary column's expression into every filter on it. It cannot look through a
+    generator, so these columns are produced by one that yields a single row.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
 def entries(rows: DataFrame, records: ColumnLike, *keep: ColumnLike, position: str | None = None) -> DataFrame:
     """One row per non-null entry of a list of records: the ``keep`` columns, then the entry's fields.
 

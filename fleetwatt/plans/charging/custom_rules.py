@@ -36,7 +36,8 @@ def split_by_peak(kwh: pd.Series, start_at: pd.Series) -> pd.DataFrame:
 
 def total_usage(rows: pd.DataFrame) -> dict:
     """A group aggregate. Rows and summaries have the same form, so it serves for both steps."""
-    return {name: rows[name].sum() for name in ("sessions", "peak_kwh", "off_peak_kwh")} | {"top_kw": rows["top_kw"].max()}
+    totals = {name: rows[name].sum() for name in ("sessions", "peak_kwh", "off_peak_kwh")}
+    return totals | {"top_kw": rows["top_kw"].max()}
 
 
 def error_streaks(days: pd.DataFrame) -> pd.DataFrame:

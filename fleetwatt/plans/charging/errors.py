@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatt.functions.times import elapsed_seconds
+from fleetwatt.operators.ordering import keep_first
 from fleetwatt.operators.sessions import summarize_sessions
 from fleetwatt.plans.fleet import chargers
 from fleetwatt.settings import DEFAULT_AS_OF
@@ -31,6 +32,12 @@ CHARGER_INCIDENTS = TableSpec(
     source string, company string""",
     day="started_at",
 )
+FAULT_ACTIONS = TableSpec(
+    "charger_fault_actions",
+    """charger string, connector_id bigint, description string, started_at timestamp_ntz, downtime_seconds bigint,
+    company string, vendor_code int, severity string, action string""",
+    day="started_at",
+)
 
 
 def type_errors(errors: DataFrame) -> DataFrame:
@@ -71,30 +78,66 @@ def group_incidents(log: DataFrame, gap_seconds: int = INCIDENT_GAP_SECONDS) ->
     )
 
 
-def _update_log(warehouse: Warehouse, source_dir: str) -> DataFrame:
-    spark = warehouse.spark
+def explain_incidents(incidents: DataFrame, fault_codes: DataFrame) -> DataFrame:
+    """Add the ``severity`` and ``action`` that the maker's list gives for each incident's ``vendor_code``."""
+    listed = keep_first(fault_codes.select("vendor_code", "severity", "action"), ["vendor_code"], ["severity"])
+    return incidents.join(listed, "vendor_code", "left")
+
+
+def _read_errors(spark: SparkSession, source_dir: str) -> DataFrame:
+    errors = type_errors(read_table(spark, source_dir, "charger_errors"))
+    return errors.join(chargers(read_table(spark, source_dir, "assets")), "charger", "left")
+
+
+def _update_log(warehouse: Warehouse, source_dir: str, end: date | None) -> DataFrame:
     with warehouse.load(ERROR_LOG) as log:
-        errors = type_errors(read_table(spark, source_dir, "charger_errors"))
-        log.append_new_days(errors.join(chargers(read_table(spark, source_dir, "assets")), "charger", "left"))
+        errors = _read_errors(warehouse.spark, source_dir)
+        log.append_new_days(errors.where(F.col("day") <= end) if end else errors)
     return log.read()
 
 
-def charger_error_log(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Add the days it lacks to the permanent error log, since the charging system forgets old messages."""
-    log = _update_log(Warehouse(spark, warehouse_dir), source_dir)
+def charger_error_log(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, end: date | None = None
+) -> DataFrame:
+    """Add the days it lacks to the permanent error log, since the charging system forgets old messages.
+
+    A logged day is never rewritten. If the extract reaches into a day that is still running, name
+    the last complete one as ``end``.
+    """
+    log = _update_log(Warehouse(spark, warehouse_dir), source_dir, end)
     return log.select("id", "day", "occurred_at", "connector", "vendor_code", "description", "company", "canopy")
 
 
 def charger_incidents(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    start: date | None = None,
+    end: date | None = None,
 ) -> DataFrame:
-    """Bring the error log up to date, and add the incidents that began before the day preceding ``as_of``.
+    """Bring the error log up to ``end``, and add the incidents that began before the day preceding ``as_of``.
 
-    Later ones may still be growing, and a published incident is never revised.
+    Later ones may still be growing, and a published incident is never revised. With ``start``, only
+    incidents from that day on are looked for, and older days of the log are not read.
     """
     warehouse = Warehouse(spark, warehouse_dir, "charger_incidents")
-    log = _update_log(warehouse, source_dir)
+    log = _update_log(warehouse, source_dir, end)
+    began_on = F.col("started_at").cast("date")
+    wanted = began_on < as_of - timedelta(days=1)
+    if start:
+        # The day before shows whether the first messages merely continue an older incident.
+        log, wanted = log.where(F.col("day") >= start - timedelta(days=1)), wanted & (began_on >= start)
     with warehouse.load(CHARGER_INCIDENTS) as table:
-        settled = group_incidents(log).where(F.col("started_at").cast("date") < as_of - timedelta(days=1))
-        table.append_new_keys(settled, [*FAULT_KEY, "started_at"])
+        table.append_new_keys(group_incidents(log).where(wanted), [*FAULT_KEY, "started_at"])
+    return table.read()
+
+
+def charger_fault_actions(
+    spark: SparkSession, source_dir: str, fault_codes: DataFrame, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the technicians' list of all incidents, ongoing ones too, with severity and suggested action."""
+    with Warehouse(spark, warehouse_dir).load(FAULT_ACTIONS) as table:
+        table.replace(explain_incidents(group_incidents(_read_errors(spark, source_dir)), fault_codes))
     return table.read()

@@ -12,7 +12,7 @@ from fleetwatt.functions.rules import decode, is_true
 from fleetwatt.functions.text import null_if
 from fleetwatt.functions.times import elapsed_seconds, utc_to_local
 from fleetwatt.operators.ordering import keep_first
-from fleetwatt.operators.reshape import stack
+from fleetwatt.operators.reshape import compute_once, stack
 from fleetwatt.plans.fleet import buses
 from fleetwatt.settings import DEFAULT_AS_OF, LOCAL_ZONE
 from fleetwatt.sources.files import dated_files, read_json_pages
@@ -98,10 +98,15 @@ def bus_sessions(transactions: DataFrame, codes: DataFrame) -> DataFrame:
     rate = decode("bus_class", KWH_PER_PERCENT)
     imputed = is_true((F.col("kwh") == 0) & rate.isNotNull())
     estimate = (F.col("soc_gain").try_cast(EXACT) * rate).cast("double")
+    sessions = compute_once(
+        first_deliveries(transactions, "start_event_timestamp", "start_value", "stop_value", "total_value", "moduleid"),
+        start_at=utc_to_local("start_event_timestamp", LOCAL_ZONE),
+        soc_gain=exact_difference(plain_number("stop_value"), plain_number("start_value")),
+        code=F.substring(F.lower(F.trim("moduleid")), 1, MODULE_CODE_LENGTH),
+    )
     return (
-        type_sessions(transactions)
+        sessions.withColumnsRenamed({"id": "transaction_id", "total_value": "kwh"})
         .where("start_at IS NOT NULL AND soc_gain > 0")
-        .withColumn("code", F.substring(F.lower(F.trim("module")), 1, MODULE_CODE_LENGTH))
         .join(codes, "code")
         .withColumns({"kwh": F.when(imputed, estimate).otherwise(F.col("kwh")), "imputed": imputed})
         .select("transaction_id", "assetnum", "matched_by", "bus_class", "start_at", "soc_gain", "kwh", "imputed")

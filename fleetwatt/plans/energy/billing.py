@@ -11,6 +11,7 @@ from fleetwatt.functions.times import month_of
 from fleetwatt.operators.ordering import forward_fill
 from fleetwatt.plans.energy.meters import ACTIVE, FEED, REACTIVE, hourly_amounts, read_responses
 from fleetwatt.plans.energy.prices import BLOCK1, BLOCK2, SPOT, effective_prices, read_prices, series_value
+from fleetwatt.session import side_by_side
 from fleetwatt.warehouse import TableSpec, Warehouse
 from fleetwatt.warehouse.rejects import rejects_of
 
@@ -128,7 +129,8 @@ def monthly_bills(costs: DataFrame, amounts: DataFrame, prices: DataFrame, tarif
         sum(map(series_value, REGULATED_RATES)).alias("regulated_rate"),
         (series_value(DISTRIBUTION) * series_value(REACTIVE_MULTIPLIER)).alias("reactive_rate"),
     )
-    reactive = amounts.where(F.col("channel") == REACTIVE).groupBy("site", month).agg(exact_sum("amount").alias("kvarh"))
+    reactive_hours = amounts.where(F.col("channel") == REACTIVE)
+    reactive = reactive_hours.groupBy("site", month).agg(exact_sum("amount").alias("kvarh"))
     is_office = F.col("site").startswith(OFFICE_PREFIX)
     hour_cost = F.when(is_office, F.col("block1_cost")).otherwise(F.expr("block1_cost + block2_cost + spot_cost"))
     unit_charges = tariff.margin * F.col("factor") + F.col("regulated_rate")
@@ -151,13 +153,18 @@ def monthly_bills(costs: DataFrame, amounts: DataFrame, prices: DataFrame, tarif
     )
 
 
+def _read_inputs(spark: SparkSession, source_dir: str) -> list[DataFrame]:
+    steps = side_by_side(spark, lambda: read_responses(spark, source_dir), lambda: read_prices(spark, source_dir))
+    return [step.result() for step in steps]
+
+
 def hourly_energy_cost(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, tariff: Tariff = TARIFF
 ) -> DataFrame:
     """Rebuild each site's hourly energy by block and spot market, with its indexed cost."""
     with Warehouse(spark, warehouse_dir).load(HOURLY_ENERGY_COST) as table:
-        amounts = hourly_amounts(read_responses(spark, source_dir))
-        table.replace(price_hours(amounts, read_prices(spark, source_dir), tariff))
+        responses, prices = _read_inputs(spark, source_dir)
+        table.replace(price_hours(hourly_amounts(responses), prices, tariff))
     return table.read()
 
 
@@ -170,7 +177,7 @@ def energy_accrual(
     """
     warehouse = Warehouse(spark, warehouse_dir, "energy_accrual")
     with warehouse.logging_failure(HOURLY_ENERGY_COST.name, ENERGY_ACCRUAL.name):
-        responses, prices = read_responses(spark, source_dir), read_prices(spark, source_dir)
+        responses, prices = _read_inputs(spark, source_dir)
     amounts = hourly_amounts(responses)
     warehouse.replace_all(
         {

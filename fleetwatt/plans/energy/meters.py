@@ -1,6 +1,6 @@
 """Hourly readings of the supplier's billing meters."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatt.functions.numbers import exact_sum, plain_number
@@ -27,20 +27,22 @@ HOURLY_METER = TableSpec(
 )
 
 
+def _typed_reading(reading: Column) -> Column:
+    hours = F.array([reading[name] for name in HOUR_COLUMNS])
+    return F.struct(
+        iso_day(reading["fecha"]).alias("day"),
+        reading["funcion"].alias("role"),
+        reading["canal"].alias("channel"),
+        F.transform(hours, lambda text: plain_number(text)).alias("hours"),
+    )
+
+
 def check_responses(files: DataFrame) -> DataFrame:
     """One row per response with its typed ``readings`` and the ``reason`` to reject it, if any.
 
     A bill must not rest on part of a day, so one incomplete reading rejects the whole response.
     """
-    readings = F.transform(
-        "reading",
-        lambda reading: F.struct(
-            iso_day(reading["fecha"]).alias("day"),
-            reading["funcion"].alias("role"),
-            reading["canal"].alias("channel"),
-            F.transform(F.array([reading[name] for name in HOUR_COLUMNS]), lambda text: plain_number(text)).alias("hours"),
-        ),
-    )
+    readings = F.transform("reading", _typed_reading)
     reason = (
         F.when(F.col("site").isNull(), "no site")
         .when(F.col(MALFORMED), MALFORMED)

@@ -68,7 +68,8 @@ def effective_prices(prices: DataFrame) -> DataFrame:
         prices.where(F.col("series") == SPOT)
         .join(scarcity, "day", "left")
         .withColumn("replaced", is_true(F.col("value") > F.col("trigger")))
-        .selectExpr("day", "hour", "value AS spot_price", "IF(replaced, scarcity, value) AS effective_price", "replaced")
+        .withColumn("effective_price", F.expr("IF(replaced, scarcity, value)"))
+        .selectExpr("day", "hour", "value AS spot_price", "effective_price", "replaced")
     )
 
 

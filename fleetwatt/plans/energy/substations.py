@@ -9,6 +9,7 @@ from fleetwatt.functions.numbers import EXACT, plain_number
 from fleetwatt.functions.text import null_if
 from fleetwatt.functions.times import SECONDS_PER_HOUR, day_first_day, twelve_hour_seconds
 from fleetwatt.operators.ordering import with_previous
+from fleetwatt.operators.reshape import compute_once
 from fleetwatt.sources.responses import read_feed
 from fleetwatt.warehouse import TableSpec, Warehouse
 
@@ -33,15 +34,15 @@ def parse_exports(files: DataFrame) -> DataFrame:
     """The readable lines of exports shaped ``date;time;x:substation:y;nn - register;cumulative MWh;unit``."""
     lines = files.select("file_path", F.explode(F.split("body", r"\r\n?|\n")).alias("line"))
     day, time, place, register, value = (F.get("fields", index) for index in range(5))
-    reading = F.struct(
-        day_first_day(day).alias("day"),
-        twelve_hour_seconds(time).alias("second"),
-        null_if(F.regexp_extract(place, "^[^:]*:([^:]*):", 1), "").alias("substation"),
-        null_if(F.regexp_extract(register, "- (.*)", 1), "").alias("register"),
-        plain_number(value, EXACT).alias("mwh"),
+    readings = compute_once(
+        lines.select("file_path", F.split("line", ";").alias("fields")),
+        day=day_first_day(day),
+        second=twelve_hour_seconds(time),
+        substation=null_if(F.regexp_extract(place, "^[^:]*:([^:]*):", 1), ""),
+        register=null_if(F.regexp_extract(register, "- (.*)", 1), ""),
+        mwh=plain_number(value, EXACT),
     )
-    # Behind a generator the fields are parsed once, not again for the filter.
-    return lines.withColumn("fields", F.split("line", ";")).select("file_path", F.inline(F.array(reading))).dropna()
+    return readings.drop("fields").dropna()
 
 
 def hourly_consumption(readings: DataFrame, step_limit: Decimal = STEP_LIMIT) -> DataFrame:

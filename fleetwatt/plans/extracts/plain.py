@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatt.functions.numbers import plain_number
-from fleetwatt.functions.text import digits, squish, title_case
+from fleetwatt.functions.text import digits, null_if, squish, title_case
 from fleetwatt.functions.times import date_key, day_first_day, spreadsheet_day
 from fleetwatt.operators.conform import conform, normalize_headers
 from fleetwatt.operators.ordering import keep_first
@@ -71,14 +71,26 @@ PLAIN_LOADS = {
     for load in (
         PlainLoad(
             "items",
-            "item string, description string, commodity_group string, item_type string, order_unit string, status string",
-            {"itemnum": "item", "commoditygroup": "commodity_group", "itemtype": "item_type", "orderunit": "order_unit"},
+            """item string, description string, commodity_group string, item_type string, order_unit string,
+            status string""",
+            {
+                "itemnum": "item",
+                "commoditygroup": "commodity_group",
+                "itemtype": "item_type",
+                "orderunit": "order_unit",
+            },
             tidy={"description": squish},
         ),
         PlainLoad(
             "item_specs",
             "item string, attribute string, text string, number double, changed_at timestamp_ntz",
-            {"itemnum": "item", "assetattrid": "attribute", "alnvalue": "text", "numvalue": "number", "changedate": "changed_at"},
+            {
+                "itemnum": "item",
+                "assetattrid": "attribute",
+                "alnvalue": "text",
+                "numvalue": "number",
+                "changedate": "changed_at",
+            },
         ),
         PlainLoad(
             "maintenance_tasks",
@@ -153,7 +165,13 @@ PLAIN_LOADS = {
         PlainLoad(
             "cost_budget",
             "month date, company string, bus_class string, heading string, amount double",
-            {"mes": "month", "empresa": "company", "tipologia": "bus_class", "rubro": "heading", "presupuesto": "amount"},
+            {
+                "mes": "month",
+                "empresa": "company",
+                "tipologia": "bus_class",
+                "rubro": "heading",
+                "presupuesto": "amount",
+            },
             tidy={"month": any_day},
             dated_by="month",
         ),
@@ -184,7 +202,13 @@ PLAIN_LOADS = {
         PlainLoad(
             "driver_absences",
             "day date, driver bigint, person bigint, name string, company string",
-            {"fecha": "day", "codigo_tm": "driver", "identificacion": "person", "nombres": "name", "empresa": "company"},
+            {
+                "fecha": "day",
+                "codigo_tm": "driver",
+                "identificacion": "person",
+                "nombres": "name",
+                "empresa": "company",
+            },
             tidy={"day": any_day, "person": digits, "name": proper_name, "company": squish},
             dated_by="day",
         ),
@@ -205,10 +229,43 @@ PLAIN_LOADS = {
         PlainLoad(
             "findings",
             "finding bigint, day date, company string, status string, description string",
-            {"id": "finding", "fecha": "day", "concesionario": "company", "estado": "status", "descripcion": "description"},
+            {
+                "id": "finding",
+                "fecha": "day",
+                "concesionario": "company",
+                "estado": "status",
+                "descripcion": "description",
+            },
             tidy={"day": any_day, "company": squish, "description": squish},
             dated_by="day",
         ),
+        PlainLoad(
+            "tire_repairs",
+            "tire string, day date, work string, cost double",
+            {"codigo": "tire", "fecha": "day", "trabajo": "work", "costo": "cost"},
+            tidy={"day": any_day, "cost": lambda text: null_if(text.try_cast("double"), 0)},
+            dated_by="day",
+        ),
+        PlainLoad(
+            "scrapped_tires",
+            "tire string, removed_on date, scrapped_on date, reason string, causes string",
+            {
+                "codigo": "tire",
+                "fecha_desmonte": "removed_on",
+                "fecha_descarte": "scrapped_on",
+                "motivo": "reason",
+                "causas": "causes",
+            },
+            tidy={"removed_on": any_day, "scrapped_on": any_day, "reason": proper_name, "causes": proper_name},
+            dated_by="scrapped_on",
+        ),
+        PlainLoad(
+            "wheel_alignments",
+            "plate string, day date, next_due_on date",
+            {"placa": "plate", "fecha": "day", "fecha_prox_alineacion": "next_due_on"},
+            tidy={"day": any_day, "next_due_on": any_day},
+            dated_by="day",
+        ),
         PlainLoad(
             "breakdown_causes",
             "case_id bigint, plate string, failed_part string, stopped_on date, released_on date",

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from fleetwatt.functions.numbers import exact_sum
 from fleetwatt.functions.text import first_digits, null_if
-from fleetwatt.functions.times import compact_day
 from fleetwatt.plans.fares.taps import TAP_COLUMNS
 from fleetwatt.sources.archives import read_zipped_csv
 from fleetwatt.sources.files import list_files, unloaded_files
@@ -14,7 +13,7 @@ from fleetwatt.sources.tables import read_table
 from fleetwatt.warehouse import TableSpec, Warehouse
 
 ARCHIVED_TAPS = TableSpec(
-    "archived_taps", f"archive string, archive_day date, {TAP_COLUMNS}", day="archive_day", by_day=True
+    "archived_taps", f"archive string, archive_day date, {TAP_COLUMNS}", day="archive_day", by_day=True, gather=False
 )
 
 
@@ -52,6 +51,5 @@ def zipped_taps_ingest(spark: SparkSession, archives_dir: str, warehouse_dir: st
     """Unpack the archives not ingested yet into one typed table by archive day, and total every file in it."""
     with Warehouse(spark, warehouse_dir, "zipped_taps_ingest").load(ARCHIVED_TAPS) as table:
         paths = unloaded_files(list_files(spark, archives_dir, ".zip"), table.read().select("archive"))
-        tags = {"archive_day": compact_day(first_digits("archive")), "archivo": F.coalesce("archivo", "member")}
-        table.append(read_zipped_csv(spark, paths, TAP_COLUMNS).withColumns(tags))
+        table.append(read_zipped_csv(spark, paths, TAP_COLUMNS).withColumn("archivo", F.coalesce("archivo", "member")))
     return file_totals(table.read())

@@ -22,7 +22,7 @@ DEMAND_TABLES = {
     for system in (*SYSTEMS, OTHER_SYSTEMS)
 }
 
-EXPORT_ARCHIVE = TableSpec("fare_export_archive", TAP_COLUMNS, day="fecha_clearing", by_day=True)
+EXPORT_ARCHIVE = TableSpec("fare_export_archive", TAP_COLUMNS, day="fecha_clearing", by_day=True, gather=False)
 VEHICLE_LINE_RIDERSHIP = TableSpec(
     "vehicle_line_ridership",
     "clearing_day date, vehicle string, line string, passengers bigint",

@@ -13,6 +13,8 @@ from fleetwatt.warehouse import TableSpec, Warehouse
 # A sketch keeps at most 2 ** SKETCH_BITS hashes.
 SKETCH_BITS = 14
 
+_COUNTED = {"cards": "numero_tarjeta", "vehicles": "id_vehiculo"}
+
 DAILY_REACH = TableSpec(
     "daily_fare_reach", "system string, line string, day date, taps bigint, cards binary, vehicles binary", day="day"
 )
@@ -32,13 +34,13 @@ def daily_sketches(taps: DataFrame) -> DataFrame:
             F.col("linea").alias("line"),
             F.col("fecha_transaccion").cast("date").alias("day"),
         )
-        .agg(F.count("*").alias("taps"), _sketch("numero_tarjeta").alias("cards"), _sketch("id_vehiculo").alias("vehicles"))
+        .agg(F.count("*").alias("taps"), *(_sketch(source).alias(name) for name, source in _COUNTED.items()))
     )
 
 
 def reach_per(sketches: DataFrame, period: str) -> DataFrame:
     """Unite daily sketches into estimates per ``week``, ``month``, ``quarter`` or ``year``."""
-    estimates = (F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_BITS)).alias(name) for name in ("cards", "vehicles"))
+    estimates = (F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_BITS)).alias(name) for name in _COUNTED)
     periods = sketches.groupBy("system", "line", F.trunc("day", period).alias(period))
     return periods.agg(F.sum("taps").alias("taps"), *estimates)
 

@@ -18,7 +18,7 @@ def tag_taps(lines: DataFrame) -> DataFrame:
     return lines.withColumns(
         {
             "archivo": F.coalesce("archivo", "file_name"),
-            "sistema": F.coalesce("sistema", F.regexp_extract("file_name", r"_([^_]+)\.csv$", 1)),
+            "sistema": F.coalesce("sistema", F.substring_index(F.substring_index("file_name", "_", -1), ".csv", 1)),
         }
     ).selectExpr(*column_types(TAP_COLUMNS), "file_name AS source_file")
 

@@ -23,7 +23,9 @@ def consolidated_register(registers: DataFrame) -> DataFrame:
 
 def depreciation_by_asset(register: DataFrame, movements: DataFrame) -> DataFrame:
     """Every asset with the number and the total of its movements."""
-    totals = movements.groupBy(*ASSET_KEY).agg(F.count("*").alias("movements"), exact_sum("amount").alias("depreciation"))
+    totals = movements.groupBy(*ASSET_KEY).agg(
+        F.count("*").alias("movements"), exact_sum("amount").alias("depreciation")
+    )
     return register.join(totals, ASSET_KEY, "left").fillna(0, ["movements", "depreciation"])
 
 

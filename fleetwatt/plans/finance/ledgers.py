@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatt.functions.numbers import joined_key
+from fleetwatt.functions.text import squish
 from fleetwatt.operators.hierarchy import name_prefixes
 from fleetwatt.operators.reshape import stack
 from fleetwatt.session import materialize
@@ -19,6 +20,9 @@ ACCOUNT_TREE = TableSpec(
     """company int, account bigint, description string, account_key bigint, level1 string, level2 string,
     level3 string, level4 string""",
 )
+LEDGER_DIMENSIONS = TableSpec(
+    "ledger_dimensions", "dimension string, company int, member bigint, member_key bigint, code string, name string"
+)
 
 
 def stack_ledgers(*extracts: DataFrame) -> DataFrame:
@@ -42,8 +46,30 @@ def chart_of_accounts(accounts: DataFrame) -> DataFrame:
     prefixes = F.explode(F.array([F.substring(code, 1, width) for width in LEVEL_WIDTHS]))
     master = accounts.where("ledger = 1").select(prefixes.alias("prefix"), "heading")
     headings = materialize(master.groupBy("prefix").agg(F.min("heading").alias("heading")))
-    distinct = with_group_company(accounts).selectExpr("company", "account", "trim(description) AS description").distinct()
-    return name_prefixes(distinct, code, headings, LEVEL_WIDTHS).withColumn("account_key", joined_key("company", "account"))
+    listed = with_group_company(accounts).selectExpr("company", "account", "trim(description) AS description")
+    keyed = listed.distinct().withColumn("account_key", joined_key("company", "account"))
+    return name_prefixes(keyed, code, headings, LEVEL_WIDTHS)
+
+
+def consolidated_members(members: DataFrame) -> DataFrame:
+    """The distinct third parties, cost centres and the like of all companies.
+
+    ``members`` has ``ledger``, ``company``, the ``dimension``'s name, the ledger's row number
+    ``member``, a ``code`` and a ``name``. Row numbers repeat between ledgers, so ``member_key``
+    puts the company in front.
+    """
+    tidy = with_group_company(members).select(
+        "dimension", "company", "member", F.trim("code").alias("code"), squish("name").alias("name")
+    )
+    keyed = tidy.dropna(subset=["company", "member"]).distinct()
+    return keyed.withColumn("member_key", joined_key("company", "member"))
+
+
+def ledger_dimensions(spark: SparkSession, members: DataFrame, warehouse_dir: str | None = None) -> DataFrame:
+    """Rebuild the group's third parties and cost centres. See :func:`consolidated_members` for the input."""
+    with Warehouse(spark, warehouse_dir).load(LEDGER_DIMENSIONS) as table:
+        table.replace(consolidated_members(members))
+    return table.read()
 
 
 def account_tree(spark: SparkSession, accounts: DataFrame, warehouse_dir: str | None = None) -> DataFrame:

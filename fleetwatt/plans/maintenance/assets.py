@@ -41,9 +41,10 @@ def describe_assets(assets: DataFrame) -> DataFrame:
     """Buses and chargers with their attributes as columns. An attribute listed twice is left null and flagged."""
     kind = F.col("assettype")
     vehicle = F.when(kind == BUS, whole_number(digits("description")))
+    is_charger = (kind == CHARGER) & F.col("serialnum").isNotNull()
     listed = assets.select(
         "assetnum",
-        F.when(vehicle.isNotNull(), "bus").when((kind == CHARGER) & F.col("serialnum").isNotNull(), "charger").alias("kind"),
+        F.when(vehicle.isNotNull(), "bus").when(is_charger, "charger").alias("kind"),
         vehicle.alias("vehicle"),
         F.col("siteid").alias("company"),
         F.add_months("installdate", 12 * WARRANTY_YEARS).alias("warranty_end"),

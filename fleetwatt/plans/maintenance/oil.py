@@ -61,4 +61,4 @@ def analyte_results(samples: DataFrame) -> DataFrame:
 def oil_analysis(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the oil results as one row per sample and analyte, whatever columns each workbook has."""
     warehouse = Warehouse(spark, warehouse_dir, "oil_analysis")
-    return load_workbooks(warehouse, source_dir, FEED, OIL_ANALYSIS, lambda table, rows: table.replace(analyte_results(rows)))
+    return load_workbooks(warehouse, source_dir, FEED, OIL_ANALYSIS, analyte_results)

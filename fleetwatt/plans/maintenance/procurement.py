@@ -1,7 +1,9 @@
 """From purchase request to goods receipt."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetwatt.functions.numbers import exact_sum
 from fleetwatt.warehouse import TableSpec, Warehouse
 
 GOODS_RECEIPTS = TableSpec(
@@ -10,6 +12,36 @@ GOODS_RECEIPTS = TableSpec(
     lead_days int, late_days int""",
     day="received_on",
 )
+PURCHASE_REQUESTS = TableSpec(
+    "purchase_request_status",
+    """request bigint, item bigint, issued_on date, status string, requested double, ordered double,
+    received double, progress string""",
+    day="issued_on",
+)
+
+
+def request_progress(requests: DataFrame, request_lines: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Per request and item: how much was asked for, ordered and received, and how far that has got.
+
+    * ``requests``: per ``request``, its ``issued_on`` and ``status``.
+    * ``request_lines``: ``request``, ``item`` and the ``requested`` quantity.
+    * ``order_lines``: the ``request`` and ``item`` they answer, with ``ordered`` and ``received``.
+
+    Both kinds of line are totalled before they meet, so an item on many lines is never paired up.
+    """
+    key = ["request", "item"]
+    bought = order_lines.groupBy(*key).agg(*(exact_sum(name).alias(name) for name in ("ordered", "received")))
+    progress = F.expr(
+        """CASE WHEN ordered IS NULL THEN 'not ordered' WHEN received <= 0 THEN 'ordered'
+            WHEN received < requested THEN 'partly received' ELSE 'received' END"""
+    )
+    return (
+        request_lines.groupBy(*key)
+        .agg(exact_sum("requested").alias("requested"))
+        .join(bought, key, "left")
+        .join(requests, "request", "left")
+        .withColumn("progress", progress)
+    )
 
 
 def receipt_times(receipts: DataFrame, purchases: DataFrame, requesters: DataFrame) -> DataFrame:
@@ -36,3 +68,16 @@ def procurement_lead_times(
     with Warehouse(spark, warehouse_dir, "procurement_lead_times").load(GOODS_RECEIPTS) as table:
         table.replace(receipt_times(receipts, purchases, requesters))
     return table.read()
+
+
+def purchase_request_status(
+    spark: SparkSession,
+    requests: DataFrame,
+    request_lines: DataFrame,
+    order_lines: DataFrame,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Reload how far each requested item has got. See :func:`request_progress` for the inputs."""
+    with Warehouse(spark, warehouse_dir).load(PURCHASE_REQUESTS) as table:
+        table.replace(request_progress(requests, request_lines, order_lines))
+    return table.read()

@@ -11,7 +11,7 @@ from fleetwatt.operators.temporal import effective_lookup
 from fleetwatt.plans.workbook_loads import WorkbookFeed, load_workbooks
 from fleetwatt.sources.tables import parameter_table
 from fleetwatt.sources.workbooks import cell
-from fleetwatt.warehouse import Table, TableSpec, Warehouse
+from fleetwatt.warehouse import TableSpec, Warehouse
 
 FEED = WorkbookFeed("roster", "Turnos", header_row=1)
 PERSON_HEADER = "Cedula"
@@ -50,8 +50,5 @@ def shift_roster(
 ) -> DataFrame:
     """Rebuild the technicians' shifts with their start and end, as the ``shifts`` table defines them."""
     definitions = parameter_table(spark, SHIFT_COLUMNS, SHIFTS) if shifts is None else shifts
-
-    def store(table: Table, grid: DataFrame) -> None:
-        table.replace(timed_shifts(grid, definitions))
-
-    return load_workbooks(Warehouse(spark, warehouse_dir, "shift_roster"), source_dir, FEED, SHIFT_ROSTER, store)
+    warehouse = Warehouse(spark, warehouse_dir, "shift_roster")
+    return load_workbooks(warehouse, source_dir, FEED, SHIFT_ROSTER, lambda grid: timed_shifts(grid, definitions))

@@ -88,7 +88,8 @@ def stock_position(stock: DataFrame, costs: DataFrame, purchases: DataFrame, ope
         .agg(exact_sum("quantity").alias("balance"), exact_sum("reserved").alias("reserved"))
         .join(in_transit, key, "left")
         .join(costs, [name for name in key if name in costs.columns], "left")
-        .withColumns({"stock_value": F.expr("balance * unit_cost"), "available": exact_difference("balance", "reserved")})
+        .withColumn("stock_value", F.expr("balance * unit_cost"))
+        .withColumn("available", exact_difference("balance", "reserved"))
     )
 
 

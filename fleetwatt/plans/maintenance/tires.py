@@ -82,7 +82,7 @@ def distance_by_axle(moves: DataFrame, tires: DataFrame) -> DataFrame:
     )
     step, axle = F.expr("total_km - coalesce(previous_km, 0)"), F.col("axle")
     per_axle = (
-        with_previous(materialize(records), ["tire"], order, "total_km", "previous_km", F.col("inspected_at").cast("date"))
+        with_previous(materialize(records), ["tire"], order, "total_km", "previous_km", F.to_date("inspected_at"))
         .groupBy("tire", "axle")
         .agg(F.sum(step).alias("km"), F.max(F.struct(*order)).alias("last"))
     )

@@ -48,4 +48,4 @@ def read_claims(forms: DataFrame) -> DataFrame:
 def warranty_claims(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the table of warranty claims from the filed forms."""
     warehouse = Warehouse(spark, warehouse_dir, "warranty_claims")
-    return load_workbooks(warehouse, source_dir, FEED, WARRANTY_CLAIMS, lambda table, rows: table.replace(read_claims(rows)))
+    return load_workbooks(warehouse, source_dir, FEED, WARRANTY_CLAIMS, read_claims)

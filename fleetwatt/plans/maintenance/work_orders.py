@@ -62,7 +62,8 @@ def order_facts(orders: DataFrame) -> DataFrame:
 def cost_lines(orders: DataFrame) -> DataFrame:
     """Every cost line with its owner's attributes. Bought services also get their order and its first approval."""
     approvals = F.filter("history", lambda change: change["status"] == APPROVED)["changedate"]
-    approved = orders.select(F.col("wonum").alias("order_number"), F.array_min(approvals).cast("date").alias("approved_on"))
+    first_approval = F.array_min(approvals).cast("date")
+    approved = orders.select(F.col("wonum").alias("order_number"), first_approval.alias("approved_on"))
     owners = (
         _inherit_from_orders(orders, "descriptionclass")
         .withColumn("order_number", F.when(F.col("woclass") == ORDER, F.col("wonum")).otherwise(F.col("parent")))

@@ -38,13 +38,16 @@ def measure_tables(spark: SparkSession, tables: Mapping[str, Sequence[str]]) ->
 
     Sizes come from the listing and row counts from the footers, so no column is read.
     """
-    parts = [parameter_table(spark, "table_name string, row_count bigint, files bigint, bytes bigint", [(name, 0, 0, 0) for name in tables])]
+    zeros = [(name, 0, 0, 0) for name in tables]
+    parts = [parameter_table(spark, "table_name string, row_count bigint, files bigint, bytes bigint", zeros)]
     for name, paths in tables.items():
         if paths := list(map(storage.literal_path, paths)):
             reader, label = spark.read.option("recursiveFileLookup", True), F.lit(name).alias("table_name")
-            parts.append(reader.load(paths, "binaryFile").select(label, F.expr("1L AS files"), F.expr("length AS bytes")))
+            listing = reader.load(paths, "binaryFile")
+            parts.append(listing.select(label, F.expr("1L AS files"), F.expr("length AS bytes")))
             parts.append(reader.schema("no_such_column int").parquet(*paths).select(label, F.expr("1L AS row_count")))
-    sizes = stack(parts).groupBy("table_name").agg(*(F.sum(name).alias(name) for name in ("row_count", "files", "bytes")))
+    totals = (F.sum(name).alias(name) for name in ("row_count", "files", "bytes"))
+    sizes = stack(parts).groupBy("table_name").agg(*totals)
     # One row per table is left to rank.
     return sizes.withColumn("size_rank", F.row_number().over(Window.orderBy(F.desc("bytes"), "table_name")))
 
@@ -71,11 +74,19 @@ def missing_load_days(
     taps, activity, trips, errors = (
         read_table(spark, source_dir, name) for name in ("fare_taps", "bus_activity", "trip_details", "charger_errors")
     )
+    trip_days = trips.select("fecha").distinct().select(day_first_day("fecha").alias("day"))
     present = [
         taps.where(F.col("sistema").isin(*SYSTEMS)).selectExpr("sistema AS source", "fecha_clearing AS day"),
         activity.selectExpr("'bus_activity' AS source", "fecha AS day"),
-        trips.select("fecha").distinct().select(F.lit("trip_details").alias("source"), day_first_day("fecha").alias("day")),
+        trip_days.selectExpr("'trip_details' AS source", "day"),
         errors.selectExpr("'charger_errors' AS source", "CAST(error_timestamp AS date) AS day"),
     ]
     ranges = [(source, first_day, as_of - timedelta(days=1)) for source, first_day in first_days.items()]
-    return missing_days(stack(present), parameter_table(spark, "source string, first_day date, last_day date", ranges), "source")
+    expected = parameter_table(spark, "source string, first_day date, last_day date", ranges)
+    return missing_days(stack(present), expected, "source")
+
+
+def warehouse_sizes(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Measure the current content of every table in a warehouse, largest first."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    return measure_tables(spark, {name: warehouse.table(name).folders() for name in warehouse.table_names()})

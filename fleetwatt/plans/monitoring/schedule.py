@@ -34,7 +34,8 @@ def _with_previous_day(runs: DataFrame) -> DataFrame:
         .agg(F.min("ran_at").alias("first_at"))
         .withColumn("day_before", F.lag("day").over(Window.partitionBy(*key).orderBy("day")))
     )
-    return runs.join(days, [*key, "day"], "left").selectExpr("*", "IF(ran_at > first_at, day, day_before) AS previous_day")
+    previous_day = F.expr("IF(ran_at > first_at, day, day_before)")
+    return runs.join(days, [*key, "day"], "left").withColumn("previous_day", previous_day)
 
 
 def load_freshness(runs: DataFrame, processes: DataFrame, *, holidays: Collection[date] = ()) -> DataFrame:

@@ -31,6 +31,7 @@ def restate_from_fetches(
     run_dates = sorted(day for (day,) in files.where(is_json_list()).select(run).distinct().collect())
     if not run_dates:
         return
-    rows = surviving_restatements(records(files).withColumn("loaded_on", run), "day", "loaded_on", run_dates, window_days)
+    fetched = records(files).withColumn("loaded_on", run)
+    rows = surviving_restatements(fetched, "day", "loaded_on", run_dates, window_days)
     table.batch = run_dates[-1].toordinal()
     table.restate(enrich(rows), clear=lambda day: day >= run_dates[0] - timedelta(window_days))

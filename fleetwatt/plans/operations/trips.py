@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetwatt.functions.numbers import EXACT, measured_number, round_ratio
 from fleetwatt.functions.text import digits, null_if, word
 from fleetwatt.functions.times import SECONDS_PER_HOUR, day_first_day, duration_seconds, second_of_day
+from fleetwatt.operators.reshape import compute_once
 from fleetwatt.sources.files import dated_files, read_parquet_files
 from fleetwatt.sources.tables import SCHEMAS
 from fleetwatt.warehouse import TableSpec, Warehouse
@@ -36,13 +37,14 @@ def read_trip_files(spark: SparkSession, trips_dir: str, skip: Collection[date |
 
 def complete_trips(trips: DataFrame) -> DataFrame:
     """The trips that covered nearly their whole route, typed. Only these say how long a route takes."""
-    measured = trips.withColumns(
-        {"metres": measured_number("distancia_computable", EXACT), "length": measured_number("longitud_ruta", EXACT)}
+    measured = compute_once(
+        trips, metres=measured_number("distancia_computable", EXACT), length=measured_number("longitud_ruta", EXACT)
     )
-    return measured.where((F.col("length") > 0) & (F.col("metres") > F.col("length") * COMPLETE_SHARE)).select(
+    complete = measured.where((F.col("length") > 0) & (F.col("metres") > F.col("length") * COMPLETE_SHARE))
+    return compute_once(complete, day=day_first_day("fecha"), route=word("linea", 2)).select(
         digits("vehiculo").alias("vehicle"),
-        day_first_day("fecha").alias("day"),
-        word("linea", 2).alias("route"),
+        "day",
+        "route",
         F.col("sentido").alias("direction"),
         F.hour("d_hora_real").alias("start_hour"),
         duration_seconds("dur_teor").alias("planned_seconds"),

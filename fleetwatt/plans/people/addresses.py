@@ -21,7 +21,9 @@ CITY = "Villa Ejemplo"
 STREET_TYPES = {"CR": "CARRERA", "AK": "CARRERA", "CL": "CALLE", "DG": "DIAGONAL", "AV": "AVENIDA", "TV": "TRANSVERSAL"}
 
 COORDINATES = TableSpec(
-    "address_coordinates", "address string, latitude double, longitude double, fetched_at timestamp_ntz", day="fetched_at"
+    "address_coordinates",
+    "address string, latitude double, longitude double, fetched_at timestamp_ntz",
+    day="fetched_at",
 )
 PENDING_ADDRESSES = TableSpec("pending_home_addresses", "address string")
 

@@ -62,7 +62,7 @@ def daily_attendance(employees: DataFrame, as_of: date) -> DataFrame:
     absences = (
         entries(people, "absences", "cod_empl", "spans")
         .where(~F.col("cod_conc").eqNullSafe(NOT_AN_ABSENCE))
-        .where("exists(spans, span -> span.company = cod_empr AND span.first_day <= fec_desd AND fec_hast <= span.last_day)")
+        .where("exists(spans, s -> s.company = cod_empr AND s.first_day <= fec_desd AND fec_hast <= s.last_day)")
     )
     absent = (
         expand_days(absences, "fec_desd", "fec_hast")

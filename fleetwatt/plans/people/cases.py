@@ -1,5 +1,7 @@
 """Disciplinary cases and workplace accidents."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,9 +73,6 @@ def disciplinary_cases(spark: SparkSession, source_dir: str, warehouse_dir: str
 
 def work_accidents_load(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Add the workplace accident reports whose number is not stored yet."""
-
-    def store(table: Table, rows: DataFrame) -> None:
-        table.append_new_keys(first_reports(rows), ["report"])
-
     warehouse = Warehouse(spark, warehouse_dir, "work_accidents_load")
-    return load_workbooks(warehouse, source_dir, ACCIDENT_FEED, WORK_ACCIDENTS, store)
+    add_unseen = partial(Table.append_new_keys, keys=["report"])
+    return load_workbooks(warehouse, source_dir, ACCIDENT_FEED, WORK_ACCIDENTS, first_reports, add_unseen)

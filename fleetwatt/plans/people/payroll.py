@@ -63,12 +63,13 @@ def vacation_owed(employees: DataFrame, as_of: date) -> DataFrame:
     )
     unpaid = f"a.cod_empr = cod_empr AND a.cod_conc IN {UNPAID_CONCEPTS} AND a.fec_desd >= first_hired"
     taken = "v.cod_empr = cod_empr AND v.tip_liqu = 'N' AND v.fec_cau1 >= active_since"
+    days_taken = "coalesce(bigint(v.dia_tomt) + v.dia_tomd, 0)"
     employments = active.selectExpr(
         "cod_empl",
         "cod_empr AS company",
         "fec_cont AS hired_on",
         f"aggregate(filter(absences, a -> {unpaid}), 0L, (n, a) -> n + coalesce(a.can_ause, 0)) AS unpaid_days",
-        f"aggregate(filter(vacations, v -> {taken}), 0L, (n, v) -> coalesce(n + v.dia_tomt + v.dia_tomd, n)) AS taken_days",
+        f"aggregate(filter(vacations, v -> {taken}), 0L, (n, v) -> n + {days_taken}) AS taken_days",
     )
     paid_days = F.datediff(F.lit(as_of), "hired_on") - F.col("unpaid_days")
     return (

@@ -79,7 +79,8 @@ def _age(born: str, as_of: date) -> Column:
 
 
 def _without_project_staff(employees: DataFrame) -> DataFrame:
-    return employees.where(~is_true(F.exists("contracts", lambda contract: contract["cod_ccos"].isin(*PROJECT_CENTRES))))
+    on_project = F.exists("contracts", lambda contract: contract["cod_ccos"].isin(*PROJECT_CENTRES))
+    return employees.where(~is_true(on_project))
 
 
 def _with_turnover(employees: DataFrame) -> DataFrame:
@@ -131,13 +132,14 @@ def contract_rows(employees: DataFrame, coordinates: DataFrame, as_of: date) ->
 def demographics(employees: DataFrame, as_of: date) -> DataFrame:
     """Per distinct contract: age, generation, tenure and whether the pension is near."""
     contracts = entries(_without_project_staff(employees), "contracts", "cod_empl", "fec_naci", "sex_empl")
+    generation = band(F.year("fec_naci"), GENERATIONS, OTHER_GENERATION)
     return (
         contracts.select("cod_empl", "nro_cont", "cod_empr", "fec_cont", "fec_naci", "sex_empl")
         .distinct()
         .withColumns({"age": _age("fec_naci", as_of), "tenure_months": months_crossed("fec_cont", F.lit(as_of))})
         .withColumns(
             {
-                "generation": F.coalesce(band(F.year("fec_naci"), GENERATIONS, OTHER_GENERATION), F.lit(OTHER_GENERATION)),
+                "generation": F.coalesce(generation, F.lit(OTHER_GENERATION)),
                 "tenure_band": band("tenure_months", TENURE_BANDS, LONG_TENURE),
                 "near_pension": is_true(F.col("age") >= decode("sex_empl", NEAR_PENSION_AGE)),
             }

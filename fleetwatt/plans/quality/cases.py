@@ -61,7 +61,7 @@ def conform_exports(exports: DataFrame, *families: str) -> DataFrame:
 
     Naming ``families`` keeps only their lines and columns. Lines without a case number are dropped.
     """
-    lines = conform(exports, SCHEMAS["quality_cases"]).where(F.col("id_caso").isNotNull() & F.col("etapa").isin(*STAGES))
+    lines = conform(exports, SCHEMAS["quality_cases"]).where("id_caso IS NOT NULL").where(F.col("etapa").isin(*STAGES))
     if families:
         lines = lines.where(F.col("familia").isin(*families))
     sources = {name: source for family in families or FAMILIES for name, source in FAMILY_COLUMNS[family].items()}

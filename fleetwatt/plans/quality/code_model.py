@@ -72,7 +72,11 @@ def predict_codes(cases: DataFrame, model: DataFrame) -> DataFrame:
         cases.select("case_id", _words())
         .join(model.withColumnRenamed("code", "candidate"), "word")
         .groupBy("case_id", "candidate")
-        .agg(F.sum("weight").alias("weight"), F.max("per_word").alias("per_word"), F.count_if("counts_word").alias("known"))
+        .agg(
+            F.sum("weight").alias("weight"),
+            F.max("per_word").alias("per_word"),
+            F.count_if("counts_word").alias("known"),
+        )
     )
     # A case has one row per code here.
     case = Window.partitionBy("case_id")

@@ -40,7 +40,7 @@ def label_infractions(
     return (
         cases.withColumn("by_code", decode("code", code_labels).cast("string"))
         .withColumn("label", F.coalesce("by_code", first_rule("note", text_rules)))
-        .withColumn("decided_by", F.expr("CASE WHEN by_code IS NOT NULL THEN 'code' WHEN label IS NOT NULL THEN 'text' END"))
+        .withColumn("decided_by", F.expr("nvl2(label, nvl2(by_code, 'code', 'text'), NULL)"))
         .drop("by_code")
     )
 

@@ -23,7 +23,7 @@ DAILY_ACTIVITY = TableSpec("daily_activity", SCHEMAS["bus_activity"], day="fecha
 
 
 def _read_fragments(spark: SparkSession, paths: list[str]) -> DataFrame:
-    company = F.regexp_extract("file_name", r"\d{8}_?(.*)\.parquet", 1)
+    company = F.expr("substring_index(substr(file_name, 10), '.parquet', 1)")
     return read_parquet_files(spark, paths, SCHEMAS["bus_activity"]).withColumns(
         {"fecha": F.coalesce("fecha", "file_day"), "fragmento": F.coalesce("fragmento", company)}
     )

@@ -10,6 +10,7 @@ from fleetwatt import storage
 from fleetwatt.functions.numbers import plain_number
 from fleetwatt.functions.times import day_first_time, whole_seconds
 from fleetwatt.operators.conform import cast_to
+from fleetwatt.operators.reshape import compute_once
 from fleetwatt.sources.files import dated_files, read_parquet_files, sort_out_unreadable
 from fleetwatt.sources.tables import SCHEMAS, read_table
 from fleetwatt.warehouse import TableSpec, Warehouse
@@ -24,6 +25,7 @@ STAGED_FRAMES = TableSpec(
     aboard int, alighting int, boarding int, acceleration double, speed double, brake_pad double, soc double""",
     day="day",
     by_day=True,
+    gather=False,
 )
 UNTIMED_FRAMES = TableSpec("untimed_frames", SCHEMAS["telemetry_frames"], day="fecha_archivo")
 
@@ -46,7 +48,10 @@ def read_frame_files(
     readable, unreadable = sort_out_unreadable(spark, paths)
     report_files(warehouse, "frames", unreadable, "empty or unreadable")
     return read_parquet_files(spark, readable, SCHEMAS["telemetry_frames"]).withColumns(
-        {"tipo_trama": F.coalesce("tipo_trama", "folder_name"), "fecha_archivo": F.coalesce("fecha_archivo", "file_day")}
+        {
+            "tipo_trama": F.coalesce("tipo_trama", "folder_name"),
+            "fecha_archivo": F.coalesce("fecha_archivo", "file_day"),
+        }
     )
 
 
@@ -56,8 +61,7 @@ def _read_time() -> Column:
 
 def type_frames(raw: DataFrame) -> DataFrame:
     """Parse the times and the position of every frame that has a readable read time."""
-    # Exploding a list of one keeps Spark from parsing the time anew in each filter that uses it.
-    timed = raw.withColumn("read_at", F.explode(F.array(_read_time()))).where("read_at IS NOT NULL")
+    timed = compute_once(raw, read_at=_read_time()).where("read_at IS NOT NULL")
     return timed.withColumns(
         {
             "sent_at": day_first_time("fecha_hora_envio_dato", fraction=True),

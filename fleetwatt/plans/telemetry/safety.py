@@ -82,7 +82,11 @@ def unsafe_events(frames: DataFrame, timeline: DataFrame) -> DataFrame:
     events = stack([_reported_events(frames), _worn_brakes(frames)])
     matched = asof_join(events, timeline, ["vehicle"], "read_at", "arrived_at", ["driver", "driver_name", "line"])
     return matched.withColumns(
-        {"driver": F.coalesce(whole_number("driver"), F.lit(0)), "hour": F.hour("read_at"), "unit": decode("kind", UNITS)}
+        {
+            "driver": F.coalesce(whole_number("driver"), F.lit(0)),
+            "hour": F.hour("read_at"),
+            "unit": decode("kind", UNITS),
+        }
     )
 
 

@@ -26,9 +26,10 @@ def load_workbooks(
     source_dir: str,
     feed: WorkbookFeed,
     spec: TableSpec,
-    store: Callable[[Table, DataFrame], None],
+    transform: Callable[[DataFrame], DataFrame],
+    store: Callable[[Table, DataFrame], None] = Table.replace,
 ) -> DataFrame:
-    """Unpack a feed once, ``store`` its usable rows in the table, and return that table.
+    """Unpack a feed once, ``transform`` and ``store`` its usable rows, and return the table.
 
     Workbooks that are unreadable or lack the sheet are listed in ``<feed>_rejected_files``.
     """
@@ -37,7 +38,7 @@ def load_workbooks(
         sheets = materialize(read_sheets(files, feed.sheet, feed.header_row))
     warehouse.load_all(
         {
-            spec: lambda table: store(table, usable_rows(sheets)),
+            spec: lambda table: store(table, transform(usable_rows(sheets))),
             rejects_of(feed.name): lambda table: table.replace(unusable_workbooks(sheets)),
         }
     )

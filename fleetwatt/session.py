@@ -3,12 +3,17 @@
 import sys
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# How many independent steps of a job are submitted to Spark at the same time.
+CONCURRENT_STEPS = 6
+
 
 def build_session(name: str = "fleetwatt", master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
@@ -26,21 +31,35 @@ def build_session(name: str = "fleetwatt", master: str | None = None, settings:
     return spark
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def apply_defaults(spark: SparkSession) -> None:
     """Turn on the execution settings the jobs are tuned for, except where the session has its own.
 
     None of them changes a result.
     """
+    cores = spark.sparkContext.defaultParallelism
     defaults = {
         # Split the partitions of a hot join key even if that costs the next step a shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        # Daily files differ a thousandfold in size. Fill scan tasks by bytes rather than by file
+        # count, and make several per core, so that the largest files do not share one task.
+        "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.files.minPartitionNum": str(3 * cores),
         # A small load may still write hundreds of day folders; keep it on all cores.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         # List day folders with one task per core rather than one per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         # Merge a flapping key's session windows before they are shuffled.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
+    if _is_local(spark):
+        # One machine has few cores and no small-file problem, so uneven partitions are split sooner.
+        defaults["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = "8m"
+        defaults["spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"] = "8m"
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -51,7 +70,7 @@ def work_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetwatt-"))
         root = context.getCheckpointDir()
@@ -69,6 +88,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list[Future]:
+    """Run independent steps at once, so that small ones fill the cores a large one leaves idle.
+
+    Returns when all have ended. Each future holds its step's result or error.
+    """
+    with ThreadPoolExecutor(CONCURRENT_STEPS) as pool:
+        return [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -10,6 +10,8 @@ from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwatt import storage
+from fleetwatt.functions.text import first_digits
+from fleetwatt.functions.times import compact_day
 from fleetwatt.operators.conform import column_types, conform, snake_case
 from fleetwatt.session import ship_with_tasks
 from fleetwatt.sources.files import origin
@@ -20,28 +22,29 @@ ship_with_tasks(snake_case.__module__)
 
 
 def read_zipped_csv(spark: SparkSession, paths: Sequence[str], columns: str, separator: str = ",") -> DataFrame:
-    """The rows of every CSV member under one schema, with their ``archive`` and ``member`` names.
+    """The rows of every CSV member under one schema, with their ``archive``, ``archive_day`` and ``member``.
 
-    Columns are matched by normalised header. A task holds an archive only in its packed form and
-    streams the rows out in Arrow batches. A download that is no complete archive gives no rows;
-    damage inside a member fails the read, so that half a file is never loaded.
+    The day is the first run of digits in the archive's name. Columns are matched by normalised
+    header. A task holds an archive only in its packed form and streams the rows out in Arrow
+    batches. A download that is no complete archive gives no rows; damage inside a member fails the
+    read, so that half a file is never loaded.
     """
-    declared = f"archive string, member string, {columns}"
+    tags = "archive string, archive_day date, member string"
     if not paths:
-        return empty_table(spark, declared)
-    names = list(column_types(columns))
+        return empty_table(spark, f"{tags}, {columns}")
+    tag_names, names = list(column_types(tags)), list(column_types(columns))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for archive, content in zip(batch["file_name"], batch["content"], strict=True):
+            for archive, day, content in zip(*batch.columns, strict=True):
                 for member, rows in _csv_batches(content.as_py(), names, separator):
-                    tags = [pa.repeat(archive.as_py(), rows.num_rows), pa.repeat(member, rows.num_rows)]
-                    yield pa.RecordBatch.from_arrays(tags + rows.columns, ["archive", "member", *names])
+                    repeated = [pa.repeat(tag, rows.num_rows) for tag in (archive, day, member)]
+                    yield pa.RecordBatch.from_arrays(repeated + rows.columns, tag_names + names)
 
-    archives = spark.read.format("binaryFile").load(list(map(storage.literal_path, paths)))
-    as_text = ", ".join(f"`{name}` string" for name in column_types(declared))
-    packed = archives.select("content", *origin()).select("file_name", "content")
-    return conform(packed.mapInArrow(unpack, as_text), declared)
+    archives = spark.read.format("binaryFile").load(list(map(storage.literal_path, paths))).select("content", *origin())
+    packed = archives.select("file_name", compact_day(first_digits("file_name")).alias("day"), "content")
+    as_text = ", ".join(f"`{name}` string" for name in names)
+    return conform(packed.mapInArrow(unpack, f"{tags}, {as_text}"), f"{tags}, {columns}")
 
 
 def _csv_batches(content: bytes, names: list[str], separator: str) -> Iterator[tuple[str, pa.RecordBatch]]:

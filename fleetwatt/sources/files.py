@@ -1,13 +1,14 @@
 """Folders into which a source drops its files.
 
 Files are chosen by name before any is opened, and the chosen ones are read in one scan. A large
-file may come in volumes named ``<name>.part<n>.<extension>``; they count as ``<name>.<extension>``.
+file may come in volumes named ``<name>.part-<n>.<extension>``; they count as ``<name>.<extension>``.
 """
 
 import csv
 import re
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from urllib.parse import unquote
 
@@ -15,13 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatt import storage
-from fleetwatt.functions.text import first_digits
-from fleetwatt.functions.times import compact_day
 from fleetwatt.operators.conform import conform, snake_case
 from fleetwatt.operators.reshape import entries, stack
 from fleetwatt.sources.tables import empty_table, parameter_table
 
-_VOLUME = r"\.part[0-9-]+(?=\.[^.]+$)"
+_VOLUME = ".part-"
 
 # The columns that say where a row came from: its file, that file's folder, and the date in its name.
 ORIGIN_COLUMNS = "file_name string, folder_name string, file_day date"
@@ -32,32 +31,34 @@ CSV_OPTIONS = {"header": True, "escape": '"', "nullValue": "\0"}
 
 def file_name(path: str) -> str:
     """The name of the file that a path holds, or is a volume of."""
-    return re.sub(_VOLUME, "", path.rpartition("/")[2])
+    stem, is_volume, rest = path.rpartition("/")[2].partition(_VOLUME)
+    return f"{stem}.{rest.rpartition('.')[2]}" if is_volume else stem
 
 
 def file_day(path: str) -> date | None:
-    """The date in a file's name, which is its first run of digits read as ``yyyyMMdd``."""
-    found = re.match(r"\D*(\d{8})(?!\d)", file_name(path), re.ASCII)
+    """The date with which a file's name starts, written ``yyyyMMdd``."""
+    found = re.match(r"[0-9]{8}", file_name(path))
     try:
-        return date.fromisoformat(found[1]) if found else None
+        return date.fromisoformat(found[0]) if found else None
     except ValueError:
         return None
 
 
-def decoded_path(path: Column) -> Column:
-    """Undo the percent-encoding with which Spark reports file paths."""
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+def decoded_path(path: str) -> str:
+    """SQL that undoes the percent-encoding with which Spark reports file paths."""
+    return f"IF(contains({path}, '%'), url_decode(replace({path}, '+', '%2B')), {path})"
 
 
 def origin() -> list[Column]:
-    """The :data:`ORIGIN_COLUMNS` of a file scan."""
-    name = F.regexp_replace(decoded_path(F.col("_metadata.file_name")), _VOLUME, "")
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    return [
-        name.alias("file_name"),
-        decoded_path(folder).alias("folder_name"),
-        compact_day(first_digits(name)).alias("file_day"),
-    ]
+    """The :data:`ORIGIN_COLUMNS` of a file scan. Spark works them out for every row, so they avoid patterns."""
+    name = "_metadata.file_name"
+    whole_name = f"concat(substring_index({name}, '{_VOLUME}', 1), '.', substring_index({name}, '.', -1))"
+    columns = {
+        "file_name": decoded_path(f"IF(contains({name}, '{_VOLUME}'), {whole_name}, {name})"),
+        "folder_name": decoded_path("substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"),
+        "file_day": f"try_cast(concat_ws('-', left({name}, 4), substr({name}, 5, 2), substr({name}, 7, 2)) AS date)",
+    }
+    return [F.expr(f"{value} AS {column}") for column, value in columns.items()]
 
 
 def list_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
@@ -138,8 +139,10 @@ def read_delimited(
     where no value holds a line break; Spark can then split a large file over many tasks.
     """
     layouts = defaultdict(list)
-    for path in paths:
-        layouts[storage.first_line(spark, path, encoding)].append(storage.literal_path(path))
+    with ThreadPoolExecutor(16) as pool:
+        headers = pool.map(lambda path: storage.first_line(spark, path, encoding), paths)
+    for path, header in zip(paths, headers, strict=True):
+        layouts[header].append(storage.literal_path(path))
     layouts.pop("", None)
     declared = f"{columns}, {ORIGIN_COLUMNS}"
     tables = []

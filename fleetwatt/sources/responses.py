@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetwatt import storage
 from fleetwatt.functions.text import null_if
 from fleetwatt.functions.times import from_instant
-from fleetwatt.operators.reshape import entries
+from fleetwatt.operators.reshape import compute_once, entries
 from fleetwatt.settings import LOCAL_ZONE
 from fleetwatt.sources.files import decoded_path
 from fleetwatt.sources.tables import read_table
@@ -32,7 +32,7 @@ def read_feed(spark: SparkSession, source_dir: str, feed: str, encoding: str = "
     if not storage.exists(spark, folder):
         return read_table(spark, source_dir, "landed_files").where(F.col("feed") == feed)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(storage.literal_path(folder))
-    relative = F.substring_index(decoded_path(F.col("_metadata.file_path")), f"/{feed}/", -1)
+    relative = F.substring_index(F.expr(decoded_path("_metadata.file_path")), f"/{feed}/", -1)
     return files.select(
         F.concat(F.lit(f"{feed}/"), relative).alias("file_path"),
         F.lit(feed).alias("feed"),
@@ -52,14 +52,9 @@ def _decoded(content: str, encoding: str) -> Column:
     return F.decode(content, encoding)
 
 
-def _parsed(files: DataFrame, document: Column) -> DataFrame:
-    # Behind a generator the document is parsed once, however many filters and columns use it.
-    return files.select(*FILE_COLUMNS, F.explode(F.array(document)).alias("_document"))
-
-
 def json_documents(files: DataFrame, columns: str) -> DataFrame:
     """One row per file: its :data:`FILE_COLUMNS` and the fields of its object, all null if malformed."""
-    return _parsed(files, F.from_json("body", f"struct<{columns}>")).select(*FILE_COLUMNS, "_document.*")
+    return compute_once(files, _document=F.from_json("body", f"struct<{columns}>")).select(*FILE_COLUMNS, "_document.*")
 
 
 def is_json_list() -> Column:
@@ -93,7 +88,7 @@ def xml_documents(files: DataFrame, columns: str) -> DataFrame:
 
     Namespace prefixes are ignored. Text is kept as written, so an empty element is empty text.
     """
-    parsed = _parsed(files, F.from_xml("body", f"{columns}, _broken string", _XML_OPTIONS))
+    parsed = compute_once(files, _document=F.from_xml("body", f"{columns}, _broken string", _XML_OPTIONS))
     malformed = F.expr("_document IS NULL OR _document._broken IS NOT NULL")
     return parsed.select(*FILE_COLUMNS, "_document.*", malformed.alias(MALFORMED)).drop("_broken")
 

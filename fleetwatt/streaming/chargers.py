@@ -49,7 +49,8 @@ def stream_session_dedup(
         table.append_new_keys(type_sessions(transactions).withColumnRenamed("transaction_id", "id"), ["id"])
 
     warehouse = Warehouse(spark, warehouse_dir, "stream_session_dedup")
-    return run_stream(read_inbox(spark, inbox_dir, "charge_transactions", pace), warehouse, DELIVERED_SESSIONS, store, pace)
+    pulls = read_inbox(spark, inbox_dir, "charge_transactions", pace)
+    return run_stream(pulls, warehouse, DELIVERED_SESSIONS, store, pace)
 
 
 def stream_charger_incidents(

@@ -5,6 +5,7 @@ state is small all the same: a row per frame type and day, and a row per vehicle
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetwatt.operators.ordering import keep_last
 from fleetwatt.plans.telemetry.frames import type_frames
@@ -17,13 +18,15 @@ from fleetwatt.warehouse import Table, TableSpec, Warehouse
 LIVE_LATENCY = TableSpec(
     "live_latency", "frame_type string, day date, frames bigint, on_time bigint, on_time_share double", day="day"
 )
-LATEST_READINGS = TableSpec("latest_charge_readings", "vehicle string, read_at timestamp_ntz, soc double", day="read_at")
+LATEST_READINGS = TableSpec(
+    "latest_charge_readings", "vehicle string, read_at timestamp_ntz, soc double", day="read_at"
+)
 
 
 def newest_readings(frames: DataFrame) -> DataFrame:
     """Each vehicle's charge in its most recently read 60-second frame."""
-    readings = frames.where(f"frame_type = '{MINUTE_FRAME}' AND vehicle IS NOT NULL").select("vehicle", "read_at", "soc")
-    return keep_last(readings, ["vehicle"], ["read_at", "soc"])
+    readings = frames.where(F.col("frame_type") == MINUTE_FRAME).select("vehicle", "read_at", "soc")
+    return keep_last(readings.where("vehicle IS NOT NULL"), ["vehicle"], ["read_at", "soc"])
 
 
 def stream_latency(

@@ -4,16 +4,15 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime
+from functools import partial
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwatt import storage
-from fleetwatt.session import apply_defaults, work_folder
+from fleetwatt.session import apply_defaults, side_by_side, work_folder
 from fleetwatt.sources.tables import empty_table, parameter_table
 from fleetwatt.warehouse.table import Table, TableSpec, latest_version
 
@@ -23,9 +22,6 @@ RUN_LOG = "run_log"
 RUN_LOG_COLUMNS = """process string, table_name string, row_count bigint, max_day date, error string,
     logged_at timestamp_ntz"""
 
-# How many independent loads are submitted to Spark at the same time.
-CONCURRENT_LOADS = 6
-
 
 class LoadRecord(NamedTuple):
     """One line of the run log: what a load wrote, or why it failed."""
@@ -99,9 +95,8 @@ class Warehouse:
             with self.load(spec) as table:
                 loads[spec](table)
 
-        with ThreadPoolExecutor(CONCURRENT_LOADS) as pool:
-            running = {spec.name: pool.submit(inheritable_thread_target(self.spark)(run), spec) for spec in loads}
-        failures = {name: load.exception() for name, load in running.items() if load.exception()}
+        ended = side_by_side(self.spark, *(partial(run, spec) for spec in loads))
+        failures = {spec.name: load.exception() for spec, load in zip(loads, ended, strict=True) if load.exception()}
         if failures and raise_failures:
             raise LoadsFailed(f"Failed to load {', '.join(failures)}") from next(iter(failures.values()))
 

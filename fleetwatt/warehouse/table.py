@@ -13,6 +13,7 @@ is ever renamed, which object stores cannot do at once. Nothing is deleted eithe
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -34,20 +35,36 @@ class TableSpec:
     """The definition of a table. Every load is cast to it.
 
     ``day`` names the date, timestamp or ``yyyyMMdd`` column whose latest value is logged. With
-    ``by_day`` it must be a date or a date key, and the table keeps one folder per value.
+    ``by_day`` it must be a date or a date key, and the table keeps one folder per value. A load is
+    then shuffled so that each day gets few files; turn ``gather`` off where the rows come from
+    daily files and so lie together already.
     """
 
     name: str
     columns: str
     day: str | None = None
     by_day: bool = False
+    gather: bool = True
+
+
+def _version_file(number: int) -> str:
+    return f"{number:08d}.json"
 
 
 def latest_version(spark: SparkSession, path: str) -> dict | None:
-    """The newest version file of the table at ``path``; None if it was never loaded."""
-    folder = f"{path}/_versions"
-    names = storage.list_names(spark, folder) if storage.exists(spark, folder) else []
-    return json.loads(storage.first_line(spark, f"{folder}/{names[-1]}")) if names else None
+    """The newest version file of the table at ``path``; None if it was never loaded.
+
+    Versions are numbered without gaps, so a few probes find the last however many a stream has made.
+    """
+
+    def is_absent(number: int) -> bool:
+        return not storage.exists(spark, f"{path}/_versions/{_version_file(number)}")
+
+    beyond = 1
+    while not is_absent(beyond):
+        beyond *= 2
+    number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
+    return json.loads(storage.first_line(spark, f"{path}/_versions/{_version_file(number)}")) if number else None
 
 
 def _day_of(folder: str) -> date | None:
@@ -134,6 +151,11 @@ class Table:
         """
         self.replace(unseen(self.read(), rows, keys).unionByName(cast_to(rows, self.spec.columns)))
 
+    def compact(self) -> None:
+        """Rewrite the content as one load. Run it now and then on tables that gain many small ones."""
+        rows = self.read()
+        self.replace(rows.hint("rebalance", self.spec.day) if self.spec.by_day else rows.hint("rebalance"))
+
     def _require_days(self) -> None:
         if not self.spec.by_day:
             raise ValueError(f"{self.spec.name} is not stored by day")
@@ -153,8 +175,8 @@ class Table:
         load = f"load={self._number + 1:08d}-{uuid.uuid4().hex[:12]}"
         rows = cast_to(rows, self.spec.columns)
         partitions = [self.spec.day] if self.spec.by_day else []
-        if partitions:
-            # Gathers each day into few files, but splits a day that is too large for one task.
+        if partitions and self.spec.gather:
+            # Unlike a repartition, this splits a day that is too large for one task.
             rows = rows.hint("rebalance", *partitions)
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("rows"), self._greatest_day().alias("day"))
@@ -168,5 +190,5 @@ class Table:
     def _publish(self, folders: list[str]) -> None:
         number = self._number + 1
         version = {"number": number, "batch": self.batch, "spec": vars(self.spec), "folders": folders}
-        storage.publish_line(self.spark, f"{self.path}/_versions", f"{number:08d}.json", json.dumps(version))
+        storage.publish_line(self.spark, f"{self.path}/_versions", _version_file(number), json.dumps(version))
         self._number, self._folders = number, folders

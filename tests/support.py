@@ -42,6 +42,10 @@ def database_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def _plain(value):
+    return float(value) if isinstance(value, Decimal) else value
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = tuple(repr(value) for value in row if not isinstance(value, float))
     return exact, tuple(float(f"{value:.9g}") if isinstance(value, float) else 0 for value in row)
@@ -56,10 +60,7 @@ def _same(left, right) -> bool:
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Require the same rows in any order, with repeats counted and doubles equal up to rounding."""
     rows = actual.collect() if isinstance(actual, DataFrame) else actual
-    got, wanted = (
-        sorted((tuple(float(value) if isinstance(value, Decimal) else value for value in row) for row in side), key=_sort_key)
-        for side in (rows, expected)
-    )
+    got, wanted = (sorted((tuple(map(_plain, row)) for row in side), key=_sort_key) for side in (rows, expected))
     differing = [(g, w) for g, w in zip(got, wanted, strict=False) if len(g) != len(w) or not all(map(_same, g, w))]
     assert len(got) == len(wanted) and not differing, (
         f"{len(got)} rows for {len(wanted)} expected, {len(differing)} differing. "
