@@ -2,7 +2,7 @@
 WITH parsed AS (
     SELECT DISTINCT ON (id) *,
         list_transform([start_event_timestamp, stop_event_timestamp], lambda t:
-            try_strptime(t, '%Y-%m-%dT%H:%M:%S.%gZ') - INTERVAL 5 HOUR) AS times,
+            try_strptime(regexp_extract(t, '^\S{24}$'), '%Y-%m-%dT%H:%M:%S.%gZ') - INTERVAL 5 HOUR) AS times,
         list_transform([start_value, stop_value], lambda t:
             try_cast(regexp_extract(t, '^-?\d+(\.\d+)?$') AS DECIMAL(18, 6))) AS charges
     FROM charge_transactions

@@ -1,5 +1,5 @@
 WITH records AS (
-    SELECT DISTINCT unnest(from_json(try_cast(body AS JSON) -> 'data', '[{"id": "BIGINT", "vehicle_plate": "TEXT",
+    SELECT unnest(from_json(try_cast(body AS JSON) -> 'data', '[{"id": "BIGINT", "vehicle_plate": "TEXT",
         "system_name": "TEXT", "issue_type_det": "TEXT", "date_created": "TIMESTAMP",
         "issue_date_closed": "TIMESTAMP"}]'), recursive := true)
     FROM landed_files
@@ -7,7 +7,7 @@ WITH records AS (
 ), outages AS (
     SELECT *, [c FOR c IN generate_series(date_created::DATE + TIME '05:30:00', issue_date_closed, INTERVAL 1 DAY)
         IF c >= date_created] AS cutoffs
-    FROM records
+    FROM (SELECT DISTINCT * FROM records)
     WHERE date_created IS NOT NULL AND system_name IS DISTINCT FROM ''
 )
 SELECT id AS outage_id, vehicle_plate AS plate,

@@ -1,7 +1,7 @@
 WITH records AS (
-    SELECT site, unnest(from_json(try_cast(body AS JSON), '[{"idPdMaestro": "BIGINT", "identificacion": "TEXT",
+    SELECT site, unnest(list_filter(from_json(try_cast(body AS JSON), '[{"idPdMaestro": "BIGINT", "identificacion": "TEXT",
         "fechaApertura": "DATE", "fechaCierre": "DATE", "fechaCitacion": "TIMESTAMP", "estado": "TEXT",
-        "gestion": "TEXT", "asistencia": "TEXT"}]'), recursive := true)
+        "gestion": "TEXT", "asistencia": "TEXT"}]'), lambda r: r IS NOT NULL), recursive := true)
     FROM landed_files
     WHERE feed = 'disciplinary'
 )

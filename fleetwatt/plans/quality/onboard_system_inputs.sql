@@ -15,8 +15,8 @@ WITH measured AS (
     FROM measured
 )
 SELECT month, company,
-    sum(if(flag = 1 AND trv > tev, 0, trv))::BIGINT AS trv, sum(tev)::BIGINT AS tev,
-    sum(if(flag = 1 AND trs > tes, 0, trs))::BIGINT AS trs, sum(tes)::BIGINT AS tes,
+    sum(if(flag = 1 AND nullif(trv / tev, 'NaN'::DOUBLE) > 1, 0, trv))::BIGINT AS trv, sum(tev)::BIGINT AS tev,
+    sum(if(flag = 1 AND nullif(trs / tes, 'NaN'::DOUBLE) > 1, 0, trs))::BIGINT AS trs, sum(tes)::BIGINT AS tes,
     sum(if(flag = 2 AND ratio > 1, 0, ecp))::BIGINT AS ecp, sum(ep)::BIGINT AS ep,
     sum(if(flag = 3 AND ratio > 1, 0, vr))::BIGINT AS vr, sum(if(flag = 4 AND ratio > 1, 0, me))::BIGINT AS me,
     sum(if(flag = 4 AND ratio > 1, 0, te))::BIGINT AS te, sum(ttr)::BIGINT AS ttr,

@@ -1,10 +1,9 @@
-"""Building small inputs and comparing results."""
+"""The session, the sample extracts, and comparing results."""
 
 import math
 import os
 from collections.abc import Iterable, Sequence
 from decimal import Decimal
-from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -33,7 +32,6 @@ def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
-@cache
 def database_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each extract in the folder."""
     connection = duckdb.connect()
