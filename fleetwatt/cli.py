@@ -66,7 +66,12 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in (job for subject in JOBS.values() for job in subject):
         about = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(job.__name__, help=about.partition("\n")[0], description=about)
+        command = commands.add_parser(
+            job.__name__,
+            help=about.partition("\n")[0],
+            description=about,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
         command.add_argument("--show", type=int, default=10, metavar="N", help="result rows to print (default: 10)")
         for name, parameter in inspect.signature(job).parameters.items():

@@ -15,11 +15,7 @@ CASH_BUDGET = TableSpec(
 
 
 def monthly_cash_budget(lines: DataFrame) -> DataFrame:
-    """The budgeted cash per company, plan, cash-flow concept and month. Identical lines count once.
-
-    ``lines`` has ``ledger``, ``company``, ``plan``, a ``concept`` label that contains its number,
-    the ``period`` as ``yyyyMM`` and the ``amount``.
-    """
+    """The budgeted cash per company, plan, cash-flow concept and month. Identical lines count once."""
     return (
         with_group_company(lines)
         .select("company", "plan", "concept", "period", "amount")
@@ -31,7 +27,11 @@ def monthly_cash_budget(lines: DataFrame) -> DataFrame:
 
 
 def cash_budget(spark: SparkSession, lines: DataFrame, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild the consolidated cash budget. See :func:`monthly_cash_budget` for the input."""
+    """Rebuild the consolidated cash budget.
+
+    ``lines`` has ``ledger``, ``company``, ``plan``, a ``concept`` label that contains its number,
+    the ``period`` as ``yyyyMM`` and the ``amount``.
+    """
     with Warehouse(spark, warehouse_dir).load(CASH_BUDGET) as table:
         table.replace(monthly_cash_budget(lines))
     return table.read()

@@ -38,9 +38,8 @@ def with_group_company(rows: DataFrame) -> DataFrame:
 def chart_of_accounts(accounts: DataFrame) -> DataFrame:
     """The distinct accounts of all companies, with the headings above each.
 
-    ``accounts`` has ``ledger``, ``company``, ``account``, ``description`` and the ``heading`` that
-    the account is filed under. The first ledger's chart is the master: a code prefix is named by
-    the least heading among its accounts there.
+    The first ledger's chart is the master: a code prefix is named by the least heading among its
+    accounts there.
     """
     code = F.col("account").cast("string")
     prefixes = F.explode(F.array([F.substring(code, 1, width) for width in LEVEL_WIDTHS]))
@@ -54,9 +53,7 @@ def chart_of_accounts(accounts: DataFrame) -> DataFrame:
 def consolidated_members(members: DataFrame) -> DataFrame:
     """The distinct third parties, cost centres and the like of all companies.
 
-    ``members`` has ``ledger``, ``company``, the ``dimension``'s name, the ledger's row number
-    ``member``, a ``code`` and a ``name``. Row numbers repeat between ledgers, so ``member_key``
-    puts the company in front.
+    Row numbers repeat between ledgers, so ``member_key`` puts the company in front.
     """
     tidy = with_group_company(members).select(
         "dimension", "company", "member", F.trim("code").alias("code"), squish("name").alias("name")
@@ -66,14 +63,22 @@ def consolidated_members(members: DataFrame) -> DataFrame:
 
 
 def ledger_dimensions(spark: SparkSession, members: DataFrame, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild the group's third parties and cost centres. See :func:`consolidated_members` for the input."""
+    """Rebuild the group's third parties and cost centres.
+
+    ``members`` has ``ledger``, ``company``, the name of the ``dimension``, the ledger's row number
+    ``member``, a ``code`` and a ``name``.
+    """
     with Warehouse(spark, warehouse_dir).load(LEDGER_DIMENSIONS) as table:
         table.replace(consolidated_members(members))
     return table.read()
 
 
 def account_tree(spark: SparkSession, accounts: DataFrame, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild the account dimension. See :func:`chart_of_accounts` for the input."""
+    """Rebuild the accounts of all companies, with their ancestors at four code levels.
+
+    ``accounts`` has ``ledger``, ``company``, ``account``, ``description`` and the ``heading`` that
+    the account is filed under.
+    """
     with Warehouse(spark, warehouse_dir).load(ACCOUNT_TREE) as table:
         table.replace(chart_of_accounts(accounts))
     return table.read()

@@ -28,10 +28,7 @@ BUDGET_LINES = TableSpec("budget_lines", f"{_LINE_COLUMNS}, budget double", day=
 
 
 def copy_to_companies(sheets: DataFrame, companies: Mapping[str, Sequence[int]] = SHEET_COMPANIES) -> DataFrame:
-    """Each mapping line once for every company that uses its sheet.
-
-    ``sheets`` has ``sheet``, ``account``, ``report_line`` and a ``centre``, null if it is for all centres.
-    """
+    """Each mapping line once for every company that uses its sheet."""
     users = decode("sheet", {sheet: F.lit(list(numbers)) for sheet, numbers in companies.items()})
     return sheets.select(F.explode(users).alias("company"), "account", "centre", "report_line")
 
@@ -57,16 +54,13 @@ def _complete_lines(lines: DataFrame) -> DataFrame:
 
 
 def keyed_journal(journal: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Journal lines under their report key. Equal lines are separate postings and all stay.
-
-    ``journal`` has ``ledger``, ``company``, ``account``, ``centre``, ``day``, ``amount`` and ``is_credit``.
-    """
+    """Journal lines under their report key. Equal lines are separate postings and all stay."""
     lines = _mark_by_centre(_complete_lines(journal), copy_to_companies(sheets))
     return lines.selectExpr("*", "IF(is_credit, NULL, amount) AS debit", "IF(is_credit, amount, NULL) AS credit")
 
 
 def keyed_budget(budget: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Budget lines, laid out like the journal's, under their report key. Equal lines of a month count once."""
+    """Budget lines under their report key. Equal lines of a month count once."""
     lines = _complete_lines(budget).selectExpr(*_LINE_KEY, "amount AS budget").distinct()
     return _mark_by_centre(lines, copy_to_companies(sheets))
 
@@ -78,7 +72,10 @@ def budget_against_actuals(journal: DataFrame, budget: DataFrame) -> DataFrame:
 
 
 def report_mappings(spark: SparkSession, sheets: DataFrame, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild every company's mapping of accounts to report lines. See :func:`copy_to_companies` for the input."""
+    """Rebuild every company's mapping of accounts to report lines.
+
+    ``sheets`` has ``sheet``, ``account``, ``report_line`` and a ``centre``, null if it is for all centres.
+    """
     with Warehouse(spark, warehouse_dir).load(REPORT_MAPPINGS) as table:
         table.replace(company_mappings(sheets))
     return table.read()
@@ -87,7 +84,11 @@ def report_mappings(spark: SparkSession, sheets: DataFrame, warehouse_dir: str |
 def ledger_facts(
     spark: SparkSession, journal: DataFrame, budget: DataFrame, sheets: DataFrame, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the journal and budget tables under one report key, and compare them month by month."""
+    """Rebuild the journal and budget tables under one report key, and compare them month by month.
+
+    Both have ``ledger``, ``company``, ``account``, ``centre``, ``day`` and ``amount``, and the journal
+    also ``is_credit``. ``sheets`` are those of ``report_mappings``.
+    """
     warehouse = Warehouse(spark, warehouse_dir, "ledger_facts")
     warehouse.replace_all(
         {JOURNAL_LINES: lambda: keyed_journal(journal, sheets), BUDGET_LINES: lambda: keyed_budget(budget, sheets)}

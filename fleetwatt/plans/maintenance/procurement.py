@@ -23,10 +23,6 @@ PURCHASE_REQUESTS = TableSpec(
 def request_progress(requests: DataFrame, request_lines: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Per request and item: how much was asked for, ordered and received, and how far that has got.
 
-    * ``requests``: per ``request``, its ``issued_on`` and ``status``.
-    * ``request_lines``: ``request``, ``item`` and the ``requested`` quantity.
-    * ``order_lines``: the ``request`` and ``item`` they answer, with ``ordered`` and ``received``.
-
     Both kinds of line are totalled before they meet, so an item on many lines is never paired up.
     """
     key = ["request", "item"]
@@ -45,12 +41,7 @@ def request_progress(requests: DataFrame, request_lines: DataFrame, order_lines:
 
 
 def receipt_times(receipts: DataFrame, purchases: DataFrame, requesters: DataFrame) -> DataFrame:
-    """Every receipt with the days since it was ordered and since it was required.
-
-    * ``receipts``: ``purchase``, ``item``, ``quantity`` and ``received_on``.
-    * ``purchases``: per ``purchase``, its ``ordered_on``, ``required_on`` and ``requester_id``.
-    * ``requesters``: the name ``requester`` of each ``requester_id``.
-    """
+    """Every receipt with the days since it was ordered and since it was required."""
     named = purchases.join(requesters, "requester_id", "left")
     return receipts.join(named, "purchase", "left").selectExpr(
         "*", "datediff(received_on, ordered_on) AS lead_days", "datediff(received_on, required_on) AS late_days"
@@ -64,7 +55,12 @@ def procurement_lead_times(
     requesters: DataFrame,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Reload the goods receipts with lead time and lateness. See :func:`receipt_times` for the inputs."""
+    """Reload the goods receipts with lead time and lateness.
+
+    * ``receipts``: ``purchase``, ``item``, ``quantity`` and ``received_on``.
+    * ``purchases``: per ``purchase``, its ``ordered_on``, ``required_on`` and ``requester_id``.
+    * ``requesters``: the name ``requester`` of each ``requester_id``.
+    """
     with Warehouse(spark, warehouse_dir, "procurement_lead_times").load(GOODS_RECEIPTS) as table:
         table.replace(receipt_times(receipts, purchases, requesters))
     return table.read()
@@ -77,7 +73,12 @@ def purchase_request_status(
     order_lines: DataFrame,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Reload how far each requested item has got. See :func:`request_progress` for the inputs."""
+    """Reload how far each requested item has got.
+
+    * ``requests``: per ``request``, its ``issued_on`` and ``status``.
+    * ``request_lines``: ``request``, ``item`` and the ``requested`` quantity.
+    * ``order_lines``: the ``request`` and ``item`` they answer, with ``ordered`` and ``received``.
+    """
     with Warehouse(spark, warehouse_dir).load(PURCHASE_REQUESTS) as table:
         table.replace(request_progress(requests, request_lines, order_lines))
     return table.read()

@@ -68,11 +68,6 @@ def awaited_parts(orders: DataFrame) -> DataFrame:
 def stock_position(stock: DataFrame, costs: DataFrame, purchases: DataFrame, open_lines: DataFrame) -> DataFrame:
     """Balance, value, available quantity and quantity in transit per item and store.
 
-    * ``stock``: ``item``, ``store``, ``quantity`` and the ``reserved`` part of it, per bin.
-    * ``costs``: one ``unit_cost`` per ``item``, or per item and ``store``.
-    * ``purchases``: the ``status`` of each ``purchase`` and ``revision``.
-    * ``open_lines``: ``purchase``, ``revision``, ``item``, ``store``, ``ordered`` and ``received``.
-
     Every revision repeats its order's lines, so only the latest counts, and only while it is live.
     """
     key = ["item", "store"]
@@ -119,8 +114,12 @@ def inventory_snapshot(
 ) -> DataFrame:
     """Record the stock position as that of the day before ``as_of``, and return this snapshot.
 
-    The source keeps no history, so this table is the only one. A rerun replaces just its own
-    snapshot. See :func:`stock_position` for the inputs.
+    The source keeps no history, so this table is the only one. A rerun replaces just its own snapshot.
+
+    * ``stock``: ``item``, ``store``, ``quantity`` and the ``reserved`` part of it, per bin.
+    * ``costs``: one ``unit_cost`` per ``item``, or per item and ``store``.
+    * ``purchases``: the ``status`` of each ``purchase`` and ``revision``.
+    * ``open_lines``: ``purchase``, ``revision``, ``item``, ``store``, ``ordered`` and ``received``.
     """
     day = as_of - timedelta(days=1)
     key = date_key(F.lit(day))

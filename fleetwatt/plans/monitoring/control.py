@@ -43,7 +43,10 @@ def record_last_run(warehouse: Warehouse) -> None:
 
 
 def last_process_runs(spark: SparkSession, runs: DataFrame, warehouse_dir: str | None = None) -> DataFrame:
-    """Merge a batch of runs into the control table, updating known processes and adding new ones."""
+    """Merge a batch of runs into the control table, updating known processes and adding new ones.
+
+    ``runs`` has ``run_id``, ``process``, ``ran_at`` and ``failed``.
+    """
     with Warehouse(spark, warehouse_dir).load(control_table(runs, "last_process_runs")) as control:
         merge_runs(control, runs)
     return control.read()

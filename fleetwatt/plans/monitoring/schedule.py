@@ -39,7 +39,11 @@ def _with_previous_day(runs: DataFrame) -> DataFrame:
 
 
 def load_freshness(runs: DataFrame, processes: DataFrame, *, holidays: Collection[date] = ()) -> DataFrame:
-    """Judge every run: 1 if it kept its schedule, 0 if it did not or failed, null if that day does not count."""
+    """Judge every run: 1 if it kept its schedule, 0 if it did not or failed, null if that day does not count.
+
+    * ``runs``: ``run_id``, ``process``, ``table_id``, ``ran_at`` and ``failed``.
+    * ``processes``: per ``process``, its ``month_days`` as a comma list, or else its ``every_days``.
+    """
     day = F.col("day")
     business_day = is_business_day(day, holidays)
     listed_day = F.array_contains(number_list("month_days"), F.dayofmonth(day))
@@ -93,7 +97,10 @@ def expected_loads(
     *,
     holidays: Collection[date] = (),
 ) -> DataFrame:
-    """Record for each new business day how many table loads are due, as the base of the on-time rate."""
+    """Record for each new business day how many table loads are due, as the base of the on-time rate.
+
+    The inputs are those of ``load_freshness``; ``processes`` also says whether each is ``active``.
+    """
     with Warehouse(spark, warehouse_dir).load(EXPECTED_LOADS) as table:
         table.append_new_keys(tables_due(runs, processes, holidays), ["day"])
     return table.read()
