@@ -136,7 +136,7 @@ JOBS = {
         cash.cash_budget,
         fixed_assets.fixed_asset_consolidation,
     ),
-    "Plain extracts": (plain.plain_table_loads, database.database_reload),
+    "Plain extracts": (plain.plain_table_loads, database.database_reload, database.publish_table),
     "Monitoring": (
         schedule.load_freshness,
         schedule.expected_loads,

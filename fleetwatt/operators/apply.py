@@ -75,7 +75,7 @@ def reduce_groups(
         return pd.DataFrame([{"_key": summaries["_key"].iloc[0], "_tier": 0, **combine(summaries[names])}])
 
     tier = (F.spark_partition_id() / fan_in).cast("int")
-    summaries = packed.withColumn("_tier", tier).mapInPandas(summarize_batches, tiered)
+    summaries = packed.sortWithinPartitions("_key").withColumn("_tier", tier).mapInPandas(summarize_batches, tiered)
     for grouping in (["_key", "_tier"], ["_key"]):
         summaries = summaries.groupBy(*grouping).applyInPandas(combine_group, tiered)
     return unpack(summaries.drop("_tier"))

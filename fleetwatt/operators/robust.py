@@ -26,7 +26,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str = "
     margin = 3 / ACCURACY
     bracket = F.percentile_approx("_value", [0.5 - margin, 0.5 + margin], ACCURACY).alias("_bracket")
     if keys:
-        bracketed = values.join(values.groupBy(*keys).agg(bracket), list(keys))
+        bracketed = values.join(materialize(values.groupBy(*keys).agg(bracket)), list(keys))
     else:
         bracketed = values.withColumn("_bracket", values.agg(bracket).scalar())
     # The rows on either side stand in the order under their value nearest to the bracket, which
@@ -64,7 +64,7 @@ def flag_inliers(rows: DataFrame, keys: Sequence[str], value: str, name: str, wi
     centred = centred.withColumn("_distance", F.abs(F.col(value) - F.col("_centre")))
     limit = width * F.col("_spread") + _ROUNDING_SLACK * F.abs("_centre")
     return (
-        centred.join(exact_median(centred, keys, "_distance", "_spread"), list(keys), "left")
+        centred.join(materialize(exact_median(centred, keys, "_distance", "_spread")), list(keys), "left")
         .withColumn(name, is_true(F.col("_distance") <= limit))
         .drop("_centre", "_distance", "_spread")
     )

@@ -3,7 +3,8 @@
 Each module has three kinds of members:
 
 * table definitions, which declare what is stored;
-* transformations from DataFrames to a DataFrame, which hold the business rules and do no I/O;
+* transformations from DataFrames to a DataFrame, which hold the business rules and touch neither
+  sources nor warehouse;
 * jobs, which read the sources, apply the transformations, load the warehouse and return the result.
 
 A ``.sql`` file beside a module states the same result in DuckDB's SQL, as an independent check.

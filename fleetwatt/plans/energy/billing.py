@@ -11,7 +11,7 @@ from fleetwatt.functions.times import month_of
 from fleetwatt.operators.ordering import forward_fill
 from fleetwatt.plans.energy.meters import ACTIVE, FEED, REACTIVE, hourly_amounts, read_responses
 from fleetwatt.plans.energy.prices import BLOCK1, BLOCK2, SPOT, effective_prices, read_prices, series_value
-from fleetwatt.session import side_by_side
+from fleetwatt.session import materialize, side_by_side
 from fleetwatt.warehouse import TableSpec, Warehouse
 from fleetwatt.warehouse.rejects import rejects_of
 
@@ -108,7 +108,7 @@ def allocate_tiers(rows: DataFrame, amount: str, tiers: Sequence[tuple[str, str]
 def price_hours(amounts: DataFrame, prices: DataFrame, tariff: Tariff = TARIFF) -> DataFrame:
     """Split each hour's active energy into the two blocks and a spot remainder, and price the three."""
     active = amounts.where(F.col("channel") == ACTIVE).withColumnRenamed("amount", "kwh")
-    hours = active.join(hourly_terms(prices, tariff), ["day", "hour"])
+    hours = active.join(materialize(hourly_terms(prices, tariff)), ["day", "hour"])
     block_costs = {
         f"block{number}_cost": (price - tariff.margin) * F.col("factor") * F.col(f"block{number}_kwh")
         for number, price in enumerate(tariff.block_prices, start=1)

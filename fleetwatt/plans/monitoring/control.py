@@ -39,7 +39,13 @@ def record_last_run(warehouse: Warehouse) -> None:
     """Note in the control table that the warehouse's process has just run, and whether any load failed."""
     failed = any(record.error for record in warehouse.records)
     runs = runs_of(warehouse.this_run()).withColumn("failed", F.lit(failed)).coalesce(1)
-    merge_runs(warehouse.table(control_table(runs)), runs)
+    # All processes share this table. One that loses the race for a version merges into the winner's.
+    for attempts_left in reversed(range(5)):
+        try:
+            return merge_runs(warehouse.table(control_table(runs)), runs)
+        except FileExistsError:
+            if not attempts_left:
+                raise
 
 
 def last_process_runs(spark: SparkSession, runs: DataFrame, warehouse_dir: str | None = None) -> DataFrame:

@@ -55,11 +55,6 @@ def locate_homes(employees: DataFrame, coordinates: DataFrame) -> DataFrame:
     return homes.join(coordinates.select("address", "latitude", "longitude"), "address", "left")
 
 
-def pending_addresses(places: DataFrame, coordinates: DataFrame) -> DataFrame:
-    """The distinct normalised addresses in ``places`` that have no coordinates yet."""
-    return places.select("address").dropna().distinct().join(coordinates, "address", "left_anti")
-
-
 def address_geocodes(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Give employees' homes their coordinates, and list those still to geocode in ``pending_home_addresses``."""
     warehouse = Warehouse(spark, warehouse_dir, "address_geocodes")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetwatt.operators.reshape import entries
 from fleetwatt.operators.temporal import expand_days
+from fleetwatt.plans.extracts.plain import PLAIN_LOADS
 from fleetwatt.settings import DEFAULT_AS_OF
 from fleetwatt.sources.tables import read_table
 from fleetwatt.warehouse import TableSpec, Warehouse
@@ -104,9 +105,14 @@ def attendance_ledger(
 
 
 def absence_history(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Reload all absences with their diagnosis, and export those that have one for occupational health."""
+    """Reload all absences with their diagnosis, and export those that have one for occupational health.
+
+    The export also names each diagnosis, once the ``diagnosis_codes`` table is loaded.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.load(ABSENCE_HISTORY) as table:
         table.replace(diagnosed_absences(read_table(spark, source_dir, "employees")))
-        warehouse.export_csv("medical_absences", table.read().where("diagnosis IS NOT NULL"))
+        names = warehouse.read(PLAIN_LOADS["diagnosis_codes"].spec).selectExpr("diagnosis", "name AS diagnosis_name")
+        medical = table.read().where("diagnosis IS NOT NULL")
+        warehouse.export_csv("medical_absences", medical.join(names, "diagnosis", "left"))
     return table.read()

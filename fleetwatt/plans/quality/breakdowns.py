@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetwatt.functions.rules import Rules, first_rule
 from fleetwatt.functions.text import first_digits, first_match, squish, strip_accents
-from fleetwatt.plans.people.addresses import COORDINATES, normalize_address, pending_addresses
+from fleetwatt.plans.people.addresses import COORDINATES, normalize_address
 from fleetwatt.plans.quality.cases import BREAKDOWNS, CASE_COLUMNS, read_cases
 from fleetwatt.warehouse import TableSpec, Warehouse
 
@@ -35,7 +35,7 @@ FAULT_RULES: Rules = (
 BREAKDOWN_DETAILS = TableSpec(
     "breakdown_details",
     f"""{CASE_COLUMNS}, note string, detail string, route string, duty string, trip string, address string,
-    driver string, fault string""",
+    driver string, fault string, place string, latitude double, longitude double""",
     day="occurred_at",
 )
 PENDING_BREAKDOWN_ADDRESSES = TableSpec("pending_breakdown_addresses", "address string")
@@ -62,12 +62,14 @@ def extract_details(cases: DataFrame, fault_rules: Rules = FAULT_RULES) -> DataF
 def breakdown_details(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store every breakdown case with the fault, route, duty, trip, address and driver from its note.
 
-    Addresses without stored coordinates are listed in ``pending_breakdown_addresses``.
+    The stored rows also have the address's coordinates. Addresses that lack them are listed in
+    ``pending_breakdown_addresses``.
     """
     warehouse = Warehouse(spark, warehouse_dir, "breakdown_details")
     with warehouse.load(BREAKDOWN_DETAILS) as table:
-        table.replace(extract_details(read_cases(spark, source_dir, BREAKDOWNS)))
+        details = extract_details(read_cases(spark, source_dir, BREAKDOWNS))
+        known = warehouse.read(COORDINATES).selectExpr("address AS place", "latitude", "longitude")
+        table.replace(details.withColumn("place", normalize_address("address")).join(known, "place", "left"))
     with warehouse.load(PENDING_BREAKDOWN_ADDRESSES) as pending:
-        places = table.read().select(normalize_address("address").alias("address"))
-        pending.replace(pending_addresses(places, warehouse.read(COORDINATES)))
+        pending.replace(table.read().where("latitude IS NULL").selectExpr("place AS address").dropna().distinct())
     return table.read().select("case_id", *MARKERS, "fault")

@@ -88,7 +88,8 @@ def standing_cases(lines: DataFrame) -> DataFrame:
     """
     stage = F.col("stage")
     newest_drafts = lines.where(stage == DRAFT).groupBy("family").agg(F.max("exported_on").alias("newest_draft"))
-    current = lines.join(newest_drafts, "family", "left").where((stage != DRAFT) | F.expr("exported_on = newest_draft"))
+    is_current = (stage != DRAFT) | F.expr("exported_on = newest_draft")
+    current = lines.join(materialize(newest_drafts), "family", "left").where(is_current)
     arrival = F.struct("exported_on", "source_row")
     precedence = F.struct(F.array_position(F.lit(list(STAGES.values())), stage), arrival)
     updates_status = (F.col("family") == INFRACTIONS) & (stage == OPEN) & F.col("status").isNotNull()

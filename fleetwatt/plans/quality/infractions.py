@@ -29,7 +29,7 @@ TEXT_RULES: Rules = (
 )
 
 INFRACTION_LABELS = TableSpec(
-    "infraction_labels", "case_id bigint, code string, points int, label string, decided_by string"
+    "infraction_labels", "case_id bigint, code string, points int, label string, decided_by string, keyword string"
 )
 
 
@@ -52,8 +52,13 @@ def infraction_labels(
     *,
     code_labels: Mapping[str, str] = CODE_LABELS,
     text_rules: Rules = TEXT_RULES,
+    keywords: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Rebuild the table of infraction cases with their category."""
+    """Rebuild the table of infraction cases with their category.
+
+    ``keywords`` gives a short name per code, which is stored with each case.
+    """
     with Warehouse(spark, warehouse_dir).load(INFRACTION_LABELS) as table:
-        table.replace(label_infractions(read_cases(spark, source_dir, INFRACTIONS), code_labels, text_rules))
-    return table.read()
+        labelled = label_infractions(read_cases(spark, source_dir, INFRACTIONS), code_labels, text_rules)
+        table.replace(labelled.withColumn("keyword", decode("code", keywords or {})))
+    return table.read().drop("keyword")

@@ -21,8 +21,11 @@ def build_session(name: str = "fleetwatt", master: str | None = None, settings:
         map={
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
-            # Recording the Python call site of every column expression triples the time to build a plan.
+            # Recording the Python call site of every column expression makes plans slow to build.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Let queries and tasks share their compiled code.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )
@@ -60,6 +63,8 @@ def apply_defaults(spark: SparkSession) -> None:
         # One machine has few cores and no small-file problem, so uneven partitions are split sooner.
         defaults["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = "8m"
         defaults["spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"] = "8m"
+        # It also lists a few hundred folders faster than it starts a job to do so.
+        defaults["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "1000"
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -80,8 +85,9 @@ def work_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
-    Use it where several branches need one costly result. Unlike a cache, the copy survives the
-    loss of executors, cuts the lineage, and gives the optimizer a measured size.
+    Use it where several branches need one costly result: unlike a cache, the copy survives the
+    loss of executors and cuts the lineage. Use it also on a small aggregate that is joined back to
+    its large input: knowing the copy's size, Spark does not shuffle the large side.
     """
     folder = work_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)

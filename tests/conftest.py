@@ -1,7 +1,10 @@
 """Fixtures shared by all tests."""
 
+import uuid
+
 import pytest
 
+from fleetwatt.sources.database import Database
 from fleetwatt.warehouse import Warehouse
 from tests.inputs import Source
 from tests.support import start_session
@@ -22,3 +25,10 @@ def source(spark, tmp_path):
 def warehouse(spark, tmp_path):
     """An empty warehouse."""
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def embedded(spark):
+    """An empty database in this process's memory."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return Database(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true", connections=3)

@@ -1,10 +1,12 @@
-"""Plain loads. The people named here are made up."""
+"""Plain loads and database copies. The people named here are made up."""
 
 import pytest
 
 from fleetwatt.operators.conform import column_types
-from fleetwatt.plans.extracts import plain
+from fleetwatt.plans.extracts import database, plain
+from fleetwatt.sources.database import read_extract
 from fleetwatt.sources.tables import parameter_table
+from fleetwatt.warehouse import TableSpec
 from tests.inputs import at, day
 from tests.support import assert_rows
 
@@ -28,3 +30,18 @@ def test_sources_are_renamed_tidied_cast_and_stamped(spark, warehouse):
     stored = warehouse.read("working_hours").select("date_key", "person", "name", "day_hours")
     assert_rows(stored, [(20240301, 77, "Ana Pérez", 7.5), (20240302, None, None, None), (None, 8, None, None)])
     assert_rows(warehouse.read("absence_codes"), [(1, "Sick Leave", at("2024-04-02"))])
+
+
+def test_table_is_published_and_copied_between_databases(spark, warehouse, embedded):
+    visits = TableSpec("visits", "id bigint, seen_at timestamp_ntz")
+    rows = [(1, at("2024-03-01 23:59")), (2**40, None)]
+    warehouse.table(visits).replace(parameter_table(spark, visits.columns, rows))
+    database.publish_table(spark, warehouse.root, "visits", embedded)
+    assert_rows(read_extract(spark, embedded, "SELECT * FROM visits"), rows)
+    spec = TableSpec("keyed", f"{visits.columns}, date_key int", day="seen_at")
+    copied = database.database_reload(
+        spark, embedded, "SELECT * FROM visits", embedded, warehouse.root, spec=spec, split_by="id"
+    )
+    assert_rows(copied, [(*rows[0], 20240301), (*rows[1], None)])
+    log = warehouse.run_log().select("table_name", "row_count", "max_day")
+    assert_rows(log, [("visits", 2, None), ("keyed", 2, day("2024-03-01"))])

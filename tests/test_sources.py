@@ -1,7 +1,6 @@
 """Readers. The broken files and error texts here are made up for the tests."""
 
 import json
-import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,13 +97,6 @@ def test_workbook_with_inline_text_and_implied_positions(spark):
     assert_rows(form.select(F.inline("cells")), [("Z1", "1.5", 1.5), ("AA1", "ab", None)])
 
 
-@pytest.fixture
-def embedded(spark):
-    """A database in this process's memory."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return database.Database(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true", connections=3)
-
-
 def test_database_round_trip_however_the_extract_is_split(spark, source, embedded):
     rows = [(2**62, "ñ\r\n" * 20_000, at("2024-03-10 02:30:00.123456")), (-5, "", None), (None, None, at("1999-01-01"))]
     for _ in range(2):
