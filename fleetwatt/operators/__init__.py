@@ -2,5 +2,5 @@
 
 They know nothing about buses. Any one key may hold a large share of all rows, so each operator
 aggregates before it shuffles, runs windows only over rows that the calendar or the clock bounds,
-and attaches the outcome by an equi-join, which adaptive execution can split.
+and attaches the outcome by an equi-join in which hot keys are split.
 """

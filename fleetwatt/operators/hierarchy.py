@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fleetwatt.operators.reshape import stack
+from fleetwatt.operators.skew import balanced_join
 from fleetwatt.session import materialize
 
 
@@ -15,8 +16,9 @@ def inherit(rows: DataFrame, parents: DataFrame, parent: Column, key: str) -> Da
     Every column of ``parents`` but the key is inherited, each on its own.
     """
     aliases = {name: f"_parent_{name}" for name in parents.columns}
+    children, link = rows.withColumn(aliases[key], parent), [aliases[key]]
     return (
-        rows.join(parents.withColumnsRenamed(aliases), parent == F.col(aliases[key]), "left")
+        balanced_join(children, parents.withColumnsRenamed(aliases), link, "left")
         .withColumns({name: F.coalesce(alias, name) for name, alias in aliases.items() if name != key})
         .drop(*aliases.values())
     )
@@ -29,21 +31,17 @@ def find_roots(links: DataFrame, key: str, parent: str) -> DataFrame:
     cycle. Each pass lets the unsettled rows jump to their ancestor's ancestor, so depth d takes
     about log2(d) passes, and a pass that settles nothing proves that only cycles are left.
     """
-    known = links.select(F.col(key).alias("_known"))
-    start = links.join(known, F.col(parent) == F.col("_known"), "left").select(
-        F.col(key).alias("node"),
-        F.coalesce("_known", key).alias("ancestor"),
-        F.expr("IF(_known IS NULL, 0L, 1L) AS steps"),
-        F.expr("_known IS NULL AS settled"),
+    nodes = links.select(F.col(key).alias("node"), F.col(parent).alias("ancestor"))
+    known = nodes.selectExpr("node AS ancestor", "true AS known")
+    start = balanced_join(nodes, known, ["ancestor"], "left").selectExpr(
+        "node", "IF(known, ancestor, node) AS ancestor", "IF(known, 1L, 0L) AS steps", "known IS NULL AS settled"
     )
     finished: list[DataFrame] = []
     latest, counts = _store_pass(start)
     while counts["settled"] and counts["unsettled"]:
         targets = stack([latest, *finished]).toDF("ancestor", "next_ancestor", "next_steps", "next_settled")
-        jumped = (
-            latest.where("NOT settled")
-            .join(targets, "ancestor")
-            .selectExpr("node", "next_ancestor AS ancestor", "steps + next_steps AS steps", "next_settled AS settled")
+        jumped = balanced_join(latest.where("NOT settled"), targets, ["ancestor"], "inner").selectExpr(
+            "node", "next_ancestor AS ancestor", "steps + next_steps AS steps", "next_settled AS settled"
         )
         finished.append(latest.where("settled"))
         latest, counts = _store_pass(jumped)

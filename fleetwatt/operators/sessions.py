@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatt.functions.times import whole_seconds
+from fleetwatt.operators.skew import balanced_join
 
 
 def _number_slots(slots: DataFrame, keys: Sequence[str], longest_pause: Column, name: str) -> DataFrame:
@@ -34,7 +35,7 @@ def number_bursts(events: DataFrame, keys: Sequence[str], at: str, gap_seconds:
         .agg(F.min(second).alias("_first"), F.max(second).alias("_last"))
     )
     numbered = _number_slots(slots, keys, gap_seconds - 1, name).drop("_first", "_last")
-    return slotted.join(numbered, [*keys, "_slot"], "left").drop("_slot")
+    return balanced_join(slotted, numbered, [*keys, "_slot"], "left").drop("_slot")
 
 
 def summarize_sessions(

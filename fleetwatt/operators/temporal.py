@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetwatt.functions import ColumnLike, as_column
 from fleetwatt.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, second_of_day, whole_seconds
-
-
-def _join_by(left: DataFrame, right: DataFrame, by: Sequence[str], condition: Column, how: str) -> DataFrame:
-    """Join on equal ``by`` columns and a further condition, keeping the left side's keys."""
-    aliases = {key: f"_by_{key}" for key in by}
-    equal = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
-    return left.join(right.withColumnsRenamed(aliases), [*equal, condition], how).drop(*aliases.values())
+from fleetwatt.operators.skew import balanced_join, join_by
 
 
 def asof_join(
@@ -36,7 +30,8 @@ def asof_join(
 
     Each state is listed under the time slots in which it holds, and events join on key and slot.
     So events are never sorted per key, and each is compared with the states of one slot only.
-    Choose ``slot_seconds`` so that a slot usually holds a handful of states.
+    Choose ``slot_seconds`` so that a slot usually holds a handful of states. ``events`` is read
+    twice, the first time to find hot slots.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"how must be 'left' or 'inner', not {how!r}")
@@ -64,9 +59,9 @@ def _join_within_day(
     last_slot = F.coalesce(slot("_until"), F.lit((SECONDS_PER_DAY - 1) // slot_seconds))
     spans = steps.withColumn("_until", F.lead("_from").over(Window.partitionBy(*by, "_day").orderBy("_from")))
     slots = spans.withColumn("_slot", F.explode(F.sequence(first_slot, last_slot)))
-    in_slot = (moment.cast("date") == F.col("_day")) & (slot(moment) == F.col("_slot"))
+    slotted = events.withColumns({"_day": moment.cast("date"), "_slot": slot(moment)})
     holds = (moment >= F.col("_from")) & (F.col("_until").isNull() | (moment < F.col("_until")))
-    return _join_by(events, slots, by, in_slot & holds, how).drop("_from", "_until", "_day", "_slot")
+    return balanced_join(slotted, slots, [*by, "_day", "_slot"], how, holds).drop("_from", "_until", "_day", "_slot")
 
 
 def _join_across_days(
@@ -82,7 +77,7 @@ def _join_across_days(
     lasting = closings.where("_next_day IS NULL").select(*by, "_day", F.col("_state").alias("_lasting"))
     matched = _join_within_day(events, steps.unionByName(carried), by, moment, "left", slot_seconds)
     matched = (
-        _join_by(matched, lasting, by, moment.cast("date") > F.col("_day"), "left")
+        join_by(matched, lasting, by, "left", moment.cast("date") > F.col("_day"))
         .withColumn("_state", F.coalesce("_state", "_lasting"))
         .drop("_day", "_lasting")
     )
@@ -109,8 +104,8 @@ def interval_join(
         return F.floor(whole_seconds(time) / slot_seconds)
 
     slots = spans.where(F.col(start) <= F.col(end)).withColumn("_slot", F.explode(F.sequence(slot(start), slot(end))))
-    contains = (slot(at) == F.col("_slot")) & F.col(at).between(F.col(start), F.col(end))
-    return _join_by(points, slots, by, contains, how).drop("_slot")
+    contains = F.col(at).between(F.col(start), F.col(end))
+    return balanced_join(points.withColumn("_slot", slot(at)), slots, [*by, "_slot"], how, contains).drop("_slot")
 
 
 def effective_lookup(
@@ -122,7 +117,7 @@ def effective_lookup(
     """
     day = F.col(on)
     valid = day.between(F.coalesce("valid_from", day), F.coalesce("valid_to", day))
-    return _join_by(rows, parameters, by, valid, how).drop("valid_from", "valid_to")
+    return join_by(rows, parameters, by, how, valid).drop("valid_from", "valid_to")
 
 
 def days_between(start: ColumnLike, end: ColumnLike) -> Column:

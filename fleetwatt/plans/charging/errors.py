@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetwatt.functions.times import elapsed_seconds
 from fleetwatt.operators.ordering import keep_first
 from fleetwatt.operators.sessions import summarize_sessions
+from fleetwatt.operators.skew import balanced_join, gather_by
 from fleetwatt.plans.fleet import chargers
 from fleetwatt.settings import DEFAULT_AS_OF
 from fleetwatt.sources.tables import read_table
@@ -24,6 +25,7 @@ ERROR_LOG = TableSpec(
     source string""",
     day="day",
     by_day=True,
+    gather=False,
 )
 CHARGER_INCIDENTS = TableSpec(
     "charger_incidents",
@@ -84,15 +86,16 @@ def explain_incidents(incidents: DataFrame, fault_codes: DataFrame) -> DataFrame
     return incidents.join(listed, "vendor_code", "left")
 
 
-def _read_errors(spark: SparkSession, source_dir: str) -> DataFrame:
-    errors = type_errors(read_table(spark, source_dir, "charger_errors"))
-    return errors.join(chargers(read_table(spark, source_dir, "assets")), "charger", "left")
+def with_charger_details(errors: DataFrame, assets: DataFrame) -> DataFrame:
+    """Add the ``company`` and ``canopy`` of each message's charger. Unknown chargers keep their messages."""
+    return balanced_join(errors, chargers(assets), ["charger"], "left")
 
 
 def _update_log(warehouse: Warehouse, source_dir: str, end: date | None) -> DataFrame:
     with warehouse.load(ERROR_LOG) as log:
-        errors = _read_errors(warehouse.spark, source_dir)
-        log.append_new_days(errors.where(F.col("day") <= end) if end else errors)
+        errors, assets = (read_table(warehouse.spark, source_dir, name) for name in ("charger_errors", "assets"))
+        lacking = ~F.col("day").isin(sorted(log.days())) & (F.col("day") <= (end or date.max))
+        log.append(gather_by(with_charger_details(type_errors(errors).where(lacking), assets), "day"))
     return log.read()
 
 
@@ -139,5 +142,7 @@ def charger_fault_actions(
 ) -> DataFrame:
     """Rebuild the technicians' list of all incidents, ongoing ones too, with severity and suggested action."""
     with Warehouse(spark, warehouse_dir).load(FAULT_ACTIONS) as table:
-        table.replace(explain_incidents(group_incidents(_read_errors(spark, source_dir)), fault_codes))
+        errors, assets = (read_table(spark, source_dir, name) for name in ("charger_errors", "assets"))
+        incidents = group_incidents(with_charger_details(type_errors(errors), assets))
+        table.replace(explain_incidents(incidents, fault_codes))
     return table.read()

@@ -12,6 +12,7 @@ from fleetwatt.operators.ordering import keep_first
 from fleetwatt.operators.reshape import entries, stack
 from fleetwatt.operators.temporal import asof_join
 from fleetwatt.plans.fleet import buses, odometer_readings
+from fleetwatt.session import materialize
 from fleetwatt.sources.responses import FILE_COLUMNS, json_documents, malformed_json, read_feed
 from fleetwatt.sources.tables import read_table
 from fleetwatt.warehouse import Warehouse
@@ -115,4 +116,5 @@ def charge_reading_fusion(spark: SparkSession, source_dir: str, warehouse_dir: s
         feeds = [read_feed(spark, source_dir, feed) for feed in (POLL_FEED, CONNECTOR_FEED)]
         report.replace(malformed_json(stack(feeds)))
     assets = read_table(spark, source_dir, "assets")
-    return cast_to(correct_odometers(fuse_readings(*feeds, assets), assets), READING_COLUMNS)
+    fused = materialize(cast_to(fuse_readings(*feeds, assets), f"{READING_COLUMNS}, assetnum string"))
+    return correct_odometers(fused, assets).drop("assetnum")

@@ -10,6 +10,7 @@ from fleetwatt.functions.rules import decode, is_true
 from fleetwatt.functions.times import month_of
 from fleetwatt.operators.reshape import stack
 from fleetwatt.plans.finance.ledgers import with_group_company
+from fleetwatt.session import materialize
 from fleetwatt.warehouse import TableSpec, Warehouse
 
 # The accountants keep one mapping sheet per kind of company. These are the companies that use each.
@@ -37,7 +38,7 @@ def _mark_by_centre(rows: DataFrame, mappings: DataFrame) -> DataFrame:
     """Add ``by_centre``, true for accounts that any mapping line splits by cost centre, and the ``report_key``."""
     split = mappings.where("centre IS NOT NULL").select(*ACCOUNT_KEY).distinct().withColumn("by_centre", F.lit(True))
     return (
-        rows.join(split, ACCOUNT_KEY, "left")
+        rows.join(materialize(split), ACCOUNT_KEY, "left")
         .withColumns({"by_centre": is_true(F.col("by_centre")), "centre": F.when(F.col("by_centre"), F.col("centre"))})
         .withColumn("report_key", joined_key(*ACCOUNT_KEY, "centre"))
     )

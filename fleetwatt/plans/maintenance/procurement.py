@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatt.functions.numbers import exact_sum
+from fleetwatt.operators.skew import balanced_join
 from fleetwatt.warehouse import TableSpec, Warehouse
 
 GOODS_RECEIPTS = TableSpec(
@@ -43,7 +44,7 @@ def request_progress(requests: DataFrame, request_lines: DataFrame, order_lines:
 def receipt_times(receipts: DataFrame, purchases: DataFrame, requesters: DataFrame) -> DataFrame:
     """Every receipt with the days since it was ordered and since it was required."""
     named = purchases.join(requesters, "requester_id", "left")
-    return receipts.join(named, "purchase", "left").selectExpr(
+    return balanced_join(receipts, named, ["purchase"], "left").selectExpr(
         "*", "datediff(received_on, ordered_on) AS lead_days", "datediff(received_on, required_on) AS late_days"
     )
 

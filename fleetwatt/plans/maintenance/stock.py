@@ -9,6 +9,7 @@ from fleetwatt.functions.numbers import exact_difference, exact_sum
 from fleetwatt.functions.times import date_key
 from fleetwatt.operators.ordering import keep_last
 from fleetwatt.operators.reshape import entries
+from fleetwatt.operators.skew import balanced_join
 from fleetwatt.plans.maintenance.work_orders import APPROVED, MATERIAL
 from fleetwatt.settings import DEFAULT_AS_OF
 from fleetwatt.sources.tables import read_table
@@ -72,8 +73,9 @@ def stock_position(stock: DataFrame, costs: DataFrame, purchases: DataFrame, ope
     """
     key = ["item", "store"]
     latest = keep_last(purchases.select("purchase", "revision", "status"), ["purchase"], ["revision"])
+    live = latest.where(F.col("status").isin(*LIVE_PURCHASE)).drop("status")
     in_transit = (
-        open_lines.join(latest.where(F.col("status").isin(*LIVE_PURCHASE)), ["purchase", "revision"], "left_semi")
+        balanced_join(open_lines, live, ["purchase", "revision"], "left_semi")
         .groupBy(*key)
         .agg(exact_sum(F.expr("coalesce(ordered, 0) - coalesce(received, 0)")).alias("in_transit"))
     )

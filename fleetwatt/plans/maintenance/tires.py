@@ -7,6 +7,7 @@ from fleetwatt.functions.numbers import number_list, round_ratio
 from fleetwatt.functions.rules import decode
 from fleetwatt.functions.times import date_key, iso_day, iso_time
 from fleetwatt.operators.ordering import with_previous
+from fleetwatt.operators.skew import balanced_join
 from fleetwatt.session import materialize
 from fleetwatt.sources.responses import json_records, read_feed
 from fleetwatt.warehouse import TableSpec, Warehouse
@@ -106,7 +107,7 @@ def tire_records_load(spark: SparkSession, source_dir: str, warehouse_dir: str |
         }
     )
     lives = warehouse.read(TIRES).groupBy("tire").agg(F.max("lives").alias("lives"))
-    moves = warehouse.read(TIRE_MOVES).join(lives, "tire", "left")
+    moves = balanced_join(warehouse.read(TIRE_MOVES), lives, ["tire"], "left")
     return moves.select("move_id", "tire", "kind", "inspected_at", "date_key", "position", "km", "lives")
 
 

@@ -7,6 +7,7 @@ from fleetwatt.functions.text import null_if, squish
 from fleetwatt.functions.times import date_key
 from fleetwatt.operators.hierarchy import inherit
 from fleetwatt.operators.reshape import entries, stack
+from fleetwatt.operators.skew import balanced_join
 from fleetwatt.session import materialize
 from fleetwatt.sources.tables import read_table
 from fleetwatt.warehouse import Table, TableSpec, Warehouse
@@ -37,16 +38,16 @@ COST_TABLES = {
 }
 
 
-def _inherit_from_orders(orders: DataFrame, *columns) -> DataFrame:
-    """Let activities take these columns from their order. Technicians fill them in only there."""
-    parents = orders.where(F.col("woclass") == ORDER).select("wonum", *columns)
-    return inherit(orders, parents, F.when(F.col("woclass") == ACTIVITY, F.col("parent")), "wonum")
-
-
 def order_facts(orders: DataFrame) -> DataFrame:
-    """One row per order or activity. An order's odometer of 0 was never read, so it is not handed down."""
-    odometer = null_if("lectodom", 0).alias("lectodom")
-    return _inherit_from_orders(orders, "worktype", "descriptionclass", odometer, "fechalectodom").select(
+    """One row per order or activity.
+
+    Technicians fill in type, class and odometer only on the order, so its activities take them from
+    there. An order's odometer of 0 was never read and is not handed down.
+    """
+    parents = orders.where(F.col("woclass") == ORDER).select(
+        "wonum", "worktype", "descriptionclass", null_if("lectodom", 0).alias("lectodom"), "fechalectodom"
+    )
+    return inherit(orders, parents, F.when(F.col("woclass") == ACTIVITY, F.col("parent")), "wonum").select(
         "wonum",
         "parent",
         "woclass",
@@ -62,23 +63,25 @@ def order_facts(orders: DataFrame) -> DataFrame:
 def cost_lines(orders: DataFrame) -> DataFrame:
     """Every cost line with its owner's attributes. Bought services also get their order and its first approval."""
     approvals = F.filter("history", lambda change: change["status"] == APPROVED)["changedate"]
-    first_approval = F.array_min(approvals).cast("date")
-    approved = orders.select(F.col("wonum").alias("order_number"), first_approval.alias("approved_on"))
-    owners = (
-        _inherit_from_orders(orders, "descriptionclass")
-        .withColumn("order_number", F.when(F.col("woclass") == ORDER, F.col("wonum")).otherwise(F.col("parent")))
-        .join(approved, "order_number", "left")
-        .withColumnRenamed("descriptionclass", "system_class")
+    approved = orders.withColumn("approved_on", F.array_min(approvals).cast("date"))
+    is_order, is_service = F.col("woclass") == ORDER, F.col("kind") == SERVICE
+    # Both the inherited class and the approval come from the parent, so one join fetches the two.
+    parents = approved.select(
+        F.col("wonum").alias("parent"),
+        F.when(is_order, F.col("descriptionclass")).alias("parent_class"),
+        F.col("approved_on").alias("parent_approved_on"),
     )
-    is_service = F.col("kind") == SERVICE
-    lines = entries(owners, "cost_lines", "wonum", "woclass", "worktype", "system_class", "order_number", "approved_on")
-    return lines.withColumns(
+    inherited = F.when(F.col("woclass") == ACTIVITY, F.col("parent_class"))
+    owners = balanced_join(approved, parents, ["parent"], "left").withColumns(
         {
-            "date_key": date_key("actualdate"),
-            "root_order": F.when(is_service, F.col("order_number")),
-            "approved_on": F.when(is_service, F.col("approved_on")),
+            "system_class": F.coalesce(inherited, "descriptionclass"),
+            "root_order": F.when(is_order, F.col("wonum")).otherwise(F.col("parent")),
+            "approved_on": F.when(is_order, F.col("approved_on")).otherwise(F.col("parent_approved_on")),
         }
     )
+    lines = entries(owners, "cost_lines", "wonum", "woclass", "worktype", "system_class", "root_order", "approved_on")
+    for_services = {name: F.when(is_service, F.col(name)) for name in ("root_order", "approved_on")}
+    return lines.withColumns({"date_key": date_key("actualdate"), **for_services})
 
 
 def work_order_facts(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwatt.functions.numbers import number_list
+from fleetwatt.operators.skew import balanced_join
 from fleetwatt.operators.temporal import days_between
 from fleetwatt.warehouse import TableSpec, Warehouse
 
@@ -22,8 +23,8 @@ def is_business_day(day: Column, holidays: Collection[date]) -> Column:
     return (F.weekday(day) < 5) & ~day.isin(list(holidays))
 
 
-def _with_previous_day(runs: DataFrame) -> DataFrame:
-    """Add the ``day`` of each run and the ``previous_day`` on which its table had run strictly earlier.
+def _with_history(runs: DataFrame, processes: DataFrame) -> DataFrame:
+    """Add each run's schedule, its ``day``, and the ``previous_day`` on which its table ran strictly earlier.
 
     Only one row per table and day is sorted, however often a process retries.
     """
@@ -33,9 +34,10 @@ def _with_previous_day(runs: DataFrame) -> DataFrame:
         runs.groupBy(*key, "day")
         .agg(F.min("ran_at").alias("first_at"))
         .withColumn("day_before", F.lag("day").over(Window.partitionBy(*key).orderBy("day")))
+        .join(processes, "process", "left")
     )
     previous_day = F.expr("IF(ran_at > first_at, day, day_before)")
-    return runs.join(days, [*key, "day"], "left").withColumn("previous_day", previous_day)
+    return balanced_join(runs, days, [*key, "day"], "left").withColumn("previous_day", previous_day)
 
 
 def load_freshness(runs: DataFrame, processes: DataFrame, *, holidays: Collection[date] = ()) -> DataFrame:
@@ -53,11 +55,8 @@ def load_freshness(runs: DataFrame, processes: DataFrame, *, holidays: Collectio
         .when(F.col("month_days").isNotNull(), listed_day)
         .when(business_day, in_time)
     )
-    return (
-        _with_previous_day(runs.dropna(subset=["process", "ran_at"]))
-        .join(processes, "process", "left")
-        .select("run_id", "process", "table_id", "ran_at", indicator.cast("int").alias("indicator"))
-    )
+    judged = _with_history(runs.dropna(subset=["process", "ran_at"]), processes)
+    return judged.select("run_id", "process", "table_id", "ran_at", indicator.cast("int").alias("indicator"))
 
 
 def tables_due(runs: DataFrame, processes: DataFrame, holidays: Collection[date] = ()) -> DataFrame:

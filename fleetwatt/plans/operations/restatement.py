@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatt.operators.increments import surviving_restatements
+from fleetwatt.session import materialize
 from fleetwatt.sources.responses import is_json_list
 from fleetwatt.warehouse import Table
 
@@ -31,7 +32,7 @@ def restate_from_fetches(
     run_dates = sorted(day for (day,) in files.where(is_json_list()).select(run).distinct().collect())
     if not run_dates:
         return
-    fetched = records(files).withColumn("loaded_on", run)
+    fetched = materialize(records(files).withColumn("loaded_on", run))
     rows = surviving_restatements(fetched, "day", "loaded_on", run_dates, window_days)
     table.batch = run_dates[-1].toordinal()
     table.restate(enrich(rows), clear=lambda day: day >= run_dates[0] - timedelta(window_days))

@@ -11,6 +11,7 @@ from fleetwatt.functions.numbers import EXACT, measured_number, round_ratio
 from fleetwatt.functions.text import digits, null_if, word
 from fleetwatt.functions.times import SECONDS_PER_HOUR, day_first_day, duration_seconds, second_of_day
 from fleetwatt.operators.reshape import compute_once
+from fleetwatt.operators.skew import gather_by
 from fleetwatt.sources.files import dated_files, read_parquet_files
 from fleetwatt.sources.tables import SCHEMAS
 from fleetwatt.warehouse import TableSpec, Warehouse
@@ -18,7 +19,9 @@ from fleetwatt.warehouse import TableSpec, Warehouse
 # A trip is complete if it covered more than this share of its route.
 COMPLETE_SHARE = Decimal("0.905")
 
-DAILY_TRIPS = TableSpec("daily_trips", f"{SCHEMAS['trip_details']}, file_day date", day="file_day", by_day=True)
+DAILY_TRIPS = TableSpec(
+    "daily_trips", f"{SCHEMAS['trip_details']}, file_day date", day="file_day", by_day=True, gather=False
+)
 TRIP_CYCLE_TIMES = TableSpec(
     "trip_cycle_times",
     """day date, route string, start_hour int, planned_seconds bigint, actual_seconds bigint, metres double,
@@ -82,7 +85,7 @@ def trip_cycle_times(spark: SparkSession, trips_dir: str, warehouse_dir: str | N
     """
     warehouse = Warehouse(spark, warehouse_dir, "trip_cycle_times")
     with warehouse.load(DAILY_TRIPS) as daily:
-        daily.append_new_days(read_trip_files(spark, trips_dir, skip=daily.days()))
+        daily.append_new_days(gather_by(read_trip_files(spark, trips_dir, skip=daily.days()), "file_day"))
     with warehouse.load(TRIP_CYCLE_TIMES) as table:
         table.replace(cycle_times(daily.read()))
     return table.read()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetwatt.functions.times import at_second, second_of_day
 from fleetwatt.operators.ordering import keep_last
+from fleetwatt.operators.skew import gather_by
 from fleetwatt.sources.files import dated_files, read_parquet_files, sort_out_unreadable
 from fleetwatt.sources.tables import SCHEMAS
 from fleetwatt.warehouse import TableSpec, Warehouse
@@ -19,7 +20,7 @@ VEHICLE_TIMELINE = TableSpec(
     driver string, driver_name string""",
     day="day",
 )
-DAILY_ACTIVITY = TableSpec("daily_activity", SCHEMAS["bus_activity"], day="fecha", by_day=True)
+DAILY_ACTIVITY = TableSpec("daily_activity", SCHEMAS["bus_activity"], day="fecha", by_day=True, gather=False)
 
 
 def _read_fragments(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -90,7 +91,8 @@ def activity_compaction(
     is compacted only once, so an unreadable fragment fails the run instead of being left out.
     """
     with Warehouse(spark, warehouse_dir, "activity_compaction").load(DAILY_ACTIVITY) as table:
-        table.append_new_days(_read_fragments(spark, dated_files(spark, activity_dir, end=end, skip=table.days())))
+        fragments = _read_fragments(spark, dated_files(spark, activity_dir, end=end, skip=table.days()))
+        table.append_new_days(gather_by(fragments, "fecha"))
     stored = table.read().withColumn("file", F.input_file_name())
     return stored.groupBy(F.col("fecha").alias("day")).agg(
         F.count_distinct("fragmento").alias("fragments"),

@@ -16,6 +16,10 @@ from fleetwatt.sources.tables import SCHEMAS, read_table
 from fleetwatt.warehouse import TableSpec, Warehouse
 from fleetwatt.warehouse.rejects import report_files
 
+# The periodic frame types: a position every 20 seconds, and the bus's condition every minute.
+POSITION_FRAME = "P20"
+MINUTE_FRAME = "P60"
+
 COMMON_COLUMNS = """frame_type string, vehicle string, route string, day date, read_at timestamp_ntz,
     sent_at timestamp_ntz, latitude double, longitude double"""
 

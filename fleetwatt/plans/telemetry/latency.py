@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatt.functions.numbers import whole_number
-from fleetwatt.plans.telemetry.frames import read_frames, sending_delay
+from fleetwatt.plans.telemetry.frames import POSITION_FRAME, read_frames, sending_delay
 from fleetwatt.warehouse import TableSpec, Warehouse
 
 # A frame is on time if it is sent within this many seconds of its reading.
@@ -43,7 +43,7 @@ def late_positions(frames: DataFrame, tolerance: int = TOLERANCE_SECONDS) -> Dat
     """The 20-second frames that were sent late from a known position."""
     vehicle_number = F.when(F.col("vehicle").startswith("Z"), whole_number(F.expr("substr(vehicle, 2)")))
     return (
-        frames.where("frame_type = 'P20'")
+        frames.where(F.col("frame_type") == POSITION_FRAME)
         .withColumn("delay", sending_delay())
         .where((F.col("delay") > tolerance) & (F.col("latitude") > 0))
         .withColumns({"vehicle": vehicle_number, "hour": F.hour("read_at"), "delay_bin": F.expr("delay - delay % 10")})

@@ -10,7 +10,7 @@ from fleetwatt.operators.reshape import stack
 from fleetwatt.operators.sessions import number_bursts
 from fleetwatt.operators.temporal import asof_join
 from fleetwatt.plans.telemetry.activity import build_timeline
-from fleetwatt.plans.telemetry.frames import read_frames
+from fleetwatt.plans.telemetry.frames import MINUTE_FRAME, read_frames
 from fleetwatt.session import materialize
 from fleetwatt.sources.tables import read_table
 from fleetwatt.warehouse import TableSpec, Warehouse
@@ -45,41 +45,42 @@ SAFETY_EVENTS = TableSpec(
 _CONTEXT = ["vehicle", "day", "read_at", "route", "latitude", "longitude"]
 
 
-def _reported_events(frames: DataFrame) -> DataFrame:
+def _candidates(frames: DataFrame) -> DataFrame:
+    """The frames that report something unsafe, each with its ``kind`` and ``value``."""
+    frame_type = F.col("frame_type")
+    kind = F.when(frame_type == MINUTE_FRAME, WORN_BRAKES).otherwise(frame_type)
     values = {
         ANOMALOUS_BEHAVIOUR: F.col("behaviour_code"),
         HARSH_ACCELERATION: F.col("acceleration"),
         HARSH_BRAKING: F.round("acceleration"),
         SPEEDING: F.round("speed"),
+        WORN_BRAKES: F.col("brake_pad"),
     }
-    kind = F.col("frame_type")
-    events = (
-        frames.where(kind.isin(ACCIDENT, *values))
-        .where((kind != ANOMALOUS_BEHAVIOUR) | (F.col("behaviour_code") != HARMLESS_BEHAVIOUR))
-        .select(*_CONTEXT, kind.alias("kind"), decode(kind, values).alias("value"), "alarm_level")
+    unsafe = (
+        frame_type.isin(ACCIDENT, HARSH_ACCELERATION, HARSH_BRAKING, SPEEDING)
+        | ((frame_type == ANOMALOUS_BEHAVIOUR) & (F.col("behaviour_code") != HARMLESS_BEHAVIOUR))
+        | ((frame_type == MINUTE_FRAME) & (F.col("brake_pad") <= WORN_PAD_PERCENT))
     )
-    numbered = number_bursts(events, ["kind", "vehicle", "day"], "read_at", decode("kind", BURST_GAPS), "burst")
-    return numbered.withColumn("burst", F.expr("concat(vehicle, '-', day, '-', burst)"))
-
-
-def _worn_brakes(frames: DataFrame) -> DataFrame:
-    """One alarm per vehicle and day, from the last 60-second frame that shows a worn pad."""
-    worn = frames.where((F.col("frame_type") == "P60") & (F.col("brake_pad") <= WORN_PAD_PERCENT))
-    last = keep_last(
-        worn.select(*_CONTEXT, F.col("brake_pad").alias("value")),
-        ["vehicle", "day"],
-        ["read_at", -F.col("value"), "latitude", "longitude", "route"],
-    )
-    return last.withColumns({"kind": F.lit(WORN_BRAKES), "alarm_level": F.lit(WORN_PAD_LEVEL)})
+    reported = frames.where(unsafe & F.col("vehicle").isNotNull()).withColumn("kind", kind)
+    return reported.select(*_CONTEXT, "kind", decode("kind", values).alias("value"), "alarm_level")
 
 
 def unsafe_events(frames: DataFrame, timeline: DataFrame) -> DataFrame:
     """All six kinds of unsafe event, with the line and driver of the bus's last stop that day.
 
-    An unknown driver is 0. The kinds are united first, so the timeline is joined only once.
+    Worn brakes count once per vehicle and day, at the last reading. An unknown driver is 0. The
+    frames are scanned once for all kinds, and the timeline is joined once.
     """
-    frames = frames.where("vehicle IS NOT NULL")
-    events = stack([_reported_events(frames), _worn_brakes(frames)])
+    candidates, is_worn = materialize(_candidates(frames)), F.col("kind") == WORN_BRAKES
+    gap = decode("kind", BURST_GAPS)
+    alarms = number_bursts(candidates.where(~is_worn), ["kind", "vehicle", "day"], "read_at", gap, "burst")
+    worn = keep_last(candidates.where(is_worn), ["vehicle", "day"], ["read_at", -F.col("value")])
+    events = stack(
+        [
+            alarms.withColumn("burst", F.expr("concat(vehicle, '-', day, '-', burst)")),
+            worn.withColumn("alarm_level", F.lit(WORN_PAD_LEVEL)),
+        ]
+    )
     matched = asof_join(events, timeline, ["vehicle"], "read_at", "arrived_at", ["driver", "driver_name", "line"])
     return matched.withColumns(
         {

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatt.operators.ordering import keep_last
-from fleetwatt.plans.telemetry.frames import type_frames
+from fleetwatt.plans.telemetry.frames import MINUTE_FRAME, type_frames
 from fleetwatt.plans.telemetry.latency import daily_latency
-from fleetwatt.plans.telemetry.route_signs import MINUTE_FRAME
 from fleetwatt.session import materialize
 from fleetwatt.streaming.runner import UNTIL_DONE, Pace, read_inbox, run_stream
 from fleetwatt.warehouse import Table, TableSpec, Warehouse

@@ -29,6 +29,9 @@ from fleetwatt.sources.tables import empty_table
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Repeated rows compress so well that bytes alone would not keep a file small enough for one reader.
+_MAX_FILE_ROWS = 10_000_000
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -36,8 +39,8 @@ class TableSpec:
 
     ``day`` names the date, timestamp or ``yyyyMMdd`` column whose latest value is logged. With
     ``by_day`` it must be a date or a date key, and the table keeps one folder per value. A load is
-    then shuffled so that each day gets few files; turn ``gather`` off where the rows come from
-    daily files and so lie together already.
+    then shuffled so that each day gets few files; turn ``gather`` off where the rows lie together
+    already, as they do when they come from one file per day.
     """
 
     name: str
@@ -180,7 +183,7 @@ class Table:
             rows = rows.hint("rebalance", *partitions)
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("rows"), self._greatest_day().alias("day"))
-        rows.write.partitionBy(*partitions).parquet(f"{self.path}/{load}")
+        rows.write.option("maxRecordsPerFile", _MAX_FILE_ROWS).partitionBy(*partitions).parquet(f"{self.path}/{load}")
         self.rows_written += written.get["rows"]
         self.latest_day = max(filter(None, [self.latest_day, written.get["day"]]), default=None)
         if partitions:

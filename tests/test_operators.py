@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetwatt.operators import apply, conform, hierarchy, increments, ordering, reshape, robust, sessions, temporal
+from fleetwatt.operators.skew import balanced_join, gather_by
 from fleetwatt.sources.tables import parameter_table
 from tests.inputs import at, day
 from tests.support import assert_rows
@@ -69,6 +70,28 @@ def test_interval_join_includes_both_ends_and_multiplies_overlaps(spark):
     assert_rows(joined, [(*p, a, b) for p in points for key, a, b in spans if key == p[0] and a <= p[1] <= b])
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_balanced_join_spreads_copies_and_nulls_without_changing_the_result(spark, monkeypatch, how):
+    monkeypatch.setattr("fleetwatt.operators.skew.LEAST_PIECE_ROWS", 1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    left = session.range(0, 9000, 1, 32).selectExpr("CASE id % 3 WHEN 0 THEN 8 WHEN 1 THEN int(id) END AS k")
+    right = session.range(0, 9000, 2).selectExpr("id AS k", "explode(array(1, 2)) AS v")
+    joined = balanced_join(left, right, ["k"], how)
+    assert_rows(joined, left.join(right, "k", how).collect())
+    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < 0.33 * sum(per_task)
+
+
+def test_gathering_keeps_small_keys_whole_and_splits_the_hot_one(spark):
+    rows = spark.range(0, 900_000, 1, 16).selectExpr("IF(id % 3 = 0, -1, id % 20) AS k")
+    placed = gather_by(rows, "k").select("k", F.spark_partition_id().alias("task"))
+    tasks = dict(placed.groupBy("k").agg(F.count_distinct("task")).collect())
+    assert tasks.pop(-1) > 1
+    assert set(tasks.values()) == {1}
+
+
 def test_reversed_and_open_intervals_have_no_days(spark):
     spans = [(day("2024-01-31"), day("2024-02-01")), (day("2024-02-01"), day("2024-01-30")), (day("2024-01-01"), None)]
     days = temporal.expand_days(table(spark, "a date, b date", spans), "a", "b").select("day")
