@@ -12,10 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwatt import storage
-
-# Input files of fewer bytes than this are not worth the counting pass.
-SMALL_INPUT_BYTES = 4 << 20
+from fleetwatt.session import reads_little
 
 # A hot key is never cut into pieces of fewer rows than this.
 LEAST_PIECE_ROWS = 50_000
@@ -27,7 +24,7 @@ _MAX_BUCKETS = 1 << 16
 
 def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many pieces a row's key is cut, each a quarter of a task's fair share. None if no key is hot."""
-    if storage.smaller_than(rows.sparkSession, rows.inputFiles(), SMALL_INPUT_BYTES):
+    if reads_little(rows):
         return None
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The cast makes equal keys hash alike on the other side of a join, where their type may be wider.

@@ -11,6 +11,7 @@ from fleetwatt.sources.files import list_files, unloaded_files
 from fleetwatt.sources.responses import links, read_feed
 from fleetwatt.sources.tables import read_table
 from fleetwatt.warehouse import TableSpec, Warehouse
+from fleetwatt.warehouse.rejects import report_files
 
 ARCHIVED_TAPS = TableSpec(
     "archived_taps", f"archive string, archive_day date, {TAP_COLUMNS}", day="archive_day", by_day=True, gather=False
@@ -48,8 +49,14 @@ def pending_archive_links(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def zipped_taps_ingest(spark: SparkSession, archives_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Unpack the archives not ingested yet into one typed table by archive day, and total every file in it."""
-    with Warehouse(spark, warehouse_dir, "zipped_taps_ingest").load(ARCHIVED_TAPS) as table:
+    """Unpack the archives not ingested yet into one typed table by archive day, and total every file in it.
+
+    Archives that gave no rows are listed in ``fare_archives_rejected_files`` and tried again next time.
+    """
+    warehouse = Warehouse(spark, warehouse_dir, "zipped_taps_ingest")
+    with warehouse.load(ARCHIVED_TAPS) as table:
         paths = unloaded_files(list_files(spark, archives_dir, ".zip"), table.read().select("archive"))
         table.append(read_zipped_csv(spark, paths, TAP_COLUMNS).withColumn("archivo", F.coalesce("archivo", "member")))
+    fruitless = unloaded_files(paths, table.read().select("archive"))
+    report_files(warehouse, "fare_archives", fruitless, "empty or unreadable")
     return file_totals(table.read())

@@ -3,13 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetwatt.plans.monitoring.control import record_last_run
-from fleetwatt.plans.telemetry.activity import VEHICLE_TIMELINE, build_timeline, read_activity_files
-from fleetwatt.plans.telemetry.frames import STAGED_FRAMES, read_frame_files, type_frames
+from fleetwatt.plans.telemetry.activity import build_timeline, read_activity_files
+from fleetwatt.plans.telemetry.frames import POSITION_FRAME, find_frame_files, read_frame_files, type_frames
 from fleetwatt.plans.telemetry.latency import COVERAGE_SHADOWS, LATENCY_STATS, daily_latency, late_positions
-from fleetwatt.plans.telemetry.safety import SAFETY_EVENTS, unsafe_events
+from fleetwatt.plans.telemetry.safety import SAFETY_EVENTS, SAFETY_FEEDS, unsafe_events
+from fleetwatt.session import side_by_side
 from fleetwatt.warehouse import Warehouse
 
 
@@ -24,21 +24,25 @@ def telemetry_daily_run(
 ) -> DataFrame:
     """Rebuild the latency, safety and coverage tables from dated files, and return their run-log lines.
 
-    Frames and timeline are staged first, so the many raw files are read and parsed once. A table
-    that fails keeps its old content and has the error in its line; the others are still loaded.
+    The files are checked once, and each table then reads only the folders and columns it needs. A
+    table that fails keeps its old content and has the error in its line; the others are still loaded.
     """
     warehouse = Warehouse(spark, warehouse_dir, "telemetry_daily_run")
-    staging = {
-        STAGED_FRAMES: lambda: type_frames(read_frame_files(warehouse, frames_dir, start, end)),
-        VEHICLE_TIMELINE: lambda: build_timeline(read_activity_files(warehouse, activity_dir, start, end)),
-    }
-    warehouse.replace_all(staging, raise_failures=False)
-    staged = warehouse.read_fresh
-    results = {
-        LATENCY_STATS: lambda: daily_latency(staged(STAGED_FRAMES)),
-        SAFETY_EVENTS: lambda: unsafe_events(staged(STAGED_FRAMES), staged(VEHICLE_TIMELINE)),
-        COVERAGE_SHADOWS: lambda: late_positions(staged(STAGED_FRAMES)),
+    # A source that cannot be listed fails just the loads that ask for its result.
+    frame_files, activity = side_by_side(
+        spark,
+        lambda: find_frame_files(warehouse, frames_dir, start, end),
+        lambda: read_activity_files(warehouse, activity_dir, start, end),
+    )
+
+    def frames(*frame_types: str) -> DataFrame:
+        return type_frames(read_frame_files(spark, frame_files.result(), frame_types))
+
+    contents = {
+        LATENCY_STATS: lambda: daily_latency(frames()),
+        SAFETY_EVENTS: lambda: unsafe_events(frames(*SAFETY_FEEDS), build_timeline(activity.result())),
+        COVERAGE_SHADOWS: lambda: late_positions(frames(POSITION_FRAME)),
     }
-    warehouse.replace_all(results, raise_failures=False)
+    warehouse.replace_all(contents, raise_failures=False)
     record_last_run(warehouse)
-    return warehouse.this_run().where(F.col("table_name").isin([spec.name for spec in results])).drop("process")
+    return warehouse.this_run().drop("process")

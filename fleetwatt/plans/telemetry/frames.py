@@ -1,6 +1,6 @@
 """From the raw files of every frame type to one typed table of frames."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,24 +34,29 @@ STAGED_FRAMES = TableSpec(
 UNTIMED_FRAMES = TableSpec("untimed_frames", SCHEMAS["telemetry_frames"], day="fecha_archivo")
 
 
-def read_frame_files(
+def find_frame_files(
     warehouse: Warehouse,
     frames_dir: str,
     start: date | None = None,
     end: date | None = None,
-    frame_types: Collection[str] | None = None,
-) -> DataFrame:
-    """Read the raw frames in ``<frames_dir>/<frame type>/<yyyyMMdd>*.parquet`` for a range of file dates.
+    frame_types: Collection[str] = (),
+) -> list[str]:
+    """The files ``<frames_dir>/<frame type>/<yyyyMMdd>*.parquet`` of a date range, for some types or all.
 
-    Each file has only its type's columns. Empty and unreadable files are skipped and listed in
-    ``frames_rejected_files``.
+    Empty and unreadable files are left out and listed in ``frames_rejected_files``.
     """
     spark = warehouse.spark
     folders = [name for name in storage.list_names(spark, str(frames_dir)) if not frame_types or name in frame_types]
     paths = [path for name in folders for path in dated_files(spark, f"{frames_dir}/{name}", start, end)]
     readable, unreadable = sort_out_unreadable(spark, paths)
     report_files(warehouse, "frames", unreadable, "empty or unreadable")
-    return read_parquet_files(spark, readable, SCHEMAS["telemetry_frames"]).withColumns(
+    return readable
+
+
+def read_frame_files(spark: SparkSession, paths: Sequence[str], frame_types: Collection[str] = ()) -> DataFrame:
+    """The raw frames in those files, or in the ones of some types. Each file has only its type's columns."""
+    chosen = [path for path in paths if not frame_types or path.split("/")[-2] in frame_types]
+    return read_parquet_files(spark, chosen, SCHEMAS["telemetry_frames"]).withColumns(
         {
             "tipo_trama": F.coalesce("tipo_trama", "folder_name"),
             "fecha_archivo": F.coalesce("fecha_archivo", "file_day"),
@@ -120,7 +125,7 @@ def telemetry_staging(
     """
     warehouse = Warehouse(spark, warehouse_dir, "telemetry_staging")
     with warehouse.logging_failure(STAGED_FRAMES.name):
-        raw = read_frame_files(warehouse, frames_dir, start, end)
+        raw = read_frame_files(spark, find_frame_files(warehouse, frames_dir, start, end))
     warehouse.replace_all(
         {STAGED_FRAMES: lambda: type_frames(raw), UNTIMED_FRAMES: lambda: raw.where(_read_time().isNull())}
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetwatt.operators.temporal import asof_join
 from fleetwatt.plans.telemetry.activity import build_timeline, read_activity_files
-from fleetwatt.plans.telemetry.frames import read_frame_files, type_frames
+from fleetwatt.plans.telemetry.frames import find_frame_files, read_frame_files, type_frames
 from fleetwatt.warehouse import TableSpec, Warehouse
 
 DOOR_EVENT = "EV1"
@@ -57,7 +57,7 @@ def stop_ridership(
     """Add the days not loaded yet to the mean passengers aboard, alighting and boarding per stop and hour."""
     warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.load(STOP_RIDERSHIP) as table:
-        frames = type_frames(read_frame_files(warehouse, frames_dir, start, end, [DOOR_EVENT]))
+        frames = type_frames(read_frame_files(spark, find_frame_files(warehouse, frames_dir, start, end, [DOOR_EVENT])))
         timeline = build_timeline(read_activity_files(warehouse, activity_dir, start, end, skip=table.days()))
         table.append_new_days(hourly_stop_counts(frames, timeline))
     return table.read()

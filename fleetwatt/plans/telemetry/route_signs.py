@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetwatt.functions.times import at_time_of
 from fleetwatt.operators.temporal import asof_join, interval_join
 from fleetwatt.plans.telemetry.activity import read_activity_files, vehicle_of_arrival
-from fleetwatt.plans.telemetry.frames import MINUTE_FRAME, read_frame_files, type_frames
+from fleetwatt.plans.telemetry.frames import MINUTE_FRAME, find_frame_files, read_frame_files, type_frames
 from fleetwatt.session import materialize
 from fleetwatt.warehouse import TableSpec, Warehouse
 
@@ -61,8 +61,8 @@ def route_sign_mismatches(
     """Rebuild the list of frames in which a bus on a trip displayed the wrong route."""
     warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.load(ROUTE_SIGN_MISMATCHES) as table:
-        typed = type_frames(read_frame_files(warehouse, frames_dir, start, end, [MINUTE_FRAME]))
-        frames = materialize(typed.select("frame_type", "vehicle", "day", "read_at", "route"))
+        raw = read_frame_files(spark, find_frame_files(warehouse, frames_dir, start, end, [MINUTE_FRAME]))
+        frames = materialize(type_frames(raw).select("frame_type", "vehicle", "day", "read_at", "route"))
         first_day, last_day = frames.agg(F.min("day"), F.max("day")).first()
         activity = read_activity_files(warehouse, activity_dir, first_day or date.max, last_day or date.min)
         table.replace(wrong_signs(frames, activity))

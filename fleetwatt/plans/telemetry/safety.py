@@ -23,6 +23,7 @@ HARSH_BRAKING = "ALA2"
 SPEEDING = "ALA3"
 WORN_BRAKES = "ALA10"
 HARMLESS_BEHAVIOUR = 4
+SAFETY_FEEDS = (ACCIDENT, ANOMALOUS_BEHAVIOUR, HARSH_ACCELERATION, HARSH_BRAKING, SPEEDING, MINUTE_FRAME)
 
 # A bus repeats these alarms while the condition lasts; a gap of this many seconds ends the burst.
 BURST_GAPS = {HARSH_BRAKING: 10, SPEEDING: 5}

@@ -7,7 +7,7 @@ import io
 import posixpath
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from string import ascii_uppercase
 from xml.etree import ElementTree
 
@@ -73,6 +73,11 @@ def cell(name: str) -> Column:
     return F.get(F.filter("cells", lambda candidate: F.trim(candidate["name"]) == name), 0)
 
 
+def as_table(sheets: DataFrame, headers: Sequence[str]) -> DataFrame:
+    """The usable rows as an ordinary table with one text column per header; null where a workbook lacks it."""
+    return usable_rows(sheets).select(*(cell(header)["text"].alias(header) for header in headers))
+
+
 def _sheet_rows(content: bytes | None, sheet: str, header_row: int | None) -> list[dict]:
     try:
         grid = _read_grid(zipfile.ZipFile(io.BytesIO(content or b"")), sheet)

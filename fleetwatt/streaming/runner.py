@@ -53,12 +53,13 @@ def run_stream(
     ``store`` must change the table in one step, after any other work. That step also records the
     batch's number, so a batch that Spark replays after a stop is recognised and not stored again.
     """
+    checkpoint = f"{warehouse.root}/_checkpoints/{spec.name}"
+    if warehouse.table(spec).batch >= 0 and not storage.exists(warehouse.spark, checkpoint):
+        raise RuntimeError(f"{spec.name} holds batches of a checkpoint that is gone. Load it in a new warehouse.")
 
     def store_once(batch: DataFrame, number: int) -> None:
         with warehouse.load(spec) as table:
-            if number < table.batch:
-                raise RuntimeError(f"{spec.name} is at batch {table.batch}, but its checkpoint is at {number}")
-            if number == table.batch:
+            if number <= table.batch:
                 # Stateful operators commit their state only when the batch is computed.
                 batch.write.format("noop").mode("append").save()
                 return
@@ -66,7 +67,7 @@ def run_stream(
             store(table, batch)
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(store_once).trigger(**pace.trigger())
-    query = writer.option("checkpointLocation", f"{warehouse.root}/_checkpoints/{spec.name}").start()
+    query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()
     finally:

@@ -65,13 +65,6 @@ class Warehouse:
         """The rows that a table holds now."""
         return self.table(spec).read()
 
-    def read_fresh(self, spec: TableSpec) -> DataFrame:
-        """Read a table that this run has loaded. If that load failed, so does whatever builds on it."""
-        for record in self.records:
-            if record.table_name == spec.name and record.error:
-                raise LoadsFailed(f"{spec.name} was not loaded. {record.error}")
-        return self.read(spec)
-
     def table_names(self) -> list[str]:
         """The tables that have been loaded."""
         names = storage.list_names(self.spark, self.root)

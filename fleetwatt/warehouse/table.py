@@ -78,8 +78,8 @@ def _day_of(folder: str) -> date | None:
 class Table:
     """A table as it was when opened, plus the loads made through this object.
 
-    ``rows_written`` and ``latest_day`` describe those loads. ``batch`` is stored with every version;
-    a stream sets it to its batch number so that it can recognise a replay.
+    ``rows_written`` and ``latest_day`` describe those loads. ``batch`` is stored with every version.
+    A job sets it to how far it has got, such as a stream's batch number, to recognise a replay.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):

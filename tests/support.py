@@ -2,11 +2,13 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwatt.session import build_session
@@ -27,6 +29,15 @@ def start_session() -> SparkSession:
     return spark
 
 
+@contextmanager
+def treating_inputs_as_large() -> Iterator[None]:
+    """Make the operators guard against hot keys however little data they are given."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("fleetwatt.session.SMALL_INPUT_BYTES", 0)
+        patch.setattr("fleetwatt.operators.skew.LEAST_PIECE_ROWS", 1)
+        yield
+
+
 def data_folder(name: str) -> str:
     """A folder of sample extracts."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)

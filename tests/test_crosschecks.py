@@ -7,7 +7,7 @@ import pytest
 from fleetwatt.jobs import JOBS
 from fleetwatt.plans.crosscheck import PACKAGE_ROOT, crosscheck_sql
 from tests.rough_data import write_rough_extracts
-from tests.support import assert_matches_sql, data_folder
+from tests.support import assert_matches_sql, data_folder, treating_inputs_as_large
 
 STATED = {path.stem for path in PACKAGE_ROOT.rglob("*.sql")}
 CHECKED_JOBS = {job.__name__: job for subject in JOBS.values() for job in subject if job.__name__ in STATED}
@@ -15,9 +15,12 @@ CHECKED_JOBS = {job.__name__: job for subject in JOBS.values() for job in subjec
 
 @pytest.fixture(scope="module", params=["as delivered", "damaged"])
 def folder(request, tmp_path_factory):
+    """The damaged copy is also treated as large, so that it takes the salted joins and the bracketed medians."""
     if request.param == "as delivered":
-        return data_folder("sf0.001")
-    return write_rough_extracts(data_folder("sf0.01"), tmp_path_factory.mktemp("rough"))
+        yield data_folder("sf0.001")
+    else:
+        with treating_inputs_as_large():
+            yield write_rough_extracts(data_folder("sf0.01"), tmp_path_factory.mktemp("rough"))
 
 
 @pytest.fixture(scope="module")

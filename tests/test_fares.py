@@ -39,9 +39,11 @@ def test_archives_are_ingested_once(spark, source, warehouse):
     source.write("taps20240302.zip", zipped({"zonal.csv": HEADER + TAP * 2}))
     archives.zipped_taps_ingest(spark, source.dir, warehouse.root)
     source.write("undated.zip", zipped({"late.csv": HEADER + ",,,,,,\n"}))
+    cut = source.write("taps20240303.zip", "made-up download that was cut off")
     time = at("2024-03-01 08:00")
     expected = [("zonal.csv", CLEARED, 2, 5901.0, time, time, 1), ("late.csv", None, 1, 0.0, None, None, 0)]
     assert_rows(archives.zipped_taps_ingest(spark, source.dir, warehouse.root), expected)
+    assert_rows(warehouse.read("fare_archives_rejected_files").select("file_path"), [(cut,)])
     assert warehouse.read("archived_taps").where("""estacion_parada = 'Plaza, "Ñ"'""").count() == 2
 
 

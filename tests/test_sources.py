@@ -33,6 +33,13 @@ def test_delimited_files_with_drifting_headers_and_ragged_rows(spark, source):
     assert_rows(rows, [*expected, (None, " padded ", "20240302.csv", day("2024-03-02"))])
 
 
+def test_delimited_files_in_other_encodings(spark, source):
+    for encoding in ("UTF-16LE", "ISO-8859-1"):
+        path = source.write(f"{encoding}.csv", "Año,Nota\r\n2024,señal\r\n".encode(encoding))
+        rows = files.read_delimited(spark, [path], "ano int, nota string", encoding=encoding)
+        assert_rows(rows.select("ano", "nota"), [(2024, "señal")])
+
+
 def test_archives_stream_their_csv_members(spark, source):
     members = {"a.csv": 'Stop,Fare\n"Ñ, ""x""\ny",1.5\n"",\n,2\n', "bare.csv": "Stop\n", "notes.txt": "x\ny\n"}
     paths = [source.write("taps-20240301.zip", zipped(members)), source.write("cut.zip", zipped(members)[:40])]
@@ -83,7 +90,8 @@ def test_workbooks_that_cannot_be_used_say_why(spark):
     sheets = workbooks.read_sheets(landed, "Data", header_row=1)
     unreadable = [(f"f/{name}", workbooks.UNREADABLE) for name in ("cut", "null", "zip")]
     assert_rows(workbooks.unusable_workbooks(sheets), [*unreadable, ("f/other", workbooks.NO_SHEET)])
-    assert_rows(workbooks.usable_rows(sheets).select("row", workbooks.cell("Name")["text"]), [(2, "x")])
+    assert_rows(workbooks.as_table(sheets, ["Absent", "Name"]), [(None, "x")])
+    assert_rows(workbooks.usable_rows(sheets).select("row"), [(2,)])
 
 
 def test_workbook_with_inline_text_and_implied_positions(spark):

@@ -138,3 +138,11 @@ def test_newest_log_restates_its_days_in_any_order_of_arrival(spark, source, war
     totals = incidents.stream_incident_restatement(spark, source.dir, warehouse.root)
     expected = [(2, "Ausentismo", 2, 4.0), (3, "Infracciones", 1, 2.0)]
     assert_rows(totals.selectExpr("day(day)", "kind", "incidents", "points"), expected)
+
+
+def test_table_without_its_checkpoint_is_not_continued(spark, source, warehouse):
+    table = warehouse.table(polls.LOW_CHARGE_ALERTS)
+    table.batch = 0
+    table.append(table.read())
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        polls.low_charge_alerts(spark, source.dir, warehouse.root)

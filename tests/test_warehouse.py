@@ -78,8 +78,7 @@ def test_one_failure_does_not_stop_the_other_loads(spark, warehouse, rows):
     with pytest.raises(LoadsFailed, match="plain"):
         warehouse.replace_all({PLAIN: lambda: spark.range(1), DAILY: lambda: rows((FIRST, 1))})
     assert warehouse.table_names() == ["daily"]
-    with pytest.raises(LoadsFailed):
-        warehouse.read_fresh(PLAIN)
+    assert_rows(warehouse.run_log().selectExpr("table_name", "error IS NULL"), [("plain", False), ("daily", True)])
 
 
 def test_exports_never_overwrite(warehouse, rows):
