@@ -18,7 +18,7 @@ from fleetwatt.plans.maintenance import (
     work_orders,
 )
 from fleetwatt.plans.maintenance.daily_run import maintenance_daily_run
-from fleetwatt.plans.monitoring import audit, control, schedule
+from fleetwatt.plans.monitoring import audit, control, integrity, schedule
 from fleetwatt.plans.operations import accidents, incidents, running_times, schedules, trips
 from fleetwatt.plans.people import addresses, attendance, payroll, workforce
 from fleetwatt.plans.people.cases import disciplinary_cases, work_accidents_load
@@ -98,6 +98,7 @@ JOBS = {
         maintenance_daily_run,
         assets.fleet_dimension,
         assets.meter_readings_load,
+        assets.meter_status,
         assets.maintenance_forecast,
         work_orders.work_order_facts,
         work_orders.work_order_costs,
@@ -111,6 +112,7 @@ JOBS = {
         downtime.fleet_downtime,
         tires.tire_records_load,
         tires.tire_durability,
+        tires.tire_renewal,
         oil.oil_analysis,
         warranty.warranty_claims,
         roster.shift_roster,
@@ -144,6 +146,8 @@ JOBS = {
         audit.table_sizes,
         audit.warehouse_sizes,
         audit.missing_load_days,
+        integrity.failed_downloads,
+        integrity.foreign_key_audit,
     ),
     "Streams": (
         telemetry.stream_latency,

@@ -14,7 +14,7 @@ def _keep(pick: Callable, rows: DataFrame, keys: Sequence[str], order: Sequence[
     values = [name for name in rows.columns if name not in keys]
     candidate = F.struct(*ranking, *(name for name in values if name not in named))
     winners = rows.groupBy(*keys).agg(pick(candidate).alias("_row"))
-    return winners.selectExpr(*keys, *(f"_row.{name}" for name in values))
+    return winners.selectExpr(*keys, *(f"_row.`{name}`" for name in values))
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Loads that only rename, tidy, cast and stamp. Each is a description rather than code."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetwatt.functions.numbers import plain_number
 from fleetwatt.functions.text import digits, null_if, squish, title_case
 from fleetwatt.functions.times import date_key, day_first_day, spreadsheet_day
-from fleetwatt.operators.conform import conform, normalize_headers
+from fleetwatt.operators.conform import column_types, conform, normalize_headers, snake_case
 from fleetwatt.operators.ordering import keep_first
 from fleetwatt.settings import DEFAULT_AS_OF
 from fleetwatt.warehouse import TableSpec, Warehouse
@@ -24,7 +24,8 @@ class PlainLoad:
     Headers are normalised and then mapped through ``renames``. ``tidy`` functions run on a column's
     text before it is cast to its type in ``columns``. Rows lacking a ``required`` value are dropped,
     and of rows that share ``unique_by`` the least is kept. ``dated_by`` names the column from which
-    a ``date_key`` is made. Every row is stamped with ``inserted_at``.
+    a ``date_key`` is made. Every row is stamped with ``inserted_at``. Source columns that are not
+    declared follow as they are, so a field that the source gains is never lost.
     """
 
     table: str
@@ -37,16 +38,25 @@ class PlainLoad:
 
     @property
     def spec(self) -> TableSpec:
-        """The definition of the stored table."""
+        """The declared part of the stored table."""
         if self.dated_by:
             return TableSpec(self.table, f"date_key int, {self.columns}, inserted_at timestamp_ntz", day="date_key")
         return TableSpec(self.table, f"{self.columns}, inserted_at timestamp_ntz")
 
+    def spec_for(self, source: DataFrame) -> TableSpec:
+        """The stored table, including the source's undeclared columns."""
+        return replace(self.spec, columns=self.spec.columns + self._undeclared(source))
+
+    def _undeclared(self, source: DataFrame) -> str:
+        named = {self.renames.get(snake_case(header), snake_case(header)): kind for header, kind in source.dtypes}
+        declared = column_types(self.spec.columns)
+        return "".join(f", `{name}` {kind}" for name, kind in named.items() if name and name not in declared)
+
     def apply(self, source: DataFrame, as_of: date) -> DataFrame:
         """The rows to store."""
         rows = normalize_headers(source).withColumnsRenamed(dict(self.renames))
         tidied = {name: tidy(F.col(name).cast("string")) for name, tidy in self.tidy.items() if name in rows.columns}
-        rows = conform(rows.withColumns(tidied), self.columns)
+        rows = conform(rows.withColumns(tidied), self.columns + self._undeclared(source))
         if self.required:
             rows = rows.dropna(subset=self.required)
         if self.unique_by:
@@ -266,6 +276,19 @@ PLAIN_LOADS = {
             tidy={"day": any_day, "next_due_on": any_day},
             dated_by="day",
         ),
+        PlainLoad(
+            "road_safety_details",
+            "case_id bigint, occurred_at timestamp_ntz, opens_on date, closes_on date, fatalities int",
+            {
+                "id_isv": "case_id",
+                "instante": "occurred_at",
+                "fecha_inicio_dp": "opens_on",
+                "fecha_fin_dp": "closes_on",
+                "no_victimas_fat": "fatalities",
+            },
+            tidy={"opens_on": any_day, "closes_on": any_day},
+            dated_by="occurred_at",
+        ),
         PlainLoad(
             "breakdown_causes",
             "case_id bigint, plate string, failed_part string, stopped_on date, released_on date",
@@ -293,5 +316,7 @@ def plain_table_loads(
 ) -> DataFrame:
     """Reload the named plain tables from their sources, and return each one's row count and latest day."""
     warehouse = Warehouse(spark, warehouse_dir, "plain_table_loads")
-    warehouse.replace_all({loads[name].spec: partial(loads[name].apply, rows, as_of) for name, rows in sources.items()})
+    warehouse.replace_all(
+        {loads[name].spec_for(rows): partial(loads[name].apply, rows, as_of) for name, rows in sources.items()}
+    )
     return warehouse.this_run().select("table_name", "row_count", "max_day")

@@ -5,7 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatt.functions.numbers import comma_decimal, exact_difference, plain_decimal_text, round_ratio, whole_number
+from fleetwatt.functions.numbers import (
+    comma_decimal,
+    exact_difference,
+    exact_sum,
+    plain_decimal_text,
+    round_ratio,
+    whole_number,
+)
 from fleetwatt.functions.text import digits, squish
 from fleetwatt.functions.times import add_days
 from fleetwatt.operators.reshape import entries, stack
@@ -31,6 +38,12 @@ METER_READINGS = PlainLoad(
     {"siteid": "company", "metername": "meter", "measureunitid": "unit", "readingdate": "read_at"},
     dated_by="read_at",
 )
+METER_STATUS = TableSpec(
+    "meter_status",
+    """assetnum string, meter string, readings bigint, last_read_at timestamp_ntz, last_reading double,
+    life_to_date double, daily_average double""",
+    day="last_read_at",
+)
 MAINTENANCE_FORECAST = TableSpec(
     "maintenance_forecast",
     "assetnum string, pmnum string, description string, last_reading double, units_to_go double, due_on date",
@@ -66,6 +79,29 @@ def meter_readings(assets: DataFrame, as_of: date) -> DataFrame:
     return METER_READINGS.apply(entries(assets, "readings", "assetnum", "siteid"), as_of)
 
 
+def latest_meters(assets: DataFrame) -> DataFrame:
+    """Per asset and meter: its last reading, the use entered over its life, and its daily average.
+
+    The first reading's use lies before the period that the readings span, so the average leaves it out.
+    """
+    readings = entries(assets, "readings", "assetnum").dropna(subset=["metername", "readingdate", "reading"])
+    entry = F.struct("readingdate", "reading", "delta")
+    meters = readings.groupBy("assetnum", F.col("metername").alias("meter")).agg(
+        F.count("*").alias("readings"),
+        exact_sum("delta").alias("life_to_date"),
+        F.min(entry).alias("first"),
+        F.max(entry).alias("last"),
+    )
+    days = F.datediff(F.col("last.readingdate").cast("date"), F.col("first.readingdate").cast("date"))
+    return meters.withColumns(
+        {
+            "last_read_at": F.col("last.readingdate"),
+            "last_reading": F.col("last.reading"),
+            "daily_average": F.try_divide(F.expr("life_to_date - coalesce(first.delta, 0)"), days),
+        }
+    )
+
+
 def due_services(assets: DataFrame, as_of: date) -> DataFrame:
     """Per preventive plan, the distance left and the day it runs out at the asset's daily average."""
     return (
@@ -103,6 +139,13 @@ def meter_readings_load(
     return table.read()
 
 
+def meter_status(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Reload where every meter of every asset stands, and how fast it advances."""
+    with Warehouse(spark, warehouse_dir).load(METER_STATUS) as table:
+        table.replace(latest_meters(read_table(spark, source_dir, "assets")))
+    return table.read()
+
+
 def maintenance_forecast(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

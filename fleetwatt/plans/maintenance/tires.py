@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetwatt.functions.numbers import number_list, round_ratio
 from fleetwatt.functions.rules import decode
-from fleetwatt.functions.times import date_key, iso_day, iso_time
+from fleetwatt.functions.times import date_key, iso_day, iso_time, month_of
 from fleetwatt.operators.ordering import with_previous
 from fleetwatt.operators.skew import balanced_join
 from fleetwatt.session import materialize
@@ -38,6 +38,11 @@ TIRE_DURABILITY = TableSpec(
     axle string""",
     day="last_at",
 )
+TIRE_RENEWAL = TableSpec(
+    "tire_renewal",
+    "month date, tires bigint, retreaded bigint, retreaded_pct double, change_pct double",
+    day="month",
+)
 
 
 def tire_moves(pages: DataFrame) -> DataFrame:
@@ -97,6 +102,20 @@ def distance_by_axle(moves: DataFrame, tires: DataFrame) -> DataFrame:
     return per_tire.withColumn("steer_share", F.coalesce(round_ratio("steer_km", "total_km", 4), F.lit(0.0)))
 
 
+def retreaded_share(moves: DataFrame) -> DataFrame:
+    """Per month: the tires seen, the percentage past their first life, and its change since the month before."""
+    months = materialize(
+        moves.dropna(subset=["tire", "inspected_at"])
+        .groupBy(month_of("inspected_at").alias("month"), "tire")
+        .agg(F.max("life").alias("life"))
+        .groupBy("month")
+        .agg(F.count("*").alias("tires"), F.count_if(F.col("life") > 0).alias("retreaded"))
+        .withColumn("retreaded_pct", F.expr("100 * retreaded / tires"))
+    )
+    before = months.selectExpr("add_months(month, 1) AS month", "retreaded_pct AS pct_before")
+    return months.join(before, "month", "left").withColumn("change_pct", F.expr("retreaded_pct - pct_before"))
+
+
 def tire_records_load(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Reload a table per tire feed, and return every move with the number of lives its tire has had."""
     warehouse = Warehouse(spark, warehouse_dir, "tire_records_load")
@@ -117,3 +136,10 @@ def tire_durability(spark: SparkSession, source_dir: str, warehouse_dir: str | N
         moves = tire_moves(read_feed(spark, source_dir, "tire_moves"))
         table.replace(distance_by_axle(moves, tire_register(read_feed(spark, source_dir, "tires"))))
     return table.read()
+
+
+def tire_renewal(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Rebuild the monthly share of retreaded tires among those in use."""
+    with Warehouse(spark, warehouse_dir).load(TIRE_RENEWAL) as table:
+        table.replace(retreaded_share(tire_moves(read_feed(spark, source_dir, "tire_moves"))))
+    return table.read()

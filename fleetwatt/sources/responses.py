@@ -62,6 +62,11 @@ def is_json_list() -> Column:
     return F.json_array_length("body").isNotNull()
 
 
+def is_json() -> Column:
+    """Whether the body is a complete JSON object or array."""
+    return F.json_object_keys("body").isNotNull() | is_json_list()
+
+
 def json_records(files: DataFrame, columns: str, records_field: str | None = None) -> DataFrame:
     """One row per record with its :data:`FILE_COLUMNS`.
 
@@ -79,8 +84,13 @@ def json_records(files: DataFrame, columns: str, records_field: str | None = Non
 
 def malformed_json(files: DataFrame) -> DataFrame:
     """The ``file_path`` and ``reason`` of the bodies that are neither a whole object nor a whole array."""
-    broken = files.where(F.json_object_keys("body").isNull() & ~is_json_list())
-    return broken.select("file_path", F.lit(MALFORMED).alias("reason"))
+    return files.where(~is_json()).select("file_path", F.lit(MALFORMED).alias("reason"))
+
+
+def is_xml() -> Column:
+    """Whether the body is a complete XML document."""
+    document = F.from_xml("body", "no_such_element string, _broken string", _XML_OPTIONS)
+    return F.col("body").isNotNull() & document["_broken"].isNull()
 
 
 def xml_documents(files: DataFrame, columns: str) -> DataFrame:

@@ -6,8 +6,8 @@ names the folders that now make up the table::
     <table>/load=<id>/[day=<day>/]part-*.parquet
     <table>/_versions/00000007.json
 
-So a failed or stopped load changes nothing, a load may read the table it replaces, and no folder
-is ever renamed, which object stores cannot do at once. Nothing is deleted either:
+So a failed or stopped load changes nothing, a load may read the table it replaces, and readers
+never depend on a folder being renamed, which object stores cannot do at once. Nothing is deleted:
 :meth:`Table.superseded` lists what a retention policy may remove. A table has one writer at a time.
 """
 

@@ -19,17 +19,17 @@ def test_description_names_only_declared_columns(spark, load):
 
 def test_sources_are_renamed_tidied_cast_and_stamped(spark, warehouse):
     hours = [("1/03/2024", "OLD 77", " ana  pérez", "7.5"), ("45353", None, None, "n/a"), ("soon", "8", None, None)]
-    codes = [(1, "sick leave "), (1, "SICK LEAVE")]
+    codes = [(1, "sick leave ", 2.5), (1, "SICK LEAVE", 3.0)]
     sources = {
         "working_hours": spark.createDataFrame(hours, ["Fecha", "Identificación", "Nombre", "Diurnas"]),
-        "absence_codes": parameter_table(spark, "COD_CONC int, NOM_CONC string", codes),
+        "absence_codes": parameter_table(spark, "COD_CONC int, NOM_CONC string, `2nd Rate` double", codes),
     }
     for _ in range(2):
         loaded = plain.plain_table_loads(spark, sources, warehouse.root, as_of=day("2024-04-02"))
         assert_rows(loaded, [("working_hours", 3, day("2024-03-02")), ("absence_codes", 1, None)])
     stored = warehouse.read("working_hours").select("date_key", "person", "name", "day_hours")
     assert_rows(stored, [(20240301, 77, "Ana Pérez", 7.5), (20240302, None, None, None), (None, 8, None, None)])
-    assert_rows(warehouse.read("absence_codes"), [(1, "Sick Leave", at("2024-04-02"))])
+    assert_rows(warehouse.read("absence_codes"), [(1, "Sick Leave", at("2024-04-02"), 2.5)])
 
 
 def test_table_is_published_and_copied_between_databases(spark, warehouse, embedded):

@@ -2,9 +2,9 @@
 
 import pytest
 
-from fleetwatt.plans.monitoring import audit, control, schedule
+from fleetwatt.plans.monitoring import audit, control, integrity, schedule
 from fleetwatt.sources.tables import parameter_table
-from tests.inputs import at, day
+from tests.inputs import at, day, response, workbook
 from tests.support import assert_rows
 
 RUN_COLUMNS = "run_id bigint, process string, table_id string, ran_at timestamp_ntz, failed boolean"
@@ -63,3 +63,24 @@ def test_sizes_match_the_files_and_build_a_history(spark, source, warehouse):
     assert_rows(sizes, [("employees", 6, 2, stored[0], 1), ("assets", 0, 1, stored[1], 2)])
     measured = audit.warehouse_sizes(spark, warehouse.root).select("table_name", "row_count", "files")
     assert_rows(measured, [("table_size_history", 4, 2)])
+
+
+def test_failed_downloads_are_told_by_their_format(spark, source):
+    # The broken downloads are made up for the test.
+    book = workbook({"Sheet": {}})
+    bodies = {
+        "json": (["[]", '{"a": 1}'], ['{"a": [1', "502 upstream timed out", None]),
+        "xml": (["<a><b>1</b></a>"], ["<a><b>1</b>", ""]),
+        "xlsx": ([book], [book[:-30], None]),
+        "csv": (["a;b"], [""]),
+    }
+    for kind, (good, bad) in bodies.items():
+        source.land(*(response(kind, body, name=f"{n}.{kind}") for n, body in enumerate(good + bad)))
+    counts = integrity.failed_downloads(spark, source.dir).select("feed", "files", "failed")
+    assert_rows(counts, [(kind, len(good + bad), len(bad)) for kind, (good, bad) in bodies.items()])
+
+
+def test_keys_may_be_missing_dangling_or_ambiguous(spark):
+    children = parameter_table(spark, "key string, `rows` bigint", [("a", 5), ("b", 3), ("c", 2), (None, 1)])
+    parents = parameter_table(spark, "key string", [("a",), ("b",), ("b",), (None,)])
+    assert_rows(integrity.check_link(children, parents), [(11, 1, 2, 3)])

@@ -13,7 +13,7 @@ from fleetwatt.operators import apply, conform, hierarchy, increments, ordering,
 from fleetwatt.operators.skew import balanced_join, gather_by
 from fleetwatt.sources.tables import parameter_table
 from tests.inputs import at, day
-from tests.support import assert_rows
+from tests.support import assert_rows, treating_inputs_as_large
 
 START = at("2024-03-01")
 
@@ -84,6 +84,20 @@ def test_balanced_join_spreads_copies_and_nulls_without_changing_the_result(spar
     assert max(per_task) < 0.33 * sum(per_task)
 
 
+def test_salted_join_survives_lost_shuffle_output(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    left = session.range(0, 6000, 1, 12).selectExpr("IF(id % 2 = 0, 8, id) AS k", "id")
+    with treating_inputs_as_large():
+        joined = balanced_join(left, session.range(6000).selectExpr("id AS k", "-id AS v"), ["k"], "inner")
+    before = joined.collect()
+    # Spark does this when an executor is lost. The second collect must then recompute the shuffle.
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert len(before) == 6000
+    assert_rows(joined, before)
+
+
 def test_gathering_keeps_small_keys_whole_and_splits_the_hot_one(spark):
     rows = spark.range(0, 900_000, 1, 16).selectExpr("IF(id % 3 = 0, -1, id % 20) AS k")
     placed = gather_by(rows, "k").select("k", F.spark_partition_id().alias("task"))
