@@ -101,7 +101,7 @@ def interval_join(
     """
 
     def slot(time: str) -> Column:
-        return F.floor(whole_seconds(time) / slot_seconds)
+        return F.floor(whole_seconds(F.col(time).cast("timestamp_ntz")) / slot_seconds)
 
     slots = spans.where(F.col(start) <= F.col(end)).withColumn("_slot", F.explode(F.sequence(slot(start), slot(end))))
     contains = F.col(at).between(F.col(start), F.col(end))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetwatt.functions import ColumnLike
 from fleetwatt.functions.text import null_if, replace_words, squish
 from fleetwatt.operators.ordering import keep_last
-from fleetwatt.operators.reshape import stack
+from fleetwatt.operators.reshape import compute_once, stack
 from fleetwatt.sources.responses import json_records, read_feed
 from fleetwatt.sources.tables import read_table
 from fleetwatt.warehouse import TableSpec, Warehouse
@@ -37,8 +37,8 @@ def normalize_address(address: ColumnLike, city: str = CITY) -> Column:
 def geocoder_answers(files: DataFrame) -> DataFrame:
     """The complete answers in the geocoder's responses, under the normalised address."""
     answers = json_records(files, "address string, lat double, lng double")
-    named = answers.selectExpr("address", "lat AS latitude", "lng AS longitude", "fetched_at")
-    return named.withColumn("address", normalize_address("address")).dropna()
+    named = answers.selectExpr("address AS typed", "lat AS latitude", "lng AS longitude", "fetched_at")
+    return compute_once(named, address=normalize_address("typed")).drop("typed").dropna()
 
 
 def update_coordinates(warehouse: Warehouse, source_dir: str) -> DataFrame:

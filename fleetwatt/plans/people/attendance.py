@@ -2,11 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetwatt.functions.times import SECONDS_PER_DAY, month_of
 from fleetwatt.operators.reshape import entries
-from fleetwatt.operators.temporal import expand_days
+from fleetwatt.operators.temporal import expand_days, interval_join
 from fleetwatt.plans.extracts.plain import PLAIN_LOADS
 from fleetwatt.settings import DEFAULT_AS_OF
 from fleetwatt.sources.tables import read_table
@@ -31,50 +32,63 @@ ABSENCE_HISTORY = TableSpec(
 )
 
 
-def with_driving_spans(employees: DataFrame, as_of: date) -> DataFrame:
-    """Add ``spans``: the periods of a person's driving contracts, chained so that none overlap.
+def driving_spans(employees: DataFrame, as_of: date) -> DataFrame:
+    """The periods of each person's driving contracts, chained so that none overlap.
 
     Renewals repeat the original hire date, so each span after the first starts the day after the
     one before it ends. An open contract runs to ``as_of``.
     """
-    driving = F.filter("contracts", lambda entry: (entry["cod_ccos"] == DRIVING_CENTRE) & entry["fec_cont"].isNotNull())
-    sortable = F.transform(
-        driving,
-        lambda contract, place: F.struct(
-            contract["fec_venc"].isNull().alias("is_open"),
-            F.coalesce(contract["fec_venc"], F.lit(as_of)).alias("last_day"),
-            place.alias("place"),
-            contract["fec_cont"].alias("first_day"),
-            contract["cod_empr"].alias("company"),
-        ),
+    by_end = Window.partitionBy("cod_empl").orderBy(F.asc_nulls_last("fec_venc"), "place")
+    return (
+        entries(employees, "contracts", "cod_empl", position="place")
+        .where((F.col("cod_ccos") == DRIVING_CENTRE) & F.col("fec_cont").isNotNull())
+        .withColumn("last_day", F.coalesce("fec_venc", F.lit(as_of)))
+        .withColumn("first_day", F.coalesce(F.lag("last_day").over(by_end) + 1, "fec_cont"))
+        .where("first_day <= last_day")
+        .selectExpr("cod_empl", "cod_empr AS company", "first_day", "last_day")
     )
-    chained = F.transform(
-        "spans",
-        lambda span, place: span.withField(
-            "first_day", F.coalesce(F.get("spans", place - 1)["last_day"] + 1, span["first_day"])
-        ),
+
+
+def absent_days(employees: DataFrame, spans: DataFrame) -> DataFrame:
+    """The days covered by an absence that lies wholly inside one span, each with its least ``concept``."""
+    absences = entries(employees, "absences", "cod_empl").withColumnRenamed("cod_empr", "company")
+    begun_in_span = interval_join(
+        absences.where(~F.col("cod_conc").eqNullSafe(NOT_AN_ABSENCE)),
+        spans,
+        ["cod_empl", "company"],
+        "fec_desd",
+        "first_day",
+        "last_day",
+        slot_seconds=180 * SECONDS_PER_DAY,
     )
-    return employees.withColumn("spans", F.sort_array(sortable)).withColumn("spans", chained)
+    days = expand_days(begun_in_span.where("fec_hast <= last_day"), "fec_desd", "fec_hast")
+    return days.groupBy("cod_empl", "day").agg(F.min("cod_conc").alias("concept"))
 
 
 def daily_attendance(employees: DataFrame, as_of: date) -> DataFrame:
-    """One row per bus driver and day employed. Only absences wholly inside one span count."""
-    people = with_driving_spans(employees, as_of)
-    absences = (
-        entries(people, "absences", "cod_empl", "spans")
-        .where(~F.col("cod_conc").eqNullSafe(NOT_AN_ABSENCE))
-        .where("exists(spans, s -> s.company = cod_empr AND s.first_day <= fec_desd AND fec_hast <= s.last_day)")
-    )
+    """One row per bus driver and day employed, with the hours scheduled and missed.
+
+    Absences are attached per month, at most 31 to a row, and the days are made afterwards. So the
+    ledger itself, by far the largest thing here, is never shuffled.
+    """
+    spans = driving_spans(employees, as_of)
     absent = (
-        expand_days(absences, "fec_desd", "fec_hast")
-        .groupBy("cod_empl", "day")
-        .agg(F.min("cod_conc").alias("concept"), F.lit(HOURS_PER_DAY).alias("absent_hours"))
+        absent_days(employees, spans)
+        .groupBy("cod_empl", month_of("day").alias("month"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("day", "concept"))).alias("absent"))
     )
     return (
-        expand_days(entries(people, "spans", "cod_empl"), "first_day", "last_day")
-        .join(absent, ["cod_empl", "day"], "left")
-        .fillna(0, ["absent_hours"])
-        .withColumn("scheduled_hours", F.lit(HOURS_PER_DAY))
+        spans.selectExpr("*", "explode(sequence(trunc(first_day, 'month'), last_day, INTERVAL '1' MONTH)) AS month")
+        .join(absent, ["cod_empl", "month"], "left")
+        .withColumn("day", F.expr("explode(sequence(greatest(first_day, month), least(last_day, last_day(month))))"))
+        .select(
+            "cod_empl",
+            "day",
+            "company",
+            F.lit(HOURS_PER_DAY).alias("scheduled_hours"),
+            F.when(F.expr("map_contains_key(absent, day)"), HOURS_PER_DAY).otherwise(0).alias("absent_hours"),
+            F.try_element_at("absent", "day").alias("concept"),
+        )
     )
 
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatt.operators.reshape import entries
+from fleetwatt.operators.reshape import entries, stack
 from fleetwatt.plans.people.workforce import PROJECT_CENTRES
 from fleetwatt.settings import DEFAULT_AS_OF
 from fleetwatt.sources.tables import read_table
@@ -51,31 +51,33 @@ def vacation_owed(employees: DataFrame, as_of: date) -> DataFrame:
     Unpaid days count from the person's first contract with the company, and days taken or paid out
     from their first active one.
     """
-    active = (
-        entries(employees, "contracts", "cod_empl", "contracts", "absences", "vacations")
-        .where("ind_acti = 'A' AND cod_empr IS NOT NULL AND fec_cont IS NOT NULL")
-        .where(~F.col("nom_carg").startswith(APPRENTICE_PREFIX) & ~F.col("cod_ccos").isin(*PROJECT_CENTRES))
-        .selectExpr(
-            "*",
-            "array_min(filter(contracts, c -> c.cod_empr = cod_empr).fec_cont) AS first_hired",
-            "array_min(filter(contracts, c -> c.cod_empr = cod_empr AND c.ind_acti = 'A').fec_cont) AS active_since",
-        )
+    key = ["cod_empl", "cod_empr"]
+    contracts = entries(employees, "contracts", "cod_empl").dropna(subset=["cod_empr", "fec_cont"])
+    is_active = F.col("ind_acti") == "A"
+    starts = contracts.groupBy(*key).agg(
+        F.min("fec_cont").alias("first_hired"), F.min(F.when(is_active, F.col("fec_cont"))).alias("active_since")
     )
-    unpaid = f"a.cod_empr = cod_empr AND a.cod_conc IN {UNPAID_CONCEPTS} AND a.fec_desd >= first_hired"
-    taken = "v.cod_empr = cod_empr AND v.tip_liqu = 'N' AND v.fec_cau1 >= active_since"
-    days_taken = "coalesce(bigint(v.dia_tomt) + v.dia_tomd, 0)"
-    employments = active.selectExpr(
-        "cod_empl",
-        "cod_empr AS company",
-        "fec_cont AS hired_on",
-        f"aggregate(filter(absences, a -> {unpaid}), 0L, (n, a) -> n + coalesce(a.can_ause, 0)) AS unpaid_days",
-        f"aggregate(filter(vacations, v -> {taken}), 0L, (n, v) -> n + {days_taken}) AS taken_days",
+    unpaid = entries(employees, "absences", "cod_empl").where(F.col("cod_conc").isin(*UNPAID_CONCEPTS))
+    taken = entries(employees, "vacations", "cod_empl").where("tip_liqu = 'N'")
+    days_off = (
+        stack([unpaid, taken])
+        .join(starts, key)
+        .groupBy(*key)
+        .agg(
+            F.expr("sum(can_ause) FILTER (WHERE fec_desd >= first_hired) AS unpaid_days"),
+            F.expr("sum(bigint(dia_tomt) + dia_tomd) FILTER (WHERE fec_cau1 >= active_since) AS taken_days"),
+        )
     )
-    paid_days = F.datediff(F.lit(as_of), "hired_on") - F.col("unpaid_days")
+    earns = is_active & ~F.col("nom_carg").startswith(APPRENTICE_PREFIX) & ~F.col("cod_ccos").isin(*PROJECT_CENTRES)
+    paid_days = F.datediff(F.lit(as_of), "fec_cont") - F.col("unpaid_days")
     return (
-        employments.fillna(0, ["unpaid_days", "taken_days"])
+        contracts.where(earns)
+        .select(*key, "fec_cont")
         .distinct()
+        .join(days_off, key, "left")
+        .fillna(0, ["unpaid_days", "taken_days"])
         .withColumn("days_owed", F.round(paid_days * VACATION_PER_DAY - F.col("taken_days"), 2))
+        .withColumnsRenamed({"cod_empr": "company", "fec_cont": "hired_on"})
     )
 
 

@@ -1,8 +1,8 @@
-"""Who works here. An employee's row holds all their child records, so most of this needs no shuffle."""
+"""Who works here. An employee's row holds all their child records, so none of them needs a join."""
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwatt.functions.rules import band, decode, is_true
@@ -83,23 +83,13 @@ def _without_project_staff(employees: DataFrame) -> DataFrame:
     return employees.where(~is_true(on_project))
 
 
-def _with_turnover(employees: DataFrame) -> DataFrame:
-    """Order each person's contracts, active and latest first, and flag those that are no mere renewal.
+def _is_turnover() -> Column:
+    """Whether a contract is more than a renewal.
 
-    A renewal repeats the hire date of its neighbour in that order.
+    With a person's contracts ordered active and latest first, a renewal repeats the hire date before it.
     """
-    ordered = F.expr(
-        """sort_array(transform(array_compact(contracts), (contract, place) -> struct(
-            contract.ind_acti IS NULL, contract.ind_acti, contract.fec_venc IS NULL,
-            -unix_date(contract.fec_venc), place, contract AS contract))).contract"""
-    )
-    flagged = F.transform(
-        "contracts",
-        lambda contract, place: contract.withField(
-            "turnover", ~is_true(contract["fec_cont"] == F.get("contracts", place - 1)["fec_cont"])
-        ),
-    )
-    return employees.withColumn("contracts", ordered).withColumn("contracts", flagged)
+    order = Window.partitionBy("cod_empl").orderBy(F.asc_nulls_last("ind_acti"), F.desc_nulls_last("fec_venc"), "place")
+    return ~is_true(F.col("fec_cont") == F.lag("fec_cont").over(order))
 
 
 def contract_rows(employees: DataFrame, coordinates: DataFrame, as_of: date) -> DataFrame:
@@ -109,7 +99,7 @@ def contract_rows(employees: DataFrame, coordinates: DataFrame, as_of: date) ->
         names = F.filter("funds", lambda entry: entry["tip_enti"] == kind)["nom_enti"]
         return F.trim(F.array_max(names)).alias(kind.lower())
 
-    people = _with_turnover(locate_homes(employees, coordinates)).select(
+    people = locate_homes(employees, coordinates).select(
         "cod_empl",
         title_case(F.concat("nom_empl", F.lit(" "), "ape_empl")).alias("name"),
         _age("fec_naci", as_of).alias("age"),
@@ -121,7 +111,8 @@ def contract_rows(employees: DataFrame, coordinates: DataFrame, as_of: date) ->
         "contracts",
     )
     return (
-        entries(people, "contracts", *people.columns[:-1])
+        entries(people, "contracts", *people.columns[:-1], position="place")
+        .withColumn("turnover", _is_turnover())
         .where(~is_true(F.col("cod_ccos").isin(*PROJECT_CENTRES)))
         .withColumnsRenamed({"cod_empr": "company", "fec_cont": "hired_on", "fec_venc": "ended_on"})
         .withColumns({"job": title_case(F.trim("nom_carg")), "exit_reason": F.trim("nom_mdej")})

@@ -1,5 +1,7 @@
 """Personnel jobs. All people, ids and addresses are made up."""
 
+from datetime import timedelta
+
 from fleetwatt.plans.people import addresses, attendance, cases, payroll, workforce
 from fleetwatt.sources.tables import empty_table
 from tests.inputs import Source, day, extract, grid, response, workbook
@@ -43,7 +45,7 @@ def test_absence_counts_only_inside_one_span(spark):
 def test_a_year_earns_fifteen_vacation_days(spark):
     taken = {"cod_empr": "OPA", "tip_liqu": "N", "fec_cau1": day("2023-06-01"), "dia_tomt": 3, "dia_tomd": 2}
     person = {"contracts": [contract("2023-04-02", None)] * 2, "vacations": [taken, taken | {"dia_tomd": None}]}
-    owed = payroll.vacation_owed(extract(spark, "employees", [person]), TODAY)
+    owed = payroll.vacation_owed(extract(spark, "employees", [person | {"cod_empl": 1}]), TODAY)
     assert_rows(owed.select("unpaid_days", "taken_days", "days_owed"), [(0, 5, 10.0)])
 
 
@@ -76,3 +78,15 @@ def test_first_version_of_an_accident_report_stays(spark, source, warehouse):
         ("R2", "OPB", None, None, None, "work_accidents/c"),
     ]
     assert_rows(cases.work_accidents_load(spark, source.dir, warehouse.root), expected)
+
+
+def test_very_long_histories_take_linear_time(spark):
+    # Pairing these lists entry by entry would take 400 million steps.
+    days = [str(day("1950-01-01") + timedelta(number)) for number in range(20_000)]
+    contracts = [contract(name, name, ind_acti="A") for name in days]
+    absences = [absence(name, name, 492) | {"can_ause": 1} for name in days]
+    people = extract(spark, "employees", [{"cod_empl": 1, "contracts": contracts, "absences": absences}])
+    coordinates = empty_table(spark, addresses.COORDINATES.columns)
+    assert workforce.contract_rows(people, coordinates, TODAY).where("turnover").count() == len(days)
+    assert attendance.daily_attendance(people, TODAY).where("absent_hours = 8").count() == len(days)
+    assert payroll.vacation_owed(people, TODAY).where(f"unpaid_days = {len(days)}").count() == len(days)
