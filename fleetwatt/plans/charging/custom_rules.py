@@ -28,9 +28,9 @@ def mean_power(kwh: pd.Series, seconds: pd.Series) -> pd.Series:
     return kwh * 3600 / seconds
 
 
-def split_by_peak(kwh: pd.Series, start_at: pd.Series) -> pd.DataFrame:
+def split_by_peak(kwh: pd.Series, start_hour: pd.Series) -> pd.DataFrame:
     """Several columns per row: a session's energy as peak or off-peak, by the hour it started."""
-    peak = kwh.where(start_at.dt.hour.isin(PEAK_HOURS), 0)
+    peak = kwh.where(start_hour.isin(PEAK_HOURS), 0)
     return pd.DataFrame({"peak_kwh": peak, "off_peak_kwh": kwh - peak}, dtype="float64")
 
 
@@ -42,8 +42,8 @@ def total_usage(rows: pd.DataFrame) -> dict:
 
 def error_streaks(days: pd.DataFrame) -> pd.DataFrame:
     """Table to table: a charger's runs of consecutive days with errors."""
-    ordered = pd.to_datetime(days["day"]).sort_values()
-    streak = (ordered.diff().dt.days != 1).cumsum()
+    ordered = days["day_number"].sort_values()
+    streak = (ordered.diff() != 1).cumsum()
     return ordered.groupby(streak).size().to_frame("days")
 
 
@@ -57,20 +57,22 @@ def charger_profiles(
 ) -> DataFrame:
     """Per charger: sessions, peak and off-peak energy, highest power, and its streaks of days with errors."""
     sessions = type_sessions(transactions).where("charger IS NOT NULL AND seconds > 0 AND kwh IS NOT NULL")
-    sessions = sessions.selectExpr("charger", "CAST(kwh AS double) AS kwh", "seconds", "start_at", "1L AS sessions")
+    sessions = sessions.selectExpr(
+        "charger", "CAST(kwh AS double) AS kwh", "seconds", "hour(start_at) AS start_hour", "1L AS sessions"
+    )
     sessions = map_rows(sessions, power, ["kwh", "seconds"], "top_kw double")
-    sessions = map_to_columns(sessions, split, ["kwh", "start_at"], "peak_kwh double, off_peak_kwh double")
+    sessions = map_to_columns(sessions, split, ["kwh", "start_hour"], "peak_kwh double, off_peak_kwh double")
     totals = reduce_groups(
-        sessions.drop("kwh", "seconds", "start_at"),
+        sessions.drop("kwh", "seconds", "start_hour"),
         ["charger"],
         summarize=usage,
         combine=usage,
         outputs="sessions bigint, peak_kwh double, off_peak_kwh double, top_kw double",
     )
     # One row per charger and day, so even a flapping charger is a small group.
-    error_days = materialize(type_errors(errors).select("charger", "day").dropna().distinct())
+    error_days = type_errors(errors).selectExpr("charger", "unix_date(day) AS day_number").dropna().distinct()
     troubles = (
-        map_groups(error_days, ["charger"], streaks, "days bigint")
+        map_groups(materialize(error_days), ["charger"], streaks, "days bigint")
         .groupBy("charger")
         .agg(F.count("*").alias("error_streaks"), F.max("days").alias("longest_streak_days"))
     )

@@ -82,7 +82,8 @@ def market_prices_load(spark: SparkSession, source_dir: str, warehouse_dir: str
     with warehouse.load(MARKET_PRICES) as table:
         before = table.read()
         table.append(new_prices(read_table(spark, source_dir, "market_series"), before))
-        warehouse.export_csv(MARKET_PRICES.name, table.read(), split_by=["series"])
+        copies = table.read().withColumn("name", F.regexp_replace("series", r"\W", "_"))
+        warehouse.export_csv(MARKET_PRICES.name, copies, split_by=["name"])
     had = dict(before.groupBy("series").count().collect())
     for series, rows, last_day in table.read().groupBy("series").agg(F.count("*"), F.max("day")).collect():
         warehouse.log(f"{MARKET_PRICES.name}/{series}", rows - had.get(series, 0), last_day)

@@ -25,8 +25,9 @@ _VOLUME = ".part-"
 # The columns that say where a row came from: its file, that file's folder, and the date in its name.
 ORIGIN_COLUMNS = "file_name string, folder_name string, file_day date"
 
-# Doubled quotes escape a quote, an unquoted empty field is null and a quoted one is empty text.
-CSV_OPTIONS = {"header": True, "escape": '"', "nullValue": "\0"}
+# Doubled quotes escape a quote. An unquoted empty field is null and a quoted one is empty text, which
+# Spark tells apart only if its null marker is something else; this one is no valid character.
+CSV_OPTIONS = {"header": True, "escape": '"', "nullValue": "\uffff"}
 
 
 def file_name(path: str) -> str:

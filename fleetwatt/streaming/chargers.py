@@ -25,10 +25,12 @@ SETTLED_INCIDENTS = TableSpec(
 
 def settling_incidents(errors: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Session windows over a stream of errors. One is emitted when no message can extend it any more."""
+    # A new stream's watermark stands at 1970. Moving all times alike keeps earlier ones from counting as late.
+    event_time = to_instant(F.expr("occurred_at + INTERVAL '720000' DAY"))
     return (
         type_errors(errors)
         .dropna(subset=FAULT_KEY)
-        .select(*FAULT_KEY, "occurred_at", to_instant("occurred_at").alias("event_time"))
+        .select(*FAULT_KEY, "occurred_at", event_time.alias("event_time"))
         .withWatermark("event_time", lateness)
         .groupBy(*FAULT_KEY, F.session_window("event_time", f"{INCIDENT_GAP_SECONDS} seconds"))
         .agg(F.min("occurred_at").alias("started_at"), F.max("occurred_at").alias("ended_at"))

@@ -29,7 +29,7 @@ def test_prices_only_grow_at_their_end(spark, source, warehouse):
         loaded = prices.market_prices_load(spark, source.dir, warehouse.root)
         assert_rows(loaded.selectExpr("day(day)", "hour", "value"), [(3, None, 1000.5), (4, None, 7.0)])
     assert_rows(warehouse.run_log().where("table_name = 'market_prices/ipp'").select("row_count"), [(1,), (1,), (0,)])
-    assert len(list(Path(warehouse.root).glob("exports/market_prices/*/series=ipp"))) == 3
+    assert len(list(Path(warehouse.root).glob("exports/market_prices/*/name=ipp"))) == 3
 
 
 def test_scarcity_price_replaces_only_prices_above_the_trigger(spark, source):

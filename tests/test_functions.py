@@ -13,7 +13,7 @@ READERS = {
     "squish": (text.squish, {" a \t b\r\nc ": "a b c", "  ": ""}),
     "title_case": (text.title_case, {"oPERADOR/a  de d'ñu": "Operador/A  De D'Ñu", " 3er-x ": " 3Er-X ", "": ""}),
     "sentence_case": (text.sentence_case, {"éSTE Bus": "Éste bus"}),
-    "strip_accents": (text.strip_accents, {"Ñandú Çà é ǘ": "Nandu Ca e u", "й°": "й°"}),
+    "strip_accents": (text.strip_accents, {"Ñandú Çà e\u0301 ǘ": "Nandu Ca e u", "й°": "й°"}),
     "pascal_case": (text.pascal_case, {"NÍQUEL (NI)": "NiquelNi", "VISCOSIDAD A 40 °C": "ViscosidadA40C"}),
     "digits": (text.digits, {"Z10-0123": "100123", "none": None}),
     "first_digits": (text.first_digits, {"Op. 007 x 8": "007", "none": None}),

@@ -23,7 +23,7 @@ def test_files_are_chosen_by_name(spark, source):
 
 def test_delimited_files_with_drifting_headers_and_ragged_rows(spark, source):
     paths = [
-        source.write("20240301 [a]+é.csv", '﻿Id Caso;Descripción\n1;"a;""b""\r\nc"\n2\n3;"";surplus\n'),
+        source.write("20240301 [a]+é.csv", '\ufeffId Caso;Descripción\n1;"a;""b""\r\nc"\n2\n3;"";surplus\n'),
         source.write("20240302.part-7.csv", "Nuevo;descripcion;ID_CASO\r\nx; padded ;four\r\n"),
         source.write("empty.csv", ""),
     ]
@@ -77,7 +77,7 @@ def test_links_come_only_from_anchors_outside_comments(spark):
 
 
 def test_feed_may_be_a_folder_of_loose_files(spark, source):
-    source.write("substation/S 1/a.csv", "﻿añ;1".encode("utf-16-le") + b"x")
+    source.write("substation/S 1/a.csv", "\ufeffañ;1".encode("utf-16-le") + b"x")
     source.write("substation/b.csv", "b".encode("utf-16-le"))
     found = responses.read_feed(spark, source.dir, "substation", "UTF-16LE").select("file_path", "site", "body")
     assert_rows(found, [("substation/S 1/a.csv", "S 1", "añ;1"), ("substation/b.csv", None, "b")])

@@ -95,6 +95,12 @@ def test_incident_stays_open_until_no_message_can_extend_it(spark, source, wareh
     assert_rows(run("10 02:00", "12 04:00"), [(7200,)])
 
 
+def test_incident_before_1970_is_not_lost(spark, source):
+    usual = {"id": "x", "charge_box_alias": "CH1", "connector_id": 1, "error_description": "Fault"}
+    deliver(source, "charger_errors", [usual | {"error_timestamp": at(time)} for time in ("1969-12-31", "2024-03-01")])
+    assert_rows(chargers.stream_charger_incidents(spark, source.dir).select("started_at"), [(at("1969-12-31"),)])
+
+
 def test_charge_state_is_the_same_however_polls_are_batched(spark, source, warehouse):
     fleet = extract(spark, "assets", [bus("AAA111", batery_max_cap=92)])
     first_night = [("20", "Charging", 50), ("21", "Finishing", 80), ("22", None, 93), ("23", "Charging", 94)]
