@@ -17,6 +17,14 @@ def test_description_names_only_declared_columns(spark, load):
     assert named <= set(column_types(load.columns))
 
 
+@pytest.mark.parametrize("load", plain.PLAIN_LOADS.values(), ids=plain.PLAIN_LOADS)
+def test_description_copes_with_unreadable_values(spark, load):
+    headers = {*load.renames, *(name for name in column_types(load.columns) if name not in load.renames.values())}
+    source = spark.range(1).selectExpr(*(f"'n/a 7' AS `{header}`" for header in headers))
+    (row,) = load.apply(source, day("2024-04-02")).collect()
+    assert set(row.asDict()) == set(column_types(load.spec_for(source).columns))
+
+
 def test_sources_are_renamed_tidied_cast_and_stamped(spark, warehouse):
     hours = [("1/03/2024", "OLD 77", " ana  pérez", "7.5"), ("45353", None, None, "n/a"), ("soon", "8", None, None)]
     codes = [(1, "sick leave ", 2.5), (1, "SICK LEAVE", 3.0)]
