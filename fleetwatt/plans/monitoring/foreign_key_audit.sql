@@ -19,7 +19,12 @@ WITH uses (link, target, value) AS (
 ), matched AS (
     SELECT *, (SELECT count(*) FROM known WHERE kind = target AND name = key) AS matches FROM keyed
 )
-SELECT link, target, count(*) AS row_count, count(*) - count(key) AS missing, count(key) FILTER (matches = 0) AS dangling,
-    count(*) FILTER (matches > 1) AS ambiguous
-FROM matched
-GROUP BY ALL
+SELECT link, target, count(matches) AS row_count, row_count - count(key) AS missing,
+    count(key) FILTER (matches = 0) AS dangling, count(*) FILTER (matches > 1) AS ambiguous
+FROM (VALUES
+    ('telemetry_frames.id_vehiculo', 'bus'), ('bus_activity.codigo_bus', 'bus'), ('bus_activity.conductor', 'employee'),
+    ('trip_details.vehiculo', 'bus'), ('fare_taps.id_vehiculo', 'bus'), ('charge_transactions.charge_box_name', 'charger'),
+    ('charger_errors.charge_box_alias', 'charger'), ('work_orders.assetnum', 'asset'), ('work_orders.parent', 'work order')
+) links (link, target)
+LEFT JOIN matched USING (link, target)
+GROUP BY link, target
