@@ -86,16 +86,12 @@ def map_groups(
     keys: Sequence[str],
     function: Callable[[pd.DataFrame], pd.DataFrame],
     outputs: str,
-    max_group_rows: int = 2_000_000,
 ) -> DataFrame:
     """Turn each group's other columns into a table with the declared ``outputs``, keys added.
 
-    The function sees a whole group at once, so aggregate first or put a period in the key. A group
-    above ``max_group_rows`` is refused before anything runs, rather than exhausting an executor.
+    The function sees a whole group at once, so aggregate first or put a period in the key. For
+    groups without such a bound use :func:`reduce_groups`.
     """
-    oversized = rows.groupBy(*keys).count().where(F.col("count") > max_group_rows).first()
-    if oversized:
-        raise ValueError(f"A group is too large for one task: {oversized.asDict()}. Add a finer key.")
     packed, unpack = _with_packed_key(rows, keys)
 
     def call(group: pd.DataFrame) -> pd.DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatt.functions.rules import is_true
-from fleetwatt.session import materialize, reads_little
+from fleetwatt.session import materialize
 
 # A quantile sketch of this accuracy misplaces a value by at most 1/ACCURACY of the rows.
 ACCURACY = 20_000
@@ -18,13 +18,11 @@ _ROUNDING_SLACK = 1e-13
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
     """The exact median of the non-null values per key, or of all rows if there are no keys.
 
-    Spark's own ``median`` holds a whole group in one task's memory, so it serves only small inputs.
-    Otherwise a sketch first brackets the middle. Values on either side of the bracket are only
-    counted, and just the distinct values inside it, about 0.03 % of the group, are sorted.
+    Spark's own ``median`` holds a whole group in one task's memory. Here a sketch first brackets
+    the middle. Values on either side of the bracket are only counted, and just the distinct values
+    inside it, about 0.03 % of the group, are sorted.
     """
     values = rows.dropna(subset=[*keys, value]).select(*keys, F.col(value).cast("double").alias("_value"))
-    if reads_little(rows):
-        return values.groupBy(*keys).agg(F.median("_value").alias(name))
     margin = 3 / ACCURACY
     bracket = F.percentile_approx("_value", [0.5 - margin, 0.5 + margin], ACCURACY).alias("_bracket")
     if keys:

@@ -2,46 +2,46 @@
 
 Adaptive execution finds skew by compressed bytes. A million resent copies of one row compress to
 almost nothing, so it leaves them all to one task. The same goes for narrow rows with a null key.
-Here a first pass counts rows per hash bucket of the key, and only overfull buckets are salted. The
-input is therefore read twice; store it first if it is costly.
+Here a first pass counts rows per hash bucket of the key, and only overfull buckets are salted.
+Whether a bucket is overfull depends on its share of the rows, never on the size of the input.
 """
 
+import json
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwatt.session import reads_little
-
-# A hot key is never cut into pieces of fewer rows than this.
-LEAST_PIECE_ROWS = 50_000
-
 # Keys are counted in this many buckets per shuffle partition, up to a limit.
-_BUCKETS_PER_PARTITION = 128
-_MAX_BUCKETS = 1 << 16
+_BUCKETS_PER_PARTITION = 32
+_MAX_BUCKETS = 1 << 18
 
 
 def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many pieces a row's key is cut, each a quarter of a task's fair share. None if no key is hot."""
-    if reads_little(rows):
-        return None
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The cast makes equal keys hash alike on the other side of a join, where their type may be wider.
     hashed = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
     bucket = F.pmod(hashed, F.lit(min(partitions * _BUCKETS_PER_PARTITION, _MAX_BUCKETS))).cast("int")
     counts = dict(rows.groupBy(bucket).count().collect())
-    piece_rows = max(sum(counts.values()) / partitions / 4, LEAST_PIECE_ROWS)
+    piece_rows = math.ceil(sum(counts.values()) / partitions / 4)
     hot = {number: math.ceil(count / piece_rows) for number, count in counts.items() if count > 2 * piece_rows}
     if not hot:
         return None
-    pieces = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    return F.coalesce(F.try_element_at(pieces, bucket), F.lit(1))
+    pieces = json.dumps([hot.get(number, 1) for number in range(max(hot) + 1)])
+    return F.coalesce(F.get(F.from_json(F.lit(pieces), "array<int>"), bucket), F.lit(1))
 
 
 def _salted(rows: DataFrame, pieces: Column) -> DataFrame:
-    # Copies differ in nothing but where they were read, and that stays the same when a task is retried.
-    return rows.withColumn("_salt", F.spark_partition_id() % pieces)
+    """Deal a hot key's rows out in turn, which splits it even if they are identical and lie in one partition.
+
+    Sorting by content first makes a retried task deal the same rows to the same pieces, in whatever
+    order it receives them.
+    """
+    content = F.xxhash64(*(F.struct(rows[name].isNull(), rows[name]) for name in rows.columns))
+    ordered = rows.sortWithinPartitions(F.when(pieces > 1, content))
+    return ordered.withColumn("_salt", F.pmod(F.xxhash64(F.monotonically_increasing_id()), pieces).cast("int"))
 
 
 def join_by(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, *conditions: Column) -> DataFrame:
@@ -51,23 +51,24 @@ def join_by(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, *con
     return left.join(right.withColumnsRenamed(aliases), [*equal, *conditions], how).drop(*aliases.values())
 
 
-def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, *conditions: Column) -> DataFrame:
+def balanced_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str,
+    *conditions: Column,
+    counted: DataFrame | None = None,
+) -> DataFrame:
     """:func:`join_by` for a large left side on which one key may hold any share of the rows.
 
     Only the right rows of hot buckets are repeated. Without a hot key this is the plain join.
+    Counting reads the key columns of ``left``. If ``left`` is itself the result of a join, pass as
+    ``counted`` the plain scan that has the same keys, so that no join is run just to be counted.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how!r} join would return the repeated right rows")
-    pieces = _pieces_per_key(left, on)
+    pieces = _pieces_per_key(left if counted is None else counted, on)
     if pieces is None:
         return join_by(left, right, on, how, *conditions)
     repeated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return join_by(_salted(left, pieces), repeated, [*on, "_salt"], how, *conditions).drop("_salt")
-
-
-def gather_by(rows: DataFrame, key: str) -> DataFrame:
-    """Bring the rows of each key together for writing, but spread a hot key over several tasks."""
-    pieces = _pieces_per_key(rows, [key])
-    if pieces is None:
-        return rows.hint("rebalance", key)
-    return _salted(rows, pieces).hint("rebalance", key, "_salt").drop("_salt")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetwatt.functions.times import elapsed_seconds
 from fleetwatt.operators.ordering import keep_first
 from fleetwatt.operators.sessions import summarize_sessions
-from fleetwatt.operators.skew import balanced_join, gather_by
+from fleetwatt.operators.skew import balanced_join
 from fleetwatt.plans.fleet import chargers
 from fleetwatt.settings import DEFAULT_AS_OF
 from fleetwatt.sources.tables import read_table
@@ -25,7 +25,6 @@ ERROR_LOG = TableSpec(
     source string""",
     day="day",
     by_day=True,
-    gather=False,
 )
 CHARGER_INCIDENTS = TableSpec(
     "charger_incidents",
@@ -95,7 +94,7 @@ def _update_log(warehouse: Warehouse, source_dir: str, end: date | None) -> Data
     with warehouse.load(ERROR_LOG) as log:
         errors, assets = (read_table(warehouse.spark, source_dir, name) for name in ("charger_errors", "assets"))
         lacking = ~F.col("day").isin(sorted(log.days())) & (F.col("day") <= (end or date.max))
-        log.append(gather_by(with_charger_details(type_errors(errors).where(lacking), assets), "day"))
+        log.append(with_charger_details(type_errors(errors).where(lacking), assets))
     return log.read()
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from fleetwatt.functions.times import at_second, second_of_day
 from fleetwatt.operators.ordering import keep_last
-from fleetwatt.operators.skew import gather_by
 from fleetwatt.sources.files import dated_files, read_parquet_files, sort_out_unreadable
 from fleetwatt.sources.tables import SCHEMAS
 from fleetwatt.warehouse import TableSpec, Warehouse
@@ -20,7 +19,7 @@ VEHICLE_TIMELINE = TableSpec(
     driver string, driver_name string""",
     day="day",
 )
-DAILY_ACTIVITY = TableSpec("daily_activity", SCHEMAS["bus_activity"], day="fecha", by_day=True, gather=False)
+DAILY_ACTIVITY = TableSpec("daily_activity", SCHEMAS["bus_activity"], day="fecha", by_day=True)
 
 
 def _read_fragments(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -92,7 +91,7 @@ def activity_compaction(
     """
     with Warehouse(spark, warehouse_dir, "activity_compaction").load(DAILY_ACTIVITY) as table:
         fragments = _read_fragments(spark, dated_files(spark, activity_dir, end=end, skip=table.days()))
-        table.append_new_days(gather_by(fragments, "fecha"))
+        table.append_new_days(fragments)
     stored = table.read().withColumn("file", F.input_file_name())
     return stored.groupBy(F.col("fecha").alias("day")).agg(
         F.count_distinct("fragmento").alias("fragments"),

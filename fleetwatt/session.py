@@ -9,16 +9,11 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwatt import storage
-
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # How many independent steps of a job are submitted to Spark at the same time.
 CONCURRENT_STEPS = 6
 
-# Below this many bytes of input, operators skip the extra passes that protect them from large groups.
-SMALL_INPUT_BYTES = 4 << 20
-
 
 def build_session(name: str = "fleetwatt", master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
@@ -58,16 +53,6 @@ def apply_defaults(spark: SparkSession) -> None:
         # Merge a flapping key's session windows before they are shuffled.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
-    if _is_local(spark):
-        # On one machine tasks, files and listings are cheap, while an idle core is a large loss.
-        defaults |= {
-            "spark.sql.files.openCostInBytes": "128k",
-            "spark.sql.files.minPartitionNum": str(3 * cores),
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-        }
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -97,11 +82,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def reads_little(rows: DataFrame) -> bool:
-    """Whether all the files behind ``rows`` are so small that one task could take them in its stride."""
-    return storage.smaller_than(rows.sparkSession, rows.inputFiles(), SMALL_INPUT_BYTES)
-
-
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list[Future]:
     """Run independent steps at once, so that small ones fill the cores a large one leaves idle.
 

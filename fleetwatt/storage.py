@@ -5,10 +5,7 @@ Nothing here deletes or overwrites. Table data never passes through these functi
 
 import re
 import uuid
-from collections.abc import Sequence
 from contextlib import closing
-from itertools import accumulate
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -33,16 +30,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def smaller_than(spark: SparkSession, uris: Sequence[str], limit: int) -> bool:
-    """Whether these are a few files that together have fewer than ``limit`` bytes."""
-
-    def size(uri: str) -> int:
-        system, location = _locate(spark, unquote(uri))
-        return system.getFileStatus(location).getLen()
-
-    return 0 < len(uris) <= 200 and all(total < limit for total in accumulate(map(size, uris)))
-
-
 def first_line(spark: SparkSession, path: str, encoding: str = "UTF-8") -> str:
     """The first line of a text file without any byte-order mark; empty for an empty file."""
     system, location = _locate(spark, path)

@@ -2,14 +2,13 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
-import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetwatt.session import build_session
 
@@ -29,13 +28,24 @@ def start_session() -> SparkSession:
     return spark
 
 
-@contextmanager
-def treating_inputs_as_large() -> Iterator[None]:
-    """Make the operators guard against hot keys however little data they are given."""
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr("fleetwatt.session.SMALL_INPUT_BYTES", 0)
-        patch.setattr("fleetwatt.operators.skew.LEAST_PIECE_ROWS", 1)
-        yield
+def lose_shuffle_output(spark: SparkSession) -> None:
+    """Do what Spark does when an executor is lost, so that the next action must recompute its shuffles."""
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
+def shuffling_session(spark: SparkSession) -> SparkSession:
+    """A session that neither broadcasts nor merges partitions, so that plans show how rows are dealt out."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the fullest partition holds."""
+    counts = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts) / sum(counts)
 
 
 def data_folder(name: str) -> str:

@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetwatt.operators import apply, conform, hierarchy, increments, ordering, reshape, robust, sessions, temporal
-from fleetwatt.operators.skew import balanced_join, gather_by
+from fleetwatt.operators.skew import balanced_join
 from fleetwatt.sources.tables import parameter_table
 from tests.inputs import at, day
-from tests.support import assert_rows, treating_inputs_as_large
+from tests.support import assert_rows, largest_share, lose_shuffle_output, shuffling_session
 
 START = at("2024-03-01")
 
@@ -71,39 +71,37 @@ def test_interval_join_includes_both_ends_and_multiplies_overlaps(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_balanced_join_spreads_copies_and_nulls_without_changing_the_result(spark, monkeypatch, how):
-    monkeypatch.setattr("fleetwatt.operators.skew.LEAST_PIECE_ROWS", 1)
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    left = session.range(0, 9000, 1, 32).selectExpr("CASE id % 3 WHEN 0 THEN 8 WHEN 1 THEN int(id) END AS k")
+def test_balanced_join_spreads_copies_and_nulls_that_lie_in_one_partition(spark, how):
+    session = shuffling_session(spark)
+    left = session.range(0, 9000, 1, 1).selectExpr("CASE id % 3 WHEN 0 THEN 8 WHEN 1 THEN int(id) END AS k")
     right = session.range(0, 9000, 2).selectExpr("id AS k", "explode(array(1, 2)) AS v")
     joined = balanced_join(left, right, ["k"], how)
     assert_rows(joined, left.join(right, "k", how).collect())
-    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(per_task) < 0.33 * sum(per_task)
+    assert largest_share(joined) < 0.33 < largest_share(left.join(right, "k", how))
 
 
 def test_salted_join_survives_lost_shuffle_output(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    left = session.range(0, 6000, 1, 12).selectExpr("IF(id % 2 = 0, 8, id) AS k", "id")
-    with treating_inputs_as_large():
-        joined = balanced_join(left, session.range(6000).selectExpr("id AS k", "-id AS v"), ["k"], "inner")
-    before = joined.collect()
-    # Spark does this when an executor is lost. The second collect must then recompute the shuffle.
-    environment = spark._jsc.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    session = shuffling_session(spark)
+    left = session.range(0, 6000, 1, 1).selectExpr("IF(id % 2 = 0, 8, id) AS k", "id")
+    joined = balanced_join(left, session.range(6000).selectExpr("id AS k", "-id AS v"), ["k"], "inner")
+    placed = joined.withColumn("task", F.spark_partition_id())
+    before = placed.collect()
+    lose_shuffle_output(spark)
     assert len(before) == 6000
-    assert_rows(joined, before)
-
-
-def test_gathering_keeps_small_keys_whole_and_splits_the_hot_one(spark):
-    rows = spark.range(0, 900_000, 1, 16).selectExpr("IF(id % 3 = 0, -1, id % 20) AS k")
-    placed = gather_by(rows, "k").select("k", F.spark_partition_id().alias("task"))
-    tasks = dict(placed.groupBy("k").agg(F.count_distinct("task")).collect())
-    assert tasks.pop(-1) > 1
-    assert set(tasks.values()) == {1}
+    assert len({row.task for row in before if row.k == 8}) > 4
+    assert_rows(placed, before)
+
+
+def test_salting_does_not_depend_on_the_order_in_which_a_task_gets_its_rows(spark):
+    session = shuffling_session(spark)
+    right = session.range(10).selectExpr("id AS k")
+    placed = [
+        balanced_join(ids.selectExpr("8L AS k", "id % 50 AS v"), right, ["k"], "inner")
+        .withColumn("task", F.spark_partition_id())
+        .collect()
+        for ids in (session.range(0, 2000, 1, 1), session.range(1999, -1, -1, 1))
+    ]
+    assert_rows(*placed)
 
 
 def test_reversed_and_open_intervals_have_no_days(spark):
@@ -236,5 +234,3 @@ def test_caller_functions_keep_large_and_null_keys(spark):
     assert_rows(apply.reduce_groups(rows, ["k"], total, total, "x double", fan_in=2), [(big, 9.0), (None, 4.0)])
     centred = apply.map_groups(rows, ["k"], lambda group: group - group.mean(), "x double")
     assert_rows(centred, [(big, -2.0), (big, -1.0), (big, 3.0), (None, 0.0)])
-    with pytest.raises(ValueError, match="too large"):
-        apply.map_groups(rows, ["k"], lambda group: group, "x double", max_group_rows=2)
