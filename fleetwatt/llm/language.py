@@ -161,7 +161,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 1
 
     Returns ``doc_id``, ``lang_pred`` (the language with the largest share), ``score`` (its share when
     all languages are allowed), and the chosen ``languages`` with their ``shares``, largest first.
-    A further language must gain ``penalty`` nats plus the Bayesian information criterion's term.
+    Shares are of the text's bytes. A further language must gain ``penalty`` nats plus the term of the
+    Bayesian information criterion.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model has
     no language. Ties go to the first language in code point order. Repeated rows are kept.
