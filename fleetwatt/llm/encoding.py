@@ -8,16 +8,17 @@ follows a letter. Pieces repeat so often that most come from a cache.
 
 import os
 from collections.abc import Callable
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from fleetwatt.llm.batches import concatenated_ranges, hash_strings, offsets_of, utf8_bytes
+from fleetwatt.llm.batches import hash_strings, offsets_of, utf8_bytes
 
 _SPACES = b" \t\n\v\f\r"
 _LETTERS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
@@ -26,9 +27,12 @@ _PUNCTUATION = b'!"#$%&()*,.:;?'
 # The last but one byte of every white space character outside ASCII.
 _WIDE_SPACE_BYTES = b"\x80\x81\x9a\xc2"
 
-# The cache starts afresh beyond this many pieces, which take about 100 MB.
+# The cache starts afresh beyond this many pieces, which take about 80 MB.
 _CACHED_PIECES = 3_000_000
 
+# The library takes a third of the time for pieces in one string. This piece marks where each ends.
+_MARK, _PIECES_PER_STRING = " \x01", 64
+
 # Meets every kind of cut, to tell whether a tokenizer does split there.
 _PROBE = " It's  a test,\u00a0 isn't it?\n\n\tYes: 12.5% \u2003 é \u0301x (ΟΔΟΣ).\r\n  end. "
 
@@ -80,30 +84,34 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self._id_type = np.min_scalar_type(max(self.tokenizer.get_vocab().values()))
+        self._mark = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts, as a ragged array."""
         pieces, offsets = cut_pieces(texts)
-        starts, lengths = self._look_up(pieces)
-        return self._ids[concatenated_ranges(starts, lengths)], offsets_of(lengths)[offsets]
+        coded = pieces.dictionary_encode()
+        data, edges = utf8_bytes(self._look_up(coded.dictionary).take(coded.indices))
+        return data.view(self._id_type), edges[offsets] // self._id_type.itemsize
 
     def count(self, texts: pa.Array) -> PieceCounts:
         """The token count of every piece of non-null texts."""
         pieces, offsets = cut_pieces(texts)
-        return PieceCounts(pieces, offsets, self._look_up(pieces)[1])
+        coded = pieces.dictionary_encode()
+        lengths = pc.binary_length(self._look_up(coded.dictionary)).to_numpy() // self._id_type.itemsize
+        return PieceCounts(pieces, offsets, lengths[coded.indices.to_numpy()])
 
     def _forget(self) -> None:
-        # The sorted hashes of the cached pieces, and for each its item of the ragged array of ids.
+        # The sorted hashes of the cached pieces, and for each its item of a ragged array of the ids' bytes.
         self._hashes, self._items = np.empty(0, np.uint64), np.empty(0, np.int32)
-        self._ids, self._offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self._ids, self._offsets = np.empty(0, self._id_type), np.zeros(1, np.int32)
 
-    def _look_up(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Where each piece's ids start in the cache, and how many they are."""
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces, as one binary value each."""
         if len(self._hashes) > _CACHED_PIECES or len(self._ids) > 8 * _CACHED_PIECES:
             self._forget()
-        coded = pieces.dictionary_encode()
-        hashes = hash_strings(coded.dictionary)
+        hashes = hash_strings(pieces)
         order = np.argsort(hashes)
         hashes = hashes[order]
         places = np.searchsorted(self._hashes, hashes)
@@ -112,24 +120,39 @@ class PieceEncoder:
 
         items = np.empty(len(hashes), np.int32)
         items[order[known]] = self._items[places[known]]
-        items[order[~known]] = added = self._add(coded.dictionary.take(order[~known]))
+        new = order[~known]
+        joinable = pc.match_substring_regex(pieces.take(new), r"^[ \n][\pL\pN\pP]+$").to_numpy(zero_copy_only=False)
+        for chosen, encode in ((new[joinable], self._encode_joined), (new[~joinable], self._encode_each)):
+            items[chosen] = self._store(*encode(pieces.take(chosen).to_numpy(zero_copy_only=False).tolist()))
         self._hashes = np.insert(self._hashes, places[~known], hashes[~known])
-        self._items = np.insert(self._items, places[~known], added)
+        self._items = np.insert(self._items, places[~known], items[new])
 
-        codes, starts = coded.indices.to_numpy(), self._offsets[items]
-        return starts[codes], (self._offsets[items + 1] - starts)[codes]
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._ids)]
+        return pa.Array.from_buffers(pa.binary(), len(self._offsets) - 1, buffers).take(items)
 
-    def _add(self, pieces: pa.Array, step: int = 2000) -> np.ndarray:
-        """Encode new pieces into the cache and return their item numbers."""
-        strings, ids, lengths = pieces.to_numpy(zero_copy_only=False).tolist(), [], []
-        for start in range(0, len(strings), step):
-            encodings = self.tokenizer.encode_batch_fast(strings[start : start + step], add_special_tokens=False)
-            ids.append(np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32))
+    def _encode_each(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, lengths = [np.empty(0, self._id_type)], []
+        for some in batched(strings, 64):
+            encodings = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            ids.append(np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), self._id_type))
             lengths += map(len, encodings)
-        first = len(self._offsets) - 1
-        self._offsets = np.concatenate([self._offsets[:-1], len(self._ids) + offsets_of(lengths)])
-        self._ids = np.concatenate([self._ids, *ids])
-        return np.arange(first, first + len(strings), dtype=np.int32)
+        return np.concatenate(ids), offsets_of(lengths)
+
+    def _encode_joined(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for pieces that start with white space and end without, unless the marks cannot be told."""
+        ids, _ = self._encode_each([_MARK.join(some) + _MARK for some in batched(pieces, _PIECES_PER_STRING)])
+        ends = np.flatnonzero(np.isin(ids, self._mark[-1:])) + 1
+        if len(ends) != len(pieces):
+            return self._encode_each(pieces)
+        marks = ends[:, None] - 1 - np.arange(len(self._mark))
+        return np.delete(ids, marks.ravel()), np.append(0, ends) - len(self._mark) * np.arange(len(pieces) + 1)
+
+    def _store(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Add a ragged array of ids to the cache and return its item numbers."""
+        items = len(self._offsets) - 1 + np.arange(len(offsets) - 1)
+        self._offsets = np.append(self._offsets, (self._ids.nbytes + ids.itemsize * offsets[1:]).astype(np.int32))
+        self._ids = np.append(self._ids, ids)
+        return items
 
 
 def share_encoder(spark: SparkSession, path: str) -> Callable[[], PieceEncoder]:

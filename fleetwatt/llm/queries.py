@@ -1,5 +1,7 @@
 """Each operator with its production settings, applied to a whole table of a source folder."""
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +32,8 @@ SITE_RULES = (
 def write_and_index_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """Write token shards, read them back, and give each document's ``start``, ``n_tokens`` and ``ids_crc32``."""
     folder = folder or work_folder(docs.sparkSession, "tokens")
-    stored = write_token_shards(docs, folder, tokenizer_path(TOKENIZER), END_ID).documents(packed=True)
-    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    shards = write_token_shards(docs, folder, tokenizer_path(TOKENIZER), END_ID)
+    return shards.summarize(lambda ids: zlib.crc32(ids.astype("<u4")), "ids_crc32")
 
 
 def plan_training_mix(docs: DataFrame) -> MixPlan:

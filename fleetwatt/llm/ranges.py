@@ -1,11 +1,11 @@
-"""Range partitioning that depends only on the keys.
+"""Range partitioning that reads only the keys to decide where the ranges start.
 
-Spark's ``repartitionByRange`` samples with a seed that differs from run to run, and reads all
-columns to do so. Here the hash of a key decides whether it is sampled, so the same keys always give
-the same ranges, however they are ordered or partitioned.
+Spark's ``repartitionByRange`` reads all columns to take its sample, with a seed that differs from
+run to run.
 """
 
 import json
+from collections import Counter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 _SAMPLES_PER_RANGE = 32
+_LEAST_LONG = -(1 << 63)
 
 
 class KeyRanges(NamedTuple):
@@ -32,10 +33,32 @@ class KeyRanges(NamedTuple):
 
 
 def key_ranges(rows: DataFrame, key: str, wanted: int) -> KeyRanges:
-    """Cut the values of a non-null key column into at most ``wanted`` ranges of about equal size, none empty."""
+    """Cut the values of a non-null key column into at most ``wanted`` ranges of about equal size, none empty.
+
+    The hash of a key decides whether it is sampled, so the same keys always give the same ranges,
+    however they are ordered or partitioned.
+    """
     stride = max(rows.count() // (wanted * _SAMPLES_PER_RANGE), 1)
     sampled = rows.select(key).where(F.pmod(F.xxhash64(key), F.lit(stride)) == 0)
     sample = json.loads(sampled.agg(F.to_json(F.sort_array(F.collect_set(key)))).first()[0])
     count = max(min(wanted, len(sample)), 1)
     starts = [sample[number * len(sample) // count] for number in range(1, count)]
     return KeyRanges(F.from_json(F.lit(json.dumps(starts)), ArrayType(rows.schema[key].dataType)), count)
+
+
+def sort_by_id(rows: DataFrame, name: str, tie_hash: Column, wanted: int) -> DataFrame:
+    """Sort rows over ``wanted`` partitions by a long column, nulls first, and then by a 64-bit hash.
+
+    An id that would fill several ranges is shared among them by equal stretches of that hash.
+    """
+    known = F.coalesce(name, F.lit(_LEAST_LONG)).alias("id")
+    quantiles = rows.select(known).approxQuantile("id", [number / wanted for number in range(wanted)], 0.1 / wanted)
+    starts = [
+        {"id": min(int(first), ~_LEAST_LONG), "tie": _LEAST_LONG + (number << 64) // count}
+        for first, count in Counter(quantiles[1:]).items()
+        for number in range(count)
+    ]
+    ranges = KeyRanges(F.from_json(F.lit(json.dumps(starts)), "array<struct<id: long, tie: long>>"), len(starts) + 1)
+    keyed = rows.withColumn("_key", F.struct(known, tie_hash.alias("tie")))
+    dealt = keyed.repartitionById(ranges.count, ranges.number_of(F.col("_key")))
+    return dealt.sortWithinPartitions("_key.id", "_key.tie").drop("_key")

@@ -8,12 +8,13 @@ A ``.wm`` file is, with all numbers little-endian::
     "FWWM0001" | tokens: u64 | frames: u32 | the byte size of each frame: u64 ... | the frames
 
 Each frame is Zstandard with a checksum. They hold the documents' ids (i64), whether each id is null
-(u8), the documents' token counts (i64), and then the bit-planes from the top bit down.
+(u8), the documents' token counts (i64), the token id of each code (u32), and then the bit-planes.
 """
 
 import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from fleetwatt.llm.batches import list_array, offsets_of, text_chunks
 from fleetwatt.llm.corpus import id_of, shuffle_partitions, text_of
 from fleetwatt.llm.encoding import share_encoder
 from fleetwatt.llm.files import DraftFile, absolute, commit_manifest, open_file, read_manifest
+from fleetwatt.llm.ranges import sort_by_id
 from fleetwatt.llm.wavelet import WaveletMatrix, build_planes
 
 _MAGIC = b"FWWM0001"
@@ -42,22 +44,24 @@ class Shard:
             raise ValueError("Not a token shard")
         sizes = np.frombuffer(data, "<i8", count, struct.calcsize(_HEADER))
         edges = struct.calcsize(_HEADER) + sizes.nbytes + offsets_of(sizes)
-        doc_ids, nulls, lengths, *planes = (zstandard.decompress(data[edges[n] : edges[n + 1]]) for n in range(count))
+        doc_ids, nulls, lengths, alphabet, *planes = (zstandard.decompress(data[a:b]) for a, b in pairwise(edges))
         self.start = start
         self.doc_ids = pa.array(np.frombuffer(doc_ids, "<i8"), mask=np.frombuffer(nulls, bool))
         self.offsets = offsets_of(np.frombuffer(lengths, "<i8"))
-        self.tokens = WaveletMatrix(planes, length)
+        self.tokens = WaveletMatrix(np.frombuffer(alphabet, "<u4"), planes, length)
 
     @staticmethod
     def encode(documents: pa.Table) -> bytes:
         """The file for rows of ``doc_id`` and ``ids``."""
         doc_ids, lists = (documents[name].combine_chunks() for name in ("doc_id", "ids"))
         ids = lists.flatten().to_numpy()
+        alphabet, planes = build_planes(ids)
         parts = [
             doc_ids.fill_null(0).to_numpy().astype("<i8").tobytes(),
             doc_ids.is_null().to_numpy(zero_copy_only=False).tobytes(),
             lists.value_lengths().to_numpy().astype("<i8").tobytes(),
-            *build_planes(ids),
+            alphabet.astype("<u4").tobytes(),
+            *planes,
         ]
         frames = list(map(zstandard.ZstdCompressor(level=1, write_checksum=True).compress, parts))
         header = struct.pack(f"{_HEADER}{len(frames)}Q", _MAGIC, len(ids), len(frames), *map(len, frames))
@@ -106,6 +110,7 @@ def write_token_shards(
 
     def encode(chunk: pa.RecordBatch) -> pa.RecordBatch:
         ids, offsets = encoder().encode(chunk["text"])
+        ids = ids.astype(np.result_type(ids, np.min_scalar_type(end_id)), copy=False)
         ended = list_array(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
         return pa.record_batch({"doc_id": chunk["doc_id"], "ids": ended})
 
@@ -126,8 +131,7 @@ def write_token_shards(
                 }
             )
 
-    order = ["doc_id", F.xxhash64("text")]
-    ordered = docs.select(id_of(), text_of()).repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = sort_by_id(docs.select(id_of(), text_of()), "doc_id", F.xxhash64("text"), shuffle_partitions(docs))
     commit_manifest(ordered.mapInArrow(write, _MANIFEST), folder)
     return TokenShards(docs.sparkSession, folder)
 
@@ -148,21 +152,13 @@ class TokenShards:
         within_task = F.sum("n_tokens").over(Window.partitionBy("task").orderBy("sequence")) - F.col("n_tokens")
         return shards.join(tasks, "task").withColumn("start", F.col("start") + within_task)
 
-    def documents(self, packed: bool = False) -> DataFrame:
-        """``doc_id``, ``start``, ``n_tokens`` and ``ids``; with ``packed``, the ids are little-endian uint32 bytes."""
+    def documents(self) -> DataFrame:
+        """``doc_id``, ``start``, ``n_tokens`` and ``ids`` of every document."""
+        return self._decoded(lambda ids, offsets: list_array(ids.astype(np.int32), offsets), "ids array<int>")
 
-        def read(shard: Shard) -> dict:
-            ids = shard.tokens.decode().astype("<i4")
-            if packed:
-                buffers = [None, pa.py_buffer(4 * shard.offsets), pa.py_buffer(ids)]
-                column = pa.Array.from_buffers(pa.large_binary(), len(shard.doc_ids), buffers).cast(pa.binary())
-            else:
-                column = list_array(ids, shard.offsets)
-            starts = shard.start + shard.offsets[:-1]
-            return {"doc_id": shard.doc_ids, "start": starts, "n_tokens": np.diff(shard.offsets), "ids": column}
-
-        kind = "binary" if packed else "array<int>"
-        return self._scan(self.manifest(), read, f"doc_id long, start long, n_tokens long, ids {kind}")
+    def summarize(self, summary: Callable[[np.ndarray], int], name: str) -> DataFrame:
+        """The same with a whole number computed from each document's ids, which then never leave the task."""
+        return self._decoded(lambda ids, offsets: list(map(summary, np.split(ids, offsets[1:-1]))), f"{name} long")
 
     def tokens_between(self, start: int, end: int) -> DataFrame:
         """``position``, ``doc_id``, ``offset`` and ``token`` from ``start`` up to ``end``. Other shards stay shut."""
@@ -200,6 +196,17 @@ class TokenShards:
 
         return self._scan(self.manifest(), read, "position long, doc_id long, offset long")
 
+    def _decoded(self, convert: Callable[[np.ndarray, np.ndarray], Sequence], column: str) -> DataFrame:
+        def read(shard: Shard) -> dict:
+            return {
+                "doc_id": shard.doc_ids,
+                "start": shard.start + shard.offsets[:-1],
+                "n_tokens": np.diff(shard.offsets),
+                column.split()[0]: convert(shard.tokens.decode(), shard.offsets),
+            }
+
+        return self._scan(self.manifest(), read, f"doc_id long, start long, n_tokens long, {column}")
+
     def _scan(self, manifest: DataFrame, read: Callable[[Shard], dict], schema: str) -> DataFrame:
         folder = absolute(self.folder)
 

@@ -1,11 +1,12 @@
 """The wavelet matrix of one token shard (Claude, Navarro and Ordóñez, 2015).
 
-Plane 0 holds the top bit of every id. The ids are then stably sorted by that bit, and the next
-plane holds their second bit in the new order, and so on. Following a position down the planes takes
-one rank each, and following it up takes one select each.
+Ids are first given codes in order of frequency, so that a shard has only the planes its alphabet needs
+and the upper ones are mostly zeros, which compress well. Plane 0 holds the top bit of every code. The
+codes are then stably sorted by that bit, and the next plane holds their second bit in the new order,
+and so on. Following a position down takes one rank per plane, and following it up one select.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -13,6 +14,9 @@ from fleetwatt.llm.batches import offsets_of
 
 _BLOCK_BITS = 512
 
+# Planes are built and undone in runs of this many ids, whose working arrays stay in the processor's cache.
+_RUN = 1 << 15
+
 # Row n has the first n bits of a block set.
 _LEADING_BITS = np.packbits(np.tri(_BLOCK_BITS, k=-1, dtype=bool), axis=1, bitorder="little").view("<u8")
 
@@ -27,9 +31,12 @@ class BitPlane:
         self._ones_before = offsets_of(np.bitwise_count(self._blocks).sum(axis=1, dtype=np.int64))
         self.zeros = length - int(self._ones_before[-1])
 
-    def bits(self) -> np.ndarray:
-        """All bits, unpacked."""
-        return np.unpackbits(self._blocks.view(np.uint8), count=self.length, bitorder="little").view(bool)
+    def runs(self) -> Iterator[np.ndarray]:
+        """All bits, unpacked one run at a time."""
+        packed = self._blocks.view(np.uint8).ravel()
+        for start in range(0, self.length, _RUN):
+            count = min(_RUN, self.length - start)
+            yield np.unpackbits(packed[start // 8 : (start + _RUN) // 8], count=count, bitorder="little").view(bool)
 
     def at(self, positions: np.ndarray) -> np.ndarray:
         """The bit at each position."""
@@ -59,57 +66,80 @@ class BitPlane:
         return np.where(bits, self.zeros + ones, positions - ones)
 
 
-def build_planes(ids: np.ndarray) -> Iterator[bytes]:
-    """The packed planes of a sequence, top bit first; as many as its greatest id needs."""
-    greatest = int(ids.max(initial=1))
-    ids = ids.astype(np.min_scalar_type(greatest))
-    for shift in reversed(range(greatest.bit_length())):
-        bits = ids & (1 << shift) != 0
-        yield np.packbits(bits, bitorder="little").tobytes()
-        ids = np.concatenate([ids.compress(~bits), ids.compress(bits)])
+def _runs(values: np.ndarray) -> list[np.ndarray]:
+    return np.split(values, range(_RUN, len(values), _RUN))
+
+
+def _sort_by_bits(values: np.ndarray, bit_runs: Iterable[np.ndarray]) -> None:
+    """Move the values whose bit is set behind the others, in place and keeping their order."""
+    parts = [(run.compress(~bits), run.compress(bits)) for run, bits in zip(_runs(values), bit_runs, strict=True)]
+    np.concatenate([part[bit] for bit in (0, 1) for part in parts], out=values)
+
+
+def build_planes(ids: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """The alphabet of a non-empty sequence, commonest id first, and its packed planes from the top bit down."""
+    limit = int(ids.max()) + 1
+    counts = sum(np.bincount(run, minlength=limit) for run in _runs(ids))
+    alphabet = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    code_of = np.zeros(len(counts), np.min_scalar_type(len(alphabet) - 1))
+    code_of[alphabet] = np.arange(len(alphabet))
+    codes, planes = np.concatenate(list(map(code_of.take, _runs(ids)))), []
+    for shift in reversed(range((len(alphabet) - 1).bit_length())):
+        bit_runs = [run & (1 << shift) != 0 for run in _runs(codes)]
+        planes.append(b"".join(np.packbits(bits, bitorder="little") for bits in bit_runs))
+        _sort_by_bits(codes, bit_runs)
+    return alphabet, planes
 
 
 class WaveletMatrix:
     """A sequence of ids that can be read, counted and searched without being decoded."""
 
-    def __init__(self, planes: Sequence[bytes], length: int):
+    def __init__(self, alphabet: np.ndarray, planes: Sequence[bytes], length: int):
         self.length = length
+        self._alphabet = alphabet.astype(np.int64)
         self._planes = [BitPlane(plane, length) for plane in planes]
 
     def access(self, positions: np.ndarray) -> np.ndarray:
         """The id at each position."""
-        ids = np.zeros(len(positions), np.int64)
+        codes = np.zeros(len(positions), np.int64)
         for plane in self._planes:
             bits = plane.at(positions)
-            ids, positions = ids << 1 | bits, plane.follow(positions, bits)
-        return ids
+            codes, positions = codes << 1 | bits, plane.follow(positions, bits)
+        return self._alphabet[codes]
 
     def count(self, ids: np.ndarray, start: int = 0, end: int | None = None) -> np.ndarray:
         """How often each id occurs from ``start`` up to ``end``."""
-        counts = self._descend(ids, self.length if end is None else end) - self._descend(ids, start)
-        return np.where(ids >> len(self._planes) == 0, counts, 0)
+        codes = self._nearest_codes(ids)
+        counts = self._descend(codes, self.length if end is None else end) - self._descend(codes, start)
+        return np.where(self._alphabet[codes] == ids, counts, 0)
 
     def positions_of(self, token: int) -> np.ndarray:
         """Every position of one id, ascending."""
         ids = np.array([token])
-        positions = self._descend(ids, 0)[0] + np.arange(self.count(ids)[0])
+        codes = self._nearest_codes(ids)
+        positions = self._descend(codes, 0)[0] + np.arange(self.count(ids)[0])
         for shift, plane in enumerate(reversed(self._planes)):
-            bit = bool(token >> shift & 1)
+            bit = bool(codes[0] >> shift & 1)
             positions = plane.select(bit, positions - plane.zeros * bit)
         return positions
 
     def decode(self) -> np.ndarray:
-        """The whole sequence, by undoing the sorts from the last plane up."""
-        ids = np.zeros(self.length, np.min_scalar_type((1 << len(self._planes)) - 1))
-        for shift, plane in enumerate(reversed(self._planes)):
-            bits, above = plane.bits(), np.empty_like(ids)
-            above[np.flatnonzero(~bits)] = ids[: plane.zeros]
-            above[np.flatnonzero(bits)] = ids[plane.zeros :] | (1 << shift)
-            ids = above
+        """The whole sequence. All positions are taken down the planes, below which equal ids lie together."""
+        positions = np.arange(self.length, dtype=np.uint32)
+        for plane in self._planes:
+            _sort_by_bits(positions, plane.runs())
+        bottom = self._alphabet[np.argsort(self._descend(np.arange(len(self._alphabet)), 0))]
+        ids = np.empty(self.length, np.min_scalar_type(bottom.max()))
+        ids[positions] = np.repeat(bottom.astype(ids.dtype), self.count(bottom))
         return ids
 
-    def _descend(self, ids: np.ndarray, position: int) -> np.ndarray:
-        positions = np.full(len(ids), position, np.int64)
+    def _nearest_codes(self, ids: np.ndarray) -> np.ndarray:
+        """Each id's code, or some other code if the id does not occur."""
+        order = np.argsort(self._alphabet)
+        return order.take(np.searchsorted(self._alphabet, ids, sorter=order), mode="clip")
+
+    def _descend(self, codes: np.ndarray, position: int) -> np.ndarray:
+        positions = np.full(len(codes), position, np.int64)
         for shift, plane in zip(reversed(range(len(self._planes))), self._planes, strict=True):
-            positions = plane.follow(positions, ids >> shift & 1)
+            positions = plane.follow(positions, codes >> shift & 1)
         return positions

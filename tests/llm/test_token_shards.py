@@ -11,16 +11,18 @@ import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 from fleetwatt.llm import encoding, queries
 from fleetwatt.llm.encoding import PieceEncoder, share_encoder, tokenizer_path
+from fleetwatt.llm.ranges import sort_by_id
 from fleetwatt.llm.token_shards import Shard, TokenShards, write_token_shards
 from fleetwatt.llm.wavelet import WaveletMatrix, build_planes
 from tests.llm.samples import documents, odd_documents, plain_ids, prose
-from tests.support import assert_rows, data_folder, database_over, lose_shuffle_output
+from tests.support import assert_rows, data_folder, database_over, largest_share, lose_shuffle_output
 
-TRICKY = [*"aZ.,'s1 \t\n\r\x1c\x85\u00a0\u2003\u3000é\u0301Σ漢🙂|À", "<|endoftext|>", "  "]
+TRICKY = [*"aZ.,'s1 \t\n\r\x01\x1c\x85\u00a0\u2003\u3000é\u0301Σ漢🙂|À", "<|endoftext|>", "  "]
 
 
 def encoder_of(name: str) -> PieceEncoder:
@@ -48,10 +50,10 @@ def test_a_tokenizer_that_merges_across_spaces_is_refused(spark, tmp_path):
         share_encoder(spark, tmp_path / "merging.json")
 
 
-@pytest.mark.parametrize(("length", "alphabet"), [(1, 1), (511, 2), (512, 300), (9000, 3), (5000, 200_000)])
+@pytest.mark.parametrize(("length", "alphabet"), [(1, 1), (511, 2), (512, 300), (65_536, 3), (99_000, 200_000)])
 def test_wavelet_matrix_against_the_plain_sequence(length, alphabet):
     ids = np.random.default_rng(length).integers(alphabet, size=length)
-    matrix = WaveletMatrix(list(build_planes(ids)), length)
+    matrix = WaveletMatrix(*build_planes(ids), length)
     assert matrix.decode().tolist() == matrix.access(np.arange(length)).tolist() == ids.tolist()
     asked, start, end = np.array([*ids[:20], 0, -1, alphabet, 1 << 40]), length // 3, length - length // 4
     assert matrix.count(asked, start, end).tolist() == [(ids[start:end] == token).sum() for token in asked]
@@ -103,6 +105,14 @@ def test_only_committed_and_undamaged_shards_are_read(spark, corpus, tmp_path):
         TokenShards(spark, tmp_path).manifest()
 
 
+@pytest.mark.parametrize("hot", ["NULL", "77", "9223372036854775807"])
+def test_an_id_that_half_of_the_rows_have_is_shared_among_tasks(spark, hot):
+    rows = spark.range(8000).selectExpr(f"IF(id % 2 = 0, {hot}, id) AS doc_id", "xxhash64(id) AS tie")
+    ordered = sort_by_id(rows, "doc_id", F.col("tie"), 16)
+    assert ordered.collect() == rows.orderBy("doc_id", "tie").collect()
+    assert largest_share(ordered) < 0.15
+
+
 def test_an_empty_table_gives_no_shards(spark, tmp_path):
     assert queries.write_and_index_tokens(documents(spark, []), tmp_path / "tokens").count() == 0
 
