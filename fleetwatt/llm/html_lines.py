@@ -1,7 +1,8 @@
 """Reading a page as lines of text, each with what the page's own markup says about it."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 from enum import IntEnum
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -34,6 +35,9 @@ _ARTICLE_WORDS = _names("article content entry main post story")
 # A class such as "has-sidebar" describes a layout and does not name the element.
 _MODIFIER_WORDS = _names("has no with without")
 
+# More text than a site's name and slogan would have.
+_BODY_CHARS = 300
+
 
 class Zone(IntEnum):
     """How firmly the markup places a line in the article."""
@@ -54,10 +58,13 @@ class Line(NamedTuple):
 
 
 class _Context(NamedTuple):
+    """What holds inside an open element. ``furniture`` is the number of the innermost such element, or 0."""
+
     tag: str = ""
+    block: str = ""
     zone: Zone = Zone.UNMARKED
     unseen: bool = False
-    furniture: bool = False
+    furniture: int = 0
     prose: bool = False
     link: bool = False
 
@@ -68,30 +75,34 @@ def _naming_words(attributes: dict[str, str | None]) -> set[str]:
     return {word for words in split if not words & _MODIFIER_WORDS for word in words}
 
 
-def _enter(outer: _Context, tag: str, attributes: dict[str, str | None]) -> _Context:
-    # The classes of the root describe the whole page, and those of an article its topics.
-    words = set() if tag in ("html", "body") else _naming_words(attributes)
+def _enter(outer: _Context, number: int, tag: str, attributes: dict[str, str | None]) -> _Context:
+    # The classes of the root describe the whole page.
+    words = _naming_words(attributes) if attributes and tag not in ("html", "body") else set()
     role, style = attributes.get("role"), (attributes.get("style") or "").replace(" ", "").lower()
     unseen = outer.unseen or tag in _UNSEEN or "hidden" in attributes or "display:none" in style
-    furniture = outer.furniture or tag in _FURNITURE or role in _FURNITURE_ROLES or bool(words & _FURNITURE_WORDS)
-    zone = outer.zone
+    is_furniture = tag in _FURNITURE or role in _FURNITURE_ROLES or words & _FURNITURE_WORDS
+    zone, furniture = outer.zone, number if is_furniture else outer.furniture
     if tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody":
         zone = Zone.ARTICLE
     elif tag == "main" or role == "main":
-        # Some sites wrap the whole page in a form, or never close their header.
-        zone, furniture = max(zone, Zone.MAIN), False
+        zone, furniture = max(zone, Zone.MAIN), 0
     elif words & _ARTICLE_WORDS and tag not in _INLINE | _PROSE:
         zone = max(zone, Zone.HINTED)
-    return _Context(tag, zone, unseen, furniture, outer.prose or tag in _PROSE, outer.link or tag == "a")
+    block = outer.block if tag in _INLINE else tag
+    return _Context(tag, block, zone, unseen, furniture, outer.prose or tag in _PROSE, outer.link or tag == "a")
 
 
 class _LineReader(HTMLParser):
+    """Collects the lines of each piece of furniture, and under 0 those outside any."""
+
     def __init__(self):
         super().__init__()
-        self.lines: list[Line] = []
+        self.lines: dict[int, list[Line]] = defaultdict(list)
+        self.headlined: set[int] = set()
+        self._elements = 0
         self._open = [_Context()]
         self._open_tags = Counter()
-        self._parts: list[tuple[str, _Context]] = []
+        self._parts: dict[int, list[tuple[str, _Context]]] = defaultdict(list)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _INLINE and tag not in _UNSEEN:
@@ -102,47 +113,57 @@ class _LineReader(HTMLParser):
             outer = self._open[-1]
             if tag == "h1" and outer.tag == "header" and outer.zone == Zone.ARTICLE:
                 outer = self._open[-2]
-            self._open.append(_enter(outer, tag, dict(attrs)))
+            self._elements += 1
+            self._open.append(_enter(outer, self._elements, tag, dict(attrs)))
             self._open_tags[tag] += 1
+            if tag == "h1":
+                self.headlined.add(outer.furniture)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE and tag not in _UNSEEN:
             self.end_line()
-        while self._open_tags[tag]:
+        # The end of an inline element never closes a block.
+        while self._open_tags[tag] and (tag not in _INLINE or self._open[-1].tag in _INLINE):
             closed = self._open.pop().tag
             self._open_tags[closed] -= 1
             if closed == tag:
                 break
 
     def handle_data(self, data: str) -> None:
-        context = self._open[-1]
-        if not context.unseen and not context.furniture:
-            self._parts.append((data, context))
+        if not (context := self._open[-1]).unseen:
+            self._parts[context.furniture].append((data, context))
 
     def parse_marked_section(self, i: int, report: bool = True) -> int:
         # Browsers read "<![" as the start of a comment, whereas the base class fails on most of them.
         return self.parse_bogus_comment(i)
 
     def end_line(self) -> None:
-        whole = "".join(data for data, _ in self._parts)
-        if text := " ".join(whole.split()):
-            linked = sum(len("".join(data.split())) for data, context in self._parts if context.link)
-            context = next(context for data, context in self._parts if data.strip())
-            self.lines.append(Line(text, context.zone, context.prose, linked / (len(text) - text.count(" "))))
-        self._parts = []
+        for furniture, parts in self._parts.items():
+            if text := " ".join("".join(data for data, _ in parts).split()):
+                linked = sum(len("".join(data.split())) for data, context in parts if context.link)
+                first = next(context for data, context in parts if data.strip())
+                link_share = linked / (len(text) - text.count(" "))
+                self.lines[furniture].append(Line(text, first.zone, first.prose, link_share))
+        self._parts.clear()
 
     def _close_implied(self, tag: str) -> None:
         """A block ends an open paragraph, and an item or cell ends the one before it."""
-        innermost = next(context.tag for context in reversed(self._open) if context.tag not in _INLINE)
-        if (innermost == "p" and tag not in ("button", "label")) or (innermost == tag and tag in _ENDED_BY_SIBLING):
-            self.handle_endtag(innermost)
+        block = self._open[-1].block
+        if (block == "p" and tag not in ("button", "label")) or (block == tag and tag in _ENDED_BY_SIBLING):
+            self.handle_endtag(block)
+
+
+def text_size(lines: Iterable[Line]) -> int:
+    return sum(len(line.text) for line in lines)
 
 
 def read_lines(html: str) -> list[Line]:
     """The visible lines of a page that are not marked as furniture, with references decoded.
 
     Furniture is menus, headers, footers, sidebars, notices, adverts, forms and reader comments. An
-    article's headline is kept even if it stands in the article's own header. Any text is accepted.
+    article's headline is kept even if it stands in the article's own header. Some sites wrap the
+    article in a form or in a class such as ``sidebar-left``; an element with a headline and a body of
+    text, far more than there is outside furniture, is taken for such a wrapper. Any text is accepted.
     """
     reader = _LineReader()
     # A download that was cut off inside a tag would otherwise leave that tag in the text.
@@ -150,4 +171,5 @@ def read_lines(html: str) -> list[Line]:
     reader.feed(complete + bracket + re.split(r"<[/!A-Za-z]", tail, maxsplit=1)[0])
     reader.close()
     reader.end_line()
-    return reader.lines
+    wrapped = max((reader.lines[number] for number in sorted(reader.headlined)), key=text_size, default=[])
+    return wrapped if text_size(wrapped) > max(_BODY_CHARS, 4 * text_size(reader.lines[0])) else reader.lines[0]

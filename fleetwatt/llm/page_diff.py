@@ -18,10 +18,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from fleetwatt.llm.corpus import id_of, shuffle_partitions, text_of
-from fleetwatt.llm.html_lines import Line, Zone, read_lines
+from fleetwatt.llm.html_lines import Line, Zone, read_lines, text_size
 from fleetwatt.llm.ranges import key_ranges
 from fleetwatt.llm.urls import host_of, path_of
 
@@ -31,10 +32,16 @@ _COPY_SHARE = 0.95
 # A line outside the article's prose with more than this share of link text is a menu.
 _MENU_LINK_SHARE = 0.8
 
-_RESULT = {"page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "neighbour_url": pa.string()} | {
-    "n_shared_lines": pa.int64(),
-    "n_deleted_lines": pa.int64(),
-}
+_RESULT = pa.schema(
+    {
+        "page_id": pa.int64(),
+        "url": pa.string(),
+        "text": pa.string(),
+        "neighbour_url": pa.string(),
+        "n_shared_lines": pa.int64(),
+        "n_deleted_lines": pa.int64(),
+    }
+)
 
 
 def _prefix_scores(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -86,10 +93,6 @@ class _Page(NamedTuple):
     is_context: bool
 
 
-def _size(lines: Iterable[Line]) -> int:
-    return sum(len(line.text) for line in lines)
-
-
 def _is_article_prose(line: Line) -> bool:
     return line.is_prose and line.zone >= Zone.MAIN
 
@@ -99,7 +102,7 @@ def _candidates(lines: list[Line]) -> list[Line]:
     lines = [line for line in lines if _is_article_prose(line) or line.link_share <= _MENU_LINK_SHARE]
     for zone, least_share in ((Zone.ARTICLE, 0.1), (Zone.MAIN, 0.0), (Zone.HINTED, 0.5)):
         inside = [line for line in lines if line.zone >= zone]
-        if _size(inside) > least_share * _size(lines):
+        if text_size(inside) > least_share * text_size(lines):
             return inside
     return lines
 
@@ -110,7 +113,7 @@ def _difference(page: _Page, adjacent: Iterable[_Page | None]) -> dict:
     shared, neighbour_url = set(), None
     for other in neighbours:
         found = shared_lines([line.text for line in page.lines], [line.text for line in other.lines])
-        if _size(page.lines[position] for position in found) <= _COPY_SHARE * _size(page.lines):
+        if text_size(page.lines[position] for position in found) <= _COPY_SHARE * text_size(page.lines):
             shared, neighbour_url = found, other.url
             break
     kept = [line.text for position, line in enumerate(page.lines) if position not in shared or _is_article_prose(line)]
@@ -141,7 +144,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             previous, current = current, following
 
     for rows in batched(results(), 256):
-        yield pa.RecordBatch.from_pylist(list(rows), pa.schema(_RESULT))
+        yield pa.RecordBatch.from_pylist(list(rows), _RESULT)
 
 
 def _in_url_order(pages: DataFrame) -> DataFrame:
@@ -182,8 +185,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     ordered by id, URL and HTML; of two equally near neighbours the earlier is used. Every row gives
     one result, repeated rows too, and pages are read whole however long they are.
     """
-    schema = "page_id long, url string, text string, neighbour_url string, n_shared_lines long, n_deleted_lines long"
-    extracted = _in_url_order(pages).mapInArrow(_extract, schema)
+    extracted = _in_url_order(pages).mapInArrow(_extract, from_arrow_schema(_RESULT))
     return extracted.select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), *extracted.columns[3:]
     )

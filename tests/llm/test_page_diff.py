@@ -32,7 +32,8 @@ def test_alignment_is_a_longest_common_subsequence(own, other):
     def longest(left: str, right: str) -> int:
         if not left or not right:
             return 0
-        return max(longest(left[1:], right), longest(left, right[1:]), longest(left[1:], right[1:]) + (left[0] == right[0]))
+        matched = longest(left[1:], right[1:]) + (left[0] == right[0])
+        return max(longest(left[1:], right), longest(left, right[1:]), matched)
 
     positions, rest = sorted(shared_lines(own, other)), iter(other)
     assert len(positions) == longest(own, other)
@@ -50,8 +51,11 @@ def test_alignment_is_a_longest_common_subsequence(own, other):
         ("<header><h1>Site</h1></header><article><header><h1>Title</h1>By me</header>Body", ["Title", "Body"]),
         ('<![bogus]><p>1 < 2</p></div></p><p>cut <a href="x', ["1 < 2", "cut"]),
         ("<b>" * 3000 + "<div>" * 3000 + "deep", ["deep"]),
+        ("<b><nav>menu</b> more menu</nav>text", ["text"]),
+        (f'<div class="sidebar-left"><nav>a</nav><h1>Title</h1><p>{prose(1, 90)}</div>b', ["Title", prose(1, 90)]),
+        (f"<header><h1>Site</h1>Slogan</header><div id=comments>{prose(1, 90)}</div>", []),
     ],
-    ids=range(8),
+    ids=range(11),
 )
 def test_lines_of_a_page(markup, lines):
     assert [line.text for line in read_lines(markup)] == lines
@@ -106,7 +110,8 @@ def test_one_host_is_spread_over_tasks_without_changing_any_neighbour(spark):
 
 def test_odd_rows(spark):
     lines = [prose(n, 3) for n in range(20_000)]
-    long = [(n, f"http://long.com/{n}", "<br>".join(part)) for n, part in ((7, lines), (8, lines[::2] + ["x" * 20_000]))]
+    parts = {7: lines, 8: [*lines[::2], "x" * 20_000]}
+    long = [(n, f"http://long.com/{n}", "<br>".join(part)) for n, part in parts.items()]
     twice = (2, "http://a.com/", "<p>🙂 twice")
     rows = [(None, None, None), (None, None, "<p>no url"), (1, "nowhere", ""), twice, twice, *long]
     texts = ["", "no url", "", "🙂 twice", "🙂 twice", " ".join(lines[1::2]), "x" * 20_000]
