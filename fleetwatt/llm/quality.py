@@ -66,7 +66,7 @@ RULES = (
     Rule("commonest word", "n_top_word <= 0.12 * n_words", "n_top_word > 0.2 * n_words + 2"),
     Rule("repeated phrases", "n_repeat_words <= 0.1 * n_words", "n_repeat_words > 0.4 * n_words"),
     Rule("repeated lines", "n_dup_lines <= 0.1 * n_lines", "n_dup_lines > 0.3 * n_lines"),
-    Rule("sentences", "n_words BETWEEN 4 * n_sentence_ends AND 50 * n_sentence_ends", "n_words > 150 * n_sentence_ends"),
+    Rule("sentences", "n_sentence_ends BETWEEN 0.02 * n_words AND 0.25 * n_words", "n_words > 150 * n_sentence_ends"),
 )
 
 

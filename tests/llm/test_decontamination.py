@@ -68,6 +68,8 @@ def test_query_agrees_with_a_search_for_long_shared_passages(spark):
 
     tables = database_over(data_folder("sf0.01"))
     known = set().union(*(passages(text) for (text,) in tables.sql("SELECT text FROM benchmark").fetchall()))
-    expected = [(n, bool(passages(text) & known)) for n, text in tables.sql("SELECT doc_id, text FROM documents").fetchall()]
+    texts = tables.sql("SELECT doc_id, text FROM documents").fetchall()
+    expected = [(doc_id, bool(passages(text) & known)) for doc_id, text in texts]
     assert any(leaks for _, leaks in expected)
-    assert_rows(queries.benchmark_contamination(spark, data_folder("sf0.01")).select("doc_id", "contaminated"), expected)
+    flagged = queries.benchmark_contamination(spark, data_folder("sf0.01"))
+    assert_rows(flagged.select("doc_id", "contaminated"), expected)

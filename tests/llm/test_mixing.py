@@ -77,7 +77,8 @@ def test_odd_rows_seeds_and_the_applied_mix(spark):
 
 def test_query_meets_the_targets_of_the_sample_documents(spark):
     folder = data_folder("sf0.01")
-    docs = {row[0]: row[1:] for row in database_over(folder).sql("SELECT doc_id, source, text FROM documents").fetchall()}
+    rows = database_over(folder).sql("SELECT doc_id, source, text FROM documents").fetchall()
+    docs = {row[0]: row[1:] for row in rows}
     sizes = Counter()
     for source, text in docs.values():
         sizes[source] += len(words_of(text))

@@ -47,8 +47,9 @@ def test_junk_goes_but_one_failed_rule_does_not_reject_a_text(spark, junk_per_ki
     clean = [prose(n, 60 + n) for n in range(150)]
     clean += [prose(200, 300) + "\nchorus." * 3, prose(201, 300).replace(".", "")]
     # Deliberately corrupted texts: menus, decorated words and shouting.
-    spoilers = [lambda t: t.replace(" ", " | "), lambda t: t.replace(" ", "### "), lambda t: t.upper().replace(" ", "!! ")]
-    junk = [spoil(prose(500 + n, 100)) for n in range(junk_per_kind) for spoil in spoilers]
+    originals = [prose(500 + n, 100) for n in range(junk_per_kind)]
+    junk = [text.replace(" ", clutter) for text in originals for clutter in (" | ", "### ")]
+    junk += [text.upper().replace(" ", "!! ") for text in originals]
     docs = documents(spark, [(n % 100 or None, text) for n, text in enumerate(clean + junk)])
     kept = drop_low_quality(docs)
     assert kept.dtypes == docs.dtypes
