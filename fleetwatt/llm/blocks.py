@@ -1,7 +1,7 @@
 """The exact comparisons of the Jaccard join, made one block of sets at a time.
 
-A task gets a block's own sets and then its visitors, as rows of ``block``, ``is_visitor``, ``node``,
-``copies`` and ``shingles``. It holds only the block in memory; visitors stream past.
+A task gets a block's own sets and then one shift of its visitors, as rows with the fields of
+:class:`Member` and a ``text``. The block's sets are compared with each other in its first shift.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,12 +12,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from fleetwatt.llm.batches import concatenated_ranges
+from fleetwatt.llm.batches import concatenated_ranges, text_chunks
 from fleetwatt.llm.shingles import Similarity
 
 
 class Member(NamedTuple):
     block: int
+    shift: int
     is_visitor: bool
     node: dict
     copies: int
@@ -51,15 +52,15 @@ class InvertedLists:
         return np.setxor1d(shingles, self._core, assume_unique=True)
 
 
-def _members(batches: Iterable[pa.RecordBatch]) -> Iterator[Member]:
-    for batch in batches:
-        for row, shingles in zip(batch.drop_columns("shingles").to_pylist(), batch["shingles"], strict=True):
-            yield Member(**row, shingles=np.frombuffer(shingles.as_py(), np.uint64))
+def _members(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[Member]:
+    for chunk in text_chunks(batches):
+        for row, shingles in zip(chunk.drop_columns("text").to_pylist(), similarity.sets(chunk["text"]), strict=True):
+            yield Member(**row, shingles=shingles)
 
 
-def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[Member], Iterator[Member]]]:
-    """Each block's own sets, and those followed by its visitors."""
-    for _, members in groupby(_members(batches), attrgetter("block")):
+def _shifts(all_members: Iterable[Member]) -> Iterator[tuple[list[Member], Iterator[Member]]]:
+    """For each shift, the block's own sets, and those followed by the visitors."""
+    for _, members in groupby(all_members, attrgetter("block", "shift")):
         read = []
         for member in members:
             read.append(member)
@@ -74,6 +75,8 @@ def _links(
     """For each member with links: its number, itself, its partners among earlier residents, and the overlaps."""
     lists = InvertedLists([resident.shingles for resident in residents])
     for number, member in enumerate(members):
+        if member.shift and not member.is_visitor:
+            continue
         overlaps = lists.overlaps(member.shingles)
         partners = np.flatnonzero(similarity.links(overlaps, len(member.shingles), lists.sizes)[:number])
         if len(partners):
@@ -82,7 +85,7 @@ def _links(
 
 def linked_pairs(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """Every link, as ``node``, ``partner`` and their ``jaccard`` similarity."""
-    for residents, members in _blocks(batches):
+    for residents, members in _shifts(_members(similarity, batches)):
         for _, member, partners, overlaps in _links(similarity, residents, members):
             for partner, overlap in zip((residents[n] for n in partners), overlaps.tolist(), strict=True):
                 union = len(member.shingles) + len(partner.shingles) - overlap
@@ -94,7 +97,7 @@ def spanning_links(similarity: Similarity, batches: Iterable[pa.RecordBatch]) ->
 
     The rows connect the same sets as all links would, so a group of near copies never becomes pairs.
     """
-    for residents, members in _blocks(batches):
+    for residents, members in _shifts(_members(similarity, batches)):
         copies = np.array([resident.copies for resident in residents])
         roots, linked = np.arange(len(residents)), np.zeros(len(residents), np.int64)
         for number, member, partners, _ in _links(similarity, residents, members):

@@ -8,7 +8,8 @@
    rather than sets. A set visits each other block that it meets in a list.
 4. Each block counts exact overlaps, and passes on just enough links to connect its sets.
 
-No list, block or number of partners is capped. The texts are read three times and never shuffled.
+No list, block or number of partners is capped, and no task gets more than a block and as many
+visitors. The texts are read three times; only those that may have a partner are shuffled.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,7 +17,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,6 +28,7 @@ from fleetwatt.llm.bloom import possibly_among
 from fleetwatt.llm.components import connected_components
 from fleetwatt.llm.corpus import DOCUMENT_KEY, document_key, id_of, text_of, without_documents
 from fleetwatt.llm.shingles import Similarity, cheapest_boundary, set_id, signatures
+from fleetwatt.operators.reshape import stack
 from fleetwatt.operators.skew import balanced_join
 from fleetwatt.session import materialize
 
@@ -36,6 +38,9 @@ _COUNTER_BITS = 22
 # A block holds about this many shingles, or this many sets if they are small.
 _BLOCK_SHINGLES, _BLOCK_SETS = 1 << 19, 1 << 10
 
+# A class of equal sets: the key of its first document, its number of documents, and the set's size.
+_MEMBER = ("node", "copies", "size")
+
 
 def _counters(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - _COUNTER_BITS)).view(np.int64)
@@ -140,24 +145,43 @@ def _contenders(entries: DataFrame) -> DataFrame:
     )
 
 
-def _meetings(contenders: DataFrame) -> DataFrame:
-    """Each set in its own ``block``, and as a visitor of every heavier block that may hold a partner.
+def _load() -> Column:
+    """Aggregate some sets to the shingles that they take up in blocks."""
+    return F.sum(F.greatest("size", F.lit(_BLOCK_SHINGLES // _BLOCK_SETS)))
 
-    A home is cut into as many blocks as its load needs, so a huge group is shared among many tasks.
-    """
-    load = F.sum(F.greatest("size", F.lit(_BLOCK_SHINGLES // _BLOCK_SETS)))
-    homes = contenders.groupBy("home").agg(load.alias("load"), F.ceil(load / _BLOCK_SHINGLES).alias("blocks"))
-    block = F.struct("load", F.xxhash64("home", F.pmod(F.xxhash64("set_id"), "blocks")).alias("id"))
-    placed = materialize(balanced_join(contenders, homes, ["home"], "inner").withColumn("block", block))
 
-    postings = placed.withColumn("signature", F.explode("signatures")).select(
-        "signature", "set_id", "node", "copies", "size", "block"
-    )
-    lists = postings.select("signature", F.col("block").alias("host")).distinct()
-    visits = balanced_join(postings, lists, ["signature"], "inner", F.col("block") < F.col("host"))
-    return placed.selectExpr("block.id AS block", "false AS is_visitor", "set_id", "node", "copies").union(
-        visits.selectExpr("host.id", "true", "set_id", "node", "copies").distinct()
+def _place(contenders: DataFrame) -> DataFrame:
+    """Give each set a ``block``. A home is cut into as many as its load needs, and blocks sort by that load."""
+    homes = contenders.groupBy("home").agg(_load().alias("load"), F.ceil(_load() / _BLOCK_SHINGLES).alias("blocks"))
+    block = F.struct("load", F.xxhash64("home", F.pmod(F.xxhash64("node"), "blocks")).alias("id"))
+    placed = balanced_join(contenders, homes, ["home"], "inner")
+    return materialize(placed.select(block.alias("block"), *_MEMBER, "signatures"))
+
+
+def _visits(placed: DataFrame) -> DataFrame:
+    """Each set under every later ``block`` that it meets in a list. Most lists lie within one block."""
+    postings = placed.select(F.explode("signatures").alias("signature"), "block", *_MEMBER)
+    spread = postings.groupBy("signature").agg(F.expr("min(block.id) != max(block.id) AS crosses")).where("crosses")
+    crossing = materialize(possibly_among(postings, spread, "signature"))
+    lists = crossing.select("signature", F.col("block").alias("host")).distinct()
+    visits = balanced_join(crossing, lists, ["signature"], "inner", F.col("block") < F.col("host"))
+    return materialize(visits.select(F.col("host.id").alias("block"), *_MEMBER).distinct())
+
+
+def _meetings(placed: DataFrame) -> DataFrame:
+    """Each block's own sets and its visitors. Many visitors come in several ``shift``s, each a task's work."""
+    visits = _visits(placed)
+    shifts = visits.groupBy("block").agg(F.ceil(_load() / _BLOCK_SHINGLES).alias("shifts")).where("shifts > 1")
+    members = stack(
+        [
+            placed.select(F.col("block.id").alias("block"), *_MEMBER, F.lit(False).alias("is_visitor")),
+            visits.withColumn("is_visitor", F.lit(True)),
+        ]
     )
+    count = F.coalesce("shifts", F.lit(1))
+    own_shifts = F.when(F.col("is_visitor"), F.array(F.pmod(F.xxhash64("node"), count)))
+    shift = F.explode(own_shifts.otherwise(F.sequence(F.lit(0), count - 1))).alias("shift")
+    return balanced_join(members, shifts, ["block"], "left").select("block", shift, "is_visitor", "node", "copies")
 
 
 class JaccardJoin:
@@ -178,7 +202,8 @@ class JaccardJoin:
             .agg(F.min("document").alias("node"), F.count("*").alias("copies"))
         )
         contenders = _contenders(_entries(self._described, similarity, boundary))
-        self._contenders = materialize(contenders.join(self._classes, "set_id"))
+        self._placed = _place(materialize(contenders.join(self._classes, "set_id").drop("set_id")))
+        self._meetings = _meetings(self._placed)
 
     def pairs(self) -> DataFrame:
         """Every link between different sets: the least ``doc_id`` and ``other_id`` of the two, and ``jaccard``."""
@@ -220,19 +245,6 @@ class JaccardJoin:
             "document", "size", "coalesce(leader, document) AS leader", "coalesce(n_links, 0) AS n_links"
         )
 
-    def _full_sets(self) -> DataFrame:
-        """``set_id`` and ``shingles`` of the contenders, and of the few others that pass their filter."""
-        similarity = self._similarity
-
-        def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in text_chunks(batches):
-                sets = {set_id(own): own.tobytes() for own in similarity.sets(chunk["text"])}
-                columns = (pa.array(values, pa.binary()) for values in (sets.keys(), sets.values()))
-                yield pa.record_batch(list(columns), names=["set_id", "shingles"])
-
-        texts = possibly_among(self._docs.select(id_of(), text_of()), self._contenders.select("node.doc_id"), "doc_id")
-        return texts.mapInArrow(shingle, "set_id binary, shingles binary").dropDuplicates(["set_id"])
-
     def _compare(self, links_of: Callable[..., Iterator[dict]], measure: str) -> DataFrame:
         similarity = self._similarity
         columns = StructType.fromDDL(f"node {DOCUMENT_KEY}, partner {DOCUMENT_KEY}, {measure}")
@@ -242,6 +254,7 @@ class JaccardJoin:
             for rows in batched(links_of(similarity, batches), 4096):
                 yield pa.RecordBatch.from_pylist(list(rows), schema)
 
-        members = _meetings(self._contenders).join(self._full_sets(), "set_id").drop("set_id")
-        ordered = members.repartition("block").sortWithinPartitions("block", "is_visitor", "node")
-        return ordered.mapInArrow(compare, columns)
+        keyed = self._docs.select(id_of(), document_key().alias("node"), text_of())
+        texts = possibly_among(keyed, self._placed.select("node.doc_id"), "doc_id").dropDuplicates(["node"])
+        members = self._meetings.join(texts.drop("doc_id"), "node").repartition("block", "shift")
+        return members.sortWithinPartitions("block", "shift", "is_visitor", "node").mapInArrow(compare, columns)

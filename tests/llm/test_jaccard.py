@@ -49,8 +49,9 @@ def test_links_and_groups_are_exact_at_any_boundary(spark, monkeypatch, width, p
     monkeypatch.setattr(jaccard, "_BLOCK_SETS", 16)
     texts = families(percent)
     sets = [shingles_of(text, width) for text in texts]
-    scores = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(range(len(sets)), 2))
-    links = [(a, b, n / len(sets[a] | sets[b])) for a, b, n in scores if n and 100 * n >= percent * len(sets[a] | sets[b])]
+    overlapping = ((a, b) for a, b in combinations(range(len(sets)), 2) if not sets[a].isdisjoint(sets[b]))
+    sizes = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in overlapping)
+    links = [(a, b, overlap / union) for a, b, overlap, union in sizes if 100 * overlap >= percent * union]
     roots, degrees = list(range(len(sets))), [0] * len(sets)
     for a, b, _ in links:
         low, high = sorted((roots[a], roots[b]))
@@ -84,10 +85,11 @@ def test_linked_sets_share_enough_signatures_even_in_the_worst_order(percent):
 
 
 def test_boundary_rises_when_lists_are_costly_to_scan():
-    def boundary(cost_per_shingle: float) -> int:
-        return cheapest_boundary(Similarity(), [(size, 10, 10 * cost_per_shingle * size) for size in range(1, 900)])
+    def boundary(cost_per_list: float) -> int:
+        costs = [(size, 1, cost_per_list * Similarity().prefix_length(size, 2)) for size in range(1, 900)]
+        return cheapest_boundary(Similarity(), costs)
 
-    assert boundary(0.01) < boundary(0.3) < boundary(5) < 899
+    assert 0 < boundary(1) < boundary(4) < boundary(30) < 899
     assert cheapest_boundary(Similarity(), []) == 0
 
 
