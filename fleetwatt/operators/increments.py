@@ -13,13 +13,33 @@ from pyspark.sql import functions as F
 
 from fleetwatt.operators.ordering import keep_delivery
 from fleetwatt.operators.temporal import expand_days
+from fleetwatt.session import materialize
 from fleetwatt.sources.tables import parameter_table
 
 
+def _match(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    known = other.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
+    return rows.join(known, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)
+
+
 def unseen(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The incoming rows whose key is not stored. Null keys count as equal, so they too load once."""
-    known = stored.select(*(F.col(key).alias(f"_stored_{key}") for key in keys))
-    return incoming.join(known, [F.col(key).eqNullSafe(F.col(f"_stored_{key}")) for key in keys], "left_anti")
+    return _match(incoming, stored, keys, "left_anti")
+
+
+def unseen_in_history(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`unseen` at a cost that follows the incoming rows rather than all that were ever stored.
+
+    The range of the incoming keys reaches the scan, which skips the loads outside it. The remaining
+    keys are cut down to the incoming ones before any shuffle, provided that Spark, which knows the
+    size of those once they are written, finds them few enough to broadcast.
+    """
+    batch = materialize(incoming)
+    ranges = batch.agg(*(F.array(F.min(key), F.max(key)).cast("array<string>") for key in keys)).first()
+    for key, limits in zip(keys, ranges, strict=True):
+        least, greatest = (F.lit(limit).cast(batch.schema[key].dataType) for limit in limits)
+        stored = stored.where(F.col(key).isNull() | F.col(key).between(least, greatest))
+    return unseen(batch, _match(stored.select(*keys), batch, keys, "left_semi"), keys)
 
 
 def after_watermark(

@@ -21,7 +21,7 @@ STEP_LIMIT = Decimal("1.5")
 
 SUBSTATION_READINGS = TableSpec(
     "substation_readings",
-    f"file_path string, day date, second int, substation string, register string, mwh {EXACT}",
+    f"file_path string, day date, second int, substation string, register string, mwh double, exact_mwh {EXACT}",
     day="day",
     by_day=True,
 )
@@ -40,9 +40,10 @@ def parse_exports(files: DataFrame) -> DataFrame:
         second=twelve_hour_seconds(time),
         substation=null_if(F.regexp_extract(place, "^[^:]*:([^:]*):", 1), ""),
         register=null_if(F.regexp_extract(register, "- (.*)", 1), ""),
-        mwh=plain_number(value, EXACT),
+        mwh=plain_number(value),
+        exact_mwh=plain_number(value, EXACT),
     )
-    return readings.drop("fields").dropna()
+    return readings.drop("fields").dropna(subset=["day", "second", "substation", "register", "mwh"])
 
 
 def hourly_consumption(readings: DataFrame, step_limit: Decimal = STEP_LIMIT) -> DataFrame:
@@ -53,14 +54,16 @@ def hourly_consumption(readings: DataFrame, step_limit: Decimal = STEP_LIMIT) ->
     register = ["day", "substation", "register"]
     distinct = (
         readings.where(F.col("register").isin(*ACTIVE_REGISTERS))
-        .groupBy(*register, "second", "mwh")
+        .groupBy(*register, "second", F.struct("mwh", "exact_mwh").alias("reading"))
         .agg(F.count("*").alias("copies"))
         .withColumn("hour", F.floor(F.col("second") / SECONDS_PER_HOUR))
     )
-    step = F.coalesce(F.col("mwh") - F.col("previous"), F.lit(0))
+    # Readings too large for the decimal type are subtracted as doubles.
+    rough_step = F.expr("reading.mwh - previous.mwh").try_cast(EXACT)
+    step = F.coalesce(F.expr("reading.exact_mwh - previous.exact_mwh"), rough_step, F.when(F.isnull("previous"), 0))
     plausible = F.abs(step) <= step_limit
     return (
-        with_previous(distinct, register, ["second", "mwh"], "mwh", "previous", stretch=F.col("hour"))
+        with_previous(distinct, register, ["second", "reading"], "reading", "previous", stretch=F.col("hour"))
         # The repeat of a discarded reading is a step of 0, so its hour is still reported.
         .where(plausible | (F.col("copies") > 1))
         .groupBy("day", "substation", "hour")
@@ -75,9 +78,8 @@ def substation_consumption(spark: SparkSession, source_dir: str, warehouse_dir:
     """
     warehouse = Warehouse(spark, warehouse_dir, "substation_consumption")
     with warehouse.load(SUBSTATION_READINGS) as readings:
-        exports = read_feed(spark, source_dir, "substation", encoding="UTF-16LE")
         converted = readings.read().select("file_path").distinct()
-        readings.append(parse_exports(exports.join(converted, "file_path", "left_anti")))
+        readings.append(parse_exports(read_feed(spark, source_dir, "substation", "UTF-16LE", skip=converted)))
     with warehouse.load(SUBSTATION_CONSUMPTION) as table:
         table.replace(hourly_consumption(readings.read()))
         warehouse.export_csv(SUBSTATION_CONSUMPTION.name, table.read())

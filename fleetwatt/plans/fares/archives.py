@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from fleetwatt.functions.numbers import exact_sum
 from fleetwatt.functions.text import first_digits, null_if
 from fleetwatt.plans.fares.taps import TAP_COLUMNS
-from fleetwatt.sources.archives import read_zipped_csv
-from fleetwatt.sources.files import list_files, unloaded_files
+from fleetwatt.sources.archives import csv_members, read_zipped_csv
+from fleetwatt.sources.files import list_files
 from fleetwatt.sources.responses import links, read_feed
 from fleetwatt.sources.tables import read_table
 from fleetwatt.warehouse import TableSpec, Warehouse
+from fleetwatt.warehouse.ledger import FileLedger
 from fleetwatt.warehouse.rejects import report_files
 
 ARCHIVED_TAPS = TableSpec(
@@ -51,12 +52,16 @@ def pending_archive_links(spark: SparkSession, source_dir: str) -> DataFrame:
 def zipped_taps_ingest(spark: SparkSession, archives_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Unpack the archives not ingested yet into one typed table by archive day, and total every file in it.
 
-    Archives that gave no rows are listed in ``fare_archives_rejected_files`` and tried again next time.
+    A volume that comes late is added to its archive's rows. Downloads that are cut off or hold no CSV
+    file are listed in ``fare_archives_rejected_files`` and tried again next time.
     """
     warehouse = Warehouse(spark, warehouse_dir, "zipped_taps_ingest")
     with warehouse.load(ARCHIVED_TAPS) as table:
-        paths = unloaded_files(list_files(spark, archives_dir, ".zip"), table.read().select("archive"))
-        table.append(read_zipped_csv(spark, paths, TAP_COLUMNS).withColumn("archivo", F.coalesce("archivo", "member")))
-    fruitless = unloaded_files(paths, table.read().select("archive"))
-    report_files(warehouse, "fare_archives", fruitless, "empty or unreadable")
+        ledger = FileLedger(warehouse, table, archives_dir)
+        paths = ledger.unloaded(list_files(spark, archives_dir, ".zip"))
+        members = csv_members(spark, paths)
+        usable = {row.path for row in members.select("path").distinct().collect()}
+        taps = read_zipped_csv(members, TAP_COLUMNS).withColumn("archivo", F.coalesce("archivo", "member"))
+        ledger.append(sorted(usable), taps)
+    report_files(warehouse, "fare_archives", [path for path in paths if path not in usable], "empty or unreadable")
     return file_totals(table.read())

@@ -7,7 +7,7 @@ from fleetwatt.functions.numbers import exact_sum
 from fleetwatt.operators.reshape import stack
 from fleetwatt.plans.fares.taps import TAP_COLUMNS, distinct_taps, tag_taps
 from fleetwatt.session import materialize
-from fleetwatt.sources.files import file_day, list_files, read_delimited, unloaded_files
+from fleetwatt.sources.files import file_day, file_name, list_files, read_delimited, relative_names, unloaded_files
 from fleetwatt.warehouse import Table, TableSpec, Warehouse
 from fleetwatt.warehouse.rejects import rejects_of
 
@@ -21,6 +21,7 @@ DEMAND_TABLES = {
     TableSpec(f"fare_demand_{system}", _DEMAND_COLUMNS, day="clearing_day"): system
     for system in (*SYSTEMS, OTHER_SYSTEMS)
 }
+LOADED_FARE_FILES = TableSpec("fare_demand_files", "name string")
 
 EXPORT_ARCHIVE = TableSpec("fare_export_archive", TAP_COLUMNS, day="fecha_clearing", by_day=True, gather=False)
 VEHICLE_LINE_RIDERSHIP = TableSpec(
@@ -76,36 +77,40 @@ def count_passengers(taps: DataFrame, *keys: str) -> DataFrame:
     return keyed.groupBy(*keyed.columns).agg(F.count("*").alias("passengers"))
 
 
-def fare_demand_load(
-    spark: SparkSession, fares_dir: str, warehouse_dir: str | None = None, *, multi_line: bool = True
-) -> DataFrame:
+def fare_demand_load(spark: SparkSession, fares_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Add the daily demand of the fare files not loaded yet to one table per system, and return them all.
 
-    A file's rows and the record that it is loaded are the same write, so no stop can load it twice.
+    A file that gains a volume is counted anew from all its volumes. Files are recorded as loaded
+    last, and a file's new rows take the place of any it had, so no stop can lose or double one.
     Placeholder files are listed in ``fares_rejected_files`` and looked at again by the next run.
     """
     warehouse = Warehouse(spark, warehouse_dir, "fare_demand_load")
     with warehouse.logging_failure(*(spec.name for spec in DEMAND_TABLES)):
-        loaded = stack(map(warehouse.read, DEMAND_TABLES)).select("source_file")
-        paths = unloaded_files(list_files(spark, fares_dir, ".csv"), loaded)
-        demand = materialize(daily_demand(tag_taps(read_delimited(spark, paths, TAP_COLUMNS, multi_line=multi_line))))
+        loaded, offered = warehouse.table(LOADED_FARE_FILES), list_files(spark, fares_dir, ".csv")
+        changed = set(map(file_name, unloaded_files(fares_dir, offered, loaded.read())))
+        paths = [path for path in offered if file_name(path) in changed]
+        demand = materialize(daily_demand(tag_taps(read_delimited(spark, paths, TAP_COLUMNS))))
     skipped = placeholder_files(demand)
     report = skipped.selectExpr("file_name AS file_path", "'holds a single row' AS reason")
     kept = demand.dropna(subset=["clearing_day", "travel_day", "party"]).join(skipped, skipped.columns, "left_anti")
     target = F.when(F.col("system").isin(*SYSTEMS), F.col("system")).otherwise(OTHER_SYSTEMS)
 
     def add_demand(table: Table) -> None:
-        table.append(kept.where(target == DEMAND_TABLES[table.spec]))
+        rows = kept.where(target == DEMAND_TABLES[table.spec])
+        if table.read().join(demand, "source_file", "left_semi").isEmpty():
+            table.append(rows)
+        else:
+            table.upsert(rows, ["source_file"])
 
     warehouse.load_all(
         dict.fromkeys(DEMAND_TABLES, add_demand) | {rejects_of("fares"): lambda table: table.replace(report)}
     )
+    waiting = {row[0] for row in demand.join(skipped, skipped.columns, "left_semi").select("source_file").collect()}
+    loaded.append(relative_names(spark, fares_dir, [p for p in paths if file_name(p) not in waiting]).coalesce(1))
     return stack(map(warehouse.read, DEMAND_TABLES)).drop("source_file")
 
 
-def vehicle_line_ridership(
-    spark: SparkSession, exports_dir: str, warehouse_dir: str | None = None, *, multi_line: bool = True
-) -> DataFrame:
+def vehicle_line_ridership(spark: SparkSession, exports_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Archive new days of the operator's own fare export, and count their passengers per vehicle and line.
 
     The exports are semicolon-separated files named by clearing day. They are parsed once; the
@@ -115,7 +120,7 @@ def vehicle_line_ridership(
     with warehouse.load(EXPORT_ARCHIVE) as archive:
         archived = archive.days() - {None}
         paths = [path for path in list_files(spark, exports_dir, ".csv") if file_day(path) not in archived]
-        archive.append_new_days(read_delimited(spark, paths, TAP_COLUMNS, separator=";", multi_line=multi_line))
+        archive.append_new_days(read_delimited(spark, paths, TAP_COLUMNS, separator=";"))
     taps = archive.read()
     per_vehicle = count_passengers(taps, "id_vehiculo AS vehicle", "linea AS line")
     per_operator = count_passengers(taps, "CAST(fecha_transaccion AS date) AS travel_day", "operador AS operator")

@@ -38,9 +38,12 @@ def read_trip_files(spark: SparkSession, trips_dir: str, skip: Collection[date |
 def complete_trips(trips: DataFrame) -> DataFrame:
     """The trips that covered nearly their whole route, typed. Only these say how long a route takes."""
     measured = compute_once(
-        trips, metres=measured_number("distancia_computable", EXACT), length=measured_number("longitud_ruta", EXACT)
+        trips, metres=measured_number("distancia_computable"), length=measured_number("longitud_ruta")
     )
-    complete = measured.where((F.col("length") > 0) & (F.col("metres") > F.col("length") * COMPLETE_SHARE))
+    metres, length = F.col("metres"), F.col("length")
+    # Distances too large for the decimal type are compared as doubles.
+    exactly = metres.try_cast(EXACT) > length.try_cast(EXACT) * COMPLETE_SHARE
+    complete = measured.where((length > 0) & F.coalesce(exactly, metres > length * COMPLETE_SHARE))
     return compute_once(complete, day=day_first_day("fecha"), route=word("linea", 2)).select(
         digits("vehiculo").alias("vehicle"),
         "day",

@@ -1,6 +1,5 @@
 """Arrivals of buses at stops, and the timeline that events are matched against."""
 
-from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,10 +7,10 @@ from pyspark.sql import functions as F
 
 from fleetwatt.functions.times import at_second, second_of_day
 from fleetwatt.operators.ordering import keep_last
-from fleetwatt.sources.files import dated_files, read_parquet_files, sort_out_unreadable
+from fleetwatt.sources.files import dated_files, read_parquet_files
 from fleetwatt.sources.tables import SCHEMAS
 from fleetwatt.warehouse import TableSpec, Warehouse
-from fleetwatt.warehouse.rejects import report_files
+from fleetwatt.warehouse.rejects import readable_files
 
 VEHICLE_TIMELINE = TableSpec(
     "vehicle_timeline",
@@ -22,7 +21,8 @@ VEHICLE_TIMELINE = TableSpec(
 DAILY_ACTIVITY = TableSpec("daily_activity", SCHEMAS["bus_activity"], day="fecha", by_day=True)
 
 
-def _read_fragments(spark: SparkSession, paths: list[str]) -> DataFrame:
+def read_fragments(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The arrivals in some files. A file's name supplies the day and company, unless a row states its own."""
     company = F.expr("substring_index(substr(file_name, 10), '.parquet', 1)")
     return read_parquet_files(spark, paths, SCHEMAS["bus_activity"]).withColumns(
         {"fecha": F.coalesce("fecha", "file_day"), "fragmento": F.coalesce("fragmento", company)}
@@ -30,20 +30,15 @@ def _read_fragments(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def read_activity_files(
-    warehouse: Warehouse,
-    activity_dir: str,
-    start: date | None = None,
-    end: date | None = None,
-    skip: Collection[date | None] = (),
+    warehouse: Warehouse, activity_dir: str, start: date | None = None, end: date | None = None
 ) -> DataFrame:
     """Read the arrivals in ``<activity_dir>/<yyyyMMdd>_<company>.parquet`` for a range of days.
 
     Empty and unreadable files are skipped and listed in ``activity_rejected_files``.
     """
     spark = warehouse.spark
-    readable, unreadable = sort_out_unreadable(spark, dated_files(spark, activity_dir, start, end, skip))
-    report_files(warehouse, "activity", unreadable, "empty or unreadable")
-    return _read_fragments(spark, readable)
+    paths = dated_files(spark, activity_dir, start, end)
+    return read_fragments(spark, readable_files(warehouse, "activity", paths))
 
 
 def vehicle_of_arrival() -> Column:
@@ -90,7 +85,7 @@ def activity_compaction(
     is compacted only once, so an unreadable fragment fails the run instead of being left out.
     """
     with Warehouse(spark, warehouse_dir, "activity_compaction").load(DAILY_ACTIVITY) as table:
-        fragments = _read_fragments(spark, dated_files(spark, activity_dir, end=end, skip=table.days()))
+        fragments = read_fragments(spark, dated_files(spark, activity_dir, end=end, skip=table.days()))
         table.append_new_days(fragments)
     stored = table.read().withColumn("file", F.input_file_name())
     return stored.groupBy(F.col("fecha").alias("day")).agg(

@@ -11,10 +11,10 @@ from fleetwatt.functions.numbers import plain_number
 from fleetwatt.functions.times import day_first_time, whole_seconds
 from fleetwatt.operators.conform import cast_to
 from fleetwatt.operators.reshape import compute_once
-from fleetwatt.sources.files import dated_files, read_parquet_files, sort_out_unreadable
+from fleetwatt.sources.files import dated_files, read_parquet_files
 from fleetwatt.sources.tables import SCHEMAS, read_table
 from fleetwatt.warehouse import TableSpec, Warehouse
-from fleetwatt.warehouse.rejects import report_files
+from fleetwatt.warehouse.rejects import readable_files
 
 # The periodic frame types: a position every 20 seconds, and the bus's condition every minute.
 POSITION_FRAME = "P20"
@@ -34,23 +34,19 @@ STAGED_FRAMES = TableSpec(
 UNTIMED_FRAMES = TableSpec("untimed_frames", SCHEMAS["telemetry_frames"], day="fecha_archivo")
 
 
-def find_frame_files(
-    warehouse: Warehouse,
-    frames_dir: str,
-    start: date | None = None,
-    end: date | None = None,
-    frame_types: Collection[str] = (),
+def list_frame_files(
+    spark: SparkSession, frames_dir: str, start: date | None, end: date | None, frame_types: Collection[str] = ()
 ) -> list[str]:
-    """The files ``<frames_dir>/<frame type>/<yyyyMMdd>*.parquet`` of a date range, for some types or all.
-
-    Empty and unreadable files are left out and listed in ``frames_rejected_files``.
-    """
-    spark = warehouse.spark
+    """The files ``<frames_dir>/<frame type>/<yyyyMMdd>*.parquet`` of a date range, for some types or all."""
     folders = [name for name in storage.list_names(spark, str(frames_dir)) if not frame_types or name in frame_types]
-    paths = [path for name in folders for path in dated_files(spark, f"{frames_dir}/{name}", start, end)]
-    readable, unreadable = sort_out_unreadable(spark, paths)
-    report_files(warehouse, "frames", unreadable, "empty or unreadable")
-    return readable
+    return [path for name in folders for path in dated_files(spark, f"{frames_dir}/{name}", start, end)]
+
+
+def find_frame_files(
+    warehouse: Warehouse, frames_dir: str, start: date | None, end: date | None, frame_types: Collection[str] = ()
+) -> list[str]:
+    """Those of them that hold rows. Empty and unreadable files are listed in ``frames_rejected_files``."""
+    return readable_files(warehouse, "frames", list_frame_files(warehouse.spark, frames_dir, start, end, frame_types))
 
 
 def read_frame_files(spark: SparkSession, paths: Sequence[str], frame_types: Collection[str] = ()) -> DataFrame:

@@ -6,13 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatt.operators.temporal import asof_join
-from fleetwatt.plans.telemetry.activity import build_timeline, read_activity_files
-from fleetwatt.plans.telemetry.frames import find_frame_files, read_frame_files, type_frames
+from fleetwatt.plans.telemetry.activity import build_timeline, read_fragments
+from fleetwatt.plans.telemetry.frames import list_frame_files, read_frame_files, type_frames
+from fleetwatt.sources.files import dated_files, file_day, is_parquet
 from fleetwatt.warehouse import TableSpec, Warehouse
+from fleetwatt.warehouse.ledger import FileLedger
+from fleetwatt.warehouse.rejects import readable_files
 
 DOOR_EVENT = "EV1"
 COUNTS = ["aboard", "alighting", "boarding"]
 
+DOOR_EVENTS = TableSpec(
+    "door_events",
+    "frame_type string, vehicle string, day date, read_at timestamp_ntz, aboard int, alighting int, boarding int",
+    day="day",
+    by_day=True,
+    gather=False,
+)
 STOP_RIDERSHIP = TableSpec(
     "stop_ridership",
     """day date, hour int, line string, line_name string, direction string, stop string, stop_name string,
@@ -54,10 +64,26 @@ def stop_ridership(
     start: date | None = None,
     end: date | None = None,
 ) -> DataFrame:
-    """Add the days not loaded yet to the mean passengers aboard, alighting and boarding per stop and hour."""
+    """Add the days not loaded yet to the mean passengers aboard, alighting and boarding per stop and hour.
+
+    A loaded day is never revised, so a day with an unreadable file waits until that is repaired. A
+    file may hold late events of any earlier day; each is therefore opened once and its events are
+    kept by day in ``door_events``.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.load(STOP_RIDERSHIP) as table:
-        frames = type_frames(read_frame_files(spark, find_frame_files(warehouse, frames_dir, start, end, [DOOR_EVENT])))
-        timeline = build_timeline(read_activity_files(warehouse, activity_dir, start, end, skip=table.days()))
-        table.append_new_days(hourly_stop_counts(frames, timeline))
+        doors = warehouse.table(DOOR_EVENTS)
+        ledger = FileLedger(warehouse, doors, frames_dir)
+        offered = {
+            "frames": ledger.unloaded(list_frame_files(spark, frames_dir, start, end, [DOOR_EVENT])),
+            "activity": dated_files(spark, activity_dir, start, end, skip=table.days()),
+        }
+        usable = {source: readable_files(warehouse, source, paths) for source, paths in offered.items()}
+        ledger.append(usable["frames"], type_frames(read_frame_files(spark, usable["frames"])))
+
+        unusable = (path for source, paths in offered.items() for path in set(paths) - set(usable[source]))
+        waiting = {file_day(path) for path in unusable if not is_parquet(spark, path)}
+        fragments = [path for path in usable["activity"] if file_day(path) not in waiting]
+        frames = doors.read().where(F.col("day").isin(sorted(set(map(file_day, fragments)))))
+        table.append_new_days(hourly_stop_counts(frames, build_timeline(read_fragments(spark, fragments))))
     return table.read()

@@ -1,9 +1,9 @@
-"""CSV files inside ZIP archives, which Spark cannot open by itself."""
+"""CSV files inside ZIP archives. Tasks open the archives by path and stream them, so any size will do."""
 
 import csv
-import io
 import zipfile
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import csv as arrow_csv
@@ -13,45 +13,69 @@ from fleetwatt import storage
 from fleetwatt.functions.text import first_digits
 from fleetwatt.functions.times import compact_day
 from fleetwatt.operators.conform import column_types, conform, snake_case
-from fleetwatt.session import ship_with_tasks
-from fleetwatt.sources.files import origin
-from fleetwatt.sources.tables import empty_table
+from fleetwatt.session import materialize, ship_with_tasks
+from fleetwatt.sources.files import file_name
+from fleetwatt.sources.tables import parameter_table
+from fleetwatt.sources.task_files import locate
 
 ship_with_tasks(__name__)
 ship_with_tasks(snake_case.__module__)
 
 
-def read_zipped_csv(spark: SparkSession, paths: Sequence[str], columns: str, separator: str = ",") -> DataFrame:
-    """The rows of every CSV member under one schema, with their ``archive``, ``archive_day`` and ``member``.
+def csv_members(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``path``, ``archive`` and ``member`` of every CSV file in the archives. An incomplete download has none."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            try:
+                with _opened(file["location"]) as archive:
+                    members = [name for name in archive.namelist() if name.lower().endswith(".csv")]
+            except zipfile.BadZipFile:
+                continue
+            if members:
+                yield pa.RecordBatch.from_pylist([file | {"member": member} for member in members])
+
+    folders = {folder: storage.qualified(spark, folder) for folder in {path.rpartition("/")[0] for path in paths}}
+    parts = (path.rpartition("/") for path in paths)
+    files = [(f"{folder}/{name}", f"{folders[folder]}/{name}", file_name(name)) for folder, _, name in parts]
+    columns = "path string, location string, archive string"
+    return materialize(parameter_table(spark, columns, files).mapInArrow(describe, f"{columns}, member string"))
+
+
+def read_zipped_csv(members: DataFrame, columns: str, separator: str = ",") -> DataFrame:
+    """The rows of some :func:`csv_members` under one schema, with their ``archive``, ``archive_day`` and ``member``.
 
     The day is the first run of digits in the archive's name. Columns are matched by normalised
-    header. A task holds an archive only in its packed form and streams the rows out in Arrow
-    batches. A download that is no complete archive gives no rows; damage inside a member fails the
-    read, so that half a file is never loaded.
+    header. Members are dealt out over the tasks, also those of one archive. Damage inside a member
+    fails the read, so that half a file is never loaded.
     """
     tags = "archive string, archive_day date, member string"
-    if not paths:
-        return empty_table(spark, f"{tags}, {columns}")
     tag_names, names = list(column_types(tags)), list(column_types(columns))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for archive, day, content in zip(*batch.columns, strict=True):
-                for member, rows in _csv_batches(content.as_py(), names, separator):
+            for location, archive, day, member in zip(*batch.columns, strict=True):
+                for rows in _csv_batches(location.as_py(), member.as_py(), names, separator):
                     repeated = [pa.repeat(tag, rows.num_rows) for tag in (archive, day, member)]
                     yield pa.RecordBatch.from_arrays(repeated + rows.columns, tag_names + names)
 
-    archives = spark.read.format("binaryFile").load(list(map(storage.literal_path, paths))).select("content", *origin())
-    packed = archives.select("file_name", compact_day(first_digits("file_name")).alias("day"), "content")
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tagged = members.select("location", "archive", compact_day(first_digits("archive")).alias("day"), "member")
     as_text = ", ".join(f"`{name}` string" for name in names)
-    return conform(packed.mapInArrow(unpack, f"{tags}, {as_text}"), f"{tags}, {columns}")
+    return conform(tagged.repartition(tasks).mapInArrow(unpack, f"{tags}, {as_text}"), f"{tags}, {columns}")
+
+
+@contextmanager
+def _opened(location: str) -> Iterator[zipfile.ZipFile]:
+    system, path = locate(location)
+    with system.open_input_file(path) as file:
+        # An archive ends with a record of 22 bytes, and Arrow refuses to seek before a file's start.
+        if file.size() < 22:
+            raise zipfile.BadZipFile(location)
+        yield zipfile.ZipFile(file)
 
 
-def _csv_batches(content: bytes, names: list[str], separator: str) -> Iterator[tuple[str, pa.RecordBatch]]:
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-    except zipfile.BadZipFile:
-        return
+def _csv_batches(location: str, member: str, names: list[str], separator: str) -> Iterator[pa.RecordBatch]:
     parsing = arrow_csv.ParseOptions(delimiter=separator, newlines_in_values=True)
     conversion = arrow_csv.ConvertOptions(
         column_types=dict.fromkeys(names, pa.string()),
@@ -61,11 +85,8 @@ def _csv_batches(content: bytes, names: list[str], separator: str) -> Iterator[t
         strings_can_be_null=True,
         quoted_strings_can_be_null=False,
     )
-    for member in archive.namelist():
-        if not member.lower().endswith(".csv"):
-            continue
-        with archive.open(member) as stream:
-            header = next(csv.reader([stream.readline().decode("utf-8-sig")], delimiter=separator))
-            if stream.peek(1):
-                layout = arrow_csv.ReadOptions(column_names=list(map(snake_case, header)), use_threads=False)
-                yield from ((member, rows) for rows in arrow_csv.open_csv(stream, layout, parsing, conversion))
+    with _opened(location) as archive, archive.open(member) as stream:
+        header = next(csv.reader([stream.readline().decode("utf-8-sig")], delimiter=separator))
+        if stream.peek(1):
+            layout = arrow_csv.ReadOptions(column_names=list(map(snake_case, header)), use_threads=False)
+            yield from arrow_csv.open_csv(stream, layout, parsing, conversion)

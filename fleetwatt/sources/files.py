@@ -8,10 +8,11 @@ import csv
 import re
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,12 +84,15 @@ def dated_files(
     ]
 
 
-def unloaded_files(paths: Sequence[str], loaded: DataFrame) -> list[str]:
-    """The paths whose file is not named in the single column of ``loaded``."""
-    offered = parameter_table(loaded.sparkSession, "file_name string", [(name,) for name in set(map(file_name, paths))])
-    known = loaded.toDF("file_name").distinct().join(offered, "file_name", "left_semi")
-    done = {row.file_name for row in known.collect()}
-    return [path for path in paths if file_name(path) not in done]
+def relative_names(spark: SparkSession, folder: str, paths: Sequence[str]) -> DataFrame:
+    """Each ``path`` with its ``name`` within ``folder``, which stays the same if the folder is moved."""
+    return parameter_table(spark, "path string, name string", [(p, p.removeprefix(f"{folder}/")) for p in paths])
+
+
+def unloaded_files(folder: str, paths: Sequence[str], loaded: DataFrame) -> list[str]:
+    """The paths whose name within ``folder`` is not a ``name`` in ``loaded``. Each volume counts apart."""
+    offered = relative_names(loaded.sparkSession, folder, paths)
+    return sorted(row.path for row in offered.join(loaded, "name", "left_anti").select("path").collect())
 
 
 def latest_files(paths: Iterable[str], pattern: str) -> dict[tuple[str, ...], list[str]]:
@@ -125,33 +129,53 @@ def sort_out_unreadable(spark: SparkSession, paths: Sequence[str]) -> tuple[list
     return [path for path in paths if tail(path) in opened], [path for path in paths if tail(path) not in opened]
 
 
+def is_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether a file has a readable footer. This tells a file without rows from a failed download."""
+    try:
+        return spark.read.parquet(storage.literal_path(path)).schema is not None
+    except (PySparkException, Py4JJavaError):
+        return False
+
+
+def _layouts(spark: SparkSession, paths: Sequence[str], encoding: str) -> list[tuple[str, bool, list[str]]]:
+    """The non-empty files by their header and by whether a value holds a line break, found on the executors.
+
+    A value with a line break leaves a line with an odd number of quotes. This is a scan of plain
+    lines, which Spark can split, and which costs little beside parsing the fields.
+    """
+    lines = spark.read.text(list(map(storage.literal_path, paths))).selectExpr(
+        "_metadata.file_path",
+        "IF(_metadata.file_block_start = 0 AND value <> '', monotonically_increasing_id(), NULL) AS place",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS is_open""",
+        "binary(value) AS line",
+    )
+    files = lines.groupBy("file_path").agg(F.min_by("line", "place").alias("line"), F.max("is_open").alias("is_open"))
+    layouts = files.where("line IS NOT NULL").groupBy("line", "is_open").agg(F.collect_list("file_path")).collect()
+    # Spark finds the ends of lines only in UTF-8.
+    whole = encoding.upper() != "UTF-8"
+    return [
+        (line.decode(encoding, "replace").removeprefix("\ufeff"), is_open or whole, sorted(map(unquote, uris)))
+        for line, is_open, uris in sorted(layouts)
+    ]
+
+
 def read_delimited(
-    spark: SparkSession,
-    paths: Sequence[str],
-    columns: str,
-    separator: str = ",",
-    encoding: str = "UTF-8",
-    multi_line: bool = True,
+    spark: SparkSession, paths: Sequence[str], columns: str, separator: str = ",", encoding: str = "UTF-8"
 ) -> DataFrame:
     """Read delimited files under one schema, with their origin, matching columns by header.
 
     Headers are normalised with :func:`snake_case`, and files that share a header are read in one
-    scan. Short rows are filled with nulls and surplus fields are dropped. Turn ``multi_line`` off
-    where no value holds a line break; Spark can then split a large file over many tasks.
+    scan. Short rows are filled with nulls and surplus fields are dropped. A large file is split over
+    many tasks, unless one of its values holds a line break.
     """
-    layouts = defaultdict(list)
-    with ThreadPoolExecutor(16) as pool:
-        headers = pool.map(lambda path: storage.first_line(spark, path, encoding), paths)
-    for path, header in zip(paths, headers, strict=True):
-        layouts[header].append(storage.literal_path(path))
-    layouts.pop("", None)
     declared = f"{columns}, {ORIGIN_COLUMNS}"
     tables = []
-    for header, files in layouts.items():
+    for header, multi_line, files in _layouts(spark, paths, encoding) if paths else ():
         names = [snake_case(name) for name in next(csv.reader([header], delimiter=separator))]
         unique = [name if name and name not in names[:place] else f"_{place}" for place, name in enumerate(names)]
         reader = spark.read.schema(", ".join(f"`{name}` string" for name in unique))
-        text = reader.csv(files, sep=separator, encoding=encoding, multiLine=multi_line, **CSV_OPTIONS)
+        reader = reader.options(sep=separator, encoding=encoding, multiLine=multi_line, **CSV_OPTIONS)
+        text = reader.csv(list(map(storage.literal_path, files)))
         tables.append(conform(text.select("*", *origin()), declared))
     return stack(tables) if tables else empty_table(spark, declared)
 

@@ -21,20 +21,29 @@ MALFORMED = "malformed"
 _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "ignoreNamespace": "true", "columnNameOfCorruptRecord": "_broken"}
 
 
-def read_feed(spark: SparkSession, source_dir: str, feed: str, encoding: str = "UTF-8") -> DataFrame:
+def read_feed(
+    spark: SparkSession, source_dir: str, feed: str, encoding: str = "UTF-8", skip: DataFrame | None = None
+) -> DataFrame:
     """A feed's files: ``file_path``, ``feed``, ``site``, ``fetched_at``, ``body`` and ``content``.
 
     They are the loose files under ``<source_dir>/<feed>/[<site>/]`` if that folder exists, fetched
     when they were last modified. Otherwise they are rows of the ``landed_files`` extract, which is
-    the better form for millions of small responses.
+    the better form for millions of small responses. Files whose ``file_path`` is in ``skip`` are
+    left out, and loose ones among them are not opened.
     """
     folder = f"{str(source_dir).rstrip('/')}/{feed}"
     if not storage.exists(spark, folder):
-        return read_table(spark, source_dir, "landed_files").where(F.col("feed") == feed)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(storage.literal_path(folder))
+        landed = read_table(spark, source_dir, "landed_files").where(F.col("feed") == feed)
+        return landed if skip is None else landed.join(skip, "file_path", "left_anti")
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(storage.literal_path(folder))
     relative = F.substring_index(F.expr(decoded_path("_metadata.file_path")), f"/{feed}/", -1)
+    file_path = F.concat(F.lit(f"{feed}/"), relative).alias("file_path")
+    if skip is not None:
+        wanted = files.select("path", file_path).join(skip, "file_path", "left_anti").collect()
+        files = reader.load([storage.literal_path(row.path) for row in wanted]) if wanted else files.where("false")
     return files.select(
-        F.concat(F.lit(f"{feed}/"), relative).alias("file_path"),
+        file_path,
         F.lit(feed).alias("feed"),
         null_if(F.regexp_extract(relative, "^([^/]+)/", 1), "").alias("site"),
         F.convert_timezone(F.lit("UTC"), F.lit(LOCAL_ZONE), from_instant("modificationTime")).alias("fetched_at"),

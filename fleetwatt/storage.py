@@ -26,16 +26,28 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         raise FileNotFoundError(f"No such folder: {folder}")
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    # Printed as "{path,path}" in the JVM, so that the number of calls into it does not grow with the folder.
+    statuses = system.listStatus(location)
+    if not len(statuses):
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    printed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    names = f",{printed[1:-1]}".split(f",{paths[0].toString().rpartition('/')[0]}/")
+    return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
 
-def first_line(spark: SparkSession, path: str, encoding: str = "UTF-8") -> str:
-    """The first line of a text file without any byte-order mark; empty for an empty file."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, as Spark's readers would resolve it."""
     system, location = _locate(spark, path)
-    stream = getattr(spark._jvm, "java.io.InputStreamReader")(system.open(location), encoding)
+    return system.makeQualified(location).toString()
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file; empty for an empty file."""
+    system, location = _locate(spark, path)
+    stream = getattr(spark._jvm, "java.io.InputStreamReader")(system.open(location), "UTF-8")
     with closing(getattr(spark._jvm, "java.io.BufferedReader")(stream)) as reader:
-        return (reader.readLine() or "").removeprefix("\ufeff")
+        return reader.readLine() or ""
 
 
 def publish_line(spark: SparkSession, folder: str, name: str, line: str) -> None:

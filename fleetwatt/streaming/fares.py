@@ -5,18 +5,25 @@ from pyspark.sql import functions as F
 
 from fleetwatt import storage
 from fleetwatt.functions.numbers import exact_sum
+from fleetwatt.operators.conform import column_types
+from fleetwatt.operators.increments import unseen
 from fleetwatt.plans.fares.taps import TAP_COLUMNS, distinct_taps, tag_taps
-from fleetwatt.sources.files import CSV_OPTIONS, origin
-from fleetwatt.streaming.runner import UNTIL_DONE, Pace, run_stream
+from fleetwatt.session import materialize
+from fleetwatt.sources.files import file_name, read_delimited
+from fleetwatt.streaming.runner import UNTIL_DONE, Pace, merge_small_loads, run_stream
 from fleetwatt.warehouse import Table, TableSpec, Warehouse
 
-STREAMED_TAPS = TableSpec("streamed_taps", f"{TAP_COLUMNS}, source_file string, copies bigint", day="fecha_clearing")
+STREAMED_TAPS = TableSpec("streamed_taps", f"{TAP_COLUMNS}, source_file string", day="fecha_clearing")
+ROWS_READ = TableSpec("streamed_tap_counts", "source_file string, archivo string, sistema string, rows_read bigint")
 
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
-def ingested_files(taps: DataFrame) -> DataFrame:
+
+def ingested_files(taps: DataFrame, counts: DataFrame) -> DataFrame:
     """Per stored file and system: the rows read, the distinct taps among them and their fares."""
-    files = taps.groupBy(F.col("archivo").alias("file_name"), F.col("sistema").alias("system"))
-    return files.agg(F.sum("copies").alias("rows_read"), F.count("*").alias("taps"), exact_sum("valor").alias("fares"))
+    key = F.col("archivo").alias("file_name"), F.col("sistema").alias("system")
+    stored = taps.groupBy(*key).agg(F.count("*").alias("taps"), exact_sum("valor").alias("fares"))
+    return counts.groupBy(*key).agg(F.sum("rows_read").alias("rows_read")).join(stored, ["file_name", "system"])
 
 
 def stream_tap_ingest(
@@ -24,14 +31,24 @@ def stream_tap_ingest(
 ) -> DataFrame:
     """Store the distinct taps of every CSV file that arrives, each file once, and total the stored files.
 
-    The files have a header and the columns of the ``fare_taps`` extract in order. Repeats are
-    removed within a file, and a file lies within one batch, so the stream needs no state.
+    The stream only tracks the files' names. Each batch reads its files as the daily load does, matching
+    the declared columns by header. A volume adds just the taps that its file does not have yet.
     """
-
-    def store(table: Table, taps: DataFrame) -> None:
-        table.append(distinct_taps(taps))
-
     warehouse = Warehouse(spark, warehouse_dir, "stream_tap_ingest")
-    reader = pace.reader(spark, TAP_COLUMNS).options(multiLine=True, pathGlobFilter="*.csv", **CSV_OPTIONS)
-    taps = tag_taps(reader.csv(storage.literal_path(str(inbox_dir))).select("*", *origin()))
-    return ingested_files(run_stream(taps, warehouse, STREAMED_TAPS, store, pace))
+
+    def store(table: Table, files: DataFrame) -> None:
+        paths = [row.path for row in files.collect()]
+        taps = materialize(distinct_taps(tag_taps(read_delimited(spark, paths, TAP_COLUMNS))))
+        same_files = F.col("source_file").isin(sorted(set(map(file_name, paths))))
+        counts = warehouse.table(ROWS_READ)
+        continued = not counts.read().where(same_files).isEmpty()
+        if counts.batch < table.batch:
+            counts.batch = table.batch
+            counts.append(taps.groupBy("source_file", "archivo", "sistema").agg(F.sum("copies").alias("rows_read")))
+            merge_small_loads(counts)
+        whole_row = list(column_types(STREAMED_TAPS.columns))
+        table.append(unseen(taps, table.read().where(same_files), whole_row) if continued else taps)
+
+    listing = pace.reader(spark, _FILE_LISTING).option("pathGlobFilter", "*.csv")
+    arrivals = listing.load(storage.literal_path(str(inbox_dir)), "binaryFile").select("path")
+    return ingested_files(run_stream(arrivals, warehouse, STREAMED_TAPS, store, pace), warehouse.read(ROWS_READ))

@@ -44,7 +44,7 @@ def stream_incident_restatement(
             if landed.batch < totals.batch:
                 landed.batch = totals.batch
                 landed.append(entries)
-        touched = landed.days_of_last_load()
+        touched = landed.days(after_version=landed.version - 1)
         rebuilt = restated_totals(landed.read().where(F.col("day").isin(sorted(touched))))
         totals.restate(rebuilt, clear=lambda day: day in touched)
 

@@ -10,6 +10,9 @@ from fleetwatt import storage
 from fleetwatt.sources.tables import SCHEMAS
 from fleetwatt.warehouse import Table, TableSpec, Warehouse
 
+# This many loads of about equal size are merged into one.
+_MERGED_LOADS = 16
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -40,6 +43,18 @@ def read_inbox(spark: SparkSession, inbox_dir: str, extract: str, pace: Pace) ->
     return pace.reader(spark, SCHEMAS[extract]).parquet(storage.literal_path(str(inbox_dir)))
 
 
+def merge_small_loads(table: Table) -> None:
+    """Merge a stream's newest loads as a counter carries its digits.
+
+    The number of folders and the times a row is rewritten then grow only with the logarithm of the batches.
+    """
+    batches, newest = table.batch + 1, 1
+    while batches and batches % _MERGED_LOADS == 0:
+        batches, newest = batches // _MERGED_LOADS, newest + _MERGED_LOADS - 1
+    if newest > 1 and len(table.folders()) > 1 and not table.spec.by_day:
+        table.compact(first=max(len(table.folders()) - newest, 0))
+
+
 def run_stream(
     rows: DataFrame,
     warehouse: Warehouse,
@@ -65,6 +80,7 @@ def run_stream(
                 return
             table.batch = number
             store(table, batch)
+        merge_small_loads(table)
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(store_once).trigger(**pace.trigger())
     query = writer.option("checkpointLocation", checkpoint).start()

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from fleetwatt.sources.files import sort_out_unreadable
 from fleetwatt.sources.tables import parameter_table
 from fleetwatt.warehouse.loading import Warehouse
 from fleetwatt.warehouse.table import TableSpec
@@ -19,3 +20,10 @@ def report_files(warehouse: Warehouse, source: str, paths: Sequence[str], reason
     report = warehouse.table(rejects_of(source))
     if paths or report.folders():
         report.replace(parameter_table(warehouse.spark, REJECT_COLUMNS, [(path, reason) for path in paths]).coalesce(1))
+
+
+def readable_files(warehouse: Warehouse, source: str, paths: Sequence[str]) -> list[str]:
+    """The Parquet files that hold rows. The others become the current list of the source's unusable files."""
+    readable, unreadable = sort_out_unreadable(warehouse.spark, paths)
+    report_files(warehouse, source, unreadable, "empty or unreadable")
+    return readable

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from fleetwatt import storage
 from fleetwatt.functions.times import from_date_key
 from fleetwatt.operators.conform import cast_to, column_types
-from fleetwatt.operators.increments import unseen
+from fleetwatt.operators.increments import unseen, unseen_in_history
 from fleetwatt.sources.tables import empty_table
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -90,15 +90,15 @@ class Table:
         self.latest_day: date | None = None
         version = latest_version(spark, self.path) or {}
         self.batch: int = version.get("batch", -1)
-        self._number: int = version.get("number", 0)
+        self.version: int = version.get("number", 0)
         self._folders: list[str] = version.get("folders", [])
 
-    def read(self) -> DataFrame:
-        """The rows stored now. Later loads do not change what the result reads."""
-        if not self._folders:
+    def read(self, first: int = 0) -> DataFrame:
+        """The rows stored now, in the folders from the ``first`` on. Later loads do not change the result."""
+        if not (folders := self.folders()[first:]):
             return empty_table(self.spark, self.spec.columns)
         reader = self.spark.read.schema(f"{self.spec.columns}, load string").option("basePath", self.path)
-        return reader.parquet(*map(storage.literal_path, self.folders())).selectExpr(*self._quoted_names())
+        return reader.parquet(*map(storage.literal_path, folders)).selectExpr(*self._quoted_names())
 
     def folders(self) -> list[str]:
         """The Parquet folders that hold the rows, for tools that read them directly."""
@@ -109,15 +109,10 @@ class Table:
         current = {folder.partition("/")[0] for folder in self._folders}
         return [f"{self.path}/{name}" for name in storage.list_names(self.spark, self.path) if name not in current]
 
-    def days(self) -> set[date | None]:
-        """The days that a ``by_day`` table holds, known without a scan."""
+    def days(self, after_version: int = 0) -> set[date | None]:
+        """The days that a ``by_day`` table holds, or has gained rows for since a version; known without a scan."""
         self._require_days()
-        return set(map(_day_of, self._folders))
-
-    def days_of_last_load(self) -> set[date | None]:
-        """The days that the most recent load wrote to."""
-        self._require_days()
-        return {_day_of(folder) for folder in self._folders if folder.startswith(f"load={self._number:08d}-")}
+        return {_day_of(folder) for folder in self._folders if folder >= f"load={after_version + 1:08d}"}
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
@@ -129,7 +124,7 @@ class Table:
 
     def append_new_keys(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet."""
-        self.append(unseen(rows, self.read(), keys) if self._folders else rows)
+        self.append(unseen_in_history(rows, self.read(), keys) if self._folders else rows)
 
     def append_new_days(self, rows: DataFrame) -> None:
         """Add the days that are not stored yet; stored days stay as they are."""
@@ -154,10 +149,10 @@ class Table:
         """
         self.replace(unseen(self.read(), rows, keys).unionByName(cast_to(rows, self.spec.columns)))
 
-    def compact(self) -> None:
-        """Rewrite the content as one load. Run it now and then on tables that gain many small ones."""
-        rows = self.read()
-        self.replace(rows.hint("rebalance", self.spec.day) if self.spec.by_day else rows.hint("rebalance"))
+    def compact(self, first: int = 0) -> None:
+        """Rewrite the folders from the ``first`` on as one load, for tables that gain many small ones."""
+        rows = self.read(first).hint("rebalance", *[self.spec.day] * self.spec.by_day)
+        self._publish(self._folders[:first] + self._write(rows))
 
     def _require_days(self) -> None:
         if not self.spec.by_day:
@@ -175,7 +170,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write a load folder, counting its rows on the way, and name the folders that hold them."""
-        load = f"load={self._number + 1:08d}-{uuid.uuid4().hex[:12]}"
+        load = f"load={self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
         rows = cast_to(rows, self.spec.columns)
         partitions = [self.spec.day] if self.spec.by_day else []
         if partitions and self.spec.gather:
@@ -191,7 +186,7 @@ class Table:
         return [load] if written.get["rows"] else []
 
     def _publish(self, folders: list[str]) -> None:
-        number = self._number + 1
+        number = self.version + 1
         version = {"number": number, "batch": self.batch, "spec": vars(self.spec), "folders": folders}
         storage.publish_line(self.spark, f"{self.path}/_versions", _version_file(number), json.dumps(version))
-        self._number, self._folders = number, folders
+        self.version, self._folders = number, folders

@@ -2,15 +2,18 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatt.session import build_session
+from fleetwatt.warehouse import Table
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -28,6 +31,21 @@ def start_session() -> SparkSession:
     return spark
 
 
+@contextmanager
+def failing_table(name: str) -> Iterator[None]:
+    """Make every load of one table stop just before it would become visible."""
+    publish = Table._publish
+
+    def publish_others(table: Table, folders: list[str]) -> None:
+        if table.spec.name == name:
+            raise OSError("simulated stop")
+        publish(table, folders)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_publish", publish_others)
+        yield
+
+
 def lose_shuffle_output(spark: SparkSession) -> None:
     """Do what Spark does when an executor is lost, so that the next action must recompute its shuffles."""
     environment = spark._jsc.sc().env()

@@ -1,8 +1,11 @@
 """Fare files, archives and reach. Card numbers are made up."""
 
+import pytest
+
 from fleetwatt.plans.fares import archives, demand, reach
-from tests.inputs import at, day, zipped
-from tests.support import assert_rows
+from fleetwatt.warehouse import LoadsFailed
+from tests.inputs import at, day, response, zipped
+from tests.support import assert_rows, failing_table
 
 HEADER = "Fecha_Clearing,Fecha_Transaccion,ID_Vehiculo,Operador,Linea,Estacion_Parada,Valor\n"
 TAP = '2024-03-02,2024-03-01 08:00:00,100001,OPA,L1,"Plaza, ""Ñ""",2950.5\n'
@@ -63,3 +66,40 @@ def test_reach_is_close_and_ignores_repeats(spark):
     assert (quiet.taps, quiet.cards, quiet.vehicles, busy.vehicles) == (3, 3, 0, 40)
     assert abs(busy.cards - 60_000) < 0.03 * 60_000
     assert estimate(taps.union(taps).repartition(5))[0].cards == busy.cards
+
+
+def test_a_late_volume_restates_its_file(spark, source, warehouse):
+    source.write("20240302_zonal.part-1.csv", HEADER + TAP)
+    source.write("20240301_zonal.csv", HEADER + TAP)
+    demand.fare_demand_load(spark, source.dir, warehouse.root)
+    source.write("20240302_zonal.part-2.csv", HEADER + TAP + TAP.replace("100001", "100002"))
+    for root in (warehouse.root, warehouse.root, None):
+        loaded = demand.fare_demand_load(spark, source.dir, root).select("file_name", "taps", "vehicles")
+        assert_rows(loaded, [("20240301_zonal.csv", 1, 1), ("20240302_zonal.csv", 2, 2)])
+
+
+def test_a_file_of_two_systems_survives_a_stop_between_their_tables(spark, source, warehouse):
+    source.write("20240302_all.csv", f"Sistema,{HEADER}zonal,{TAP}troncal,{TAP}")
+    with failing_table("fare_demand_troncal"), pytest.raises(LoadsFailed):
+        demand.fare_demand_load(spark, source.dir, warehouse.root)
+    loaded = demand.fare_demand_load(spark, source.dir, warehouse.root)
+    assert_rows(loaded.select("system", "taps"), [("zonal", 1), ("troncal", 1)])
+
+
+def test_a_late_volume_of_an_archive_is_added_once_even_after_a_stop(spark, source, warehouse):
+    source.write("20240302.part-1.zip", zipped({"zonal.csv": HEADER + TAP}))
+    archives.zipped_taps_ingest(spark, source.dir, warehouse.root)
+    source.write("20240302.part-2.zip", zipped({"zonal.csv": HEADER + TAP * 2}))
+    with failing_table("archived_taps"), pytest.raises(OSError):
+        archives.zipped_taps_ingest(spark, source.dir, warehouse.root)
+    for root in (warehouse.root, warehouse.root, None):
+        assert_rows(archives.zipped_taps_ingest(spark, source.dir, root).select("taps"), [(3,)])
+
+
+def test_links_are_pending_until_their_own_system_has_taps(spark, source):
+    hrefs = ["/v20240301.zip", "/v20240302_9.zip", "/help.zip", "/20240303.ZIP", "/20240304.csv"]
+    page = "".join(f'<a href="{href}">x</a>' for href in hrefs)
+    source.land(*(response("listing", page, site=site) for site in ("zonal", "zonal", "dual", None)))
+    source.add("fare_taps", [{"archivo": "20240301_zonal.csv", "sistema": "zonal"}])
+    expected = [("zonal", hrefs[1], "20240302"), ("dual", hrefs[0], "20240301"), ("dual", hrefs[1], "20240302")]
+    assert_rows(archives.pending_archive_links(spark, source.dir), expected)

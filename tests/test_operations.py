@@ -110,3 +110,20 @@ def test_running_time_model_beats_the_timetable_on_later_trips(spark, source, wa
 def test_without_training_trips_the_timetable_stands(spark, source):
     source.add("trip_details", [trip("18/03/2024")])
     assert_rows(running_times.trip_duration_model(spark, source.dir).select("predicted_seconds"), [(1500.0,)])
+
+
+def test_only_deviating_services_are_loaded_with_wrapped_times(spark, source):
+    usual = {"idPrgTc": 1, "fecha": "2024-03-01", "codigoBus": "Z10-0001", "estadoOperacion": "Adicional"}
+    extra = usual | {"tipoTarea": "Ruta BM701 a PK100", "km": 1587, "timeOrigin": "7:05:00", "timeDestiny": "25:10:00"}
+    cancelled = usual | {"tipoTarea": "Vacio bm701", "estadoOperacion": "Eliminado", "timeOrigin": "7:65:00"}
+    ignored = [usual | {"estadoOperacion": "Ejecutado"}, usual | {"fecha": "01/03/2024"}]
+    source.land(response("planned_tasks", [extra, extra, cancelled, *ignored]))
+    task = (1, day("2024-03-01"), "Z10-0001")
+    expected = [(*task, "BM701", "Adicional", 15.87, 25_500, 4200)] * 2
+    expected.append((*task, "Vacio bm701", "Eliminado", None, None, None))
+    assert_rows(schedules.service_deviations(spark, source.dir), expected)
+
+
+def test_a_trip_with_an_absurd_distance_is_not_lost(spark, source):
+    source.add("trip_details", [trip("01/03/2024", distancia_computable="1" + "0" * 20)], "20240301.parquet")
+    assert_rows(trips.trip_cycle_times(spark, source.dir).select("metres"), [(1e20,)])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetwatt.sources import archives, database, files, responses, workbooks
 from fleetwatt.sources.tables import parameter_table
 from tests.inputs import at, day, extract, grid, response, workbook, zipped
-from tests.support import assert_rows
+from tests.support import assert_rows, largest_share
 
 
 def test_files_are_chosen_by_name(spark, source):
@@ -17,8 +17,18 @@ def test_files_are_chosen_by_name(spark, source):
     chosen = files.dated_files(spark, source.dir, day("2024-03-02"), skip={day("2024-03-03")}, suffix=".csv")
     assert chosen == paths[1:3]
     assert files.latest_files(paths[:4], r"\d+_(\w)\.csv") == {("a",): paths[1:3], ("b",): paths[3:4]}
-    loaded = parameter_table(spark, "name string", [("20240302_a.csv",), (None,)])
-    assert files.unloaded_files(paths[:4], loaded) == [paths[0], paths[3]]
+    loaded = parameter_table(spark, "name string", [("20240302_a.part-1.csv",), ("20240303_b.csv",), (None,)])
+    assert files.unloaded_files(source.dir, paths[:4], loaded) == [paths[0], paths[2]]
+
+
+@pytest.mark.parametrize(("note", "is_split"), [('"a, ""b"""', True), ('"a\nb"', False)])
+def test_a_large_file_is_split_unless_a_value_holds_a_line_break(spark, source, note, is_split):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    path = source.write("large.csv", "Id,Note\n" + "".join(f"{number},{note}\n" for number in range(5000)))
+    rows = files.read_delimited(session, [path], "id int, note string")
+    assert_rows(rows.select("id", "note"), [(number, note[1:-1].replace('""', '"')) for number in range(5000)])
+    assert (largest_share(rows) < 0.2) == is_split
 
 
 def test_delimited_files_with_drifting_headers_and_ragged_rows(spark, source):
@@ -43,7 +53,8 @@ def test_delimited_files_in_other_encodings(spark, source):
 def test_archives_stream_their_csv_members(spark, source):
     members = {"a.csv": 'Stop,Fare\n"Ñ, ""x""\ny",1.5\n"",\n,2\n', "bare.csv": "Stop\n", "notes.txt": "x\ny\n"}
     paths = [source.write("taps-20240301.zip", zipped(members)), source.write("cut.zip", zipped(members)[:40])]
-    rows = archives.read_zipped_csv(spark, paths, "fare double, stop string, line string")
+    paths.append(source.write("empty [1].zip", ""))
+    rows = archives.read_zipped_csv(archives.csv_members(spark, paths), "fare double, stop string, line string")
     tags = ("taps-20240301.zip", day("2024-03-01"), "a.csv")
     assert_rows(rows, [(*tags, 1.5, 'Ñ, "x"\ny', None), (*tags, None, "", None), (*tags, 2.0, None, None)])
 

@@ -10,10 +10,10 @@ from pyspark.errors import StreamingQueryException
 from fleetwatt.operators.conform import column_types
 from fleetwatt.plans.fares.taps import TAP_COLUMNS
 from fleetwatt.streaming import chargers, fares, incidents, polls, telemetry
-from fleetwatt.streaming.runner import Pace
-from fleetwatt.warehouse import Warehouse
+from fleetwatt.streaming.runner import Pace, merge_small_loads
+from fleetwatt.warehouse import TableSpec, Warehouse
 from tests.inputs import at, bus, charge_poll, day, extract, frame, response
-from tests.support import assert_rows
+from tests.support import assert_rows, failing_table
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -73,6 +73,28 @@ def test_no_fare_file_is_lost_or_doubled_by_a_crash(spark, source, warehouse):
     assert_rows(stored, [("20240301_zonal.csv", "zonal", 3, 2, 10.0), ("20240302_dual.csv", "dual", 3, 2, 10.0)])
 
 
+def test_volumes_and_headers_of_fare_files_do_not_change_the_result(spark, source, warehouse):
+    source.write("20240301_zonal.part-1.csv", "Fecha_Clearing,Valor\n2024-03-01,10\n")
+    source.write("20240301_zonal.part-2 [b]%41.csv", "valor,nuevo,fecha_clearing\n10,x,2024-03-01\n5,y,\n")
+    with failing_table("streamed_taps"), pytest.raises(StreamingQueryException, match="simulated stop"):
+        fares.stream_tap_ingest(spark, source.dir, warehouse.root, pace=FILE_BY_FILE)
+    expected = [("20240301_zonal.csv", "zonal", 3, 2, 15.0)]
+    assert_rows(fares.stream_tap_ingest(spark, source.dir, warehouse.root, pace=FILE_BY_FILE), expected)
+    assert_rows(fares.stream_tap_ingest(spark, source.dir), expected)
+
+
+def test_an_appending_stream_keeps_few_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("fleetwatt.streaming.runner._MERGED_LOADS", 3)
+    table, folders = warehouse.table(TableSpec("numbers", "id bigint")), []
+    for number in range(10):
+        table.batch = number
+        table.append(spark.range(number, number + 1, numPartitions=1))
+        merge_small_loads(table)
+        folders.append(len(table.folders()))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert_rows(table.read(), spark.range(10).collect())
+
+
 def test_sessions_are_remembered_across_restarts(spark, source, warehouse):
     def pull(pulled: str, numbers: list[int]) -> list[dict]:
         return [{"id": number, "pulled_on": day(pulled)} for number in numbers]
