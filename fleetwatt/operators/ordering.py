@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatt.functions import ColumnLike
+from fleetwatt.operators.skew import balanced_join
 
 
 def _keep(pick: Callable, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
@@ -77,4 +78,4 @@ def rank_by_count(rows: DataFrame, keys: Sequence[str], count: Column, name: str
         .agg(F.count("*").alias(name))
         .withColumn(name, F.coalesce(F.sum(name).over(ahead), F.lit(0)) + 1)
     )
-    return rows.join(places, [*keys, "_count"]).drop("_count")
+    return balanced_join(rows, places, [*keys, "_count"], "inner").drop("_count")

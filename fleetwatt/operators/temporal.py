@@ -21,6 +21,7 @@ def asof_join(
     how: str = "left",
     same_day: bool = True,
     slot_seconds: int = 1800,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Give each event the ``values`` of its key's latest state with ``since`` at or before ``at``.
 
@@ -30,8 +31,9 @@ def asof_join(
 
     Each state is listed under the time slots in which it holds, and events join on key and slot.
     So events are never sorted per key, and each is compared with the states of one slot only.
-    Choose ``slot_seconds`` so that a slot usually holds a handful of states. ``events`` is read
-    twice, the first time to find hot slots.
+    Choose ``slot_seconds`` so that a slot usually holds a handful of states. The events' keys and times
+    are read beforehand to find hot slots; if ``events`` comes from a join, pass its plain input as
+    ``counted``.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"how must be 'left' or 'inner', not {how!r}")
@@ -42,46 +44,38 @@ def asof_join(
         .selectExpr("*", "CAST(_from AS date) AS _day")
     )
     moment = F.col(at).cast("timestamp_ntz")
-    if same_day:
-        matched = _join_within_day(events, steps, by, moment, how, slot_seconds)
-    else:
-        matched = _join_across_days(events, steps, by, moment, how, slot_seconds)
-    return matched.select("*", "_state.*").drop("_state")
 
-
-def _join_within_day(
-    events: DataFrame, steps: DataFrame, by: Sequence[str], moment: Column, how: str, slot_seconds: int
-) -> DataFrame:
     def slot(time: ColumnLike) -> Column:
         return F.floor(second_of_day(time) / slot_seconds)
 
+    place = {"_day": moment.cast("date"), "_slot": slot(moment)}
+    placed = (events if counted is None else counted).withColumns(place)
+    if not same_day:
+        steps = steps.unionByName(_opening_states(steps, placed.select(*by, "_day"), by))
     first_slot = F.when(F.expr("_from < _day"), 0).otherwise(slot("_from"))
     last_slot = F.coalesce(slot("_until"), F.lit((SECONDS_PER_DAY - 1) // slot_seconds))
     spans = steps.withColumn("_until", F.lead("_from").over(Window.partitionBy(*by, "_day").orderBy("_from")))
     slots = spans.withColumn("_slot", F.explode(F.sequence(first_slot, last_slot)))
-    slotted = events.withColumns({"_day": moment.cast("date"), "_slot": slot(moment)})
     holds = (moment >= F.col("_from")) & (F.col("_until").isNull() | (moment < F.col("_until")))
-    return balanced_join(slotted, slots, [*by, "_day", "_slot"], how, holds).drop("_from", "_until", "_day", "_slot")
+    matched = balanced_join(events.withColumns(place), slots, [*by, *place], how, holds, counted=placed)
+    return matched.select("*", "_state.*").drop("_state", "_from", "_until", *place)
 
 
-def _join_across_days(
-    events: DataFrame, steps: DataFrame, by: Sequence[str], moment: Column, how: str, slot_seconds: int
-) -> DataFrame:
-    """Carry each day's closing state up to the key's next day with states; the last holds for good."""
-    closings = (
-        steps.groupBy(*by, "_day")
-        .agg(F.max("_from").alias("_from"), F.max_by("_state", "_from").alias("_state"))
-        .withColumn("_next_day", F.lead("_day").over(Window.partitionBy(*by).orderBy("_day")))
-    )
-    carried = closings.select(*by, "_from", "_state", F.expr("explode(sequence(_day + 1, _next_day)) AS _day"))
-    lasting = closings.where("_next_day IS NULL").select(*by, "_day", F.col("_state").alias("_lasting"))
-    matched = _join_within_day(events, steps.unionByName(carried), by, moment, "left", slot_seconds)
-    matched = (
-        join_by(matched, lasting, by, "left", moment.cast("date") > F.col("_day"))
-        .withColumn("_state", F.coalesce("_state", "_lasting"))
-        .drop("_day", "_lasting")
+def _opening_states(steps: DataFrame, days: DataFrame, by: Sequence[str]) -> DataFrame:
+    """For each key and day that has events, the last state of any earlier day.
+
+    Both sides are reduced to one row per key and day first, so a gap costs nothing however long it is.
+    """
+    earlier = Window.partitionBy(*by).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        steps.select(*by, "_day", F.struct("_from", "_state").alias("_step"))
+        .unionByName(days.dropna().distinct(), allowMissingColumns=True)
+        .groupBy(*by, "_day")
+        .agg(F.max("_step").alias("_closing"), F.bool_or(F.isnull("_step")).alias("_has_events"))
+        .withColumn("_opening", F.max("_closing").over(earlier))
+        .where("_has_events AND _opening IS NOT NULL")
+        .select(*by, "_day", "_opening.*")
     )
-    return matched if how == "left" else matched.where("_state IS NOT NULL")
 
 
 def interval_join(

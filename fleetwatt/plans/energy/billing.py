@@ -178,7 +178,7 @@ def energy_accrual(
     warehouse = Warehouse(spark, warehouse_dir, "energy_accrual")
     with warehouse.logging_failure(HOURLY_ENERGY_COST.name, ENERGY_ACCRUAL.name):
         responses, prices = _read_inputs(spark, source_dir)
-    amounts = hourly_amounts(responses)
+    amounts = materialize(hourly_amounts(responses))
     warehouse.replace_all(
         {
             HOURLY_ENERGY_COST: lambda: price_hours(amounts, prices, tariff),

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatt.operators.reshape import stack
+from fleetwatt.operators.skew import balanced_join
 from fleetwatt.plans.operations.trips import complete_trips
 from fleetwatt.session import materialize
 from fleetwatt.sources.tables import read_table
@@ -24,6 +25,7 @@ TRAITS = {
     "route": ("route",),
     "route_by_hour": ("route", "direction", "start_hour"),
 }
+_CELL = ["route", "direction", "start_hour", "weekday"]
 
 # Each factor is fitted as if this many more trips had matched the prediction without it.
 PRIOR_TRIPS = {"hour": 1, "weekday": 2, "route": 1, "route_by_hour": 50}
@@ -58,7 +60,7 @@ def _apply_factors(rows: DataFrame, model: DataFrame, trait: str) -> DataFrame:
 def fit_factors(trips: DataFrame) -> DataFrame:
     """Fit the model. The trips are scanned once; the fit runs on their totals per combination of traits."""
     cells = materialize(
-        trips.groupBy("route", "direction", "start_hour", F.weekday("day").alias("weekday")).agg(
+        trips.withColumn("weekday", F.weekday("day")).groupBy(*_CELL).agg(
             F.count("*").alias("trips"), F.avg(F.expr("ln(actual_seconds / planned_seconds)")).alias("log_ratio")
         )
     ).withColumn("explained", F.lit(0.0))
@@ -74,10 +76,16 @@ def fit_factors(trips: DataFrame) -> DataFrame:
 
 
 def predict_durations(trips: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``predicted_seconds``. With an empty model it is the planned time."""
-    rows = trips.withColumns({"weekday": F.weekday("day"), "explained": F.lit(0.0)})
+    """Add ``predicted_seconds``. With an empty model it is the planned time.
+
+    The factors are combined once per distinct combination of traits, so the trips are joined once,
+    and never on a key as coarse as the weekday.
+    """
+    rows = trips.withColumn("weekday", F.weekday("day"))
+    cells = rows.select(*_CELL).distinct().withColumn("explained", F.lit(0.0))
     for trait in TRAITS:
-        rows = _apply_factors(rows, model, trait)
+        cells = _apply_factors(cells, model, trait)
+    rows = balanced_join(rows, materialize(cells), _CELL, "left")
     return rows.withColumn("predicted_seconds", F.expr("planned_seconds * exp(explained)")).drop("weekday", "explained")
 
 

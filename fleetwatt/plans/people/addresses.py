@@ -11,6 +11,7 @@ from fleetwatt.functions import ColumnLike
 from fleetwatt.functions.text import null_if, replace_words, squish
 from fleetwatt.operators.ordering import keep_last
 from fleetwatt.operators.reshape import compute_once, stack
+from fleetwatt.operators.skew import balanced_join
 from fleetwatt.sources.responses import json_records, read_feed
 from fleetwatt.sources.tables import read_table
 from fleetwatt.warehouse import TableSpec, Warehouse
@@ -49,10 +50,15 @@ def update_coordinates(warehouse: Warehouse, source_dir: str) -> DataFrame:
     return table.read()
 
 
+def with_coordinates(rows: DataFrame, address: str, coordinates: DataFrame) -> DataFrame:
+    """Add ``latitude`` and ``longitude`` for a column of normalised addresses, many of which may be null or equal."""
+    known = coordinates.select(F.col("address").alias(address), "latitude", "longitude")
+    return balanced_join(rows, known, [address], "left")
+
+
 def locate_homes(employees: DataFrame, coordinates: DataFrame) -> DataFrame:
     """Add each employee's normalised ``address`` with its ``latitude`` and ``longitude``, if known."""
-    homes = employees.withColumn("address", normalize_address("dir_resi"))
-    return homes.join(coordinates.select("address", "latitude", "longitude"), "address", "left")
+    return with_coordinates(employees.withColumn("address", normalize_address("dir_resi")), "address", coordinates)
 
 
 def address_geocodes(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -60,7 +66,8 @@ def address_geocodes(spark: SparkSession, source_dir: str, warehouse_dir: str |
     warehouse = Warehouse(spark, warehouse_dir, "address_geocodes")
     coordinates = update_coordinates(warehouse, source_dir)
     with warehouse.load(PENDING_ADDRESSES) as pending:
-        homes = locate_homes(read_table(spark, source_dir, "employees"), coordinates).selectExpr(
+        employees = read_table(spark, source_dir, "employees").select("cod_empl", "dir_resi")
+        homes = locate_homes(employees, coordinates).selectExpr(
             "cod_empl", "address", "latitude", "longitude", "address IS NOT NULL AND latitude IS NULL AS pending"
         )
         pending.replace(homes.where("pending").select("address").distinct())

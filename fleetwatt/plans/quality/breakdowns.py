@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from fleetwatt.functions.rules import Rules, first_rule
 from fleetwatt.functions.text import first_digits, first_match, squish, strip_accents
-from fleetwatt.plans.people.addresses import COORDINATES, normalize_address
+from fleetwatt.plans.people.addresses import COORDINATES, normalize_address, with_coordinates
 from fleetwatt.plans.quality.cases import BREAKDOWNS, CASE_COLUMNS, read_cases
+from fleetwatt.session import materialize
 from fleetwatt.warehouse import TableSpec, Warehouse
 
 # How each part of a note begins, in any case. The detail is whatever opens a line.
@@ -68,8 +69,8 @@ def breakdown_details(spark: SparkSession, source_dir: str, warehouse_dir: str |
     warehouse = Warehouse(spark, warehouse_dir, "breakdown_details")
     with warehouse.load(BREAKDOWN_DETAILS) as table:
         details = extract_details(read_cases(spark, source_dir, BREAKDOWNS))
-        known = warehouse.read(COORDINATES).selectExpr("address AS place", "latitude", "longitude")
-        table.replace(details.withColumn("place", normalize_address("address")).join(known, "place", "left"))
+        placed = materialize(details.withColumn("place", normalize_address("address")))
+        table.replace(with_coordinates(placed, "place", warehouse.read(COORDINATES)))
     with warehouse.load(PENDING_BREAKDOWN_ADDRESSES) as pending:
         pending.replace(table.read().where("latitude IS NULL").selectExpr("place AS address").dropna().distinct())
     return table.read().select("case_id", *MARKERS, "fault")

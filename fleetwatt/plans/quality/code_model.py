@@ -8,18 +8,19 @@ order in which they are added.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatt.functions.numbers import EXACT, exact_sum
+from fleetwatt.functions.numbers import EXACT
 from fleetwatt.functions.rules import is_true
 from fleetwatt.functions.text import strip_accents
 from fleetwatt.operators.reshape import stack
+from fleetwatt.operators.skew import balanced_join
 from fleetwatt.plans.quality.cases import INFRACTIONS, read_cases
 from fleetwatt.session import materialize
 from fleetwatt.warehouse import TableSpec, Warehouse
 
-# Every note is given this word. Its rows in the model carry what a code scores whatever the note says.
+# The model's rows for this word, which no note has, carry what a code scores whatever the note says.
 ANY_NOTE = ""
 
 # The count that every word is assumed to have with every code before training.
@@ -37,13 +38,13 @@ CODE_ACCURACY = TableSpec("infraction_code_accuracy", "cases bigint, accuracy do
 
 
 def _words() -> Column:
-    words = F.regexp_extract_all(F.lower(strip_accents("note")), F.lit(r"[\p{L}0-9]+"), 0)
-    return F.explode(F.array_append(F.array_distinct(words), ANY_NOTE)).alias("word")
+    return F.array_distinct(F.regexp_extract_all(F.lower(strip_accents("note")), F.lit(r"[\p{L}0-9]+"), 0))
 
 
 def fit_code_model(cases: DataFrame) -> DataFrame:
     """Count words per code in cases that have both a ``note`` and a ``code``."""
-    counts = materialize(cases.select("code", _words()).groupBy("word", "code").agg(F.count("*").alias("notes")))
+    uses = cases.select("code", F.explode(F.array_append(_words(), ANY_NOTE)).alias("word"))
+    counts = materialize(uses.groupBy("word", "code").agg(F.count("*").alias("notes")))
     is_word = F.col("word") != ANY_NOTE
     vocabulary = counts.where(is_word).groupBy("word").agg(F.min("code").alias("first_code"))
     words = counts.join(vocabulary, "word").select(
@@ -66,30 +67,39 @@ def fit_code_model(cases: DataFrame) -> DataFrame:
     return stack([words, codes])
 
 
+def word_evidence(cases: DataFrame, model: DataFrame) -> DataFrame:
+    """The model's rows for each word of each case. Words that most notes have are split over tasks."""
+    words = cases.select("case_id", F.explode(_words()).alias("word"))
+    return balanced_join(words, model.where(F.col("word") != ANY_NOTE), ["word"], "inner")
+
+
 def predict_codes(cases: DataFrame, model: DataFrame) -> DataFrame:
-    """Per case, its own ``code``, the likeliest one, and that one's probability. Both are null for an empty model."""
-    scores = (
-        cases.select("case_id", _words())
-        .join(model.withColumnRenamed("code", "candidate"), "word")
-        .groupBy("case_id", "candidate")
-        .agg(
-            F.sum("weight").alias("weight"),
-            F.max("per_word").alias("per_word"),
-            F.count_if("counts_word").alias("known"),
-        )
-    )
-    # A case has one row per code here.
-    case = Window.partitionBy("case_id")
-    best = (
-        scores.withColumn("score", F.col("weight") + F.col("per_word").cast("double") * F.sum("known").over(case))
-        .withColumn("odds", F.exp(F.col("score") - F.max("score").over(case)))
+    """Per case, its own ``code``, the likeliest one, and that one's probability. Both are null for an empty model.
+
+    What each code scores without any word is one list for all cases, and stays out of the join.
+    """
+    evidence = (
+        word_evidence(cases, model)
+        .groupBy("case_id", "code")
+        .agg(F.sum("weight").alias("weight"), F.count_if("counts_word").alias("known"))
         .groupBy("case_id")
-        .agg(
-            F.min_by("candidate", F.struct(-F.col("score"), "candidate")).alias("predicted_code"),
-            (1 / exact_sum("odds")).alias("confidence"),
+        .agg(F.expr("map_from_entries(collect_list(struct(code, weight))) AS weights"), F.sum("known").alias("known"))
+    )
+    priors = model.where(F.col("word") == ANY_NOTE)
+    score = "double(c.weight + coalesce(try_element_at(weights, c.code), 0)) + double(c.per_word) * coalesce(known, 0)"
+    return (
+        cases.select("case_id", "code")
+        .join(evidence, "case_id", "left")
+        .withColumn("codes", priors.agg(F.sort_array(F.collect_list(F.struct("code", "weight", "per_word")))).scalar())
+        .withColumn("scores", F.expr(f"transform(codes, c -> {score})"))
+        .withColumn("best", F.array_max("scores"))
+        .selectExpr(
+            "case_id",
+            "code",
+            "get(codes, int(array_position(scores, best)) - 1).code AS predicted_code",
+            "try_divide(1, aggregate(scores, 0D, (odds, score) -> odds + exp(score - best))) AS confidence",
         )
     )
-    return cases.select("case_id", "code").join(best, "case_id", "left")
 
 
 def held_out_accuracy(predictions: DataFrame, model: DataFrame) -> DataFrame:

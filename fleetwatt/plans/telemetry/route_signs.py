@@ -62,7 +62,7 @@ def route_sign_mismatches(
     warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.load(ROUTE_SIGN_MISMATCHES) as table:
         raw = read_frame_files(spark, find_frame_files(warehouse, frames_dir, start, end, [MINUTE_FRAME]))
-        frames = materialize(type_frames(raw).select("frame_type", "vehicle", "day", "read_at", "route"))
+        frames = type_frames(raw)
         first_day, last_day = frames.agg(F.min("day"), F.max("day")).first()
         activity = read_activity_files(warehouse, activity_dir, first_day or date.max, last_day or date.min)
         table.replace(wrong_signs(frames, activity))

@@ -82,7 +82,8 @@ def unsafe_events(frames: DataFrame, timeline: DataFrame) -> DataFrame:
             worn.withColumn("alarm_level", F.lit(WORN_PAD_LEVEL)),
         ]
     )
-    matched = asof_join(events, timeline, ["vehicle"], "read_at", "arrived_at", ["driver", "driver_name", "line"])
+    at_the_wheel = ["driver", "driver_name", "line"]
+    matched = asof_join(events, timeline, ["vehicle"], "read_at", "arrived_at", at_the_wheel, counted=candidates)
     return matched.withColumns(
         {
             "driver": F.coalesce(whole_number("driver"), F.lit(0)),

@@ -104,6 +104,23 @@ def test_salting_does_not_depend_on_the_order_in_which_a_task_gets_its_rows(spar
     assert_rows(*placed)
 
 
+def test_a_mistyped_year_does_not_multiply_the_states(spark):
+    far_apart = "stack(2, TIMESTAMP_NTZ '0024-03-01', 1, TIMESTAMP_NTZ '9024-03-01', 2) AS (s, v)"
+    states = spark.range(500).selectExpr("id AS k", far_apart)
+    events = spark.range(500).selectExpr("id AS k", "TIMESTAMP_NTZ '2024-03-01' AS t")
+    joined = temporal.asof_join(events, states, ["k"], "t", "s", ["v"], same_day=False)
+    assert_rows(joined.groupBy("v").count(), [(1, 500)])
+
+
+def test_interval_join_spreads_a_hot_slot_that_lies_in_one_partition(spark):
+    session, moment = shuffling_session(spark), "TIMESTAMP_NTZ '2024-03-01 08:00'"
+    points = session.range(0, 6000, 1, 1).selectExpr("IF(id % 2 = 0, 8, id) AS k", f"{moment} AS t")
+    spans = session.range(6000).selectExpr("id AS k", f"{moment} AS first", f"{moment} AS last")
+    joined = temporal.interval_join(points, spans, ["k"], "t", "first", "last")
+    assert joined.count() == 6000
+    assert largest_share(joined) < 0.3
+
+
 def test_reversed_and_open_intervals_have_no_days(spark):
     spans = [(day("2024-01-31"), day("2024-02-01")), (day("2024-02-01"), day("2024-01-30")), (day("2024-01-01"), None)]
     days = temporal.expand_days(table(spark, "a date, b date", spans), "a", "b").select("day")

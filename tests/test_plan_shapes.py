@@ -4,13 +4,16 @@ import re
 
 import pytest
 
+from fleetwatt.operators.increments import unseen_in_history
 from fleetwatt.plans.charging import errors, sessions
 from fleetwatt.plans.fleet import chargers
-from fleetwatt.plans.people import attendance
-from fleetwatt.plans.quality import indices
+from fleetwatt.plans.operations import running_times
+from fleetwatt.plans.people import addresses, attendance
+from fleetwatt.plans.quality import code_model, indices
 from fleetwatt.plans.telemetry import activity, frames, latency, route_signs, safety
+from fleetwatt.session import materialize
 from fleetwatt.sources.tables import read_table
-from tests.support import data_folder
+from tests.support import assert_rows, data_folder, largest_share, shuffling_session
 
 
 def plan_of(rows) -> str:
@@ -55,3 +58,34 @@ def test_frame_type_reaches_the_scan(plans):
 def test_no_shuffle_gathers_a_whole_vehicle(plans):
     for name in ("safety", "signs"):
         assert not re.search(r"hashpartitioning\(\w*vehicle#\d+, \d+\)", plans[name]), name
+
+
+def test_a_word_that_every_note_has_is_joined_by_several_tasks(spark):
+    cases = shuffling_session(spark).range(3000).selectExpr("id AS case_id", "'A' AS code", "'la w' || id AS note")
+    evidence = code_model.word_evidence(cases, materialize(code_model.fit_code_model(cases)))
+    assert evidence.count() == 6000
+    assert largest_share(evidence) < 0.3
+
+
+def test_trips_are_not_gathered_by_weekday_or_hour(spark):
+    columns = "string(id % 300) AS route", "'I' AS direction", "7 AS start_hour", "DATE '2024-03-01' AS day"
+    trips = shuffling_session(spark).range(3000).selectExpr(*columns, "60 AS planned_seconds", "90 AS actual_seconds")
+    predicted = running_times.predict_durations(trips, running_times.fit_factors(trips))
+    assert all("route" in keys for keys in re.findall(r"hashpartitioning\((.*)\)", plan_of(predicted)))
+    assert largest_share(predicted) < 0.3
+
+
+def test_missing_addresses_do_not_meet_in_one_task(spark):
+    numbers = shuffling_session(spark).range(3000)
+    coordinates = numbers.selectExpr("string(id) AS address", "1D AS latitude", "1D AS longitude")
+    homes = addresses.locate_homes(numbers.selectExpr("IF(id % 3 = 0, string(id), NULL) AS dir_resi"), coordinates)
+    assert largest_share(homes) < 0.35
+
+
+def test_stored_keys_are_not_shuffled_for_a_small_batch(spark):
+    stored = materialize(spark.range(3_000_000))
+    added = unseen_in_history(spark.range(2_999_998, 3_000_002), stored, ["id"])
+    assert_rows(added, [(3_000_000,), (3_000_001,)])
+    final_plan = added._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert re.search("BroadcastHashJoin.*LeftSemi", final_plan)
+    assert "GreaterThanOrEqual(id,2999998)" in plan_of(added)

@@ -6,8 +6,9 @@ from datetime import timedelta
 import pytest
 
 from fleetwatt.plans.telemetry import activity, daily_run, frames, latency, ridership, route_signs, safety
+from fleetwatt.warehouse.rejects import rejects_of
 from tests.inputs import arrival, at, day, extract, frame
-from tests.support import assert_rows
+from tests.support import assert_rows, largest_share, lose_shuffle_output, shuffling_session
 
 MARCH_1, MARCH_2 = day("2024-03-01"), day("2024-03-02")
 STOP = {"linea": "[40110]: BM701", "sentido_ruta": "BM701-I", "descripcion": "123A45_Plaza", "conductor": "77"}
@@ -65,11 +66,67 @@ def test_daily_run_carries_on_without_activity_and_can_be_repeated(spark, source
     assert_rows(warehouse.read("process_control").select("process", "failed"), [("telemetry_daily_run", False)])
 
 
-def test_ridership_leaves_loaded_days_alone(spark, source, warehouse, folders):
-    def doors(time: str, aboard: int | None) -> dict:
-        counts = {"estimacion_ocupacion_bajan": 1, "estimacion_ocupacion_suben": 2}
-        return frame("EV1", time, estimacion_ocupacion_abordo=aboard, **counts)
+def doors(time: str, aboard: int | None) -> dict:
+    counts = {"estimacion_ocupacion_bajan": 1, "estimacion_ocupacion_suben": 2}
+    return frame("EV1", time, estimacion_ocupacion_abordo=aboard, **counts)
+
+
+@pytest.mark.parametrize("broken", ["activity/20240301_OPB.parquet", "frames/EV1/20240301_b.parquet"])
+def test_a_day_with_an_unreadable_file_waits_for_its_repair(spark, source, warehouse, folders, broken):
+    other_bus = {"id_vehiculo": "Z100002"}
+    for number in (1, 2):
+        source.add("bus_activity", [arrival(f"2024-03-0{number} 08:00", **STOP)], f"activity/2024030{number}_A.parquet")
+    source.add("bus_activity", [], "activity/20240302_idle.parquet")
+    fragment = [arrival("2024-03-01 08:00", codigo_bus="Z10-0002", **STOP)]
+    source.add("bus_activity", fragment, "activity/20240301_OPB.parquet")
+    land_frames(source, "EV1", "20240301", [doors("2024-03-01 08:01", 10)])
+    land_frames(source, "EV1", "20240301_b", [doors("2024-03-01 08:01", 20) | other_bus])
+    land_frames(source, "EV1", "20240302", [doors("2024-03-01 08:02", 60), doors("2024-03-02 08:00", 5)])
+    whole = source.path(broken).read_bytes()
+    source.write(broken, whole[:-20])
+    assert_rows(ridership.stop_ridership(spark, *folders, warehouse.root).select("day"), [(MARCH_2,)])
+
+    source.write(broken, whole)
+    source.write("frames/EV1/20240302.parquet", "garbage that a second look at a loaded file would report")
+    loaded = ridership.stop_ridership(spark, *folders, warehouse.root)
+    assert_rows(loaded.select("day", "mean_aboard"), [(MARCH_1, 30.0), (MARCH_2, 5.0)])
+    assert warehouse.read(rejects_of("frames")).isEmpty()
+
+
+def test_resent_copies_of_one_frame_are_matched_by_several_tasks(spark):
+    session = shuffling_session(spark)
+    raw = [frame("EV10", "2024-03-01 08:01")] * 3000
+    raw += [frame("EV10", "2024-03-01 08:01", vehicle=f"Z2{number}") for number in range(3000)]
+    events = safety.unsafe_events(
+        frames.type_frames(extract(session, "telemetry_frames", raw).coalesce(1)),
+        activity.build_timeline(extract(session, "bus_activity", [arrival("2024-03-01 08:00", **STOP)])),
+    )
+    assert largest_share(events) < 0.3
+    drivers = events.groupBy("driver").count()
+    for _ in range(2):
+        assert_rows(drivers, [(77, 3000), (0, 3000)])
+        lose_shuffle_output(spark)
+
 
+def test_drivers_are_ranked_by_their_bursts(spark, source):
+    drivers = {"08:00": "1", "09:00": "2", "10:00": "3", "11:00": "SIN ASIGNAR"}
+    source.add("bus_activity", [arrival(f"2024-03-01 {time}", conductor=name) for time, name in drivers.items()])
+    speeds = {"08:10:00": 70.4, "08:10:04": 81.5, "08:59:58": 60.0, "09:00:01": 65.0, "11:30:00": 99.0}
+    rows = [frame("ALA3", f"2024-03-01 {time}", velocidad_vehiculo=speed) for time, speed in speeds.items()]
+    rows += [frame("ALA2", "2024-03-01 09:30"), *[frame("EV10", "2024-03-01 10:30")] * 2]
+    source.add("telemetry_frames", rows)
+    expected = [(MARCH_1, 1, 2, 0, 0, 82.0, 1), (MARCH_1, 2, 1, 1, 0, 65.0, 1), (MARCH_1, 3, 0, 0, 2, None, 3)]
+    assert_rows(safety.driver_burst_summary(spark, source.dir), expected)
+
+
+def test_a_day_of_many_rows_compacts_to_one_file(spark, source, folders):
+    for company in "ABCD":
+        rows = [{"codigo_bus": company, "numero_bus": number} for number in range(40_000)]
+        source.add("bus_activity", rows, f"activity/20240301_OP{company}.parquet")
+    assert_rows(activity.activity_compaction(spark, folders[1]), [(MARCH_1, 4, 160_000, 4, 1)])
+
+
+def test_ridership_leaves_loaded_days_alone(spark, source, warehouse, folders):
     for name in ("2024-03-01", "2024-03-02"):
         source.add("bus_activity", [arrival(f"{name} 08:00", **STOP)], f"activity/{name.replace('-', '')}_OPA.parquet")
     land_frames(source, "EV1", "20240301", [doors("2024-03-01 08:01", aboard) for aboard in (10, 21, None)])
