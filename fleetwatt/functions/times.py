@@ -14,8 +14,11 @@ from fleetwatt.functions import ColumnLike, as_column
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 
-# Spanish month abbreviations, January first.
-SPANISH_MONTHS = ("ene", "feb", "mar", "abr", "may", "jun", "jul", "ago", "sep", "oct", "nov", "dic")
+# The months in Spanish, and their abbreviations.
+SPANISH_MONTH_NAMES = tuple(
+    "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre".split()
+)
+SPANISH_MONTHS = tuple(name[:3] for name in SPANISH_MONTH_NAMES)
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _YEAR = r"(?!0000)\d{4}"
@@ -77,8 +80,9 @@ def compact_day(text: ColumnLike) -> Column:
 
 def spanish_month(name: ColumnLike) -> Column:
     """The number of a Spanish month name or abbreviation, in any case."""
-    position = F.array_position(F.lit(list(SPANISH_MONTHS)), F.lower(F.substring(name, 1, 3)))
-    return F.nullif(position, F.lit(0)).cast("int")
+    spelled = F.lower(F.btrim(name, F.lit(" .")))
+    position = F.array_position(F.lit([*SPANISH_MONTHS, *SPANISH_MONTH_NAMES]), spelled)
+    return ((F.nullif(position, F.lit(0)) - 1) % 12 + 1).cast("int")
 
 
 def spanish_day(text: ColumnLike) -> Column:
@@ -119,12 +123,12 @@ def twelve_hour_seconds(text: ColumnLike) -> Column:
 
 
 def span_seconds(text: ColumnLike) -> Column:
-    """Read the duration ``P[nD]T[nH][nM][nS]`` as seconds."""
+    """Read the duration ``P[nD]T[nH][nM][nS]`` as seconds. Parts of thousands of years fit no date and are null."""
     seconds = F.lit(0)
     for unit, length in (("D", SECONDS_PER_DAY), ("H", SECONDS_PER_HOUR), ("M", 60), ("S", 1)):
         count = F.concat(F.lit("0"), F.regexp_extract(text, rf"(\d+){unit}", 1))
         seconds += count.try_cast("bigint") * length
-    return _shaped(text, r"P(\d{1,6}D)?T(\d{1,7}H)?(\d{1,9}M)?(\d{1,10}S)?", seconds)
+    return _shaped(text, r"P(0*\d{1,6}D)?T(0*\d{1,7}H)?(0*\d{1,9}M)?(0*\d{1,11}S)?", seconds)
 
 
 def date_key(day: ColumnLike) -> Column:

@@ -4,15 +4,17 @@ from fleetwatt.plans.charging import availability, battery, custom_rules, effici
 from fleetwatt.plans.energy import billing, indicators, meters, prices, substations
 from fleetwatt.plans.extracts import database, plain
 from fleetwatt.plans.fares import archives, demand, reach
-from fleetwatt.plans.finance import cash, fixed_assets, ledgers, reporting
+from fleetwatt.plans.finance import cash, fixed_assets, ledgers, reporting, statements
 from fleetwatt.plans.maintenance import (
     assets,
+    budgets,
     costs,
     downtime,
     oil,
     procurement,
     roster,
     stock,
+    tire_workshop,
     tires,
     warranty,
     work_orders,
@@ -20,9 +22,10 @@ from fleetwatt.plans.maintenance import (
 from fleetwatt.plans.maintenance.daily_run import maintenance_daily_run
 from fleetwatt.plans.monitoring import audit, control, integrity, schedule
 from fleetwatt.plans.operations import accidents, incidents, running_times, schedules, trips
-from fleetwatt.plans.people import addresses, attendance, payroll, workforce
+from fleetwatt.plans.people import absence_rates, addresses, attendance, dispatch_absences, payroll, workforce
 from fleetwatt.plans.people.cases import disciplinary_cases, work_accidents_load
 from fleetwatt.plans.quality import breakdowns, cases, code_model, exports, indices, infractions, scorecard
+from fleetwatt.plans.quality.daily_run import quality_daily_run
 from fleetwatt.plans.telemetry import activity, frames, latency, ridership, route_signs, safety
 from fleetwatt.plans.telemetry.daily_run import telemetry_daily_run
 from fleetwatt.streaming import chargers, fares, polls, telemetry
@@ -82,8 +85,10 @@ JOBS = {
         billing.energy_accrual,
         substations.substation_consumption,
         indicators.macro_indicators_load,
+        indicators.price_report_series,
     ),
     "Service quality": (
+        quality_daily_run,
         exports.latest_case_exports,
         cases.case_stage_merge,
         breakdowns.breakdown_details,
@@ -104,15 +109,18 @@ JOBS = {
         work_orders.work_order_costs,
         costs.work_order_tree_costs,
         costs.vehicle_cost_per_km,
+        budgets.fleet_budget_variance,
         stock.stock_usage,
         stock.stock_reservations,
         stock.inventory_snapshot,
         procurement.purchase_request_status,
         procurement.procurement_lead_times,
+        procurement.vendor_delivery_performance,
         downtime.fleet_downtime,
         tires.tire_records_load,
         tires.tire_durability,
         tires.tire_renewal,
+        tire_workshop.tire_workshop_load,
         oil.oil_analysis,
         warranty.warranty_claims,
         roster.shift_roster,
@@ -124,7 +132,9 @@ JOBS = {
         workforce.current_licences,
         addresses.address_geocodes,
         attendance.attendance_ledger,
+        absence_rates.workforce_absence_rates,
         attendance.absence_history,
+        dispatch_absences.driver_absences_load,
         payroll.overtime_lines,
         payroll.vacation_liability,
         disciplinary_cases,
@@ -135,6 +145,7 @@ JOBS = {
         ledgers.ledger_dimensions,
         reporting.report_mappings,
         reporting.ledger_facts,
+        statements.financial_statements,
         cash.cash_budget,
         fixed_assets.fixed_asset_consolidation,
     ),

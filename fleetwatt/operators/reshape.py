@@ -1,6 +1,6 @@
 """Moving between nested, wide and long layouts."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -32,11 +32,12 @@ def entries(rows: DataFrame, records: ColumnLike, *keep: ColumnLike, position: s
     return exploded.where("_entry IS NOT NULL").select("*", "_entry.*").drop("_entry", "_position")
 
 
-def transpose(report: DataFrame, keys: list[str], label: str, labels: list[str]) -> DataFrame:
-    """Turn a report's labelled rows into columns, giving one row per key and former column."""
-    cells = [name for name in report.columns if name not in (*keys, label)]
-    as_text = report.where(F.col(label).isin(labels)).select(
-        *keys, label, *(F.col(f"`{name}`").cast("string") for name in cells)
-    )
-    long = as_text.unpivot([*keys, label], None, "_column", "_cell")
-    return long.groupBy(*keys, "_column").pivot(label, labels).agg(F.max("_cell")).drop("_column")
+def transpose(cells: DataFrame, keys: Sequence[str], header: str) -> DataFrame:
+    """Turn the labelled rows of reports into series, by giving each cell the ``heading`` of its column.
+
+    ``cells`` has the ``keys`` of a report, the ``label`` of a row, a ``column`` and its ``text``. The
+    row labelled ``header`` may stand anywhere. Cells in a column without a heading are left out.
+    """
+    is_header = F.col("label") == header
+    headings = cells.where(is_header).groupBy(*keys, "column").agg(F.min("text").alias("heading"))
+    return cells.where(~is_header).join(headings, [*keys, "column"])

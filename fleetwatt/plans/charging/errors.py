@@ -5,14 +5,16 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwatt.functions.text import null_if, squish
 from fleetwatt.functions.times import elapsed_seconds
 from fleetwatt.operators.ordering import keep_first
 from fleetwatt.operators.sessions import summarize_sessions
 from fleetwatt.operators.skew import balanced_join
 from fleetwatt.plans.fleet import chargers
+from fleetwatt.session import materialize
 from fleetwatt.settings import DEFAULT_AS_OF
 from fleetwatt.sources.tables import read_table
-from fleetwatt.warehouse import TableSpec, Warehouse
+from fleetwatt.warehouse import Table, TableSpec, Warehouse
 
 # A charger repeats a fault's message until it is fixed. A longer silence than this ends the incident.
 INCIDENT_GAP_SECONDS = 3600
@@ -80,9 +82,16 @@ def group_incidents(log: DataFrame, gap_seconds: int = INCIDENT_GAP_SECONDS) ->
 
 
 def explain_incidents(incidents: DataFrame, fault_codes: DataFrame) -> DataFrame:
-    """Add the ``severity`` and ``action`` that the maker's list gives for each incident's ``vendor_code``."""
-    listed = keep_first(fault_codes.select("vendor_code", "severity", "action"), ["vendor_code"], ["severity"])
-    return incidents.join(listed, "vendor_code", "left")
+    """Add the ``severity`` and ``action`` that the maker's list gives for each incident's ``vendor_code``.
+
+    Both sides write 0 for a message without a code. Unlisted codes and blank texts give null.
+    """
+    listed = fault_codes.select(
+        F.col("code").alias("vendor_code"),
+        null_if(squish("severity"), "").alias("severity"),
+        null_if(squish("suggested_action"), "").alias("action"),
+    )
+    return balanced_join(incidents, keep_first(listed, ["vendor_code"], ["severity"]), ["vendor_code"], "left")
 
 
 def with_charger_details(errors: DataFrame, assets: DataFrame) -> DataFrame:
@@ -90,12 +99,12 @@ def with_charger_details(errors: DataFrame, assets: DataFrame) -> DataFrame:
     return balanced_join(errors, chargers(assets), ["charger"], "left")
 
 
-def _update_log(warehouse: Warehouse, source_dir: str, end: date | None) -> DataFrame:
+def _update_log(warehouse: Warehouse, source_dir: str, end: date | None) -> Table:
     with warehouse.load(ERROR_LOG) as log:
         errors, assets = (read_table(warehouse.spark, source_dir, name) for name in ("charger_errors", "assets"))
         lacking = ~F.col("day").isin(sorted(log.days())) & (F.col("day") <= (end or date.max))
         log.append(with_charger_details(type_errors(errors).where(lacking), assets))
-    return log.read()
+    return log
 
 
 def charger_error_log(
@@ -106,7 +115,7 @@ def charger_error_log(
     A logged day is never rewritten. If the extract reaches into a day that is still running, name
     the last complete one as ``end``.
     """
-    log = _update_log(Warehouse(spark, warehouse_dir), source_dir, end)
+    log = _update_log(Warehouse(spark, warehouse_dir), source_dir, end).read()
     return log.select("id", "day", "occurred_at", "connector", "vendor_code", "description", "company", "canopy")
 
 
@@ -121,27 +130,29 @@ def charger_incidents(
 ) -> DataFrame:
     """Bring the error log up to ``end``, and add the incidents that began before the day preceding ``as_of``.
 
-    Later ones may still be growing, and a published incident is never revised. With ``start``, only
-    incidents from that day on are looked for, and older days of the log are not read.
+    Later ones may still be growing, and a published incident is never revised. Only incidents from
+    ``start`` on are looked for, and older days of the log are not read. By default that is the day of
+    the newest stored incident, or an earlier day that the log has gained since.
     """
     warehouse = Warehouse(spark, warehouse_dir, "charger_incidents")
     log = _update_log(warehouse, source_dir, end)
-    began_on = F.col("started_at").cast("date")
+    messages, began_on = log.read(), F.col("started_at").cast("date")
     wanted = began_on < as_of - timedelta(days=1)
-    if start:
-        # The day before shows whether the first messages merely continue an older incident.
-        log, wanted = log.where(F.col("day") >= start - timedelta(days=1)), wanted & (began_on >= start)
     with warehouse.load(CHARGER_INCIDENTS) as table:
-        table.append_new_keys(group_incidents(log).where(wanted), [*FAULT_KEY, "started_at"])
+        if not start:
+            newest = table.read().agg(F.max(began_on)).first()[0]
+            start, table.batch = newest and min({newest, *log.days(after_version=table.batch)}), log.version
+        if start:
+            # The day before shows whether the first messages merely continue an older incident.
+            messages, wanted = messages.where(F.col("day") >= F.lit(start) - 1), wanted & (began_on >= start)
+        table.append_new_keys(group_incidents(messages).where(wanted), [*FAULT_KEY, "started_at"])
     return table.read()
 
 
-def charger_fault_actions(
-    spark: SparkSession, source_dir: str, fault_codes: DataFrame, warehouse_dir: str | None = None
-) -> DataFrame:
+def charger_fault_actions(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the technicians' list of all incidents, ongoing ones too, with severity and suggested action."""
     with Warehouse(spark, warehouse_dir).load(FAULT_ACTIONS) as table:
         errors, assets = (read_table(spark, source_dir, name) for name in ("charger_errors", "assets"))
-        incidents = group_incidents(with_charger_details(type_errors(errors), assets))
-        table.replace(explain_incidents(incidents, fault_codes))
+        incidents = materialize(group_incidents(with_charger_details(type_errors(errors), assets)))
+        table.replace(explain_incidents(incidents, read_table(spark, source_dir, "charger_fault_codes")))
     return table.read()

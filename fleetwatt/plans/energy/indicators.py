@@ -2,17 +2,18 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwatt.functions.numbers import comma_decimal, plain_number
-from fleetwatt.functions.times import spanish_month
+from fleetwatt.functions.times import compact_day, spanish_month
 from fleetwatt.operators.ordering import keep_first
-from fleetwatt.operators.reshape import stack, transpose
+from fleetwatt.operators.reshape import entries, stack, transpose
 from fleetwatt.plans.energy.prices import published_day
+from fleetwatt.plans.workbook_loads import WorkbookFeed, load_workbooks
 from fleetwatt.settings import DEFAULT_AS_OF
 from fleetwatt.sources.tables import read_table
-from fleetwatt.warehouse import TableSpec, Warehouse
+from fleetwatt.warehouse import Table, TableSpec, Warehouse
 
 # Exchange rate, indexed unit of account, interbank rate and consumer price index.
 CATEGORIES = ("TRM", "UVR", "IBR", "IPC")
@@ -21,6 +22,11 @@ CATEGORIES = ("TRM", "UVR", "IBR", "IPC")
 REPORT_MONTHS = "Mes"
 REPORT_VALUES = "Total IPC"
 
+# A report's file name starts with the day of its pull and the year that it covers.
+PRICE_REPORTS = WorkbookFeed("price_report", "Reporte")
+_REPORT_NAME = r"/(\d{8})_(\d{4})[^/]*\z"
+
+PRICE_SERIES = TableSpec("price_report_series", "pulled_on date, label string, month date, value double", day="month")
 MACRO_INDICATORS = TableSpec("macro_indicators", "category string, day date, value double, loaded_on date", day="day")
 
 
@@ -42,17 +48,61 @@ def published_indicators(published: DataFrame) -> DataFrame:
     )
 
 
+def _by_month(cells: DataFrame, keys: list[str], year: Column) -> DataFrame:
+    """The cells of reports that stand under the name of a month, each with that ``month``."""
+    month = F.when(year > 0, F.make_date(year, spanish_month("heading"), F.lit(1)))
+    return transpose(cells, keys, REPORT_MONTHS).withColumn("month", month).where("month IS NOT NULL")
+
+
 def reported_price_index(report: DataFrame, year: int, loaded_on: date) -> DataFrame:
     """The consumer price index from a report with labels in its first column and a year's months across."""
-    months = transpose(report, [], report.columns[0], [REPORT_MONTHS, REPORT_VALUES])
+    label, *others = (report[name].cast("string") for name in report.columns)
+    cells = report.select(F.trim(label).alias("label"), F.posexplode(F.array(*others)).alias("column", "text"))
+    months = _by_month(cells, [], F.lit(year)).where(F.col("label") == REPORT_VALUES)
     return months.select(
         F.lit("IPC").alias("category"),
-        F.make_date(F.lit(year), spanish_month(F.trim(REPORT_MONTHS)), F.lit(1)).alias("day"),
-        F.coalesce(plain_number(REPORT_VALUES), comma_decimal(REPORT_VALUES)).alias("value"),
+        F.col("month").alias("day"),
+        F.coalesce(plain_number("text"), comma_decimal("text")).alias("value"),
         F.lit(loaded_on).alias("loaded_on"),
     ).dropna()
 
 
+def reported_series(reports: DataFrame) -> DataFrame:
+    """One row per pull, label and month whose cell holds a number, from workbooks read as forms."""
+    row = Window.partitionBy("file_path", F.regexp_extract("name", r"\d+", 0))
+    cells = (
+        entries(reports, "cells", "file_path")
+        .withColumn("column", F.regexp_extract("name", "[A-Z]+", 0))
+        .withColumn("label", F.max(F.when(F.col("column") == "A", F.trim("text"))).over(row))
+    )
+    pulled_on, year = (F.regexp_extract("file_path", _REPORT_NAME, group) for group in (1, 2))
+    return (
+        _by_month(cells, ["file_path"], year.try_cast("int"))
+        .where("number IS NOT NULL")
+        .groupBy(compact_day(pulled_on).alias("pulled_on"), "label", "month")
+        .agg(F.max("number").alias("value"))
+    )
+
+
+def _add_unseen_days(table: Table, values: DataFrame) -> None:
+    key = ["category", "day"]
+    table.append_new_keys(keep_first(values, key, ["loaded_on", -F.col("value")]), key)
+
+
+def price_report_series(spark: SparkSession, reports_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Turn workbook reports with months across into one dated series per labelled row.
+
+    The reports are the feed ``price_report``, named ``<yyyyMMdd>_<year>.xlsx``. The consumer price
+    index's new months are also added to the indicators, where a revision changes nothing.
+    """
+    warehouse = Warehouse(spark, warehouse_dir, "price_report_series")
+    series = load_workbooks(warehouse, reports_dir, PRICE_REPORTS, PRICE_SERIES, reported_series)
+    with warehouse.load(MACRO_INDICATORS) as table:
+        index = series.where(F.col("label") == REPORT_VALUES).withColumnRenamed("pulled_on", "loaded_on")
+        _add_unseen_days(table, index.selectExpr("'IPC' AS category", "month AS day", "value", "loaded_on"))
+    return series
+
+
 def macro_indicators_load(
     spark: SparkSession,
     source_dir: str,
@@ -74,6 +124,5 @@ def macro_indicators_load(
         present = {category for (category,) in values.select("category").distinct().collect()}
         if missing := [category for category in CATEGORIES if category not in present]:
             raise EmptySource(f"No values for {', '.join(missing)}")
-        key = ["category", "day"]
-        table.append_new_keys(keep_first(values, key, ["loaded_on", -F.col("value")]), key)
+        _add_unseen_days(table, values)
     return table.read()

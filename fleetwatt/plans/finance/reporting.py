@@ -31,14 +31,19 @@ BUDGET_LINES = TableSpec("budget_lines", f"{_LINE_COLUMNS}, budget double", day=
 def copy_to_companies(sheets: DataFrame, companies: Mapping[str, Sequence[int]] = SHEET_COMPANIES) -> DataFrame:
     """Each mapping line once for every company that uses its sheet."""
     users = decode("sheet", {sheet: F.lit(list(numbers)) for sheet, numbers in companies.items()})
-    return sheets.select(F.explode(users).alias("company"), "account", "centre", "report_line")
+    return sheets.withColumn("company", F.explode(users)).drop("sheet")
 
 
-def _mark_by_centre(rows: DataFrame, mappings: DataFrame) -> DataFrame:
-    """Add ``by_centre``, true for accounts that any mapping line splits by cost centre, and the ``report_key``."""
-    split = mappings.where("centre IS NOT NULL").select(*ACCOUNT_KEY).distinct().withColumn("by_centre", F.lit(True))
+def split_accounts(sheets: DataFrame) -> DataFrame:
+    """The accounts that any mapping line splits by cost centre. They are stored, so that Spark knows how few."""
+    split = copy_to_companies(sheets).where("centre IS NOT NULL").select(*ACCOUNT_KEY).distinct()
+    return materialize(split.withColumn("by_centre", F.lit(True)))
+
+
+def _mark_by_centre(rows: DataFrame, split: DataFrame) -> DataFrame:
+    """Add ``by_centre``, true for the :func:`split_accounts`, and the ``report_key``."""
     return (
-        rows.join(materialize(split), ACCOUNT_KEY, "left")
+        rows.join(split, ACCOUNT_KEY, "left")
         .withColumns({"by_centre": is_true(F.col("by_centre")), "centre": F.when(F.col("by_centre"), F.col("centre"))})
         .withColumn("report_key", joined_key(*ACCOUNT_KEY, "centre"))
     )
@@ -46,24 +51,24 @@ def _mark_by_centre(rows: DataFrame, mappings: DataFrame) -> DataFrame:
 
 def company_mappings(sheets: DataFrame) -> DataFrame:
     """The distinct mapping lines of every company, with ``by_centre`` and their ``report_key``."""
-    mappings = copy_to_companies(sheets)
-    return _mark_by_centre(mappings.distinct(), mappings)
+    mappings = copy_to_companies(sheets).select(*ACCOUNT_KEY, "centre", "report_line")
+    return _mark_by_centre(mappings.distinct(), split_accounts(sheets))
 
 
 def _complete_lines(lines: DataFrame) -> DataFrame:
     return with_group_company(lines).withColumn("month", month_of("day")).dropna(subset=[*_LINE_KEY, "amount"])
 
 
-def keyed_journal(journal: DataFrame, sheets: DataFrame) -> DataFrame:
+def keyed_journal(journal: DataFrame, split: DataFrame) -> DataFrame:
     """Journal lines under their report key. Equal lines are separate postings and all stay."""
-    lines = _mark_by_centre(_complete_lines(journal), copy_to_companies(sheets))
+    lines = _mark_by_centre(_complete_lines(journal), split)
     return lines.selectExpr("*", "IF(is_credit, NULL, amount) AS debit", "IF(is_credit, amount, NULL) AS credit")
 
 
-def keyed_budget(budget: DataFrame, sheets: DataFrame) -> DataFrame:
+def keyed_budget(budget: DataFrame, split: DataFrame) -> DataFrame:
     """Budget lines under their report key. Equal lines of a month count once."""
     lines = _complete_lines(budget).selectExpr(*_LINE_KEY, "amount AS budget").distinct()
-    return _mark_by_centre(lines, copy_to_companies(sheets))
+    return _mark_by_centre(lines, split)
 
 
 def budget_against_actuals(journal: DataFrame, budget: DataFrame) -> DataFrame:
@@ -91,7 +96,9 @@ def ledger_facts(
     also ``is_credit``. ``sheets`` are those of ``report_mappings``.
     """
     warehouse = Warehouse(spark, warehouse_dir, "ledger_facts")
+    with warehouse.logging_failure(JOURNAL_LINES.name, BUDGET_LINES.name):
+        split = split_accounts(sheets)
     warehouse.replace_all(
-        {JOURNAL_LINES: lambda: keyed_journal(journal, sheets), BUDGET_LINES: lambda: keyed_budget(budget, sheets)}
+        {JOURNAL_LINES: lambda: keyed_journal(journal, split), BUDGET_LINES: lambda: keyed_budget(budget, split)}
     )
     return budget_against_actuals(warehouse.read(JOURNAL_LINES), warehouse.read(BUDGET_LINES))

@@ -82,22 +82,28 @@ def meter_readings(assets: DataFrame, as_of: date) -> DataFrame:
 def latest_meters(assets: DataFrame) -> DataFrame:
     """Per asset and meter: its last reading, the use entered over its life, and its daily average.
 
-    The first reading's use lies before the period that the readings span, so the average leaves it out.
+    Every entry's use counts towards the life, also one that lacks a date or a reading. The average is
+    over the dated entries, and leaves out the first one's use, which lies before the period they span.
     """
-    readings = entries(assets, "readings", "assetnum").dropna(subset=["metername", "readingdate", "reading"])
-    entry = F.struct("readingdate", "reading", "delta")
-    meters = readings.groupBy("assetnum", F.col("metername").alias("meter")).agg(
-        F.count("*").alias("readings"),
-        exact_sum("delta").alias("life_to_date"),
-        F.min(entry).alias("first"),
-        F.max(entry).alias("last"),
+    is_dated = F.col("readingdate").isNotNull()
+    meters = (
+        entries(assets, "readings", "assetnum")
+        .groupBy("assetnum", F.col("metername").alias("meter"))
+        .agg(
+            F.count("*").alias("readings"),
+            exact_sum("delta").alias("life_to_date"),
+            exact_sum(F.when(is_dated, F.col("delta"))).alias("dated_use"),
+            F.min(F.when(is_dated, F.struct("readingdate", "delta"))).alias("first"),
+            F.max("readingdate").alias("last_entry_at"),
+            F.max(F.when(is_dated & F.col("reading").isNotNull(), F.struct("readingdate", "reading"))).alias("last"),
+        )
     )
-    days = F.datediff(F.col("last.readingdate").cast("date"), F.col("first.readingdate").cast("date"))
+    days = F.datediff(F.col("last_entry_at").cast("date"), F.col("first.readingdate").cast("date"))
     return meters.withColumns(
         {
             "last_read_at": F.col("last.readingdate"),
             "last_reading": F.col("last.reading"),
-            "daily_average": F.try_divide(F.expr("life_to_date - coalesce(first.delta, 0)"), days),
+            "daily_average": F.try_divide(F.expr("dated_use - coalesce(first.delta, 0)"), days),
         }
     )
 

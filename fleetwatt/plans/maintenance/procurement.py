@@ -3,10 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatt.functions.numbers import exact_sum
+from fleetwatt.functions.numbers import exact_difference, exact_sum
+from fleetwatt.functions.rules import decode
+from fleetwatt.functions.times import month_of
+from fleetwatt.operators.ordering import keep_last
+from fleetwatt.operators.reshape import entries
+from fleetwatt.operators.robust import exact_median
 from fleetwatt.operators.skew import balanced_join
+from fleetwatt.session import materialize
+from fleetwatt.sources.tables import read_table
 from fleetwatt.warehouse import TableSpec, Warehouse
 
+# Kinds of goods movement, and the status of a cancelled order.
+RECEIPT, RETURN = "RECIBO", "DEVOLVER"
+CANCELLED = "CAN"
+
+# Every revision of an order repeats its lines under new ids. These two stay the same.
+_ORDER_LINE = ["ponum", "polinenum"]
+
 GOODS_RECEIPTS = TableSpec(
     "goods_receipts",
     """purchase bigint, item bigint, quantity double, received_on date, ordered_on date, requester string,
@@ -15,32 +29,103 @@ GOODS_RECEIPTS = TableSpec(
 )
 PURCHASE_REQUESTS = TableSpec(
     "purchase_request_status",
-    """request bigint, item bigint, issued_on date, status string, requested double, ordered double,
+    """request bigint, item string, issued_on date, status string, requested double, ordered double,
     received double, progress string""",
     day="issued_on",
 )
+VENDOR_PERFORMANCE = TableSpec(
+    "vendor_delivery_performance",
+    """vendor string, month date, receipts bigint, purchases bigint, spend double, median_lead_days double,
+    on_time_share double, rejected_share double""",
+    day="month",
+)
+
 
+def standing_order_lines(order_lines: DataFrame) -> DataFrame:
+    """Per order line: the quantity ``ordered`` in its latest revision, and that ``received`` under any.
 
-def request_progress(requests: DataFrame, request_lines: DataFrame, order_lines: DataFrame) -> DataFrame:
+    Rejected and returned goods do not count as received, and a repeated movement counts once. A
+    cancelled line has ordered nothing, and is left out unless goods were kept.
+    """
+    accepted = exact_difference(F.coalesce("quantity", F.lit(0.0)), F.coalesce("rejectqty", F.lit(0.0)))
+    received = (
+        entries(order_lines, "receipts", *_ORDER_LINE)
+        .distinct()
+        .groupBy(*_ORDER_LINE)
+        .agg(exact_sum(decode("issuetype", {RECEIPT: accepted, RETURN: -F.abs("quantity")})).alias("received"))
+    )
+    revisions = order_lines.select(*_ORDER_LINE, "revisionnum", "polineid", "status", "orderqty")
+    cancelled = F.col("status").eqNullSafe(CANCELLED)
+    return (
+        keep_last(revisions, _ORDER_LINE, ["revisionnum", "polineid"])
+        .join(received, _ORDER_LINE, "left")
+        .where(~cancelled | (F.col("received") > 0))
+        .select(*_ORDER_LINE, F.when(~cancelled, F.col("orderqty")).alias("ordered"), "received")
+    )
+
+
+def request_progress(request_lines: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Per request and item: how much was asked for, ordered and received, and how far that has got.
 
-    Both kinds of line are totalled before they meet, so an item on many lines is never paired up.
+    A request line may name an order line of any revision. An order line that answers several lines
+    of one request counts once for it.
     """
     key = ["request", "item"]
-    bought = order_lines.groupBy(*key).agg(*(exact_sum(name).alias(name) for name in ("ordered", "received")))
+    asked = request_lines.withColumnsRenamed({"prnum": "request", "itemnum": "item"})
+    named = asked.select(*key, "polineid").dropna()
+    answers = balanced_join(named, order_lines.select("polineid", *_ORDER_LINE), ["polineid"], "inner")
+    answers = materialize(answers.drop("polineid").distinct())
+    bought = (
+        balanced_join(answers, standing_order_lines(order_lines), _ORDER_LINE, "inner")
+        .groupBy(*key)
+        .agg(*(exact_sum(name).alias(name) for name in ("ordered", "received")))
+    )
     progress = F.expr(
         """CASE WHEN ordered IS NULL THEN 'not ordered' WHEN received <= 0 THEN 'ordered'
             WHEN received < requested THEN 'partly received' ELSE 'received' END"""
     )
     return (
-        request_lines.groupBy(*key)
-        .agg(exact_sum("requested").alias("requested"))
+        asked.groupBy(*key)
+        .agg(
+            exact_sum("orderqty").alias("requested"),
+            F.min("issuedate").alias("issued_on"),
+            F.min_by("status", "prlineid").alias("status"),
+        )
         .join(bought, key, "left")
-        .join(requests, "request", "left")
         .withColumn("progress", progress)
     )
 
 
+def vendor_months(order_lines: DataFrame) -> DataFrame:
+    """Per vendor and month of receipt: volume, spend, median lead time, punctuality and rejected goods.
+
+    Receipts without a vendor form a group of their own, and a line's repeated movements count once.
+    """
+    received_on = F.col("actualdate").cast("date")
+    receipts = materialize(
+        entries(order_lines, "receipts", "polineid", "ponum", "vendor", "orderdate", "requireddate")
+        .where((F.col("issuetype") == RECEIPT) & received_on.isNotNull())
+        .distinct()
+        .select(
+            F.struct("vendor", month_of(received_on).alias("month")).alias("key"),
+            F.datediff(received_on, F.col("orderdate").cast("date")).alias("lead_days"),
+            (received_on <= F.col("requireddate").cast("date")).cast("int").alias("on_time"),
+            *("ponum", "quantity", "rejectqty", "linecost"),
+        )
+    )
+    totals = receipts.groupBy("key").agg(
+        F.count("*").alias("receipts"),
+        F.count_distinct("ponum").alias("purchases"),
+        exact_sum("linecost").alias("spend"),
+        F.avg("on_time").alias("on_time_share"),
+        *(exact_sum(name).alias(name) for name in ("quantity", "rejectqty")),
+    )
+    medians = exact_median(receipts, ["key"], "lead_days", "median_lead_days")
+    return totals.join(medians, "key", "left").selectExpr(
+        "key.*", "*", "IF(quantity > 0, rejectqty / quantity, NULL) AS rejected_share"
+    )
+
+
 def receipt_times(receipts: DataFrame, purchases: DataFrame, requesters: DataFrame) -> DataFrame:
     """Every receipt with the days since it was ordered and since it was required."""
     named = purchases.join(requesters, "requester_id", "left")
@@ -67,19 +152,16 @@ def procurement_lead_times(
     return table.read()
 
 
-def purchase_request_status(
-    spark: SparkSession,
-    requests: DataFrame,
-    request_lines: DataFrame,
-    order_lines: DataFrame,
-    warehouse_dir: str | None = None,
-) -> DataFrame:
-    """Reload how far each requested item has got.
-
-    * ``requests``: per ``request``, its ``issued_on`` and ``status``.
-    * ``request_lines``: ``request``, ``item`` and the ``requested`` quantity.
-    * ``order_lines``: the ``request`` and ``item`` they answer, with ``ordered`` and ``received``.
-    """
+def purchase_request_status(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Reload how far each requested item has got, following it through order revisions to its receipts."""
     with Warehouse(spark, warehouse_dir).load(PURCHASE_REQUESTS) as table:
-        table.replace(request_progress(requests, request_lines, order_lines))
+        lines = (read_table(spark, source_dir, name) for name in ("purchase_request_lines", "purchase_order_lines"))
+        table.replace(request_progress(*lines))
+    return table.read()
+
+
+def vendor_delivery_performance(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Rate each vendor month by month on spend, lead time, punctuality and rejected goods."""
+    with Warehouse(spark, warehouse_dir).load(VENDOR_PERFORMANCE) as table:
+        table.replace(vendor_months(read_table(spark, source_dir, "purchase_order_lines")))
     return table.read()

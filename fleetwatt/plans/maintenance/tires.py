@@ -1,6 +1,8 @@
 """Tires: where they were mounted and how far they ran."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwatt.functions.numbers import number_list, round_ratio
@@ -9,6 +11,7 @@ from fleetwatt.functions.times import date_key, iso_day, iso_time, month_of
 from fleetwatt.operators.ordering import with_previous
 from fleetwatt.operators.skew import balanced_join
 from fleetwatt.session import materialize
+from fleetwatt.settings import DEFAULT_AS_OF
 from fleetwatt.sources.responses import json_records, read_feed
 from fleetwatt.warehouse import TableSpec, Warehouse
 
@@ -102,18 +105,38 @@ def distance_by_axle(moves: DataFrame, tires: DataFrame) -> DataFrame:
     return per_tire.withColumn("steer_share", F.coalesce(round_ratio("steer_km", "total_km", 4), F.lit(0.0)))
 
 
-def retreaded_share(moves: DataFrame) -> DataFrame:
-    """Per month: the tires seen, the percentage past their first life, and its change since the month before."""
-    months = materialize(
+def retreaded_share(moves: DataFrame, tires: DataFrame, last_day: date) -> DataFrame:
+    """Per month up to ``last_day``: the tires in use, the percentage past their first life, and its change.
+
+    A tire is in use from the month of its first record through the month in which it is scrapped, and
+    retreaded from its first record with a later life. Only those changes are totalled, so what is put
+    in order is one row per month.
+    """
+    month = month_of("inspected_at")
+    scrapped = tires.groupBy("tire").agg(F.add_months(month_of(F.min("scrapped_on")), 1).alias("gone"))
+    changes = materialize(
         moves.dropna(subset=["tire", "inspected_at"])
-        .groupBy(month_of("inspected_at").alias("month"), "tire")
-        .agg(F.max("life").alias("life"))
+        .groupBy("tire")
+        .agg(F.min(month).alias("mounted"), F.min(F.when(F.col("life") > 0, month)).alias("renewed"))
+        .join(scrapped, "tire", "left")
+        .selectExpr(
+            """stack(4, mounted, 1, 0, IF(gone < mounted, mounted, gone), -1, 0,
+                renewed, 0, 1, IF(gone < renewed, renewed, IF(renewed IS NULL, NULL, gone)), 0, -1)
+                AS (month, tires, retreaded)"""
+        )
+        .where("month IS NOT NULL")
         .groupBy("month")
-        .agg(F.count("*").alias("tires"), F.count_if(F.col("life") > 0).alias("retreaded"))
-        .withColumn("retreaded_pct", F.expr("100 * retreaded / tires"))
+        .agg(*(F.sum(name).alias(name) for name in ("tires", "retreaded")))
+    )
+    first, last, in_order = F.min("month"), F.lit(last_day), Window.orderBy("month")
+    months = changes.select(F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL '1' MONTH"))).alias("all"))
+    return (
+        months.select(F.explode("all").alias("month"))
+        .join(changes, "month", "left")
+        .withColumns({name: F.sum(name).over(in_order) for name in ("tires", "retreaded")})
+        .withColumn("retreaded_pct", F.expr("try_divide(100 * retreaded, tires)"))
+        .withColumn("change_pct", F.col("retreaded_pct") - F.lag("retreaded_pct").over(in_order))
     )
-    before = months.selectExpr("add_months(month, 1) AS month", "retreaded_pct AS pct_before")
-    return months.join(before, "month", "left").withColumn("change_pct", F.expr("retreaded_pct - pct_before"))
 
 
 def tire_records_load(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -138,8 +161,12 @@ def tire_durability(spark: SparkSession, source_dir: str, warehouse_dir: str | N
     return table.read()
 
 
-def tire_renewal(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def tire_renewal(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Rebuild the monthly share of retreaded tires among those in use."""
     with Warehouse(spark, warehouse_dir).load(TIRE_RENEWAL) as table:
-        table.replace(retreaded_share(tire_moves(read_feed(spark, source_dir, "tire_moves"))))
+        moves = tire_moves(read_feed(spark, source_dir, "tire_moves"))
+        register = tire_register(read_feed(spark, source_dir, "tires"))
+        table.replace(retreaded_share(moves, register, as_of - timedelta(days=1)))
     return table.read()

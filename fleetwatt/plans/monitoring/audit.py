@@ -12,7 +12,7 @@ from fleetwatt.operators.increments import missing_days
 from fleetwatt.operators.reshape import stack
 from fleetwatt.plans.fares.demand import SYSTEMS
 from fleetwatt.settings import DEFAULT_AS_OF
-from fleetwatt.sources.tables import SCHEMAS, parameter_table, read_table, table_path
+from fleetwatt.sources.tables import parameter_table, read_table, table_path
 from fleetwatt.warehouse import TableSpec, Warehouse
 
 # The day from which each source is expected to have rows.
@@ -25,6 +25,22 @@ FIRST_DAYS = {
     "charger_errors": date(2023, 12, 1),
 }
 
+# The extracts whose growth is tracked unless the caller names others.
+MEASURED_EXTRACTS = (
+    "telemetry_frames",
+    "bus_activity",
+    "trip_details",
+    "fare_taps",
+    "charge_transactions",
+    "charger_errors",
+    "quality_cases",
+    "assets",
+    "work_orders",
+    "employees",
+    "market_series",
+    "landed_files",
+)
+
 SIZE_HISTORY = TableSpec(
     "table_size_history",
     "measured_on date, table_name string, row_count bigint, files bigint, bytes bigint, size_rank int",
@@ -58,7 +74,7 @@ def table_sizes(
     warehouse_dir: str | None = None,
     *,
     as_of: date = DEFAULT_AS_OF,
-    names: Collection[str] = tuple(SCHEMAS),
+    names: Collection[str] = MEASURED_EXTRACTS,
 ) -> DataFrame:
     """Measure the extracts and add the figures to the size history, replacing any of the same date."""
     with Warehouse(spark, warehouse_dir, "table_sizes").load(SIZE_HISTORY) as history:

@@ -9,18 +9,24 @@ WITH uses (link, target, value) AS (
     UNION ALL SELECT 'work_orders.assetnum', 'asset', assetnum FROM work_orders
     UNION ALL SELECT 'work_orders.parent', 'work order', parent::TEXT FROM work_orders
 ), known (kind, name) AS (
-    SELECT 'bus', regexp_replace(description, '\D', '', 'g') FROM assets WHERE assettype = 'FLOTA'
+    SELECT 'bus', nullif(regexp_replace(description, '\D', '', 'g'), '') FROM assets WHERE assettype = 'FLOTA'
     UNION ALL SELECT 'charger', assetnum FROM assets WHERE assettype = 'CARGADOR'
     UNION ALL SELECT 'asset', assetnum FROM assets
     UNION ALL SELECT 'employee', cod_inte FROM employees
     UNION ALL SELECT 'work order', wonum::TEXT FROM work_orders
 ), keyed AS (
-    SELECT *, if(target = 'bus', nullif(regexp_replace(value, '\D', '', 'g'), ''), value) AS key FROM uses
+    SELECT *, CASE link
+        WHEN 'telemetry_frames.id_vehiculo' THEN if(value LIKE 'Z%', value[2:], NULL)
+        WHEN 'bus_activity.codigo_bus' THEN if(replace(value, '-', '') LIKE 'Z%', replace(value, '-', '')[2:], NULL)
+        WHEN 'trip_details.vehiculo' THEN regexp_replace(value, '\D', '', 'g')
+        ELSE value
+    END AS key
+    FROM uses
 ), matched AS (
     SELECT *, (SELECT count(*) FROM known WHERE kind = target AND name = key) AS matches FROM keyed
 )
-SELECT link, target, count(matches) AS row_count, row_count - count(key) AS missing,
-    count(key) FILTER (matches = 0) AS dangling, count(*) FILTER (matches > 1) AS ambiguous
+SELECT link, target, count(matches) AS row_count, row_count - count(value) AS missing,
+    count(value) FILTER (matches = 0) AS dangling, count(*) FILTER (matches > 1) AS ambiguous
 FROM (VALUES
     ('telemetry_frames.id_vehiculo', 'bus'), ('bus_activity.codigo_bus', 'bus'), ('bus_activity.conductor', 'employee'),
     ('trip_details.vehiculo', 'bus'), ('fare_taps.id_vehiculo', 'bus'), ('charge_transactions.charge_box_name', 'charger'),

@@ -1,5 +1,8 @@
 """Whether the sources arrived whole and fit together."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,20 +13,53 @@ from fleetwatt.plans.fleet import buses, chargers
 from fleetwatt.sources.responses import is_json, is_xml
 from fleetwatt.sources.tables import read_table
 
-# The links between extracts: the extract, its column, and what the column names.
+# Frames name a bus by this letter and its number.
+UNIT_PREFIX = "Z"
+
+# A comma that is followed by a space is taken for prose, as in an error text.
+_FIELD_SEPARATOR = r"[;\t]|,(?! )"
+
+
+class Link(NamedTuple):
+    """A column of an extract that names a ``target``, and the ``key`` that jobs make of it to join on."""
+
+    extract: str
+    column: str
+    target: str
+    key: Callable[[Column], Column] = lambda value: value
+
+
+def _unit_number(unit: Column) -> Column:
+    """Telemetry jobs compare whole ids, so only the exact prefix followed by the number names a bus."""
+    return F.when(unit.startswith(UNIT_PREFIX), F.substr(unit, F.lit(len(UNIT_PREFIX) + 1)))
+
+
 LINKS = (
-    ("telemetry_frames", "id_vehiculo", "bus"),
-    ("bus_activity", "codigo_bus", "bus"),
-    ("bus_activity", "conductor", "employee"),
-    ("trip_details", "vehiculo", "bus"),
-    ("fare_taps", "id_vehiculo", "bus"),
-    ("charge_transactions", "charge_box_name", "charger"),
-    ("charger_errors", "charge_box_alias", "charger"),
-    ("work_orders", "assetnum", "asset"),
-    ("work_orders", "parent", "work order"),
+    Link("telemetry_frames", "id_vehiculo", "bus", _unit_number),
+    Link("bus_activity", "codigo_bus", "bus", lambda code: _unit_number(F.replace(code, F.lit("-")))),
+    Link("bus_activity", "conductor", "employee"),
+    Link("trip_details", "vehiculo", "bus", digits),
+    Link("fare_taps", "id_vehiculo", "bus"),
+    Link("charge_transactions", "charge_box_name", "charger"),
+    Link("charger_errors", "charge_box_alias", "charger"),
+    Link("work_orders", "assetnum", "asset"),
+    Link("work_orders", "parent", "work order"),
 )
 
 
+def _is_whole_table() -> Column:
+    """Whether the body has separated fields, is no error page, and ends with a line break or a full line."""
+    body = F.col("body")
+    first, last = (F.regexp_count(F.substring_index(body, "\n", end), F.lit(_FIELD_SEPARATOR)) for end in (1, -1))
+    ends_well = body.endswith("\n") | (last >= F.greatest(first, F.lit(1)))
+    return body.rlike(_FIELD_SEPARATOR) & ~body.rlike(r"\A\s*[<{]") & ends_well
+
+
+def _is_whole_page() -> Column:
+    """Whether the body runs to its closing tag and is not titled with an HTTP error status."""
+    return F.col("body").rlike(r"(?i)</html\s*>") & ~F.col("body").rlike(r"(?i)<title>\s*(error )?[45]\d\d\b")
+
+
 def _is_whole() -> Column:
     extension = F.substring_index("file_path", ".", -1)
     # A ZIP file, as a workbook is, ends with a record that starts with these four bytes.
@@ -32,6 +68,8 @@ def _is_whole() -> Column:
         F.when(extension == "json", is_json())
         .when(extension == "xml", is_xml())
         .when(extension.isin("xlsx", "zip"), has_zip_end)
+        .when(extension.isin("html", "htm"), _is_whole_page())
+        .when(extension == "csv", _is_whole_table())
         .otherwise(F.col("body") != "")
     )
 
@@ -47,15 +85,16 @@ def download_outcomes(files: DataFrame) -> DataFrame:
 
 
 def check_link(children: DataFrame, parents: DataFrame) -> DataFrame:
-    """Count all child rows, and those whose key is null, names no parent, or names several.
+    """Count all child rows, and those whose value is null, names no parent, or names several.
 
-    ``children`` has the number of ``rows`` per ``key``, and ``parents`` one ``key`` per row.
+    ``children`` has the number of ``rows`` per ``value`` as delivered and the ``key`` made of it;
+    ``parents`` has one ``key`` per row. A value of which no key can be made names no parent.
     """
     matches = parents.groupBy("key").agg(F.count("*").alias("matches"))
     return children.join(matches, "key", "left").selectExpr(
         "coalesce(sum(`rows`), 0) AS row_count",
-        "coalesce(sum(`rows`) FILTER (WHERE key IS NULL), 0) AS missing",
-        "coalesce(sum(`rows`) FILTER (WHERE key IS NOT NULL AND matches IS NULL), 0) AS dangling",
+        "coalesce(sum(`rows`) FILTER (WHERE value IS NULL), 0) AS missing",
+        "coalesce(sum(`rows`) FILTER (WHERE value IS NOT NULL AND matches IS NULL), 0) AS dangling",
         "coalesce(sum(`rows`) FILTER (WHERE matches > 1), 0) AS ambiguous",
     )
 
@@ -76,10 +115,9 @@ def foreign_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         "work order": read_table(spark, source_dir, "work_orders").select("wonum"),
     }
     checks = []
-    for extract, column, target in LINKS:
-        keys = read_table(spark, source_dir, extract).groupBy(F.col(column).alias("key")).count()
-        # Every system writes bus numbers its own way; they agree in the digits.
-        children = keys.select(digits("key") if target == "bus" else "key", "count").toDF("key", "rows")
+    for extract, column, target, key in LINKS:
+        values = read_table(spark, source_dir, extract).groupBy(column).count().toDF("value", "rows")
+        children = values.withColumn("key", key(F.col("value")))
         labels = F.lit(f"{extract}.{column}").alias("link"), F.lit(target).alias("target")
         checks.append(check_link(children, targets[target].toDF("key")).select(*labels, "*"))
     return stack(checks)

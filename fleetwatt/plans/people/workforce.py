@@ -1,6 +1,7 @@
 """Who works here. An employee's row holds all their child records, so none of them needs a join."""
 
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -62,7 +63,7 @@ EMPLOYEE_DIMENSION = TableSpec(
 WORKFORCE_PROFILE = TableSpec(
     "workforce_profile",
     """cod_empl bigint, nro_cont int, cod_empr string, fec_cont date, age int, generation string,
-    tenure_months int, tenure_band string, near_pension boolean""",
+    tenure_months int, tenure_band string, near_pension boolean, age_range string""",
     day="fec_cont",
 )
 EMPLOYEE_DEPENDANTS = TableSpec(
@@ -78,6 +79,14 @@ def _age(born: str, as_of: date) -> Column:
     return as_of.year - F.year(born)
 
 
+def age_range(born: str, as_of: date) -> Column:
+    """The ages that a person's generation reaches in the year of ``as_of``, as the personnel reports label them."""
+    years = [first_after for first_after, _ in GENERATIONS]
+    other = f"Mayor de {as_of.year - years[-1] + 1}"
+    ranges = [(after, f" {as_of.year - after + 1}-{as_of.year - first}") for first, after in pairwise(years)]
+    return F.coalesce(band(F.year(born), [(years[0], other), *ranges], other), F.lit(other))
+
+
 def _without_project_staff(employees: DataFrame) -> DataFrame:
     on_project = F.exists("contracts", lambda contract: contract["cod_ccos"].isin(*PROJECT_CENTRES))
     return employees.where(~is_true(on_project))
@@ -99,7 +108,8 @@ def contract_rows(employees: DataFrame, coordinates: DataFrame, as_of: date) ->
         names = F.filter("funds", lambda entry: entry["tip_enti"] == kind)["nom_enti"]
         return F.trim(F.array_max(names)).alias(kind.lower())
 
-    people = locate_homes(employees, coordinates).select(
+    details = employees.select("cod_empl", "nom_empl", "ape_empl", "fec_naci", "dir_resi", "funds", "contracts")
+    people = locate_homes(details, coordinates).select(
         "cod_empl",
         title_case(F.concat("nom_empl", F.lit(" "), "ape_empl")).alias("name"),
         _age("fec_naci", as_of).alias("age"),
@@ -121,7 +131,7 @@ def contract_rows(employees: DataFrame, coordinates: DataFrame, as_of: date) ->
 
 
 def demographics(employees: DataFrame, as_of: date) -> DataFrame:
-    """Per distinct contract: age, generation, tenure and whether the pension is near."""
+    """Per distinct contract: age, generation, age range, tenure and whether the pension is near."""
     contracts = entries(_without_project_staff(employees), "contracts", "cod_empl", "fec_naci", "sex_empl")
     generation = band(F.year("fec_naci"), GENERATIONS, OTHER_GENERATION)
     return (
@@ -131,6 +141,7 @@ def demographics(employees: DataFrame, as_of: date) -> DataFrame:
         .withColumns(
             {
                 "generation": F.coalesce(generation, F.lit(OTHER_GENERATION)),
+                "age_range": age_range("fec_naci", as_of),
                 "tenure_band": band("tenure_months", TENURE_BANDS, LONG_TENURE),
                 "near_pension": is_true(F.col("age") >= decode("sex_empl", NEAR_PENSION_AGE)),
             }
@@ -175,10 +186,13 @@ def employee_dimension(
 def workforce_profile(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Reload the profile of the workforce by generation, tenure and nearness to pension."""
+    """Reload the profile of the workforce by generation, tenure and nearness to pension.
+
+    The stored rows also hold the generation's age range.
+    """
     with Warehouse(spark, warehouse_dir).load(WORKFORCE_PROFILE) as table:
         table.replace(demographics(read_table(spark, source_dir, "employees"), as_of))
-    return table.read()
+    return table.read().drop("age_range")
 
 
 def employee_dependants(

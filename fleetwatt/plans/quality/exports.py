@@ -1,10 +1,12 @@
 """The folder of downloaded case exports, named ``<family>_<stage>_<yyyyMMdd>.csv``."""
 
-from datetime import date
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwatt.functions.times import compact_day
 from fleetwatt.operators.conform import column_types, filled_columns
 from fleetwatt.plans.quality.cases import FAMILIES, STAGES
 from fleetwatt.session import materialize
@@ -21,26 +23,35 @@ _SUMMARY_COLUMNS = """family string, stage int, exported_on date, row_count bigi
 EXPORT_PROBLEMS = TableSpec("case_export_problems", "family string, stage int, problem string, exported_on date")
 
 
-def read_latest_exports(spark: SparkSession, exports_dir: str) -> DataFrame:
-    """The lines of each family's and stage's newest export, in the layout of the ``quality_cases`` extract.
+def export_files(spark: SparkSession, exports_dir: str) -> list[str]:
+    """The files of the folder that are named like exports."""
+    return [path for path in list_files(spark, exports_dir, ".csv") if re.fullmatch(EXPORT_NAME, file_name(path))]
+
+
+def read_exports(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The lines of some exports, in the layout of the ``quality_cases`` extract.
 
-    Older files are not opened. The name supplies family, stage and export day, unless a line states its own.
+    The name supplies family, stage and export day, unless a line states its own.
     """
-    newest = latest_files(list_files(spark, exports_dir, ".csv"), EXPORT_NAME)
-    names = [
-        (name := file_name(volumes[0]), family, int(stage), date.fromisoformat(name.removesuffix(".csv")[-8:]))
-        for (family, stage), volumes in newest.items()
-    ]
-    paths = [path for volumes in newest.values() for path in volumes]
-    from_name = {"familia": "family", "etapa": "stage", "exportado": "day"}
+    parts = F.split("file_name", "_")
+    from_name = {
+        "familia": F.array_join(F.slice(parts, 1, F.size(parts) - 2), "_"),
+        "etapa": F.element_at(parts, -2).try_cast("int"),
+        "exportado": compact_day(F.substring("file_name", -len("yyyyMMdd.csv"), 8)),
+    }
     return (
         read_delimited(spark, paths, _LINE_COLUMNS, separator=";")
-        .join(parameter_table(spark, "file_name string, family string, stage int, day date", names), "file_name")
         .withColumns({column: F.coalesce(column, part) for column, part in from_name.items()})
         .select(*column_types(_LINE_COLUMNS))
     )
 
 
+def read_latest_exports(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """The lines of each family's and stage's newest export. Older files are not opened."""
+    newest = latest_files(export_files(spark, exports_dir), EXPORT_NAME)
+    return read_exports(spark, [path for volumes in newest.values() for path in volumes])
+
+
 def describe_exports(lines: DataFrame) -> DataFrame:
     """Per export: its rows, its cases, the columns that hold anything, and whether it is of the latest day."""
     exports = lines.groupBy("familia", "etapa", "exportado").agg(

@@ -1,6 +1,6 @@
 """From cases to each company's six monthly quality indices."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,24 +50,31 @@ SYSTEM_TERMS = (
 _ONBOARD_TOTALS = ["trv", "tev", "trs", "tes", "ecp", "ep", "vr", "me", "te", "ttr", "expected_videos"]
 
 
-def _scored(cases: DataFrame, excluded_days: Collection[date]) -> DataFrame:
+def on_valid_days(cases: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
+    """The cases that occurred on a ``day`` of the calendar; without one, on any but the :data:`EXCLUDED_DAYS`."""
+    day = F.col("occurred_at").cast("date")
+    if calendar is None:
+        return cases.where(~day.isin(*EXCLUDED_DAYS))
+    return cases.join(calendar.selectExpr("CAST(day AS date) AS valid_day"), day == F.col("valid_day"), "left_semi")
+
+
+def _scored(cases: DataFrame) -> DataFrame:
     """The cases that count, with their month. A trip counts whatever its status."""
     return (
         cases.dropna(subset=["company", "occurred_at"])
-        .where(~F.col("occurred_at").cast("date").isin(list(excluded_days)))
         .where((F.col("family") == COMPLIANCE) | (F.col("status") != OVERTURNED))
         .withColumn("month", month_of("occurred_at"))
     )
 
 
-def service_totals(cases: DataFrame, excluded_days: Collection[date] = EXCLUDED_DAYS) -> DataFrame:
+def service_totals(cases: DataFrame) -> DataFrame:
     """Trips, kilometres, punctuality, breakdowns, penalty points and accidents per month and company.
 
     Each family has columns of its own, so one aggregation totals all four.
     """
     planned = (F.col("family") == COMPLIANCE) & ~is_true(F.col("outcome").isin(*UNPLANNED_OUTCOMES))
     return (
-        _scored(cases.where(F.col("family").isin(*SERVICE_FAMILIES)), excluded_days)
+        _scored(cases.where(F.col("family").isin(*SERVICE_FAMILIES)))
         .groupBy(*MONTH_KEY)
         .agg(
             F.count_if(planned).alias("planned_trips"),
@@ -90,7 +97,7 @@ def _ratio(delivered: str, expected: str) -> Column:
     return F.coalesce(F.try_divide(delivered, expected), infinite)
 
 
-def onboard_totals(cases: DataFrame, excluded_days: Collection[date] = EXCLUDED_DAYS) -> DataFrame:
+def onboard_totals(cases: DataFrame) -> DataFrame:
     """The plausible on-board measurements per month and company.
 
     A case is about the measurement of its first flag. Delivering more than was expected is a
@@ -110,7 +117,7 @@ def onboard_totals(cases: DataFrame, excluded_days: Collection[date] = EXCLUDED_
         "te": upkeep & too_high,
     }
     return (
-        _scored(cases.where(F.col("family") == ONBOARD_SYSTEMS), excluded_days)
+        _scored(cases.where(F.col("family") == ONBOARD_SYSTEMS))
         .fillna(0, ONBOARD_MEASURES)
         .withColumn("subject", F.coalesce(*(F.when(F.col(flag) == 1, flag) for flag in ONBOARD_FLAGS)))
         .withColumn("expected_videos", F.expr("2L * cc * pe"))
@@ -155,12 +162,12 @@ def monthly_indices(
 
 def scorecard_inputs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total the trips, kilometres, breakdowns, infractions and accidents of each company and month."""
-    return service_totals(read_cases(spark, source_dir, *SERVICE_FAMILIES))
+    return service_totals(on_valid_days(read_cases(spark, source_dir, *SERVICE_FAMILIES)))
 
 
 def onboard_system_inputs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total what the buses' on-board systems delivered, and should have, per company and month."""
-    return onboard_totals(read_cases(spark, source_dir, ONBOARD_SYSTEMS))
+    return onboard_totals(on_valid_days(read_cases(spark, source_dir, ONBOARD_SYSTEMS)))
 
 
 def quality_indices(spark: SparkSession, source_dir: str) -> DataFrame:

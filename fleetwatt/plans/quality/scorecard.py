@@ -5,13 +5,14 @@ tables with ``valid_from`` and ``valid_to``, where null is open. The values belo
 """
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatt.operators.temporal import effective_lookup
 from fleetwatt.plans.quality.cases import FINAL_CASES, OPEN_CASES, merge_exports
-from fleetwatt.plans.quality.indices import MONTH_KEY, monthly_indices, onboard_totals, service_totals
+from fleetwatt.plans.quality.indices import MONTH_KEY, monthly_indices, on_valid_days, onboard_totals, service_totals
 from fleetwatt.sources.tables import parameter_table, read_table
 from fleetwatt.warehouse import TableSpec, Warehouse
 
@@ -60,11 +61,8 @@ GRADES = [
 SURVEY_COLUMNS = "month date, survey double"
 SURVEYS = [(date(2023, 12, 1), 0.83)]
 
-SERVICE_SCORECARD = TableSpec(
-    "service_scorecard",
-    f"month date, company string, {', '.join(f'{name} double' for name in INDICATORS)}, total double, grade string",
-    day="month",
-)
+SCORE_COLUMNS = f"{', '.join(f'{name} double' for name in INDICATORS)}, total double, grade string"
+SERVICE_SCORECARD = TableSpec("service_scorecard", f"month date, company string, {SCORE_COLUMNS}", day="month")
 SCORECARD_THRESHOLDS = TableSpec(
     "scorecard_thresholds",
     """month date, company string, indicator string, value double, standard double, critical double,
@@ -82,8 +80,13 @@ def _score() -> Column:
 
 
 def score_indices(indices: DataFrame, surveys: DataFrame, thresholds: DataFrame, weights: DataFrame) -> DataFrame:
-    """One row per month, company and indicator, with the thresholds and weight in force and the score."""
-    values = indices.join(surveys, "month", "left").unpivot(MONTH_KEY, list(INDICATORS), "indicator", "value")
+    """One row per month, company and indicator, with the thresholds and weight in force and the score.
+
+    Survey results are per month, and per company too if ``surveys`` has that column.
+    """
+    surveyed = [name for name in MONTH_KEY if name in surveys.columns]
+    results = surveys.groupBy(*surveyed).agg(F.avg(F.col("survey").cast("double")).alias("survey"))
+    values = indices.join(results, surveyed, "left").unpivot(MONTH_KEY, list(INDICATORS), "indicator", "value")
     for parameters in (thresholds, weights):
         values = effective_lookup(values, parameters, ["indicator"], "month")
     return values.withColumn("score", _score())
@@ -107,6 +110,33 @@ def grade_months(scores: DataFrame, grades: DataFrame) -> DataFrame:
     )
 
 
+class Criteria(NamedTuple):
+    """The tables by which a month is judged. Those left None take the defaults of this module."""
+
+    thresholds: DataFrame | None = None
+    weights: DataFrame | None = None
+    grades: DataFrame | None = None
+    surveys: DataFrame | None = None
+
+
+def grade_cases(warehouse: Warehouse, cases: DataFrame, criteria: Criteria) -> DataFrame:
+    """The monthly scores, total and grade that some cases earn. The detail goes to ``scorecard_thresholds``."""
+
+    def given_or(table: DataFrame | None, columns: str, rows: list) -> DataFrame:
+        return parameter_table(warehouse.spark, columns, rows) if table is None else table
+
+    with warehouse.load(SCORECARD_THRESHOLDS) as scores:
+        scores.replace(
+            score_indices(
+                monthly_indices(service_totals(cases), onboard_totals(cases)),
+                given_or(criteria.surveys, SURVEY_COLUMNS, SURVEYS),
+                given_or(criteria.thresholds, THRESHOLD_COLUMNS, THRESHOLDS),
+                given_or(criteria.weights, WEIGHT_COLUMNS, WEIGHTS),
+            )
+        )
+    return grade_months(scores.read(), given_or(criteria.grades, GRADE_COLUMNS, GRADES))
+
+
 def service_scorecard(
     spark: SparkSession,
     source_dir: str,
@@ -116,28 +146,17 @@ def service_scorecard(
     weights: DataFrame | None = None,
     grades: DataFrame | None = None,
     surveys: DataFrame | None = None,
+    calendar: DataFrame | None = None,
 ) -> DataFrame:
     """Merge the case exports and rebuild every company's monthly scores, total and grade.
 
-    ``scorecard_thresholds`` shows for each score the index, thresholds and weight behind it.
+    ``calendar`` lists each ``day`` that is scored. ``scorecard_thresholds`` shows for each score the
+    index, thresholds and weight behind it.
     """
-
-    def given_or(table: DataFrame | None, columns: str, rows: list) -> DataFrame:
-        return parameter_table(spark, columns, rows) if table is None else table
-
     warehouse = Warehouse(spark, warehouse_dir, "service_scorecard")
     with warehouse.logging_failure(FINAL_CASES.name, OPEN_CASES.name):
         exports = read_table(spark, source_dir, "quality_cases")
-    cases = merge_exports(warehouse, exports)
-    with warehouse.load(SCORECARD_THRESHOLDS) as scores:
-        scores.replace(
-            score_indices(
-                monthly_indices(service_totals(cases), onboard_totals(cases)),
-                given_or(surveys, SURVEY_COLUMNS, SURVEYS),
-                given_or(thresholds, THRESHOLD_COLUMNS, THRESHOLDS),
-                given_or(weights, WEIGHT_COLUMNS, WEIGHTS),
-            )
-        )
+    cases = on_valid_days(merge_exports(warehouse, exports), calendar)
     with warehouse.load(SERVICE_SCORECARD) as table:
-        table.replace(grade_months(scores.read(), given_or(grades, GRADE_COLUMNS, GRADES)))
+        table.replace(grade_cases(warehouse, cases, Criteria(thresholds, weights, grades, surveys)))
     return table.read()

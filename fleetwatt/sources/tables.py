@@ -74,6 +74,21 @@ SCHEMAS = {
     "market_series": "serie string, fecha string, pulled_on date, valor string, "
     + ", ".join(f"{name} double" for name in HOUR_COLUMNS),
     "landed_files": "file_path string, feed string, site string, fetched_at timestamp_ntz, body string, content binary",
+    "charger_fault_codes": """
+        code bigint, severity string, ocpp_error_code string, details string, suggested_action string""",
+    "purchase_request_lines": """
+        prlineid bigint, prnum bigint, siteid string, prlinenum int, itemnum string, storeloc string,
+        orderqty double, unitcost double, polineid bigint, status string, issuedate timestamp_ntz,
+        requireddate timestamp_ntz, area string, requestedby string""",
+    "purchase_order_lines": """
+        polineid bigint, ponum bigint, revisionnum int, polinenum int, siteid string, itemnum string,
+        storeloc string, orderqty double, unitcost double, receiptscomplete int, status string, vendor string,
+        orderdate timestamp_ntz, requireddate timestamp_ntz,
+        receipts array<struct<matrectransid: bigint, issuetype: string, actualdate: timestamp_ntz,
+            quantity: double, rejectqty: double, linecost: double>>""",
+    "fleet_budget": """
+        hoja string, mes string, empresa string, tipologia string, patio string, ctdad_bus int,
+        kilometros bigint, rubro string, presupuesto bigint""",
 }
 
 

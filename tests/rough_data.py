@@ -25,10 +25,17 @@ NEVER_NULL = {
     "employees": ("cod_empl",),
     "market_series": ("pulled_on", "serie"),
     "landed_files": ("file_path", "feed", "fetched_at"),
+    "charger_fault_codes": ("code",),
+    "purchase_request_lines": ("prlineid",),
+    "purchase_order_lines": ("polineid",),
+    "fleet_budget": ("hoja",),
 }
 # Those of them that are no keys and so may hold odd text.
 FREE_TEXT = ("tipo_trama", "fragmento", "archivo", "sistema", "familia", "serie")
-UNIQUE_FIRST_COLUMN = ("quality_cases", "assets", "work_orders", "employees", "landed_files")
+UNIQUE_FIRST_COLUMN = (
+    *("quality_cases", "assets", "work_orders", "employees", "landed_files"),
+    *("charger_fault_codes", "purchase_request_lines", "purchase_order_lines"),
+)
 # Tables in which rows that agree in the never-null columns are exact copies.
 COPIES_ONLY = ("charge_transactions", "charger_errors")
 ODD_TEXTS = ("", " ", " {} ", "{}\n", 'a;"b",\r\nc', "ñ/É\\%20+*", "_{}", "{}9")

@@ -4,8 +4,9 @@ import json
 import random
 import statistics
 from datetime import timedelta
+from pathlib import Path
 
-from fleetwatt.plans.charging import battery, custom_rules, efficiency, errors, night, readings, sessions
+from fleetwatt.plans.charging import availability, battery, custom_rules, efficiency, errors, night, readings, sessions
 from fleetwatt.sources.tables import parameter_table
 from tests.inputs import at, bus, charge_poll, day, extract, response
 from tests.support import assert_rows
@@ -169,3 +170,57 @@ def test_charger_profiles_from_pandas_functions(spark, source):
     source.add("charger_errors", [*messages, error(9, "2024-03-01", charge_box_alias="CH2"), {"id": "untimed"}])
     expected = [("CH1", 2, 100.0, 40.0, 80.0, 2, 3), ("CH2", None, None, None, None, 1, 1)]
     assert_rows(custom_rules.caller_function_jobs(spark, source.dir), expected)
+
+
+def test_incidents_resume_from_the_stored_ones_and_take_in_backfilled_days(spark, source, warehouse):
+    source.add("assets", [])
+    source.add("charger_errors", [error(1, "2024-03-10 08:00"), error(2, "2024-03-20 08:00")])
+    errors.charger_incidents(spark, source.dir, warehouse.root)
+    source.add("charger_errors", [error(3, "2024-03-15 08:00"), error(4, "2024-03-25 08:00")])
+    errors.charger_error_log(spark, source.dir, warehouse.root)
+    for file in Path(warehouse.root).glob("charger_error_log/*/day=2024-03-10/*.parquet"):
+        file.write_text("made-up garbage that would fail a read")
+    stored = errors.charger_incidents(spark, source.dir, warehouse.root)
+    assert_rows(stored.selectExpr("day(started_at)"), [(10,), (15,), (20,), (25,)])
+
+
+def test_faults_are_explained_from_the_makers_list(spark, source):
+    source.add("assets", [{"assetnum": "CH1", "assettype": "CARGADOR", "siteid": "OPA"}])
+    listed = [(0, "Warning", " "), (314, " Error", "Unplug,\nthen wait"), (9, "Error", "Never sent")]
+    source.add("charger_fault_codes", [{"code": c, "severity": s, "suggested_action": a} for c, s, a in listed])
+    sent = {"01 08:00": 314, "01 08:30": 7, "02 08:00": None, "31 23:59": 7}
+    source.add("charger_errors", [error(n, f"2024-03-{t}", vendor_error_code=sent[t]) for n, t in enumerate(sent)])
+    actions = errors.charger_fault_actions(spark, source.dir).drop(*errors.FAULT_KEY, "started_at")
+    expected = [(1800, "OPA", 314, "Error", "Unplug, then wait"), (0, "OPA", 0, "Warning", None)]
+    assert_rows(actions, [*expected, (0, "OPA", 7, None, None)])
+
+
+def test_availability_comes_from_the_last_snapshot_of_the_hour(spark, source):
+    def poll(time: str, name: str, *units: tuple) -> dict:
+        fields = "unit_name", "total_chargers", "available_chargers", "total_connectors", "available_connectors"
+        snapshots = {f"fuunkpi{n}": dict(zip(fields, unit, strict=True)) for n, unit in enumerate(units, 1)}
+        return response("connectors", {"fuunkpis": snapshots}, f"2024-03-01 {time}", name=name)
+
+    source.land(
+        poll("08:00", "z", ("U", 8, 8, 16, 16), (None, 1, 1, 1, 1)),
+        poll("08:30", "a", ("U", 8, 7, 16, 16), ("V", 0, 0, 4, None)),
+        poll("08:30", "b", ("U", 8, 6, 16, 16), ("U", 8, 2, 16, 12)),
+    )
+    hours = availability.charger_availability(spark, source.dir)
+    expected = [("U", 8, 2, None, 25.0, 75.0), ("V", 8, 0, None, None, None)]
+    columns = "unit", "hour", "available_chargers", "error_connectors", "charger_pct", "connector_pct"
+    assert_rows(hours.select(*columns), expected)
+
+
+def test_a_month_far_from_its_class_is_no_inlier(spark, source):
+    # The rates are 1, 1.1, 1.2 and 5, so the median is 1.15 and the median deviation 0.1.
+    energy = {"A": 50, "B": 55, "C": 60, "D": 250}
+    meter = [odometer(f"2024-03-0{t}", reading=km) for t, km in (("1 09:00", 5.0), ("1 23:00", 9.0), ("2", 109.0))]
+    source.add("assets", [bus(plate, readings=meter) for plate in energy] + [bus("E")])
+    days = [(plate, number) for plate in [*energy, "E"] for number in (1, 2)]
+    rows = [session(n, f"2024-03-0{d}T20:00", moduleid=p, total_value=energy.get(p)) for n, (p, d) in enumerate(days)]
+    source.add("charge_transactions", rows)
+    expected = [("E", 0.0, None, None, None, False)] * 2
+    for plate, kwh in energy.items():
+        expected += [(plate, float(kwh), *meter, kwh / 50, plate != "D") for meter in ((9.0, None), (109.0, 100.0))]
+    assert_rows(efficiency.vehicle_efficiency(spark, source.dir).drop("day", "bus_class"), expected)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetwatt.plans.energy import billing, indicators, meters, prices, substations
 from fleetwatt.sources.tables import parameter_table
-from tests.inputs import day, response
+from tests.inputs import day, grid, response, workbook
 from tests.support import assert_rows
 
 
@@ -97,3 +97,35 @@ def test_substation_jumps_are_dropped_and_exports_convert_once(spark, source, wa
         hours = substations.substation_consumption(spark, source.dir, warehouse.root)
         assert_rows(hours.select("hour", "kwh"), [(0, 600.0), (1, 1500.0), (3, 0.0)])
     assert warehouse.read("substation_readings").count() == 8
+
+
+def test_converted_exports_are_not_opened_again_and_huge_readings_count_as_jumps(spark, source, warehouse):
+    def export(name: str, *values: str) -> None:
+        line = "{}/03/2024;1:0{}:00 a. m.;T:SE 1:M;01 - Energia Activa en demanda;{};MWh\n"
+        lines = "".join(line.format(name, minute, mwh) for minute, mwh in enumerate(values))
+        source.write(f"substation/{name} [a].csv", lines.encode("utf-16-le"))
+
+    session = spark.newSession()
+    export("01", "1", "9" * 30, "2", "2.5")
+    substations.substation_consumption(session, source.dir, warehouse.root)
+    export("02", "1", "2")
+    # Spark now refuses to open the first export, which is the longer one.
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", source.path("substation/02 [a].csv").stat().st_size)
+    hours = substations.substation_consumption(session, source.dir, warehouse.root)
+    assert_rows(hours.selectExpr("day(day)", "kwh"), [(1, 500.0), (2, 1000.0)])
+
+
+def test_reports_with_months_across_become_series(spark, source, warehouse):
+    def land(name: str, rows: list[list]) -> None:
+        source.write(f"price_report/{name}.xlsx", workbook({"Reporte": grid(rows)}))
+
+    months = ["Mes", "Enero", "Diciembre", "Acumulado", "Margen"]
+    land("20240105_2023", [["Total IPC", 8.35, "n.d.", 8.35, 1], months, ["ipp", None, 170, 170]])
+    indicators.price_report_series(spark, source.dir, warehouse.root)
+    land("20240205_2023", [months, ["Total IPC", 8.4, 9.28, 17.68]])
+    january, december, first, second = map(day, ("2023-01-01", "2023-12-01", "2024-01-05", "2024-02-05"))
+    expected = [(first, "Total IPC", january, 8.35), (first, "ipp", december, 170.0)]
+    expected += [(second, "Total IPC", january, 8.4), (second, "Total IPC", december, 9.28)]
+    for _ in range(2):
+        assert_rows(indicators.price_report_series(spark, source.dir, warehouse.root), expected)
+    assert_rows(warehouse.read("macro_indicators"), [("IPC", january, 8.35, first), ("IPC", december, 9.28, second)])

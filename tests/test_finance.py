@@ -1,6 +1,6 @@
 """Ledger consolidation."""
 
-from fleetwatt.plans.finance import cash, fixed_assets, ledgers, reporting
+from fleetwatt.plans.finance import cash, fixed_assets, ledgers, reporting, statements
 from fleetwatt.sources.tables import parameter_table
 from tests.inputs import day
 from tests.support import assert_rows
@@ -55,3 +55,33 @@ def test_movements_belong_to_their_own_ledger(spark):
     movements = parameter_table(spark, "ledger int, asset int, day date, amount double", rows)
     totals = fixed_assets.fixed_asset_consolidation(spark, ledgers.stack_ledgers(register, register), movements)
     assert_rows(totals, [(1, 1, 2, 42, 100.0, 2, 5.0), (2, 1, 4, 42, 100.0, 0, 0.0)])
+
+
+def test_every_posting_counts_once_in_each_statement(spark, warehouse):
+    april = day("2024-04-01")
+    postings = [(1, 5, 7, MARCH, 10.0, False)] * 2
+    postings += [(1, 5, 8, day("2024-04-30"), 3.0, True), (1, 5, 7, None, 9.0, True)]
+    journal = "company int, account int, concept int, day date, amount double, is_credit boolean"
+    companies = spark.sql("VALUES (1, 1, 'Uno'), (2, 2, 'Cuatro') t(ledger, company, name)")
+    lines = statements.financial_statements(
+        spark,
+        ledgers.stack_ledgers(*(parameter_table(spark, journal, p) for p in (postings, [(2, 5, 7, MARCH, 1.0, None)]))),
+        companies,
+        spark.sql("VALUES (1, 1, 7, 'Fares'), (1, 1, 8, 'Sundry') t(ledger, company, concept, name)"),
+        spark.sql("VALUES ('operating', 5, 'Cash'), ('operating', 5, 'Till') t(sheet, account, report_line)"),
+        spark.sql("VALUES ('operating', 7, 'In'), ('provisioning', 7, 'Rent') t(sheet, concept, report_line)"),
+        warehouse.root,
+    )
+    expected = [
+        ("balance", 1, "Cash", MARCH, "Uno", 20.0, 0.0, 20.0),
+        ("balance", 1, "Cash", april, "Uno", 0.0, 3.0, 17.0),
+        ("balance", 4, None, MARCH, "Cuatro", 1.0, 0.0, 1.0),
+        ("cash_flow", 1, "In", MARCH, "Uno", 20.0, 0.0, 20.0),
+        ("cash_flow", 1, None, april, "Uno", 0.0, 3.0, -3.0),
+        ("cash_flow", 4, "Rent", MARCH, "Cuatro", 1.0, 0.0, 1.0),
+    ]
+    assert_rows(lines, expected)
+    assert_rows(warehouse.read("companies"), [(1, 1, "Uno"), (4, 2, "Cuatro")])
+    assert_rows(warehouse.read("balance_mappings"), [(1, 5, "Cash"), (3, 5, "Cash")])
+    concepts = warehouse.read("cash_flow_mappings").where("company = 1")
+    assert_rows(concepts, [(1, 7, "Fares", "In"), (1, 8, "Sundry", None)])

@@ -1,7 +1,10 @@
 """The workshop's jobs."""
 
+import json
+
 from fleetwatt.plans.maintenance import (
     assets,
+    budgets,
     costs,
     daily_run,
     downtime,
@@ -9,8 +12,10 @@ from fleetwatt.plans.maintenance import (
     procurement,
     roster,
     stock,
+    tire_workshop,
     tires,
     warranty,
+    work_orders,
 )
 from fleetwatt.sources.tables import parameter_table
 from tests.inputs import at, bus, day, extract, grid, response, workbook
@@ -85,14 +90,46 @@ def test_snapshots_accumulate_and_cancelled_revisions_are_not_in_transit(spark,
     assert_rows(warehouse.read("inventory_snapshots").select("balance"), [(5.0,), (7.0,)])
 
 
-def test_requests_and_receipts_keep_rows_without_an_order(spark):
-    progress = procurement.purchase_request_status(
-        spark,
-        spark.sql("SELECT 1 request, DATE '2024-03-01' issued_on, 'open' status"),
-        spark.sql("VALUES (1, 1, 4D), (1, 1, 4D), (1, 2, 1D) t(request, item, requested)"),
-        spark.sql("VALUES (1, 1, 5D, 5D), (1, 1, 3D, NULL) t(request, item, ordered, received)"),
-    )
-    assert_rows(progress.select("item", "ordered", "progress"), [(1, 8.0, "partly received"), (2, None, "not ordered")])
+def movement(number: int, quantity: float | None, kind: str = "RECIBO", **fields) -> dict:
+    return {"matrectransid": number, "issuetype": kind, "quantity": quantity} | fields
+
+
+def test_requests_are_followed_through_revisions_to_their_receipts(spark, source):
+    part = movement(1, 4.0, rejectqty=1.0)
+    lines = [
+        (10, 1, 0, "REVISADA", 9.0, [part, part]),
+        (11, 1, 1, "APROB", 8.0, [movement(2, 3.0), movement(3, -1.0, "DEVOLVER"), movement(4, 5.0, "TRANSFERIR")]),
+        (20, 2, 0, "CAN", 1.0, None),
+        (30, 3, 0, "APROB", 1.0, None),
+        (40, 4, 0, "CERRADA", 1.0, [movement(5, 1.0)]),
+    ]
+    fields = "polineid", "ponum", "revisionnum", "status", "orderqty", "receipts"
+    source.add("purchase_order_lines", [dict(zip(fields, line, strict=True), polinenum=1) for line in lines])
+    asked = [("A", 4.0, 10), ("A", 4.0, 11), ("B", 1.0, None), ("C", 1.0, 20), ("D", 1.0, 30), ("E", 1.0, 40)]
+    rows = [{"prnum": 1, "itemnum": item, "orderqty": quantity, "polineid": line} for item, quantity, line in asked]
+    source.add("purchase_request_lines", rows)
+    expected = [("A", 8.0, 8.0, 5.0, "partly received"), ("D", 1.0, 1.0, 0.0, "ordered")]
+    expected += [("E", 1.0, 1.0, 1.0, "received"), *((item, 1.0, None, None, "not ordered") for item in "BC")]
+    assert_rows(procurement.purchase_request_status(spark, source.dir).drop("request", "issued_on", "status"), expected)
+
+
+def test_vendors_are_rated_on_their_distinct_receipts(spark, source):
+    def receipt(number: int, on: int, **fields) -> dict:
+        return movement(number, 5.0, actualdate=at(f"2024-03-{on:02} 23:00"), linecost=10.0) | fields
+
+    ignored = [receipt(8, 1, issuetype="recibo"), receipt(9, 1, actualdate=None), None]
+    dates = {"vendor": "V1", "orderdate": at("2024-03-02 23:59"), "requireddate": at("2024-03-05")}
+    lines = [
+        dates | {"ponum": 1, "receipts": [receipt(1, 5), receipt(1, 5), receipt(2, 6, rejectqty=4.0), *ignored]},
+        {"vendor": "V1", "ponum": 1, "receipts": [receipt(1, 5), receipt(3, 9)]},
+        {"receipts": [receipt(4, 1, quantity=None, linecost=None)]},
+    ]
+    source.add("purchase_order_lines", [line | {"polineid": number} for number, line in enumerate(lines)])
+    expected = [("V1", 4, 1, 40.0, 3.5, 0.5, 0.2), (None, 1, 0, 0.0, None, None, None)]
+    assert_rows(procurement.vendor_delivery_performance(spark, source.dir).drop("month"), expected)
+
+
+def test_receipts_without_an_order_are_kept(spark):
     receipts = procurement.procurement_lead_times(
         spark,
         spark.sql("SELECT id purchase, 1 item, 1D quantity, DATE '2024-03-11' received_on FROM range(2)"),
@@ -163,3 +200,155 @@ def test_shifts_follow_the_definition_valid_that_day(spark, source):
         ("8", at("2024-02-29"), at("2024-02-29")),
     ]
     assert_rows(roster.shift_roster(spark, source.dir).select("person", "start_at", "end_at"), expected)
+
+
+def reading(time: str | None, value: float | None, delta: float | None, meter: str = "ODOMKMS") -> dict:
+    return {"metername": meter, "readingdate": time and at(time), "reading": value, "delta": delta}
+
+
+def cost_line(kind: str, cost: float, time: str | None = "2024-03-05 10:00", **fields) -> dict:
+    return {"kind": kind, "linecost": cost, "actualdate": time and at(time)} | fields
+
+
+def test_activities_inherit_one_level_and_value_by_value(spark, source):
+    rows = [
+        (1, None, "ORDENTRABAJO", "MP", None, 0.0),
+        (2, 1, "ACTIVIDAD", "MC", "Frenos", 70.0),
+        (3, 2, "ACTIVIDAD", None, None, None),
+        (4, 1, "ORDENTRABAJO", None, "Motor", 90.0),
+        (5, 4, "ACTIVIDAD", None, "Frenos", 0.0),
+        (6, 99, "ACTIVIDAD", "MC", None, 0.0),
+    ]
+    fields = "wonum", "parent", "woclass", "worktype", "descriptionclass", "lectodom"
+    usual = {"reportdate": at("2024-03-05 23:59"), "description": " cambio \n pastillas"}
+    source.add("work_orders", [dict(zip(fields, row, strict=True)) | usual for row in rows])
+    facts = work_orders.work_order_facts(spark, source.dir)
+    expected = [(1, "MP", None, 0.0), (2, "MP", "Frenos", 70.0), (3, None, None, None), (4, None, "Motor", 90.0)]
+    expected += [(5, None, "Motor", 90.0), (6, "MC", None, 0.0)]
+    assert_rows(facts.select("wonum", "work_type", "system_class", "odometer"), expected)
+    assert_rows(facts.select("date_key", "description").distinct(), [(20240305, "cambio pastillas")])
+
+
+def test_services_get_the_first_approval_of_their_order(spark, source):
+    changes = [("APROB", at("2024-03-03")), ("APROB", at("2024-03-02 08:00")), ("APROB", None), ("X", at("2024-03-01"))]
+    order = {"woclass": "ORDENTRABAJO", "descriptionclass": "Motor", "cost_lines": [cost_line("SERVICE", 1.0, None)]}
+    lines = [cost_line("SERVICE", 2.0), cost_line("MATERIAL", 3.0, usetype="DEVOLVER")]
+    activity = {"woclass": "ACTIVIDAD", "descriptionclass": "Frenos", "cost_lines": lines}
+    order["history"] = [{"status": status, "changedate": time} for status, time in changes]
+    source.add("work_orders", [order | {"wonum": 1}, *(activity | {"wonum": n + 1, "parent": n} for n in (1, 8))])
+    expected = [
+        (1, "Motor", "SERVICE", 1.0, None, 1, day("2024-03-02")),
+        (2, "Motor", "SERVICE", 2.0, 20240305, 1, day("2024-03-02")),
+        (2, "Motor", "MATERIAL", 3.0, 20240305, None, None),
+        (9, "Frenos", "SERVICE", 2.0, 20240305, 8, None),
+        (9, "Frenos", "MATERIAL", 3.0, 20240305, None, None),
+    ]
+    assert_rows(work_orders.work_order_costs(spark, source.dir).drop("woclass", "worktype"), expected)
+
+
+def test_returned_parts_count_negative(spark, source):
+    part = {"itemnum": "R1", "quantity": 2.0, "unitcost": 3.0}
+    lines = [cost_line("MATERIAL", 6.0, usetype=use, **part) for use in ("DEVOLVER", "devolver", None)]
+    source.add("work_orders", [{"wonum": 1, "assetnum": "A", "cost_lines": [*lines, cost_line("LABOR", 9.0)]}])
+    expected = [(1, "A", "R1", 20240305, True, -2.0, -3.0, -6.0), *[(1, "A", "R1", 20240305, False, 2.0, 3.0, 6.0)] * 2]
+    assert_rows(stock.stock_usage(spark, source.dir), expected)
+
+
+def test_meter_readings_are_stored_as_entered(spark, source, warehouse):
+    dated = reading("2024-03-05 23:59", 9.5, None) | {"measureunitid": "KMS"}
+    source.add("assets", [bus("A", siteid="OPA", readings=[dated, dated, None, reading(None, None, 1.0)]), bus("B")])
+    expected = [(20240305, "A", "OPA", "ODOMKMS", "KMS", at("2024-03-05 23:59"), 9.5, None, at("2024-04-01"))] * 2
+    expected.append((None, "A", "OPA", "ODOMKMS", None, None, None, 1.0, at("2024-04-01")))
+    for _ in range(2):
+        assert_rows(assets.meter_readings_load(spark, source.dir, warehouse.root), expected)
+
+
+def test_use_entered_without_a_date_or_reading_still_counts(spark, source):
+    entered = [reading("2024-03-01", 100.0, 100.0), reading("2024-03-03", 140.0, 40.0)]
+    entered += [reading("2024-03-05", None, 20.0), reading(None, 999.0, 5.0), reading(None, None, 7.0, "HORAS")]
+    source.add("assets", [bus("A", readings=entered)])
+    expected = [("A", "ODOMKMS", 4, at("2024-03-03"), 140.0, 165.0, 15.0), ("A", "HORAS", 1, None, None, 7.0, None)]
+    assert_rows(assets.meter_status(spark, source.dir), expected)
+
+
+def add_running_costs(source) -> None:
+    """Bus A runs 200 km for a net 80 in March and costs 5 in April; bus B has no company or class."""
+    driven = [reading("2024-03-01", None, 100.0)] * 2 + [reading("2024-03-02", 1.0, 9.0, "HORAS")]
+    charger = {"assetnum": "CH", "assettype": "CARGADOR"}
+    source.add("assets", [bus("A", siteid="OPA", readings=driven), bus("B", None, readings=driven[:1]), charger])
+    lines = [cost_line("LABOR", 100.0), cost_line("MATERIAL", 20.0, usetype="DEVOLVER")]
+    lines += [cost_line("LABOR", 5.0, "2024-04-01"), cost_line("LABOR", 7.0, None)]
+    source.add("work_orders", [{"wonum": len(name), "assetnum": name, "cost_lines": lines} for name in ("A", "CH")])
+
+
+def test_cost_and_energy_per_kilometre(spark, source):
+    add_running_costs(source)
+    charge = {"start_event_timestamp": "2024-04-01T04:59:00.000Z", "start_value": "1", "stop_value": "2"}
+    source.add("charge_transactions", [charge | {"id": 1, "moduleid": "a", "total_value": 300}])
+    expected = [
+        ("A", day("2024-03-01"), 200.0, 80.0, 300.0, 0.4, 1.5),
+        ("A", day("2024-04-01"), 0.0, 5.0, 0.0, None, None),
+        ("B", day("2024-03-01"), 100.0, 0.0, 0.0, 0.0, 0.0),
+    ]
+    assert_rows(costs.vehicle_cost_per_km(spark, source.dir), expected)
+
+
+def test_actuals_meet_their_budget_however_it_is_spelled(spark, source, warehouse):
+    add_running_costs(source)
+    usual = {"mes": "1/03/2024", "empresa": " opa", "tipologia": "Buseton"}
+    distance = usual | {"hoja": "distancia", "ctdad_bus": 1, "kilometros": 125}
+    cost = usual | {"hoja": "costo", "mes": "15/03/2024", "presupuesto": 50}
+    source.add("fleet_budget", [distance, distance, cost, cost | {"empresa": " ", "tipologia": None}])
+    source.add("fleet_budget", [cost | {"mes": "2024-03-01"}])
+    expected = [
+        (day("2024-03-01"), "OPA", "BUSETON", 1, 200.0, 80.0, 2, 250, 50, -50.0, 30.0, 0.4, 0.2),
+        (day("2024-04-01"), "OPA", "BUSETON", 0, 0.0, 5.0, *[None] * 7),
+        (day("2024-03-01"), None, None, 1, 100.0, 0.0, None, None, 50, None, -50.0, 0.0, None),
+    ]
+    assert_rows(budgets.fleet_budget_variance(spark, source.dir, warehouse.root), expected)
+    stored = warehouse.read("fleet_cost_budget").select("day", "inserted_at")
+    assert_rows(stored, [(day("2024-03-15"), at("2024-04-01"))] * 2)
+
+
+def test_wheel_positions_and_lives_are_repaired(spark, source):
+    kinds = [("Rotación Vehículo", 1), ("Montaje", None), ("Inspección", 1), ("Desmontaje", None)]
+    usual = {"codigo": "L1", "posicion_final": 6, "fecha_ultima_inspeccion": "2024-03-05 08:00:00"}
+    moves = [usual | {"id": n, "tipo_inspeccion": kind, "posicion_montaje": p} for n, (kind, p) in enumerate(kinds)]
+    register = [{"codigo": "L1", "historico_vidas": lives} for lives in ("0, 9", "x, 10 ,1234567890")]
+    source.land(response("tire_moves", {"results": [*moves, {"id": 4}]}), response("tires", {"results": register}))
+    loaded = tires.tire_records_load(spark, source.dir).select("move_id", "position", "date_key", "km", "lives")
+    expected = [(number, position, 20240305, 0, 10) for number, position in enumerate([6, 6, 1, None])]
+    assert_rows(loaded, [*expected, (4, None, None, 0, None)])
+
+
+def test_a_tire_stays_in_use_until_it_is_scrapped(spark, source):
+    seen = [("A", "2023-12", 0), ("A", "2024-02", 1), ("B", "2023-12", 1), ("C", "2023-12", 0), ("D", "2023-12", None)]
+    moves = [{"codigo": tire, "vida": n, "fecha_ultima_inspeccion": f"{month}-09 08:00:00"} for tire, month, n in seen]
+    scrapped = [{"codigo": "B", "fecha_desecho": "2024-02-15"}, {"codigo": "C", "fecha_desecho": "2024-02-01"}]
+    source.land(response("tire_moves", {"results": moves}), response("tires", {"results": scrapped}))
+    expected = [
+        (day("2023-12-01"), 4, 1, 25.0, None),
+        (day("2024-01-01"), 4, 1, 25.0, 0.0),
+        (day("2024-02-01"), 4, 2, 50.0, 25.0),
+        (day("2024-03-01"), 2, 1, 50.0, 0.0),
+    ]
+    assert_rows(tires.tire_renewal(spark, source.dir), expected)
+
+
+def test_workshop_feeds_load_under_their_own_schemas_and_fail_alone(spark, source, warehouse):
+    def page(name: str, *records: dict) -> None:
+        source.write(name, json.dumps({"items": [{"Nro. Soporte": 7, "Placa": "A"} | record for record in records]}))
+
+    page("repairs/1.json", {"Fecha Trabajo": "2024-03-05", "Precio": 12.5})
+    page("repairs/2.json", {"Precio": 0})
+    page("alignments/1.json", {"Fecha de Trabajo": "2024-03-05", "Medicion": 0, "Fecha Proximo Trabajo": "2024-06-01"})
+    expected = [
+        ("repairs", 7, "A", day("2024-03-05"), 20240305, 12.5, None, None, None, None),
+        ("repairs", 7, "A", *[None] * 7),
+        ("alignments", 7, "A", day("2024-03-05"), None, None, None, None, 0.0, day("2024-06-01")),
+    ]
+    assert_rows(tire_workshop.tire_workshop_load(spark, source.dir, warehouse.root), expected)
+    assert_rows(warehouse.run_log().where("error IS NOT NULL").select("table_name"), [("scrapped_tires",)])
+    page("scrap/1.json", {"Fecha de Desecho": "2024-03-05", "causa": "corte  LATERAL/banda"})
+    expected.append(("scrap", 7, "A", day("2024-03-05"), 20240305, None, "Corte  Lateral/Banda", None, None, None))
+    assert_rows(tire_workshop.tire_workshop_load(spark, source.dir, warehouse.root), expected)

@@ -1,10 +1,11 @@
 """Judging runs and auditing tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetwatt.plans.monitoring import audit, control, integrity, schedule
-from fleetwatt.sources.tables import parameter_table
-from tests.inputs import at, day, response, workbook
+from fleetwatt.sources.tables import SCHEMAS, parameter_table
+from tests.inputs import at, bus, day, response, workbook
 from tests.support import assert_rows
 
 RUN_COLUMNS = "run_id bigint, process string, table_id string, ran_at timestamp_ntz, failed boolean"
@@ -72,7 +73,8 @@ def test_failed_downloads_are_told_by_their_format(spark, source):
         "json": (["[]", '{"a": 1}'], ['{"a": [1', "502 upstream timed out", None]),
         "xml": (["<a><b>1</b></a>"], ["<a><b>1</b>", ""]),
         "xlsx": ([book], [book[:-30], None]),
-        "csv": (["a;b"], [""]),
+        "csv": (["a;b", "a,b\n1\n", "a;b\n1;2"], ["", "502 Bad Gateway", "Sorry, closed\n", "a;b;c\n1;2", "<p>a;b\n"]),
+        "html": (["<html>a</HTML>\n"], ["502 Bad Gateway", "<html><a href=", "<title>502 Bad Gateway</title></html>"]),
     }
     for kind, (good, bad) in bodies.items():
         source.land(*(response(kind, body, name=f"{n}.{kind}") for n, body in enumerate(good + bad)))
@@ -83,4 +85,39 @@ def test_failed_downloads_are_told_by_their_format(spark, source):
 def test_keys_may_be_missing_dangling_or_ambiguous(spark):
     children = parameter_table(spark, "key string, `rows` bigint", [("a", 5), ("b", 3), ("c", 2), (None, 1)])
     parents = parameter_table(spark, "key string", [("a",), ("b",), ("b",), (None,)])
-    assert_rows(integrity.check_link(children, parents), [(11, 1, 2, 3)])
+    assert_rows(integrity.check_link(children.selectExpr("*", "key AS value"), parents), [(11, 1, 2, 3)])
+
+
+def test_keys_are_audited_as_their_joins_compare_them(spark, source):
+    for name in SCHEMAS:
+        source.add(name, [])
+    source.add("assets", [bus("A"), *(bus(plate, description="Bus Z10-0002") for plate in "BC")])
+    units = ["Z100001", "Z100001", "T100001", "ZPRUEBA", "", None, "Z100002"]
+    source.add("telemetry_frames", [{"id_vehiculo": unit} for unit in units])
+    source.add("bus_activity", [{"codigo_bus": code} for code in ("Z10-0001", "10-0001")])
+    source.add("trip_details", [{"vehiculo": code} for code in ("10-0001", "SIN BUS", None)])
+    expected = [
+        ("telemetry_frames.id_vehiculo", "bus", 7, 1, 3, 1),
+        ("bus_activity.codigo_bus", "bus", 2, 0, 1, 0),
+        ("bus_activity.conductor", "employee", 2, 2, 0, 0),
+        ("trip_details.vehiculo", "bus", 3, 1, 1, 0),
+    ]
+    assert_rows(integrity.foreign_key_audit(spark, source.dir).where("row_count > 0"), expected)
+
+
+def test_days_without_rows_are_listed_per_source(spark, source):
+    march = [day(f"2024-03-{number:02}") for number in range(1, 32)]
+    source.add("fare_taps", [{"sistema": "zonal", "fecha_clearing": name} for name in [*march[1:], None]])
+    source.add("fare_taps", [{"sistema": "troncal", "fecha_clearing": name} for name in march * 2])
+    source.add("bus_activity", [{"fecha": name} for name in [*march[:-1], day("2024-04-01")]])
+    source.add("trip_details", [{"fecha": text} for text in ("15/02/2024", "2024-02-16", "31/03/2024")])
+    source.add("charger_errors", [{"error_timestamp": at("2023-12-01 23:59:59")}])
+    gaps = audit.missing_load_days(spark, source.dir).groupBy("source").agg(F.count("*"), F.min("day"), F.max("day"))
+    expected = [
+        ("zonal", 1, march[0], march[0]),
+        ("dual", 31, march[0], march[-1]),
+        ("bus_activity", 1, march[-1], march[-1]),
+        ("trip_details", 44, day("2024-02-16"), march[-2]),
+        ("charger_errors", 121, day("2023-12-02"), march[-1]),
+    ]
+    assert_rows(gaps, expected)

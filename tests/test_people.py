@@ -2,9 +2,9 @@
 
 from datetime import timedelta
 
-from fleetwatt.plans.people import addresses, attendance, cases, payroll, workforce
+from fleetwatt.plans.people import absence_rates, addresses, attendance, cases, dispatch_absences, payroll, workforce
 from fleetwatt.sources.tables import empty_table
-from tests.inputs import Source, day, extract, grid, response, workbook
+from tests.inputs import Source, at, day, extract, grid, response, workbook
 from tests.support import assert_rows
 
 TODAY = day("2024-04-01")
@@ -90,3 +90,105 @@ def test_very_long_histories_take_linear_time(spark):
     assert workforce.contract_rows(people, coordinates, TODAY).where("turnover").count() == len(days)
     assert attendance.daily_attendance(people, TODAY).where("absent_hours = 8").count() == len(days)
     assert payroll.vacation_owed(people, TODAY).where(f"unpaid_days = {len(days)}").count() == len(days)
+
+
+def test_profile_goes_by_birth_year_and_month_boundaries(spark, source, warehouse):
+    people = [
+        (1, "1963-12-31", "M", [contract("2023-10-31", None)] * 2),
+        (2, "1969-01-01", "F", [contract("2023-11-01", None), contract("2022-04-30", "2022-12-31")]),
+        (3, None, "F", [{}]),
+        (4, "2001-01-01", "M", [contract("2024-01-01", None), contract("2021-01-01", None, cod_ccos=2011)]),
+    ]
+    rows = [{"cod_empl": n, "fec_naci": b and day(b), "sex_empl": sex, "contracts": own} for n, b, sex, own in people]
+    source.add("employees", rows)
+    profile = workforce.workforce_profile(spark, source.dir, warehouse.root).drop("nro_cont", "cod_empr", "fec_cont")
+    expected = [
+        (1, 61, "BabyBoomer", 6, "06-12", True),
+        (2, 55, "Generacion X", 5, "0-6", False),
+        (2, 55, "Generacion X", 24, "Mas de 24", False),
+        (3, None, "Alfa", None, None, False),
+    ]
+    assert_rows(profile, expected)
+    ranges = warehouse.read("workforce_profile").select("cod_empl", "age_range").distinct()
+    assert_rows(ranges, [(1, " 60-78"), (2, " 45-59"), (3, "Mayor de 14")])
+
+
+def test_dependants_are_listed_per_contract(spark, source):
+    relatives = [{"nom_fami": "Ana", "tip_rela": "H", "fec_naci": day("2014-12-31")}, None, {"tip_rela": "h"}]
+    job, project = contract("2023-01-01", None, cod_ccos=None), contract("2023-01-01", None, cod_ccos=2012)
+    people = [([job, job], relatives), ([job], [None]), ([job, project], relatives), (None, relatives)]
+    source.add("employees", [{"cod_empl": n, "contracts": c, "relatives": r} for n, (c, r) in enumerate(people)])
+    expected = [(0, "Ana", "Hijo", 10), (0, None, "h", None)] * 2 + [(1, None, None, None)]
+    assert_rows(workforce.employee_dependants(spark, source.dir).drop("company", "hired_on"), expected)
+
+
+def test_the_licence_that_expires_last_is_current(spark, source):
+    early, late = day("2020-01-01"), day("2030-01-01")
+    expiries = [[late, early, late, early], [None, late], [early], []]
+    lists = [[{"num_docu": f"L{place}", "fec_venc": end} for place, end in enumerate(own)] for own in expiries]
+    source.add("employees", [{"cod_empl": n, "licences": [*own, None]} for n, own in enumerate(lists)])
+    assert_rows(workforce.current_licences(spark, source.dir), [(0, "L2", late), (1, "L0", None), (2, "L0", early)])
+
+
+def test_an_absence_is_listed_once_per_diagnosis(spark, source):
+    sick, vague = absence("2024-03-01", "2024-03-03", 400), absence("2024-03-09", "2024-03-05", None)
+    leaves = [sick | {"cod_diar": code} for code in ("J00", " J00 ", "M54")] + [vague | {"cod_diar": "X"}]
+    source.add("employees", [{"cod_empl": 1, "absences": [sick | {"can_ause": 3}] * 2 + [vague], "leaves": leaves}])
+    history = attendance.absence_history(spark, source.dir).select("concept", "days", "hours", "diagnosis")
+    assert_rows(history, [(400, 3, 24, "J00"), (400, 3, 24, "M54"), (None, None, None, None)])
+
+
+def test_overtime_belongs_to_the_month_before_its_payment(spark, source):
+    paid = {120: "2024-03-31", 121: "2024-03-31", 127: "2024-02-29", 128: "2024-03-31", 141: "2024-01-15", 184: None}
+    lines = [{"cod_conc": code, "fec_acum": on and day(on), "can_acum": -2.0} for code, on in paid.items()]
+    source.add("employees", [{"cod_empl": 1, "payroll": lines * 2}])
+    worked = [(121, day("2024-02-29")), (127, day("2024-01-29")), (141, day("2023-12-15")), (184, None)]
+    found = payroll.overtime_lines(spark, source.dir).select("concept", "worked_on", "hours", "amount")
+    assert_rows(found, [(*line, -2.0, None) for line in worked * 2])
+
+
+def test_live_and_archived_disciplinary_cases_both_stay(spark, source):
+    archived = {"idPdMaestro": 5, "identificacion": "7x", "fechaApertura": "2024-01-05", "estado": " En  trámite"}
+    live = archived | {"identificacion": "007", "fechaCierre": "", "gestion": "Sanción", "asistencia": "NO"}
+    source.land(
+        response("disciplinary", [archived], site="archive"),
+        response("disciplinary", [live | {"fechaCitacion": "2024-01-09 10:00:00"}], site="live"),
+    )
+    expected = [
+        ("archive", 5, None, day("2024-01-05"), None, None, "En tramite", None, None),
+        ("live", 5, 7, day("2024-01-05"), None, at("2024-01-09 10:00"), "En tramite", "Sancion", False),
+    ]
+    assert_rows(cases.disciplinary_cases(spark, source.dir), expected)
+
+
+def test_a_change_of_company_is_neither_leaving_nor_joining(spark, source):
+    moved = [contract("2024-03-01", "2024-03-10"), contract("2024-03-01", None, cod_empr="OPB")]
+    people = [
+        {"fec_naci": day("2000-12-31"), "contracts": moved, "absences": [absence("2024-03-02", "2024-03-04", 400)]},
+        {"fec_naci": day("1980-01-01"), "contracts": [contract("2024-02-29", "2024-03-02")]},
+        {"contracts": [contract("2024-03-31", "2024-03-31", cod_empr=None)]},
+    ]
+    source.add("employees", [person | {"cod_empl": number} for number, person in enumerate(people)])
+    expected = [
+        (day("2024-02-01"), "OPA", " 24-44", 1, 0, 1, 0, 8, 0, 0.0),
+        (day("2024-03-01"), "OPA", " 24-44", 2, 1, 1, 1, 96, 24, 0.25),
+        (day("2024-03-01"), "OPB", " 24-44", 1, 0, 0, 0, 168, 0, 0.0),
+        (TODAY, "OPB", " 24-44", 1, 0, 0, 0, 8, 0, 0.0),
+        (day("2024-03-01"), None, "Mayor de 14", 1, 0, 1, 1, 8, 0, 0.0),
+    ]
+    assert_rows(absence_rates.workforce_absence_rates(spark, source.dir), expected)
+
+
+def test_dispatch_absences_are_cleaned_and_bad_responses_reported(spark, source, warehouse):
+    record = {"identificacion": "14OLD", "codigo_tm": " 0077 ", "nombres": "ANA  maría", "apellidos": "o'neil"}
+    dates = {"empresa": "OPA", "desde": "2023-12-30", "hasta": "2024-01-02", "dias": 4}
+    source.land(
+        response("driver_absences", [record | dates] * 2),
+        response("driver_absences", [{"identificacion": "15", "codigo_tm": "7a", "nombres": "Luz"}]),
+        response("driver_absences", '[{"identificacion": "16"}, {"ident', name="cut"),
+        response("driver_absences", {"error": "made-up refusal"}, name="refused"),
+    )
+    expected = [(14, 77, "Ana  María O'Neil", "OPA", day("2023-12-30"), day("2024-01-02"), 4)] * 2 + [(15, *[None] * 6)]
+    assert_rows(dispatch_absences.driver_absences_load(spark, source.dir, warehouse.root), expected)
+    rejected = warehouse.read("driver_absences_rejected_files").select("file_path")
+    assert_rows(rejected, [("driver_absences/cut",), ("driver_absences/refused",)])

@@ -4,11 +4,11 @@ import random
 
 import pytest
 
-from fleetwatt.plans.quality import breakdowns, cases, code_model, exports, infractions, scorecard
+from fleetwatt.plans.quality import breakdowns, cases, code_model, daily_run, exports, indices, infractions, scorecard
 from fleetwatt.sources.tables import parameter_table
 from fleetwatt.warehouse import Table
 from tests.inputs import at, day, extract
-from tests.support import assert_rows
+from tests.support import assert_rows, data_folder, database_over, failing_table
 
 
 def export(exported: str, first_row: int, stages: dict[int, list[int]], status: str | None) -> list[dict]:
@@ -128,3 +128,90 @@ def test_code_model_learns_from_words_alone(spark, source, warehouse):
 def test_untrained_code_model_suggests_nothing(spark, source):
     source.add("quality_cases", [infraction(1, 3, "A", "va fumando")])
     assert_rows(code_model.infraction_code_model(spark, source.dir), [(1, "A", None, None)])
+
+
+def add_cases(source, family: str, rows: list[dict], company: str = "OPA") -> None:
+    usual = {"familia": family, "etapa": 4, "exportado": day("2024-04-01"), "empresa": company, "estado": "Firme"}
+    usual["fecha"] = at("2024-02-19 23:59")
+    numbers = range(1000 * ord(company[-1]), 1000 * ord(company[-1]) + len(rows))
+    source.add("quality_cases", [usual | {"fila": n, "id_caso": n} | row for n, row in zip(numbers, rows, strict=True)])
+
+
+def add_service_month(source) -> None:
+    trips = [("CUMPLIDO PARCIAL", 1, "Puntual"), (None, 1, "No puntual"), ("DESCARTADO", 0, "Puntual")]
+    distances = {"km_programado": 4000.0, "km_definitivo": 2000.0}
+    rows = [{"cumplimiento": a, "despacho_inicial": b, "eval_puntualidad": c} | distances for a, b, c in trips]
+    not_counted = [{"estado": "Contestado Contundente"}, {"estado": None}, {"fecha": at("2024-02-20")}]
+    add_cases(source, "ICS", [rows[0] | not_counted[0], *rows[1:], rows[0] | not_counted[2]])
+    add_cases(source, "DPV", [{}, {}, *not_counted])
+    add_cases(source, "ICO", [{"puntos": 15}, {}, *(row | {"puntos": 99} for row in not_counted)])
+    add_cases(source, "ISV", [{"gravedad_evento": t} for t in ("Simple CON LESIONADOS", "Con victima mortal", "x")])
+    add_cases(source, "ICS", [{}], "OPB")
+    add_cases(source, "DPV", [{}], "OPC")
+
+
+def test_service_totals_of_a_month(spark, source):
+    add_service_month(source)
+    expected = [("OPA", 2, 8000.0, 6000.0, 1, 1, 2, 2, 15, 21), ("OPB", 1, 0.0, 0.0, 0, 0, 0, 0, 0, 0)]
+    assert_rows(indices.scorecard_inputs(spark, source.dir).drop("month"), expected)
+
+
+def test_implausible_onboard_measurements(spark, source):
+    # Per company: a case, and the totals that are not 0; None if the case is void.
+    outcomes = {
+        "A": ({"falgie": 1, "falgcpas": 1, "trv": 5, "trs": 3, "tes": 3, "ecp": 1}, {"trs": 3, "tes": 3, "ecp": 1}),
+        "B": ({"falgcpas": 1, "ecp": 1, "ep": 0, "tev": 9}, None),
+        "C": ({"falgcpas": 1, "tev": 9}, {"tev": 9}),
+        "D": ({"falgbpan": 1, "vr": 13, "cc": 2, "pe": 3}, {"expected_videos": 12}),
+        "E": ({"falgbpan": 1, "vr": 12, "cc": 2, "pe": 3}, {"vr": 12, "expected_videos": 12}),
+        "F": ({"falgim": 1, "me": 2}, {}),
+        "G": ({"falgim": 1, "me": 1, "te": 3, "ttr": 2}, {"ttr": 2}),
+        "H": ({"falgim": 1, "te": 1}, None),
+        "I": ({"ecp": 7, "vr": 1}, {"ecp": 7, "vr": 1}),
+    }
+    for company, (case, _) in outcomes.items():
+        add_cases(source, "ITS", [case], company)
+    totals = [row.asDict() for row in indices.onboard_system_inputs(spark, source.dir).drop("month").collect()]
+    found = {row.pop("company"): {name: total for name, total in row.items() if total} for row in totals}
+    assert found == {company: kept for company, (_, kept) in outcomes.items() if kept is not None}
+
+
+def test_indices_of_a_month(spark, source):
+    add_service_month(source)
+    add_cases(source, "ITS", [{"trv": 1, "tev": 2, "trs": 2, "tes": 2, "ep": 5, "me": 193, "te": 1, "ttr": 2}])
+    systems = 0.1 + 0.3 + 0.03 + 0.035
+    expected = [("OPA", 35.0, 0.625, 3000.0, 0.5, 25.0, systems), ("OPB", None, 0.0, None, 1.0, None, 0.0)]
+    assert_rows(indices.quality_indices(spark, source.dir).drop("month"), expected)
+
+
+def test_daily_run_follows_its_calendar_and_each_companys_survey(spark, source, warehouse):
+    def run():
+        calendar = parameter_table(spark, "day date", [(day("2024-02-20"),)] * 2)
+        surveys = spark.sql("SELECT DATE '2024-02-01' month, 'OPB' company, 0.83D survey")
+        graded = daily_run.quality_daily_run(spark, source.dir, warehouse.root, calendar=calendar, surveys=surveys)
+        return graded.select("company", "final_cases", "open_cases", "draft_cases", "survey", "total", "grade")
+
+    header, trip = "Id Caso;Empresa;Fecha;Cumplimiento;Km Definitivo\n", "2024-02-20 08:00:00;CUMPLIDO;10\n"
+    source.write("ICS_1_20240301.csv", f"{header}1;OPA;{trip}2;OPB;{trip}3;OPB;2024-02-21 08:00:00;NO;0\n")
+    source.write("DPV_0_20240301.csv", 'Id Caso;Empresa;Fecha;Descripción\n1;OPA;2024-02-20;"two\nlines"\n')
+    with failing_table("open_cases"), pytest.raises(OSError):
+        run()
+    assert_rows(run(), [("OPA", 0, 1, 1, 0.0, 95.0, "A"), ("OPB", 0, 1, 0, 3.0, 98.0, "A")])
+    source.write("ICS_1_20240301.csv", f"{header}9;OPA;{trip}")
+    source.write("ICS_4_20240315.csv", f"{header}1;OPA;{trip.replace('CUMPLIDO', 'NO')}")
+    assert_rows(run(), [("OPA", 1, 0, 1, 0.0, 65.0, "D"), ("OPB", 0, 1, 0, 3.0, 98.0, "A")])
+    assert_rows(warehouse.read("open_cases").select("case_id", "note"), [(1, "two\nlines"), (2, None), (3, None)])
+
+
+def test_daily_run_over_several_days_equals_the_scorecard_of_the_extract(spark, source, warehouse):
+    folder = data_folder("sf0.001")
+    tables = database_over(folder)
+    files = tables.sql("SELECT DISTINCT exportado, familia, etapa FROM quality_cases ORDER BY ALL").fetchall()
+    for delivery in (files[: len(files) // 2], files[len(files) // 2 :]):
+        for exported, family, stage in delivery:
+            one_export = f"exportado = '{exported}' AND familia = '{family}' AND etapa = {stage}"
+            lines = tables.sql(f"SELECT * FROM quality_cases WHERE {one_export}")
+            lines.write_csv(str(source.path(f"{family}_{stage}_{exported:%Y%m%d}.csv")), sep=";")
+        graded = daily_run.quality_daily_run(spark, source.dir, warehouse.root)
+    expected = scorecard.service_scorecard(spark, folder)
+    assert_rows(graded.select(*expected.columns), expected.collect())
