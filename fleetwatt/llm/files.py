@@ -6,37 +6,22 @@ file that nobody lists. The manifest is a Parquet table that Spark commits after
 succeeded; a folder without one holds no dataset. Folders may be local, mounted, HDFS, S3 or GCS.
 """
 
-import os
 import uuid
 from typing import Self
-from urllib.parse import quote, urlparse
 
 import pyarrow as pa
 import xxhash
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwatt import storage
+from fleetwatt.sources.task_files import locate
 
 _MANIFEST = "manifest"
 
 
-def absolute(folder: str) -> str:
-    """A folder name that means the same to every process, whatever its working directory."""
-    folder = str(folder).rstrip("/")
-    return folder if urlparse(folder).scheme else os.path.abspath(folder)
-
-
-def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    if not urlparse(folder).scheme:
-        return fs.LocalFileSystem(), folder
-    # A Hadoop path, unlike a URI, is not percent-encoded.
-    return fs.FileSystem.from_uri(quote(folder, safe=":/@").replace("s3a://", "s3://"))
-
-
 def open_file(folder: str, name: str) -> pa.NativeFile:
     """Open a file for reading at any offset."""
-    system, root = _locate(folder)
+    system, root = locate(folder)
     return system.open_input_file(f"{root}/{name}")
 
 
@@ -44,7 +29,7 @@ class DraftFile:
     """A file that stays hidden until :meth:`publish` is called, and is removed if that never happens."""
 
     def __init__(self, folder: str):
-        self._system, self._root = _locate(folder)
+        self._system, self._root = locate(folder)
         self._system.create_dir(self._root)
         self._draft = f"{self._root}/.draft-{uuid.uuid4().hex}"
         self._stream = self._system.open_output_stream(self._draft, compression=None, buffer_size=1 << 20)

@@ -14,6 +14,7 @@ from fleetwatt.llm.mixing import MixPlan, plan_mix, repeating_weights
 from fleetwatt.llm.page_diff import extract_main_text
 from fleetwatt.llm.quality import judge_quality
 from fleetwatt.llm.shingles import Similarity
+from fleetwatt.llm.token_counts import count_tokens
 from fleetwatt.llm.token_shards import write_token_shards
 from fleetwatt.llm.url_filter import ALLOW, BLOCK, UNWANTED_CONTENT, judge_urls, site
 from fleetwatt.llm.warc import write_warc
@@ -41,9 +42,9 @@ def plan_training_mix(docs: DataFrame) -> MixPlan:
     return plan_mix(docs, repeating_weights(3, 1, 2), budget=1.5, max_passes=2)
 
 
-def token_shard_index(spark: SparkSession, source_dir: str) -> DataFrame:
+def token_shard_index(spark: SparkSession, source_dir: str, files_dir: str | None = None) -> DataFrame:
     """Where each document lies in the wavelet-matrix shards, and the checksum of its ids as read back."""
-    return write_and_index_tokens(read_corpus_table(spark, source_dir, "documents"))
+    return write_and_index_tokens(read_corpus_table(spark, source_dir, "documents"), files_dir)
 
 
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -51,6 +52,11 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return judge_urls(read_corpus_table(spark, source_dir, "pages"), (*SITE_RULES, *UNWANTED_CONTENT))
 
 
+def token_trees(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document with its token count and the segment tree through which later edits update it."""
+    return count_tokens(read_corpus_table(spark, source_dir, "documents"), tokenizer_path(TOKENIZER))
+
+
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of each document the training mix takes."""
     return plan_training_mix(read_corpus_table(spark, source_dir, "documents")).decisions().drop("taken_for")
@@ -61,9 +67,9 @@ def main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     return extract_main_text(read_corpus_table(spark, source_dir, "pages"))
 
 
-def warc_index(spark: SparkSession, source_dir: str) -> DataFrame:
+def warc_index(spark: SparkSession, source_dir: str, files_dir: str | None = None) -> DataFrame:
     """Archive the pages, storing equal payloads once, and describe each record as read back."""
-    archive = write_warc(read_corpus_table(spark, source_dir, "pages"), work_folder(spark, "warc"))
+    archive = write_warc(read_corpus_table(spark, source_dir, "pages"), files_dir or work_folder(spark, "warc"))
     return archive.records().select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from fleetwatt.llm.batches import list_array, offsets_of, text_chunks
 from fleetwatt.llm.corpus import id_of, shuffle_partitions, text_of
 from fleetwatt.llm.encoding import share_encoder
-from fleetwatt.llm.files import DraftFile, absolute, commit_manifest, open_file, read_manifest
+from fleetwatt.llm.files import DraftFile, commit_manifest, open_file, read_manifest
 from fleetwatt.llm.ranges import sort_by_id
 from fleetwatt.llm.wavelet import WaveletMatrix, build_planes
+from fleetwatt.storage import qualified
 
 _MAGIC = b"FWWM0001"
 _HEADER = "<8sQI"
@@ -106,7 +107,7 @@ def write_token_shards(
     first, and rows with equal ids are ordered by a hash of their text. A document is never split, so
     a task holds ``shard_tokens`` ids plus one document. An empty table gives an empty manifest.
     """
-    folder, encoder = absolute(folder), share_encoder(docs.sparkSession, tokenizer_file)
+    location, encoder = qualified(docs.sparkSession, str(folder)), share_encoder(docs.sparkSession, tokenizer_file)
 
     def encode(chunk: pa.RecordBatch) -> pa.RecordBatch:
         ids, offsets = encoder().encode(chunk["text"])
@@ -117,7 +118,7 @@ def write_token_shards(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         for sequence, documents in enumerate(_fill_shards(map(encode, text_chunks(batches)), shard_tokens)):
-            with DraftFile(folder) as draft:
+            with DraftFile(location) as draft:
                 draft.write(Shard.encode(documents))
                 name = draft.publish(f"shard-{task:06d}-{sequence:05d}", "wm")
             yield pa.record_batch(
@@ -145,7 +146,7 @@ class TokenShards:
 
     def manifest(self) -> DataFrame:
         """One row per shard, with ``start``: the number of tokens in all shards before it."""
-        shards = read_manifest(self.spark, absolute(self.folder), _MANIFEST)
+        shards = read_manifest(self.spark, self.folder, _MANIFEST)
         # Only one total per writing task is summed in a single partition.
         tasks = shards.groupBy("task").agg(F.sum("n_tokens").alias("total"))
         tasks = tasks.select("task", (F.sum("total").over(Window.orderBy("task")) - F.col("total")).alias("start"))
@@ -208,7 +209,7 @@ class TokenShards:
         return self._scan(self.manifest(), read, f"doc_id long, start long, n_tokens long, {column}")
 
     def _scan(self, manifest: DataFrame, read: Callable[[Shard], dict], schema: str) -> DataFrame:
-        folder = absolute(self.folder)
+        folder = qualified(self.spark, str(self.folder))
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -19,11 +19,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetwatt.llm.corpus import id_of, shuffle_partitions
-from fleetwatt.llm.files import DraftFile, absolute, commit_manifest, open_file, read_manifest
+from fleetwatt.llm.files import DraftFile, commit_manifest, open_file, read_manifest
 from fleetwatt.llm.ranges import key_ranges
 from fleetwatt.llm.warc_records import Capture, info_record, page_record, read_records
 from fleetwatt.operators.skew import balanced_join
 from fleetwatt.session import materialize
+from fleetwatt.storage import qualified
 
 _MANIFEST = "file string, bytes long, n_records long, first_url string, last_url string"
 _RECORDS = """page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long,
@@ -81,13 +82,13 @@ def write_warc(
     ``ranges`` is the number of writing tasks, by default the session's shuffle partitions. Equal rows
     and arguments give equal files, whatever the order and partitioning of the rows.
     """
-    folder, stamp = absolute(folder), date.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    location, stamp = qualified(pages.sparkSession, str(folder)), date.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = _compressed_records(batches, revisit_from_bytes, stamp, level)
         (capture, record), sequence = next(records, (None, b"")), 0
         while record:
-            with DraftFile(folder) as draft:
+            with DraftFile(location) as draft:
                 draft.write(info_record(f"file of {capture.record_id}", stamp, level))
                 first, count = capture, 0
                 while record and (not count or draft.size + len(record) <= file_bytes):
@@ -122,7 +123,7 @@ class WarcArchive:
 
     def manifest(self) -> DataFrame:
         """``file``, ``bytes``, ``n_records``, ``first_url`` and ``last_url``. Names sort in record order."""
-        return read_manifest(self.spark, absolute(self.folder), _MANIFEST)
+        return read_manifest(self.spark, self.folder, _MANIFEST)
 
     def records(self, payloads: bool = False) -> DataFrame:
         """One row per page record, read as a stream from the listed files and checked against its digests.
@@ -130,8 +131,8 @@ class WarcArchive:
         ``file`` and ``offset`` locate the record's gzip member. With ``payloads``, a last column holds
         the payload of each response.
         """
-        folder, columns = absolute(self.folder), StructType.fromDDL(_RECORDS + ", payload binary" * payloads)
-        schema = to_arrow_schema(columns)
+        columns = StructType.fromDDL(f"{_RECORDS}, payload binary" if payloads else _RECORDS)
+        folder, schema = qualified(self.spark, str(self.folder)), to_arrow_schema(columns)
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for entry in (entry for batch in batches for entry in batch.to_pylist()):
