@@ -3,7 +3,8 @@
 Documents are totalled by their membership pattern, and a min-cost flow decides how many words each
 pattern gives to each source. A pattern's documents then stand in the order of a seeded hash, and its
 sources take one stretch after the other, starting over for a further pass. So a plan is a few hash
-ranges per pattern, and applying it moves no text: a hot source costs nothing extra.
+ranges per pattern, and applying it moves no text: a hot source costs nothing extra. The flow is solved
+in the submitting process, from one total per pattern; sources are a catalogue, not something like URLs.
 """
 
 import json
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from fleetwatt.llm.corpus import WORD, document_key, id_of, shuffle_partitions, text_of
 from fleetwatt.llm.flow import Source, route
+from fleetwatt.operators.skew import balanced_join
 from fleetwatt.session import materialize
 from fleetwatt.sources.tables import parameter_table
 
@@ -26,6 +28,9 @@ Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source,
 # A document's seeded rank lies below 2 to this power.
 _RANK_BITS = 62
 
+# A plan of up to this many bytes is broadcast; with a larger one the join splits hot patterns.
+_BROADCAST_BYTES = 16 << 20
+
 _STRETCHES = "array<struct<source: string, low: long, high: long>>"
 
 
@@ -56,7 +61,7 @@ class MixPlan:
     routed: dict[Source, int]
     _placement: tuple[Column, Column]
     _measured: DataFrame
-    _patterns: DataFrame
+    _patterns: list[tuple]
 
     def decisions(self) -> DataFrame:
         """One row per document: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``taken_for``.
@@ -73,9 +78,13 @@ class MixPlan:
         return drawn.select("row", F.explode("taken_for")).select("row.*")
 
     def _draw(self, placed: DataFrame) -> DataFrame:
-        # The plan's size is known exactly, so Spark broadcasts it only while it is small.
-        taken_for = F.expr("filter(stretches, stretch -> stretch.low <= rank AND rank < stretch.high).source")
-        return placed.join(self._patterns, "pattern").withColumn("taken_for", taken_for)
+        columns = f"pattern string, source_size long, target double, stretches {_STRETCHES}"
+        patterns = parameter_table(placed.sparkSession, columns, self._patterns)
+        if len(json.dumps(self._patterns)) <= _BROADCAST_BYTES:
+            planned = placed.join(F.broadcast(patterns), "pattern")
+        else:
+            planned = balanced_join(placed, patterns, ["pattern"], "inner", counted=self._measured)
+        return planned.withColumn("taken_for", F.expr("filter(stretches, s -> s.low <= rank AND rank < s.high).source"))
 
 
 def _ranks_at(measured: DataFrame, cuts: Sequence[tuple[str, int]]) -> dict[tuple[str, int], int]:
@@ -166,12 +175,5 @@ def plan_mix(
         stretches = list(_stretches(flows[pattern], totals[label], lambda cut, label=label: ranks[label, cut]))
         rows.append((label, sum(source_sizes[s] for s in pattern), float(sum(targets[s] for s in pattern)), stretches))
         routed.update(flows[pattern])
-    columns = f"pattern string, source_size long, target double, stretches {_STRETCHES}"
-    return MixPlan(
-        dict(source_sizes),
-        {source: float(target) for source, target in targets.items()},
-        dict(routed),
-        placement,
-        measured,
-        parameter_table(docs.sparkSession, columns, rows),
-    )
+    shares = {source: float(target) for source, target in targets.items()}
+    return MixPlan(dict(source_sizes), shares, dict(routed), placement, measured, rows)

@@ -54,7 +54,9 @@ def test_shared_documents_go_where_they_save_repetition(spark):
     assert copies[90] == copies[91] == []
 
 
-def test_odd_rows_seeds_and_the_applied_mix(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_odd_rows_seeds_and_the_applied_mix(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("fleetwatt.llm.mixing._BROADCAST_BYTES", broadcast_bytes)
     rows = [(*row, [None, "", "Z", "a"][n % 4]) for n, row in enumerate(odd_documents()[:-1])]
     rows += [rows[-1], (5, None, "hollow"), *((n, prose(n, 40 * (n % 9)), "hot") for n in range(300))]
     docs = documents(spark, rows, SOURCED)
