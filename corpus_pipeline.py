@@ -5,6 +5,8 @@ result is stored as Parquet under ``spark.checkpoint.dir`` and read again, so a
 costs more than part of one stage. All stages but the last return the columns of ``docs``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwatt.llm.corpus import read_corpus_table
@@ -13,7 +15,7 @@ from fleetwatt.llm.jaccard import JaccardJoin
 from fleetwatt.llm.quality import drop_low_quality
 from fleetwatt.llm.queries import plan_training_mix, write_and_index_tokens
 from fleetwatt.llm.shingles import Similarity
-from fleetwatt.session import materialize
+from fleetwatt.session import build_session, materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,9 +38,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return plan_training_mix(docs).apply(docs)
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, shards_dir: str | None = None) -> DataFrame:
     """Write all rows to shards, repeats next to each other, and return where each lies and its checksum."""
-    return write_and_index_tokens(docs)
+    return write_and_index_tokens(docs, shards_dir)
 
 
 STAGES = [
@@ -50,9 +52,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. An empty table passes through them all."""
+def run(spark: SparkSession, sf_dir: str, shards_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``. An empty table passes through them all.
+
+    The shards go to ``shards_dir``, by default a new folder under ``spark.checkpoint.dir``.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        options = {"shards_dir": shards_dir} if stage is write_token_ids else {}
+        docs = materialize(stage(spark, docs, sf_dir, **options))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--source-dir", required=True, help="the folder with the documents and benchmark tables")
+    parser.add_argument("--shards-dir", required=True, help="a new folder for the token shards")
+    given = parser.parse_args()
+    index = run(build_session("corpus pipeline"), given.source_dir, given.shards_dir)
+    index.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
