@@ -1,7 +1,6 @@
 """Reaching files by path from inside a task, for formats that Spark cannot open by itself."""
 
-import os
-from urllib.parse import quote, urlparse
+from urllib.parse import quote
 
 from pyarrow import fs
 
@@ -10,15 +9,7 @@ from fleetwatt.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 
-def absolute(path: str) -> str:
-    """A path that means the same to every process, whatever its working directory."""
-    path = str(path).rstrip("/")
-    return path if urlparse(path).scheme else os.path.abspath(path)
-
-
 def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for an :func:`absolute` path, and the path within it: mounted, HDFS, S3 or GCS."""
-    if not urlparse(path).scheme:
-        return fs.LocalFileSystem(), path
+    """Arrow's file system for a path with a scheme, and the path within it: mounted, HDFS, S3 or GCS."""
     # A Hadoop path, unlike a URI, is not percent-encoded.
     return fs.FileSystem.from_uri(quote(path, safe=":/@").replace("s3a://", "s3://"))
