@@ -9,6 +9,7 @@ follows a letter. Pieces repeat so often that most come from a cache.
 import os
 from collections.abc import Callable
 from itertools import batched, chain
+from operator import attrgetter
 from pathlib import Path
 from typing import NamedTuple
 
@@ -30,8 +31,10 @@ _WIDE_SPACE_BYTES = b"\x80\x81\x9a\xc2"
 # The cache starts afresh beyond this many pieces, which take about 80 MB.
 _CACHED_PIECES = 3_000_000
 
-# The library takes a third of the time for pieces in one string. This piece marks where each ends.
-_MARK, _PIECES_PER_STRING = " \x01", 64
+# Most new pieces are a space and one word of Latin-1 letters, at most the first of them a capital.
+_SMALL_LETTERS = "".join(letter for letter in map(chr, [*range(0x61, 0x7B), *range(0xDF, 0x100)]) if letter.isalpha())
+_CAPITALS = "".join(letter for letter in map(chr, range(0x41, 0xDF)) if letter.isupper())
+_PLAIN_WORD = f"^ [{_CAPITALS}]?[{_SMALL_LETTERS}]+$"
 
 # Meets every kind of cut, to tell whether a tokenizer does split there.
 _PROBE = " It's  a test,\u00a0 isn't it?\n\n\tYes: 12.5% \u2003 é \u0301x (ΟΔΟΣ).\r\n  end. "
@@ -46,10 +49,9 @@ def _byte_table(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
-# Indexed by a byte and the one after it.
-_IS_CUT = np.outer(~_byte_table(_SPACES), _byte_table(_SPACES)) | np.outer(
-    _byte_table(_LETTERS), _byte_table(_PUNCTUATION)
-)
+# There is a cut between two bytes if the first one's entry here shares a bit with the second one's there.
+_BEFORE_CUT = (~_byte_table(_SPACES) + 2 * _byte_table(_LETTERS)).astype(np.uint8).tobytes()
+_AFTER_CUT = (_byte_table(_SPACES) + 2 * _byte_table(_PUNCTUATION)).astype(np.uint8).tobytes()
 _MAY_END_WIDE_SPACE = _byte_table(_WIDE_SPACE_BYTES)
 
 
@@ -59,11 +61,12 @@ def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     Whether there is a cut between two characters depends on those two alone.
     """
     data, offsets = utf8_bytes(texts)
-    pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
-    inner = np.flatnonzero(_IS_CUT.ravel()[pairs]) + 1
-    after_wide_space = (data[inner - 1] >= 0x80) & _MAY_END_WIDE_SPACE[data[inner - 2]]
+    before, after = (np.frombuffer(data.tobytes().translate(table), np.uint8) for table in (_BEFORE_CUT, _AFTER_CUT))
     is_edge = np.zeros(len(data) + 1, bool)
-    is_edge[inner[~after_wide_space]] = is_edge[offsets] = True
+    is_edge[1:-1] = before[:-1] & after[1:] != 0
+    after_wide = np.flatnonzero(is_edge[1:] & (data >= 0x80)) + 1
+    is_edge[after_wide] = ~_MAY_END_WIDE_SPACE[data[after_wide - 2]]
+    is_edge[offsets] = True
     edges = np.flatnonzero(is_edge)
     pieces = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
     return pieces, np.searchsorted(edges, offsets)
@@ -77,6 +80,24 @@ class PieceCounts(NamedTuple):
     tokens: np.ndarray
 
 
+def _learn_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How a tokenizer rewrites each character of a plain word for its model; None if not character by character.
+
+    Normalising and splitting take longer than the model's merges, and for such words this table does both.
+    """
+
+    def pre_tokens(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else []
+
+    space = "".join(pre_tokens(" a")).removesuffix("a")
+    letters = {ord(letter): "".join(pre_tokens(f" {letter}"))[len(space) :] for letter in _SMALL_LETTERS + _CAPITALS}
+    spelling = letters | {ord(" "): space}
+    words = (f" {capital}{_SMALL_LETTERS * 3}" for capital in _CAPITALS)
+    has_added_word = any(added.content.strip().isalpha() for added in tokenizer.get_added_tokens_decoder().values())
+    return None if has_added_word or any(pre_tokens(word) != [word.translate(spelling)] for word in words) else spelling
+
+
 class PieceEncoder:
     """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)`` for whole arrays of texts."""
 
@@ -85,7 +106,7 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._id_type = np.min_scalar_type(max(self.tokenizer.get_vocab().values()))
-        self._mark = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
+        self._spelling = _learn_spelling(self.tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -121,8 +142,9 @@ class PieceEncoder:
         items = np.empty(len(hashes), np.int32)
         items[order[known]] = self._items[places[known]]
         new = order[~known]
-        joinable = pc.match_substring_regex(pieces.take(new), r"^[ \n][\pL\pN\pP]+$").to_numpy(zero_copy_only=False)
-        for chosen, encode in ((new[joinable], self._encode_joined), (new[~joinable], self._encode_each)):
+        plain = pc.match_substring_regex(pieces.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain &= self._spelling is not None
+        for chosen, encode in ((new[plain], self._encode_plain_words), (new[~plain], self._encode_each)):
             items[chosen] = self._store(*encode(pieces.take(chosen).to_numpy(zero_copy_only=False).tolist()))
         self._hashes = np.insert(self._hashes, places[~known], hashes[~known])
         self._items = np.insert(self._items, places[~known], items[new])
@@ -138,14 +160,13 @@ class PieceEncoder:
             lengths += map(len, encodings)
         return np.concatenate(ids), offsets_of(lengths)
 
-    def _encode_joined(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The same for pieces that start with white space and end without, unless the marks cannot be told."""
-        ids, _ = self._encode_each([_MARK.join(some) + _MARK for some in batched(pieces, _PIECES_PER_STRING)])
-        ends = np.flatnonzero(np.isin(ids, self._mark[-1:])) + 1
-        if len(ends) != len(pieces):
-            return self._encode_each(pieces)
-        marks = ends[:, None] - 1 - np.arange(len(self._mark))
-        return np.delete(ids, marks.ravel()), np.append(0, ends) - len(self._mark) * np.arange(len(pieces) + 1)
+    def _encode_plain_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, lengths = [np.empty(0, self._id_type)], []
+        for some in batched(words, 64):
+            tokens = list(map(self.tokenizer.model.tokenize, "\n".join(some).translate(self._spelling).split("\n")))
+            ids.append(np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), self._id_type))
+            lengths += map(len, tokens)
+        return np.concatenate(ids), offsets_of(lengths)
 
     def _store(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Add a ragged array of ids to the cache and return its item numbers."""

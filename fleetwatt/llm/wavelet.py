@@ -66,8 +66,8 @@ class BitPlane:
         return np.where(bits, self.zeros + ones, positions - ones)
 
 
-def _runs(values: np.ndarray) -> list[np.ndarray]:
-    return np.split(values, range(_RUN, len(values), _RUN))
+def _runs(values: np.ndarray, size: int = _RUN) -> list[np.ndarray]:
+    return [values[start : start + size] for start in range(0, len(values), size)]
 
 
 def _sort_by_bits(values: np.ndarray, bit_runs: Iterable[np.ndarray]) -> None:
@@ -79,7 +79,7 @@ def _sort_by_bits(values: np.ndarray, bit_runs: Iterable[np.ndarray]) -> None:
 def build_planes(ids: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
     """The alphabet of a non-empty sequence, commonest id first, and its packed planes from the top bit down."""
     limit = int(ids.max()) + 1
-    counts = sum(np.bincount(run, minlength=limit) for run in _runs(ids))
+    counts = sum(np.bincount(run, minlength=limit) for run in _runs(ids, 8 * _RUN))
     alphabet = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
     code_of = np.zeros(len(counts), np.min_scalar_type(len(alphabet) - 1))
     code_of[alphabet] = np.arange(len(alphabet))
