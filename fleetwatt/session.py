@@ -3,12 +3,15 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetwatt import storage
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # How many independent steps of a job are submitted to Spark at the same time.
@@ -77,9 +80,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     loss of executors and cuts the lineage. Use it also on a small aggregate that is joined back to
     its large input: knowing the copy's size, Spark does not shuffle the large side.
     """
-    folder = work_folder(rows.sparkSession, "step")
+    return _store(rows, work_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`materialize` for large results that nothing reads after the block.
+
+    They go to a new folder, which is made here and removed again when the block ends.
+    """
+    folder = work_folder(spark, "scratch")
+    system, location = storage.hadoop_path(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield lambda rows: _store(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        system.delete(location, True)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(storage.literal_path(folder))
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list[Future]:

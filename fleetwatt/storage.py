@@ -10,20 +10,21 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path as that takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, location = _locate(spark, path)
+    system, location = hadoop_path(spark, path)
     return system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark treats as hidden."""
-    system, location = _locate(spark, folder)
+    system, location = hadoop_path(spark, folder)
     if not system.exists(location):
         raise FileNotFoundError(f"No such folder: {folder}")
     # Printed as "{path,path}" in the JVM, so that the number of calls into it does not grow with the folder.
@@ -38,13 +39,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and from the root, as Spark's readers would resolve it."""
-    system, location = _locate(spark, path)
+    system, location = hadoop_path(spark, path)
     return system.makeQualified(location).toString()
 
 
 def first_line(spark: SparkSession, path: str) -> str:
     """The first line of a text file; empty for an empty file."""
-    system, location = _locate(spark, path)
+    system, location = hadoop_path(spark, path)
     stream = getattr(spark._jvm, "java.io.InputStreamReader")(system.open(location), "UTF-8")
     with closing(getattr(spark._jvm, "java.io.BufferedReader")(stream)) as reader:
         return reader.readLine() or ""
@@ -52,8 +53,8 @@ def first_line(spark: SparkSession, path: str) -> str:
 
 def publish_line(spark: SparkSession, folder: str, name: str, line: str) -> None:
     """Create a one-line file that appears whole or not at all. An existing file is an error."""
-    system, target = _locate(spark, f"{folder}/{name}")
-    _, draft = _locate(spark, f"{folder}/.draft-{uuid.uuid4().hex}")
+    system, target = hadoop_path(spark, f"{folder}/{name}")
+    _, draft = hadoop_path(spark, f"{folder}/.draft-{uuid.uuid4().hex}")
     with closing(system.create(draft, False)) as stream:
         stream.write(f"{line}\n".encode())
     if system.exists(target) or not system.rename(draft, target):

@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from fleetwatt.session import CHECKPOINT_SETTING, materialize
+from fleetwatt import storage
+from fleetwatt.session import CHECKPOINT_SETTING, materialize, scratch
 from fleetwatt.sources.tables import parameter_table
 from fleetwatt.warehouse import LoadsFailed, TableSpec
 from tests.inputs import day
@@ -91,3 +92,11 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert all(shared.removeprefix("file:") in file for file in files)
+
+
+def test_scratch_results_are_gone_after_their_block_and_others_stay(spark):
+    with scratch(spark) as keep:
+        passing = keep(spark.range(3))
+        lasting, files = materialize(passing), passing.inputFiles()
+    assert files and not any(storage.exists(spark, file) for file in files)
+    assert lasting.count() == 3
