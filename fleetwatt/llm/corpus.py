@@ -31,7 +31,7 @@ def document_key() -> Column:
     The struct itself is never null, and its fields compare null-safely in a join. Null ids sort last.
     """
     fields = F.isnull("doc_id").alias("lacks_id"), id_of(), F.xxhash64(text_of()).alias("text_hash")
-    return F.struct(*fields).alias("document")
+    return F.struct(*fields).cast(DOCUMENT_KEY).alias("document")
 
 
 def without_documents(docs: DataFrame, removed: DataFrame) -> DataFrame:

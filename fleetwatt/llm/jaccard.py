@@ -4,8 +4,7 @@
 2. A small set enumerates the fixed-size subsets of its prefix; even among common shingles these
    are rarely shared by chance. A large set would have too many, and scans the inverted lists of its
    prefix instead. The boundary between the two is the size with the least estimated cost.
-3. Sets that share a signature are gathered into blocks of bounded size, and lists name blocks
-   rather than sets. A set visits each other block that it meets in a list.
+3. Sets that share a signature are gathered into blocks of bounded size; see ``meetings``.
 4. Each block counts exact overlaps, and passes on just enough links to connect its sets.
 
 No list, block or number of partners is capped, and no task gets more than a block and as many
@@ -17,7 +16,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,20 +26,14 @@ from fleetwatt.llm.blocks import linked_pairs, spanning_links
 from fleetwatt.llm.bloom import possibly_among
 from fleetwatt.llm.components import connected_components
 from fleetwatt.llm.corpus import DOCUMENT_KEY, document_key, id_of, text_of, without_documents
+from fleetwatt.llm.meetings import BLOCK_SETS, crowded, list_visits, meetings, place, rehouse_large_groups, tree_visits
 from fleetwatt.llm.shingles import Similarity, cheapest_boundary, set_id, signatures
-from fleetwatt.operators.reshape import stack
 from fleetwatt.operators.skew import balanced_join
 from fleetwatt.session import materialize
 
 # Shingle frequencies are estimated in 2 to this power counters, chosen by the top bits of the hash.
 _COUNTER_BITS = 22
 
-# A block holds about this many shingles, or this many sets if they are small.
-_BLOCK_SHINGLES, _BLOCK_SETS = 1 << 19, 1 << 10
-
-# A class of equal sets: the key of its first document, its number of documents, and the set's size.
-_MEMBER = ("node", "copies", "size")
-
 
 def _counters(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - _COUNTER_BITS)).view(np.int64)
@@ -80,7 +73,7 @@ def _describe(docs: DataFrame, similarity: Similarity) -> DataFrame:
                 size, levels = len(sets[row]), commonness.value[_counters(sets[row])]
                 rarest = np.argsort(levels, kind="stable")[: similarity.prefix_length(size, similarity.witnesses(size))]
                 prefixes[row] = sets[row][rarest].tobytes()
-                costs[row] = len(rarest) + np.exp2(levels[rarest], dtype=float).sum() / _BLOCK_SETS
+                costs[row] = len(rarest) + np.exp2(levels[rarest], dtype=float).sum() / BLOCK_SETS
             yield pa.record_batch(
                 {
                     "document": chunk["document"],
@@ -145,45 +138,6 @@ def _contenders(entries: DataFrame) -> DataFrame:
     )
 
 
-def _load() -> Column:
-    """Aggregate some sets to the shingles that they take up in blocks."""
-    return F.sum(F.greatest("size", F.lit(_BLOCK_SHINGLES // _BLOCK_SETS)))
-
-
-def _place(contenders: DataFrame) -> DataFrame:
-    """Give each set a ``block``. A home is cut into as many as its load needs, and blocks sort by that load."""
-    homes = contenders.groupBy("home").agg(_load().alias("load"), F.ceil(_load() / _BLOCK_SHINGLES).alias("blocks"))
-    block = F.struct("load", F.xxhash64("home", F.pmod(F.xxhash64("node"), "blocks")).alias("id"))
-    placed = balanced_join(contenders, homes, ["home"], "inner")
-    return materialize(placed.select(block.alias("block"), *_MEMBER, "signatures"))
-
-
-def _visits(placed: DataFrame) -> DataFrame:
-    """Each set under every later ``block`` that it meets in a list. Most lists lie within one block."""
-    postings = placed.select(F.explode("signatures").alias("signature"), "block", *_MEMBER)
-    spread = postings.groupBy("signature").agg(F.expr("min(block.id) != max(block.id) AS crosses")).where("crosses")
-    crossing = materialize(possibly_among(postings, spread, "signature"))
-    lists = crossing.select("signature", F.col("block").alias("host")).distinct()
-    visits = balanced_join(crossing, lists, ["signature"], "inner", F.col("block") < F.col("host"))
-    return materialize(visits.select(F.col("host.id").alias("block"), *_MEMBER).distinct())
-
-
-def _meetings(placed: DataFrame) -> DataFrame:
-    """Each block's own sets and its visitors. Many visitors come in several ``shift``s, each a task's work."""
-    visits = _visits(placed)
-    shifts = visits.groupBy("block").agg(F.ceil(_load() / _BLOCK_SHINGLES).alias("shifts")).where("shifts > 1")
-    members = stack(
-        [
-            placed.select(F.col("block.id").alias("block"), *_MEMBER, F.lit(False).alias("is_visitor")),
-            visits.withColumn("is_visitor", F.lit(True)),
-        ]
-    )
-    count = F.coalesce("shifts", F.lit(1))
-    own_shifts = F.when(F.col("is_visitor"), F.array(F.pmod(F.xxhash64("node"), count)))
-    shift = F.explode(own_shifts.otherwise(F.sequence(F.lit(0), count - 1))).alias("shift")
-    return balanced_join(members, shifts, ["block"], "left").select("block", shift, "is_visitor", "node", "copies")
-
-
 class JaccardJoin:
     """The join of a table of ``doc_id`` and ``text`` with itself. Creating it runs the candidate search.
 
@@ -202,25 +156,33 @@ class JaccardJoin:
             .agg(F.min("document").alias("node"), F.count("*").alias("copies"))
         )
         contenders = _contenders(_entries(self._described, similarity, boundary))
-        self._placed = _place(materialize(contenders.join(self._classes, "set_id").drop("set_id")))
-        self._meetings = _meetings(self._placed)
+        self._placed = place(materialize(contenders.join(self._classes, "set_id").drop("set_id")))
 
     def pairs(self) -> DataFrame:
         """Every link between different sets: the least ``doc_id`` and ``other_id`` of the two, and ``jaccard``."""
-        links = self._compare(linked_pairs, "jaccard double")
+        links = self._compare(self._placed, list_visits(self._placed, self._similarity), linked_pairs, "jaccard double")
         return links.selectExpr(
             "least(node, partner).doc_id AS doc_id", "greatest(node, partner).doc_id AS other_id", "jaccard"
         )
 
     def groups(self) -> DataFrame:
-        """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links lead to) and ``n_links``."""
-        return self._grouped().selectExpr(
+        """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links lead to) and ``n_links``.
+
+        To count links, all blocks of a group of distinct near copies must meet each other. That work
+        is spread over tasks, but grows with the square of the group; :meth:`components` avoids it.
+        """
+        links = self._spanning_links(self._placed, list_visits(self._placed, self._similarity))
+        return self._grouped(links).selectExpr(
             "document.doc_id", "size AS n_shingles", "leader.doc_id AS component_id", "n_links"
         )
 
+    def components(self) -> DataFrame:
+        """Per row: ``doc_id`` and the same ``component_id``, without comparing sets already known to be connected."""
+        return self._grouped(self._connecting_links()).selectExpr("document.doc_id", "leader.doc_id AS component_id")
+
     def deduplicated(self) -> DataFrame:
-        """The rows, with all their columns, that are linked with nothing or have their group's least id."""
-        linked = self._grouped().where("n_links > 0").groupBy("document", "leader").count()
+        """The rows, with all their columns, that are linked with nothing or have their component's least id."""
+        linked = self._grouped(self._connecting_links()).where("n_links > 0").groupBy("document", "leader").count()
         surplus = materialize(linked.where("document != leader OR count > 1"))
         # Where a group's first row is itself repeated, its rows are all taken out and one is put back.
         repeated = surplus.where("document = leader").select("document", "document.doc_id")
@@ -233,8 +195,19 @@ class JaccardJoin:
         )
         return without_documents(self._docs, surplus).union(one_each.select("row.*"))
 
-    def _grouped(self) -> DataFrame:
-        links = materialize(self._compare(spanning_links, "linked_documents long"))
+    def _connecting_links(self) -> DataFrame:
+        """Crowded homes are first connected by one visit per set. A large group found so then meets only outsiders."""
+        placed = self._placed
+        if crowded(placed).isEmpty():
+            return self._spanning_links(placed, list_visits(placed, self._similarity))
+        first = self._spanning_links(crowded(placed), tree_visits(crowded(placed)))
+        placed = rehouse_large_groups(placed, connected_components(first, "node", "partner"))
+        return first.union(self._spanning_links(placed, list_visits(placed, self._similarity)))
+
+    def _spanning_links(self, placed: DataFrame, visits: DataFrame) -> DataFrame:
+        return materialize(self._compare(placed, visits, spanning_links, "linked_documents long"))
+
+    def _grouped(self, links: DataFrame) -> DataFrame:
         classes = (
             self._classes.join(connected_components(links, "node", "partner"), "node", "left")
             .join(links.groupBy("node").agg(F.sum("linked_documents").alias("others")), "node", "left")
@@ -245,7 +218,7 @@ class JaccardJoin:
             "document", "size", "coalesce(leader, document) AS leader", "coalesce(n_links, 0) AS n_links"
         )
 
-    def _compare(self, links_of: Callable[..., Iterator[dict]], measure: str) -> DataFrame:
+    def _compare(self, placed: DataFrame, visits: DataFrame, links_of: Callable, measure: str) -> DataFrame:
         similarity = self._similarity
         columns = StructType.fromDDL(f"node {DOCUMENT_KEY}, partner {DOCUMENT_KEY}, {measure}")
         schema = to_arrow_schema(columns)
@@ -255,6 +228,6 @@ class JaccardJoin:
                 yield pa.RecordBatch.from_pylist(list(rows), schema)
 
         keyed = self._docs.select(id_of(), document_key().alias("node"), text_of())
-        texts = possibly_among(keyed, self._placed.select("node.doc_id"), "doc_id").dropDuplicates(["node"])
-        members = self._meetings.join(texts.drop("doc_id"), "node").repartition("block", "shift")
+        texts = possibly_among(keyed, placed.select("node.doc_id"), "doc_id").dropDuplicates(["node"])
+        members = meetings(placed, visits).join(texts.drop("doc_id"), "node").repartition("block", "shift")
         return members.sortWithinPartitions("block", "shift", "is_visitor", "node").mapInArrow(compare, columns)

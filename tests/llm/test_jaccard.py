@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from fleetwatt.llm import jaccard, queries
+from fleetwatt.llm import meetings, queries
 from fleetwatt.llm.bloom import possibly_among
 from fleetwatt.llm.components import connected_components
 from fleetwatt.llm.crosschecks import SIMILARITY_GROUPS_SQL
@@ -46,7 +46,7 @@ def families(seed: int) -> list[str | None]:
     ("width", "percent", "boundary"), [(4, 85, None), (5, 80, 0), (5, 80, 30), (1, 50, 90)], ids=str
 )
 def test_links_and_groups_are_exact_at_any_boundary(spark, monkeypatch, width, percent, boundary):
-    monkeypatch.setattr(jaccard, "_BLOCK_SETS", 16)
+    monkeypatch.setattr(meetings, "BLOCK_SETS", 16)
     texts = families(percent)
     sets = [shingles_of(text, width) for text in texts]
     overlapping = ((a, b) for a, b in combinations(range(len(sets)), 2) if not sets[a].isdisjoint(sets[b]))
@@ -61,6 +61,22 @@ def test_links_and_groups_are_exact_at_any_boundary(spark, monkeypatch, width, p
     join = JaccardJoin(documents(spark, list(enumerate(texts))), Similarity(width, percent), boundary)
     assert_rows(join.groups(), zip(range(len(sets)), map(len, sets), roots, degrees, strict=True))
     assert_rows(join.pairs(), [link for link in links if all(sets.index(sets[end]) == end for end in link[:2])])
+    assert_rows(join.components(), enumerate(roots))
+
+
+def test_a_huge_group_of_near_copies_is_connected_with_a_few_visits_each(spark, monkeypatch):
+    def counted(placed, visits):
+        members = meetings.meetings(placed, visits)
+        work.extend(row["count"] for row in members.groupBy("block", "shift").count().collect())
+        return members
+
+    work, story = [], prose(1, 100)
+    monkeypatch.setattr(meetings, "BLOCK_SETS", 32)
+    monkeypatch.setattr("fleetwatt.llm.jaccard.meetings", counted)
+    join = JaccardJoin(documents(spark, [(number, f"{story} {number}") for number in range(3000)]))
+    assert_rows(join.components(), [(number, 0) for number in range(3000)])
+    assert max(work) < 4 * 32
+    assert sum(work) < 5 * 3000
 
 
 @pytest.mark.parametrize("percent", [30, 50, 80, 85, 100])
