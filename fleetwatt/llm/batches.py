@@ -24,6 +24,8 @@ def text_chunks(batches: Iterable[pa.RecordBatch], size: int = 2 << 20) -> Itera
         for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
             if end > start:
                 yield batch.slice(start, end - start)
+    # Workers live on between tasks, and Arrow would keep what it has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BITS_PER_KEY = 4
+_WORDS = 1 << 19
 
 
 def _word_and_bits(key: Column, words: int) -> tuple[Column, Column]:
@@ -16,14 +17,23 @@ def _word_and_bits(key: Column, words: int) -> tuple[Column, Column]:
     return F.pmod(hashed, F.lit(words)), reduce(Column.bitwiseOR, bits)
 
 
-def possibly_among(rows: DataFrame, known: DataFrame, key: str, words: int = 1 << 19) -> DataFrame:
+def _probe(rows: DataFrame, known: DataFrame, key: str, words: int, how: str) -> DataFrame:
+    word, bits = _word_and_bits(F.col(key), words)
+    table = known.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    present = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(F.broadcast(table), present, how)
+
+
+def possibly_among(rows: DataFrame, known: DataFrame, key: str, words: int = _WORDS) -> DataFrame:
     """All rows whose ``key`` occurs in ``known``, and a few others. ``rows`` is not shuffled.
 
     The broadcast has at most ``words`` rows of two longs, however many keys there are. With four
     keys per word about 0.5 % of the other rows pass; with far more keys all do, and the exact join
     that must follow does the whole work.
     """
-    word, bits = _word_and_bits(F.col(key), words)
-    table = known.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    present = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
-    return rows.join(F.broadcast(table), present, "left_semi")
+    return _probe(rows, known, key, words, "left_semi")
+
+
+def certainly_not_among(rows: DataFrame, known: DataFrame, key: str, words: int = _WORDS) -> DataFrame:
+    """Exactly the rows that :func:`possibly_among` leaves out."""
+    return _probe(rows, known, key, words, "left_anti")

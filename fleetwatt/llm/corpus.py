@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwatt.llm.bloom import certainly_not_among, possibly_among
 from fleetwatt.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -35,9 +36,13 @@ def document_key() -> Column:
 
 
 def without_documents(docs: DataFrame, removed: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose :func:`document_key` is not in ``removed.document``."""
-    keyed = docs.select(document_key(), F.struct("*").alias("row"))
-    return keyed.join(removed.select("document"), "document", "left_anti").select("row.*")
+    """The rows of ``docs``, unchanged, whose :func:`document_key` is not in ``removed.document``.
+
+    Only the rows whose id passes a Bloom filter of the removed ones take part in the join.
+    """
+    keyed, ids = docs.select(id_of(), document_key(), F.struct("*").alias("row")), removed.select("document.doc_id")
+    spared = possibly_among(keyed, ids, "doc_id").join(removed.select("document"), "document", "left_anti")
+    return certainly_not_among(keyed, ids, "doc_id").unionByName(spared).select("row.*")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -29,7 +29,7 @@ from fleetwatt.llm.corpus import DOCUMENT_KEY, document_key, id_of, text_of, wit
 from fleetwatt.llm.meetings import BLOCK_SETS, crowded, list_visits, meetings, place, rehouse_large_groups, tree_visits
 from fleetwatt.llm.shingles import Similarity, cheapest_boundary, set_id, signatures
 from fleetwatt.operators.skew import balanced_join
-from fleetwatt.session import materialize
+from fleetwatt.session import materialize, scratch
 
 # Shingle frequencies are estimated in 2 to this power counters, chosen by the top bits of the hash.
 _COUNTER_BITS = 22
@@ -85,7 +85,7 @@ def _describe(docs: DataFrame, similarity: Similarity) -> DataFrame:
             )
 
     schema = f"document {DOCUMENT_KEY}, set_id binary, size long, prefix binary, scan_cost double"
-    return materialize(docs.select(document_key(), text_of()).mapInArrow(describe, schema))
+    return docs.select(document_key(), text_of()).mapInArrow(describe, schema)
 
 
 def _entries(described: DataFrame, similarity: Similarity, boundary: int | None) -> DataFrame:
@@ -116,15 +116,15 @@ def _entries(described: DataFrame, similarity: Similarity, boundary: int | None)
     )
 
 
-def _contenders(entries: DataFrame) -> DataFrame:
+def _contenders(entries: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The sets that share enough signatures to have a partner, with the leading ``signatures`` they share.
 
     Each is given a ``home``: a tag of the least set in any of its lists. Near copies mostly get the same.
     """
     tag = F.xxhash64("set_id")
     lists = entries.groupBy("signature").agg(F.min(tag).alias("home"), F.max(tag).alias("last"))
-    shared = materialize(lists.where("home != last").drop("last"))
-    found = balanced_join(materialize(possibly_among(entries, shared, "signature")), shared, ["signature"], "inner")
+    shared = keep(lists.where("home != last").drop("last"))
+    found = balanced_join(keep(possibly_among(entries, shared, "signature")), shared, ["signature"], "inner")
     return (
         found.groupBy("set_id", "is_subset", "needed")
         .agg(
@@ -149,14 +149,16 @@ class JaccardJoin:
 
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity(), boundary: int | None = None):
         self._docs, self._similarity = docs, similarity
-        self._described = _describe(docs, similarity)
-        self._classes = materialize(
-            self._described.where("size > 0")
-            .groupBy("set_id", "size")
-            .agg(F.min("document").alias("node"), F.count("*").alias("copies"))
-        )
-        contenders = _contenders(_entries(self._described, similarity, boundary))
-        self._placed = place(materialize(contenders.join(self._classes, "set_id").drop("set_id")))
+        with scratch(docs.sparkSession) as keep:
+            described = keep(_describe(docs, similarity))
+            self._documents = materialize(described.select("document", "set_id", "size"))
+            self._classes = materialize(
+                described.where("size > 0")
+                .groupBy("set_id", "size")
+                .agg(F.min("document").alias("node"), F.count("*").alias("copies"))
+            )
+            contenders = _contenders(_entries(described, similarity, boundary), keep)
+            self._placed = place(keep(contenders.join(self._classes, "set_id").drop("set_id")))
 
     def pairs(self) -> DataFrame:
         """Every link between different sets: the least ``doc_id`` and ``other_id`` of the two, and ``jaccard``."""
@@ -213,7 +215,7 @@ class JaccardJoin:
             .join(links.groupBy("node").agg(F.sum("linked_documents").alias("others")), "node", "left")
             .selectExpr("set_id", "coalesce(root, node) AS leader", "copies - 1 + coalesce(others, 0) AS n_links")
         )
-        rows = balanced_join(self._described.select("document", "set_id", "size"), classes, ["set_id"], "left")
+        rows = balanced_join(self._documents, classes, ["set_id"], "left")
         return rows.selectExpr(
             "document", "size", "coalesce(leader, document) AS leader", "coalesce(n_links, 0) AS n_links"
         )

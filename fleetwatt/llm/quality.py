@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatt.llm.batches import HASH_MULTIPLIER, Words, segment_sums, split_words, text_chunks, utf8_bytes
-from fleetwatt.llm.corpus import DOCUMENT_KEY, WORD, document_key, text_of, without_documents
+from fleetwatt.llm.corpus import WORD, id_of, text_of
 from fleetwatt.session import materialize
 
 BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -106,32 +106,35 @@ def _line_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.bincount(found >> 32, minlength=len(texts)) for found in (pairs, np.unique(pairs)))
 
 
-def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        words, (lines, distinct_lines) = split_words(chunk["text"]), _line_counts(chunk["text"])
-        per_word = {
-            "word_chars": pc.utf8_length(words.vocabulary).to_numpy(),
-            "n_symbols": _byte_counts(words.vocabulary, _SYMBOLS),
-            "n_digits": _byte_counts(words.vocabulary, _DIGITS),
-            "n_letter_words": _matches(words.vocabulary, r"\pL"),
-            "n_plain_words": _matches(words.vocabulary, _PLAIN_WORD),
-            "n_upper_words": pc.utf8_is_upper(words.vocabulary).to_numpy(zero_copy_only=False),
-            "n_sentence_ends": _matches(words.vocabulary, _SENTENCE_END),
-        }
-        measures = {name: segment_sums(values[words.codes], words.offsets) for name, values in per_word.items()} | {
-            "n_words": np.diff(words.offsets),
-            "n_lines": lines,
-            "n_dup_lines": lines - distinct_lines,
-            "n_repeat_words": _repeated_words(words),
-            "n_top_word": _top_word_counts(words),
-        }
-        yield pa.record_batch({"document": chunk["document"]} | {name: measures[name] for name in MEASURES})
-
-
-def measure_texts(docs: DataFrame) -> DataFrame:
-    """The ``document`` key and the :data:`MEASURES` of every whole text, without a shuffle."""
-    schema = ", ".join([f"document {DOCUMENT_KEY}", *(f"{name} long" for name in MEASURES)])
-    return docs.select(document_key(), text_of()).mapInArrow(_measure, schema)
+def _measure(texts: pa.Array) -> pa.StructArray:
+    words, (lines, distinct_lines) = split_words(texts), _line_counts(texts)
+    per_word = {
+        "word_chars": pc.utf8_length(words.vocabulary).to_numpy(),
+        "n_symbols": _byte_counts(words.vocabulary, _SYMBOLS),
+        "n_digits": _byte_counts(words.vocabulary, _DIGITS),
+        "n_letter_words": _matches(words.vocabulary, r"\pL"),
+        "n_plain_words": _matches(words.vocabulary, _PLAIN_WORD),
+        "n_upper_words": pc.utf8_is_upper(words.vocabulary).to_numpy(zero_copy_only=False),
+        "n_sentence_ends": _matches(words.vocabulary, _SENTENCE_END),
+    }
+    measures = {name: segment_sums(values[words.codes], words.offsets) for name, values in per_word.items()} | {
+        "n_words": np.diff(words.offsets),
+        "n_lines": lines,
+        "n_dup_lines": lines - distinct_lines,
+        "n_repeat_words": _repeated_words(words),
+        "n_top_word": _top_word_counts(words),
+    }
+    return pa.StructArray.from_arrays([measures[name] for name in MEASURES], MEASURES)
+
+
+def measure_texts(docs: DataFrame, keep: Column) -> DataFrame:
+    """One column to ``keep`` and the :data:`MEASURES` of every whole text, without a shuffle."""
+
+    @F.arrow_udf(", ".join(f"{name} long" for name in MEASURES))
+    def measure(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_measure(chunk["text"]) for chunk in text_chunks([pa.record_batch({"text": texts})])])
+
+    return docs.select(keep, measure(text_of()).alias("measures")).select("*", "measures.*").drop("measures")
 
 
 def _votes(rules: Sequence[Rule]) -> list[Column]:
@@ -182,13 +185,15 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, iterations: int = 200
     return model
 
 
-def _judge(docs: DataFrame, rules: Sequence[Rule], threshold: float) -> DataFrame:
-    measured, votes = materialize(measure_texts(docs)), _votes(rules)
+def _fit(measured: DataFrame, rules: Sequence[Rule]) -> LabelModel:
     # There are at most 3 to the power of the number of rules such patterns, whatever the corpus.
-    patterns = sorted(measured.groupBy(F.array(*votes)).count().collect())
-    rows = np.array([pattern for pattern, _ in patterns]).reshape(len(patterns), len(rules))
-    model = fit_label_model(rows, np.array([count for _, count in patterns], float))
-    judged = measured.withColumns({"base_failed": F.expr(BASE_FAILURE), "quality": model.probability(votes)})
+    patterns = sorted(measured.groupBy(F.array(*_votes(rules))).count().collect())
+    votes = np.array([pattern for pattern, _ in patterns]).reshape(len(patterns), len(rules))
+    return fit_label_model(votes, np.array([count for _, count in patterns], float))
+
+
+def _judge(measured: DataFrame, model: LabelModel, rules: Sequence[Rule], threshold: float) -> DataFrame:
+    judged = measured.withColumns({"base_failed": F.expr(BASE_FAILURE), "quality": model.probability(_votes(rules))})
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= threshold))
 
 
@@ -199,9 +204,16 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: flo
     blank text has no words, and so fails the base. Repeated rows are all judged alike, and each
     counts in the estimate. An empty table gives an empty result.
     """
-    return _judge(docs, rules, threshold).select("document.doc_id", *BASE_MEASURES, "base_failed", "kept", "quality")
+    measured = materialize(measure_texts(docs, id_of()))
+    judged = _judge(measured, _fit(measured, rules), rules, threshold)
+    return judged.select("doc_id", *BASE_MEASURES, "base_failed", "kept", "quality")
 
 
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that :func:`judge_quality` keeps."""
-    return without_documents(docs, materialize(_judge(docs, rules, threshold).where("NOT kept").select("document")))
+    """The rows of ``docs``, with all their columns, that :func:`judge_quality` keeps.
+
+    The texts are measured once to fit the model and again to apply it, which spares shuffling them.
+    """
+    model = _fit(measure_texts(docs, id_of()), rules)
+    judged = _judge(measure_texts(docs, F.struct("*").alias("row")), model, rules, threshold)
+    return judged.where("kept").select("row.*")
