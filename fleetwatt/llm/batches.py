@@ -16,7 +16,7 @@ import xxhash
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch], size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+def text_chunks(batches: Iterable[pa.RecordBatch], size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Slices with about ``size`` bytes of ``text``, which bounds a task's working arrays. Texts stay whole."""
     for batch in batches:
         ends = offsets_of(pc.binary_length(batch["text"]).to_numpy())[1:]

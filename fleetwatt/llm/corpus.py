@@ -10,6 +10,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 DOCUMENT_KEY = "struct<lacks_id: boolean, doc_id: long, text_hash: long>"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``pages`` or ``benchmark`` with all the columns it has."""
@@ -48,3 +50,12 @@ def without_documents(docs: DataFrame, removed: DataFrame) -> DataFrame:
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks the session wants for a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session has its own limit.
+
+    With Spark's 64 MB, an executor keeps hundreds of megabytes of buffers outside its heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "3m")

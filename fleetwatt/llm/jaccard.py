@@ -25,7 +25,7 @@ from fleetwatt.llm.batches import list_array, offsets_of, text_chunks
 from fleetwatt.llm.blocks import linked_pairs, spanning_links
 from fleetwatt.llm.bloom import possibly_among
 from fleetwatt.llm.components import connected_components
-from fleetwatt.llm.corpus import DOCUMENT_KEY, document_key, id_of, text_of, without_documents
+from fleetwatt.llm.corpus import DOCUMENT_KEY, document_key, id_of, limit_arrow_batches, text_of, without_documents
 from fleetwatt.llm.meetings import BLOCK_SETS, crowded, list_visits, meetings, place, rehouse_large_groups, tree_visits
 from fleetwatt.llm.shingles import Similarity, cheapest_boundary, set_id, signatures
 from fleetwatt.operators.skew import balanced_join
@@ -42,13 +42,13 @@ def _counters(shingles: np.ndarray) -> np.ndarray:
 def _commonness(docs: DataFrame, similarity: Similarity) -> np.ndarray:
     """Per counter, the binary logarithm of the number of sets that share its shingles: a fixed 4 MB.
 
-    Every document is counted, but a shingle that occurs once in a batch adds nothing. That keeps
-    the mass of unique shingles out of the shuffle and out of the counters.
+    Every document is counted, but a shingle that occurs once in a few neighbouring chunks adds nothing.
+    That keeps the mass of unique shingles out of the shuffle and out of the counters.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches, 16 << 20):
-            sets = {set_id(own): own for chunk in text_chunks([batch]) for own in similarity.sets(chunk["text"])}
+        for chunks in batched(text_chunks(batches), 6):
+            sets = {set_id(own): own for chunk in chunks for own in similarity.sets(chunk["text"])}
             shingles = np.concatenate(list(sets.values()))
             shingles.sort()
             repeated, repeats = np.unique(shingles[1:][shingles[1:] == shingles[:-1]], return_counts=True)
@@ -149,6 +149,7 @@ class JaccardJoin:
 
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity(), boundary: int | None = None):
         self._docs, self._similarity = docs, similarity
+        limit_arrow_batches(docs.sparkSession)
         with scratch(docs.sparkSession) as keep:
             described = keep(_describe(docs, similarity))
             self._documents = materialize(described.select("document", "set_id", "size"))

@@ -7,7 +7,7 @@ unreliable rule no longer rejects it, as it would if all rules had to pass.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatt.llm.batches import HASH_MULTIPLIER, Words, segment_sums, split_words, text_chunks, utf8_bytes
-from fleetwatt.llm.corpus import WORD, id_of, text_of
+from fleetwatt.llm.corpus import WORD, id_of, limit_arrow_batches, text_of
 from fleetwatt.session import materialize
 
 BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -134,6 +134,7 @@ def measure_texts(docs: DataFrame, keep: Column) -> DataFrame:
     def measure(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_measure(chunk["text"]) for chunk in text_chunks([pa.record_batch({"text": texts})])])
 
+    limit_arrow_batches(docs.sparkSession)
     return docs.select(keep, measure(text_of()).alias("measures")).select("*", "measures.*").drop("measures")
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwatt.llm.batches import list_array, offsets_of, text_chunks
-from fleetwatt.llm.corpus import id_of, shuffle_partitions, text_of
+from fleetwatt.llm.corpus import id_of, limit_arrow_batches, shuffle_partitions, text_of
 from fleetwatt.llm.encoding import share_encoder
 from fleetwatt.llm.files import DraftFile, commit_manifest, open_file, read_manifest
 from fleetwatt.llm.ranges import sort_by_id
@@ -132,6 +132,7 @@ def write_token_shards(
                 }
             )
 
+    limit_arrow_batches(docs.sparkSession)
     ordered = sort_by_id(docs.select(id_of(), text_of()), "doc_id", F.xxhash64("text"), shuffle_partitions(docs))
     commit_manifest(ordered.mapInArrow(write, _MANIFEST), folder)
     return TokenShards(docs.sparkSession, folder)
