@@ -29,7 +29,7 @@ _PUNCTUATION = b'!"#$%&()*,.:;?'
 _WIDE_SPACE_BYTES = b"\x80\x81\x9a\xc2"
 
 # The cache starts afresh beyond this many pieces, which take about 80 MB.
-_CACHED_PIECES = 3_000_000
+_CACHED_PIECES, _SLOT_BITS = 2_500_000, 22
 
 # Most new pieces are a space and one word of Latin-1 letters, at most the first of them a capital.
 _SMALL_LETTERS = "".join(letter for letter in map(chr, [*range(0x61, 0x7B), *range(0xDF, 0x100)]) if letter.isalpha())
@@ -98,6 +98,46 @@ def _learn_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
     return None if has_added_word or any(pre_tokens(word) != [word.translate(spelling)] for word in words) else spelling
 
 
+class _PieceCache:
+    """Binary values by 64-bit hash. They are only ever appended, so adding some never copies the others.
+
+    A hash has two slots in a fixed table. If both are taken, the newer value pushes an older one out.
+    """
+
+    def __init__(self):
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        # Item 0 stands for a free slot.
+        self._hashes, self._offsets, self._data = bytearray(8), bytearray(16), bytearray()
+
+    def __len__(self) -> int:
+        return len(self._hashes) // 8
+
+    def is_full(self) -> bool:
+        return len(self) > _CACHED_PIECES or len(self._data) > 16 * _CACHED_PIECES
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The item with each hash, or 0."""
+        stored, (first, second) = np.frombuffer(self._hashes, np.uint64), self._slots[self._slots_of(hashes)]
+        return np.where(stored[first] == hashes, first, np.where(stored[second] == hashes, second, 0))
+
+    def add(self, hashes: np.ndarray, values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Store a ragged array and return its items."""
+        items, (first, second) = len(self) + np.arange(len(hashes)), self._slots_of(hashes)
+        self._slots[np.where(self._slots[first] == 0, first, second)] = items
+        self._hashes += hashes.tobytes()
+        self._offsets += (len(self._data) + values.itemsize * offsets[1:]).tobytes()
+        self._data += values.tobytes()
+        return items
+
+    def values(self, items: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).take(items)
+
+    @staticmethod
+    def _slots_of(hashes: np.ndarray) -> np.ndarray:
+        return hashes.view(np.uint32).reshape(-1, 2).T >> 32 - _SLOT_BITS
+
+
 class PieceEncoder:
     """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)`` for whole arrays of texts."""
 
@@ -107,7 +147,7 @@ class PieceEncoder:
         self.tokenizer.no_padding()
         self._id_type = np.min_scalar_type(max(self.tokenizer.get_vocab().values()))
         self._spelling = _learn_spelling(self.tokenizer)
-        self._forget()
+        self._cache = _PieceCache()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts, as a ragged array."""
@@ -123,34 +163,19 @@ class PieceEncoder:
         lengths = pc.binary_length(self._look_up(coded.dictionary)).to_numpy() // self._id_type.itemsize
         return PieceCounts(pieces, offsets, lengths[coded.indices.to_numpy()])
 
-    def _forget(self) -> None:
-        # The sorted hashes of the cached pieces, and for each its item of a ragged array of the ids' bytes.
-        self._hashes, self._items = np.empty(0, np.uint64), np.empty(0, np.int32)
-        self._ids, self._offsets = np.empty(0, self._id_type), np.zeros(1, np.int32)
-
     def _look_up(self, pieces: pa.Array) -> pa.Array:
         """The ids of distinct pieces, as one binary value each."""
-        if len(self._hashes) > _CACHED_PIECES or len(self._ids) > 8 * _CACHED_PIECES:
-            self._forget()
+        if self._cache.is_full():
+            self._cache = _PieceCache()
         hashes = hash_strings(pieces)
-        order = np.argsort(hashes)
-        hashes = hashes[order]
-        places = np.searchsorted(self._hashes, hashes)
-        known = places < len(self._hashes)
-        known[known] = self._hashes[places[known]] == hashes[known]
-
-        items = np.empty(len(hashes), np.int32)
-        items[order[known]] = self._items[places[known]]
-        new = order[~known]
+        items = self._cache.find(hashes)
+        new = np.flatnonzero(items == 0)
         plain = pc.match_substring_regex(pieces.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
         plain &= self._spelling is not None
         for chosen, encode in ((new[plain], self._encode_plain_words), (new[~plain], self._encode_each)):
-            items[chosen] = self._store(*encode(pieces.take(chosen).to_numpy(zero_copy_only=False).tolist()))
-        self._hashes = np.insert(self._hashes, places[~known], hashes[~known])
-        self._items = np.insert(self._items, places[~known], items[new])
-
-        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._ids)]
-        return pa.Array.from_buffers(pa.binary(), len(self._offsets) - 1, buffers).take(items)
+            strings = pieces.take(chosen).to_numpy(zero_copy_only=False).tolist()
+            items[chosen] = self._cache.add(hashes[chosen], *encode(strings))
+        return self._cache.values(items)
 
     def _encode_each(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [np.empty(0, self._id_type)], []
@@ -168,13 +193,6 @@ class PieceEncoder:
             lengths += map(len, tokens)
         return np.concatenate(ids), offsets_of(lengths)
 
-    def _store(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Add a ragged array of ids to the cache and return its item numbers."""
-        items = len(self._offsets) - 1 + np.arange(len(offsets) - 1)
-        self._offsets = np.append(self._offsets, (self._ids.nbytes + ids.itemsize * offsets[1:]).astype(np.int32))
-        self._ids = np.append(self._ids, ids)
-        return items
-
 
 def share_encoder(spark: SparkSession, path: str) -> Callable[[], PieceEncoder]:
     """Broadcast a vocabulary file. In a task, the returned function gives that worker's encoder.

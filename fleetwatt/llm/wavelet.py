@@ -72,8 +72,13 @@ def _runs(values: np.ndarray, size: int = _RUN) -> list[np.ndarray]:
 
 def _sort_by_bits(values: np.ndarray, bit_runs: Iterable[np.ndarray]) -> None:
     """Move the values whose bit is set behind the others, in place and keeping their order."""
-    parts = [(run.compress(~bits), run.compress(bits)) for run, bits in zip(_runs(values), bit_runs, strict=True)]
-    np.concatenate([part[bit] for bit in (0, 1) for part in parts], out=values)
+    zeros, ones = 0, []
+    for run, bits in zip(_runs(values), bit_runs, strict=True):
+        ones.append(run[np.flatnonzero(bits)])
+        unset = run[np.flatnonzero(~bits)]
+        values[zeros : zeros + len(unset)] = unset
+        zeros += len(unset)
+    np.concatenate(ones, out=values[zeros:])
 
 
 def build_planes(ids: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
