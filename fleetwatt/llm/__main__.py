@@ -16,10 +16,14 @@ QUERIES = (
     queries.document_languages,
     queries.quality_verdicts,
     queries.similarity_groups,
+    queries.deduplicated_passages,
+    queries.passage_digests,
     queries.benchmark_contamination,
     queries.source_mix,
     queries.token_trees,
     queries.token_shard_index,
+    queries.whitened_embeddings,
+    queries.embedding_codes,
 )
 
 
@@ -28,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="fleetwatt.llm", description="Apply one corpus operator to a whole table.")
     commands = parser.add_subparsers(required=True, metavar="QUERY")
     for query in QUERIES:
-        command = commands.add_parser(query.__name__, help=query.__doc__.replace("%", "%%"))
+        command = commands.add_parser(query.__name__, help=query.__doc__.partition("\n")[0].replace("%", "%%"))
         command.set_defaults(query=query)
         command.add_argument("--source-dir", required=True, help="the folder with the tables")
         command.add_argument("--output-dir", required=True, help="a new folder for the result")

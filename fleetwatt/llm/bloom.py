@@ -6,7 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BITS_PER_KEY = 4
-_WORDS = 1 << 19
+_KEYS_PER_WORD = 4
+
+# Only words with a bit set are sent, each as a row of two longs: 128 MB at the most.
+_WORDS, _MOST_WORDS = 1 << 19, 1 << 23
+
+
+def words_for(keys: int) -> int:
+    """The size of a filter for so many keys. Beyond 33 million it stops growing and starts to fill up."""
+    return min(max(keys // _KEYS_PER_WORD, _WORDS), _MOST_WORDS)
 
 
 def _word_and_bits(key: Column, words: int) -> tuple[Column, Column]:

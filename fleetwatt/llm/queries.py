@@ -1,11 +1,12 @@
 """Each operator with its production settings, applied to a whole table of a source folder."""
 
+import hashlib
 import zlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatt.llm.corpus import read_corpus_table
+from fleetwatt.llm.corpus import WORD, id_of, read_corpus_table
 from fleetwatt.llm.decontamination import flag_contamination
 from fleetwatt.llm.encoding import tokenizer_path
 from fleetwatt.llm.jaccard import JaccardJoin
@@ -14,11 +15,16 @@ from fleetwatt.llm.mixing import MixPlan, plan_mix, repeating_weights
 from fleetwatt.llm.page_diff import extract_main_text
 from fleetwatt.llm.quality import judge_quality
 from fleetwatt.llm.shingles import Similarity
+from fleetwatt.llm.substrings import remove_repeated_passages
 from fleetwatt.llm.token_counts import count_tokens
 from fleetwatt.llm.token_shards import write_token_shards
 from fleetwatt.llm.url_filter import ALLOW, BLOCK, UNWANTED_CONTENT, judge_urls, site
+from fleetwatt.llm.vector_codes import train_codebooks
 from fleetwatt.llm.warc import write_warc
-from fleetwatt.session import work_folder
+from fleetwatt.llm.whitening import fit_whitening
+from fleetwatt.operators.reshape import compute_once
+from fleetwatt.operators.skew import balanced_join
+from fleetwatt.session import materialize, work_folder
 
 TOKENIZER, END_ID = "word_bpe_49k.json", 1
 
@@ -95,3 +101,58 @@ def similarity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's quality measures, and whether it is kept."""
     return judge_quality(read_corpus_table(spark, source_dir, "documents"))
+
+
+def _fixed_point(entry: Column) -> Column:
+    """An entry in 1024ths, raised by 100,000. Null if it is not finite or too large to be counted so."""
+    scaled = entry.cast("double") * 1024
+    return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled) + 100_000)
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each embedding's whitened coordinate on each of the eight leading components, in fixed point.
+
+    ``deviation`` is the exact squared distance from the mean times n squared; null if it exceeds a long.
+    """
+    embeddings = read_corpus_table(spark, source_dir, "embeddings")
+    vectors = compute_once(embeddings.select(id_of("vec_id"), "embedding"), x=F.transform("embedding", _fixed_point))
+    fit = fit_whitening(vectors, "x", components=8)
+    n, sums = F.lit(fit.count).cast("long"), F.from_json(F.lit(str(list(map(int, fit.sums)))), "array<long>")
+    offsets = F.zip_with("x", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    deviation = F.aggregate(offsets, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    measured = vectors.select("vec_id", deviation.alias("deviation"), fit.whiten("x").alias("coordinates"))
+    return measured.select("*", F.posexplode("coordinates").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(fit.explained), "place").alias("explained"),
+        F.lit(fit.identity_error).alias("identity_error"),
+    )
+
+
+def deduplicated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words that an earlier one has, and where those stood."""
+    return remove_repeated_passages(read_corpus_table(spark, source_dir, "documents"), width=50)
+
+
+def passage_digests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words each document loses to repeated passages, and a digest of those that it keeps."""
+    kept = F.regexp_extract_all("text", F.lit(WORD), 0)
+    return compute_once(deduplicated_passages(spark, source_dir), kept=kept).selectExpr(
+        "doc_id", "size(kept) + n_removed AS n_words", "n_removed", "sha2(array_join(kept, ' '), 256) AS kept_sha256"
+    )
+
+
+def embedding_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each embedding's code of eight parts with its error, the error of its label, and a digest of the codebooks."""
+    embeddings = read_corpus_table(spark, source_dir, "embeddings")
+    books = train_codebooks(embeddings, parts=8, entries=16, rounds=6, scale=4096)
+    encoded = embeddings.select(id_of("vec_id"), F.struct("label").alias("kind"), books.encode().alias("encoded"))
+    codes = materialize(encoded).where("encoded IS NOT NULL").select("vec_id", "kind", "encoded.*")
+    by_label = codes.groupBy("kind").agg(F.try_sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    return balanced_join(codes, by_label, ["kind"], "inner").selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{digest}' AS codebooks_sha256"
+    )

@@ -24,7 +24,8 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own columns.
-CLASHING = "document row size rank pattern key window words set_id kept quality tree position home range taken _word"
+CLASHING = """document row size rank pattern key window words set_id kept quality tree position home range taken _word
+    start removed text_hash vector width x encoded kind code error form"""
 
 
 def words_of(text: str | None) -> list[str]:
@@ -62,3 +63,15 @@ def plain_ids(name: str, texts: Sequence[str | None]) -> list[list[int]]:
     """What the tokenizer itself makes of whole texts."""
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
     return [encoding.ids for encoding in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+
+
+def odd_vectors(width: int) -> list[list[float | None] | None]:
+    """Vectors that no operator can use beside others of this width."""
+    broken = (None, float("nan"), float("inf"), float("-inf"))
+    return [None, [], [0.5] * (width + 1), *([0.5] * (width - 1) + [entry] for entry in broken)]
+
+
+def write_embeddings(spark: SparkSession, folder, rows: Sequence[tuple]) -> str:
+    table = documents(spark, rows, "vec_id long, embedding array<float>, label int")
+    table.write.parquet(f"{folder}/embeddings.parquet")
+    return str(folder)
