@@ -1,9 +1,11 @@
 """The jobs that the command line offers, by subject."""
 
 from fleetwatt.plans.charging import availability, battery, custom_rules, efficiency, errors, night, readings, sessions
+from fleetwatt.plans.charging.daily_run import charging_daily_run
+from fleetwatt.plans.charging.load_profile import charging_load_profile
 from fleetwatt.plans.energy import billing, indicators, meters, prices, substations
 from fleetwatt.plans.extracts import database, plain
-from fleetwatt.plans.fares import archives, demand, reach
+from fleetwatt.plans.fares import archives, demand, reach, stops
 from fleetwatt.plans.finance import cash, fixed_assets, ledgers, reporting, statements
 from fleetwatt.plans.maintenance import (
     assets,
@@ -14,21 +16,24 @@ from fleetwatt.plans.maintenance import (
     procurement,
     roster,
     stock,
+    tire_run,
     tire_workshop,
     tires,
+    valuation,
     warranty,
     work_orders,
 )
 from fleetwatt.plans.maintenance.daily_run import maintenance_daily_run
 from fleetwatt.plans.monitoring import audit, control, integrity, schedule
-from fleetwatt.plans.operations import accidents, incidents, running_times, schedules, trips
+from fleetwatt.plans.operations import accidents, duty_days, incidents, running_times, schedules, trips
 from fleetwatt.plans.people import absence_rates, addresses, attendance, dispatch_absences, payroll, workforce
 from fleetwatt.plans.people.cases import disciplinary_cases, work_accidents_load
-from fleetwatt.plans.quality import breakdowns, cases, code_model, exports, indices, infractions, scorecard
+from fleetwatt.plans.people.eligibility import driver_eligibility_audit
+from fleetwatt.plans.quality import breakdowns, cases, code_model, exports, history, indices, infractions, scorecard
 from fleetwatt.plans.quality.daily_run import quality_daily_run
-from fleetwatt.plans.telemetry import activity, frames, latency, ridership, route_signs, safety
+from fleetwatt.plans.telemetry import activity, frames, latency, ridership, route_signs, safety, trace
 from fleetwatt.plans.telemetry.daily_run import telemetry_daily_run
-from fleetwatt.streaming import chargers, fares, polls, telemetry
+from fleetwatt.streaming import chargers, fares, polls, resends, silences, telemetry
 from fleetwatt.streaming.incidents import stream_incident_restatement
 
 JOBS = {
@@ -44,9 +49,11 @@ JOBS = {
         safety.driver_burst_summary,
         ridership.stop_ridership,
         route_signs.route_sign_mismatches,
+        trace.vehicle_state_trace,
     ),
     "Operations": (
         schedules.schedule_load,
+        duty_days.driver_duty_days,
         schedules.service_deviations,
         trips.trip_cycle_times,
         trips.operating_hours,
@@ -60,11 +67,14 @@ JOBS = {
         demand.fare_demand_load,
         demand.vehicle_line_ridership,
         reach.approx_fare_reach,
+        stops.busiest_stops,
     ),
     "Charging": (
+        charging_daily_run,
         sessions.charging_sessions_load,
         sessions.session_bus_energy,
         sessions.charge_targets,
+        charging_load_profile,
         efficiency.vehicle_efficiency,
         efficiency.approx_efficiency_band,
         efficiency.route_consumption,
@@ -91,6 +101,7 @@ JOBS = {
         quality_daily_run,
         exports.latest_case_exports,
         cases.case_stage_merge,
+        history.case_review_history,
         breakdowns.breakdown_details,
         infractions.infraction_labels,
         code_model.infraction_code_model,
@@ -112,11 +123,13 @@ JOBS = {
         budgets.fleet_budget_variance,
         stock.stock_usage,
         stock.stock_reservations,
+        valuation.stock_ledger,
         stock.inventory_snapshot,
         procurement.purchase_request_status,
         procurement.procurement_lead_times,
         procurement.vendor_delivery_performance,
         downtime.fleet_downtime,
+        tire_run.tire_daily_run,
         tires.tire_records_load,
         tires.tire_durability,
         tires.tire_renewal,
@@ -130,6 +143,7 @@ JOBS = {
         workforce.workforce_profile,
         workforce.employee_dependants,
         workforce.current_licences,
+        driver_eligibility_audit,
         addresses.address_geocodes,
         attendance.attendance_ledger,
         absence_rates.workforce_absence_rates,
@@ -163,6 +177,8 @@ JOBS = {
     "Streams": (
         telemetry.stream_latency,
         telemetry.stream_latest_reading,
+        resends.stream_frame_dedup,
+        silences.stream_silent_buses,
         fares.stream_tap_ingest,
         chargers.stream_session_dedup,
         chargers.stream_charger_incidents,

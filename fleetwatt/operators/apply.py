@@ -1,4 +1,4 @@
-"""Running a caller's own pandas function over a table.
+"""Running a caller's own function over a table.
 
 These are for rules that column expressions cannot state. Rows reach Python in Arrow batches, and
 only the named columns make the trip.
@@ -7,8 +7,11 @@ only the named columns make the trip.
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fleetwatt.operators.conform import column_types
 
@@ -90,7 +93,7 @@ def map_groups(
     """Turn each group's other columns into a table with the declared ``outputs``, keys added.
 
     The function sees a whole group at once, so aggregate first or put a period in the key. For
-    groups without such a bound use :func:`reduce_groups`.
+    groups without such a bound use :func:`reduce_groups`, or :func:`stream_groups` if order matters.
     """
     packed, unpack = _with_packed_key(rows, keys)
 
@@ -99,3 +102,44 @@ def map_groups(
         return function(group).assign(_key=key)
 
     return unpack(packed.groupBy("_key").applyInPandas(call, f"_key string, {outputs}"))
+
+
+def stream_groups[State](
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    step: Callable[[State | None, pa.RecordBatch], tuple[State, dict | None]],
+    outputs: str,
+    finish: Callable[[State], dict | None] = lambda state: None,
+) -> DataFrame:
+    """Pass each group through a function in ascending ``order``, a batch at a time, so that any size will do.
+
+    ``step`` takes the state, None at first, and the next batch of the group's other columns. It returns
+    the new state and any rows to give out, as a sequence for each of the declared ``outputs``. ``finish``
+    may give out more at the group's end. The result has the keys and the outputs; a null key is a key.
+
+    Spark sorts the groups, on disk if need be, and a worker holds one batch and one state. A group's
+    batches follow each other in one task. Rules that need only sums and latest values are better served
+    by ``scan``, which also spreads a single group over tasks.
+    """
+    keys, given = list(keys), StructType.fromDDL(outputs)
+    columns = StructType([*rows.select(*keys).schema, *given]).toNullable()
+    given_schema, schema = to_arrow_schema(given), to_arrow_schema(columns)
+
+    @F.arrow_udtf(returnType=columns)
+    class Group:
+        key = state = None
+
+        def eval(self, batch: pa.RecordBatch) -> Iterator[pa.Table]:
+            self.key = [batch[name][0] for name in keys]
+            self.state, produced = step(self.state, batch.drop_columns(keys))
+            return self.with_key(produced)
+
+        def terminate(self) -> Iterator[pa.Table]:
+            return self.with_key(None if self.key is None else finish(self.state))
+
+        def with_key(self, produced: dict | None) -> Iterator[pa.Table]:
+            if produced and len(table := pa.table(produced, given_schema)):
+                yield pa.table([*(pa.repeat(part, len(table)) for part in self.key), *table.columns], schema=schema)
+
+    return Group(rows.asTable().partitionBy(*keys).orderBy(*order))

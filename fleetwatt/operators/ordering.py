@@ -60,12 +60,6 @@ def with_previous(
     return rows.join(openings, [*keys, "_stretch"], "left").withColumn(name, previous).drop("_stretch", "_opening")
 
 
-def forward_fill(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Carry each column's last non-null value forward. Meant for keys whose rows time bounds."""
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return rows.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in columns})
-
-
 def rank_by_count(rows: DataFrame, keys: Sequence[str], count: Column, name: str) -> DataFrame:
     """Rank rows within a key by a count, highest first, with ties sharing a place.
 

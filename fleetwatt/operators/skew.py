@@ -51,6 +51,16 @@ def join_by(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, *con
     return left.join(right.withColumnsRenamed(aliases), [*equal, *conditions], how).drop(*aliases.values())
 
 
+def balance(
+    left: DataFrame, right: DataFrame, on: Sequence[str], counted: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The two sides of a :func:`balanced_join` and its keys, which end with a salt column if any key is hot."""
+    pieces = _pieces_per_key(left if counted is None else counted, on)
+    if pieces is None:
+        return left, right, list(on)
+    return _salted(left, pieces), right.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1))), [*on, "_salt"]
+
+
 def balanced_join(
     left: DataFrame,
     right: DataFrame,
@@ -67,8 +77,4 @@ def balanced_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how!r} join would return the repeated right rows")
-    pieces = _pieces_per_key(left if counted is None else counted, on)
-    if pieces is None:
-        return join_by(left, right, on, how, *conditions)
-    repeated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return join_by(_salted(left, pieces), repeated, [*on, "_salt"], how, *conditions).drop("_salt")
+    return join_by(*balance(left, right, on, counted), how, *conditions).drop("_salt")

@@ -1,4 +1,4 @@
-"""Joins on time: latest row so far, containing interval, and validity period."""
+"""Joins on time: latest row so far, containing interval and validity period; and counting overlaps."""
 
 from collections.abc import Sequence
 
@@ -122,3 +122,20 @@ def days_between(start: ColumnLike, end: ColumnLike) -> Column:
 def expand_days(rows: DataFrame, start: str, end: str, day: str = "day") -> DataFrame:
     """One row per day of each row's closed interval. Reversed and open intervals give none."""
     return rows.withColumn(day, F.explode(days_between(start, end)))
+
+
+def count_overlaps(spans: DataFrame, by: Sequence[str], start: ColumnLike, end: ColumnLike) -> DataFrame:
+    """Per key, each stretch ``since`` one start or end ``until`` the next, with the spans ``active`` throughout it.
+
+    Spans exclude their end, so one that ends as another starts does not overlap it. The last stretch has
+    no end and no spans. Spans are never paired: only a key's distinct instants are sorted, so put an hour
+    or a day in the key.
+    """
+    edges = F.stack(F.lit(2), as_column(start), F.lit(1), as_column(end), F.lit(-1)).alias("since", "active")
+    in_order = Window.partitionBy(*by).orderBy("since")
+    return (
+        spans.select(*by, edges)
+        .groupBy(*by, "since")
+        .agg(F.sum("active").alias("active"))
+        .withColumns({"until": F.lead("since").over(in_order), "active": F.sum("active").over(in_order)})
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwatt.functions.times import SECONDS_PER_DAY, at_second, operating_day
-from fleetwatt.operators.ordering import forward_fill, keep_last
+from fleetwatt.operators.ordering import keep_last
 from fleetwatt.plans.charging.readings import CONNECTOR_FEED, DISCONNECTED, POLL_FEED, STOPPED, fuse_readings
 from fleetwatt.sources.responses import read_feed
 from fleetwatt.sources.tables import read_table
@@ -59,7 +59,7 @@ def follow_charges(polls: DataFrame) -> DataFrame:
         }
     )
     held = judged.withColumn("state", F.when(F.bool_or(state == FINISHED).over(so_far), FINISHED).otherwise(state))
-    return forward_fill(held, NIGHT_KEY, ["polled_at"], ["dispenser", "bay"])
+    return held.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in ("dispenser", "bay")})
 
 
 def night_charge_state(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

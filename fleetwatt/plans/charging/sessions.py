@@ -1,5 +1,6 @@
 """Charging sessions: loading them, finding their bus, and setting the next charge limit."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
@@ -11,13 +12,16 @@ from fleetwatt.functions.numbers import EXACT, exact_difference, plain_number
 from fleetwatt.functions.rules import decode, is_true
 from fleetwatt.functions.text import null_if
 from fleetwatt.functions.times import elapsed_seconds, utc_to_local
+from fleetwatt.operators.conform import column_types
 from fleetwatt.operators.ordering import keep_first
 from fleetwatt.operators.reshape import compute_once, stack
 from fleetwatt.plans.fleet import buses
 from fleetwatt.settings import DEFAULT_AS_OF, LOCAL_ZONE
-from fleetwatt.sources.files import dated_files, read_json_pages
+from fleetwatt.sources.files import ORIGIN_COLUMNS, dated_files
+from fleetwatt.sources.pages import BROKEN, Pages, read_json_pages
 from fleetwatt.sources.tables import SCHEMAS, read_table
 from fleetwatt.warehouse import TableSpec, Warehouse
+from fleetwatt.warehouse.rejects import report_files
 
 # The kWh that one percent of charge stands for in each class of bus.
 KWH_PER_PERCENT = {"BUSETON": Decimal("2.82"), "PADRON": Decimal("3.7")}
@@ -93,47 +97,51 @@ def bus_codes(assets: DataFrame) -> DataFrame:
     return keep_first(claims, ["code"], [F.expr("matched_by = 'plate'"), "assetnum"])
 
 
-def bus_sessions(transactions: DataFrame, codes: DataFrame) -> DataFrame:
+def match_buses(sessions: DataFrame, codes: DataFrame) -> DataFrame:
     """The sessions that raised a known bus's charge. Where the meter reports 0 kWh, the gain gives an estimate."""
     rate = decode("bus_class", KWH_PER_PERCENT)
     imputed = is_true((F.col("kwh") == 0) & rate.isNotNull())
     estimate = (F.col("soc_gain").try_cast(EXACT) * rate).cast("double")
-    sessions = compute_once(
-        first_deliveries(transactions, "start_event_timestamp", "start_value", "stop_value", "total_value", "moduleid"),
-        start_at=utc_to_local("start_event_timestamp", LOCAL_ZONE),
-        soc_gain=exact_difference(plain_number("stop_value"), plain_number("start_value")),
-        code=F.substring(F.lower(F.trim("moduleid")), 1, MODULE_CODE_LENGTH),
-    )
     return (
-        sessions.withColumnsRenamed({"id": "transaction_id", "total_value": "kwh"})
-        .where("start_at IS NOT NULL AND soc_gain > 0")
+        sessions.where("start_at IS NOT NULL AND soc_gain > 0")
+        .withColumn("code", F.substring(F.lower(F.trim("module")), 1, MODULE_CODE_LENGTH))
         .join(codes, "code")
         .withColumns({"kwh": F.when(imputed, estimate).otherwise(F.col("kwh")), "imputed": imputed})
         .select("transaction_id", "assetnum", "matched_by", "bus_class", "start_at", "soc_gain", "kwh", "imputed")
     )
 
 
+def bus_sessions(transactions: DataFrame, codes: DataFrame) -> DataFrame:
+    """:func:`match_buses` straight from the pulled transactions, shuffling only the columns that it needs."""
+    sessions = compute_once(
+        first_deliveries(transactions, "start_event_timestamp", "start_value", "stop_value", "total_value", "moduleid"),
+        start_at=utc_to_local("start_event_timestamp", LOCAL_ZONE),
+        soc_gain=exact_difference(plain_number("stop_value"), plain_number("start_value")),
+    )
+    names = {"id": "transaction_id", "total_value": "kwh", "moduleid": "module"}
+    return match_buses(sessions.withColumnsRenamed(names), codes)
+
+
 def read_bus_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """:func:`bus_sessions` of the ``charge_transactions`` and ``assets`` extracts."""
     codes = bus_codes(read_table(spark, source_dir, "assets"))
     return bus_sessions(read_table(spark, source_dir, "charge_transactions"), codes)
 
 
-def charge_limits(
-    transactions: DataFrame, as_of: date, own: ChargePolicy = OWN_POLICY, guest: ChargePolicy = GUEST_POLICY
+def limits_after(
+    sessions: DataFrame, as_of: date, own: ChargePolicy = OWN_POLICY, guest: ChargePolicy = GUEST_POLICY
 ) -> DataFrame:
     """Per vehicle that was ever fully charged: the days since, tonight's limit, and whether it is overdue."""
-    vehicle, days_since = F.col("vehicle_info"), F.col("days_since")
+    vehicle, days_since = F.col("vehicle"), F.col("days_since")
     fleet = F.when(vehicle.startswith(GUEST_PREFIX), "guest").when(F.length(vehicle) == 6, "own")
     partial = {
         name: F.when(days_since < policy.full_every_days, policy.partial_soc)
         for name, policy in (("own", own), ("guest", guest))
     }
     return (
-        first_deliveries(transactions, "vehicle_info", "stop_value", "start_event_timestamp")
-        .where(plain_number("stop_value") == 100)
-        .groupBy(vehicle.alias("vehicle"), fleet.alias("fleet"))
-        .agg(F.max(utc_to_local("start_event_timestamp", LOCAL_ZONE)).cast("date").alias("last_full_day"))
+        sessions.where("end_soc = 100")
+        .groupBy(vehicle, fleet.alias("fleet"))
+        .agg(F.max("start_at").cast("date").alias("last_full_day"))
         .dropna()
         .withColumn("days_since", F.datediff(F.lit(as_of), "last_full_day"))
         .withColumn("target_soc", F.coalesce(decode("fleet", partial), F.lit(100)))
@@ -141,6 +149,22 @@ def charge_limits(
     )
 
 
+def charge_limits(transactions: DataFrame, as_of: date) -> DataFrame:
+    """:func:`limits_after` straight from the pulled transactions, shuffling only the columns that it needs."""
+    sessions = first_deliveries(transactions, "vehicle_info", "stop_value", "start_event_timestamp").select(
+        F.col("vehicle_info").alias("vehicle"),
+        plain_number("stop_value").alias("end_soc"),
+        utc_to_local("start_event_timestamp", LOCAL_ZONE).alias("start_at"),
+    )
+    return limits_after(sessions, as_of)
+
+
+def read_pulls(spark: SparkSession, pulls_dir: str, paths: Sequence[str]) -> Pages:
+    """Some pages of the folder, with their records in the layout of the ``charge_transactions`` extract."""
+    records, broken = read_json_pages(spark, pulls_dir, paths, SCHEMAS["charge_transactions"], "data")
+    return Pages(records.withColumn("pulled_on", F.col("file_day")).drop(*column_types(ORIGIN_COLUMNS)), broken)
+
+
 def charging_sessions_load(
     spark: SparkSession, pulls_dir: str, warehouse_dir: str | None = None, *, start: date | None = None
 ) -> DataFrame:
@@ -148,12 +172,13 @@ def charging_sessions_load(
 
     A pull is the pages ``<pulls_dir>/<yyyyMMdd>*.json``, each with its records under ``data``.
     Pulls overlap on purpose, so that late sessions are not missed; the first delivery counts.
+    Broken pages are listed in ``pulls_rejected_files``, and the others are loaded.
     """
-    with Warehouse(spark, warehouse_dir, "charging_sessions_load").load(CHARGING_SESSIONS) as table:
-        pages = dated_files(spark, pulls_dir, start, suffix=".json")
-        pulled = read_json_pages(spark, pages, SCHEMAS["charge_transactions"], "data")
-        transactions = pulled.withColumn("pulled_on", F.col("file_day")).drop("file_name", "folder_name", "file_day")
-        table.append_new_keys(type_sessions(transactions), ["transaction_id"])
+    warehouse = Warehouse(spark, warehouse_dir, "charging_sessions_load")
+    with warehouse.load(CHARGING_SESSIONS) as table:
+        pulled = read_pulls(spark, pulls_dir, dated_files(spark, pulls_dir, start, suffix=".json"))
+        report_files(warehouse, "pulls", pulled.broken, BROKEN)
+        table.append_new_keys(type_sessions(pulled.records), ["transaction_id"])
     return table.read()
 
 

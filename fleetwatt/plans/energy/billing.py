@@ -3,12 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwatt.functions.numbers import exact_difference, exact_sum
 from fleetwatt.functions.times import month_of
-from fleetwatt.operators.ordering import forward_fill
 from fleetwatt.plans.energy.meters import ACTIVE, FEED, REACTIVE, hourly_amounts, read_responses
 from fleetwatt.plans.energy.prices import BLOCK1, BLOCK2, SPOT, effective_prices, read_prices, series_value
 from fleetwatt.session import materialize, side_by_side
@@ -88,9 +87,12 @@ def hourly_terms(prices: DataFrame, tariff: Tariff = TARIFF) -> DataFrame:
         .groupBy("day", "hour")
         .agg(*(series_value(name).alias(term) for term, name in terms.items()))
     )
+    # There is one row per hour and day, so the calendar bounds this window.
+    so_far = Window.partitionBy("hour").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    standing = changes.withColumns({term: F.last(term, ignorenulls=True).over(so_far) for term in terms})
     return (
         effective_prices(prices)
-        .join(forward_fill(changes, ["hour"], ["day"], list(terms)), ["day", "hour"])
+        .join(standing, ["day", "hour"])
         .fillna(0.0, ["cap1", "cap2"])
         .withColumn("factor", tariff.factor(F.col("day"), F.col("index")))
         .select("day", "hour", "effective_price", "cap1", "cap2", "factor")

@@ -10,9 +10,12 @@ from fleetwatt.functions.text import null_if
 from fleetwatt.functions.times import SECONDS_PER_HOUR, day_first_day, twelve_hour_seconds
 from fleetwatt.operators.ordering import with_previous
 from fleetwatt.operators.reshape import compute_once
-from fleetwatt.sources.responses import read_feed
+from fleetwatt.sources.responses import read_feed_lines
 from fleetwatt.warehouse import TableSpec, Warehouse
 
+# An export's lines are ``date;time;x:substation:y;nn - register;cumulative MWh;unit``.
+FIELDS = ("date_text", "time_text", "place_text", "register_text", "value_text")
+
 # The two registers that count active energy.
 ACTIVE_REGISTERS = ("Energia Activa en demanda", "Energia Activa en demanda Fase R")
 
@@ -30,12 +33,11 @@ SUBSTATION_CONSUMPTION = TableSpec(
 )
 
 
-def parse_exports(files: DataFrame) -> DataFrame:
-    """The readable lines of exports shaped ``date;time;x:substation:y;nn - register;cumulative MWh;unit``."""
-    lines = files.select("file_path", F.explode(F.split("body", r"\r\n?|\n")).alias("line"))
-    day, time, place, register, value = (F.get("fields", index) for index in range(5))
+def parse_exports(lines: DataFrame) -> DataFrame:
+    """The typed readings of those lines whose :data:`FIELDS` are all readable."""
+    day, time, place, register, value = FIELDS
     readings = compute_once(
-        lines.select("file_path", F.split("line", ";").alias("fields")),
+        lines,
         day=day_first_day(day),
         second=twelve_hour_seconds(time),
         substation=null_if(F.regexp_extract(place, "^[^:]*:([^:]*):", 1), ""),
@@ -43,7 +45,7 @@ def parse_exports(files: DataFrame) -> DataFrame:
         mwh=plain_number(value),
         exact_mwh=plain_number(value, EXACT),
     )
-    return readings.drop("fields").dropna(subset=["day", "second", "substation", "register", "mwh"])
+    return readings.drop(*FIELDS).dropna(subset=["day", "second", "substation", "register", "mwh"])
 
 
 def hourly_consumption(readings: DataFrame, step_limit: Decimal = STEP_LIMIT) -> DataFrame:
@@ -74,12 +76,13 @@ def hourly_consumption(readings: DataFrame, step_limit: Decimal = STEP_LIMIT) ->
 def substation_consumption(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Convert new substation exports into typed daily readings, and rebuild the hourly consumption.
 
-    The exports are headerless UTF-16LE files. A CSV copy of the result goes under ``exports``.
+    The exports are headerless UTF-16LE files of any size. A CSV copy of the result goes under ``exports``.
     """
     warehouse = Warehouse(spark, warehouse_dir, "substation_consumption")
     with warehouse.load(SUBSTATION_READINGS) as readings:
         converted = readings.read().select("file_path").distinct()
-        readings.append(parse_exports(read_feed(spark, source_dir, "substation", "UTF-16LE", skip=converted)))
+        lines = read_feed_lines(spark, source_dir, "substation", FIELDS, ";", "UTF-16LE", skip=converted)
+        readings.append(parse_exports(lines))
     with warehouse.load(SUBSTATION_CONSUMPTION) as table:
         table.replace(hourly_consumption(readings.read()))
         warehouse.export_csv(SUBSTATION_CONSUMPTION.name, table.read())

@@ -18,8 +18,9 @@ from fleetwatt.warehouse import TableSpec, Warehouse
 RECEIPT, RETURN = "RECIBO", "DEVOLVER"
 CANCELLED = "CAN"
 
-# Every revision of an order repeats its lines under new ids. These two stay the same.
-_ORDER_LINE = ["ponum", "polinenum"]
+# Every revision of an order repeats its lines under new ids. The order's and the line's number stay the
+# same; a line that lacks one of those cannot be followed, and stands alone.
+_ORDER_LINE = "struct(ponum, polinenum, IF(ponum IS NULL OR polinenum IS NULL, polineid, NULL) AS alone) AS order_line"
 
 GOODS_RECEIPTS = TableSpec(
     "goods_receipts",
@@ -49,18 +50,18 @@ def standing_order_lines(order_lines: DataFrame) -> DataFrame:
     """
     accepted = exact_difference(F.coalesce("quantity", F.lit(0.0)), F.coalesce("rejectqty", F.lit(0.0)))
     received = (
-        entries(order_lines, "receipts", *_ORDER_LINE)
+        entries(order_lines, "receipts", F.expr(_ORDER_LINE))
         .distinct()
-        .groupBy(*_ORDER_LINE)
+        .groupBy("order_line")
         .agg(exact_sum(decode("issuetype", {RECEIPT: accepted, RETURN: -F.abs("quantity")})).alias("received"))
     )
-    revisions = order_lines.select(*_ORDER_LINE, "revisionnum", "polineid", "status", "orderqty")
+    revisions = order_lines.selectExpr(_ORDER_LINE, "revisionnum", "polineid", "status", "orderqty")
     cancelled = F.col("status").eqNullSafe(CANCELLED)
     return (
-        keep_last(revisions, _ORDER_LINE, ["revisionnum", "polineid"])
-        .join(received, _ORDER_LINE, "left")
+        keep_last(revisions, ["order_line"], ["revisionnum", "polineid"])
+        .join(received, "order_line", "left")
         .where(~cancelled | (F.col("received") > 0))
-        .select(*_ORDER_LINE, F.when(~cancelled, F.col("orderqty")).alias("ordered"), "received")
+        .select("order_line", F.when(~cancelled, F.col("orderqty")).alias("ordered"), "received")
     )
 
 
@@ -68,16 +69,16 @@ def request_progress(request_lines: DataFrame, order_lines: DataFrame) -> DataFr
     """Per request and item: how much was asked for, ordered and received, and how far that has got.
 
     A request line may name an order line of any revision. An order line that answers several lines
-    of one request counts once for it.
+    of one request counts once for it. Lines without an item, such as services, are followed like any
+    other and reported together under a null item; so are lines without a request.
     """
-    key = ["request", "item"]
-    asked = request_lines.withColumnsRenamed({"prnum": "request", "itemnum": "item"})
-    named = asked.select(*key, "polineid").dropna()
-    answers = balanced_join(named, order_lines.select("polineid", *_ORDER_LINE), ["polineid"], "inner")
+    asked = request_lines.selectExpr("*", "struct(prnum AS request, itemnum AS item) AS wish")
+    named = asked.select("wish", "polineid").where("polineid IS NOT NULL")
+    answers = balanced_join(named, order_lines.selectExpr("polineid", _ORDER_LINE), ["polineid"], "inner")
     answers = materialize(answers.drop("polineid").distinct())
     bought = (
-        balanced_join(answers, standing_order_lines(order_lines), _ORDER_LINE, "inner")
-        .groupBy(*key)
+        balanced_join(answers, standing_order_lines(order_lines), ["order_line"], "inner")
+        .groupBy("wish")
         .agg(*(exact_sum(name).alias(name) for name in ("ordered", "received")))
     )
     progress = F.expr(
@@ -85,14 +86,15 @@ def request_progress(request_lines: DataFrame, order_lines: DataFrame) -> DataFr
             WHEN received < requested THEN 'partly received' ELSE 'received' END"""
     )
     return (
-        asked.groupBy(*key)
+        asked.groupBy("wish")
         .agg(
             exact_sum("orderqty").alias("requested"),
             F.min("issuedate").alias("issued_on"),
             F.min_by("status", "prlineid").alias("status"),
         )
-        .join(bought, key, "left")
-        .withColumn("progress", progress)
+        .join(bought, "wish", "left")
+        .select("wish.*", "*", progress.alias("progress"))
+        .drop("wish")
     )
 
 

@@ -11,7 +11,8 @@ from fleetwatt.operators.conform import cast_to, snake_case
 from fleetwatt.operators.reshape import stack
 from fleetwatt.plans.extracts.plain import PlainLoad
 from fleetwatt.settings import DEFAULT_AS_OF
-from fleetwatt.sources.files import list_files, read_json_pages
+from fleetwatt.sources.files import list_files
+from fleetwatt.sources.pages import read_json_pages
 from fleetwatt.warehouse import Warehouse
 
 RECORDS_FIELD = "items"
@@ -55,11 +56,15 @@ LOADS = {
 
 
 def read_workshop_feed(spark: SparkSession, pages_dir: str, feed: str, as_of: date) -> DataFrame:
-    """The records of all pages of one feed under its declared schema. Absent fields are null."""
-    fields = [f"`{field}`" for field in FIELDS[feed]]
-    pages = list_files(spark, f"{pages_dir}/{feed}", ".json")
-    records = read_json_pages(spark, pages, ", ".join(f"{field} string" for field in fields), RECORDS_FIELD)
-    return LOADS[feed].apply(records.select(*fields), as_of)
+    """The records of all pages of one feed under its declared schema. Absent fields are null.
+
+    A broken page is an error, and so is a folder without pages: a feed without records sends an empty list.
+    """
+    folder, fields = f"{pages_dir}/{feed}", [f"`{field}`" for field in FIELDS[feed]]
+    if not (paths := list_files(spark, folder, ".json")):
+        raise FileNotFoundError(f"No pages in {folder}")
+    pages = read_json_pages(spark, folder, paths, ", ".join(f"{field} string" for field in fields), RECORDS_FIELD)
+    return LOADS[feed].apply(pages.complete().select(*fields), as_of)
 
 
 def tire_workshop_load(
@@ -67,8 +72,8 @@ def tire_workshop_load(
 ) -> DataFrame:
     """Reload tire repairs, scrapped tires and wheel alignments from their JSON pages, and return all three.
 
-    The pages lie in the folders ``repairs``, ``scrap`` and ``alignments``. A feed that fails is logged
-    and keeps its old rows; the others are still loaded.
+    The pages lie in the folders ``repairs``, ``scrap`` and ``alignments``. A feed that fails, if only by
+    one broken page, is logged and keeps its old rows; the others are still loaded.
     """
     warehouse = Warehouse(spark, warehouse_dir, "tire_workshop_load")
     contents = {load.spec: partial(read_workshop_feed, spark, pages_dir, feed, as_of) for feed, load in LOADS.items()}

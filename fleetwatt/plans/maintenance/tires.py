@@ -1,5 +1,6 @@
 """Tires: where they were mounted and how far they ran."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetwatt.functions.numbers import number_list, round_ratio
 from fleetwatt.functions.rules import decode
 from fleetwatt.functions.times import date_key, iso_day, iso_time, month_of
-from fleetwatt.operators.ordering import with_previous
+from fleetwatt.operators.scan import Scan, previous_row
 from fleetwatt.operators.skew import balanced_join
 from fleetwatt.session import materialize
 from fleetwatt.settings import DEFAULT_AS_OF
@@ -28,6 +29,8 @@ MOUNT_OR_INSPECTION = ("Montaje", "Inspección")
 STEER, DRIVE, MIXED = "Direccional", "Traccion", "Mixta"
 UNTRACKED_PREFIX = "B"
 
+_RECORD_ORDER = ["inspected_at", "move_id", "total_km", "axle"]
+
 TIRE_MOVES = TableSpec(
     "tire_moves",
     """move_id bigint, tire string, kind string, inspected_at timestamp_ntz, date_key int, position int, km bigint,
@@ -48,11 +51,12 @@ TIRE_RENEWAL = TableSpec(
 )
 
 
-def tire_moves(pages: DataFrame) -> DataFrame:
+def tire_moves(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The mountings, rotations and inspections in the pages, with the wheel position repaired."""
     kind, mounted = F.col("tipo_inspeccion"), F.col("posicion_montaje")
     takes_final = (kind == ROTATION) | (kind.isin(*MOUNT_OR_INSPECTION) & mounted.isNull())
-    moves = json_records(pages, MOVE_COLUMNS, "results").select(
+    moves = json_records(pages, MOVE_COLUMNS, "results", keep).select(
+        *keep,
         F.col("id").alias("move_id"),
         F.col("codigo").alias("tire"),
         kind.alias("kind"),
@@ -66,34 +70,41 @@ def tire_moves(pages: DataFrame) -> DataFrame:
     return moves.withColumn("date_key", date_key("inspected_at"))
 
 
-def tire_register(pages: DataFrame) -> DataFrame:
+def tire_register(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The tires in the pages, with the number of times each was retreaded and the day it was scrapped."""
-    return json_records(pages, TIRE_COLUMNS, "results").select(
+    return json_records(pages, TIRE_COLUMNS, "results", keep).select(
+        *keep,
         F.col("codigo").alias("tire"),
         F.array_max(number_list("historico_vidas")).alias("lives"),
         iso_day("fecha_desecho").alias("scrapped_on"),
     )
 
 
+def first_life_records(moves: DataFrame) -> DataFrame:
+    """The complete records of tracked tires that have not been retreaded."""
+    tracked = moves.where((F.col("life") == 0) & ~F.col("tire").startswith(UNTRACKED_PREFIX))
+    return tracked.dropna(subset=["tire", *_RECORD_ORDER])
+
+
 def distance_by_axle(moves: DataFrame, tires: DataFrame) -> DataFrame:
     """Per tire in its first life and still in use: how far it has run on steer and on drive axles.
 
     Each record credits its axle with the distance since the record before. Over an unbroken run on
     one axle these steps add up to the run's distance, so the runs need not be found.
     """
-    order = ["inspected_at", "move_id", "total_km", "axle"]
     records = (
-        moves.where((F.col("life") == 0) & ~F.col("tire").startswith(UNTRACKED_PREFIX))
-        .select("tire", *order)
-        .dropna()
+        first_life_records(moves)
+        .select("tire", *_RECORD_ORDER)
         .distinct()
         .join(tires.where("scrapped_on IS NOT NULL").select("tire").distinct(), "tire", "left_anti")
     )
-    step, axle = F.expr("total_km - coalesce(previous_km, 0)"), F.col("axle")
+    step, axle = F.expr("total_km - coalesce(previous.total_km, 0)"), F.col("axle")
     per_axle = (
-        with_previous(materialize(records), ["tire"], order, "total_km", "previous_km", F.to_date("inspected_at"))
+        Scan.over(records, ["tire"], _RECORD_ORDER)
+        .running({"previous": previous_row("total_km")})
+        .rows()
         .groupBy("tire", "axle")
-        .agg(F.sum(step).alias("km"), F.max(F.struct(*order)).alias("last"))
+        .agg(F.sum(step).alias("km"), F.max(F.struct(*_RECORD_ORDER)).alias("last"))
     )
     per_tire = per_axle.groupBy("tire").agg(
         F.max("last")["inspected_at"].alias("last_at"),

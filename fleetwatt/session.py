@@ -53,6 +53,8 @@ def apply_defaults(spark: SparkSession) -> None:
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         # List day folders with one task per core rather than one per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        # Cut each key down to its best rows before the shuffle, also when those are thousands.
+        "spark.sql.optimizer.windowGroupLimitThreshold": str(2**31 - 1),
         # Merge a flapping key's session windows before they are shuffled.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }

@@ -4,7 +4,6 @@ Files are chosen by name before any is opened, and the chosen ones are read in o
 file may come in volumes named ``<name>.part-<n>.<extension>``; they count as ``<name>.<extension>``.
 """
 
-import csv
 import re
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
@@ -17,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatt import storage
-from fleetwatt.operators.conform import conform, snake_case
-from fleetwatt.operators.reshape import entries, stack
+from fleetwatt.operators.conform import column_types, conform
+from fleetwatt.sources.byte_ranges import file_listing
+from fleetwatt.sources.delimited import Dialect, read_fields
 from fleetwatt.sources.tables import empty_table, parameter_table
 
 _VOLUME = ".part-"
@@ -26,10 +26,6 @@ _VOLUME = ".part-"
 # The columns that say where a row came from: its file, that file's folder, and the date in its name.
 ORIGIN_COLUMNS = "file_name string, folder_name string, file_day date"
 
-# Doubled quotes escape a quote. An unquoted empty field is null and a quoted one is empty text, which
-# Spark tells apart only if its null marker is something else; this one is no valid character.
-CSV_OPTIONS = {"header": True, "escape": '"', "nullValue": "\uffff"}
-
 
 def file_name(path: str) -> str:
     """The name of the file that a path holds, or is a volume of."""
@@ -137,52 +133,16 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _layouts(spark: SparkSession, paths: Sequence[str], encoding: str) -> list[tuple[str, bool, list[str]]]:
-    """The non-empty files by their header and by whether a value holds a line break, found on the executors.
-
-    A value with a line break leaves a line with an odd number of quotes. This is a scan of plain
-    lines, which Spark can split, and which costs little beside parsing the fields.
-    """
-    lines = spark.read.text(list(map(storage.literal_path, paths))).selectExpr(
-        "_metadata.file_path",
-        "IF(_metadata.file_block_start = 0 AND value <> '', monotonically_increasing_id(), NULL) AS place",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS is_open""",
-        "binary(value) AS line",
-    )
-    files = lines.groupBy("file_path").agg(F.min_by("line", "place").alias("line"), F.max("is_open").alias("is_open"))
-    layouts = files.where("line IS NOT NULL").groupBy("line", "is_open").agg(F.collect_list("file_path")).collect()
-    # Spark finds the ends of lines only in UTF-8.
-    whole = encoding.upper() != "UTF-8"
-    return [
-        (line.decode(encoding, "replace").removeprefix("\ufeff"), is_open or whole, sorted(map(unquote, uris)))
-        for line, is_open, uris in sorted(layouts)
-    ]
-
-
 def read_delimited(
     spark: SparkSession, paths: Sequence[str], columns: str, separator: str = ",", encoding: str = "UTF-8"
 ) -> DataFrame:
-    """Read delimited files under one schema, with their origin, matching columns by header.
+    """Read delimited files under one schema, with their origin, matching columns by normalised header.
 
-    Headers are normalised with :func:`snake_case`, and files that share a header are read in one
-    scan. Short rows are filled with nulls and surplus fields are dropped. A large file is split over
-    many tasks, unless one of its values holds a line break.
+    Short rows are filled with nulls, surplus fields are dropped, and unreadable values are null. A large
+    file is split over many tasks, whatever its values hold and also in UTF-16.
     """
     declared = f"{columns}, {ORIGIN_COLUMNS}"
-    tables = []
-    for header, multi_line, files in _layouts(spark, paths, encoding) if paths else ():
-        names = [snake_case(name) for name in next(csv.reader([header], delimiter=separator))]
-        unique = [name if name and name not in names[:place] else f"_{place}" for place, name in enumerate(names)]
-        reader = spark.read.schema(", ".join(f"`{name}` string" for name in unique))
-        reader = reader.options(sep=separator, encoding=encoding, multiLine=multi_line, **CSV_OPTIONS)
-        text = reader.csv(list(map(storage.literal_path, files)))
-        tables.append(conform(text.select("*", *origin()), declared))
-    return stack(tables) if tables else empty_table(spark, declared)
-
-
-def read_json_pages(spark: SparkSession, paths: Sequence[str], columns: str, records_field: str) -> DataFrame:
-    """The records of paged JSON responses, one page per file, with their origin. Broken pages give none."""
     if not paths:
-        return empty_table(spark, f"{ORIGIN_COLUMNS}, {columns}")
-    reader = spark.read.schema(f"{records_field} array<struct<{columns}>>")
-    return entries(reader.json(list(map(storage.literal_path, paths)), multiLine=True), records_field, *origin())
+        return empty_table(spark, declared)
+    files = file_listing(spark, paths, *origin())
+    return conform(read_fields(files, list(column_types(columns)), Dialect(separator, encoding)), declared)

@@ -4,6 +4,8 @@ Whatever calls the APIs saves each response as it came. A failed download (missi
 text, or cut off) is *malformed* and yields no records at all, not even those before the cut.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,13 +14,23 @@ from fleetwatt.functions.text import null_if
 from fleetwatt.functions.times import from_instant
 from fleetwatt.operators.reshape import compute_once, entries
 from fleetwatt.settings import LOCAL_ZONE
+from fleetwatt.sources.byte_ranges import file_listing
+from fleetwatt.sources.delimited import Dialect, read_fields
 from fleetwatt.sources.files import decoded_path
 from fleetwatt.sources.tables import read_table
 
 FILE_COLUMNS = ("file_path", "site", "fetched_at")
 MALFORMED = "malformed"
 
-_XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "ignoreNamespace": "true", "columnNameOfCorruptRecord": "_broken"}
+XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "ignoreNamespace": "true", "columnNameOfCorruptRecord": "_broken"}
+
+
+def _within_feed(feed: str) -> Column:
+    return F.substring_index(F.expr(decoded_path("_metadata.file_path")), f"/{feed}/", -1)
+
+
+def _file_path(feed: str) -> Column:
+    return F.concat(F.lit(f"{feed}/"), _within_feed(feed)).alias("file_path")
 
 
 def read_feed(
@@ -37,8 +49,7 @@ def read_feed(
         return landed if skip is None else landed.join(skip, "file_path", "left_anti")
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = reader.load(storage.literal_path(folder))
-    relative = F.substring_index(F.expr(decoded_path("_metadata.file_path")), f"/{feed}/", -1)
-    file_path = F.concat(F.lit(f"{feed}/"), relative).alias("file_path")
+    relative, file_path = _within_feed(feed), _file_path(feed)
     if skip is not None:
         wanted = files.select("path", file_path).join(skip, "file_path", "left_anti").collect()
         files = reader.load([storage.literal_path(row.path) for row in wanted]) if wanted else files.where("false")
@@ -52,6 +63,30 @@ def read_feed(
     )
 
 
+def read_feed_lines(
+    spark: SparkSession,
+    source_dir: str,
+    feed: str,
+    names: Sequence[str],
+    separator: str,
+    encoding: str,
+    skip: DataFrame,
+) -> DataFrame:
+    """The leading fields and the ``file_path`` of every line in a feed of exports without header or quoting.
+
+    Files are found and skipped as by :func:`read_feed`. Loose ones may have any size: they are read in
+    byte ranges and never become one value. Empty and absent fields are null.
+    """
+    folder = f"{str(source_dir).rstrip('/')}/{feed}"
+    if storage.exists(spark, folder):
+        files = file_listing(spark, [folder], _file_path(feed)).join(skip, "file_path", "left_anti")
+        return read_fields(files, names, Dialect(separator, encoding, header=False, quoted=False))
+    lines = F.explode(F.array_remove(F.split("body", r"[\r\n]"), "")).alias("line")
+    fields = F.split("line", rf"\Q{separator}\E").alias("fields")
+    split = read_feed(spark, source_dir, feed, skip=skip).select("file_path", lines).select("file_path", fields)
+    return split.select(*(null_if(F.get("fields", n), "").alias(name) for n, name in enumerate(names)), "file_path")
+
+
 def _decoded(content: str, encoding: str) -> Column:
     """Decode a download, which may have been cut off inside a character."""
     if encoding.upper() == "UTF-8":
@@ -76,8 +111,16 @@ def is_json() -> Column:
     return F.json_object_keys("body").isNotNull() | is_json_list()
 
 
-def json_records(files: DataFrame, columns: str, records_field: str | None = None) -> DataFrame:
-    """One row per record with its :data:`FILE_COLUMNS`.
+def page_records(columns: str, records_field: str) -> Column:
+    """The list of records in a body's field; null, rather than empty, if the body is malformed or has no such list."""
+    records = F.from_json("body", f"struct<{records_field}: array<struct<{columns}>>>")[records_field]
+    return F.when(F.json_object_keys("body").isNotNull(), records)
+
+
+def json_records(
+    files: DataFrame, columns: str, records_field: str | None = None, keep: Sequence[str] = FILE_COLUMNS
+) -> DataFrame:
+    """One row per record, with the columns to ``keep`` of its file.
 
     The records are the body's top-level array, or the array in its ``records_field``. A value of
     the wrong type is null and costs nothing else.
@@ -88,7 +131,7 @@ def json_records(files: DataFrame, columns: str, records_field: str | None = Non
     else:
         # Spark would read a lone object, such as an error message, as a list of one record.
         parsed = F.when(F.col("body").rlike(r"\A\s*\["), F.from_json("body", records))
-    return entries(files, parsed, *FILE_COLUMNS)
+    return entries(files, parsed, *keep)
 
 
 def malformed_json(files: DataFrame) -> DataFrame:
@@ -98,7 +141,7 @@ def malformed_json(files: DataFrame) -> DataFrame:
 
 def is_xml() -> Column:
     """Whether the body is a complete XML document."""
-    document = F.from_xml("body", "no_such_element string, _broken string", _XML_OPTIONS)
+    document = F.from_xml("body", "no_such_element string, _broken string", XML_OPTIONS)
     return F.col("body").isNotNull() & document["_broken"].isNull()
 
 
@@ -107,7 +150,7 @@ def xml_documents(files: DataFrame, columns: str) -> DataFrame:
 
     Namespace prefixes are ignored. Text is kept as written, so an empty element is empty text.
     """
-    parsed = compute_once(files, _document=F.from_xml("body", f"{columns}, _broken string", _XML_OPTIONS))
+    parsed = compute_once(files, _document=F.from_xml("body", f"{columns}, _broken string", XML_OPTIONS))
     malformed = F.expr("_document IS NULL OR _document._broken IS NOT NULL")
     return parsed.select(*FILE_COLUMNS, "_document.*", malformed.alias(MALFORMED)).drop("_broken")
 

@@ -105,13 +105,12 @@ def test_converted_exports_are_not_opened_again_and_huge_readings_count_as_jumps
         lines = "".join(line.format(name, minute, mwh) for minute, mwh in enumerate(values))
         source.write(f"substation/{name} [a].csv", lines.encode("utf-16-le"))
 
-    session = spark.newSession()
     export("01", "1", "9" * 30, "2", "2.5")
-    substations.substation_consumption(session, source.dir, warehouse.root)
+    substations.substation_consumption(spark, source.dir, warehouse.root)
     export("02", "1", "2")
-    # Spark now refuses to open the first export, which is the longer one.
-    session.conf.set("spark.sql.sources.binaryFile.maxLength", source.path("substation/02 [a].csv").stat().st_size)
-    hours = substations.substation_consumption(session, source.dir, warehouse.root)
+    # Reading the first export again would now add a step.
+    export("01", "1", "9" * 30, "2", "2.5", "3")
+    hours = substations.substation_consumption(spark, source.dir, warehouse.root)
     assert_rows(hours.selectExpr("day(day)", "kwh"), [(1, 500.0), (2, 1000.0)])
 
 

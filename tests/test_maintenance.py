@@ -106,10 +106,12 @@ def test_requests_are_followed_through_revisions_to_their_receipts(spark, source
     fields = "polineid", "ponum", "revisionnum", "status", "orderqty", "receipts"
     source.add("purchase_order_lines", [dict(zip(fields, line, strict=True), polinenum=1) for line in lines])
     asked = [("A", 4.0, 10), ("A", 4.0, 11), ("B", 1.0, None), ("C", 1.0, 20), ("D", 1.0, 30), ("E", 1.0, 40)]
+    asked.append((None, 1.0, 40))
     rows = [{"prnum": 1, "itemnum": item, "orderqty": quantity, "polineid": line} for item, quantity, line in asked]
     source.add("purchase_request_lines", rows)
     expected = [("A", 8.0, 8.0, 5.0, "partly received"), ("D", 1.0, 1.0, 0.0, "ordered")]
     expected += [("E", 1.0, 1.0, 1.0, "received"), *((item, 1.0, None, None, "not ordered") for item in "BC")]
+    expected.append((None, 1.0, 1.0, 1.0, "received"))
     assert_rows(procurement.purchase_request_status(spark, source.dir).drop("request", "issued_on", "status"), expected)
 
 
@@ -352,3 +354,9 @@ def test_workshop_feeds_load_under_their_own_schemas_and_fail_alone(spark, sourc
     page("scrap/1.json", {"Fecha de Desecho": "2024-03-05", "causa": "corte  LATERAL/banda"})
     expected.append(("scrap", 7, "A", day("2024-03-05"), 20240305, None, "Corte  Lateral/Banda", None, None, None))
     assert_rows(tire_workshop.tire_workshop_load(spark, source.dir, warehouse.root), expected)
+
+    source.write("scrap/1.json", "502 Bad Gateway")
+    source.write("repairs/2.json", '{"items": [{"Precio": 1}, {"Pre')
+    assert_rows(tire_workshop.tire_workshop_load(spark, source.dir, warehouse.root), expected)
+    broken = warehouse.run_log().where("error LIKE 'BrokenPages: 1 broken%.json'")
+    assert_rows(broken.select("table_name"), [("scrapped_tires",), ("tire_repairs",)])

@@ -13,11 +13,7 @@ from fleetwatt.plans.quality import code_model, indices
 from fleetwatt.plans.telemetry import activity, frames, latency, route_signs, safety
 from fleetwatt.session import materialize
 from fleetwatt.sources.tables import read_table
-from tests.support import assert_rows, data_folder, largest_share, shuffling_session
-
-
-def plan_of(rows) -> str:
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+from tests.support import assert_rows, data_folder, largest_share, plan_of, shuffling_session
 
 
 @pytest.fixture(scope="module")

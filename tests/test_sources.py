@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetwatt.sources import archives, database, files, responses, workbooks
+from fleetwatt.sources.byte_ranges import RANGE_BYTES_SETTING
 from fleetwatt.sources.tables import parameter_table
 from tests.inputs import at, day, extract, grid, response, workbook, zipped
 from tests.support import assert_rows, largest_share
@@ -21,14 +22,14 @@ def test_files_are_chosen_by_name(spark, source):
     assert files.unloaded_files(source.dir, paths[:4], loaded) == [paths[0], paths[2]]
 
 
-@pytest.mark.parametrize(("note", "is_split"), [('"a, ""b"""', True), ('"a\nb"', False)])
-def test_a_large_file_is_split_unless_a_value_holds_a_line_break(spark, source, note, is_split):
+@pytest.mark.parametrize("note", ['"a, ""b"""', '"a\nb"'])
+def test_a_large_file_is_split_even_if_its_values_hold_line_breaks(spark, source, note):
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    session.conf.set(RANGE_BYTES_SETTING, "4000")
     path = source.write("large.csv", "Id,Note\n" + "".join(f"{number},{note}\n" for number in range(5000)))
     rows = files.read_delimited(session, [path], "id int, note string")
     assert_rows(rows.select("id", "note"), [(number, note[1:-1].replace('""', '"')) for number in range(5000)])
-    assert (largest_share(rows) < 0.2) == is_split
+    assert largest_share(rows) < 0.2
 
 
 def test_delimited_files_with_drifting_headers_and_ragged_rows(spark, source):

@@ -1,44 +1,15 @@
 """Streams across batches, stops and replays."""
 
-import os
-import time
-from contextlib import contextmanager
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetwatt.operators.conform import column_types
 from fleetwatt.plans.fares.taps import TAP_COLUMNS
 from fleetwatt.streaming import chargers, fares, incidents, polls, telemetry
-from fleetwatt.streaming.runner import Pace, merge_small_loads
-from fleetwatt.warehouse import TableSpec, Warehouse
+from fleetwatt.streaming.runner import merge_small_loads
+from fleetwatt.warehouse import TableSpec
 from tests.inputs import at, bus, charge_poll, day, extract, frame, response
-from tests.support import assert_rows, failing_table
-
-FILE_BY_FILE = Pace(files_per_batch=1)
-
-
-def deliver(source, name: str, *batches: list[dict]) -> None:
-    """Put a file per batch in the inbox, in an order that the stream can see."""
-    for rows in batches:
-        number = len(list(source.folder.iterdir()))
-        source.add(name, rows, f"{number}.parquet")
-        os.utime(source.path(f"{number}.parquet"), (time.time() + number,) * 2)
-
-
-@contextmanager
-def crash_after_storing(table_name: str):
-    """Stop a stream after that table has changed, but before Spark has recorded the batch as done."""
-    log = Warehouse.log
-
-    def log_then_crash(warehouse, name, *arguments, **options):
-        log(warehouse, name, *arguments, **options)
-        if name == table_name:
-            raise OSError("simulated crash")
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
-        patch.setattr(Warehouse, "log", log_then_crash)
-        yield
+from tests.support import FILE_BY_FILE, assert_rows, crash_after_storing, deliver, failing_table
 
 
 def test_latency_counts_late_frames_and_no_batch_twice(spark, source, warehouse):
