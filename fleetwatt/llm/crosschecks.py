@@ -76,7 +76,6 @@ WITH RECURSIVE split AS (
     SELECT reach.doc_id, links.other FROM reach JOIN links ON links.doc_id = reach.other
 )
 SELECT doc_id, n_shingles,
-    (SELECT min(other) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+    (SELECT min(other) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_id
 FROM sizes
 """

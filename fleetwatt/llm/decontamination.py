@@ -1,166 +1,218 @@
 """Finding benchmark items in documents, even with their numbers, names and units changed.
 
-Texts are cut into words and numbers, ignoring case and punctuation. A text's template has a typed
-placeholder for each number, each unit after a number, and each capitalised word. Every window of
-every document is hashed, as a template and as it stands, and joined to the windows of the items.
-
-Windows that match at the same displacement form one alignment. It counts only if its slots are
-consistent: one value of the item stands for one value of the document throughout, as it does when a
-question is re-parameterised. Only DataFrame functions are used, so no Python runs on executors.
+Every window of every document is hashed, as it stands and as a template, and joined to the windows of
+the items. Windows that match at the same displacement form one alignment. It counts only if its slots
+are consistent: one value of the item stands for one value of the document throughout, as it does when
+a question is re-parameterised.
+
+A token is evidence by how few items have it in that wording, so an instruction that a whole benchmark
+shares proves nothing. Such windows do not start a comparison either: they are looked up only for the
+items that a rarer window has already named. Only DataFrame functions are used, so no Python runs on
+executors.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwatt.llm.bloom import possibly_among
+from fleetwatt.llm.bloom import possibly_among, words_for
 from fleetwatt.llm.corpus import document_key, text_of, without_documents
+from fleetwatt.llm.templates import NAME, UNSPACED, Lexicon, is_slot
+from fleetwatt.operators.reshape import compute_once
 from fleetwatt.operators.skew import balanced_join
-from fleetwatt.session import materialize
-
-_TOKEN = r"[\p{L}\p{M}]++|\p{N}++(?:[.,]\p{N}++)*+"
-
-# No token can contain these characters.
-_NUMBER, _UNIT, _NAME = "#", "%", "@"
-
-# English number words, and units of length, mass, volume, time and money in the singular.
-NUMBER_WORDS = "two three four five six seven eight nine ten eleven twelve twenty thirty forty fifty hundred thousand"
-UNITS = (
-    "mm cm m km inch foot feet ft yard mile meter metre centimeter centimetre kilometer kilometre mph"
-    " mg g kg gram kilogram ounce oz pound lb ton ml l liter litre gallon cup"
-    " second minute min hour day week month year dollar cent euro yen usd eur percent degree"
-)
+from fleetwatt.session import materialize, scratch
 
 
 @dataclass(frozen=True)
 class Matching:
     """When a document counts as containing an item.
 
-    Consistent windows of ``window`` tokens must cover ``enough_tokens`` of the item, or
-    ``enough_share`` of it. An item shorter than a window is matched whole, and one with fewer than
-    ``least_tokens`` is a common phrase that proves nothing. ``consistency`` is the share of an
-    alignment's distinct substitutions that must be one to one; below 1 it allows for a number that
-    occurs twice by chance.
+    A token weighs 1, divided by the number of items that share a window around it, and halved if it is
+    one letter of an unspaced script. Consistent windows of ``window`` tokens must cover unchanged tokens
+    that weigh ``enough_tokens``, or ``enough_share`` of the item's weight; all of it, if most of what they
+    cover was changed. An item shorter than a window is matched whole.
+
+    Names must correspond one to one. Of the numbers and units, one and the share ``loose_numbers`` more
+    need not, because two quantities are often equal by chance.
     """
 
     window: int = 8
     enough_tokens: int = 13
     enough_share: float = 0.8
-    least_tokens: int = 5
-    consistency: float = 0.85
-    number_words: Sequence[str] = tuple(NUMBER_WORDS.split())
-    units: Sequence[str] = tuple(UNITS.split())
-
-
-def _any_of(words: Sequence[str]) -> str:
-    return "|".join(rf"\Q{word}\E" for word in words) or "(?!)"
-
-
-def _readings(texts: DataFrame, matching: Matching) -> DataFrame:
-    """Three parallel token arrays per text: ``words``, ``quantities`` with names left in, and ``template``."""
-    tokens = F.array_join(F.regexp_extract_all(text_of(), F.lit(_TOKEN), 0), " ")
-    spaced = texts.select(document_key(), F.concat(F.lit(" "), tokens, F.lit(" ")).alias("words"))
-    number = rf" (?:\p{{N}}[^ ]*+|(?i:{_any_of(matching.number_words)}))(?= )"
-    unit = rf"{_NUMBER} (?i:(?:{_any_of(matching.units)})(?:e?s)?)(?= )"
-    quantities = F.regexp_replace(F.regexp_replace("words", number, f" {_NUMBER}"), unit, f"{_NUMBER} {_UNIT}")
-    template = F.regexp_replace("quantities", r" \p{Lu}\p{Ll}[^ ]*+", f" {_NAME}")
-    return (
-        spaced.withColumn("quantities", quantities)
-        .withColumn("template", template)
-        .withColumns({name: F.split(F.trim(F.upper(name)), " ") for name in ("words", "quantities", "template")})
-    )
+    loose_numbers: float = 0.15
+    lexicon: Lexicon = Lexicon()
 
 
 def _window_hash(tokens: str, width: int) -> Column:
     return F.xxhash64(*(F.get(tokens, F.col("position") + step) for step in range(width)))
 
 
-def _is_slot(token: Column) -> Column:
-    return token.isin(_NUMBER, _UNIT, _NAME)
+def _with_positions(readings: DataFrame, width: int) -> DataFrame:
+    last = F.greatest(F.size("shape") - width, F.lit(0))
+    return readings.withColumn("position", F.explode(F.sequence(F.lit(0), last)))
+
+
+def _total(weights: Column) -> Column:
+    return F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight)
 
 
-def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Every window of every reading of an item, but for those that are mostly placeholders.
+def _forms(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """One row per distinct ``form`` of a reading, under its least ``item``, with the items ``sharing`` each window.
 
-    The reading with names left in is the template of a copy that is all in lower or upper case.
+    Items that differ only in the values of their slots have one template form between them.
     """
-    items = _readings(benchmark.select(F.col("item_id").alias("doc_id"), "text"), matching)
-    readings = items.select(
-        F.col("document").alias("item"),
-        F.size("words").alias("item_tokens"),
-        "words",
-        F.explode(F.array("words", "quantities", "template")).alias("reading"),
-    ).where(F.col("item_tokens") >= max(matching.least_tokens, 2))
-    last = F.greatest(F.col("item_tokens") - matching.window, F.lit(0))
-    windows = readings.withColumn("position", F.explode(F.sequence(F.lit(0), last))).select(
-        _window_hash("reading", matching.window).alias("window"),
-        "item",
-        "item_tokens",
-        F.col("position").alias("item_position"),
-        F.slice("reading", F.col("position") + 1, matching.window).alias("shape"),
-        F.slice("words", F.col("position") + 1, matching.window).alias("originals"),
+    copies = F.count_distinct(F.struct("item_id")).alias("copies")
+    items = benchmark.groupBy(text_of()).agg(F.min("item_id").alias("doc_id"), copies)
+    equal_names = F.expr(f"transform(wording, (name, n) -> IF(shape[n] = '{NAME}', array_position(wording, name), 0))")
+    readings = materialize(
+        matching.lexicon.readings(items, document_key().alias("item"), "copies", caseless_too=True)
+        .where(F.get("shape", 0) != "")
+        .withColumn("form", F.xxhash64("shape", equal_names))
+    )
+    least = F.min(F.struct("item", "copies", "shape", "wording")).alias("least")
+    forms = readings.groupBy("form").agg(least).select("form", "least.*")
+
+    hashes = {name: _window_hash(name, matching.window).alias(f"{name}_hash") for name in ("shape", "wording")}
+    windows = _with_positions(forms, matching.window).select("form", "position", *hashes.values())
+    for name, among in {"shape": forms, "wording": readings}.items():
+        users = _with_positions(among, matching.window).groupBy(hashes[name]).agg(F.count_distinct("item").alias(name))
+        windows = windows.join(users, f"{name}_hash")
+    in_order = F.sort_array(F.collect_list(F.struct("position", F.greatest("shape", "wording").alias("items"))))
+    return forms.join(windows.groupBy("form").agg(in_order["items"].alias("sharing")), "form")
+
+
+def item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Every window of every form, with the ``tokens`` that it covers and whether it ``is_seed``.
+
+    A window is no seed if it and all that are as widely shared could not make a match between them, or if
+    it holds only placeholders, which any table of numbers would fit. A form's best window always is one.
+    """
+    width, position = matching.window, F.col("position")
+
+    def token(shape: Column, place: Column) -> Column:
+        first = F.greatest(place - width + 1, F.lit(0))
+        sharing = F.array_max(F.slice("sharing", first + 1, place - first + 1))
+        weight = F.when(shape.rlike(f"^[{UNSPACED}]"), 0.5).otherwise(1.0) / sharing
+        texts = shape.alias("slot"), F.get("wording", place).alias("original")
+        return F.struct(place.alias("place"), *texts, sharing.alias("items"), weight.alias("weight"))
+
+    def suffices(items: Column) -> Column:
+        needed = F.least(F.lit(matching.enough_tokens), matching.enough_share * F.col("item_weight"))
+        return _total(F.filter("tokens", lambda token: token["items"] >= items)["weight"]) >= needed * (1 - 1e-6)
+
+    def rank(items: Column, place: Column) -> Column:
+        return F.struct(F.forall(F.slice("shape", place + 1, width), is_slot).alias("bare"), items, place)
+
+    forms = _forms(benchmark, matching)
+    forms = compute_once(forms, tokens=F.transform("shape", token), ranks=F.transform("sharing", rank))
+    forms = compute_once(forms, item_weight=_total(F.col("tokens.weight")), best=F.array_min("ranks"))
+    forms = compute_once(forms, limit=F.array_max(F.filter(F.array_distinct("sharing"), suffices)))
+    own = F.get("ranks", position)
+    return _with_positions(forms, width).select(
+        _window_hash("shape", width).alias("window"),
+        "form",
+        F.struct("item", "copies", "item_weight", F.size("shape").alias("item_tokens")).alias("about"),
+        F.slice("tokens", position + 1, width).alias("tokens"),
+        ((own == F.col("best")) | ~own["bare"] & (F.get("sharing", position) <= F.col("limit"))).alias("is_seed"),
     )
-    return windows.where(2 * F.size(F.filter("shape", _is_slot)) <= F.size("shape")).distinct()
 
 
 def _likely_windows(docs: DataFrame, index: DataFrame, matching: Matching) -> DataFrame:
     """The documents' windows that pass the index's Bloom filter. The others never leave the scanning task."""
-    widths = index.agg(F.sort_array(F.collect_set(F.size("shape")))).first()[0] or [matching.window]
-    last = F.size("words") - widths[0]
-    hashes = (_window_hash(reading, width) for width in widths for reading in ("words", "template"))
-    windows = (
-        _readings(docs, matching)
-        .withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-        .select("document", "words", "position", F.posexplode(F.array(*hashes)).alias("reading", "window"))
-    )
-    found = F.slice("words", F.col("position") + 1, matching.window).alias("found")
-    return possibly_among(windows, index, "window").select("document", "position", "reading", "window", found)
+    count, widths = index.agg(F.count("*"), F.collect_set(F.size("tokens"))).first()
+    # Any one word occurs everywhere, so it is sought only as a whole text, whose single window it is.
+    widths = sorted({*widths, matching.window} - {1})
+    hashes = F.explode(F.array(*(_window_hash("shape", width) for width in widths))).alias("window")
+    windows = _with_positions(matching.lexicon.readings(docs, document_key()), widths[0]).select("*", hashes)
+    likely = possibly_among(windows, index, "window", words_for(count))
+    found = F.slice("wording", F.col("position") + 1, matching.window).alias("found")
+    return likely.select("document", "reading", "position", "window", found)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """One row per ``document`` key and contained item: ``item_id``, ``coverage`` and ``reparameterised``."""
-    index = materialize(_item_windows(benchmark, matching))
-    hits = balanced_join(materialize(_likely_windows(docs, index, matching)), index, ["window"], "inner")
-    pair = ["document", "item", "item_tokens"]
-    tokens = hits.select("*", F.posexplode("shape").alias("step", "token")).select(
-        *pair,
-        "reading",
-        (F.col("position") - F.col("item_position")).alias("displacement"),
-        (F.col("item_position") + F.col("step")).alias("covered"),
-        F.when(_is_slot(F.col("token")), F.get("originals", "step")).alias("original"),
-        F.when(_is_slot(F.col("token")), F.get("found", "step")).alias("substitute"),
-    )
-    alignments = tokens.groupBy(*pair, "reading", "displacement").agg(
-        F.collect_set("covered").alias("covered"),
-        F.least(F.size(F.collect_set("original")), F.size(F.collect_set("substitute"))).alias("one_to_one"),
-        F.size(F.collect_set(F.concat("original", F.lit(" "), "substitute"))).alias("substitutions"),
-        F.bool_or(~F.col("original").eqNullSafe(F.col("substitute"))).alias("changed"),
-    )
-    covered = (
-        alignments.where(F.col("one_to_one") >= matching.consistency * F.col("substitutions"))
-        .select(*pair, "changed", F.explode("covered").alias("covered"))
+def matched_windows(hits: DataFrame, index: DataFrame) -> DataFrame:
+    """Join the documents' windows to the seeds, and to the other windows only of the forms found so."""
+    seeded = materialize(balanced_join(hits, index.where("is_seed"), ["window"], "inner"))
+    named = seeded.select("document", "form").distinct()
+    wanted = balanced_join(named, index.where("NOT is_seed"), ["form"], "inner", counted=seeded)
+    return seeded.unionByName(hits.join(wanted, ["document", "window"]))
+
+
+def _is_consistent(matching: Matching) -> Column:
+    """Whether an alignment's distinct ``swaps`` correspond well enough.
+
+    A name need only settle the last word of its counterpart, since a run of capitalised words may take in
+    the word before a name.
+    """
+    names = F.filter("swaps", lambda swap: swap["slot"] == NAME)
+    numbers = F.filter("swaps", lambda swap: swap["slot"] != NAME)
+
+    def kinds(values: Column) -> Column:
+        return F.size(F.array_distinct(values))
+
+    def settles(one: str, other: str) -> Column:
+        pairs = F.transform(names, lambda swap: F.concat_ws("\t", swap[one], F.substring_index(swap[other], " ", -1)))
+        return kinds(pairs) == kinds(names[one])
+
+    loose = F.size(numbers) - F.least(kinds(numbers["original"]), kinds(numbers["substitute"]))
+    one_to_one = settles("original", "substitute") & settles("substitute", "original")
+    return one_to_one & (loose <= 1 + matching.loose_numbers * F.size(numbers))
+
+
+def _contained_forms(matches: DataFrame, matching: Matching) -> DataFrame:
+    pair, displacement = ["document", "form", "about"], F.col("position") - F.get("tokens", 0)["place"]
+    substitute = F.get("found", "step").alias("substitute")
+    covered = F.struct("token.place", "token.weight", (F.col("token.original") == substitute).alias("unchanged"))
+    swap = F.when(is_slot(F.col("token.slot")), F.struct("token.slot", "token.original", substitute))
+    totals = (
+        matches.select("*", displacement.alias("displacement"), F.posexplode("tokens").alias("step", "token"))
+        .groupBy(*pair, "reading", "displacement")
+        .agg(F.collect_set(covered).alias("covered"), F.collect_set(swap).alias("swaps"))
+        .where(_is_consistent(matching))
+        .select(*pair, F.inline("covered"))
+        .groupBy(*pair, "place", "weight")
+        .agg(F.bool_or("unchanged").alias("unchanged"))
         .groupBy(*pair)
-        .agg(F.size(F.collect_set("covered")).alias("tokens"), F.bool_or("changed").alias("reparameterised"))
-        .withColumn("coverage", F.col("tokens") / F.col("item_tokens"))
-    )
-    enough = (F.col("tokens") >= matching.enough_tokens) | (F.col("coverage") >= matching.enough_share)
-    return covered.where(enough).select(
-        "document", F.col("item.doc_id").alias("item_id"), "coverage", "reparameterised"
+        .agg(
+            F.count("*").alias("tokens"),
+            F.count_if("unchanged").alias("kept"),
+            F.sum("weight").alias("weight"),
+            F.expr("round(sum(IF(unchanged, weight, 0)), 9) AS kept_weight"),
+        )
+        .selectExpr("*", "about.*", "round(weight / about.item_weight, 9) AS coverage", "kept < tokens AS changed")
     )
+    # Placeholders alone fit too much, so a changed copy must keep two tokens, and three of a short item.
+    anchored = F.expr(f"NOT changed OR kept >= IF(item_tokens < {matching.window}, 3, 2)")
+    covers = F.expr(f"tokens = item_tokens OR 2 * kept >= tokens AND coverage >= {matching.enough_share}")
+    return totals.where((F.col("kept_weight") >= matching.enough_tokens) | anchored & covers)
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """A stored row per ``document`` key and contained text of an item, with its ``copies`` in the benchmark.
+
+    ``best`` has the least ``item_id`` of those, the ``coverage`` and whether it was ``reparameterised``.
+    """
+    best = F.expr("min(struct(-coverage AS shortfall, changed AS reparameterised, item.doc_id AS item_id, coverage))")
+    with scratch(docs.sparkSession) as keep:
+        index = keep(item_windows(benchmark, matching))
+        contained = _contained_forms(matched_windows(keep(_likely_windows(docs, index, matching)), index), matching)
+        return materialize(contained.groupBy("document", "item", "copies").agg(best.alias("best")).drop("item"))
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """For every row of ``doc_id`` and ``text``, whether it contains an item of ``item_id`` and ``text``.
 
     Returns ``doc_id``, ``contaminated``, ``n_items`` and, for the best covered item, ``item_id``,
-    ``coverage`` and ``reparameterised``; the least id wins a tie. Null and empty texts are clean, as
-    is everything if the benchmark is empty. Repeated rows get equal results, and rows that share an
-    id are judged each by its own text. Repeated items count once.
+    ``coverage`` and ``reparameterised``; an unchanged copy and then the least id win a tie. Items with one
+    template count as the least of them unless a copy is exact, and repeated rows of items count once.
+
+    Null and empty texts are clean, as is everything if the benchmark is empty. Texts and items are read
+    whole however long, and no item is too short, though one of a single word must be the whole text.
+    Repeated rows get equal results, rows that share an id are judged each by its own text, and other
+    columns are ignored.
     """
-    best = F.min(F.struct((-F.col("coverage")).alias("shortfall"), "item_id", "coverage", "reparameterised"))
-    leaks = find_leaks(docs, benchmark, matching).groupBy("document").agg(best.alias("best"), F.count("*").alias("n"))
+    totals = F.min("best").alias("best"), F.sum("copies").alias("n")
+    leaks = find_leaks(docs, benchmark, matching).groupBy("document").agg(*totals)
     return docs.select(document_key()).join(leaks, "document", "left").selectExpr(
         "document.doc_id",
         "n IS NOT NULL AS contaminated",
@@ -173,4 +225,4 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows of ``docs``, with all their columns, that :func:`flag_contamination` finds clean."""
-    return without_documents(docs, materialize(find_leaks(docs, benchmark, matching).select("document")))
+    return without_documents(docs, find_leaks(docs, benchmark, matching))

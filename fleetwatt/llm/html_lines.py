@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Mapping
 from enum import IntEnum
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -19,29 +19,40 @@ _INLINE = _names(
 )
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _UNSEEN = _names("audio canvas iframe noembed noframes noscript object script style svg template title video")
-_FURNITURE = _names("aside button dialog footer form header label menu nav option select textarea")
-_PROSE = _names("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th")
+_FURNITURE = _names("aside button dialog footer header label menu nav option select textarea")
+_HEADINGS = _names("h1 h2 h3 h4 h5 h6")
+_PROSE = _HEADINGS | _names("blockquote caption dd dt figcaption li p pre td th")
 _ENDED_BY_SIBLING = _names("dd dt li option td th tr")
 
-# ARIA roles, and words in class names and ids, by which pages mark their furniture and their article.
+# The ARIA roles of furniture.
 _FURNITURE_ROLES = _names("alert alertdialog banner complementary contentinfo dialog form menu navigation search")
-_FURNITURE_WORDS = _names(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie"
-    " cookies footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup"
-    " promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget"
+
+# Words in class names and ids: for what others put into a page, for its fixed furniture, for boxes that may
+# hold anything, for its article, and for mere position or shape.
+_INSERT_WORDS = _names("ad ads advert adverts advertisement comment comments promo replies sponsored")
+_FURNITURE_WORDS = _INSERT_WORDS | _names(
+    "advertising banner breadcrumb breadcrumbs consent cookie cookies footer gdpr header masthead menu modal nav navbar"
+    " navigation newsletter notice pager pagination popup related reply share sharing signup social sponsor subscribe"
+    " toolbar"
 )
+_BOX_WORDS = _names("sidebar widget")
 _ARTICLE_WORDS = _names("article content entry main post story")
+_LAYOUT_WORDS = _names(
+    "area banner bar block body bottom box container inline inner left list page reader right section site slot top"
+    " user wrap wrapper"
+)
 
-# A class such as "has-sidebar" describes a layout and does not name the element.
-_MODIFIER_WORDS = _names("has no with without")
+# A class such as "has-sidebar" or "tag-social" describes the element and does not name it.
+_MODIFIER_WORDS = _names("category has no tag with without")
 
-# More text than a site's name and slogan would have.
-_BODY_CHARS = 300
+# A line with more than this share of link text is an entry of a menu.
+_MENU_LINK_SHARE = 0.8
 
 
 class Zone(IntEnum):
     """How firmly the markup places a line in the article."""
 
+    FURNITURE = -1
     UNMARKED = 0
     HINTED = 1
     MAIN = 2
@@ -49,60 +60,81 @@ class Zone(IntEnum):
 
 
 class Line(NamedTuple):
-    """The text of a block, or of its part between line breaks. Prose is a paragraph, heading, item or cell."""
+    """The text of a block, or of its part between line breaks.
+
+    ``prose`` is the tag of its paragraph, heading, item or cell, if any. ``box`` numbers the element around
+    it that is probably furniture but may be a wrapper, such as a form; it is 0 outside those.
+    """
 
     text: str
     zone: Zone
-    is_prose: bool
+    prose: str
     link_share: float
+    box: int
 
 
 class _Context(NamedTuple):
-    """What holds inside an open element. ``furniture`` is the number of the innermost such element, or 0."""
+    """What holds inside an open element."""
 
     tag: str = ""
     block: str = ""
     zone: Zone = Zone.UNMARKED
     unseen: bool = False
-    furniture: int = 0
-    prose: bool = False
+    box: int = 0
+    prose: str = ""
     link: bool = False
 
 
-def _naming_words(attributes: dict[str, str | None]) -> set[str]:
+def _element_names(attributes: dict[str, str | None]) -> list[set[str]]:
+    """The words of each class and of the id."""
     names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
     split = ({word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", name)} for name in names)
-    return {word for words in split if not words & _MODIFIER_WORDS for word in words}
+    return [words for words in split if not words & _MODIFIER_WORDS]
 
 
-def _enter(outer: _Context, number: int, tag: str, attributes: dict[str, str | None]) -> _Context:
+def _is_named(names: list[set[str]], kind: frozenset[str]) -> bool:
+    """Whether a name says this and nothing else, as "comment-list" does and "comments-on-the-proof" does not."""
+    return any(words & kind and words - kind <= _LAYOUT_WORDS for words in names)
+
+
+def _place(outer: _Context, number: int, tag: str, attributes: dict[str, str | None]) -> tuple[Zone, int]:
+    """An element's zone and box. Within an article, only the name of an advert or of comments makes furniture."""
     # The classes of the root describe the whole page.
-    words = _naming_words(attributes) if attributes and tag not in ("html", "body") else set()
-    role, style = attributes.get("role"), (attributes.get("style") or "").replace(" ", "").lower()
+    names = _element_names(attributes) if attributes and tag not in ("html", "body") else []
+    role = attributes.get("role")
+    is_article = tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody"
+    in_article = is_article or outer.zone == Zone.ARTICLE
+    if tag == "main" or role == "main":
+        return max(outer.zone, Zone.MAIN), 0
+    declared = tag in _FURNITURE or role in _FURNITURE_ROLES
+    if declared or outer.zone == Zone.FURNITURE or _is_named(names, _INSERT_WORDS if in_article else _FURNITURE_WORDS):
+        return Zone.FURNITURE, 0
+    if tag == "form":
+        return outer.zone, number
+    if in_article:
+        return Zone.ARTICLE, outer.box
+    if _is_named(names, _ARTICLE_WORDS) and tag not in _INLINE and tag not in _PROSE:
+        return max(outer.zone, Zone.HINTED), outer.box
+    is_box = any(words & _FURNITURE_WORDS or words & _BOX_WORDS for words in names)
+    return outer.zone, number if is_box else outer.box
+
+
+def _enter(outer: _Context, number: int, tag: str, attributes: dict[str, str | None]) -> _Context:
+    style = (attributes.get("style") or "").replace(" ", "").lower()
     unseen = outer.unseen or tag in _UNSEEN or "hidden" in attributes or "display:none" in style
-    is_furniture = tag in _FURNITURE or role in _FURNITURE_ROLES or words & _FURNITURE_WORDS
-    zone, furniture = outer.zone, number if is_furniture else outer.furniture
-    if tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody":
-        zone = Zone.ARTICLE
-    elif tag == "main" or role == "main":
-        zone, furniture = max(zone, Zone.MAIN), 0
-    elif words & _ARTICLE_WORDS and tag not in _INLINE | _PROSE:
-        zone = max(zone, Zone.HINTED)
-    block = outer.block if tag in _INLINE else tag
-    return _Context(tag, block, zone, unseen, furniture, outer.prose or tag in _PROSE, outer.link or tag == "a")
+    zone, box = _place(outer, number, tag, attributes)
+    block, prose = outer.block if tag in _INLINE else tag, tag if tag in _PROSE else outer.prose
+    return _Context(tag, block, zone, unseen, box, prose, outer.link or tag == "a")
 
 
 class _LineReader(HTMLParser):
-    """Collects the lines of each piece of furniture, and under 0 those outside any."""
-
     def __init__(self):
         super().__init__()
-        self.lines: dict[int, list[Line]] = defaultdict(list)
-        self.headlined: set[int] = set()
+        self.lines: list[Line] = []
         self._elements = 0
         self._open = [_Context()]
         self._open_tags = Counter()
-        self._parts: dict[int, list[tuple[str, _Context]]] = defaultdict(list)
+        self._parts: dict[tuple[Zone, int], list[tuple[str, _Context]]] = defaultdict(list)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _INLINE and tag not in _UNSEEN:
@@ -116,8 +148,6 @@ class _LineReader(HTMLParser):
             self._elements += 1
             self._open.append(_enter(outer, self._elements, tag, dict(attrs)))
             self._open_tags[tag] += 1
-            if tag == "h1":
-                self.headlined.add(outer.furniture)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE and tag not in _UNSEEN:
@@ -131,19 +161,19 @@ class _LineReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not (context := self._open[-1]).unseen:
-            self._parts[context.furniture].append((data, context))
+            self._parts[context.zone, context.box].append((data, context))
 
     def parse_marked_section(self, i: int, report: bool = True) -> int:
         # Browsers read "<![" as the start of a comment, whereas the base class fails on most of them.
         return self.parse_bogus_comment(i)
 
     def end_line(self) -> None:
-        for furniture, parts in self._parts.items():
+        for parts in self._parts.values():
             if text := " ".join("".join(data for data, _ in parts).split()):
                 linked = sum(len("".join(data.split())) for data, context in parts if context.link)
                 first = next(context for data, context in parts if data.strip())
                 link_share = linked / (len(text) - text.count(" "))
-                self.lines[furniture].append(Line(text, first.zone, first.prose, link_share))
+                self.lines.append(Line(text, first.zone, first.prose, link_share, first.box))
         self._parts.clear()
 
     def _close_implied(self, tag: str) -> None:
@@ -153,23 +183,54 @@ class _LineReader(HTMLParser):
             self.handle_endtag(block)
 
 
-def text_size(lines: Iterable[Line]) -> int:
-    return sum(len(line.text) for line in lines)
-
-
 def read_lines(html: str) -> list[Line]:
-    """The visible lines of a page that are not marked as furniture, with references decoded.
-
-    Furniture is menus, headers, footers, sidebars, notices, adverts, forms and reader comments. An
-    article's headline is kept even if it stands in the article's own header. Some sites wrap the
-    article in a form or in a class such as ``sidebar-left``; an element with a headline and a body of
-    text, far more than there is outside furniture, is taken for such a wrapper. Any text is accepted.
-    """
+    """All visible lines of a page, with character references decoded. Any text is accepted."""
     reader = _LineReader()
     # A download that was cut off inside a tag would otherwise leave that tag in the text.
     complete, bracket, tail = html.rpartition(">")
     reader.feed(complete + bracket + re.split(r"<[/!A-Za-z]", tail, maxsplit=1)[0])
     reader.close()
     reader.end_line()
-    wrapped = max((reader.lines[number] for number in sorted(reader.headlined)), key=text_size, default=[])
-    return wrapped if text_size(wrapped) > max(_BODY_CHARS, 4 * text_size(reader.lines[0])) else reader.lines[0]
+    return reader.lines
+
+
+def _headline(lines: Mapping[int, Line]) -> Line | None:
+    """The first heading of the highest level, one outside the boxes if there is a choice."""
+    headings = (line for line in lines.values() if line.prose in _HEADINGS)
+    return min(headings, key=lambda line: (line.prose, line.box > 0), default=None)
+
+
+def _unboxed(lines: dict[int, Line]) -> dict[int, Line]:
+    """Drop the boxes, but for one that wraps the story.
+
+    That is a box with the page's ``h1`` and more. Where no paragraph stands outside the boxes, a lesser
+    headline or a declared article will do.
+    """
+    is_bare = not any(line.prose == "p" and not line.box for line in lines.values())
+    sign = _headline(lines) or next((line for line in lines.values() if line.zone == Zone.ARTICLE), None)
+    wrapper = sign.box if sign and (is_bare or sign.prose == "h1") else 0
+    if sum(line.box == wrapper for line in lines.values()) < 2 and not is_bare:
+        wrapper = 0
+    kept = {number: line for number, line in lines.items() if line.box in (0, wrapper)}
+    return kept | {number: line._replace(zone=max(line.zone, Zone.HINTED)) for number, line in kept.items() if line.box}
+
+
+def article_of(lines: Mapping[int, Line]) -> dict[int, Line]:
+    """Those of some numbered lines that the markup leaves to the article. The length of a text plays no part.
+
+    Furniture goes, as do lines of links outside the article's prose. Of the rest, the most firmly marked
+    zone is taken that holds every paragraph, or some under the headline, which a mere teaser does not.
+    """
+
+    def is_menu(line: Line) -> bool:
+        return line.link_share > _MENU_LINK_SHARE and line.prose != "h1" and not (line.prose and line.zone >= Zone.MAIN)
+
+    lines = _unboxed({n: line for n, line in lines.items() if line.zone > Zone.FURNITURE and not is_menu(line)})
+    headline = _headline(lines)
+    for zone in (Zone.ARTICLE, Zone.MAIN, Zone.HINTED):
+        inside = {number: line for number, line in lines.items() if line.zone >= zone}
+        has_story = headline and {headline.prose, "p"} <= {line.prose for line in inside.values()}
+        has_all = all(line.prose != "p" for number, line in lines.items() if number not in inside)
+        if inside and (zone == Zone.MAIN or has_story or has_all):
+            return inside
+    return lines

@@ -23,10 +23,19 @@ from pyspark.sql.types import StructType
 
 from fleetwatt.llm.batches import list_array, offsets_of, text_chunks
 from fleetwatt.llm.blocks import linked_pairs, spanning_links
-from fleetwatt.llm.bloom import possibly_among
+from fleetwatt.llm.bloom import possibly_among, words_for
 from fleetwatt.llm.components import connected_components
 from fleetwatt.llm.corpus import DOCUMENT_KEY, document_key, id_of, limit_arrow_batches, text_of, without_documents
-from fleetwatt.llm.meetings import BLOCK_SETS, crowded, list_visits, meetings, place, rehouse_large_groups, tree_visits
+from fleetwatt.llm.meetings import (
+    BLOCK_SETS,
+    block_capacity,
+    crowded,
+    list_visits,
+    meetings,
+    place,
+    rehouse_large_groups,
+    tree_visits,
+)
 from fleetwatt.llm.shingles import Similarity, cheapest_boundary, set_id, signatures
 from fleetwatt.operators.skew import balanced_join
 from fleetwatt.session import materialize, scratch
@@ -124,7 +133,8 @@ def _contenders(entries: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> D
     tag = F.xxhash64("set_id")
     lists = entries.groupBy("signature").agg(F.min(tag).alias("home"), F.max(tag).alias("last"))
     shared = keep(lists.where("home != last").drop("last"))
-    found = balanced_join(keep(possibly_among(entries, shared, "signature")), shared, ["signature"], "inner")
+    likely = keep(possibly_among(entries, shared, "signature", words_for(shared.count())))
+    found = balanced_join(likely, shared, ["signature"], "inner")
     return (
         found.groupBy("set_id", "is_subset", "needed")
         .agg(
@@ -144,7 +154,8 @@ class JaccardJoin:
     Words are runs without ASCII white space, with A-Z folded. A text with fewer words than a shingle
     is one shingle. A null text or one without words has an empty set and is linked with nothing.
     Rows with equal non-empty sets are linked, repeated rows too. Null ids sort last, and rows that
-    share an id are told apart by their texts. ``boundary`` overrides the choice by cost.
+    share an id are told apart by their texts. Texts are compared whole however long, and other columns
+    are ignored. ``boundary`` overrides the choice by cost.
     """
 
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity(), boundary: int | None = None):
@@ -159,7 +170,9 @@ class JaccardJoin:
                 .agg(F.min("document").alias("node"), F.count("*").alias("copies"))
             )
             contenders = _contenders(_entries(described, similarity, boundary), keep)
-            self._placed = place(keep(contenders.join(self._classes, "set_id").drop("set_id")))
+            contenders = keep(contenders.join(self._classes, "set_id").drop("set_id"))
+            self._capacity = block_capacity(contenders)
+            self._placed = place(contenders, self._capacity)
 
     def pairs(self) -> DataFrame:
         """Every link between different sets: the least ``doc_id`` and ``other_id`` of the two, and ``jaccard``."""
@@ -180,8 +193,9 @@ class JaccardJoin:
         )
 
     def components(self) -> DataFrame:
-        """Per row: ``doc_id`` and the same ``component_id``, without comparing sets already known to be connected."""
-        return self._grouped(self._connecting_links()).selectExpr("document.doc_id", "leader.doc_id AS component_id")
+        """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, without comparing sets known to be connected."""
+        grouped = self._grouped(self._connecting_links())
+        return grouped.selectExpr("document.doc_id", "size AS n_shingles", "leader.doc_id AS component_id")
 
     def deduplicated(self) -> DataFrame:
         """The rows, with all their columns, that are linked with nothing or have their component's least id."""
@@ -204,7 +218,7 @@ class JaccardJoin:
         if crowded(placed).isEmpty():
             return self._spanning_links(placed, list_visits(placed, self._similarity))
         first = self._spanning_links(crowded(placed), tree_visits(crowded(placed)))
-        placed = rehouse_large_groups(placed, connected_components(first, "node", "partner"))
+        placed = rehouse_large_groups(placed, connected_components(first, "node", "partner"), self._capacity)
         return first.union(self._spanning_links(placed, list_visits(placed, self._similarity)))
 
     def _spanning_links(self, placed: DataFrame, visits: DataFrame) -> DataFrame:
@@ -232,5 +246,6 @@ class JaccardJoin:
 
         keyed = self._docs.select(id_of(), document_key().alias("node"), text_of())
         texts = possibly_among(keyed, placed.select("node.doc_id"), "doc_id").dropDuplicates(["node"])
-        members = meetings(placed, visits).join(texts.drop("doc_id"), "node").repartition("block", "shift")
-        return members.sortWithinPartitions("block", "shift", "is_visitor", "node").mapInArrow(compare, columns)
+        members = meetings(placed, visits, self._capacity).join(texts.drop("doc_id"), "node")
+        in_turn = members.repartition("block", "shift").sortWithinPartitions("block", "shift", "is_visitor", "node")
+        return in_turn.mapInArrow(compare, columns)

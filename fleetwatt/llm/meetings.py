@@ -9,13 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatt.llm.bloom import possibly_among
+from fleetwatt.llm.corpus import shuffle_partitions
 from fleetwatt.llm.shingles import Similarity
 from fleetwatt.operators.skew import balanced_join
 from fleetwatt.session import materialize
 
-# A block holds about this many shingles, or this many sets if they are small.
+# A block holds at most about this many shingles, or this many sets if they are small.
 BLOCK_SHINGLES, BLOCK_SETS = 1 << 19, 1 << 10
 
+# Smaller blocks would mean more visits than their even load is worth.
+_LEAST_BLOCK_SHINGLES = 1 << 14
+
 # A class of equal sets: the key of its first document, its number of documents, and the set's size.
 _MEMBER = ("node", "copies", "size")
 
@@ -25,23 +29,30 @@ def _load() -> Column:
     return F.sum(F.greatest("size", F.lit(BLOCK_SHINGLES // BLOCK_SETS)))
 
 
-def _blocks(load: Column) -> Column:
-    return F.ceil(load / BLOCK_SHINGLES)
+def _blocks(capacity: int) -> Column:
+    """Aggregate some sets to the blocks that they fill."""
+    return F.ceil(_load() / capacity)
+
+
+def block_capacity(contenders: DataFrame) -> int:
+    """The shingles in a block: a task's fair share of all that are compared, within fixed limits."""
+    fair = (contenders.agg(_load()).first()[0] or 0) // shuffle_partitions(contenders)
+    return min(max(fair, _LEAST_BLOCK_SHINGLES), BLOCK_SHINGLES)
 
 
 def _in_block(rows: DataFrame, home: str, part: Column) -> DataFrame:
     return rows.select(F.xxhash64(f"{home}.tag", part).alias("block"), *_MEMBER)
 
 
-def place(contenders: DataFrame, connected: Column | None = None) -> DataFrame:
+def place(contenders: DataFrame, capacity: int, connected: Column | None = None) -> DataFrame:
     """Describe each set's ``home``, heavier ones sorting later, and give the set its ``part`` of it.
 
     ``connected`` marks the homes whose sets are already known to form one group.
     """
     known = F.lit(False) if connected is None else connected
-    loads = contenders.groupBy("home").agg(_load().alias("load"))
-    home = F.struct("load", F.col("home").alias("tag"), known.alias("connected")).alias("home")
-    part = F.pmod(F.xxhash64("node"), _blocks(F.col("load"))).alias("part")
+    loads = contenders.groupBy("home").agg(_load().alias("load"), _blocks(capacity).alias("blocks"))
+    home = F.struct("load", F.col("home").alias("tag"), "blocks", known.alias("connected")).alias("home")
+    part = F.pmod(F.xxhash64("node"), "blocks").alias("part")
     return materialize(balanced_join(contenders, loads, ["home"], "inner").select(home, part, *_MEMBER, "signatures"))
 
 
@@ -56,7 +67,7 @@ def list_visits(placed: DataFrame, similarity: Similarity) -> DataFrame:
         F.min("size").alias("smallest"), F.max("size").alias("largest")
     )
     fits = F.expr(f"100 * size >= {similarity.percent} * smallest AND 100 * largest >= {similarity.percent} * size")
-    first, last = F.expr("IF(home = host, part + 1, 0)"), _blocks(F.col("host.load")) - 1
+    first, last = F.expr("IF(home = host, part + 1, 0)"), F.col("host.blocks") - 1
     is_due = F.expr("home < host OR home = host AND NOT home.connected") & (first <= last)
     hosts = balanced_join(crossing, lists, ["signature"], "inner", is_due, fits)
     parts = hosts.select("host", first.alias("first"), *_MEMBER).distinct()
@@ -65,7 +76,7 @@ def list_visits(placed: DataFrame, similarity: Similarity) -> DataFrame:
 
 def crowded(placed: DataFrame) -> DataFrame:
     """The sets whose home has more than one block."""
-    return placed.where(F.col("home.load") > BLOCK_SHINGLES)
+    return placed.where("home.blocks > 1")
 
 
 def tree_visits(placed: DataFrame) -> DataFrame:
@@ -73,20 +84,20 @@ def tree_visits(placed: DataFrame) -> DataFrame:
     return _in_block(placed.where("part > 0"), "home", F.shiftright("part", 1))
 
 
-def rehouse_large_groups(placed: DataFrame, roots: DataFrame) -> DataFrame:
+def rehouse_large_groups(placed: DataFrame, roots: DataFrame, capacity: int) -> DataFrame:
     """Give every known group that fills a block a home of its own, within which nobody visits any more."""
     rooted = materialize(placed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    large = rooted.groupBy("root").agg((_load() > BLOCK_SHINGLES).alias("is_large")).where("is_large")
+    large = rooted.groupBy("root").agg((_load() > capacity).alias("is_large")).where("is_large")
     moved = balanced_join(rooted, large, ["root"], "left")
     moved = moved.withColumn("home", F.when(F.col("is_large"), F.xxhash64("root")).otherwise(F.col("home.tag")))
-    return place(materialize(moved), connected=F.isnotnull("is_large"))
+    return place(materialize(moved), capacity, connected=F.isnotnull("is_large"))
 
 
-def meetings(placed: DataFrame, visits: DataFrame) -> DataFrame:
+def meetings(placed: DataFrame, visits: DataFrame, capacity: int) -> DataFrame:
     """Each block's own sets and its visitors. Many visitors come in several ``shift``s, each a task's work."""
     visitors = materialize(visits).withColumn("is_visitor", F.lit(True))
     residents = _in_block(placed, "home", F.col("part")).withColumn("is_visitor", F.lit(False))
-    shifts = visitors.groupBy("block").agg(_blocks(_load()).alias("shifts")).where("shifts > 1")
+    shifts = visitors.groupBy("block").agg(_blocks(capacity).alias("shifts")).where("shifts > 1")
     count = F.coalesce("shifts", F.lit(1))
     own_shifts = F.when(F.col("is_visitor"), F.array(F.pmod(F.xxhash64("node", "block"), count)))
     shift = F.explode(own_shifts.otherwise(F.sequence(F.lit(0), count - 1))).alias("shift")

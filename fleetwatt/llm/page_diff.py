@@ -1,12 +1,13 @@
 """Extracting the main text of pages by differencing each with its nearest neighbour.
 
 Pages of one host with similar paths come from the same template. So each page is paired with the
-page next to it in path order that shares the longer path prefix, their lines are aligned by longest
-common subsequence, and the shared lines are deleted. This finds a template that no markup betrays.
+page next to it in path order that shares the longer path prefix, all their visible lines are aligned
+by longest common subsequence, and the shared lines are deleted. This finds a template that no markup
+betrays. Markup is asked only afterwards, about what differs from page to page, such as adverts.
 
-One neighbour cannot show everything, so what the markup does declare is used as well. Adverts and
-comments differ from page to page and go by their markup. A paragraph inside a declared article
-stays even if the neighbour quotes it. And a neighbour that is a copy of the page is passed over.
+Two articles may have paragraphs in common, as a revision or a quotation does. So a shared paragraph
+stays if it stands between the page's own or in a declared article, and a neighbour that would leave
+nothing of the page is a copy and is passed over.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -22,16 +23,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from fleetwatt.llm.corpus import id_of, shuffle_partitions, text_of
-from fleetwatt.llm.html_lines import Line, Zone, read_lines, text_size
+from fleetwatt.llm.html_lines import Line, Zone, article_of, read_lines
 from fleetwatt.llm.ranges import key_ranges
 from fleetwatt.llm.urls import host_of, path_of
 
-# A neighbour that has this share of a page's text is a copy of it, and says nothing about the template.
-_COPY_SHARE = 0.95
-
-# A line outside the article's prose with more than this share of link text is a menu.
-_MENU_LINK_SHARE = 0.8
-
 _RESULT = pa.schema(
     {
         "page_id": pa.int64(),
@@ -93,37 +88,31 @@ class _Page(NamedTuple):
     is_context: bool
 
 
-def _is_article_prose(line: Line) -> bool:
-    return line.is_prose and line.zone >= Zone.MAIN
-
-
-def _candidates(lines: list[Line]) -> list[Line]:
-    """The lines of the most firmly marked zone that is more than a teaser, without menus."""
-    lines = [line for line in lines if _is_article_prose(line) or line.link_share <= _MENU_LINK_SHARE]
-    for zone, least_share in ((Zone.ARTICLE, 0.1), (Zone.MAIN, 0.0), (Zone.HINTED, 0.5)):
-        inside = [line for line in lines if line.zone >= zone]
-        if text_size(inside) > least_share * text_size(lines):
-            return inside
-    return lines
+def _without_shared(lines: dict[int, Line], article: dict[int, Line], shared: set[int]) -> dict[int, Line]:
+    own = [number for number, line in article.items() if line.prose == "p" and number not in shared]
+    between = range(own[0], own[-1]) if own else ()
+    quoted = {n for n, line in article.items() if line.prose and (n in between or line.zone == Zone.ARTICLE)}
+    return {number: line for number, line in lines.items() if number not in shared or number in quoted}
 
 
 def _difference(page: _Page, adjacent: Iterable[_Page | None]) -> dict:
     neighbours = [other for other in adjacent if other and page.host and other.host == page.host]
     neighbours.sort(key=lambda other: -len(commonprefix([page.path, other.path])))
-    shared, neighbour_url = set(), None
+    lines = dict(enumerate(page.lines))
+    article, shared, neighbour_url = article_of(lines), set(), None
     for other in neighbours:
         found = shared_lines([line.text for line in page.lines], [line.text for line in other.lines])
-        if text_size(page.lines[position] for position in found) <= _COPY_SHARE * text_size(page.lines):
+        if article.keys() - found:
             shared, neighbour_url = found, other.url
             break
-    kept = [line.text for position, line in enumerate(page.lines) if position not in shared or _is_article_prose(line)]
+    left = _without_shared(lines, article, shared)
     return {
         "page_id": page.page_id,
         "url": page.url,
-        "text": " ".join(kept),
+        "text": " ".join(line.text for line in article_of(left).values()),
         "neighbour_url": neighbour_url,
         "n_shared_lines": len(shared),
-        "n_deleted_lines": len(page.lines) - len(kept),
+        "n_deleted_lines": len(lines) - len(left),
     }
 
 
@@ -133,7 +122,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def pages() -> Iterator[_Page]:
         for batch in batches:
             for row, html in zip(batch.drop_columns("html").to_pylist(), batch["html"], strict=True):
-                lines, key = _candidates(read_lines(html.as_py())), row["key"]
+                lines, key = read_lines(html.as_py()), row["key"]
                 yield _Page(row["page_id"], row["url"], key["host"], key["path"], lines, row["is_context"])
 
     def results() -> Iterator[dict]:
@@ -178,12 +167,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """The article of every row of ``page_id``, ``url`` and ``html``, with one shuffle of the pages.
 
     Returns ``page_id``, ``url``, ``text`` (blocks joined by one space), ``n_chars``, the
-    ``neighbour_url`` it was compared with, ``n_shared_lines`` and ``n_deleted_lines``.
+    ``neighbour_url`` it was compared with, ``n_shared_lines`` and the ``n_deleted_lines`` of those.
 
     Null or empty HTML gives an empty text. A page without a host, alone on its host or between
     copies of itself has no neighbour and is cleaned by its markup alone. Pages with equal paths are
     ordered by id, URL and HTML; of two equally near neighbours the earlier is used. Every row gives
-    one result, repeated rows too, and pages are read whole however long they are.
+    one result, repeated rows too, and pages are read whole however long they are. Other columns are
+    ignored.
     """
     extracted = _in_url_order(pages).mapInArrow(_extract, from_arrow_schema(_RESULT))
     return extracted.select(

@@ -84,8 +84,7 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, source_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     identified = identify_languages(docs, train_languages(docs.where(~held_out)))
-    n_languages = F.size("languages").alias("n_languages")
-    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", n_languages)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages", "shares")
 
 
 def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -95,7 +94,7 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def similarity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's group of near copies, at 85 % similarity of four-word shingles."""
-    return JaccardJoin(read_corpus_table(spark, source_dir, "documents"), Similarity(width=4, percent=85)).groups()
+    return JaccardJoin(read_corpus_table(spark, source_dir, "documents"), Similarity(width=4, percent=85)).components()
 
 
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:

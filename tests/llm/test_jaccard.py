@@ -61,20 +61,20 @@ def test_links_and_groups_are_exact_at_any_boundary(spark, monkeypatch, width, p
     join = JaccardJoin(documents(spark, list(enumerate(texts))), Similarity(width, percent), boundary)
     assert_rows(join.groups(), zip(range(len(sets)), map(len, sets), roots, degrees, strict=True))
     assert_rows(join.pairs(), [link for link in links if all(sets.index(sets[end]) == end for end in link[:2])])
-    assert_rows(join.components(), enumerate(roots))
+    assert_rows(join.components(), zip(range(len(sets)), map(len, sets), roots, strict=True))
 
 
-def test_a_huge_group_of_near_copies_is_connected_with_a_few_visits_each(spark, monkeypatch):
-    def counted(placed, visits):
-        members = meetings.meetings(placed, visits)
+def test_a_huge_group_of_near_copies_is_connected_with_a_few_visits_each(spark, monkeypatch, tmp_path):
+    def counted(*arguments):
+        members = meetings.meetings(*arguments)
         work.extend(row["count"] for row in members.groupBy("block", "shift").count().collect())
         return members
 
     work, story = [], prose(1, 100)
     monkeypatch.setattr(meetings, "BLOCK_SETS", 32)
     monkeypatch.setattr("fleetwatt.llm.jaccard.meetings", counted)
-    join = JaccardJoin(documents(spark, [(number, f"{story} {number}") for number in range(3000)]))
-    assert_rows(join.components(), [(number, 0) for number in range(3000)])
+    documents(spark, [(n, f"{story} {n}") for n in range(3000)]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert_rows(queries.similarity_groups(spark, str(tmp_path)), [(number, 98, 0) for number in range(3000)])
     assert max(work) < 4 * 32
     assert sum(work) < 5 * 3000
 
