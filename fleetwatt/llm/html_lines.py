@@ -143,7 +143,7 @@ class _LineReader(HTMLParser):
                 self._close_implied(tag)
         if tag not in _VOID:
             outer = self._open[-1]
-            if tag == "h1" and outer.tag == "header" and outer.zone == Zone.ARTICLE:
+            if tag == "h1" and outer.tag == "header" and self._open[-2].zone == Zone.ARTICLE:
                 outer = self._open[-2]
             self._elements += 1
             self._open.append(_enter(outer, self._elements, tag, dict(attrs)))

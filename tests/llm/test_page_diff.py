@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fleetwatt.llm import queries
-from fleetwatt.llm.html_lines import read_lines
+from fleetwatt.llm.html_lines import article_of, read_lines
 from fleetwatt.llm.page_diff import extract_main_text, shared_lines
 from tests.llm.samples import pages, prose
 from tests.support import assert_rows, data_folder, database_over, largest_share, shuffling_session
@@ -21,6 +21,10 @@ def unmarked(section: str, *paragraphs: str) -> str:
     return "".join(f"<div>{block}</div>" for block in blocks)
 
 
+def marked_article(markup: str) -> list[str]:
+    return [line.text for line in article_of(dict(enumerate(read_lines(markup)))).values()]
+
+
 def texts_of(spark, rows) -> dict:
     return {row.page_id: row.text for row in extract_main_text(pages(spark, rows)).collect()}
 
@@ -54,11 +58,20 @@ def test_alignment_is_a_longest_common_subsequence(own, other):
         ("<b><nav>menu</b> more menu</nav>text", ["text"]),
         (f'<div class="sidebar-left"><nav>a</nav><h1>Title</h1><p>{prose(1, 90)}</div>b', ["Title", prose(1, 90)]),
         (f"<header><h1>Site</h1>Slogan</header><div id=comments>{prose(1, 90)}</div>", []),
+        ('<article class="post tag-social"><h2>Title</h2><p>Body</article>', ["Title", "Body"]),
+        ('<article><p>Ours<section id="related-work"><p>Theirs</section><div class="ad">Buy</div>', ["Ours", "Theirs"]),
     ],
-    ids=range(11),
+    ids=range(13),
 )
 def test_lines_of_a_page(markup, lines):
-    assert [line.text for line in read_lines(markup)] == lines
+    assert marked_article(markup) == lines
+
+
+@pytest.mark.parametrize("sentences", [1, 12, 14, 300])
+def test_a_story_is_found_whatever_its_length(sentences):
+    story = " ".join(["The ferry left at dawn."] * sentences)
+    for wrapper in ('<nav>Home</nav><div class="sidebar-left"><h1>Title</h1>', "<form><nav>Home</nav><h2>Title</h2>"):
+        assert marked_article(f"{wrapper}<p>{story}") == ["Title", story]
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -100,6 +113,25 @@ def test_copies_and_quoted_paragraphs_are_not_taken_for_the_template(spark):
     assert texts_of(spark, rows) == expected
 
 
+def test_a_short_story_loses_a_large_template(spark):
+    template = "".join(f"<div>{prose(line, 10)}</div>" for line in range(60))
+    stories = {1: "The bridge is closed.", 2: "It will rain."}
+    assert texts_of(spark, [(n, f"http://a.com/{n}", f"{template}<p>{text}") for n, text in stories.items()]) == stories
+
+
+def test_shared_notices_go_even_as_paragraphs_of_the_main_part(spark):
+    page = "<main><p>We use biscuits.<h1>{0}</h1><p>{0} begins.<p>Both quote this.<p>{0} ends.<p>Imprint.</main>"
+    rows = [(n, f"http://a.com/{n}", page.format(name)) for n, name in enumerate("AB")]
+    expected = {n: f"{name} {name} begins. Both quote this. {name} ends." for n, name in enumerate("AB")}
+    assert texts_of(spark, rows) == expected
+
+
+def test_the_earlier_of_two_equally_near_neighbours_is_used(spark):
+    rows = [(n, f"http://a.com/{name}", unmarked("news", name)) for n, name in enumerate("xyz")]
+    neighbours = extract_main_text(pages(spark, rows[::-1])).select("page_id", "neighbour_url")
+    assert_rows(neighbours, [(0, rows[1][1]), (1, rows[0][1]), (2, rows[1][1])])
+
+
 def test_one_host_is_spread_over_tasks_without_changing_any_neighbour(spark):
     rows = [(n, f"http://hot.com/{n // 2:03d}/{n}", unmarked(f"desk {n // 2}", prose(n, 9))) for n in range(402)]
     extracted = extract_main_text(pages(shuffling_session(spark), rows))
@@ -127,4 +159,6 @@ def test_query_finds_the_articles_of_the_sample_pages(spark):
 
     folder = data_folder("sf0.1")
     rows = database_over(folder).sql("SELECT page_id, html FROM pages").fetchall()
-    assert_rows(queries.main_texts(spark, folder).select("page_id", "text"), [(n, article(page)) for n, page in rows])
+    found = queries.main_texts(spark, folder).collect()
+    assert_rows([(row.page_id, row.text) for row in found], [(n, article(page)) for n, page in rows])
+    assert sum(row.n_deleted_lines for row in found) > 0
