@@ -1,8 +1,11 @@
 """Benchmark items in documents. The questions are made up for the test."""
 
+import random
 import re
+from collections import defaultdict
+from itertools import product
 
-from fleetwatt.llm import queries
+from fleetwatt.llm import decontamination, queries
 from fleetwatt.llm.decontamination import drop_contaminated, flag_contamination
 from tests.llm.samples import documents, odd_documents, prose
 from tests.support import assert_rows, data_folder, database_over
@@ -15,13 +18,28 @@ ORIGINAL = {"a": "Tom", "b": "Ann", "c": "Tom", "d": "Tom", "e": "Ann", "x": "3"
 RENAMED = {"a": "Zoë", "b": "Bob", "c": "Zoë", "d": "Zoë", "e": "Bob", "x": "1,200.5", "y": "seven", "unit": "miles"}
 QUESTION, PASSAGE, SHORT = STORY.format(**ORIGINAL), prose(7, 60), "who painted the blue violin first"
 SERIES = "next: 2 3 5 7 11 13 17 19 23 29 31 37 41 43"
-ITEMS = [(1, QUESTION), (2, PASSAGE), (2, PASSAGE), (9, PASSAGE), (3, SHORT), (4, SERIES), (5, "one"), (None, None)]
+ITEMS = [(1, QUESTION), (2, PASSAGE), (2, PASSAGE), (9, PASSAGE), (3, SHORT), (4, SERIES), (5, "why"), (None, None)]
+
+NAMES = ["Tom", "Ann", "Sue", "Mary Jane", "Jean-Luc", "Zoë", "Ana Maria Ruiz", "Kofi", "Li Wei"]
+UNITS = ["km", "miles", "kg", "litres", "dollars", "hours", "feet"]
+NUMBERS = ["2", "7", "15", "3.5", "1,200", "forty", "twelve"]
 
 
 def benchmark(spark, rows=ITEMS):
     return documents(spark, rows, "item_id long, text string")
 
 
+def within_prose(spark, texts):
+    return documents(spark, [(n, f"{prose(n + 100, 30)} {text} {prose(99, 30)}") for n, text in enumerate(texts)])
+
+
+def assert_cases(spark, items, cases) -> None:
+    """Each case is a text, the item that it should be found to contain, and whether with other values."""
+    flagged = flag_contamination(within_prose(spark, [case[0] for case in cases]), benchmark(spark, items))
+    expected = [(n, item is not None, item, changed) for n, (_, item, changed) in enumerate(cases)]
+    assert_rows(flagged.select("doc_id", "contaminated", "item_id", "reparameterised"), expected)
+
+
 def test_copies_are_caught_and_lookalikes_are_not(spark):
     words = PASSAGE.split()
     cases = [
@@ -29,6 +47,7 @@ def test_copies_are_caught_and_lookalikes_are_not(spark):
         (QUESTION.upper().replace(" ", "!!\n"), 1, False),
         (QUESTION.title(), 1, False),
         (STORY.format(**RENAMED), 1, True),
+        (QUESTION.replace("Tom", "Mary Jane"), 1, True),
         (STORY.format(**ORIGINAL | {"x": 8, "y": 9, "unit": "feet"}).lower(), 1, True),
         (STORY.format(**RENAMED | {"c": "Eve", "d": "Max", "e": "Kim"}), None, False),
         (" ".join(words[20:33]), 2, False),
@@ -39,17 +58,115 @@ def test_copies_are_caught_and_lookalikes_are_not(spark):
         (SERIES, 4, False),
         ("next: " + " ".join(map(str, range(100, 140))), None, False),
     ]
-    docs = documents(spark, [(n, f"{prose(n + 100, 30)} {case[0]} {prose(99, 30)}") for n, case in enumerate(cases)])
-    flagged = flag_contamination(docs, benchmark(spark))
-    expected = [(n, item is not None, item, changed) for n, (_, item, changed) in enumerate(cases)]
-    assert_rows(flagged.select("doc_id", "contaminated", "item_id", "reparameterised"), expected)
+    assert_cases(spark, ITEMS, cases)
+
+
+def test_no_item_is_too_short_too_numeric_or_too_unspaced(spark):
+    apples = "小明有{}个苹果，他给了小红{}个，请问小明现在还剩几个苹果？"
+    pens = "A shop sells {} pens for {} dollars. How much do {} pens cost at that price?"
+    ratios = "mix {} kg {} kg {} kg with {} l {} l {} l"
+    items = ["Who wrote Moby Dick?", apples.format(12, 5), pens.format(2, 2, 10), ratios.format(*range(1, 7)), "why"]
+    cases = [
+        (items[0], 0, False),
+        ("Who wrote Middlemarch?", None, False),
+        (items[1], 1, False),
+        (apples.format(30, 8), 1, True),
+        (pens.format(4, 6, 14), 2, True),
+        (ratios.format(*range(11, 17)), 3, True),
+        ("weights of 8 kg 9 kg 4 kg and 5 l 6 l 7 l", None, False),
+        ("why", None, False),
+    ]
+    assert_cases(spark, list(enumerate(items)), cases)
+
+
+def made_up_template(seed: int) -> str:
+    """Some words between slots for two people, three numbers and a unit. The first person is named thrice."""
+    chance = random.Random(seed)
+    slots = ["{a}", "{a}", "{again}", "{b}", "{x} {unit}", "{y}", "{z}"]
+    chance.shuffle(slots)
+    return " ".join(f"{prose(seed * 10 + n, chance.randint(1, 5))} {slot}" for n, slot in enumerate(slots)) + " then?"
+
+
+def filled(template: str, seed: int, confused: bool = False) -> str:
+    chance = random.Random(seed)
+    (a, b, c), (x, y, z) = chance.sample(NAMES, 3), chance.sample(NUMBERS, 3)
+    return template.format(a=a, again=c if confused else a, b=b, x=x, y=y, z=z, unit=chance.choice(UNITS))
+
+
+def plain_readings(text: str) -> list[list[tuple[str, str]]]:
+    """Pairs of shape and wording: as the text stands, as a template, and as a template without names."""
+
+    def template(tokens: list[str], names: list[str]) -> list[tuple[str, str]]:
+        kinds = dict.fromkeys(names, "name") | dict.fromkeys(NUMBERS, "number") | dict.fromkeys(UNITS, "unit")
+        return [(kinds.get(token, token.upper()), token.upper()) for token in tokens]
+
+    word = r"\d+(?:[.,]\d+)?|\w+"
+    words, with_names = re.findall(word, text), re.findall("|".join([*NAMES, word]), text)
+    return [[(token.upper(),) * 2 for token in words], template(with_names, NAMES), template(words, [])]
+
+
+def is_consistent(swaps: set[tuple[str, str, str]]) -> bool:
+    def loose(some: list[tuple[str, str, str]]) -> int:
+        return len(some) - min(len({swap[1] for swap in some}), len({swap[2] for swap in some}))
+
+    numbers = [swap for swap in swaps if swap[0] in ("number", "unit")]
+    return not loose([swap for swap in swaps if swap[0] == "name"]) and loose(numbers) <= 1 + 0.15 * len(numbers)
+
+
+def plain_windows(tokens: list[tuple[str, str]]) -> list[tuple[int, list[str]]]:
+    return [(start, [shape for shape, _ in tokens[start : start + 8]]) for start in range(len(tokens) - 7)]
+
+
+def contains(text: str, item: str) -> bool:
+    """Compare every window of the text with every window of the item."""
+    for form in plain_readings(item):
+        covered, unchanged = set(), set()
+        for reading in plain_readings(text)[:2]:
+            alignments = defaultdict(set)
+            for (start, window), (position, other) in product(plain_windows(form), plain_windows(reading)):
+                if window == other:
+                    alignments[position - start].update(range(start, start + 8))
+            for shift, places in alignments.items():
+                if is_consistent({(*form[place], reading[place + shift][1]) for place in places}):
+                    covered |= places
+                    unchanged |= {place for place in places if form[place][1] == reading[place + shift][1]}
+        mostly = 2 * len(unchanged) >= len(covered) >= 0.8 * len(form)
+        if len(unchanged) >= 13 or len(covered) == len(form) or mostly:
+            return True
+    return False
+
+
+def test_generated_questions_are_found_as_by_trying_every_item_on_every_text(spark):
+    templates = [made_up_template(seed) for seed in range(1000, 1050)]
+    items = [(n, filled(template, 5000 + n)) for n, template in enumerate(templates[:40])]
+    texts = [filled(template, 100 * k + n, confused=k == 3) for k in range(4) for n, template in enumerate(templates)]
+    flagged = flag_contamination(within_prose(spark, texts), benchmark(spark, items))
+    found = [row.item_id for row in flagged.orderBy("doc_id").collect()]
+    assert found == [next((n for n, item in items if contains(text, item)), None) for text in texts]
+    assert found[:150] == [*range(40), *[None] * 10] * 3
+    assert found[150:190].count(None) >= 10
+
+
+def test_an_instruction_that_all_items_share_flags_nobody_and_pairs_nothing(spark, monkeypatch):
+    instruction = "read the following question with care and give your final answer on a line of its own"
+    items = [(n, f"{instruction} {prose(3000 + n, 10)}") for n in range(150)]
+    joined, match = [], decontamination.matched_windows
+
+    def count_matches(hits, index):
+        matches = match(hits, index)
+        joined.append(matches.count())
+        return matches
+
+    monkeypatch.setattr(decontamination, "matched_windows", count_matches)
+    assert_cases(spark, items, [(instruction, None, False)] * 150 + [(items[7][1], 7, False)])
+    assert joined[0] < 100
 
 
 def test_odd_rows_are_each_judged_by_their_own_text(spark):
     clean = odd_documents()
-    leaking = [(None, QUESTION), (1003, SHORT), (1003, SHORT), (7, f"{prose(1, 30_000)} {PASSAGE}")]
+    leaking = [(None, QUESTION), (1003, SHORT), (1003, SHORT), (8, "Why?"), (7, f"{prose(1, 30_000)} {PASSAGE}")]
     docs = documents(spark, clean + leaking)
-    expected = [(doc_id, 0, 0.0) for doc_id, _ in clean] + [(None, 1, 1.0), (1003, 1, 1.0), (1003, 1, 1.0), (7, 2, 1.0)]
+    expected = [(doc_id, 0, 0.0) for doc_id, _ in clean] + [(doc_id, 1 + (doc_id == 7), 1.0) for doc_id, _ in leaking]
     assert_rows(flag_contamination(docs, benchmark(spark)).select("doc_id", "n_items", "coverage"), expected)
     kept = drop_contaminated(docs, benchmark(spark))
     assert kept.dtypes == docs.dtypes
