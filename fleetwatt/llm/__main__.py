@@ -21,6 +21,7 @@ QUERIES = (
     queries.benchmark_contamination,
     queries.source_mix,
     queries.token_trees,
+    queries.edited_token_trees,
     queries.token_shard_index,
     queries.whitened_embeddings,
     queries.embedding_codes,

@@ -14,7 +14,7 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_corpus_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read ``documents``, ``pages``, ``benchmark`` or ``embeddings`` with all the columns it has."""
+    """Read a table such as ``documents``, ``pages`` or ``embeddings`` with all the columns it has."""
     return spark.read.parquet(table_path(source_dir, name))
 
 

@@ -165,7 +165,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 1
     Bayesian information criterion.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model has
-    no language. Ties go to the first language in code point order. Repeated rows are kept.
+    no language. Ties go to the first language in code point order. Texts are read whole however long,
+    repeated rows are kept, other columns are ignored, and an empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 

@@ -146,7 +146,8 @@ def plan_mix(
     Documents are taken whole, so a source misses its words by at most half a document at each end of
     a stretch. The result depends on the rows and the seed, not on their order. Null is a source like
     any other, while a document with a null or empty array is never taken. A null text has size 0.
-    Rows equal in id and text share one decision. An empty table gives an empty mix.
+    Rows equal in id and text share one decision, and a very long text is taken whole or not at all.
+    Other columns are ignored, and an empty table gives an empty mix.
     """
     members = F.array(F.col("source")) if sources is None else sources
     members = F.array_sort(F.array_distinct(F.coalesce(members.cast("array<string>"), F.array())))

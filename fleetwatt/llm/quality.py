@@ -203,7 +203,8 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: flo
 
     A text is kept unless :data:`BASE_FAILURE` holds or its quality is below ``threshold``. A null or
     blank text has no words, and so fails the base. Repeated rows are all judged alike, and each
-    counts in the estimate. An empty table gives an empty result.
+    counts in the estimate. Texts are measured whole however long, other columns are ignored, and an
+    empty table gives an empty result.
     """
     measured = materialize(measure_texts(docs, id_of()))
     judged = _judge(measured, _fit(measured, rules), rules, threshold)

@@ -16,7 +16,7 @@ from fleetwatt.llm.page_diff import extract_main_text
 from fleetwatt.llm.quality import judge_quality
 from fleetwatt.llm.shingles import Similarity
 from fleetwatt.llm.substrings import remove_repeated_passages
-from fleetwatt.llm.token_counts import count_tokens
+from fleetwatt.llm.token_counts import apply_edits, count_tokens, with_edit_log
 from fleetwatt.llm.token_shards import write_token_shards
 from fleetwatt.llm.url_filter import ALLOW, BLOCK, UNWANTED_CONTENT, judge_urls, site
 from fleetwatt.llm.vector_codes import train_codebooks
@@ -63,6 +63,19 @@ def token_trees(spark: SparkSession, source_dir: str) -> DataFrame:
     return count_tokens(read_corpus_table(spark, source_dir, "documents"), tokenizer_path(TOKENIZER))
 
 
+def counts_after_edits(trees: DataFrame) -> DataFrame:
+    """For stored :func:`token_trees` with their ``edits``, the tokens before and after, and the work that took."""
+    return apply_edits(trees, tokenizer_path(TOKENIZER)).selectExpr(
+        "doc_id", "n_tokens_before AS n_tokens", "n_tokens AS n_tokens_edited", "n_edits", "reencoded_chars"
+    )
+
+
+def edited_token_trees(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored ``token_trees`` with the log of ``edits`` applied, encoding only what those touch."""
+    trees, log = (read_corpus_table(spark, source_dir, name) for name in ("token_trees", "edits"))
+    return apply_edits(with_edit_log(trees, log), tokenizer_path(TOKENIZER))
+
+
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of each document the training mix takes."""
     return plan_training_mix(read_corpus_table(spark, source_dir, "documents")).decisions().drop("taken_for")

@@ -173,7 +173,8 @@ def _plant(encoder: PieceEncoder, texts: pa.Array) -> Iterator[SegmentTree]:
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id``, ``text``, its segment ``tree`` and ``n_tokens`` for every row, without a shuffle.
 
-    A null text becomes the empty text with 0 tokens. Repeated rows and null ids are kept.
+    A null text becomes the empty text with 0 tokens. Repeated rows and null ids are kept, texts are
+    counted whole however long, and other columns are ignored.
     """
     encoder = share_encoder(docs.sparkSession, tokenizer_file)
 
@@ -194,7 +195,8 @@ def apply_edits(docs: DataFrame, tokenizer_file: str, trees: str | None = "tree"
     An edit replaces ``length`` code points from the zero-based ``start`` of the text as it was before
     the call. Edits apply in order of start, length and replacement, and a repeated one applies once.
     What lies outside the text or under an earlier edit is not removed again. An edit without a start
-    is skipped; a null length is 0, a null replacement empty, and a null list changes nothing.
+    is skipped; a null length is 0, a null replacement empty, and a null list changes nothing. Rows are
+    treated as by :func:`count_tokens`; of a very long text too, only the touched leaves are encoded.
     """
     encoder = share_encoder(docs.sparkSession, tokenizer_file)
 

@@ -1,6 +1,11 @@
 """Language mixtures. The three small languages are made up for the test."""
 
+import math
+import random
+import re
 import zlib
+from collections import Counter
+from itertools import chain, combinations
 
 import pytest
 
@@ -17,10 +22,73 @@ def speak(language: str, words: int, seed: int = 500) -> str:
     return prose(seed, words, LETTERS[language])
 
 
+TRAINING = [(n, speak(language, 300, n), language) for n, language in enumerate(["aa"] * 40 + ["bb", "cc"] * 4)]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, speak(language, 300, n), language) for n, language in enumerate(["aa"] * 40 + ["bb", "cc"] * 4)]
-    return train_languages(documents(spark, [*rows, (None, None, "dd"), (1, "12", "dd"), (2, "abc", None)], LABELLED))
+    unusable = [(None, None, "dd"), (1, "12", "dd"), (2, "abc", None)]
+    return train_languages(documents(spark, TRAINING + unusable, LABELLED))
+
+
+def plain_buckets(text: str) -> list[list[int]]:
+    """For each byte, the buckets of the three n-grams that end there."""
+    data = re.sub(rb"[^a-z\x80-\xff]+", b" ", f" {text.lower()} ".encode())
+    grams = ([data[max(end - order, 0) : end] for order in (2, 3, 4)] for end in range(1, len(data) + 1))
+    return [[int.from_bytes(gram) * 0x9E3779B1 % 2**32 >> 14 for gram in three] for three in grams]
+
+
+def plain_spans(text: str, frequencies: dict[str, dict[int, float]]) -> list[dict[str, float]]:
+    """How likely each language makes each span of the text, relative to the best."""
+
+    def probability(language: str, bucket: int) -> float:
+        pooled = sum(own.get(bucket, 0) for own in frequencies.values()) / len(frequencies)
+        return 0.9799 * frequencies[language].get(bucket, 0) + 0.02 * pooled + 1e-4 / 2**18
+
+    buckets, spans = plain_buckets(text), []
+    starts = range(0, max(len(buckets) // 24, 1) * 24, 24)
+    for start, end in zip(starts, [*starts[1:], None], strict=True):
+        scores = {name: sum(math.log(probability(name, b)) for b in chain(*buckets[start:end])) for name in frequencies}
+        spans.append({name: math.exp(max((score - max(scores.values())) / 9, -12)) for name, score in scores.items()})
+    return spans
+
+
+def plain_mixture(spans: list[dict[str, float]], allowed: tuple[str, ...]) -> tuple[float, dict[str, float]]:
+    """The penalised log likelihood of a set of languages, and their shares."""
+    shares = dict.fromkeys(allowed, 1 / len(allowed))
+    for _ in range(12):
+        totals, expected = [], Counter()
+        for span in spans:
+            totals.append(sum(shares[name] * span[name] for name in allowed))
+            expected.update({name: shares[name] * span[name] / totals[-1] for name in allowed})
+        shares = {name: expected[name] / len(spans) for name in allowed}
+    return sum(map(math.log, totals)) - len(allowed) * (15 + math.log(len(spans)) / 2), shares
+
+
+def test_shares_and_sets_equal_plain_loops_that_try_every_set(spark, model):
+    counts = {name: Counter() for name in LETTERS}
+    for _, text, language in TRAINING:
+        counts[language].update(chain(*plain_buckets(text)))
+    totals = {name: own.total() for name, own in counts.items()}
+    frequencies = {name: {bucket: n / totals[name] for bucket, n in own.items()} for name, own in counts.items()}
+
+    chance = random.Random(3)
+    mixes = [{name: chance.choice([1, 3, 8, 15, 40, 90]) for name in LETTERS} for _ in range(40)]
+    texts = [" ".join(speak(*part, 600 + n) for part in mix.items()) for n, mix in enumerate(mixes)]
+    found = identify_languages(documents(spark, list(enumerate(texts))), model).orderBy("doc_id").collect()
+    assert {len(row.languages) for row in found} == {1, 2, 3}
+    for row, text in zip(found, texts, strict=True):
+        spans = plain_spans(text, frequencies)
+        fits = [plain_mixture(spans, allowed) for size in (1, 2, 3) for allowed in combinations(LETTERS, size)]
+        _, best = max(fits, key=lambda fit: fit[0])
+        assert dict(zip(row.languages, row.shares, strict=True)) == pytest.approx(best, abs=1e-4)
+        assert row.score == pytest.approx(fits[-1][1][row.lang_pred], abs=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    twins = train_languages(documents(spark, [(1, speak("aa", 300), name) for name in "zyx"], LABELLED))
+    row = identify_languages(documents(spark, [(1, speak("aa", 40))]), twins).first()
+    assert (row.lang_pred, row.languages, row.score) == ("x", ["x"], pytest.approx(1 / 3, abs=1e-6))
 
 
 def test_proportions_and_the_set_of_languages(spark, model):

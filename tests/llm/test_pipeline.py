@@ -3,9 +3,13 @@
 from collections import Counter
 from itertools import accumulate
 
+import pytest
+
 import corpus_pipeline
+from fleetwatt.llm.queries import TOKENIZER
 from fleetwatt.session import materialize
-from tests.llm.samples import documents, odd_documents, prose, words_of
+from tests.llm.samples import documents, odd_documents, plain_ids, prose, words_of
+from tests.support import assert_rows
 
 COLUMNS = "doc_id long, text string, source string"
 ITEM = prose(777, 30)
@@ -41,6 +45,34 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, tmp_path):
     assert [row.start for row in index] == [0, *accumulate(row.n_tokens for row in index)][:-1]
 
 
+@pytest.mark.parametrize("name", ["quality_rules", "near_duplicates", "decontamination", "source_mixing"])
+def test_every_stage_takes_odd_rows_as_they_come(spark, tmp_path, name):
+    rows = [(doc_id, text, "long" if doc_id == 1009 else None) for doc_id, text in odd_documents()]
+    rows += [(n, prose(n, 1000), "large") for n in range(300)] * (name == "source_mixing")
+    docs = write_tables(spark, tmp_path, rows)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    odd = [row for row in docs.collect() if row.source != "large"]
+    expected = {
+        "quality_rules": [row for row in odd if len(words_of(row.text)) >= 50],
+        "near_duplicates": set(odd),
+        "decontamination": odd,
+        "source_mixing": odd * 2,
+    }
+    assert result.dtypes == docs.dtypes
+    assert_rows(result.where("source IS DISTINCT FROM 'large'"), expected[name])
+
+
+def test_odd_rows_are_all_written_and_a_whole_run_keeps_the_very_long_text(spark, tmp_path):
+    rows = [(*row, "a") for row in odd_documents()]
+    tokens = [len(ids) + 1 for ids in plain_ids(TOKENIZER, [row[1] for row in rows])]
+    index = corpus_pipeline.write_token_ids(spark, write_tables(spark, tmp_path, rows), str(tmp_path))
+    assert_rows(index.select("doc_id", "n_tokens"), [(row[0], n) for row, n in zip(rows, tokens, strict=True)])
+    assert index.orderBy("start").first().doc_id is None
+
+    written = {(row.doc_id, row.n_tokens) for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert written == {(row[0], n) for row, n in zip(rows, tokens, strict=True) if len(words_of(row[1])) >= 50}
+
+
 def test_an_empty_table_passes_through(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     result = corpus_pipeline.run(spark, str(tmp_path))

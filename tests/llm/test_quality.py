@@ -1,5 +1,6 @@
 """Quality measures against plain loops, and the label model against known accuracies."""
 
+import math
 import re
 from collections import Counter
 
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 
 from fleetwatt.llm import queries
-from fleetwatt.llm.quality import drop_low_quality, fit_label_model, judge_quality
+from fleetwatt.llm.quality import drop_low_quality, fit_label_model, judge_quality, measure_texts
 from tests.llm.samples import documents, odd_documents, prose, words_of
 from tests.support import assert_rows, data_folder, database_over
 
@@ -21,6 +22,70 @@ def base_measures(text: str | None) -> tuple:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def further_measures(text: str) -> tuple:
+    """Lines, digits, words with a letter, plain and upper-case words, sentence ends and the commonest word."""
+    words = words_of(text)
+    unquoted = [word.lstrip("\"'(").rstrip("\"')") for word in words]
+    return (
+        sum(bool(words_of(line)) for line in text.split("\n")),
+        len(re.findall("[0-9]", text)),
+        sum(any(map(str.isalpha, word)) for word in words),
+        sum(bool(re.fullmatch(r"[^\W\d_]([^\W\d_]|['-])*[\"')]*[.,;:!?]?", word)) for word in unquoted),
+        sum(map(str.isupper, words)),
+        sum(word.endswith((".", "!", "?")) for word in unquoted),
+        max(Counter(words).values(), default=0),
+    )
+
+
+def plain_votes(text: str) -> list[int]:
+    words, chars, symbols, repeated_lines, repeated_words, _ = base_measures(text)
+    lines, digits, lettered, plain, upper, ends, commonest = further_measures(text)
+    verdicts = [
+        (50 * symbols <= words, 10 * symbols > words),
+        (10 * lettered >= 9 * words, 10 * lettered < 8 * words),
+        (100 * plain >= 85 * words, 10 * plain < 7 * words),
+        (3.5 * words <= chars <= 7 * words, not 3 * words <= chars <= 10 * words),
+        (10 * upper <= words, 10 * upper > 4 * words),
+        (20 * digits <= chars, 4 * digits > chars),
+        (100 * commonest <= 12 * words, 5 * commonest > words + 10),
+        (10 * repeated_words <= words, 10 * repeated_words > 4 * words),
+        (10 * repeated_lines <= lines, 10 * repeated_lines > 3 * lines),
+        (4 * ends <= words <= 50 * ends, words > 150 * ends),
+    ]
+    return [good - bad if words else 0 for good, bad in verdicts]
+
+
+def plain_posteriors(votes: list[list[int]]) -> list[float]:
+    """Expectation-maximisation, one text and one rule at a time."""
+    prior, posteriors = 1 + 0.002 * len(votes), [float(-1 not in own) for own in votes]
+
+    def accuracy(rule: int, truth: int) -> float:
+        cast = [(own[rule], p if truth == 1 else 1 - p) for own, p in zip(votes, posteriors, strict=True) if own[rule]]
+        return (sum(w for vote, w in cast if vote == truth) + 0.8 * prior) / (sum(w for _, w in cast) + prior)
+
+    for _ in range(200):
+        share = (sum(posteriors) + prior) / (len(votes) + 2 * prior)
+        right = [(accuracy(rule, 1), accuracy(rule, -1)) for rule in range(len(votes[0]))]
+        factors = [{1: max(good / (1 - bad), 1), 0: 1, -1: min((1 - good) / bad, 1)} for good, bad in right]
+        odds = [share / (1 - share) * math.prod(map(dict.get, factors, own)) for own in votes]
+        posteriors = [chance / (1 + chance) for chance in odds]
+    return posteriors
+
+
+def test_measures_votes_and_posteriors_equal_plain_loops(spark):
+    # Each blemish is put between the words of a part of a text, from none of them to all.
+    blemishes = [" | ", " 2024 ", " NEWS ", "\nagain\n", ' ("été-ci"), it\'s ', "", " a ", "?! "]
+    texts = [prose(n, 80).replace(" ", blemishes[n % 8], [0, 4, 15, 40, 80][n % 5]) for n in range(80)] + ["", " "]
+    docs = documents(spark, list(enumerate(texts)))
+    measured = measure_texts(docs, docs["doc_id"])
+    assert_rows(measured, [(n, *base_measures(text)[:-1], *further_measures(text)) for n, text in enumerate(texts)])
+
+    posteriors = plain_posteriors(list(map(plain_votes, texts)))
+    expected = [(n, chance, chance >= 0.5 and not base_measures(texts[n])[-1]) for n, chance in enumerate(posteriors)]
+    assert 20 < sum(kept for *_, kept in expected) < 75
+    assert_rows(judge_quality(docs).select("doc_id", "quality", "kept"), expected)
+
+
 def test_base_measures_of_odd_rows(spark):
     half = f"{prose(1, 25)} {prose(2, 50)} {prose(1, 25)}"
     texts = ["a a a", "a a a a", "a b", "c a b c", "A b c a b c", prose(3, 49), prose(3, 50), half, half[:-150]]

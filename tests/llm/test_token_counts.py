@@ -6,12 +6,13 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from fleetwatt.llm import queries
 from fleetwatt.llm.encoding import tokenizer_path
 from fleetwatt.llm.token_counts import EDITS, apply_edits, count_tokens, with_edit_log
 from fleetwatt.session import materialize
 from fleetwatt.sources.tables import parameter_table
 from tests.llm.samples import ODD_TEXTS, documents, odd_documents, plain_ids, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, data_folder, database_over
 
 WORD_LEVEL = "word_bpe_49k.json"
 LOG = "doc_id long, start long, length long, replacement string"
@@ -76,3 +77,19 @@ def test_a_tree_of_another_text_is_refused(spark):
     changed = counted.withColumns({"text": F.lit("other"), "edits": F.lit(None)})
     with pytest.raises(PythonException, match="changed after"):
         apply_edits(changed, tokenizer_path(WORD_LEVEL)).collect()
+
+
+def test_queries_edit_the_trees_that_an_earlier_run_stored(spark, tmp_path):
+    texts = dict(database_over(data_folder("sf0.001")).sql("SELECT doc_id, text FROM documents").fetchall())
+    log = [(doc_id, len(text) // 2, 4, "a new bit") for doc_id, text in texts.items() if doc_id % 3]
+    edited = texts | {doc_id: texts[doc_id][:at] + new + texts[doc_id][at + cut :] for doc_id, at, cut, new in log}
+    before, after = (list(map(len, plain_ids(WORD_LEVEL, list(side.values())))) for side in (texts, edited))
+    queries.token_trees(spark, data_folder("sf0.001")).write.parquet(f"{tmp_path}/token_trees.parquet")
+    parameter_table(spark, LOG, log).write.parquet(f"{tmp_path}/edits.parquet")
+
+    found = queries.edited_token_trees(spark, str(tmp_path))
+    assert_rows(found.select("doc_id", "text", "n_tokens"), zip(edited, edited.values(), after, strict=True))
+    trees = with_edit_log(spark.read.parquet(f"{tmp_path}/token_trees.parquet"), parameter_table(spark, LOG, log))
+    counts = queries.counts_after_edits(trees).collect()
+    assert_rows([row[:3] for row in counts], zip(texts, before, after, strict=True))
+    assert sum(row.reencoded_chars for row in counts) < 0.1 * sum(map(len, texts.values()))
