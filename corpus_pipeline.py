@@ -19,27 +19,47 @@ from fleetwatt.session import build_session, materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, which includes null, empty and very short texts."""
+    """Drop what the quality rules reject, which includes null, empty and very short texts.
+
+    A very long text is judged whole, and repeated rows stay or go together. Other columns pass
+    unchanged whatever their names, nulls included. An empty table stays empty.
+    """
     return drop_low_quality(docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the least id, of each group at 80 % similarity. Texts without words all stay."""
+    """Keep one row of each group at 80 % similarity: that with the least id, null last, and then the least hash.
+
+    Texts without words all stay, a very long text is compared whole, and repeated rows become one.
+    Other columns pass unchanged whatever their names. An empty table stays empty.
+    """
     return JaccardJoin(docs, Similarity(width=5, percent=80)).deduplicated()
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that contain an item of the folder's ``benchmark``. Null and empty texts stay."""
+    """Drop the rows that contain an item of the folder's ``benchmark``.
+
+    Null and empty texts stay, a very long text is searched whole, and repeated rows stay or go together.
+    Other columns pass unchanged whatever their names, nulls included. An empty table stays empty.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row zero, one or two times, so that every source, the null one too, meets its target."""
+    """Give each row zero, one or two times, so that every source, the null one too, meets its target.
+
+    Null and empty texts weigh nothing, a very long text is taken whole or not at all, and repeated rows
+    are taken equally often. Other columns pass unchanged whatever their names. An empty table stays empty.
+    """
     return plan_training_mix(docs).apply(docs)
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, shards_dir: str | None = None) -> DataFrame:
-    """Write all rows to shards, repeats next to each other, and return where each lies and its checksum."""
+    """Write all rows to shards in order of id, null first, and return where each lies and its checksum.
+
+    A null or empty text is only the end id, a very long text is encoded whole, and repeated rows lie
+    next to each other. Other columns are ignored. An empty table gives no shards and no rows.
+    """
     return write_and_index_tokens(docs, shards_dir)
 
 
