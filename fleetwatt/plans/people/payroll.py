@@ -49,10 +49,10 @@ def vacation_owed(employees: DataFrame, as_of: date) -> DataFrame:
     """The vacation days accrued and not taken, per active employment.
 
     Unpaid days count from the person's first contract with the company, and days taken or paid out
-    from their first active one.
+    from their first active one. An employment without a hire date is listed, but its days owed are null.
     """
     key = ["cod_empl", "cod_empr"]
-    contracts = entries(employees, "contracts", "cod_empl").dropna(subset=["cod_empr", "fec_cont"])
+    contracts = entries(employees, "contracts", "cod_empl").dropna(subset="cod_empr")
     is_active = F.col("ind_acti") == "A"
     starts = contracts.groupBy(*key).agg(
         F.min("fec_cont").alias("first_hired"), F.min(F.when(is_active, F.col("fec_cont"))).alias("active_since")

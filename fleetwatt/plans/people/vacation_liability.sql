@@ -18,4 +18,3 @@ SELECT DISTINCT cod_empl, cod_empr AS company, fec_cont AS hired_on, coalesce(un
     round((DATE '2024-04-01' - fec_cont - unpaid_days) * 360 / 365 / 24 - taken_days, 2) AS days_owed
 FROM employee_contracts LEFT JOIN unpaid USING (cod_empl, cod_empr) LEFT JOIN taken USING (cod_empl, cod_empr)
 WHERE ind_acti = 'A' AND nom_carg NOT LIKE 'APRENDIZ%' AND cod_ccos NOT IN (2011, 2012) AND cod_empr IS NOT NULL
-    AND fec_cont IS NOT NULL

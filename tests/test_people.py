@@ -49,6 +49,15 @@ def test_a_year_earns_fifteen_vacation_days(spark):
     assert_rows(owed.select("unpaid_days", "taken_days", "days_owed"), [(0, 5, 10.0)])
 
 
+def test_an_employment_without_a_hire_date_is_listed_without_days_owed(spark):
+    taken = {"cod_empr": "OPA", "tip_liqu": "N", "fec_cau1": day("2023-06-01"), "dia_tomt": 3, "dia_tomd": 2}
+    dated = contract("2023-04-02", None)
+    own = {1: [dated, dated | {"fec_cont": None}], 2: [dated | {"fec_cont": None}], 3: [dated | {"cod_empr": None}]}
+    people = [{"cod_empl": number, "contracts": contracts, "vacations": [taken]} for number, contracts in own.items()]
+    owed = payroll.vacation_owed(extract(spark, "employees", people), TODAY)
+    assert_rows(owed.select("cod_empl", "taken_days", "days_owed"), [(1, 5, 10.0), (1, 5, None), (2, 0, None)])
+
+
 def test_stored_coordinates_outlive_their_response(spark, source, warehouse, tmp_path):
     homes = ["cr 8  # 1-2, apto 3", "AVENA 5", "cl 9", " , x"]
     people = [{"cod_empl": number, "dir_resi": home} for number, home in enumerate(homes)]
