@@ -15,20 +15,26 @@ ACCURACY = 20_000
 _ROUNDING_SLACK = 1e-13
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
+def exact_median(
+    rows: DataFrame, keys: Sequence[str], value: str, name: str = "median", repeats: str | None = None
+) -> DataFrame:
     """The exact median of the non-null values per key, or of all rows if there are no keys.
 
+    ``repeats`` names a column that says how many times each row counts, such as the days of a month.
+
     Spark's own ``median`` holds a whole group in one task's memory. Here a sketch first brackets
     the middle. Values on either side of the bracket are only counted, and just the distinct values
     inside it, about 0.03 % of the group, are sorted.
     """
-    values = rows.dropna(subset=[*keys, value]).select(*keys, F.col(value).cast("double").alias("_value"))
+    times = (F.col(repeats) if repeats else F.lit(1)).cast("int").alias("_rows")
+    values = rows.dropna(subset=[*keys, value]).select(*keys, F.col(value).cast("double").alias("_value"), times)
+    sketched = values.withColumn("_value", F.explode(F.array_repeat("_value", "_rows"))) if repeats else values
     margin = 3 / ACCURACY
     bracket = F.percentile_approx("_value", [0.5 - margin, 0.5 + margin], ACCURACY).alias("_bracket")
     if keys:
-        bracketed = values.join(materialize(values.groupBy(*keys).agg(bracket)), list(keys))
+        bracketed = values.join(materialize(sketched.groupBy(*keys).agg(bracket)), list(keys))
     else:
-        bracketed = values.withColumn("_bracket", values.agg(bracket).scalar())
+        bracketed = values.withColumn("_bracket", sketched.agg(bracket).scalar())
     # The rows on either side stand in the order under their value nearest to the bracket, which
     # in a small group can be one of the two middle values.
     counts = (
@@ -37,7 +43,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str = "
             F.expr("_value > _bracket[1] AS _above"),
             F.expr("IF(_value BETWEEN _bracket[0] AND _bracket[1], _value, NULL) AS _inside"),
         )
-        .agg(F.count("*").alias("_rows"), F.min("_value").alias("_least"), F.max("_value").alias("_greatest"))
+        .agg(F.sum("_rows").alias("_rows"), F.min("_value").alias("_least"), F.max("_value").alias("_greatest"))
         .withColumn("_value", F.expr("IF(_above, _least, _greatest)"))
     )
     group = Window.partitionBy(*keys)
@@ -54,17 +60,19 @@ def impute_median(rows: DataFrame, value: str) -> DataFrame:
     return rows.withColumn(value, F.coalesce(value, exact_median(rows, [], value).scalar()))
 
 
-def flag_inliers(rows: DataFrame, keys: Sequence[str], value: str, name: str, width: float = 2.0) -> DataFrame:
+def flag_inliers(
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, width: float = 2.0, repeats: str | None = None
+) -> DataFrame:
     """Flag values within ``width`` unscaled median absolute deviations of their key's median.
 
     The limit is inclusive; a null key or value is no inlier. ``rows`` is read five times, so pass
-    a stored result.
+    a stored result, and fold rows of one value into ``repeats`` as for :func:`exact_median`.
     """
-    centred = rows.join(materialize(exact_median(rows, keys, value, "_centre")), list(keys), "left")
+    centred = rows.join(materialize(exact_median(rows, keys, value, "_centre", repeats)), list(keys), "left")
     centred = centred.withColumn("_distance", F.abs(F.col(value) - F.col("_centre")))
     limit = width * F.col("_spread") + _ROUNDING_SLACK * F.abs("_centre")
     return (
-        centred.join(materialize(exact_median(centred, keys, "_distance", "_spread")), list(keys), "left")
+        centred.join(materialize(exact_median(centred, keys, "_distance", "_spread", repeats)), list(keys), "left")
         .withColumn(name, is_true(F.col("_distance") <= limit))
         .drop("_centre", "_distance", "_spread")
     )

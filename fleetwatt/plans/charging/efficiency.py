@@ -45,10 +45,17 @@ def charging_days(sessions: DataFrame, assets: DataFrame) -> DataFrame:
 
 
 def typical_months(days: DataFrame) -> DataFrame:
-    """Add each bus's kWh per km for the month, and whether that is typical of its class."""
-    month = Window.partitionBy("assetnum", month_of("day"))
-    rated = days.withColumn("month_rate", F.try_divide(exact_sum("kwh", month), exact_sum("km", month)))
-    return flag_inliers(materialize(rated), ["bus_class"], "month_rate", "inlier")
+    """Add each bus's kWh per km for the month, and whether that is typical of the days of its class.
+
+    The medians are taken from one row per bus and month, whose days are unpacked only at the end.
+    """
+    months = days.groupBy("assetnum", "bus_class", month_of("day").alias("month")).agg(
+        F.try_divide(exact_sum("kwh"), exact_sum("km")).alias("month_rate"),
+        F.count("*").alias("day_count"),
+        F.collect_list(F.struct("day", "kwh", "odometer", "km")).alias("days"),
+    )
+    flagged = flag_inliers(materialize(months), ["bus_class"], "month_rate", "inlier", repeats="day_count")
+    return flagged.select("assetnum", "bus_class", F.inline("days"), "month_rate", "inlier")
 
 
 def typical_operating_days(sessions: DataFrame, assets: DataFrame) -> DataFrame:

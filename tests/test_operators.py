@@ -173,6 +173,12 @@ def test_ties_share_a_place(spark):
     assert_rows(ranked, [(1, 5, 1), (1, 5, 1), (1, 3, 3), (1, 0, 4), (2, 1, 1)])
 
 
+def test_exact_median_counts_each_row_as_often_as_it_says(spark):
+    rows = [("a", 1.0, 3), ("a", 5.0, 2), ("a", 9.0, 1), ("b", 1.0, 1), ("b", 2.0, 1), ("b", 7.0, 31), ("b", None, 40)]
+    medians = robust.exact_median(table(spark, "k string, v double, n int", rows), ["k"], "v", repeats="n")
+    assert_rows(medians, [("a", 3.0), ("b", 7.0)])
+
+
 def test_exact_median_of_small_large_and_lumpy_groups(spark):
     chance = random.Random(8)
     groups = {size: [chance.random() for _ in range(size)] for size in (1, 2, 3, 10, 6667, 90_000, 90_001)}
