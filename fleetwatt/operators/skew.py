@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 _BUCKETS_PER_PARTITION = 32
 _MAX_BUCKETS = 1 << 18
 
+# A dimension is broadcast only if its rows, written as JSON, take no more than this.
+LOOKUP_BYTES = 16 << 20
+
 
 def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many pieces a row's key is cut, each a quarter of a task's fair share. None if no key is hot."""
@@ -78,3 +81,14 @@ def balanced_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how!r} join would return the repeated right rows")
     return join_by(*balance(left, right, on, counted), how, *conditions).drop("_salt")
+
+
+def lookup_join(rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """:func:`balanced_join` with a table that is usually small, such as a list of codes, and is measured first.
+
+    A small one is broadcast unless the session forbids that, so ``rows`` is not counted, sorted or shuffled.
+    """
+    size = dimension.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size > LOOKUP_BYTES or rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1":
+        return balanced_join(rows, dimension, on, how)
+    return join_by(rows, F.broadcast(dimension), on, how)

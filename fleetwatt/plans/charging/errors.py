@@ -9,7 +9,7 @@ from fleetwatt.functions.text import null_if, squish
 from fleetwatt.functions.times import elapsed_seconds
 from fleetwatt.operators.ordering import keep_first
 from fleetwatt.operators.sessions import summarize_sessions
-from fleetwatt.operators.skew import balanced_join
+from fleetwatt.operators.skew import lookup_join
 from fleetwatt.plans.fleet import chargers
 from fleetwatt.session import materialize
 from fleetwatt.settings import DEFAULT_AS_OF
@@ -91,12 +91,12 @@ def explain_incidents(incidents: DataFrame, fault_codes: DataFrame) -> DataFrame
         null_if(squish("severity"), "").alias("severity"),
         null_if(squish("suggested_action"), "").alias("action"),
     )
-    return balanced_join(incidents, keep_first(listed, ["vendor_code"], ["severity"]), ["vendor_code"], "left")
+    return lookup_join(incidents, keep_first(listed, ["vendor_code"], ["severity"]), ["vendor_code"])
 
 
 def with_charger_details(errors: DataFrame, assets: DataFrame) -> DataFrame:
     """Add the ``company`` and ``canopy`` of each message's charger. Unknown chargers keep their messages."""
-    return balanced_join(errors, chargers(assets), ["charger"], "left")
+    return lookup_join(errors, chargers(assets), ["charger"])
 
 
 def _update_log(warehouse: Warehouse, source_dir: str, end: date | None) -> Table:

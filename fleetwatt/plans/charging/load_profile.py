@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatt.functions.times import SECONDS_PER_HOUR, from_instant, to_instant
-from fleetwatt.operators.skew import balanced_join
+from fleetwatt.operators.skew import lookup_join
 from fleetwatt.operators.temporal import count_overlaps
 from fleetwatt.plans.charging.sessions import type_sessions
 from fleetwatt.plans.fleet import chargers
@@ -35,7 +35,7 @@ def hourly_load(sessions: DataFrame, assets: DataFrame) -> DataFrame:
     start, end, hour = F.col("start"), F.col("end"), F.col("hour_start")
     times = (F.unix_micros(to_instant(f"{name}_at")).alias(name) for name in ("start", "end"))
     timed = materialize(sessions.where("end_at > start_at").select("charger", "kwh", *times))
-    pieces = balanced_join(timed, chargers(assets), ["charger"], "left").select(
+    pieces = lookup_join(timed, chargers(assets), ["charger"]).select(
         "*",
         F.struct("company").alias("owner"),
         F.explode(F.sequence(_hour_of(start), _hour_of(end - 1), F.lit(_HOUR))).alias("hour_start"),

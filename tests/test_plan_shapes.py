@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from fleetwatt.operators import skew
 from fleetwatt.operators.increments import unseen_in_history
 from fleetwatt.plans.charging import errors, sessions
 from fleetwatt.plans.fleet import chargers
@@ -85,3 +86,13 @@ def test_stored_keys_are_not_shuffled_for_a_small_batch(spark):
     final_plan = added._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
     assert re.search("BroadcastHashJoin.*LeftSemi", final_plan)
     assert "GreaterThanOrEqual(id,2999998)" in plan_of(added)
+
+
+@pytest.mark.parametrize("limit", [0, skew.LOOKUP_BYTES])
+def test_a_dimension_is_broadcast_only_within_the_limit_and_a_hot_key_salted_only_beyond(spark, monkeypatch, limit):
+    monkeypatch.setattr(skew, "LOOKUP_BYTES", limit)
+    codes = spark.range(3).selectExpr("id AS code", "-id AS label")
+    joined = skew.lookup_join(spark.range(900).selectExpr("IF(id < 5, id, 1) AS code"), codes, ["code"])
+    is_hinted = "broadcast" in joined._jdf.queryExecution().analyzed().toString()
+    assert (is_hinted, "_salt" in plan_of(joined)) == (bool(limit), not limit)
+    assert_rows(joined, [(0, 0), (2, -2), (3, None), (4, None), *[(1, -1)] * 896])
