@@ -27,6 +27,11 @@ def unseen(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataF
     return _match(incoming, stored, keys, "left_anti")
 
 
+def superseded_by(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key comes again, null keys counting as equal."""
+    return _match(stored, incoming, keys, "left_semi")
+
+
 def unseen_in_history(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """:func:`unseen` at a cost that follows the incoming rows rather than all that were ever stored.
 
@@ -39,7 +44,7 @@ def unseen_in_history(incoming: DataFrame, stored: DataFrame, keys: Sequence[str
     for key, limits in zip(keys, ranges, strict=True):
         least, greatest = (F.lit(limit).cast(batch.schema[key].dataType) for limit in limits)
         stored = stored.where(F.col(key).isNull() | F.col(key).between(least, greatest))
-    return unseen(batch, _match(stored.select(*keys), batch, keys, "left_semi"), keys)
+    return unseen(batch, superseded_by(stored.select(*keys), batch, keys), keys)
 
 
 def after_watermark(

@@ -67,8 +67,8 @@ def daily_demand(taps: DataFrame) -> DataFrame:
 
 def placeholder_files(demand: DataFrame) -> DataFrame:
     """The dual system's files of a single row, which it publishes for days that are not cleared yet."""
-    sizes = demand.where(F.col("system") == DUAL).groupBy("file_name", "system").agg(F.sum("rows_read").alias("size"))
-    return sizes.where("size = 1").drop("size")
+    files = demand.where(F.col("system") == DUAL).groupBy("file_name", "system")
+    return files.agg(F.sum("rows_read").alias("size"), F.min("source_file").alias("found_in")).where("size = 1")
 
 
 def count_passengers(taps: DataFrame, *keys: str) -> DataFrame:
@@ -90,22 +90,19 @@ def fare_demand_load(spark: SparkSession, fares_dir: str, warehouse_dir: str | N
         changed = set(map(file_name, unloaded_files(fares_dir, offered, loaded.read())))
         paths = [path for path in offered if file_name(path) in changed]
         demand = materialize(daily_demand(tag_taps(read_delimited(spark, paths, TAP_COLUMNS))))
-    skipped = placeholder_files(demand)
+        skipped = materialize(placeholder_files(demand))
     report = skipped.selectExpr("file_name AS file_path", "'holds a single row' AS reason")
-    kept = demand.dropna(subset=["clearing_day", "travel_day", "party"]).join(skipped, skipped.columns, "left_anti")
+    complete = demand.dropna(subset=["clearing_day", "travel_day", "party"])
+    kept = complete.join(skipped, ["file_name", "system"], "left_anti")
     target = F.when(F.col("system").isin(*SYSTEMS), F.col("system")).otherwise(OTHER_SYSTEMS)
 
     def add_demand(table: Table) -> None:
-        rows = kept.where(target == DEMAND_TABLES[table.spec])
-        if table.read().join(demand, "source_file", "left_semi").isEmpty():
-            table.append(rows)
-        else:
-            table.upsert(rows, ["source_file"])
+        table.upsert(kept.where(target == DEMAND_TABLES[table.spec]), ["source_file"])
 
     warehouse.load_all(
         dict.fromkeys(DEMAND_TABLES, add_demand) | {rejects_of("fares"): lambda table: table.replace(report)}
     )
-    waiting = {row[0] for row in demand.join(skipped, skipped.columns, "left_semi").select("source_file").collect()}
+    waiting = {row.found_in for row in skipped.select("found_in").distinct().collect()}
     loaded.append(relative_names(spark, fares_dir, [p for p in paths if file_name(p) not in waiting]).coalesce(1))
     return stack(map(warehouse.read, DEMAND_TABLES)).drop("source_file")
 

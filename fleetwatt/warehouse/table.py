@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from fleetwatt import storage
 from fleetwatt.functions.times import from_date_key
 from fleetwatt.operators.conform import cast_to, column_types
-from fleetwatt.operators.increments import unseen, unseen_in_history
+from fleetwatt.operators.increments import superseded_by, unseen, unseen_in_history
 from fleetwatt.sources.tables import empty_table
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -95,10 +95,7 @@ class Table:
 
     def read(self, first: int = 0) -> DataFrame:
         """The rows stored now, in the folders from the ``first`` on. Later loads do not change the result."""
-        if not (folders := self.folders()[first:]):
-            return empty_table(self.spark, self.spec.columns)
-        reader = self.spark.read.schema(f"{self.spec.columns}, load string").option("basePath", self.path)
-        return reader.parquet(*map(storage.literal_path, folders)).selectExpr(*self._quoted_names())
+        return self._scan(first).selectExpr(*(f"`{name}`" for name in column_types(self.spec.columns)))
 
     def folders(self) -> list[str]:
         """The Parquet folders that hold the rows, for tools that read them directly."""
@@ -143,11 +140,12 @@ class Table:
         self._publish(kept + self._write(rows))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Replace the stored rows that share a key with ``rows`` and add the others.
-
-        This rewrites the table, so it suits tables with one row per vehicle or process.
-        """
-        self.replace(unseen(self.read(), rows, keys).unionByName(cast_to(rows, self.spec.columns)))
+        """Replace the stored rows that share a key with ``rows``, rewriting only their loads, and add the others."""
+        stored = self._scan()
+        touched = {row.load for row in superseded_by(stored, rows, keys).select("load").distinct().collect()}
+        kept = [folder for folder in self._folders if folder.partition("/")[0].removeprefix("load=") not in touched]
+        remaining = unseen(stored.where(F.col("load").isin(touched)).drop("load"), rows, keys)
+        self._publish(kept + self._write(remaining.unionByName(cast_to(rows, self.spec.columns))))
 
     def compact(self, first: int = 0) -> None:
         """Rewrite the folders from the ``first`` on as one load, for tables that gain many small ones."""
@@ -158,8 +156,10 @@ class Table:
         if not self.spec.by_day:
             raise ValueError(f"{self.spec.name} is not stored by day")
 
-    def _quoted_names(self) -> list[str]:
-        return [f"`{name}`" for name in column_types(self.spec.columns)]
+    def _scan(self, first: int = 0) -> DataFrame:
+        columns, folders = f"{self.spec.columns}, load string", self.folders()[first:]
+        reader = self.spark.read.schema(columns).option("basePath", self.path)
+        return reader.parquet(*map(storage.literal_path, folders)) if folders else empty_table(self.spark, columns)
 
     def _greatest_day(self) -> Column:
         if self.spec.day is None:

@@ -100,3 +100,13 @@ def test_scratch_results_are_gone_after_their_block_and_others_stay(spark):
         lasting, files = materialize(passing), passing.inputFiles()
     assert files and not any(storage.exists(spark, file) for file in files)
     assert lasting.count() == 3
+
+
+def test_an_upsert_rewrites_only_the_loads_that_hold_its_keys(spark, warehouse):
+    table = warehouse.table(TableSpec("keyed", "id long, version int"))
+    for first in (0, 10, 20):
+        table.append(spark.range(first, first + 10).selectExpr("nullif(id, 15) AS id", "1 AS version"))
+    oldest, _, newest = table.folders()
+    table.upsert(spark.sql("SELECT explode(array(NULL, 12, 99)) AS id, 2 AS version"), ["id"])
+    assert (table.folders()[:2], table.rows_written) == ([oldest, newest], 30 + 11)
+    assert_rows(table.read(), [(None, 2), (12, 2), (99, 2), *((n, 1) for n in range(30) if n not in (12, 15))])
