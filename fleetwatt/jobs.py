@@ -1,17 +1,19 @@
 """The jobs that the command line offers, by subject."""
 
 from fleetwatt.plans.charging import availability, battery, custom_rules, efficiency, errors, night, readings, sessions
+from fleetwatt.plans.charging.cycle_depths import battery_cycle_depths
 from fleetwatt.plans.charging.daily_run import charging_daily_run
 from fleetwatt.plans.charging.load_profile import charging_load_profile
 from fleetwatt.plans.energy import billing, indicators, meters, prices, substations
 from fleetwatt.plans.extracts import database, plain
-from fleetwatt.plans.fares import archives, demand, reach, stops
+from fleetwatt.plans.fares import archives, demand, flows, reach, stops
 from fleetwatt.plans.finance import cash, fixed_assets, ledgers, reporting, statements
 from fleetwatt.plans.maintenance import (
     assets,
     budgets,
     costs,
     downtime,
+    lots,
     oil,
     procurement,
     roster,
@@ -50,6 +52,7 @@ JOBS = {
         ridership.stop_ridership,
         route_signs.route_sign_mismatches,
         trace.vehicle_state_trace,
+        trace.route_charge_use,
     ),
     "Operations": (
         schedules.schedule_load,
@@ -68,6 +71,7 @@ JOBS = {
         demand.vehicle_line_ridership,
         reach.approx_fare_reach,
         stops.busiest_stops,
+        flows.passenger_flows,
     ),
     "Charging": (
         charging_daily_run,
@@ -79,6 +83,7 @@ JOBS = {
         efficiency.approx_efficiency_band,
         efficiency.route_consumption,
         battery.battery_health,
+        battery_cycle_depths,
         errors.charger_error_log,
         errors.charger_incidents,
         errors.charger_fault_actions,
@@ -124,6 +129,7 @@ JOBS = {
         stock.stock_usage,
         stock.stock_reservations,
         valuation.stock_ledger,
+        lots.stock_lot_usage,
         stock.inventory_snapshot,
         procurement.purchase_request_status,
         procurement.procurement_lead_times,

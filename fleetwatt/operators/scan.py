@@ -6,11 +6,12 @@ piece what it inherits from those before, and the pieces are then sorted and fin
 A key too small to be cut is one piece that inherits nothing.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetwatt.functions import ColumnLike, as_column
@@ -22,11 +23,36 @@ _SAMPLES_PER_PIECE = 64
 
 
 @dataclass(frozen=True)
-class Total:
-    """The sum of the non-null values so far; null before the first. ``before`` leaves out the row itself."""
+class Running(ABC):
+    """An aggregate of the rows so far, or with ``backward`` of those still to come.
+
+    ``exclusive`` leaves out the row itself. Null values are skipped, and without any other the result is null.
+    """
 
     value: ColumnLike
-    before: bool = False
+    exclusive: bool = False
+    backward: bool = False
+
+    @abstractmethod
+    def aggregate(self, values: ColumnLike) -> Column:
+        """The window function, over sorted values or over the summaries of pieces."""
+
+    @abstractmethod
+    def summarize(self, place: Column) -> Column:
+        """The same for a whole piece that is not sorted."""
+
+    @abstractmethod
+    def combine(self, inherited: Column, own: Column) -> Column:
+        """Join what the other pieces give with what the row's own piece does."""
+
+    def frame(self, keys: Sequence[str], order: Sequence[str], exclusive: bool) -> WindowSpec:
+        """Backward frames reverse the order, since Spark would evaluate a frame up to the end anew for every row."""
+        in_order = Window.partitionBy(*keys).orderBy(*map(F.desc if self.backward else F.asc, order))
+        return in_order.rowsBetween(Window.unboundedPreceding, -exclusive)
+
+
+class Total(Running):
+    """The sum of the values."""
 
     def aggregate(self, values: ColumnLike) -> Column:
         return F.sum(values)
@@ -38,18 +64,14 @@ class Total:
         return F.coalesce(inherited + own, inherited, own)
 
 
-@dataclass(frozen=True)
-class Latest:
-    """The last non-null value so far. ``before`` leaves out the row itself."""
-
-    value: ColumnLike
-    before: bool = False
+class Nearest(Running):
+    """The latest value, or with ``backward`` the next."""
 
     def aggregate(self, values: ColumnLike) -> Column:
         return F.last(values, ignorenulls=True)
 
     def summarize(self, place: Column) -> Column:
-        return F.max_by(self.value, F.when(F.isnotnull(self.value), place))
+        return (F.min_by if self.backward else F.max_by)(self.value, F.when(F.isnotnull(self.value), place))
 
     def combine(self, inherited: Column, own: Column) -> Column:
         return F.coalesce(own, inherited)
@@ -60,9 +82,14 @@ def row_number() -> Total:
     return Total(F.lit(1))
 
 
-def previous_row(*columns: str) -> Latest:
+def previous_row(*columns: str) -> Nearest:
     """A struct of these columns in the row before, nulls included. It is null only for a key's first row."""
-    return Latest(F.struct(*columns), before=True)
+    return Nearest(F.struct(*columns), exclusive=True)
+
+
+def next_row(*columns: str) -> Nearest:
+    """The same for the row after."""
+    return Nearest(F.struct(*columns), exclusive=True, backward=True)
 
 
 def differs_from(previous: ColumnLike, *columns: str) -> Column:
@@ -74,8 +101,8 @@ def differs_from(previous: ColumnLike, *columns: str) -> Column:
 class Scan:
     """Rows in order within their keys, to which running columns can be added step by step.
 
-    All steps share one shuffle and one sort of the rows. A step that uses an earlier one's columns also
-    costs a pass over the keys that were cut.
+    All steps share one shuffle of the rows, and steps in one direction share a sort. A step that uses an
+    earlier one's columns also costs a pass over the keys that were cut.
     """
 
     _rows: DataFrame
@@ -102,22 +129,24 @@ class Scan:
             placed = placed.withColumn("_piece", F.when(passed, further).otherwise(F.col("_piece")))
         return cls(placed.withColumn("_is_cut", F.isnotnull("_cuts")).drop("_cuts"), (*order, "_tie"))
 
-    def running(self, columns: Mapping[str, Total | Latest]) -> Self:
+    def running(self, columns: Mapping[str, Running]) -> Self:
         """Add or replace running columns, all computed from the rows as they are now."""
         # The flag follows from the key. Naming it lets a later step's summaries skip the keys that are not cut.
         piece = ["_key", "_is_cut", "_piece"]
         steps = {f"_inherited_{number}": step for number, step in enumerate(columns.values())}
-        earlier = Window.partitionBy("_key").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+        passed_on = {
+            name: step.aggregate(name).over(step.frame(["_key"], ["_piece"], exclusive=True))
+            for name, step in steps.items()
+        }
         inherited = materialize(
             self._rows.where("_is_cut")
             .groupBy(*piece)
             .agg(*(step.summarize(F.struct(*self._order)).alias(name) for name, step in steps.items()))
-            .withColumns({name: step.aggregate(name).over(earlier) for name, step in steps.items()})
+            .withColumns(passed_on)
         )
 
-        def finished(name: str, step: Total | Latest) -> Column:
-            so_far = Window.partitionBy(*piece).orderBy(*self._order)
-            own = step.aggregate(step.value).over(so_far.rowsBetween(Window.unboundedPreceding, -step.before))
+        def finished(name: str, step: Running) -> Column:
+            own = step.aggregate(step.value).over(step.frame(piece, self._order, step.exclusive))
             return step.combine(F.col(name), own)
 
         rows = self._rows.join(F.broadcast(inherited), piece, "left")
@@ -128,9 +157,10 @@ class Scan:
         """Add or replace ordinary columns, other than the keys and the order."""
         return replace(self, _rows=self._rows.withColumns(dict(columns)))
 
-    def rows(self) -> DataFrame:
-        """The rows with all that was added."""
-        return self._rows.drop("_key", "_is_cut", "_piece", "_tie")
+    def rows(self, piece: str | None = None) -> DataFrame:
+        """The rows with all that was added. ``piece`` names a column for the rising number of a row's piece."""
+        rows = self._rows.withColumn(piece, F.col("_piece")) if piece else self._rows
+        return rows.drop("_key", "_is_cut", "_piece", "_tie")
 
 
 def _cuts(stored: DataFrame, place: Column, pieces: int) -> DataFrame:
@@ -151,7 +181,7 @@ def running_sum(
 
 def forward_fill(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Carry each column's last non-null value forward."""
-    return Scan.over(rows, keys, order).running({name: Latest(name) for name in columns}).rows()
+    return Scan.over(rows, keys, order).running({name: Nearest(name) for name in columns}).rows()
 
 
 def mark_changes(

@@ -76,6 +76,11 @@ def stock_movements(order_lines: DataFrame, work_orders: DataFrame) -> DataFrame
     return moved.select("item", *Movement._fields).dropna(subset=["item", "moved_at", "change"])
 
 
+def read_stock_movements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """:func:`stock_movements` of the ``purchase_order_lines`` and ``work_orders`` extracts."""
+    return stock_movements(*(read_table(spark, source_dir, name) for name in ("purchase_order_lines", "work_orders")))
+
+
 def value_stock(movements: DataFrame, rule: Valuation = moving_average) -> DataFrame:
     """Number each item's movements in time order, and give each the position that ``rule`` reaches with it.
 
@@ -101,6 +106,5 @@ def stock_ledger(
 ) -> DataFrame:
     """Rebuild every item's ledger of receipts and issues with its balance and cost, by default the moving average."""
     with Warehouse(spark, warehouse_dir).load(STOCK_LEDGER) as table:
-        extracts = (read_table(spark, source_dir, name) for name in ("purchase_order_lines", "work_orders"))
-        table.replace(value_stock(stock_movements(*extracts), rule))
+        table.replace(value_stock(read_stock_movements(spark, source_dir), rule))
     return table.read()

@@ -1,20 +1,29 @@
-"""What was known about a bus at each of its frames."""
+"""What was known about a bus at each of its frames, and on which routes its charge went."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatt.operators.scan import Latest, Scan, Total, differs_from, previous_row, row_number
+from fleetwatt.functions.times import SECONDS_PER_HOUR, to_instant
+from fleetwatt.operators.scan import Nearest, Scan, Total, differs_from, next_row, previous_row, row_number
 from fleetwatt.plans.telemetry.frames import read_frames
 from fleetwatt.warehouse import TableSpec, Warehouse
 
 FRAME_ORDER = ("read_at", "frame_type", "route", "reported_soc")
 
+# Between readings further apart than this, the bus may have been charged unseen.
+LONGEST_READING_GAP_SECONDS = SECONDS_PER_HOUR
+
 VEHICLE_STATE_TRACE = TableSpec(
     "vehicle_state_trace",
     """vehicle string, seq bigint, read_at timestamp_ntz, frame_type string, route string, soc double,
     soc_used double, route_changed boolean, route_run bigint""",
     day="read_at",
 )
+ROUTE_CHARGE_USE = TableSpec(
+    "route_charge_use",
+    "route string, day date, buses bigint, hours double, soc_used double, soc_per_hour double",
+    day="day",
+)
 
 
 def trace_states(frames: DataFrame) -> DataFrame:
@@ -27,7 +36,7 @@ def trace_states(frames: DataFrame) -> DataFrame:
     fall = F.greatest(F.col("earlier_soc") - F.col("reported_soc"), F.lit(0.0))
     return (
         Scan.over(known, ["vehicle"], FRAME_ORDER)
-        .running({"earlier_soc": Latest("reported_soc", before=True), "earlier_sign": previous_row("route")})
+        .running({"earlier_soc": Nearest("reported_soc", exclusive=True), "earlier_sign": previous_row("route")})
         .with_columns({"route_changed": differs_from("earlier_sign", "route")})
         .running({"seq": row_number(), "soc_used": Total(fall), "route_run": Total(F.expr("int(route_changed)"))})
         .rows()
@@ -36,8 +45,47 @@ def trace_states(frames: DataFrame) -> DataFrame:
     )
 
 
+def charge_by_route(frames: DataFrame, longest_gap_seconds: int = LONGEST_READING_GAP_SECONDS) -> DataFrame:
+    """Per route on the sign and day: the buses, their hours under that sign, and the points of charge they used.
+
+    A frame's sign holds until the bus's next frame, and counts for the frame's day. The charge is taken
+    to fall evenly from one reading to the next. Time before the first reading, after the last, during a
+    rise or in too long a gap is left out. Frames without a route share a null one.
+    """
+    known = frames.where("vehicle IS NOT NULL")
+    timed = known.select("vehicle", "day", F.unix_millis(to_instant("read_at")).alias("at"), "route", "soc")
+    reading = F.when(F.isnotnull("soc"), F.struct("at", "soc"))
+    around = {"last": Nearest(reading), "next": Nearest(reading, exclusive=True, backward=True)}
+    stretches = (
+        Scan.over(timed, ["vehicle"], ["at", "route", "soc"])
+        .running(around | {"successor": next_row("at")})
+        .rows()
+        .selectExpr("*", "successor.at - at AS length", "next.at - last.at AS gap", "last.soc - next.soc AS fall")
+        .where(f"length > 0 AND fall >= 0 AND gap <= {1000 * longest_gap_seconds}")
+    )
+    totals = stretches.groupBy("route", "day").agg(
+        F.count_distinct("vehicle").alias("buses"),
+        (F.sum("length") / (1000 * SECONDS_PER_HOUR)).alias("hours"),
+        F.expr("sum(fall * length / gap) AS soc_used"),
+    )
+    return totals.withColumn("soc_per_hour", F.expr("soc_used / hours"))
+
+
 def vehicle_state_trace(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild every frame's last known charge, charge used so far and run of the route sign."""
     with Warehouse(spark, warehouse_dir).load(VEHICLE_STATE_TRACE) as table:
         table.replace(trace_states(read_frames(spark, source_dir)))
     return table.read()
+
+
+def route_charge_use(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    longest_gap_seconds: int = LONGEST_READING_GAP_SECONDS,
+) -> DataFrame:
+    """Rebuild the charge that each route uses per hour, also from the days on which a bus served several."""
+    with Warehouse(spark, warehouse_dir).load(ROUTE_CHARGE_USE) as table:
+        table.replace(charge_by_route(read_frames(spark, source_dir), longest_gap_seconds))
+    return table.read()

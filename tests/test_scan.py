@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fleetwatt.operators.scan import Latest, Scan, Total, forward_fill, mark_changes, row_number, running_sum
+from fleetwatt.operators.scan import Nearest, Scan, Total, forward_fill, mark_changes, next_row, row_number, running_sum
 from fleetwatt.plans.telemetry.frames import type_frames
-from fleetwatt.plans.telemetry.trace import trace_states
-from tests.inputs import extract, frame
+from fleetwatt.plans.telemetry.trace import charge_by_route, trace_states
+from tests.inputs import day, extract, frame
 from tests.support import assert_rows, largest_share, lose_shuffle_output, plan_of, shuffling_session
 
 
@@ -50,9 +50,20 @@ def test_changes_are_marked_and_runs_continue_across_pieces(rows):
     assert_rows(mark_changes(rows, ["k"], ["t", "id"], ["label"], "changed", "run"), expected.collect())
 
 
+def test_backward_steps_reach_across_pieces_and_share_the_shuffle_of_forward_ones(rows):
+    to_come = Window.partitionBy("k").orderBy(F.desc("t"), F.desc("id"))
+    following = F.lead(F.struct("label")).over(Window.partitionBy("k").orderBy("t", "id"))
+    expected = F.sum("x").over(to_come), F.last("rare", True).over(to_come), following, F.sum("x").over(so_far())
+    steps = {"left": Total("x", backward=True), "next": Nearest("rare", backward=True), "after": next_row("label")}
+    scanned = Scan.over(rows, ["k"], ["t", "id"]).running(steps | {"total": Total("x")}).rows()
+    assert (plan_of(scanned).count("hashpartitioning"), plan_of(scanned).count(") Sort")) == (1, 2)
+    assert_rows(scanned, rows.select("*", *expected).collect())
+    assert largest_share(scanned.where("left > 0")) < 0.3
+
+
 def test_identical_rows_without_a_key_are_numbered_over_many_tasks_in_one_shuffle(rows):
     scan = Scan.over(rows.select(F.lit(1).alias("same")), [], ["same"]).running({"n": row_number()})
-    scanned = scan.running({"before": Total("n", before=True), "last": Latest("n", before=True)}).rows()
+    scanned = scan.running({"before": Total("n", exclusive=True), "last": Nearest("n", exclusive=True)}).rows()
     assert_rows(scanned, [(1, n, n * (n - 1) // 2 or None, n - 1 or None) for n in range(1, 20_001)])
     assert largest_share(scanned.where("n > 0")) < 0.3
     assert (plan_of(scanned).count("hashpartitioning"), plan_of(scanned).count(") Sort")) == (1, 1)
@@ -73,3 +84,12 @@ def test_trace_counts_only_falls_of_the_charge_and_every_change_of_sign(spark):
     expected = [(1, None, 0.0, True, 1), (2, 80.0, 0.0, False, 1), (3, 80.0, 0.0, True, 2), (4, 70.5, 9.5, False, 2)]
     expected += [(5, 90.0, 9.5, True, 3), (6, 89.0, 10.5, True, 4), (7, 89.0, 10.5, False, 4)]
     assert_rows(trace.select("seq", "soc", "soc_used", "route_changed", "route_run"), expected)
+
+
+def test_a_fall_of_the_charge_is_split_by_the_time_under_each_sign(spark):
+    reports = [("07:00", "A", None), ("08:00", "A", 80.0), ("08:15", "B", None), ("08:45", None, None)]
+    reports += [("09:00", "B", 72.0), ("09:30", "B", 72.0), ("10:00", "C", 90.0), ("11:01", "C", 50.0)]
+    frames = [frame("P60", f"2024-03-01 {at}", id_ruta=route, nivel_restante_energia=soc) for at, route, soc in reports]
+    used = charge_by_route(type_frames(extract(spark, "telemetry_frames", frames * 2)))
+    expected = [("A", 0.25, 2.0, 8.0), ("B", 1.0, 4.0, 4.0), (None, 0.25, 2.0, 8.0)]
+    assert_rows(used, [(route, day("2024-03-01"), 1, *figures) for route, *figures in expected])
