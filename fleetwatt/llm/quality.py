@@ -214,8 +214,9 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: flo
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs``, with all their columns, that :func:`judge_quality` keeps.
 
-    The texts are measured once to fit the model and again to apply it, which spares shuffling them.
+    The rows are stored with their measures while the model is fitted, so no text is measured twice or
+    shuffled. Those that fail the base leave only their measures.
     """
-    model = _fit(measure_texts(docs, id_of()), rules)
-    judged = _judge(measure_texts(docs, F.struct("*").alias("row")), model, rules, threshold)
-    return judged.where("kept").select("row.*")
+    measured = measure_texts(docs, F.struct("*").alias("row"))
+    measured = materialize(measured.withColumn("row", F.when(~F.expr(BASE_FAILURE), F.col("row"))))
+    return _judge(measured, _fit(measured, rules), rules, threshold).where("kept").select("row.*")
