@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetwatt.functions import ColumnLike, as_column
+from fleetwatt.operators.reshape import compute_once
 from fleetwatt.session import materialize
 
 # A piece is about a quarter of a task's fair share of the rows, and its end is chosen from this many samples.
@@ -115,19 +116,18 @@ class Scan:
         Ties in ``order`` fall in some order that all steps share. The rows are stored with their
         tie-break, so even identical rows are spread over tasks, and a retried task sees the same pieces.
         """
-        key = F.struct(*keys or [F.lit(0)]).alias("_key")
-        stored = materialize(rows.withColumn("_tie", F.monotonically_increasing_id())).select("*", key)
+        key, place = F.struct(*keys or [F.lit(0)]).alias("_key"), F.struct(*order, "_tie").alias("_place")
+        stored = materialize(rows.withColumn("_tie", F.monotonically_increasing_id())).select("*", key, place)
         pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        place = F.struct(*order, "_tie")
-        cuts = _cuts(stored, place, pieces)
 
         # There are fewer cuts than twice the pieces, whatever the rows. A binary search counts those passed.
-        placed = stored.join(F.broadcast(cuts), "_key", "left").withColumn("_piece", F.lit(0))
+        searched = stored.join(F.broadcast(_cuts(stored, pieces)), "_key", "left").withColumn("_passed", F.lit(0))
         for power in reversed(range(pieces.bit_length() + 1)):
-            further = F.col("_piece") + (1 << power)
-            passed = F.get("_cuts", further - 1) < place
-            placed = placed.withColumn("_piece", F.when(passed, further).otherwise(F.col("_piece")))
-        return cls(placed.withColumn("_is_cut", F.isnotnull("_cuts")).drop("_cuts"), (*order, "_tie"))
+            step = f"IF(get(_cuts, _passed + {2**power - 1}) < _place, {2**power}, 0)"
+            searched = searched.withColumn("_passed", F.expr(f"_passed + {step}"))
+        # Spark traces a join key back to its source, which would triple the expression with every step of the search.
+        placed = compute_once(searched.withColumn("_is_cut", F.isnotnull("_cuts")), _piece=F.col("_passed"))
+        return cls(placed.drop("_cuts", "_place", "_passed"), (*order, "_tie"))
 
     def running(self, columns: Mapping[str, Running]) -> Self:
         """Add or replace running columns, all computed from the rows as they are now."""
@@ -163,10 +163,10 @@ class Scan:
         return rows.drop("_key", "_is_cut", "_piece", "_tie")
 
 
-def _cuts(stored: DataFrame, place: Column, pieces: int) -> DataFrame:
+def _cuts(stored: DataFrame, pieces: int) -> DataFrame:
     """For each key that fills a piece, the sorted places after which it is cut."""
     stride = max(-(-stored.count() // (pieces * _SAMPLES_PER_PIECE)), 1)
-    sample = stored.where(F.pmod(F.xxhash64("_tie"), F.lit(stride)) == 0).select("_key", place.alias("_place"))
+    sample = stored.where(F.pmod(F.xxhash64("_tie"), F.lit(stride)) == 0).select("_key", "_place")
     ranked = sample.withColumn("_rank", F.row_number().over(Window.partitionBy("_key").orderBy("_place")))
     chosen = ranked.where(F.col("_rank") % _SAMPLES_PER_PIECE == 0)
     return materialize(chosen.groupBy("_key").agg(F.sort_array(F.collect_list("_place")).alias("_cuts")))

@@ -1,5 +1,7 @@
 """The parallel prefix scan against Spark's plain window, on rows of which one key holds half."""
 
+import time
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -69,6 +71,15 @@ def test_identical_rows_without_a_key_are_numbered_over_many_tasks_in_one_shuffl
     assert (plan_of(scanned).count("hashpartitioning"), plan_of(scanned).count(") Sort")) == (1, 1)
 
 
+def test_a_session_with_thousands_of_partitions_is_planned_as_quickly(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8000")
+    started = time.monotonic()
+    summed = running_sum(session.range(1000), [], ["id"], {"total": "id"})
+    assert_rows(summed, [(n, n * (n + 1) // 2) for n in range(1000)])
+    assert time.monotonic() - started < 120
+
+
 def test_an_empty_table(rows):
     assert running_sum(rows.where("id < 0"), ["k"], ["t"], {"total": "x"}).collect() == []
 
