@@ -1,5 +1,7 @@
 """Each driver's scheduled working day, to find double bookings and short rests before they happen."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,8 +10,9 @@ from fleetwatt.functions.times import at_second, day_first_day, elapsed_seconds,
 from fleetwatt.operators.reshape import compute_once
 from fleetwatt.operators.temporal import count_overlaps
 from fleetwatt.session import materialize
-from fleetwatt.sources.responses import MALFORMED
-from fleetwatt.sources.xml_records import read_xml_records
+from fleetwatt.sources.byte_ranges import require_sound
+from fleetwatt.sources.responses import ENVELOPE, MALFORMED
+from fleetwatt.sources.xml_records import is_closed, read_xml_records
 from fleetwatt.warehouse import TableSpec, Warehouse
 
 TASK_COLUMNS = "Date string, CodeDriver string, StartTime string, EndTime string"
@@ -65,10 +68,12 @@ def duty_days(tasks: DataFrame) -> DataFrame:
 def driver_duty_days(spark: SparkSession, response_file: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild each driver's daily scheduled work, double bookings and rest from an XML response of any size.
 
-    Tasks that are malformed or unreadable go to ``rejected_tasks`` with their place in the file.
+    Tasks that are malformed or unreadable go to ``rejected_tasks`` with their place in the file. A response
+    that is empty, cut off or an error page fails the load, and the stored days stay.
     """
     warehouse = Warehouse(spark, warehouse_dir, "driver_duty_days")
     with warehouse.logging_failure(DRIVER_DUTY_DAYS.name):
+        require_sound(spark, response_file, partial(is_closed, ENVELOPE), "not a whole response")
         tasks = materialize(judge_tasks(read_xml_records(spark, [response_file], "Task", TASK_COLUMNS)))
     warehouse.replace_all(
         {

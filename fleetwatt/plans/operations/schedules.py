@@ -14,8 +14,9 @@ from fleetwatt.functions.times import (
     timetable_seconds,
 )
 from fleetwatt.operators.reshape import entries, stack
+from fleetwatt.operators.skew import lookup_join
 from fleetwatt.session import materialize
-from fleetwatt.sources.responses import MALFORMED, json_records, read_feed, xml_documents
+from fleetwatt.sources.responses import MALFORMED, json_records, read_feed, read_feed_envelopes, xml_documents
 from fleetwatt.warehouse import Table, TableSpec, Warehouse
 from fleetwatt.warehouse.rejects import rejects_of
 
@@ -118,12 +119,14 @@ def deviating_services(files: DataFrame) -> DataFrame:
 def schedule_load(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Add new days of crew tasks, vehicle blocks and driver summaries, and return all three together.
 
-    Malformed responses are listed in ``schedule_rejected_files``.
+    Malformed responses add no records and are listed in ``schedule_rejected_files``. Loose ones are read
+    record by record, so they may have any size.
     """
     warehouse = Warehouse(spark, warehouse_dir, "schedule_load")
     with warehouse.logging_failure(*(spec.name for spec in SCHEDULE_KINDS)):
-        documents = materialize(schedule_documents(read_feed(spark, source_dir, "schedule")))
-    malformed = documents.where(MALFORMED).withColumn("reason", F.lit(MALFORMED))
+        parts = materialize(schedule_documents(read_feed_envelopes(spark, source_dir, "schedule", [*PIECE_SUFFIXES])))
+    malformed = parts.where(MALFORMED).select("file_path", F.lit(MALFORMED).alias("reason")).distinct()
+    documents = lookup_join(parts, malformed, ["file_path"], "left_anti")
 
     def add_days(table: Table) -> None:
         table.append_new_days(scheduled_pieces(documents, SCHEDULE_KINDS[table.spec]))

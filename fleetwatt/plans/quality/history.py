@@ -1,5 +1,7 @@
 """How each case moved through the transit authority's review, from bulk exports of all its lines."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,11 +9,14 @@ from fleetwatt.functions.rules import decode
 from fleetwatt.operators.reshape import stack
 from fleetwatt.operators.scan import Scan, differs_from, previous_row
 from fleetwatt.plans.quality.cases import FINAL, OPEN, STAGES
+from fleetwatt.sources.byte_ranges import require_sound
+from fleetwatt.sources.delimited import Dialect, has_columns
 from fleetwatt.sources.files import read_delimited
 from fleetwatt.warehouse import TableSpec, Warehouse
 
 _LINE_COLUMNS = """fila bigint, familia string, etapa int, exportado date, id_caso bigint, estado string,
     descripcion string"""
+_CASE, _ORDER = ["familia", "id_caso"], ["exportado", "fila"]
 
 CASE_REVIEW_HISTORY = TableSpec(
     "case_review_history",
@@ -23,11 +28,10 @@ CASE_REVIEW_HISTORY = TableSpec(
 
 def review_histories(lines: DataFrame) -> DataFrame:
     """Per case: when it was first exported, opened and made final, how often its status changed, and its last note."""
-    case, order = ["familia", "id_caso"], ["exportado", "fila"]
-    cases = lines.where("id_caso IS NOT NULL").select(*case, *order, "etapa", "estado", "descripcion")
+    cases = lines.where("id_caso IS NOT NULL").select(*_CASE, *_ORDER, "etapa", "estado", "descripcion")
     stage, changed = decode("etapa", STAGES), F.isnotnull("before") & differs_from("before", "estado")
     return (
-        Scan.over(cases, case, order)
+        Scan.over(cases, _CASE, _ORDER)
         .running({"before": previous_row("estado")})
         .rows()
         .groupBy(F.col("familia").alias("family"), F.col("id_caso").alias("case_id"))
@@ -37,7 +41,7 @@ def review_histories(lines: DataFrame) -> DataFrame:
             F.min(F.when(stage == OPEN, F.col("exportado"))).alias("opened_on"),
             F.min(F.when(stage == FINAL, F.col("exportado"))).alias("finalised_on"),
             F.count_if(changed).alias("status_changes"),
-            F.max_by(F.expr("struct(estado AS status, descripcion AS note)"), F.struct(*order)).alias("last"),
+            F.max_by(F.expr("struct(estado AS status, descripcion AS note)"), F.struct(*_ORDER)).alias("last"),
             F.sum(F.coalesce(F.length("descripcion"), F.lit(0))).alias("note_chars"),
         )
         .selectExpr("* EXCEPT (last)", "last.*", "datediff(finalised_on, first_seen_on) AS review_days")
@@ -50,10 +54,14 @@ def case_review_history(
     """Rebuild the history of every case's review from two bulk CSV exports of any size.
 
     The final lines come in UTF-8 and the draft and open ones in UTF-16LE. Both files have a header and
-    semicolons, and their notes may span lines.
+    semicolons, and their notes may span lines. A file without that header, such as an error page, fails
+    the load, and the stored history stays.
     """
+
+    def read(path: str, encoding: str) -> DataFrame:
+        require_sound(spark, path, partial(has_columns, Dialect(";", encoding), _CASE + _ORDER), "not a case export")
+        return read_delimited(spark, [path], _LINE_COLUMNS, ";", encoding)
+
     with Warehouse(spark, warehouse_dir).load(CASE_REVIEW_HISTORY) as table:
-        exports = ((final_export, "UTF-8"), (pending_export, "UTF-16LE"))
-        lines = stack(read_delimited(spark, [path], _LINE_COLUMNS, ";", encoding) for path, encoding in exports)
-        table.replace(review_histories(lines))
+        table.replace(review_histories(stack([read(final_export, "UTF-8"), read(pending_export, "UTF-16LE")])))
     return table.read()

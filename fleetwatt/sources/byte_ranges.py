@@ -25,6 +25,10 @@ RANGE_BYTES_SETTING = "fleetwatt.sources.rangeBytes"
 _LEAST_RANGE_BYTES, _MOST_RANGE_BYTES = 1 << 18, 1 << 25
 
 
+class BrokenFile(ValueError):
+    """A file is not what the source system delivers when all goes well."""
+
+
 class ByteRange(NamedTuple):
     """The bytes of an open file from ``start`` up to ``end``, with the states at both once they are known."""
 
@@ -54,6 +58,23 @@ def _opened(batch: pa.RecordBatch) -> Iterator[ByteRange]:
             yield ByteRange(file, *(row[name] for name in ByteRange._fields if name in row))
 
 
+def judge_files(files: DataFrame, check: Callable[[ByteRange], bool]) -> DataFrame:
+    """Add to a :func:`file_listing` whether each file ``is_sound``. Executors read only what ``check`` asks for."""
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("is_sound", pa.array(map(check, _opened(batch)), pa.bool_()))
+
+    whole = files.selectExpr("*", "0L AS start", "length AS end")
+    return whole.mapInArrow(judge, f"{whole.schema.toDDL()}, is_sound boolean").drop("start", "end")
+
+
+def require_sound(spark: SparkSession, path: str, check: Callable[[ByteRange], bool], flaw: str) -> None:
+    """Refuse a file that is empty or fails the check, so that a failed download is not read as one without rows."""
+    if not judge_files(file_listing(spark, [path]), check).agg(F.bool_and("is_sound")).first()[0]:
+        raise BrokenFile(f"{path} is empty or {flaw}")
+
+
 def _chain(ranges: pa.Table) -> pa.Table:
     """Follow one file's reports, a few numbers per range, from its first range to its last."""
     ranges, states = ranges.sort_by("start"), [0]

@@ -150,6 +150,11 @@ def _split_fields(text: str, count: int, dialect: Dialect) -> Iterator[list[pa.A
         yield from _split_fields("\n".join(records), other_count, dialect)
 
 
+def has_columns(dialect: Dialect, names: Sequence[str], part: ByteRange) -> bool:
+    """Whether a file's header names all these columns."""
+    return set(names) <= set(_Cursor(part, dialect).header()[0])
+
+
 def range_endings(dialect: Dialect, part: ByteRange) -> list[int]:
     """Whether a range's lines end inside quotes, if they begin outside and if they begin inside."""
     if not dialect.quoted:

@@ -5,6 +5,7 @@ text, or cut off) is *malformed* and yields no records at all, not even those be
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,17 +13,18 @@ from pyspark.sql import functions as F
 from fleetwatt import storage
 from fleetwatt.functions.text import null_if
 from fleetwatt.functions.times import from_instant
-from fleetwatt.operators.reshape import compute_once, entries
+from fleetwatt.operators.reshape import compute_once, entries, stack
 from fleetwatt.settings import LOCAL_ZONE
-from fleetwatt.sources.byte_ranges import file_listing
+from fleetwatt.sources.byte_ranges import file_listing, judge_files
 from fleetwatt.sources.delimited import Dialect, read_fields
-from fleetwatt.sources.files import decoded_path
+from fleetwatt.sources.files import MALFORMED, decoded_path
 from fleetwatt.sources.tables import read_table
+from fleetwatt.sources.xml_records import XML_OPTIONS, is_closed, read_elements
 
 FILE_COLUMNS = ("file_path", "site", "fetched_at")
-MALFORMED = "malformed"
 
-XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "ignoreNamespace": "true", "columnNameOfCorruptRecord": "_broken"}
+# The root of a SOAP response, whose records stand in its ``Body``.
+ENVELOPE = "Envelope"
 
 
 def _within_feed(feed: str) -> Column:
@@ -33,6 +35,18 @@ def _file_path(feed: str) -> Column:
     return F.concat(F.lit(f"{feed}/"), _within_feed(feed)).alias("file_path")
 
 
+def _file_columns(feed: str) -> tuple[Column, Column, Column]:
+    """The :data:`FILE_COLUMNS` of a loose file."""
+    site = null_if(F.regexp_extract(_within_feed(feed), "^([^/]+)/", 1), "")
+    fetched_at = F.convert_timezone(F.lit("UTC"), F.lit(LOCAL_ZONE), from_instant("modificationTime"))
+    return _file_path(feed), site.alias("site"), fetched_at.alias("fetched_at")
+
+
+def _loose_folder(spark: SparkSession, source_dir: str, feed: str) -> str | None:
+    folder = f"{str(source_dir).rstrip('/')}/{feed}"
+    return folder if storage.exists(spark, folder) else None
+
+
 def read_feed(
     spark: SparkSession, source_dir: str, feed: str, encoding: str = "UTF-8", skip: DataFrame | None = None
 ) -> DataFrame:
@@ -43,21 +57,20 @@ def read_feed(
     the better form for millions of small responses. Files whose ``file_path`` is in ``skip`` are
     left out, and loose ones among them are not opened.
     """
-    folder = f"{str(source_dir).rstrip('/')}/{feed}"
-    if not storage.exists(spark, folder):
+    if not (folder := _loose_folder(spark, source_dir, feed)):
         landed = read_table(spark, source_dir, "landed_files").where(F.col("feed") == feed)
         return landed if skip is None else landed.join(skip, "file_path", "left_anti")
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = reader.load(storage.literal_path(folder))
-    relative, file_path = _within_feed(feed), _file_path(feed)
+    file_path, site, fetched_at = _file_columns(feed)
     if skip is not None:
         wanted = files.select("path", file_path).join(skip, "file_path", "left_anti").collect()
         files = reader.load([storage.literal_path(row.path) for row in wanted]) if wanted else files.where("false")
     return files.select(
         file_path,
         F.lit(feed).alias("feed"),
-        null_if(F.regexp_extract(relative, "^([^/]+)/", 1), "").alias("site"),
-        F.convert_timezone(F.lit("UTC"), F.lit(LOCAL_ZONE), from_instant("modificationTime")).alias("fetched_at"),
+        site,
+        fetched_at,
         F.regexp_replace(_decoded("content", encoding), r"\A\ufeff", "").alias("body"),
         "content",
     )
@@ -77,8 +90,7 @@ def read_feed_lines(
     Files are found and skipped as by :func:`read_feed`. Loose ones may have any size: they are read in
     byte ranges and never become one value. Empty and absent fields are null.
     """
-    folder = f"{str(source_dir).rstrip('/')}/{feed}"
-    if storage.exists(spark, folder):
+    if folder := _loose_folder(spark, source_dir, feed):
         files = file_listing(spark, [folder], _file_path(feed)).join(skip, "file_path", "left_anti")
         return read_fields(files, names, Dialect(separator, encoding, header=False, quoted=False))
     lines = F.explode(F.array_remove(F.split("body", r"[\r\n]"), "")).alias("line")
@@ -87,6 +99,21 @@ def read_feed_lines(
     return split.select(*(null_if(F.get("fields", n), "").alias(name) for n, name in enumerate(names)), "file_path")
 
 
+def read_feed_envelopes(spark: SparkSession, source_dir: str, feed: str, tags: Sequence[str]) -> DataFrame:
+    """The :data:`FILE_COLUMNS` and ``body`` of a feed's SOAP responses, found as by :func:`read_feed`.
+
+    Loose files may have any size: each is read in byte ranges and comes as one small response per record
+    with one of the ``tags``. One that lacks the end of its envelope also gives a null body. A file is
+    malformed if any of its bodies is.
+    """
+    if not (folder := _loose_folder(spark, source_dir, feed)):
+        return read_feed(spark, source_dir, feed).select(*FILE_COLUMNS, "body")
+    files = file_listing(spark, [folder], *_file_columns(feed))
+    body = F.concat(F.lit(f"<{ENVELOPE}><Body>"), "xml", F.lit(f"</Body></{ENVELOPE}>"))
+    unclosed = judge_files(files, partial(is_closed, ENVELOPE)).where("NOT is_sound")
+    return stack([read_elements(files, tags).withColumn("body", body), unclosed]).select(*FILE_COLUMNS, "body")
+
+
 def _decoded(content: str, encoding: str) -> Column:
     """Decode a download, which may have been cut off inside a character."""
     if encoding.upper() == "UTF-8":

@@ -17,16 +17,18 @@ from pyspark.sql import functions as F
 from fleetwatt.operators.reshape import compute_once
 from fleetwatt.session import ship_with_tasks
 from fleetwatt.sources.byte_ranges import ByteRange, file_listing, read_in_ranges
-from fleetwatt.sources.files import ORIGIN_COLUMNS, origin
-from fleetwatt.sources.responses import MALFORMED, XML_OPTIONS
+from fleetwatt.sources.files import MALFORMED, ORIGIN_COLUMNS, origin
 from fleetwatt.sources.tables import empty_table
 
 ship_with_tasks(__name__)
 
+XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "ignoreNamespace": "true", "columnNameOfCorruptRecord": "_broken"}
+
 # What puts a text into each state: nothing, the start of a comment, the start of a CDATA section.
 _OPENINGS = (b"", b"<!--", b"<![CDATA[")
 _SECTION = rb"!--.*?(?:-->|(\Z))|!\[CDATA\[.*?(?:\]\]>|(\Z))"
 
+_ELEMENT_COLUMNS = "byte_offset long, xml string"
 _LOOKAHEAD_BYTES = 1 << 14
 
 # An element still open after this many bytes has lost its end tag, and is reported with its beginning.
@@ -50,12 +52,21 @@ def range_endings(part: ByteRange) -> list[int]:
     ]
 
 
-def _elements(data: bytes, tag: str) -> Iterator[tuple[int, int | None]]:
+def _named(tags: Sequence[str]) -> bytes:
+    return rb"(?:[\w.-]++:)?(?:%s)(?=[\s/>]|\Z)" % "|".join(map(re.escape, tags)).encode()
+
+
+def is_closed(root: str, part: ByteRange) -> bool:
+    """Whether a file ends with the end of this root element, as neither a cut-off one nor an error page does."""
+    ending = rb"(?s)<(?:/%s\s*|%s[^<>]*/)>(?:\s|<!--.*?-->)*+\Z" % (_named([root]), _named([root]))
+    return bool(re.search(ending, part.read(max(part.end - _LOOKAHEAD_BYTES, 0), part.end)))
+
+
+def _elements(data: bytes, tags: Sequence[str]) -> Iterator[tuple[int, int | None]]:
     """Where each element starts and ends. An unclosed one ends at the next, or at None if none follows."""
-    name = rb"(?:[\w.-]++:)?%s(?=[\s/>]|\Z)" % re.escape(tag).encode()
-    tags = rb"""(?s)<(?:%s|(?P<slash>/?)%s(?:[^<>"']++|"[^<"]*+"|'[^<']*+')*+>?)""" % (_SECTION, name)
+    markup = rb"""(?s)<(?:%s|(?P<slash>/?)%s(?:[^<>"']++|"[^<"]*+"|'[^<']*+')*+>?)""" % (_SECTION, _named(tags))
     opened = None
-    for found in re.finditer(tags, data):
+    for found in re.finditer(markup, data):
         if found["slash"] == b"":
             if opened is not None:
                 yield opened, found.start()
@@ -67,27 +78,32 @@ def _elements(data: bytes, tag: str) -> Iterator[tuple[int, int | None]]:
         yield opened, None
 
 
-def _element_at(part: ByteRange, start: int, tag: str) -> bytes:
+def _element_at(part: ByteRange, start: int, tags: Sequence[str]) -> bytes:
     length = _LOOKAHEAD_BYTES
     while True:
         data = part.read(start, _tag_start(part, start + length))
-        _, end = next(_elements(data, tag))
+        _, end = next(_elements(data, tags))
         if end or start + len(data) == part.file.size():
             return data[:end]
         if (length := 2 * len(data)) > _LONGEST_RECORD:
             return data[:_LOOKAHEAD_BYTES]
 
 
-def cut_records(tag: str, part: ByteRange) -> Iterator[pa.RecordBatch]:
-    """The ``byte_offset`` and ``xml`` of each record that starts in one range."""
+def cut_records(tags: Sequence[str], part: ByteRange) -> Iterator[pa.RecordBatch]:
+    """The ``byte_offset`` and ``xml`` of each element with one of the tags that starts in one range."""
     start, opening = _tag_start(part, part.start), _OPENINGS[part.first_state]
     data, shift = opening + part.read(start, _tag_start(part, part.end)), start - len(opening)
-    for spans in batched(_elements(data, tag), 10_000):
-        texts = (data[first:end] if end else _element_at(part, shift + first, tag) for first, end in spans)
+    for spans in batched(_elements(data, tags), 10_000):
+        texts = (data[first:end] if end else _element_at(part, shift + first, tags) for first, end in spans)
         offsets = [shift + first for first, _ in spans]
         yield pa.record_batch({"byte_offset": offsets, "xml": [text.decode(errors="replace") for text in texts]})
 
 
+def read_elements(files: DataFrame, tags: Sequence[str]) -> DataFrame:
+    """The ``byte_offset`` and unparsed ``xml`` of every such element in a ``file_listing``, with its file's columns."""
+    return read_in_ranges(files, range_endings, partial(cut_records, tags), _ELEMENT_COLUMNS)
+
+
 def read_xml_records(spark: SparkSession, paths: Sequence[str], tag: str, columns: str) -> DataFrame:
     """Every element named ``tag`` in some UTF-8 files, at any depth and under any namespace prefix.
 
@@ -95,11 +111,10 @@ def read_xml_records(spark: SparkSession, paths: Sequence[str], tag: str, column
     whether it is ``malformed``: not well-formed, not closed, or at odds with the declared types. Text is
     kept as written, so an empty child is empty text. Records do not contain each other.
     """
-    cut = "byte_offset long, xml string"
     if paths:
-        texts = read_in_ranges(file_listing(spark, paths, *origin()), range_endings, partial(cut_records, tag), cut)
+        texts = read_elements(file_listing(spark, paths, *origin()), [tag])
     else:
-        texts = empty_table(spark, f"{cut}, {ORIGIN_COLUMNS}")
+        texts = empty_table(spark, f"{_ELEMENT_COLUMNS}, {ORIGIN_COLUMNS}")
     parsed = compute_once(texts, _record=F.from_xml("xml", f"{columns}, _broken string", XML_OPTIONS))
     malformed = F.expr("_record IS NULL OR _record._broken IS NOT NULL").alias(MALFORMED)
     return parsed.select("_record.*", *texts.columns, malformed).drop("_broken")

@@ -6,13 +6,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fleetwatt.plans.operations.duty_days import driver_duty_days
+from fleetwatt.plans.operations.schedules import schedule_load
 from fleetwatt.plans.quality.history import case_review_history
 from fleetwatt.sources import delimited, xml_records
-from fleetwatt.sources.byte_ranges import RANGE_BYTES_SETTING, ByteRange
+from fleetwatt.sources.byte_ranges import RANGE_BYTES_SETTING, BrokenFile, ByteRange
 from fleetwatt.sources.delimited import Dialect
 from fleetwatt.sources.files import read_delimited
 from fleetwatt.sources.pages import BrokenPages, read_json_pages
-from fleetwatt.sources.responses import read_feed_lines
+from fleetwatt.sources.responses import read_feed_envelopes, read_feed_lines
 from fleetwatt.sources.tables import empty_table
 from tests.inputs import at, day, response
 from tests.support import assert_rows, largest_share
@@ -98,7 +99,7 @@ def test_lines_of_a_feed_are_the_same_from_loose_files_and_from_the_extract(spar
         assert_rows(found, [(*line, "meter/S1/a.txt") for line in lines])
 
 
-def test_case_history_follows_a_case_through_both_exports(spark, source):
+def test_case_history_follows_a_case_through_both_exports(spark, source, warehouse):
     header = "Fila", "Familia", "Etapa", "Exportado", "Id Caso", "Estado", "Descripción"
     pending = [(9, "DPV", 0, "2024-03-01", 1, None, "🙂\n"), (2, "DPV", 1, "2024-03-03", 1, "", None)]
     pending += [(1, "DPV", 1, "2024-03-03", 1, None, ""), (3, "ICO", 0, "2024-03-01", 1, "", None)]
@@ -110,7 +111,13 @@ def test_case_history_follows_a_case_through_both_exports(spark, source):
     first, opened, closed = map(day, ["2024-03-01", "2024-03-03", "2024-03-09"])
     expected = [("DPV", 1, 4, first, opened, closed, 8, 2, "Cerrado", 'a;"b"\r\n', 9)]
     expected.append(("ICO", 1, 1, first, None, None, None, 0, "", None, 0))
-    assert_rows(case_review_history(splitting(spark, 37), *paths), expected)
+    assert_rows(case_review_history(splitting(spark, 37), *paths, warehouse.root), expected)
+
+    for number, failed in enumerate(["", "502 Bad Gateway"]):
+        with pytest.raises(BrokenFile):
+            case_review_history(spark, paths[0], source.write(f"{number}.csv", failed), warehouse.root)
+    assert_rows(warehouse.read("case_review_history"), expected)
+    assert warehouse.run_log().where("error LIKE '%not a case export'").count() == 2
 
 
 RECORDS = [
@@ -126,7 +133,7 @@ OTHER_MARKUP = ["<Tasks>\n", "<Block>-->]]></Block>", "<!-- <Task>old</Task> <![
 @given(st.lists(st.sampled_from(RECORDS + OTHER_MARKUP), max_size=12), st.integers(1, 60))
 def test_xml_records_are_found_once_in_any_division(parts, size):
     data = "".join(parts).encode()
-    found = in_ranges(data, size, xml_records.range_endings, lambda part: xml_records.cut_records("Task", part))
+    found = in_ranges(data, size, xml_records.range_endings, lambda part: xml_records.cut_records(["Task"], part))
     assert [text for _, text in found] == [part for part in parts if part in RECORDS]
     assert all(data.startswith(text.encode(), offset) for offset, text in found)
 
@@ -162,6 +169,30 @@ def test_duty_days_count_overlaps_and_report_unusable_tasks(spark, source, wareh
     assert_rows(driver_duty_days(spark, path, warehouse.root), expected)
     assert_rows(warehouse.read("rejected_tasks").select("reason", "xml"), unusable.items())
 
+    for number, failed in enumerate(["", "<html>502 Bad Gateway</html>", f"<Envelope><Body>{tasks[0]}"]):
+        with pytest.raises(BrokenFile):
+            driver_duty_days(spark, source.write(f"{number}.xml", failed), warehouse.root)
+    assert_rows(warehouse.read("driver_duty_days"), expected)
+    assert warehouse.run_log().where("error LIKE '%not a whole response'").count() == 3
+
+
+def test_loose_schedules_are_read_in_ranges_and_load_what_landed_ones_do(spark, source, warehouse):
+    record = "<s:{0}><Date>01/03/2024</Date><Service>é &amp; {1}</Service><StartTime>PT{1}M</StartTime></s:{0}>"
+    records = "".join(record.format(tag, n) for n in range(200) for tag in ("Task", "Block", "Summary"))
+    whole = f'<?xml version="1.0"?><s:Envelope xmlns:s="urn:s"><s:Body>{records}</s:Body></s:Envelope>\n'
+    bodies = {"whole": whole, "none": "<Envelope/>", "cut": whole[:-24], "flawed": whole.replace("&amp; 77", "& 77")}
+    for name, body in bodies.items():
+        source.land(response("schedule", body, name=name))
+        source.write(f"loose/schedule/S1/{name}", body)
+
+    session, loose = splitting(spark, 3000), f"{source.dir}/loose"
+    expected = schedule_load(spark, source.dir).collect()
+    assert len(expected) == 200 * 5
+    assert_rows(schedule_load(session, loose, warehouse.root), expected)
+    rejected = warehouse.read("schedule_rejected_files")
+    assert_rows(rejected, [(f"schedule/S1/{name}", "malformed") for name in ("cut", "flawed")])
+    assert largest_share(read_feed_envelopes(session, loose, "schedule", ["Task"])) < 0.25
+
 
 def test_a_broken_page_is_not_an_empty_one(spark, source):
     sound = {"a [1]+é.json": '\ufeff{"items": [{"n": 1},\n {"n": "x"}, null]}', "b.json": '{"items": []}'}
