@@ -59,14 +59,18 @@ def _members(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Itera
 
 
 def _shifts(all_members: Iterable[Member]) -> Iterator[tuple[list[Member], Iterator[Member]]]:
-    """For each shift, the block's own sets, and those followed by the visitors."""
+    """For each shift, the block's own sets, and those followed by the visitors.
+
+    Sets are dealt to blocks by hash, which may leave a block empty. Its visitors have nothing to compare.
+    """
     for _, members in groupby(all_members, attrgetter("block", "shift")):
         read = []
         for member in members:
             read.append(member)
             if member.is_visitor:
                 break
-        yield [member for member in read if not member.is_visitor], chain(read, members)
+        if residents := [member for member in read if not member.is_visitor]:
+            yield residents, chain(read, members)
 
 
 def _links(

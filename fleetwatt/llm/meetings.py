@@ -30,8 +30,8 @@ def _load() -> Column:
 
 
 def _blocks(capacity: int) -> Column:
-    """Aggregate some sets to the blocks that they fill."""
-    return F.ceil(_load() / capacity)
+    """Aggregate some sets to the blocks that they fill. A set that exceeds a block still needs only one."""
+    return F.least(F.ceil(_load() / capacity), F.count("*"))
 
 
 def block_capacity(contenders: DataFrame) -> int:

@@ -124,6 +124,12 @@ def test_one_row_of_each_group_stays(spark):
     assert_rows(linked, [(None, 7, 2), (8, 7, 2), (7, 7, 2), *[(1009, 1009, 1), (1050, 1050, 1)] * 2])
 
 
+def test_near_copies_that_each_exceed_a_block_are_connected(spark):
+    text = prose(4, 40_000)
+    join = JaccardJoin(documents(spark, [(n, f"{text} ending{n}") for n in range(12)]))
+    assert_rows(join.components().select("doc_id", "component_id"), [(n, 0) for n in range(12)])
+
+
 def test_an_empty_table(spark):
     join = JaccardJoin(documents(spark, []))
     assert join.groups().count() == join.pairs().count() == 0
