@@ -27,6 +27,9 @@ from fleetwatt.llm.html_lines import Line, Zone, article_of, read_lines
 from fleetwatt.llm.ranges import key_ranges
 from fleetwatt.llm.urls import host_of, path_of
 
+# Parsing a page costs far more than shuffling it, so the ranges are smaller than the session's partitions.
+_RANGES_PER_PARTITION = 3
+
 _RESULT = pa.schema(
     {
         "page_id": pa.int64(),
@@ -145,7 +148,7 @@ def _in_url_order(pages: DataFrame) -> DataFrame:
     url = F.make_valid_utf8(F.col("url").cast("string"))
     key = F.struct(host_of(url).alias("host"), path_of(url).alias("path"), id_of("page_id")).alias("key")
     keyed = pages.select(key, id_of("page_id"), url.alias("url"), text_of("html"))
-    ranges = key_ranges(keyed, "key", shuffle_partitions(pages))
+    ranges = key_ranges(keyed, "key", _RANGES_PER_PARTITION * shuffle_partitions(pages))
     homed = keyed.withColumn("home", ranges.number_of(F.col("key")))
     last_keys = homed.groupBy("home").agg(F.max("key").alias("key"))
     listed = last_keys.agg(F.to_json(F.sort_array(F.collect_list("key")))).first()[0]
