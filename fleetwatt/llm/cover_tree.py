@@ -24,7 +24,12 @@ def _squared_norms(points: np.ndarray) -> np.ndarray:
 
 
 def _squared_distances(points: np.ndarray, entries: np.ndarray) -> np.ndarray:
-    return _squared_norms(points)[:, None] - 2 * points @ entries.T + _squared_norms(entries)
+    """One row per entry, exact. Doubles multiply much faster than integers, and are used if none can be rounded."""
+    point_norms, entry_norms = _squared_norms(points), _squared_norms(entries)
+    kind = np.float64 if max(point_norms.max(initial=0), entry_norms.max()) < 2**51 else np.int64
+    left = np.column_stack([-2 * entries, entry_norms, np.ones_like(entry_norms)])
+    right = np.column_stack([points, np.ones_like(point_norms), point_norms])
+    return left.astype(kind) @ right.astype(kind).T
 
 
 class Runs(NamedTuple):
@@ -46,7 +51,7 @@ class CoverTree(NamedTuple):
 
     def run_sums(self, starts: np.ndarray, sizes: np.ndarray | int = 1) -> np.ndarray:
         """The sum of each run. That of a run of one is the point itself."""
-        return self.sums[starts + sizes] - self.sums[starts]
+        return self.sums.take(starts + sizes, axis=0) - self.sums.take(starts, axis=0)
 
     def assign(self, entries: np.ndarray) -> Runs:
         """Give every point its nearest entry, the first of equally near ones.
@@ -62,14 +67,14 @@ class CoverTree(NamedTuple):
         while len(nodes):
             squared = _squared_distances(self.run_sums(self.starts[nodes]), entries)
             radii = np.sqrt(self.squared_radii[nodes])
-            reach = np.square(np.sqrt(squared.min(axis=1)) + 2 * radii)
-            whole = (radii == 0) | (np.count_nonzero(squared * _MARGIN <= reach[:, None], axis=1) == 1)
-            found.append((self.starts[nodes[whole]], self.sizes[nodes[whole]], squared[whole].argmin(axis=1)))
+            reach = np.square(np.sqrt(squared.min(axis=0)) + 2 * radii)
+            whole = (radii == 0) | (np.count_nonzero(squared <= reach / _MARGIN, axis=0) == 1)
+            found.append((self.starts[nodes[whole]], self.sizes[nodes[whole]], squared[:, whole].argmin(axis=0)))
 
             nodes = nodes[~whole]
             leaves = nodes[self.child_counts[nodes] == 0]
             singles = concatenated_ranges(self.starts[leaves], self.sizes[leaves])
-            nearest = _squared_distances(self.run_sums(singles), entries).argmin(axis=1)
+            nearest = _squared_distances(self.run_sums(singles), entries).argmin(axis=0)
             found.append((singles, np.ones_like(singles), nearest))
             nodes = concatenated_ranges(first_children[nodes], self.child_counts[nodes])
         starts, sizes, nearest = map(np.concatenate, zip(*found, strict=True))
@@ -79,12 +84,16 @@ class CoverTree(NamedTuple):
 def _greedy_nets(points: np.ndarray, parents: np.ndarray, squared_limits: np.ndarray) -> np.ndarray:
     """For each point, the centre that covers it. In turn, each parent's first uncovered point becomes one."""
     centres, waiting = np.empty(len(points), np.int64), np.arange(len(points))
+    counts = np.bincount(parents, minlength=len(squared_limits))
     while len(waiting):
-        firsts = np.flatnonzero(np.diff(parents, prepend=-1))
-        chosen = np.repeat(firsts, np.diff(firsts, append=len(waiting)))
-        centres[waiting] = waiting[chosen]
-        beyond = _squared_norms(points - points[chosen]) > squared_limits[parents]
-        waiting, points, parents = waiting[beyond], points[beyond], parents[beyond]
+        counts, squared_limits = counts[counts > 0], squared_limits[counts > 0]
+        firsts = offsets_of(counts)[:-1]
+        centres[waiting] = waiting[firsts].repeat(counts)
+        gaps = points.take(firsts, axis=0).repeat(counts, axis=0)
+        gaps -= points
+        beyond = _squared_norms(gaps) > squared_limits.repeat(counts)
+        counts, left = np.add.reduceat(beyond, firsts, dtype=np.int64), np.flatnonzero(beyond)
+        waiting, points = waiting[left], points.take(left, axis=0)
     return centres
 
 
@@ -94,19 +103,19 @@ def plant(points: np.ndarray) -> tuple[CoverTree, np.ndarray]:
     starts, sizes = np.zeros(1, np.int64), np.array([len(points)])
     while len(starts):
         places, parents = concatenated_ranges(starts, sizes), np.repeat(np.arange(len(starts)), sizes)
-        members = points[order[places]]
-        from_centre = _squared_norms(members - points[order[starts]][parents])
+        members = points.take(order[places], axis=0)
+        from_centre = _squared_norms(members - points.take(order[starts], axis=0).repeat(sizes, axis=0))
         squared_radii = np.maximum.reduceat(from_centre, offsets_of(sizes)[:-1])
         # Children lie on the highest level whose radius no longer covers the node; levels between are implicit.
         level = np.ceil(np.log(np.maximum(squared_radii, 1) * _MARGIN) / np.log(_BASE**2)) - 1
 
         splits = ((squared_radii > 0) & (sizes > _LEAF_POINTS))[parents]
         places, parents = places[splits], parents[splits]
-        centres = _greedy_nets(members[splits], parents, _BASE ** (2 * level))
+        centres = _greedy_nets(members.compress(splits, axis=0), parents, _BASE ** (2 * level))
         by_centre = np.argsort(centres, kind="stable")
         order[places] = order[places[by_centre]]
         firsts = np.flatnonzero(np.diff(centres[by_centre], prepend=-1))
         levels.append((starts, sizes, squared_radii, np.bincount(parents[firsts], minlength=len(starts))))
         starts, sizes = places[firsts], np.diff(firsts, append=len(places))
-    sums = np.cumulative_sum(points[order], axis=0, include_initial=True)
+    sums = np.cumulative_sum(points.take(order, axis=0), axis=0, include_initial=True)
     return CoverTree(sums, *map(np.concatenate, zip(*levels, strict=True))), order

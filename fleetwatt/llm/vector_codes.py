@@ -41,7 +41,8 @@ def _entry_totals(block: Sequence[np.ndarray], books: np.ndarray) -> np.ndarray:
     for stored, book, total in zip(batched(block, len(CoverTree._fields)), books, totals, strict=True):
         tree = CoverTree(*(array.astype(np.int64) for array in stored))
         runs = tree.assign(book)
-        np.add.at(total, runs.entries, np.column_stack([tree.run_sums(runs.starts, runs.sizes), runs.sizes]))
+        for column, values in zip(total.T, [*tree.run_sums(runs.starts, runs.sizes).T, runs.sizes], strict=True):
+            np.add.at(column, runs.entries, values)
     return totals
 
 

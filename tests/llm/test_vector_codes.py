@@ -42,7 +42,7 @@ def plain_codes(rows: list[tuple]) -> list[tuple]:
 
 
 @settings(max_examples=150, deadline=None, database=None)
-@given(st.integers(0, 9999), st.integers(1, 400), st.integers(1, 9), st.sampled_from([1, 3, 50, 10**7]))
+@given(st.integers(0, 9999), st.integers(1, 400), st.integers(1, 9), st.sampled_from([1, 3, 50, 10**7, 10**8]))
 def test_a_tree_assigns_as_brute_force_does_ties_included(seed, count, width, spread):
     chance = np.random.default_rng(seed)
     points, entries = (chance.integers(-spread, spread + 1, (rows, width)) for rows in (count, 1 + seed % 16))
@@ -54,6 +54,14 @@ def test_a_tree_assigns_as_brute_force_does_ties_included(seed, count, width, sp
     assert np.array_equal(np.repeat(runs.entries, runs.sizes), expected)
 
 
+def test_distances_that_doubles_would_round_are_told_apart():
+    points = 2**29 + np.arange(40)[:, None]
+    tree, order = plant(points)
+    runs = tree.assign(points[[10, 13]])
+    assigned = order[concatenated_ranges(runs.starts, runs.sizes)]
+    assert np.array_equal(np.repeat(runs.entries, runs.sizes), assigned >= 12)
+
+
 def test_nodes_nest_cover_and_are_separated():
     points = np.random.default_rng(1).integers(-999, 999, (1500, 3))
     tree, order = plant(points)
