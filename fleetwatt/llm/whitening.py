@@ -5,7 +5,7 @@ vectors X and returns the small product Xᵀ(XQ). So a pass costs width × block
 only matrices of that size travel. The vectors are stored once as blocks in the shared folder.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +19,9 @@ from fleetwatt.llm.chebyshev import leading_eigenpairs
 from fleetwatt.llm.vectors import as_matrix, blocks_of, commonest_width, total_over, usable
 from fleetwatt.session import scratch
 
+# Vectors are centred this many at a time, so that they are multiplied while still in the processor's cache.
+_SLICE_ROWS = 512
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -57,18 +60,33 @@ class Whitening:
 
 
 def _narrowest(matrix: np.ndarray) -> list[np.ndarray]:
-    with np.errstate(over="ignore"):
-        single = matrix.astype(np.float32)
-    return [single if np.array_equal(single, matrix) else matrix]
+    """Offsets of the narrowest type and their base, which add up to exactly the matrix. Every pass reads them."""
+    least, zero = matrix.min(axis=0), np.zeros(matrix.shape[1])
+    with np.errstate(over="ignore", invalid="ignore"):
+        for kind, base in ((np.uint16, least), (np.float32, zero)):
+            offsets = (matrix - base).astype(kind)
+            if np.array_equal(offsets + base, matrix):
+                return [offsets, base]
+    return [matrix, zero]
+
+
+def _centred_total(blocks: DataFrame, mean: np.ndarray, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """One pass: the sum of ``measure`` over all slices of the vectors less ``mean``."""
+
+    def over_slices(block: Sequence[np.ndarray]) -> np.ndarray:
+        offsets, centre = block[0], mean - block[1]
+        return sum(measure(offsets[row : row + _SLICE_ROWS] - centre) for row in range(0, len(offsets), _SLICE_ROWS))
+
+    return total_over(blocks, over_slices, "double")
 
 
 def _identity_error(blocks: DataFrame, count: int, mean: np.ndarray, projection: np.ndarray) -> float:
-    def moments(block: Sequence[np.ndarray]) -> np.ndarray:
-        whitened = (block[0] - mean) @ projection
+    def moments(centred: np.ndarray) -> np.ndarray:
+        whitened = centred @ projection
         return np.vstack([whitened.T @ whitened, whitened.sum(axis=0)])
 
     size = projection.shape[1]
-    *products, centre = total_over(blocks, moments, "double").reshape(size + 1, size) / count
+    *products, centre = _centred_total(blocks, mean, moments).reshape(size + 1, size) / count
     return float(np.abs(products - np.outer(centre, centre) - np.eye(size)).max())
 
 
@@ -89,19 +107,16 @@ def fit_whitening(
         return Whitening(0, np.zeros(0), np.zeros((0, 0)), np.zeros(0))
     with scratch(rows.sparkSession) as keep:
         blocks = keep(blocks_of(rows, vector, width, _narrowest))
-        sums = total_over(blocks, lambda block: block[0].sum(axis=0, dtype=float), "double")
+        sums = _centred_total(blocks, np.zeros(width), lambda vectors: vectors.sum(axis=0))
         mean = sums / count
-        trace = total_over(blocks, lambda block: np.square(block[0] - mean).sum(axis=0), "double").sum() / count
+        trace = _centred_total(blocks, mean, lambda centred: np.square(centred).sum(axis=0)).sum() / count
         # What is left of equal vectors after centring is only the rounding of their mean.
         if trace <= np.square(tolerance * mean).sum():
             return Whitening(count, sums, np.zeros((width, 0)), np.zeros(0))
 
         def multiply(trial: np.ndarray) -> np.ndarray:
-            def product(block: Sequence[np.ndarray]) -> np.ndarray:
-                centred = block[0] - mean
-                return centred.T @ (centred @ trial)
-
-            return total_over(blocks, product, "double").reshape(trial.shape) / count
+            product = _centred_total(blocks, mean, lambda centred: centred.T @ (centred @ trial))
+            return product.reshape(trial.shape) / count
 
         pairs = leading_eigenpairs(multiply, width, min(components, width), tolerance)
         pairs = pairs.leading(np.count_nonzero(pairs.values > 10 * tolerance * pairs.values[0]))

@@ -81,6 +81,15 @@ def test_very_long_vectors_in_many_blocks_and_directions_without_variance(spark,
     assert missing is None and np.allclose(np.cov(np.transpose(whitened), bias=True), np.eye(3))
 
 
+@pytest.mark.parametrize("step", [1, 1000, 0.5, 0.1])
+def test_vectors_far_from_zero_lose_nothing_in_whichever_type_they_are_stored(spark, step):
+    points = 100_000 + step * np.random.default_rng(4).integers(-99, 99, (1200, 3)).astype(float)
+    rows = spark.createDataFrame([(point,) for point in points.tolist()], "embedding array<double>")
+    fit = fit_whitening(rows.coalesce(1))
+    assert np.allclose(fit.sums, points.sum(axis=0), 1e-14, 0)
+    assert np.allclose(fit.variances, np.linalg.eigvalsh(np.cov(points.T, bias=True))[::-1], 1e-12, 0)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, 1)], [(1, [0.1, 0.7], 1)] * 3], ids=["empty", "null", "all equal"])
 def test_tables_without_variance_have_no_components(spark, tmp_path, rows):
     assert queries.whitened_embeddings(spark, write_embeddings(spark, tmp_path, rows)).collect() == []
