@@ -8,7 +8,7 @@ from fleetwatt.functions.times import at_second, at_time_of, clock_seconds, iso_
 from fleetwatt.operators.temporal import asof_join
 from fleetwatt.plans.operations.restatement import restate_from_fetches
 from fleetwatt.session import materialize
-from fleetwatt.sources.responses import json_records, read_feed
+from fleetwatt.sources.responses import json_records, read_feed_lists
 from fleetwatt.sources.tables import read_table
 from fleetwatt.warehouse import TableSpec, Warehouse
 
@@ -75,7 +75,7 @@ def accident_locations(
         activity = read_table(spark, source_dir, "bus_activity")
         restate_from_fetches(
             table,
-            read_feed(spark, source_dir, "accidents"),
+            read_feed_lists(spark, source_dir, "accidents").files,
             records=lambda files: accident_records(files, activity),
             window_days=window_days,
             enrich=lambda accidents: locate_accidents(materialize(accidents), activity),

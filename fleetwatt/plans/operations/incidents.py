@@ -7,7 +7,7 @@ from fleetwatt.functions.rules import yes_no
 from fleetwatt.functions.text import first_match
 from fleetwatt.functions.times import iso_day
 from fleetwatt.plans.operations.restatement import restate_from_fetches
-from fleetwatt.sources.responses import FILE_COLUMNS, json_records, read_feed
+from fleetwatt.sources.responses import FILE_COLUMNS, json_records, read_feed_lists
 from fleetwatt.warehouse import TableSpec, Warehouse
 
 FEED = "driver_log"
@@ -49,5 +49,5 @@ def driver_incident_refresh(
 ) -> DataFrame:
     """Keep the incident table current, restating the days whose entries may still be contested."""
     with Warehouse(spark, warehouse_dir, "driver_incident_refresh").load(DRIVER_INCIDENTS) as table:
-        restate_from_fetches(table, read_feed(spark, source_dir, FEED), incident_records, window_days)
+        restate_from_fetches(table, read_feed_lists(spark, source_dir, FEED).files, incident_records, window_days)
     return table.read()

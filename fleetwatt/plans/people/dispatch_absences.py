@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetwatt.functions.numbers import plain_number, whole_number
 from fleetwatt.functions.text import title_case
-from fleetwatt.sources.responses import MALFORMED, is_json_list, json_records, read_feed
+from fleetwatt.sources.responses import json_records, read_feed_lists
 from fleetwatt.warehouse import TableSpec, Warehouse
 from fleetwatt.warehouse.rejects import rejects_of
 
@@ -39,12 +39,11 @@ def reported_absences(files: DataFrame) -> DataFrame:
 def driver_absences_load(spark: SparkSession, responses_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Reload the dispatch system's driver absences from the responses of all years.
 
-    The responses are the feed ``driver_absences``. Those that are no complete list are skipped and
-    named in ``driver_absences_rejected_files``.
+    The responses are the feed ``driver_absences``, and loose ones may have any size. Those that are no
+    complete list are skipped and named in ``driver_absences_rejected_files``.
     """
     warehouse = Warehouse(spark, warehouse_dir, "driver_absences_load")
     with warehouse.logging_failure(DRIVER_ABSENCES.name):
-        files = read_feed(spark, responses_dir, FEED)
-    malformed = files.where(~is_json_list()).withColumn("reason", F.lit(MALFORMED))
+        files, malformed = read_feed_lists(spark, responses_dir, FEED)
     warehouse.replace_all({DRIVER_ABSENCES: lambda: reported_absences(files), rejects_of(FEED): lambda: malformed})
     return warehouse.read(DRIVER_ABSENCES)

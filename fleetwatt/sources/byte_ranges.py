@@ -7,6 +7,7 @@ then parsed side by side. A file that fits one range is opened once.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from operator import getitem
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -75,11 +76,11 @@ def require_sound(spark: SparkSession, path: str, check: Callable[[ByteRange], b
         raise BrokenFile(f"{path} is empty or {flaw}")
 
 
-def _chain(ranges: pa.Table) -> pa.Table:
+def _chain(ranges: pa.Table, follow: Callable[[Sequence[int], int], int]) -> pa.Table:
     """Follow one file's reports, a few numbers per range, from its first range to its last."""
     ranges, states = ranges.sort_by("start"), [0]
     for ending in ranges["endings"].to_pylist():
-        states.append(ending[states[-1]] if ending else 0)
+        states.append(follow(ending, states[-1]) if ending else 0)
     placed = ranges.append_column("first_state", [states[:-1]]).append_column("last_state", [states[1:]])
     return placed.drop_columns("endings")
 
@@ -89,12 +90,14 @@ def read_in_ranges(
     endings: Callable[[ByteRange], Sequence[int]],
     parse: Callable[[ByteRange], Iterator[pa.RecordBatch]],
     columns: str,
+    follow: Callable[[Sequence[int], int], int] = getitem,
 ) -> DataFrame:
     """The rows that ``parse`` finds in the ranges of a :func:`file_listing`, followed by their file's tags.
 
     States are numbered from 0, in which a file begins. ``endings`` gives the state after a range for
-    each state before it. ``parse`` must take exactly the records that belong to its range, reading on
-    past the end to finish the last.
+    each state before it. Where states are too many to list, it gives any numbers from which ``follow``
+    computes that. ``parse`` must take exactly the records that belong to its range, reading on past the
+    end to finish the last.
     """
     spark, tags = files.sparkSession, files.drop("uri", "length").schema
     total, longest = (figure or 0 for figure in files.agg(F.sum("length"), F.max("length")).first())
@@ -120,5 +123,5 @@ def read_in_ranges(
     if longest > size:
         reports = ranges.where(F.col("length") > size).repartition(tasks)
         reports = reports.mapInArrow(report, f"{ranges.schema.toDDL()}, endings array<long>")
-        placed = placed.union(reports.groupBy("uri").applyInArrow(_chain, placed.schema))
+        placed = placed.union(reports.groupBy("uri").applyInArrow(lambda own: _chain(own, follow), placed.schema))
     return placed.repartition(tasks).mapInArrow(read, ", ".join(filter(None, [columns, tags.toDDL()])))

@@ -6,6 +6,7 @@ text, or cut off) is *malformed* and yields no records at all, not even those be
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,13 @@ from fleetwatt import storage
 from fleetwatt.functions.text import null_if
 from fleetwatt.functions.times import from_instant
 from fleetwatt.operators.reshape import compute_once, entries, stack
+from fleetwatt.operators.skew import lookup_join
+from fleetwatt.session import materialize
 from fleetwatt.settings import LOCAL_ZONE
 from fleetwatt.sources.byte_ranges import file_listing, judge_files
 from fleetwatt.sources.delimited import Dialect, read_fields
 from fleetwatt.sources.files import MALFORMED, decoded_path
+from fleetwatt.sources.json_lists import read_list_pieces
 from fleetwatt.sources.tables import read_table
 from fleetwatt.sources.xml_records import XML_OPTIONS, is_closed, read_elements
 
@@ -114,6 +118,29 @@ def read_feed_envelopes(spark: SparkSession, source_dir: str, feed: str, tags: S
     return stack([read_elements(files, tags).withColumn("body", body), unclosed]).select(*FILE_COLUMNS, "body")
 
 
+class ListFeed(NamedTuple):
+    """The ``files`` to give :func:`json_records`, and the ``file_path`` and ``reason`` of the ``malformed`` ones."""
+
+    files: DataFrame
+    malformed: DataFrame
+
+
+def read_feed_lists(spark: SparkSession, source_dir: str, feed: str) -> ListFeed:
+    """A feed whose responses are each one JSON list, found as by :func:`read_feed`.
+
+    Loose files may have any size: each is read in byte ranges and comes as several rows, with a part of
+    its list as their ``body``. A flaw in any part removes all rows of the file.
+    """
+    rejected = "file_path", F.lit(MALFORMED).alias("reason")
+    if not (folder := _loose_folder(spark, source_dir, feed)):
+        landed = read_feed(spark, source_dir, feed).select(*FILE_COLUMNS, "body")
+        return ListFeed(landed, landed.where(~is_json_list()).select(*rejected))
+    pieces = read_list_pieces(file_listing(spark, [folder], *_file_columns(feed)))
+    pieces = materialize(pieces.withColumn(MALFORMED, ~is_json_list()))
+    malformed = pieces.where(MALFORMED).select(*rejected).distinct()
+    return ListFeed(lookup_join(pieces, malformed, ["file_path"], "left_anti").select(*FILE_COLUMNS, "body"), malformed)
+
+
 def _decoded(content: str, encoding: str) -> Column:
     """Decode a download, which may have been cut off inside a character."""
     if encoding.upper() == "UTF-8":
