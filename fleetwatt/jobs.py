@@ -16,6 +16,7 @@ from fleetwatt.plans.maintenance import (
     lots,
     oil,
     procurement,
+    reliability,
     roster,
     stock,
     tire_run,
@@ -36,6 +37,7 @@ from fleetwatt.plans.quality.daily_run import quality_daily_run
 from fleetwatt.plans.telemetry import activity, frames, latency, ridership, route_signs, safety, trace
 from fleetwatt.plans.telemetry.daily_run import telemetry_daily_run
 from fleetwatt.streaming import chargers, fares, polls, resends, silences, telemetry
+from fleetwatt.streaming.charge_events import stream_charge_events
 from fleetwatt.streaming.incidents import stream_incident_restatement
 
 JOBS = {
@@ -135,6 +137,7 @@ JOBS = {
         procurement.procurement_lead_times,
         procurement.vendor_delivery_performance,
         downtime.fleet_downtime,
+        reliability.fleet_reliability,
         tire_run.tire_daily_run,
         tires.tire_records_load,
         tires.tire_durability,
@@ -189,6 +192,7 @@ JOBS = {
         chargers.stream_session_dedup,
         chargers.stream_charger_incidents,
         polls.stream_charge_state,
+        stream_charge_events,
         polls.low_charge_alerts,
         stream_incident_restatement,
     ),

@@ -65,6 +65,19 @@ class Total(Running):
         return F.coalesce(inherited + own, inherited, own)
 
 
+class Greatest(Running):
+    """The greatest value."""
+
+    def aggregate(self, values: ColumnLike) -> Column:
+        return F.max(values)
+
+    def summarize(self, place: Column) -> Column:
+        return F.max(self.value)
+
+    def combine(self, inherited: Column, own: Column) -> Column:
+        return F.greatest(inherited, own)
+
+
 class Nearest(Running):
     """The latest value, or with ``backward`` the next."""
 

@@ -52,35 +52,51 @@ def poll_records(files: DataFrame) -> DataFrame:
     )
 
 
-def connector_reports(files: DataFrame) -> DataFrame:
-    """Per site, poll and vehicle, the first connector that names the vehicle."""
-    rows, kept = json_documents(files, CONNECTOR_COLUMNS), list(FILE_COLUMNS)
-    for level in ("fuunit", "chgr_details", "connectors"):
-        rows = entries(rows, level, *kept, position=f"{level}_place")
-        kept.append(f"{level}_place")
-    return keep_first(rows.where("placa <> ''"), ["site", "fetched_at", "placa"], kept).select(
+def numbered_polls(files: DataFrame) -> DataFrame:
+    """The :func:`poll_records` of the units that are buses, with their ``vehicle`` number."""
+    return poll_records(files).withColumn("vehicle", first_match("unit", r"(?<=\AZ)[0-9]+\z")).dropna(subset="vehicle")
+
+
+def connector_records(files: DataFrame) -> DataFrame:
+    """The connectors that name a vehicle, each with its ``place`` in its file. Also works on a stream."""
+    chargers = F.flatten(F.array_compact("fuunit.chgr_details"))
+    connectors = F.flatten(F.array_compact(chargers["connectors"]))
+    rows = entries(json_documents(files, CONNECTOR_COLUMNS), connectors, *FILE_COLUMNS, position="place")
+    return rows.where("placa <> ''").select(
+        "file_path",
+        "place",
         "site",
         F.col("fetched_at").alias("polled_at"),
         F.col("placa").alias("vehicle"),
-        day_first_time("max_timestamp").alias("charger_read_at"),
-        plain_number("soc").alias("charger_soc"),
+        day_first_time("max_timestamp").alias("read_at"),
+        plain_number("soc").alias("soc"),
         decode("status", {"Finishing": STOPPED}, default=F.col("status")).alias("state"),
         F.col("connector_alias").alias("dispenser"),
         F.col("conn_location").alias("bay"),
     )
 
 
+def connector_reports(files: DataFrame) -> DataFrame:
+    """Per site, poll and vehicle, the first connector that names the vehicle."""
+    firsts = keep_first(connector_records(files), ["site", "polled_at", "vehicle"], ["file_path", "place"])
+    return firsts.drop("file_path", "place").withColumnsRenamed({"read_at": "charger_read_at", "soc": "charger_soc"})
+
+
+def charge_limits(assets: DataFrame) -> DataFrame:
+    """Each vehicle's ``assetnum`` and ``target_soc``; of several buses with one number, the first."""
+    fleet = buses(assets).selectExpr("vehicle", "assetnum", "batery_max_cap AS target_soc")
+    return keep_first(fleet, ["vehicle"], ["assetnum"])
+
+
 def fuse_readings(poll_files: DataFrame, connector_files: DataFrame, assets: DataFrame) -> DataFrame:
     """One reading per vehicle and poll, with the bus's ``assetnum`` and ``target_soc``.
 
     A parked bus stops sending, so the charger's figure is taken whenever it is strictly newer.
     """
-    polls = poll_records(poll_files).withColumn("vehicle", first_match("unit", r"(?<=\AZ)[0-9]+\z"))
-    polls = keep_first(polls.where("vehicle IS NOT NULL"), ["vehicle", "polled_at"], ["file_path", "place"])
-    fleet = buses(assets).selectExpr("vehicle", "assetnum", "batery_max_cap AS target_soc")
+    polls = keep_first(numbered_polls(poll_files), ["vehicle", "polled_at"], ["file_path", "place"])
     return (
         polls.join(connector_reports(connector_files), ["site", "polled_at", "vehicle"], "left")
-        .join(keep_first(fleet, ["vehicle"], ["assetnum"]), "vehicle", "left")
+        .join(charge_limits(assets), "vehicle", "left")
         .withColumns(
             {
                 "soc": F.expr("IF(charger_read_at > read_at, charger_soc, soc)"),

@@ -6,7 +6,17 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fleetwatt.operators.scan import Nearest, Scan, Total, forward_fill, mark_changes, next_row, row_number, running_sum
+from fleetwatt.operators.scan import (
+    Greatest,
+    Nearest,
+    Scan,
+    Total,
+    forward_fill,
+    mark_changes,
+    next_row,
+    row_number,
+    running_sum,
+)
 from fleetwatt.plans.telemetry.frames import type_frames
 from fleetwatt.plans.telemetry.trace import charge_by_route, trace_states
 from tests.inputs import day, extract, frame
@@ -45,6 +55,14 @@ def test_forward_fill_carries_across_pieces_without_a_value(rows):
     assert_rows(forward_fill(rows, ["k"], ["t", "id"], ["x", "rare"]), expected.collect())
 
 
+def test_a_maximum_reaches_across_pieces_of_the_spread_hot_key(rows):
+    steps = {"top": Greatest("rare"), "before": Greatest("id", exclusive=True)}
+    scanned = Scan.over(rows, ["k"], ["t", "id"]).running(steps).rows()
+    earlier = so_far().rowsBetween(Window.unboundedPreceding, -1)
+    assert_rows(scanned, rows.select("*", F.max("rare").over(so_far()), F.max("id").over(earlier)).collect())
+    assert largest_share(scanned.where("before > 0")) < 0.3
+
+
 def test_changes_are_marked_and_runs_continue_across_pieces(rows):
     in_order = Window.partitionBy("k").orderBy("t", "id")
     changed = (F.row_number().over(in_order) == 1) | ~F.col("label").eqNullSafe(F.lag("label").over(in_order))
