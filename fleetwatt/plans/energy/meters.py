@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from fleetwatt.functions.numbers import exact_sum, plain_number
 from fleetwatt.functions.times import iso_day
-from fleetwatt.operators.ordering import keep_delivery
-from fleetwatt.operators.reshape import entries
+from fleetwatt.operators.ordering import keep_delivery, keep_first
+from fleetwatt.operators.reshape import entries, stack
+from fleetwatt.operators.skew import lookup_join
 from fleetwatt.session import materialize
-from fleetwatt.sources.responses import FILE_COLUMNS, MALFORMED, read_feed, xml_documents
+from fleetwatt.sources.responses import FILE_COLUMNS, MALFORMED, read_feed_envelopes, xml_documents
 from fleetwatt.sources.tables import HOUR_COLUMNS
 from fleetwatt.warehouse import TableSpec, Warehouse
 from fleetwatt.warehouse.rejects import rejects_of
@@ -20,6 +21,10 @@ ACTIVE = "kWhD"
 REACTIVE = "kVarhR"
 MAIN_METER = "principal"
 
+# Why a response is rejected. Of several reasons, the first is given.
+NO_SITE, NO_DATE, NO_HOUR = "no site", "a reading has no readable date", "a reading lacks an hour"
+REASONS = [NO_SITE, MALFORMED, NO_DATE, NO_HOUR]
+
 _READING_FIELDS = ", ".join(f"{name}: string" for name in ["fecha", "funcion", "canal", *HOUR_COLUMNS])
 
 HOURLY_METER = TableSpec(
@@ -44,18 +49,25 @@ def check_responses(files: DataFrame) -> DataFrame:
     """
     readings = F.transform("reading", _typed_reading)
     reason = (
-        F.when(F.col("site").isNull(), "no site")
+        F.when(F.col("site").isNull(), NO_SITE)
         .when(F.col(MALFORMED), MALFORMED)
-        .when(F.expr("exists(readings.day, day -> day IS NULL)"), "a reading has no readable date")
-        .when(F.expr("exists(flatten(readings.hours), amount -> amount IS NULL)"), "a reading lacks an hour")
+        .when(F.expr("exists(readings.day, day -> day IS NULL)"), NO_DATE)
+        .when(F.expr("exists(flatten(readings.hours), amount -> amount IS NULL)"), NO_HOUR)
     )
     documents = xml_documents(files, f"reading array<struct<{_READING_FIELDS}>>")
     return documents.withColumn("readings", readings).select(*FILE_COLUMNS, "readings", reason.alias("reason"))
 
 
 def read_responses(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The checked responses of the meter feed, parsed once."""
-    return materialize(check_responses(read_feed(spark, source_dir, FEED)))
+    """The checked responses of the meter feed, parsed once.
+
+    Loose files are read reading by reading, so years of a backfill may lie in one. An accepted file may
+    therefore have many rows, while a rejected one has a single row without readings.
+    """
+    parts = materialize(check_responses(read_feed_envelopes(spark, source_dir, FEED, ["reading"], ["response"])))
+    flawed = parts.where("reason IS NOT NULL").drop("readings")
+    accepted = lookup_join(parts, flawed.select("file_path").distinct(), ["file_path"], "left_anti")
+    return stack([accepted, keep_first(flawed, ["file_path"], [F.array_position(F.lit(REASONS), F.col("reason"))])])
 
 
 def hourly_amounts(responses: DataFrame) -> DataFrame:

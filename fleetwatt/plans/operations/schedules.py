@@ -16,7 +16,7 @@ from fleetwatt.functions.times import (
 from fleetwatt.operators.reshape import entries, stack
 from fleetwatt.operators.skew import lookup_join
 from fleetwatt.session import materialize
-from fleetwatt.sources.responses import MALFORMED, json_records, read_feed, read_feed_envelopes, xml_documents
+from fleetwatt.sources.responses import MALFORMED, json_records, read_feed_envelopes, read_feed_lists, xml_documents
 from fleetwatt.warehouse import Table, TableSpec, Warehouse
 from fleetwatt.warehouse.rejects import rejects_of
 
@@ -140,5 +140,5 @@ def schedule_load(spark: SparkSession, source_dir: str, warehouse_dir: str | Non
 def service_deviations(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Add the cancelled, shortened and extra services of the days not loaded yet."""
     with Warehouse(spark, warehouse_dir).load(SERVICE_DEVIATIONS) as table:
-        table.append_new_days(deviating_services(read_feed(spark, source_dir, "planned_tasks")))
+        table.append_new_days(deviating_services(read_feed_lists(spark, source_dir, "planned_tasks").files))
     return table.read()

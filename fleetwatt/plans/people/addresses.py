@@ -12,7 +12,7 @@ from fleetwatt.functions.text import null_if, replace_words, squish
 from fleetwatt.operators.ordering import keep_last
 from fleetwatt.operators.reshape import compute_once, stack
 from fleetwatt.operators.skew import balanced_join
-from fleetwatt.sources.responses import json_records, read_feed
+from fleetwatt.sources.responses import json_records, read_feed_lists
 from fleetwatt.sources.tables import read_table
 from fleetwatt.warehouse import TableSpec, Warehouse
 
@@ -45,7 +45,8 @@ def geocoder_answers(files: DataFrame) -> DataFrame:
 def update_coordinates(warehouse: Warehouse, source_dir: str) -> DataFrame:
     """Merge the geocoder's answers into the stored coordinates, the freshest winning, and return them."""
     with warehouse.load(COORDINATES) as table:
-        known = stack([table.read(), geocoder_answers(read_feed(warehouse.spark, source_dir, "geocodes"))])
+        answers = geocoder_answers(read_feed_lists(warehouse.spark, source_dir, "geocodes").files)
+        known = stack([table.read(), answers])
         table.replace(keep_last(known, ["address"], ["fetched_at", "latitude", "longitude"]))
     return table.read()
 

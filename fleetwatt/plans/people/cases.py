@@ -11,7 +11,7 @@ from fleetwatt.functions.text import squish, strip_accents, title_case
 from fleetwatt.functions.times import day_first_day, iso_day, iso_time, spreadsheet_day
 from fleetwatt.operators.ordering import keep_first
 from fleetwatt.plans.workbook_loads import WorkbookFeed, load_workbooks
-from fleetwatt.sources.responses import json_records, read_feed
+from fleetwatt.sources.responses import json_records, read_feed_lists
 from fleetwatt.sources.workbooks import cell
 from fleetwatt.warehouse import Table, TableSpec, Warehouse
 
@@ -67,7 +67,7 @@ def first_reports(rows: DataFrame) -> DataFrame:
 def disciplinary_cases(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the disciplinary cases from the live system and its archive."""
     with Warehouse(spark, warehouse_dir).load(DISCIPLINARY_CASES) as table:
-        table.replace(case_records(read_feed(spark, source_dir, "disciplinary")))
+        table.replace(case_records(read_feed_lists(spark, source_dir, "disciplinary").files))
     return table.read()
 
 

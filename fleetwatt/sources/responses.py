@@ -103,18 +103,21 @@ def read_feed_lines(
     return split.select(*(null_if(F.get("fields", n), "").alias(name) for n, name in enumerate(names)), "file_path")
 
 
-def read_feed_envelopes(spark: SparkSession, source_dir: str, feed: str, tags: Sequence[str]) -> DataFrame:
-    """The :data:`FILE_COLUMNS` and ``body`` of a feed's SOAP responses, found as by :func:`read_feed`.
+def read_feed_envelopes(
+    spark: SparkSession, source_dir: str, feed: str, tags: Sequence[str], within: Sequence[str] = (ENVELOPE, "Body")
+) -> DataFrame:
+    """The :data:`FILE_COLUMNS` and ``body`` of a feed's XML responses, found as by :func:`read_feed`.
 
     Loose files may have any size: each is read in byte ranges and comes as one small response per record
-    with one of the ``tags``. One that lacks the end of its envelope also gives a null body. A file is
-    malformed if any of its bodies is.
+    with one of the ``tags``. ``within`` names the elements around the records, from the root on. A file
+    that lacks the end of its root also gives a null body. It is malformed if any of its bodies is.
     """
     if not (folder := _loose_folder(spark, source_dir, feed)):
         return read_feed(spark, source_dir, feed).select(*FILE_COLUMNS, "body")
     files = file_listing(spark, [folder], *_file_columns(feed))
-    body = F.concat(F.lit(f"<{ENVELOPE}><Body>"), "xml", F.lit(f"</Body></{ENVELOPE}>"))
-    unclosed = judge_files(files, partial(is_closed, ENVELOPE)).where("NOT is_sound")
+    opening, closing = "".join(f"<{name}>" for name in within), "".join(f"</{name}>" for name in reversed(within))
+    body = F.concat(F.lit(opening), "xml", F.lit(closing))
+    unclosed = judge_files(files, partial(is_closed, within[0])).where("NOT is_sound")
     return stack([read_elements(files, tags).withColumn("body", body), unclosed]).select(*FILE_COLUMNS, "body")
 
 

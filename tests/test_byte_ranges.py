@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fleetwatt.plans.energy.meters import NO_DATE, NO_HOUR, hourly_meter_load
 from fleetwatt.plans.operations.duty_days import driver_duty_days
 from fleetwatt.plans.operations.schedules import schedule_load
 from fleetwatt.plans.quality.history import case_review_history
@@ -194,6 +195,25 @@ def test_loose_schedules_are_read_in_ranges_and_load_what_landed_ones_do(spark,
     assert largest_share(read_feed_envelopes(session, loose, "schedule", ["Task"])) < 0.25
 
 
+def test_loose_meter_responses_are_read_in_ranges_and_one_bad_reading_rejects_its_whole_file(spark, source, warehouse):
+    def reading(n: int) -> str:
+        hours = "".join(f"<hora{hour}>{n}.{hour}</hora{hour}>" for hour in range(24))
+        return f"<reading><fecha>2024-03-{n:02}</fecha><funcion>principal</funcion><canal>kWhD</canal>{hours}</reading>"
+
+    whole = f"<response>{''.join(map(reading, range(1, 31)))}</response>"
+    gap = whole.replace(">2.5<", "><")
+    for site, body in {"A": whole, "B": gap, "C": gap.replace("03-29", "03-99"), "D": gap[:-11]}.items():
+        source.land(response("hourly_meter", body, site=site))
+        source.write(f"loose/hourly_meter/{site}/march", body)
+
+    expected = [("A", day(f"2024-03-{n:02}"), "kWhD", h, float(f"{n}.{h}")) for n in range(1, 31) for h in range(24)]
+    assert_rows(hourly_meter_load(spark, source.dir), expected)
+    assert_rows(hourly_meter_load(splitting(spark, 1500), f"{source.dir}/loose", warehouse.root), expected)
+    reasons = {"B": NO_HOUR, "C": NO_DATE, "D": "malformed"}
+    rejected = warehouse.read("hourly_meter_rejected_files")
+    assert_rows(rejected, [(f"hourly_meter/{site}/march", reason) for site, reason in reasons.items()])
+
+
 def test_a_broken_page_is_not_an_empty_one(spark, source):
     sound = {"a [1]+é.json": '\ufeff{"items": [{"n": 1},\n {"n": "x"}, null]}', "b.json": '{"items": []}'}
     broken = ["", "502 Bad Gateway", '{"items": [{"n": 2}], "pa', '{"error": 1}', "[]"]
