@@ -26,6 +26,12 @@ PASSED, LATE, UNUSABLE = "passed", "late", "unusable"
 _IDENTITY = ["id_vehiculo", "tipo_trama", "read_at"]
 _ARRIVAL = "fecha_archivo"
 
+# Identities are counted in this many hash buckets, which bounds the counting table and the broadcast.
+_BUCKETS = 1 << 20
+
+# A task writes up to a month of days side by side. Beyond that, Spark sorts its remaining rows by day.
+_OPEN_DAYS = 32
+
 _COLUMNS = f"{SCHEMAS['telemetry_frames']}, read_at timestamp_ntz"
 FRAME_TABLES = {
     PASSED: TableSpec("passed_frames", _COLUMNS, day=_ARRIVAL, by_day=True),
@@ -62,10 +68,21 @@ def earliest_copies(rows: DataFrame) -> DataFrame:
     """For each identity that one of the rows marks as ``unseen``, the copy among the others that arrived first.
 
     The state alone would pass whichever copy a task met first, although a batch may span several days.
+    Choosing means sorting whole rows, so it is done only in the hash buckets whose copies and marks do not
+    pair off. In the others every copy is new and the only one, and passes without a shuffle.
     """
+    is_copy, hashed = F.isnull("unseen"), F.xxhash64(*_IDENTITY)
+    bucket = F.pmod(hashed, F.lit(_BUCKETS))
+    # A mark whose copy was set aside could hide a surplus copy from the count, but not from the checksum.
+    tally = F.sum(F.when(is_copy, 1).otherwise(-1)).alias("surplus"), F.bit_xor(hashed).alias("checksum")
+    unpaired = rows.groupBy(bucket.alias("_bucket")).agg(*tally).where("surplus != 0 OR checksum != 0")
+    contested, in_bucket = F.broadcast(unpaired.select("_bucket")), bucket == F.col("_bucket")
+
     copy = F.struct(_ARRIVAL, *rows.drop(*_IDENTITY, _ARRIVAL, "unseen").columns)
-    first = F.min(F.when(F.isnull("unseen"), copy)).alias("first")
-    return rows.groupBy(*_IDENTITY).agg(first, F.max("unseen").alias("new")).where("new").select(*_IDENTITY, "first.*")
+    choice = F.min(F.when(is_copy, copy)).alias("first"), F.max("unseen").alias("new")
+    chosen = rows.join(contested, in_bucket, "left_semi").groupBy(*_IDENTITY).agg(*choice).where("new")
+    single = rows.join(contested, in_bucket, "left_anti").where(is_copy).drop("unseen")
+    return stack([chosen.select(*_IDENTITY, "first.*"), single])
 
 
 def stream_frame_dedup(
@@ -92,6 +109,8 @@ def stream_frame_dedup(
                 merge_small_loads(table)
 
     def store(passed: Table, batch: DataFrame) -> None:
+        # A stream runs in its own copy of the session, so the caller's settings stay as they are.
+        batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", _OPEN_DAYS)
         flaw = F.when(F.isnull("unseen"), _flaw(resend_days, max(passed.days(), default=None)))
         with scratch(spark) as keep:
             judged = keep(batch.withColumn("flaw", flaw))

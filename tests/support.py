@@ -92,6 +92,28 @@ def plan_of(rows) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def rows_into(rows: DataFrame, operator: str) -> int:
+    """Compute ``rows``, and give the most rows that a physical operator of this name took in."""
+
+    def children(node) -> list:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return [node.executedPlan()]
+        if node.nodeName().endswith("QueryStage"):
+            return [node.plan()]
+        return [node.children().apply(number) for number in range(node.children().size())]
+
+    def rows_out(node) -> int:
+        count = node.metrics().get("numOutputRows")
+        return count.get().value() if count.isDefined() else sum(map(rows_out, children(node)))
+
+    def most(node) -> int:
+        below = children(node)
+        return max([sum(map(rows_out, below)) if node.nodeName() == operator else 0, *map(most, below)])
+
+    rows.collect()
+    return most(rows._jdf.queryExecution().executedPlan())
+
+
 def largest_share(rows: DataFrame) -> float:
     """The share of the rows that the fullest partition holds."""
     counts = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]

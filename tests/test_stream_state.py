@@ -4,13 +4,15 @@ import random
 from datetime import timedelta
 from itertools import pairwise
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetwatt.streaming.resends import stream_frame_dedup
+from fleetwatt.streaming import resends
+from fleetwatt.streaming.resends import earliest_copies, stream_frame_dedup
 from fleetwatt.streaming.silences import Spell, join_spells, stream_silent_buses
 from tests.inputs import at, day, frame
-from tests.support import FILE_BY_FILE, assert_rows, crash_after_storing, deliver
+from tests.support import FILE_BY_FILE, assert_rows, crash_after_storing, deliver, rows_into
 
 
 def signal(vehicle: str, time: str, soc: float | None = None) -> dict:
@@ -87,3 +89,30 @@ def test_frames_pass_once_and_are_forgotten_when_they_can_no_longer_be_resent(sp
     assert_rows(warehouse.read("passed_frames").select("id_ruta").distinct(), [("R1",), ("R3",)])
     counts = warehouse.run_log().groupBy("table_name").sum("row_count")
     assert_rows(counts, [("passed_frames", 22), ("late_frames", 4), ("unusable_frames", 4)])
+
+
+def marked_rows(spark, copies: list[tuple], marks: list[tuple]):
+    """Copies are vehicle, type, day of arrival and route; marks are vehicle and type. All have one read time."""
+    columns = "id_vehiculo string, tipo_trama string, read_at int, fecha_archivo int, id_ruta string, unseen boolean"
+    rows = [(bus, kind, 0, arrived, route, None) for bus, kind, arrived, route in copies]
+    return spark.createDataFrame(rows + [(*mark, 0, None, None, True) for mark in marks], columns)
+
+
+def test_only_frames_with_a_choice_of_copies_are_sorted(spark):
+    copies = [(f"B{number}", "P20", 2, "R") for number in range(500)]
+    passed = earliest_copies(marked_rows(spark, [*copies, ("B7", "P20", 1, "R")], [copy[:2] for copy in copies]))
+    assert 0 < rows_into(passed, "Sort") < 10
+    assert_rows(passed.groupBy("fecha_archivo").count(), [(1, 1), (2, 499)])
+
+
+@pytest.mark.parametrize("buckets", [1, 1 << 20])
+def test_the_choice_of_copies_does_not_depend_on_which_frames_share_a_bucket(spark, monkeypatch, buckets):
+    def passed(copies: list[tuple], marks: list[tuple]):
+        return earliest_copies(marked_rows(spark, copies, marks)).drop("read_at")
+
+    monkeypatch.setattr(resends, "_BUCKETS", buckets)
+    first = [("A", None, 1, "R"), ("A", "", 1, None), ("B", "P20", 1, None), ("C", "P20", 1, "R")]
+    others = [("A", None, 2, "Q"), ("B", "P20", 1, "R"), *[first[3]] * 2, *[("seen", "P20", 1, "R")] * 2]
+    assert_rows(passed([*others, *first], [copy[:2] for copy in first]), first)
+    assert_rows(passed([("seen", "P20", 1, "R")], [("aside", "P20")]), [("aside", "P20", None, None)])
+    assert_rows(passed([], []), [])
