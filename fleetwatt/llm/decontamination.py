@@ -160,16 +160,33 @@ def _is_consistent(matching: Matching) -> Column:
 
 
 def _contained_forms(matches: DataFrame, matching: Matching) -> DataFrame:
+    """The pairs of document and form whose consistent alignments cover enough.
+
+    Collecting sets makes Spark sort the rows that go in. So a window goes in as one narrow row, or one per
+    slot, and is taken apart into its tokens only afterwards.
+    """
+
+    def swap(token: Column, step: Column) -> Column:
+        texts = token["slot"].alias("slot"), token["original"].alias("original")
+        return F.when(is_slot(token["slot"]), F.struct(*texts, F.get("found", step).alias("substitute")))
+
     pair, displacement = ["document", "form", "about"], F.col("position") - F.get("tokens", 0)["place"]
-    substitute = F.get("found", "step").alias("substitute")
-    covered = F.struct("token.place", "token.weight", (F.col("token.original") == substitute).alias("unchanged"))
-    swap = F.when(is_slot(F.col("token.slot")), F.struct("token.slot", "token.original", substitute))
+    weighed = F.col("tokens.place").alias("place"), F.col("tokens.weight").alias("weight")
+    unchanged = F.transform("tokens", lambda token, step: token["original"] == F.get("found", step))
+    windows = matches.select(
+        *pair,
+        "reading",
+        displacement.alias("displacement"),
+        F.struct(*weighed, unchanged.alias("unchanged")).alias("covered"),
+        F.array_compact(F.transform("tokens", swap)).alias("swaps"),
+    )
     totals = (
-        matches.select("*", displacement.alias("displacement"), F.posexplode("tokens").alias("step", "token"))
+        windows.withColumn("swap", F.explode_outer("swaps"))
         .groupBy(*pair, "reading", "displacement")
-        .agg(F.collect_set(covered).alias("covered"), F.collect_set(swap).alias("swaps"))
+        .agg(F.collect_set("covered").alias("windows"), F.collect_set("swap").alias("swaps"))
         .where(_is_consistent(matching))
-        .select(*pair, F.inline("covered"))
+        .select(*pair, F.inline("windows"))
+        .select(*pair, F.inline(F.arrays_zip("place", "weight", "unchanged")))
         .groupBy(*pair, "place", "weight")
         .agg(F.bool_or("unchanged").alias("unchanged"))
         .groupBy(*pair)

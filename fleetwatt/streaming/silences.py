@@ -4,10 +4,14 @@ The fleet's latest signal is the clock. A bus's state is its recent *spells*, st
 pause, and its timeout is set to when the pause after the last would become too long. So other buses'
 signals raise the alert, and the bus's own next signal completes it.
 
+Spark builds several pandas tables for every key that it calls, which costs far more than following one
+bus. So buses share a key in hash groups, and a group times out when the first of its buses does.
+
 Days must arrive in order, but a day's files may come in any order and any number of batches. A late
 file may then shorten a silence or show that there was none, so alerts are stored as revisions.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import chain, pairwise
 from typing import NamedTuple
@@ -33,8 +37,11 @@ LONGEST_PAUSE_SECONDS = SECONDS_PER_HOUR
 # The watermark trails the clock by a day, so that no signal of the clock's own day is ever late.
 _TRAIL_MS = 1000 * SECONDS_PER_DAY
 
+# The most tasks that can share the state. A checkpoint holds only for the number it was begun with.
+_STATE_GROUPS = 512
+
 _SPELL_COLUMNS = "first long, last long, soc_at long, soc double"
-_STATE_COLUMNS = f"spells array<struct<{_SPELL_COLUMNS}>>, is_silent boolean"
+_STATE_COLUMNS = f"buses array<struct<vehicle string, spells array<struct<{_SPELL_COLUMNS}>>, is_silent boolean>>"
 _CHANGE_COLUMNS = "vehicle string, last_heard_at long, back_at long, soc double, withdrawn boolean"
 
 SILENCE_ALERTS = TableSpec(
@@ -70,9 +77,12 @@ def _silences(spells: list[Spell], is_silent: bool) -> dict[int, tuple[int | Non
     return ended | {spell.last: (None, spell.soc) for spell in spells[-1:] if is_silent}
 
 
-def _spells_in(batch: pd.DataFrame) -> Iterator[Spell]:
-    for first, last, soc_at, soc in zip(*(batch[name].tolist() for name in Spell._fields), strict=True):
-        yield Spell(first, last, None, None) if pd.isna(soc) else Spell(first, last, int(soc_at), soc)
+def _spells_in(batch: pd.DataFrame) -> dict[str, list[Spell]]:
+    spells, columns = defaultdict(list), (batch[name].tolist() for name in ("vehicle", *Spell._fields))
+    for vehicle, first, last, soc_at, soc in zip(*columns, strict=True):
+        charge = (None, None) if pd.isna(soc) else (int(soc_at), soc)
+        spells[vehicle].append(Spell(first, last, *charge))
+    return spells
 
 
 def short_spells(frames: DataFrame, longest_pause: int) -> DataFrame:
@@ -102,31 +112,41 @@ def silence_revisions(frames: DataFrame, longest_pause_seconds: int = LONGEST_PA
     """A stream with a row whenever a silence begins, ends, is corrected, or is ``withdrawn``."""
     longest_pause, names = 1000 * longest_pause_seconds, list(column_types(_CHANGE_COLUMNS))
 
-    def follow(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        remembered, was_silent = state.getOption or ([], False)
-        before, watermark = [Spell(*spell) for spell in remembered], state.getCurrentWatermarkMs()
-        spells = before
+    def timeout(spells: list[Spell]) -> int:
+        return spells[-1].last + longest_pause - _TRAIL_MS
+
+    def follow(key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        (remembered,), watermark = state.getOption or ([],), state.getCurrentWatermarkMs()
+        buses = {vehicle: ([Spell(*spell) for spell in spells], silent) for vehicle, spells, silent in remembered}
+        # Only the buses that have timed out or sent something can change.
+        due = {bus: spells for bus, (spells, silent) in buses.items() if not silent and timeout(spells) < watermark}
         for batch in batches:
-            spells = join_spells(chain(spells, _spells_in(batch)), longest_pause)
-
-        timeout = spells[-1].last + longest_pause - _TRAIL_MS
-        # No signal can come before the watermark any more, so only the last spell begun by then still matters.
-        settled = sum(following.first <= watermark for following in spells[1:])
-        state.update(([tuple(spell) for spell in spells[settled:]], timeout < watermark))
-        if timeout >= watermark:
-            state.setTimeoutTimestamp(timeout)
-
-        old, new = _silences(before, was_silent), _silences(spells, timeout < watermark)
-        changes = [(*key, heard, *silence, False) for heard, silence in new.items() if old.get(heard) != silence]
-        changes += [(*key, heard, None, None, True) for heard in old.keys() - new.keys()]
+            for vehicle, arrived in _spells_in(batch).items():
+                before, _ = buses.setdefault(vehicle, ([], False))
+                due[vehicle] = join_spells(chain(due.get(vehicle, before), arrived), longest_pause)
+
+        changes = []
+        for vehicle, spells in due.items():
+            is_silent = timeout(spells) < watermark
+            old, new = _silences(*buses[vehicle]), _silences(spells, is_silent)
+            changes += [(vehicle, heard, *gap, False) for heard, gap in new.items() if old.get(heard) != gap]
+            changes += [(vehicle, heard, None, None, True) for heard in old.keys() - new.keys()]
+            # No signal can come before the watermark any more, so only the last spell begun by then still matters.
+            settled = sum(following.first <= watermark for following in spells[1:])
+            buses[vehicle] = spells[settled:], is_silent
+
+        state.update(([(vehicle, list(map(tuple, spells)), silent) for vehicle, (spells, silent) in buses.items()],))
+        if timeouts := [timeout(spells) for spells, silent in buses.values() if not silent]:
+            state.setTimeoutTimestamp(min(timeouts))
         if changes:
             yield pd.DataFrame(changes, columns=names, dtype=object)
 
     revisions = (
         short_spells(frames, longest_pause)
+        .withColumn("group", F.pmod(F.xxhash64("vehicle"), F.lit(_STATE_GROUPS)))
         .withColumn("event_time", F.timestamp_millis("last"))
         .withWatermark("event_time", f"{_TRAIL_MS} milliseconds")
-        .groupBy("vehicle")
+        .groupBy("group")
         .applyInPandasWithState(follow, _CHANGE_COLUMNS, _STATE_COLUMNS, "append", GroupStateTimeout.EventTimeTimeout)
     )
     times = {name: from_instant(F.timestamp_millis(name)) for name in ("last_heard_at", "back_at")}

@@ -8,7 +8,7 @@ from itertools import product
 from fleetwatt.llm import decontamination, queries
 from fleetwatt.llm.decontamination import drop_contaminated, flag_contamination
 from tests.llm.samples import documents, odd_documents, prose
-from tests.support import assert_rows, data_folder, database_over
+from tests.support import assert_rows, data_folder, database_over, rows_into
 
 STORY = (
     "{a} walks {x} {unit} to the market, where {a} meets {b}. Then {b} walks {y} {unit} further than {c} did."
@@ -162,6 +162,21 @@ def test_an_instruction_that_all_items_share_flags_nobody_and_pairs_nothing(spar
     assert joined[0] < 100
 
 
+def test_windows_are_collected_whole_also_for_null_ids_and_repeated_rows(spark, monkeypatch):
+    def counted(matches, matching):
+        contained = contained_forms(matches, matching)
+        counts.extend([matches.count(), rows_into(contained, "ObjectHashAggregate")])
+        return contained
+
+    counts, contained_forms = [], decontamination._contained_forms
+    monkeypatch.setattr(decontamination, "_contained_forms", counted)
+    rows = [(1, PASSAGE), (1, PASSAGE), (None, PASSAGE), (1, None), (2, ""), (3, f"{SHORT} and more words follow")]
+    flagged = flag_contamination(documents(spark, rows), benchmark(spark)).select("doc_id", "item_id", "coverage")
+    assert_rows(flagged, [(1, 2, 1.0), (1, 2, 1.0), (None, 2, 1.0), (1, None, 0.0), (2, None, 0.0), (3, 3, 1.0)])
+    windows, collected = counts
+    assert 0 < collected < 2 * windows
+
+
 def test_odd_rows_are_each_judged_by_their_own_text(spark):
     clean = odd_documents()
     leaking = [(None, QUESTION), (1003, SHORT), (1003, SHORT), (8, "Why?"), (7, f"{prose(1, 30_000)} {PASSAGE}")]

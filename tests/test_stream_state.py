@@ -63,6 +63,25 @@ def test_silences_equal_a_plain_walk_although_each_days_files_come_shuffled(spar
     assert warehouse.read("silence_alerts").where("withdrawn").count() > 0
 
 
+def test_buses_that_share_a_state_key_each_keep_their_own_timeout_and_charge(spark, source, warehouse):
+    def after(*frames: dict):
+        deliver(source, "telemetry_frames", frames)
+        return stream_silent_buses(spark, source.dir, warehouse.root)
+
+    charges = {f"B{number}" if number else "": float(number) if number % 3 else None for number in range(600)}
+    heard = {bus: at("2024-03-01 08:00") + timedelta(minutes=40 * (number % 2)) for number, bus in enumerate(charges)}
+    signals = [signal(bus, str(heard[bus]), soc) for bus, soc in charges.items()]
+    ignored = [signal(None, "2024-03-01 23:00"), signals[1] | {"fecha_hora_envio_dato": None}]
+    silences = {bus: (bus, heard[bus], None, soc) for bus, soc in charges.items()}
+    clock = signal("C", "2024-03-01 09:30")
+    assert_rows(after(*signals, *signals[:9], *ignored, clock), list(silences.values())[::2])
+    assert remembered(warehouse, "silence_alerts").count() < len(charges)
+
+    silences["B2"] = ("B2", heard["B2"], at("2024-03-01 10:00"), 2.0)
+    assert_rows(after(signal("B2", "2024-03-01 10:00")), silences.values())
+    assert warehouse.read("silence_alerts").count() == len(charges) + 1
+
+
 def test_frames_pass_once_and_are_forgotten_when_they_can_no_longer_be_resent(spark, source, warehouse):
     def copy(read: str | None, arrived: int, **columns) -> dict:
         return frame("P20", read, fecha_archivo=day(f"2024-03-0{arrived}"), id_ruta=f"R{arrived}", **columns)
